@@ -5,7 +5,6 @@ them. A minute's score is its Mahalanobis distance from that profile, so a large
 volume can stand out even when neither the move nor the volume would alone.
 """
 
-import math
 from itertools import combinations
 
 import numpy as np
@@ -55,7 +54,7 @@ def _deviations() -> list[Column]:
 
 
 def learn_profiles(features: DataFrame, min_minutes: int = 30) -> DataFrame:
-    """Per symbol: `centres`, `scales` and `correlations`. A feature seen too seldom has no scale."""
+    """Per symbol: `centres`, `scales` and `correlations`. A seldom seen feature has no scale."""
 
     def quartile(name: str, index: int) -> Column:
         return F.percentile_approx(name, [0.25, 0.5, 0.75], 1_000)[index]
@@ -108,12 +107,18 @@ def score_minutes(features: DataFrame, profiles: DataFrame, threshold: float = 4
     `features` counts those that went into the score, which is null if there are none.
     """
     named = [z.alias(name) for name, z in zip(FEATURES, _deviations())]
-    pairs = [F.col("correlations")[i].alias(f"pair_{i}") for i in range(math.comb(len(FEATURES), 2))]
+    pairs = [
+        F.col("correlations")[index].alias(f"{a}_{b}")
+        for index, (a, b) in enumerate(combinations(FEATURES, 2))
+    ]
     rows = features.join(profiles, "symbol", "left").select(
         "symbol", "window_start", F.struct(*named).alias("z"), F.struct(*pairs).alias("pairs")
     )
     z = F.col("z")
-    sizes = [F.when(z[n].isNotNull(), F.struct(F.abs(z[n]), F.lit(n).alias("name"))) for n in FEATURES]
+    sizes = [
+        F.when(z[name].isNotNull(), F.struct(F.abs(z[name]), F.lit(name).alias("name")))
+        for name in FEATURES
+    ]
     scored = rows.select(
         "symbol",
         "window_start",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from barwright.functions.numbers import finite, positive
 from barwright.operators.history import with_minute
 from barwright.operators.returns import next_minute_moves
+from barwright.schemas import BAR_KEY
 
 # Candidate inputs, plainest first. All are known at the end of the example's own minute.
 _FEATURE_SETS = (["imbalance"], ["imbalance", "net_buying", "close_in_range"])
@@ -41,8 +42,7 @@ def features(trade_bars: DataFrame, book_bars: DataFrame) -> DataFrame:
         _within_one(close_in_range).alias("close_in_range"),
     )
     book = book_bars.where(F.col("imbalance").between(-1, 1))
-    joined = trade.join(book.select("symbol", "window_start", "imbalance"), ["symbol", "window_start"])
-    return with_minute(joined)
+    return with_minute(trade.join(book.select(*BAR_KEY, "imbalance"), list(BAR_KEY)))
 
 
 def labelled_examples(trade_bars: DataFrame, book_bars: DataFrame) -> DataFrame:

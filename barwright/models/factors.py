@@ -52,7 +52,8 @@ def return_factors(
         values, vectors = _eigenpairs(lambda v: _gram_product(lines, v), symbols, factors)
         weights = spark.createDataFrame(_long_form(names, vectors), schema)
     else:
-        minutes, lines = _index_by(cells, cells.select("minute").distinct(), "symbol", max_dimension)
+        covered = cells.select("minute").distinct()
+        minutes, lines = _index_by(cells, covered, "symbol", max_dimension)
         values, vectors = _eigenpairs(lambda v: _gram_product(lines, v), len(minutes), factors)
 
         def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -147,7 +148,8 @@ def _eigenpairs(
     for _ in range(_MAX_PASSES):
         values, rotation = np.linalg.eigh(basis.T @ image)
         leading = np.argsort(-values)[: 6 * width]
-        values, basis, image = values[leading], basis @ rotation[:, leading], image @ rotation[:, leading]
+        values, rotation = values[leading], rotation[:, leading]
+        basis, image = basis @ rotation, image @ rotation
         residual = image[:, :width] - basis[:, :width] * values[:width]
         allowed = np.maximum(_TOLERANCE * values[:wanted], 1e-12 * values[0])
         if np.all(np.linalg.norm(residual[:, :wanted], axis=0) <= allowed):

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from barwright.functions import clock
 from barwright.models.predictors import Autoregression, Predictor, PredictorFactory, clipped_returns
 from barwright.operators.history import by_day, with_minute
+from barwright.operators.ranking import top_rows
 from barwright.schemas import DOUBLE, INT, OHLCV, TEXT, TIME, record
 
 LOOKBACK = 400
@@ -90,20 +91,15 @@ class Forecaster:
         return np.arange(1, self.horizon + 1, dtype=np.int32)
 
 
-def _leading(series: DataFrame, order: Column, count: int) -> DataFrame:
-    # Spark applies a rank limit in every task before it shuffles.
-    position = F.row_number().over(Window.partitionBy("symbol").orderBy(order))
-    return series.withColumn("position", position).where(F.col("position") <= count)
-
-
 def first_bars(series: DataFrame, count: int) -> DataFrame:
     """Each symbol's earliest `count` bars, with their `position` from 1."""
-    return _leading(series, F.asc("timestamp"), count)
+    return top_rows(series, Window.partitionBy("symbol").orderBy("timestamp"), count, "position")
 
 
 def latest_bars(series: DataFrame, count: int) -> DataFrame:
     """Each symbol's latest `count` bars."""
-    return _leading(series, F.desc("timestamp"), count).drop("position")
+    newest_first = Window.partitionBy("symbol").orderBy(F.desc("timestamp"))
+    return top_rows(series, newest_first, count).drop("rank")
 
 
 def split_series(series: DataFrame, lookback: int = LOOKBACK, horizon: int = HORIZON) -> DataFrame:
@@ -166,7 +162,8 @@ def forecast_ahead(
         values = (bars["symbol"].iloc[0], forecaster.steps, origin, closes[-1], times)
         return pd.DataFrame(dict(zip(OUTLOOK.names, (*values, close, low, low + width))))
 
-    return latest_bars(series, forecaster.lookback).groupBy("symbol").applyInPandas(forecast, OUTLOOK)
+    contexts = latest_bars(series, forecaster.lookback)
+    return contexts.groupBy("symbol").applyInPandas(forecast, OUTLOOK)
 
 
 def backtest(series: DataFrame, forecaster: Forecaster = Forecaster()) -> DataFrame:
@@ -186,7 +183,7 @@ def backtest(series: DataFrame, forecaster: Forecaster = Forecaster()) -> DataFr
         origins = lookback + horizon * np.arange(count)
         times, closes = bars["timestamp"], bars["close"].to_numpy()
         predicted = [
-            forecaster.predict(bars.iloc[at - lookback : at], times.iloc[at : at + horizon])["close"]
+            forecaster.predict(bars.iloc[at - lookback : at], times.iloc[at : at + horizon])
             for at in origins
         ]
         tested = slice(lookback, lookback + count * horizon)
@@ -198,7 +195,7 @@ def backtest(series: DataFrame, forecaster: Forecaster = Forecaster()) -> DataFr
                 "timestamp": times.iloc[tested].to_numpy(),
                 "actual_close": closes[tested],
                 "naive_close": np.repeat(closes[origins - 1], horizon),
-                "predicted_close": np.concatenate(predicted),
+                "predicted_close": np.concatenate([fold["close"] for fold in predicted]),
             }
         )
 

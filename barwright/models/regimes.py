@@ -124,7 +124,9 @@ def _seed(
     return points[chosen]
 
 
-def _lloyd(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
+def _lloyd(
+    points: np.ndarray, weights: np.ndarray, centres: np.ndarray
+) -> tuple[float, np.ndarray]:
     """The cost and the centres at convergence. Losing a cluster costs infinitely much."""
     for _ in range(_MAX_PASSES):
         squares = _squares(points, centres)
@@ -139,12 +141,12 @@ def _lloyd(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tupl
 
 def _refine(hours: DataFrame, model: RegimeModel, size: int) -> RegimeModel:
     """Lloyd's steps on all hours, until the clusters' own means would move hardly any."""
-    previous = None
+    previous, mean = None, F.array(*map(F.avg, model.scaled()))
     for _ in range(_MAX_PASSES):
         moved = model.regime() != previous.regime() if previous else F.lit(True)
         clusters = (
             hours.groupBy(model.regime().alias("regime"))
-            .agg(F.array(*map(F.avg, model.scaled())).alias("mean"), F.count_if(moved).alias("moved"))
+            .agg(mean.alias("mean"), F.count_if(moved).alias("moved"))
             .collect()
         )
         if sum(cluster["moved"] for cluster in clusters) <= _SETTLED * size:
@@ -155,5 +157,5 @@ def _refine(hours: DataFrame, model: RegimeModel, size: int) -> RegimeModel:
     else:
         previous = model
     # `model` holds the means of the clusters that `previous` forms.
-    calmest_first = np.argsort([mean[0] for mean in model.centres], kind="stable")
+    calmest_first = np.argsort([centre[0] for centre in model.centres], kind="stable")
     return replace(previous, centres=[previous.centres[index] for index in calmest_first])

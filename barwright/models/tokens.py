@@ -33,7 +33,7 @@ def _describe(bars: pd.DataFrame) -> tuple[pd.DataFrame, float, float]:
     returns, volume = clipped_returns(close), np.maximum(volume, 0)
     scale = return_scale(returns)
     usual_volume = float(np.median(volume[volume > 0])) if volume.any() else 0.0
-    upper, lower = (np.minimum(wick[1:] / (scale or 1), 5) for wick in wicks(opened, high, low, close))
+    upper, lower = np.minimum(np.array(wicks(opened, high, low, close))[:, 1:] / (scale or 1), 5)
     activity = np.log1p(volume[1:] / (usual_volume or 1))
     traits = pd.DataFrame(dict(zip(_TRAITS, (returns / (scale or 1), upper, lower, activity))))
     return traits.assign(wicks=upper + lower), scale, usual_volume
@@ -69,7 +69,8 @@ class TokenModel:
             counts[first, second, third] = count
         chances = np.full(_VOCABULARY, 1 / _VOCABULARY)
         for seen in (counts.sum(axis=(0, 1)), counts.sum(axis=0), counts):
-            chances = (seen + _SMOOTHING * chances) / (seen.sum(axis=-1, keepdims=True) + _SMOOTHING)
+            weights = seen + _SMOOTHING * chances
+            chances = weights / weights.sum(axis=-1, keepdims=True)
         return chances
 
     def predict(
@@ -87,7 +88,8 @@ class TokenModel:
             chances[step] = last_two.sum(axis=0)
         change, upper, lower, activity = (chances @ np.array(self.codebook)).T
         volume = usual_volume * np.expm1(activity)
-        return bars_along(df["close"].iloc[-1], change * scale, upper * scale, lower * scale, volume)
+        last_close = df["close"].iloc[-1]
+        return bars_along(last_close, change * scale, upper * scale, lower * scale, volume)
 
 
 def pretrain(series: DataFrame) -> TokenModel:

@@ -75,12 +75,13 @@ def top_of_book(levels: DataFrame) -> DataFrame:
     )
     bid, ask, bid_qty, ask_qty = map(F.col, ("best_bid", "best_ask", "bid_qty", "ask_qty"))
     state = F.when(bid < ask, "normal").when(bid == ask, "locked").when(bid > ask, "crossed")
+    microprice = (bid * ask_qty + ask * bid_qty) / (bid_qty + ask_qty)
     return best.withColumns(
         {
             "state": state.otherwise("one_sided"),
             "mid": F.when(_is_quote(), mid_price()),
             "spread_bps": F.when(_is_quote(), _spread_bps()),
-            "microprice": F.when(_is_quote(), (bid * ask_qty + ask * bid_qty) / (bid_qty + ask_qty)),
+            "microprice": F.when(_is_quote(), microprice),
         }
     )
 
@@ -141,7 +142,8 @@ def ladders(levels: DataFrame) -> DataFrame:
         def is_largest(item: Column, index: Column) -> Column:
             return ~F.get(column, index + larger_qty_at)["price"].eqNullSafe(item["price"])
 
-        return F.struct(F.lit(label).alias("order_type"), F.filter(column, is_largest).alias("ladder"))
+        ladder = F.filter(column, is_largest)
+        return F.struct(F.lit(label).alias("order_type"), ladder.alias("ladder"))
 
     sides = F.inline(F.array(side(BID, "bids", -1), side(ASK, "asks", 1)))
     return snapshots.select("symbol", "seq", "ts", sides).where(F.size("ladder") > 0)

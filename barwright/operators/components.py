@@ -23,7 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach every node's greater neighbours to the least node of its neighbourhood."""
     least = links.groupBy("node").agg(F.min("root").alias("least")).toDF("root", "least")
-    return links.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    attached = links.join(least, "root", "left")
+    return attached.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions import clock
 from barwright.operators.components import connected_components
+from barwright.operators.ranking import top_rows
 from barwright.session import materialize
 
 BLOCK_SYMBOLS = 1_024
@@ -75,8 +76,8 @@ def correlated_peers(
     closest_first = Window.partitionBy("symbol").orderBy(
         F.round("correlation", _TIE_DECIMALS).desc(), "peer"
     )
-    ranked = candidates.select("symbol", F.row_number().over(closest_first).alias("rank"), *candidates.columns[1:])
-    return ranked.where(F.col("rank") <= top)
+    ranked = top_rows(candidates, closest_first, top)
+    return ranked.select("symbol", "rank", "peer", "common_minutes", "correlation")
 
 
 def correlation_clusters(
@@ -137,10 +138,8 @@ def _by_day(returns: DataFrame) -> DataFrame:
     days = returns.groupBy("symbol", clock.whole_units("minute", _DAY).alias("day")).agg(
         F.collect_list(F.struct(offset.alias("offset"), "log_return")).alias("cells")
     )
-    cells = F.col("cells")
-    return materialize(
-        days.select("symbol", "day", cells["offset"].alias("offsets"), cells["log_return"].alias("returns"))
-    )
+    lists = {"offsets": F.col("cells.offset"), "returns": F.col("cells.log_return")}
+    return materialize(days.withColumns(lists).drop("cells"))
 
 
 def _per_tile(

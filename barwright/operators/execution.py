@@ -57,7 +57,7 @@ def join_quotes(
 
 
 def trades_with_quotes(trades: DataFrame, levels: DataFrame) -> DataFrame:
-    """Every trade with the quote that stood then, and whether it hit the bid, the ask or neither."""
+    """Every trade with the quote that stood then, and whether it was at the bid or the ask."""
     rows = priced(trades).select("seq", "symbol", "ts", "price")
     price = F.col("price")
     placement = (
@@ -123,7 +123,8 @@ def book_response(trades: DataFrame, depth: DataFrame, span_ms: int = RESPONSE_M
     No trade is paired with a level. With time reversed, the span is a trailing window over the
     depth, and it is read off at the millisecond after each trade.
     """
-    marks = trades.select("symbol", (-F.col("ts") - 1).alias("countdown"), F.lit(True).alias("mark"))
+    just_after = (-F.col("ts") - 1).alias("countdown")
+    marks = trades.select("symbol", just_after, F.lit(True).alias("mark"))
     timeline = (
         depth.select("symbol", (-F.col("ts")).alias("countdown"), *_DEPTH)
         .unionByName(marks, allowMissingColumns=True)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions import clock
+from barwright.operators.ranking import top_rows
 from barwright.operators.returns import closes
 from barwright.session import materialize
 
@@ -37,7 +38,8 @@ def price_shapes(trade_bars: DataFrame, length: int = 30) -> DataFrame:
         )
         .where((F.size("bars") == length) & (F.col("deviation") > 0))
     )
-    shape = F.transform("bars.close_price", lambda close: (close - F.col("mean")) / F.col("deviation"))
+    mean, deviation = F.col("mean"), F.col("deviation")
+    shape = F.transform("bars.close_price", lambda close: (close - mean) / deviation)
     return periods.select("symbol", "start", shape.alias("shape"))
 
 
@@ -97,7 +99,7 @@ def similar_patterns(
 
 def _best(matches: DataFrame, top: int) -> DataFrame:
     nearest_first = Window.partitionBy("symbol").orderBy("distance", "match_symbol", "match_start")
-    return matches.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= top)
+    return top_rows(matches, nearest_first, top)
 
 
 def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -7,6 +7,7 @@ from barwright.functions import clock, folds
 from barwright.functions.numbers import finite, positive
 from barwright.operators.book import BASIS_POINTS
 from barwright.operators.history import by_day, with_minute
+from barwright.operators.ranking import top_rows
 from barwright.operators.sliding import looking_back
 
 
@@ -76,7 +77,8 @@ def max_drawdown(trade_bars: DataFrame) -> DataFrame:
 
     later = F.col("minute") > F.col("trough_minute")
     recovered = F.when(later & (F.col("close_price") >= F.col("peak_price")), F.col("minute"))
-    falls = bars.join(troughs, "symbol").groupBy(*troughs.columns).agg(F.min(recovered).alias("back"))
+    compared = bars.join(troughs, "symbol")
+    falls = compared.groupBy(*troughs.columns).agg(F.min(recovered).alias("back"))
     details = {
         "peak_price": F.col("peak_price"),
         "trough_price": F.col("trough_price"),
@@ -110,8 +112,7 @@ def top_movers(trade_bars: DataFrame, top: int = 5) -> DataFrame:
     strongest_first = Window.partitionBy("hour", "direction").orderBy(
         F.when(ratio > 1, -ratio).otherwise(ratio), "symbol"
     )
-    ranked = moves.withColumn("rank", F.row_number().over(strongest_first))
-    return ranked.where(F.col("rank") <= top).select(
+    return top_rows(moves, strongest_first, top).select(
         clock.from_minute("hour").alias("hour_start"),
         "direction",
         "rank",
@@ -131,7 +132,9 @@ def intraday_volume_curve(trade_bars: DataFrame) -> DataFrame:
         .groupBy("symbol", _hour())
         .agg(F.count("*").alias("bars"), F.sum("total_qty").alias("qty"))
         .groupBy("symbol", hour_of_day)
-        .agg(F.count("*").alias("days"), F.sum("bars").alias("bars"), F.avg("qty").alias("mean_qty"))
+        .agg(
+            F.count("*").alias("days"), F.sum("bars").alias("bars"), F.avg("qty").alias("mean_qty")
+        )
     )
     so_far = Window.partitionBy("symbol").orderBy("hour_of_day")
     whole_day = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -182,11 +185,12 @@ def price_impact(trade_bars: DataFrame, min_bars: int = 30) -> DataFrame:
     slope = F.try_divide("covariance", "var_x")
     explained = slope * F.col("covariance")
     unexplained = F.greatest(F.col("var_y") - explained, F.lit(0.0))
+    slope_variance = F.try_divide(unexplained, (F.col("bars") - 2) * F.col("var_x"))
     return moments.where((F.col("bars") >= min_bars) & F.col("x_varies")).select(
         "symbol",
         "bars",
         slope.alias("slope"),
         (F.col("mean_y") - slope * F.col("mean_x")).alias("intercept"),
         F.when(F.col("y_varies"), F.try_divide(explained, "var_y")).alias("r_squared"),
-        F.sqrt(F.try_divide(unexplained, (F.col("bars") - 2) * F.col("var_x"))).alias("slope_error"),
+        F.sqrt(slope_variance).alias("slope_error"),
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from barwright.functions import clock, folds
 from barwright.functions.numbers import cents, qty_labelled, turnover
 from barwright.operators.bars import trade_measures, with_bar_prices
+from barwright.operators.ranking import top_rows
 from barwright.operators.series import Series
 from barwright.operators.validation import priced
 from barwright.schemas import BUY, PRICES, SELL
@@ -124,10 +125,8 @@ def largest_taker_orders(trades: DataFrame, top: int = 10) -> DataFrame:
         .agg(*folds.of_partials(sums), F.count("*").alias("price_levels"))
         .select("*", _session_date())
     )
-    # Spark applies the rank limit in every task before it shuffles.
     by_value = Window.partitionBy("symbol", "session_date").orderBy(F.desc("cents"), "ts", "side")
-    ranked = orders.withColumn("rank", F.row_number().over(by_value)).where(F.col("rank") <= top)
-    return ranked.select(
+    return top_rows(orders, by_value, top).select(
         "symbol",
         "session_date",
         "rank",
@@ -162,9 +161,9 @@ def heavy_trade_sizes(trades: DataFrame, one_in: int = 50, min_trades: int = 100
     totals = counts.groupBy("symbol").agg(F.sum("est_trades").alias("symbol_trades"))
     # No more than `one_in` quantities can reach that share, so the rest need not be joined.
     by_count = Window.partitionBy("symbol").orderBy(F.desc("est_trades"))
-    leaders = counts.withColumn("rank", F.row_number().over(by_count)).where(F.col("rank") <= one_in)
     return (
-        leaders.join(totals.where(F.col("symbol_trades") >= min_trades), "symbol")
+        top_rows(counts, by_count, one_in)
+        .join(totals.where(F.col("symbol_trades") >= min_trades), "symbol")
         .where(F.col("est_trades") * one_in >= F.col("symbol_trades"))
         .select("symbol", "qty", "symbol_trades", "est_trades")
     )

@@ -8,8 +8,8 @@ SELECT *, CASE WHEN best_bid IS NULL OR best_ask IS NULL THEN 'one_sided'
                WHEN best_bid = best_ask THEN 'locked' ELSE 'normal' END AS state,
        if(best_bid < best_ask, (best_bid + best_ask) / 2, NULL) AS mid,
        10000 * (best_ask - best_bid) / mid AS spread_bps,
-       if(best_bid < best_ask, (best_bid * ask_qty + best_ask * bid_qty) / (bid_qty + ask_qty), NULL)
-           AS microprice
+       if(best_bid < best_ask, best_bid * ask_qty + best_ask * bid_qty, NULL)
+           / (bid_qty + ask_qty) AS microprice
 FROM {SNAPSHOT_TOPS}
 """
 
@@ -48,22 +48,26 @@ GROUP BY 1, 2, 3, 4
 
 BOOK_LEVEL_CHANGES = f"""
 WITH rungs AS (
-    SELECT *, dense_rank() OVER (PARTITION BY symbol ORDER BY ts, seq) AS place FROM {LADDER_RUNGS}),
+    SELECT *, dense_rank() OVER (PARTITION BY symbol ORDER BY ts, seq) AS place
+    FROM {LADDER_RUNGS}),
 compared AS (
     SELECT symbol, place, order_type, price,
            coalesce(earlier.qty, 0) AS old_qty, coalesce(later.qty, 0) AS new_qty
     FROM rungs later FULL JOIN (SELECT * REPLACE (place + 1 AS place) FROM rungs) earlier
         USING (symbol, place, order_type, price))
 SELECT symbol, seq, order_type, price, ts, old_qty, new_qty,
-       CASE WHEN old_qty = 0 THEN 'added' WHEN new_qty = 0 THEN 'removed' ELSE 'changed' END AS change
+       CASE WHEN old_qty = 0 THEN 'added' WHEN new_qty = 0 THEN 'removed'
+            ELSE 'changed' END AS change
 FROM compared JOIN (SELECT DISTINCT symbol, place, seq, ts FROM rungs) USING (symbol, place)
 WHERE old_qty <> new_qty
 """
 
 ORDER_FLOW_IMBALANCE = f"""
 SELECT {MINUTE_OF_TS} AS window_start, symbol, count(*) AS comparisons,
-       sum(if(best_bid < old_bid, 0, bid_qty) + if(best_ask < old_ask, 0, old_ask_qty)) AS buy_flow,
-       sum(if(best_ask > old_ask, 0, ask_qty) + if(best_bid > old_bid, 0, old_bid_qty)) AS sell_flow,
+       sum(if(best_bid < old_bid, 0, bid_qty) + if(best_ask < old_ask, 0, old_ask_qty))
+           AS buy_flow,
+       sum(if(best_ask > old_ask, 0, ask_qty) + if(best_bid > old_bid, 0, old_bid_qty))
+           AS sell_flow,
        buy_flow / (buy_flow + sell_flow) AS buy_share
 FROM (SELECT *, lag(best_bid) OVER w AS old_bid, lag(bid_qty) OVER w AS old_bid_qty,
              lag(best_ask) OVER w AS old_ask, lag(ask_qty) OVER w AS old_ask_qty

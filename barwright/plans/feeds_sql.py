@@ -10,15 +10,16 @@ from barwright.plans.inputs_sql import (
     DECODED_TRADES,
     DEPTH_ELEMENTS,
     MINUTE_OF_TS,
+    UPPER_SYMBOL,
 )
 
 NORMALIZED_TRADES = f"""
-SELECT seq, upper(symbol) AS symbol, trade_id, ts, price, qty, side
+SELECT seq, {UPPER_SYMBOL} AS symbol, trade_id, ts, price, qty, side
 FROM {CHECKED_TRADE_FRAMES} WHERE reason IS NULL
 """
 
 FLATTENED_DEPTH = f"""
-SELECT seq, position, upper(symbol) AS symbol, recv_ts AS ts, price, qty, order_type
+SELECT seq, position, {UPPER_SYMBOL} AS symbol, recv_ts AS ts, price, qty, order_type
 FROM {CHECKED_DEPTH_FRAMES} JOIN {DEPTH_ELEMENTS} USING (seq) WHERE reason IS NULL
 """
 
@@ -27,7 +28,7 @@ TRADE_FEED_INGEST = f"SELECT * EXCLUDE (trade_id) FROM ({NORMALIZED_TRADES})"
 DEPTH_FEED_INGEST = FLATTENED_DEPTH
 
 BOTH_FEEDS_INGEST = f"""
-SELECT feed, upper(symbol) AS symbol, count(*) AS frames,
+SELECT feed, {UPPER_SYMBOL} AS symbol, count(*) AS frames,
        count(*) FILTER (reason IS NULL) AS messages, count(reason) AS rejected,
        coalesce(sum(elements) FILTER (reason IS NULL), 0)::BIGINT AS records
 FROM (SELECT 'trade' AS feed, symbol, reason, 1 AS elements FROM {CHECKED_TRADE_FRAMES}
@@ -84,7 +85,7 @@ FROM {COUNTABLE_LEVELS} WHERE order_type IN ('bid', 'ask')
 
 TRADE_ID_GAPS = f"""
 WITH ids AS (
-    SELECT upper(symbol) AS symbol, trade_id, min(ts) AS ts FROM {CHECKED_TRADE_FRAMES}
+    SELECT {UPPER_SYMBOL} AS symbol, trade_id, min(ts) AS ts FROM {CHECKED_TRADE_FRAMES}
     WHERE trade_id IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2)
 SELECT symbol, lag(trade_id) OVER w + 1 AS first_missing, trade_id - 1 AS last_missing,
        trade_id - lag(trade_id) OVER w - 1 AS missing, lag(ts) OVER w AS ts_before, ts AS ts_after

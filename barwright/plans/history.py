@@ -24,7 +24,8 @@ def compact_bar_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     schema = record(TRADE_BAR, last_seq=LONG, versions=LONG)
     table = KeyedTable(spark, new_workspace(spark, "compacted"), schema, BAR_KEY)
-    table.replace(history.apply_writes(data.read("trade_bar_history"), data.read("trade_bar_updates")))
+    stored, writes = data.read("trade_bar_history"), data.read("trade_bar_updates")
+    table.replace(history.apply_writes(stored, writes))
     return table.read()
 
 

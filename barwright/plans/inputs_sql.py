@@ -2,6 +2,8 @@
 
 MINUTE_OF_TS = "date_trunc('minute', epoch_ms(ts))"
 DATE_OF_TS = "epoch_ms(ts)::DATE"
+# DuckDB maps letters one to one, whereas Unicode's upper case of ß is SS.
+UPPER_SYMBOL = "upper(replace(symbol, 'ß', 'ss'))"
 CENTS = "floor((price * qty) * 100)::BIGINT"
 
 COUNTABLE = "symbol IS NOT NULL AND ts IS NOT NULL AND isfinite(price) AND isfinite(qty)"
@@ -53,7 +55,8 @@ CLOSES = f"""(
 MINUTE_RETURNS = f"""(
     SELECT now.symbol, now.window_start, ln(now.close_price / before.close_price) AS change
     FROM {CLOSES} now JOIN {CLOSES} before
-      ON now.symbol = before.symbol AND now.window_start = before.window_start + INTERVAL 1 MINUTE)"""
+      ON now.symbol = before.symbol
+     AND now.window_start = before.window_start + INTERVAL 1 MINUTE)"""
 
 _DOC = "CASE WHEN json_valid(value) THEN value::JSON END"
 
@@ -89,7 +92,8 @@ CHECKED_TRADE_FRAMES = f"""(
 
 # One row per element of either list of a depth frame.
 DEPTH_ELEMENTS = f"""(
-    SELECT seq, position::INTEGER AS position, if(position <= bid_count, 'bid', 'ask') AS order_type,
+    SELECT seq, position::INTEGER AS position,
+           if(position <= bid_count, 'bid', 'ask') AS order_type,
            json_type(pair) = 'ARRAY' AND json_array_length(pair) = 2 AS is_pair,
            {_decimal("pair ->> '$[0]'")} AS price, {_decimal("pair ->> '$[1]'")} AS qty
     FROM (
@@ -117,8 +121,10 @@ def _decoded(items: str, label: str) -> str:
     return f"""(
     SELECT * FROM (
         SELECT * EXCLUDE (item),
-               CASE WHEN json_type(item, '$.symbol') = 'VARCHAR' THEN item ->> '$.symbol' END AS symbol,
-               {_unquoted_number("item", "price")} AS price, {_unquoted_number("item", "qty")} AS qty,
+               CASE WHEN json_type(item, '$.symbol') = 'VARCHAR'
+                    THEN item ->> '$.symbol' END AS symbol,
+               {_unquoted_number("item", "price")} AS price,
+               {_unquoted_number("item", "qty")} AS qty,
                item ->> '$.{label}' AS {label}, {_integer("item", "ts")} AS ts
         FROM ({items}))
     WHERE {COUNTABLE})"""

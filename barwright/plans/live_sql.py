@@ -68,7 +68,8 @@ FULL JOIN (SELECT * FROM {SNAPSHOT_TOPS} {_NEWEST}) book USING (symbol)
 
 STREAM_LARGE_TRADE_BOOK_RESPONSE = f"""
 SELECT t.seq, t.symbol, t.ts, t.price * t.qty AS turnover, count(l.ts) AS levels,
-       sum(if(order_type = 'bid', l.qty, 0)) AS bid_qty, sum(if(order_type = 'ask', l.qty, 0)) AS ask_qty
+       sum(if(order_type = 'bid', l.qty, 0)) AS bid_qty,
+       sum(if(order_type = 'ask', l.qty, 0)) AS ask_qty
 FROM (SELECT * FROM {PRICED_TRADES} WHERE price * qty >= 2000) t
 LEFT JOIN {RESTING_LEVELS} l ON l.symbol = t.symbol AND l.ts BETWEEN t.ts + 1 AND t.ts + 5000
 GROUP BY 1, 2, 3, 4

@@ -18,7 +18,13 @@ from barwright.sources.keyed_table import KeyedTable
 
 log = logging.getLogger(__name__)
 
-_FORECAST = ("symbol", "step", "timestamp", *OHLCV)
+
+def _trade_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Dataset(spark, data_dir).read("trade_bar_history")
+
+
+def _book_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Dataset(spark, data_dir).read("book_bar_history")
 
 
 def forecast_input_slices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +36,8 @@ def forecast_stored_bars(
     spark: SparkSession, data_dir: str, forecaster: Forecaster = Forecaster()
 ) -> DataFrame:
     """A forecast of 60 bars from the first 400, for every symbol that has that many."""
-    return forecasting.forecast_hold_out(ohlcv_series(spark, data_dir), forecaster).select(*_FORECAST)
+    forecasts = forecasting.forecast_hold_out(ohlcv_series(spark, data_dir), forecaster)
+    return forecasts.select("symbol", "step", "timestamp", *OHLCV)
 
 
 def forecast_seasonal_naive(
@@ -48,12 +55,12 @@ def forecast_pretrained_model(
     Without `model_path`, one is first trained on all symbols' contexts, which hold none of
     the bars that are forecast.
     """
-    series = ohlcv_series(spark, data_dir)
     if model_path is None:
         model_path = new_workspace(spark, "token-model")
-        tokens.pretrain(forecasting.first_bars(series, forecasting.LOOKBACK)).save(spark, model_path)
+        contexts = forecasting.first_bars(ohlcv_series(spark, data_dir), forecasting.LOOKBACK)
+        tokens.pretrain(contexts).save(spark, model_path)
     model = tokens.TokenModel.load(spark, model_path)
-    return forecasting.forecast_hold_out(series, Forecaster(lambda: model)).select(*_FORECAST)
+    return forecast_stored_bars(spark, data_dir, Forecaster(lambda: model))
 
 
 def forecast_next_hour(
@@ -83,19 +90,19 @@ def forecast_backtest(
 
 def garch_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """A GARCH(1,1) fit per symbol, with the volatility that it expects for the next minute."""
-    return garch.fit_garch(minute_returns(Dataset(spark, data_dir).read("trade_bar_history")))
+    return garch.fit_garch(minute_returns(_trade_bars(spark, data_dir)))
 
 
 def return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol's loading on the three main common factors of one-minute returns."""
-    return factors.return_factors(minute_returns(Dataset(spark, data_dir).read("trade_bar_history")))
+    return factors.return_factors(minute_returns(_trade_bars(spark, data_dir)))
 
 
 def price_direction_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn whether the next minute closes higher, save the model, and score the later fifth."""
-    data, root = Dataset(spark, data_dir), new_workspace(spark, "direction")
-    examples = direction.labelled_examples(data.read("trade_bar_history"), data.read("book_bar_history"))
-    training, held_out = direction.split_in_time(materialize(examples))
+    root = new_workspace(spark, "direction")
+    stored = _trade_bars(spark, data_dir), _book_bars(spark, data_dir)
+    training, held_out = direction.split_in_time(materialize(direction.labelled_examples(*stored)))
     model = direction.train(training)
     if model is None:
         scored = held_out.limit(0).withColumn("probability", F.lit(None).cast("double"))
@@ -110,7 +117,7 @@ def price_direction_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol's hours in four regimes, calmest first. The scaling and centres are saved."""
-    hours = materialize(regimes.hourly_features(Dataset(spark, data_dir).read("trade_bar_history")))
+    hours = materialize(regimes.hourly_features(_trade_bars(spark, data_dir)))
     model, path = regimes.fit_regimes(hours), new_workspace(spark, "regimes")
     model.save(spark, path)
     log.info("the regime model is in %s", path)
@@ -119,8 +126,6 @@ def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual every stored minute is for its symbol, in price, volume and liquidity."""
-    data = Dataset(spark, data_dir)
-    features = materialize(
-        anomalies.minute_features(data.read("trade_bar_history"), data.read("book_bar_history"))
-    )
+    stored = _trade_bars(spark, data_dir), _book_bars(spark, data_dir)
+    features = materialize(anomalies.minute_features(*stored))
     return anomalies.score_minutes(features, anomalies.learn_profiles(features))

@@ -63,7 +63,8 @@ SELECT hour_start, direction,
            ORDER BY if(direction = 'up', -price_ratio, price_ratio), symbol)::INTEGER AS rank,
        symbol, bars, opened AS open_price, closed AS close_price, price_ratio
 FROM (SELECT date_trunc('hour', window_start) AS hour_start, symbol, count(*) AS bars,
-             arg_min(open_price, window_start) AS opened, arg_max(close_price, window_start) AS closed,
+             arg_min(open_price, window_start) AS opened,
+             arg_max(close_price, window_start) AS closed,
              closed / opened AS price_ratio, if(price_ratio > 1, 'up', 'down') AS direction
       FROM trade_bar_history WHERE {positive("open_price", "close_price")} GROUP BY 1, 2)
 WHERE price_ratio <> 1 QUALIFY rank <= 5
@@ -71,7 +72,8 @@ WHERE price_ratio <> 1 QUALIFY rank <= 5
 
 INTRADAY_VOLUME_CURVE = f"""
 SELECT *, mean_qty / sum(mean_qty) OVER whole_day AS share,
-       sum(mean_qty) OVER (whole_day ORDER BY hour_of_day) / sum(mean_qty) OVER whole_day AS cum_share
+       sum(mean_qty) OVER (whole_day ORDER BY hour_of_day) / sum(mean_qty) OVER whole_day
+           AS cum_share
 FROM (SELECT symbol, hour(window_start)::INTEGER AS hour_of_day,
              count(DISTINCT window_start::DATE) AS days, count(*) AS bars,
              sum(total_qty) / days AS mean_qty
@@ -89,7 +91,8 @@ FROM book_bar_history book
 JOIN {CLOSES} now ON now.symbol = book.symbol AND now.window_start = book.window_start
 JOIN {CLOSES} later
   ON later.symbol = book.symbol AND later.window_start = book.window_start + INTERVAL 1 MINUTE
-WHERE imbalance BETWEEN -1 AND 1 AND {positive("bid_liquidity", "ask_liquidity")} GROUP BY 1
+WHERE isfinite(imbalance) AND abs(imbalance) <= 1 AND {positive("bid_liquidity", "ask_liquidity")}
+GROUP BY 1
 """
 
 PRICE_IMPACT_REGRESSION = f"""

@@ -34,7 +34,8 @@ def latest_ticker(
 
     def write(rows: DataFrame, batch: str) -> None:
         # A symbol's trades form one group and each snapshot another, so one pass serves both.
-        groups = rows.groupBy(F.when(side.isNotNull(), F.col("seq")).alias("book_seq"), "symbol").agg(
+        snapshot = F.when(side.isNotNull(), F.col("seq")).alias("book_seq")
+        groups = rows.groupBy(snapshot, "symbol").agg(
             F.max(F.when(side.isNull(), F.struct("ts", "seq", "price", "qty"))).alias("trade"),
             F.min(F.when(side.isNotNull(), F.col("ts"))).alias("book_ts"),
             F.max(F.when(side == BID, price)).alias("best_bid"),
@@ -85,8 +86,8 @@ def large_trade_response(
         block = clock.whole_units(ts, span_ms)
         blocks = rows.select("symbol", F.explode(F.array(block, block + side)).alias("block"))
         recent = stored.where(ts.between(earliest - span_ms, latest + span_ms))
-        found = recent.withColumn("block", block).join(blocks.distinct(), ["symbol", "block"], "semi")
-        return found.drop("block")
+        placed = recent.withColumn("block", block)
+        return placed.join(blocks.distinct(), ["symbol", "block"], "semi").drop("block")
 
     def write(rows: DataFrame, batch: str) -> None:
         with cached(rows), cached(quoted_depth(rows.where(F.col("turnover").isNull()))) as fresh:

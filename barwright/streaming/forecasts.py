@@ -62,7 +62,7 @@ def forecast_refresh(
     if contexts.version == 0:
         # A stored close has no trade time, and so sorts before any live trade of its minute.
         unknown = F.lit(None).cast("long")
-        mark = F.struct(unknown.alias("ts"), unknown.alias("seq"), F.col("close_price").alias("price"))
+        mark = F.struct(unknown, unknown, "close_price").cast(TRADE_MARK)
         stored = stored_bars.where(positive("close_price")).select(
             "symbol", F.col("window_start").alias("timestamp"), mark.alias("last")
         )

@@ -17,6 +17,7 @@ from barwright.operators.messages import (
     trade_message,
 )
 from barwright.operators.validation import split
+from barwright.schemas import REJECTED_FRAME
 from barwright.session import cached
 from barwright.sources.append_table import AppendTable
 from barwright.sources.topics import Topic
@@ -73,7 +74,7 @@ def _ingest(
 
     topic.create()
     value = F.when(F.col("reason").isNull(), message).otherwise(F.col("value"))
-    return Job(checked.select("seq", "symbol", "recv_ts", value.alias("value"), "reason"), write, progress)
+    return Job(checked.withColumn("value", value).select(*REJECTED_FRAME.names), write, progress)
 
 
 def feed_account(frames: DataFrame, topic: Topic, quarantine: AppendTable) -> DataFrame:

@@ -38,7 +38,13 @@ class Progress:
     def __truediv__(self, name: str) -> "Progress":
         return replace(self, folder=f"{self.folder}/{name}")
 
-    def state_table(self, spark: SparkSession, schema: StructType, key: Sequence[str]) -> KeyedTable:
+    @property
+    def trigger(self) -> dict:
+        return {"processingTime": LIVE_INTERVAL} if self.live else {"availableNow": True}
+
+    def state_table(
+        self, spark: SparkSession, schema: StructType, key: Sequence[str]
+    ) -> KeyedTable:
         """A table for what the job must remember, which belongs with its position."""
         return KeyedTable(spark, f"{self.folder}/memory", schema, key)
 
@@ -66,11 +72,10 @@ class Job:
     def start(self) -> StreamingQuery:
         spark = self.stream.sparkSession
         writer_id = self.progress.writer_id(spark)
-        trigger = {"processingTime": LIVE_INTERVAL} if self.progress.live else {"availableNow": True}
         writer = (
             self.stream.writeStream.outputMode(self.mode)
             .option("checkpointLocation", f"{self.progress.folder}/query")
-            .trigger(**trigger)
+            .trigger(**self.progress.trigger)
             .foreachBatch(lambda rows, number: self.write(rows, f"{writer_id}-{number:012d}"))
         )
         with _unless_set(spark, _STATE_SETTINGS):

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from barwright import schemas
 from barwright.sources.append_table import AppendTable
@@ -33,7 +34,7 @@ class Market:
     def in_folder(cls, spark: SparkSession, root: str, *, live: bool = False) -> "Market":
         """A market that keeps everything in files under `root`."""
 
-        def flow(topic: str, table: str, schema) -> Flow:
+        def flow(topic: str, table: str, schema: StructType) -> Flow:
             return Flow(
                 FolderTopic(spark, f"{root}/{topic}"),
                 AppendTable(spark, f"{root}/quarantine/{topic}", schemas.REJECTED_FRAME),
@@ -82,11 +83,12 @@ class Market:
         because a job that ends with its input must not start before that input is complete.
         """
         ingest = self.ingest_jobs(trade_frames, depth_frames, symbols, strict=strict)
+        trades, book = self.trades, self.book
         bars = [
-            *trade_bar_jobs(self.trades.topic, self.trades.bars, self.trades.progress, **bar_options),
-            *book_bar_jobs(self.book.topic, self.book.bars, self.book.progress, **bar_options),
+            *trade_bar_jobs(trades.topic, trades.bars, trades.progress, **bar_options),
+            *book_bar_jobs(book.topic, book.bars, book.progress, **bar_options),
         ]
-        if self.trades.progress.live or self.book.progress.live:
+        if trades.progress.live or book.progress.live:
             run(*ingest, *bars)
         else:
             run(*ingest)

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from barwright.operators.series import SLICE_ROWS_SETTING
 from barwright.session import build_session
+from tests import odd_market
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +15,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
+        # Inputs are tiny, so the JVM's optimising compiler would cost more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         # Far from UTC and with daylight saving, since no result may depend on the zone.
@@ -31,8 +35,19 @@ def sample_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def tiny_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def odd_dir(tmp_path_factory) -> str:
+    return odd_market.write(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return odd_market.write(tmp_path_factory.mktemp("empty"), empty=True)
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def data_dir(request) -> str:
+    """The sample tables, and then the small market of odd rows."""
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture

@@ -1,7 +1,9 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 
 import duckdb
@@ -32,12 +34,12 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def evaluate(sql: str, tables: Mapping[str, DataFrame]) -> pa.Table:
-    """The result of `sql` over the given DataFrames."""
-    connection = duckdb.connect()
-    for name, rows in tables.items():
-        connection.register(name, rows.toArrow())
-    return connection.sql(sql).to_arrow_table()
+def expected(data_dir: str, sql: str) -> pa.Table:
+    return database(data_dir).sql(sql).to_arrow_table()
+
+
+def lookup(data_dir: str, sql: str) -> pd.DataFrame:
+    return expected(data_dir, sql).to_pandas()
 
 
 def to_pandas(rows: DataFrame) -> pd.DataFrame:
@@ -62,18 +64,24 @@ def _sort_key(row: tuple) -> tuple:
     return exact, inexact
 
 
-def _same(actual, expected) -> bool:
-    if isinstance(actual, float) and isinstance(expected, float):
-        both_nan = math.isnan(actual) and math.isnan(expected)
-        return both_nan or math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-11)
-    return actual == expected and type(actual) is type(expected)
+def _same(actual, wanted) -> bool:
+    if isinstance(actual, float) and isinstance(wanted, float):
+        both_nan = math.isnan(actual) and math.isnan(wanted)
+        return both_nan or math.isclose(actual, wanted, rel_tol=1e-9, abs_tol=1e-11)
+    return actual == wanted and type(actual) is type(wanted)
 
 
-def assert_same_rows(actual, expected) -> None:
+def assert_same_rows(actual, wanted) -> None:
     """Equal in any order of rows. Doubles may differ by rounding; null and NaN are not alike."""
-    if isinstance(actual, DataFrame) and isinstance(expected, pa.Table):
-        assert actual.columns == expected.column_names
-    actual, expected = (sorted(tuples(rows), key=_sort_key) for rows in (actual, expected))
-    for got, wanted in zip(actual, expected):
-        assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} is not {wanted}"
-    assert len(actual) == len(expected)
+    if isinstance(actual, DataFrame) and isinstance(wanted, pa.Table):
+        assert actual.columns == wanted.column_names
+    actual, wanted = (sorted(tuples(rows), key=_sort_key) for rows in (actual, wanted))
+    for got, due in zip(actual, wanted):
+        assert len(got) == len(due) and all(map(_same, got, due)), f"{got} is not {due}"
+    assert len(actual) == len(wanted)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()

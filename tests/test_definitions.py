@@ -3,14 +3,27 @@
 import pytest
 
 from barwright.plans.catalog import plans
-from tests.support import assert_same_rows, database
+from tests.support import assert_same_rows, expected
 
 DEFINED = {name: plan for name, plan in plans().items() if plan.sql}
 
 
+def check(spark, data_dir: str, name: str) -> None:
+    wanted = expected(data_dir, DEFINED[name].sql)
+    assert wanted.num_rows > 0
+    assert_same_rows(DEFINED[name].run(spark, data_dir), wanted)
+
+
 @pytest.mark.parametrize("name", DEFINED)
 def test_on_the_sample_tables(spark, sample_dir, name):
-    plan = DEFINED[name]
-    expected = database(sample_dir).sql(plan.sql).to_arrow_table()
-    assert expected.num_rows > 0
-    assert_same_rows(plan.run(spark, sample_dir), expected)
+    check(spark, sample_dir, name)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_on_odd_rows_with_crowded_slices(spark, odd_dir, small_slices, name):
+    check(spark, odd_dir, name)
+
+
+@pytest.mark.parametrize("name", plans())
+def test_empty_tables_give_no_rows(spark, empty_dir, name):
+    assert plans()[name].run(spark, empty_dir).collect() == []
