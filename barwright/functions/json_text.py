@@ -20,7 +20,9 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "stumbled",
 }
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+# Spark's cast also reads `NaN`, `0x1p3`, `1d` and padded text. Without any character beyond
+# these, what it reads is a decimal number.
+_NOT_DECIMAL = "[^0-9.eE+-]"
 
 # The VARIANT types that may be read as each Spark type. Quoted numbers are not among them.
 _ACCEPTED = {
@@ -92,5 +94,10 @@ def field_text(variant: Column, key: str) -> Column:
 
 
 def decimal_number(text: Column) -> Column:
-    """Decimal text as a double. Anything else is null, such as `NaN`, `0x1p3` or `1d`."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    """Decimal text as a double, and null for anything else."""
+    return F.when(~text.rlike(_NOT_DECIMAL), text.try_cast("double"))
+
+
+def decimal_numbers(texts: Column) -> Column:
+    """An array of decimal texts as doubles. If any is something else, it is null or has a null."""
+    return F.when(~F.array_join(texts, "").rlike(_NOT_DECIMAL), texts.try_cast("array<double>"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions.numbers import finite, positive
 from barwright.operators.history import side_by_side
+from barwright.session import materialize
 
 FEATURES = ("move", "range", "volume", "liquidity", "imbalance")
 
@@ -64,10 +65,10 @@ def learn_profiles(features: DataFrame, min_minutes: int = 30) -> DataFrame:
         either = F.when(robust > 0, robust).otherwise(F.stddev_pop(name))
         return F.when(F.count(name) >= min_minutes, either)
 
-    scaling = features.groupBy("symbol").agg(
-        F.array(*[quartile(name, 1) for name in FEATURES]).alias("centres"),
-        F.array(*map(scale, FEATURES)).alias("scales"),
-    )
+    centres = F.array(*[quartile(name, 1) for name in FEATURES]).alias("centres")
+    scales = F.array(*map(scale, FEATURES)).alias("scales")
+    # Estimates can differ between two runs, so they are fixed before they are used twice.
+    scaling = materialize(features.groupBy("symbol").agg(centres, scales))
     # A missing value counts as 0, which keeps the matrix of products positive semi-definite.
     clipped = [
         F.least(F.greatest(F.coalesce(z, F.lit(0.0)), F.lit(-_CLIP)), F.lit(_CLIP))

@@ -188,7 +188,8 @@ def sweep_cost(levels: DataFrame, budgets: Sequence[int] = (1_000, 20_000)) -> D
             wanted = (budget - filled["value"]) / rung["price"]
             value = F.least(filled["value"] + rung["price"] * rung["qty"], F.lit(float(budget)))
             qty = filled["qty"] + F.least(rung["qty"], wanted)
-            return F.struct(value.alias("value"), qty.alias("qty"))
+            taken = F.struct(value.alias("value"), qty.alias("qty"))
+            return F.when(filled["value"] < budget, taken).otherwise(filled)
 
         nothing = F.struct(F.lit(0.0).alias("value"), F.lit(0.0).alias("qty"))
         filled = F.aggregate("ladder", nothing, take)

@@ -11,12 +11,13 @@ from pyspark.sql.types import ArrayType, BooleanType
 from barwright.functions.json_text import (
     computed_once,
     decimal_number,
+    decimal_numbers,
     decode,
     field_text,
     is_object,
     typed_field,
 )
-from barwright.functions.numbers import fails, finite, first_failure
+from barwright.functions.numbers import finite, first_failure
 from barwright.schemas import ASK, BID, BUY, LONG, SELL, TEXT, record
 
 # Keys of a trade frame: trade time, running trade id, price, quantity, "the buyer was the maker".
@@ -80,28 +81,25 @@ def check_depth_frames(frames: DataFrame) -> DataFrame:
     `json`, `missing_side`, `not_a_pair` or `not_a_number`, and null for a valid frame.
     """
     bids, asks = F.col("doc.bids"), F.col("doc.asks")
-
-    def side(pairs: Column, label: str) -> Column:
-        return F.transform(
-            pairs,
-            lambda pair: F.struct(
-                decimal_number(F.get(pair, 0)).alias("price"),
-                decimal_number(F.get(pair, 1)).alias("qty"),
-                F.lit(label).alias("order_type"),
-            ),
-        )
-
+    pairs, numbers = F.concat(bids, asks), F.col("numbers")
     reason = first_failure(
         json=F.col("doc").isNotNull(),
         missing_side=bids.isNotNull() & asks.isNotNull(),
-        not_a_pair=~F.exists(
-            F.concat(bids, asks), lambda pair: pair.isNull() | (F.size(pair) != 2)
-        ),
-        not_a_number=~F.exists("levels", lambda level: fails(finite(level["price"], level["qty"]))),
+        not_a_pair=F.forall(pairs, lambda pair: F.size(pair) == 2),
+        not_a_number=F.forall(numbers, lambda number: finite(number)),
     )
+
+    def level(_: Column, index: Column) -> Column:
+        return F.struct(
+            F.get(numbers, 2 * index).alias("price"),
+            F.get(numbers, 2 * index + 1).alias("qty"),
+            F.when(index < F.size(bids), BID).otherwise(ASK).alias("order_type"),
+        )
+
     parsed = decode(frames, _DEPTH_WIRE, _careful_depth)
-    flattened = computed_once(parsed, levels=F.concat(side(bids, BID), side(asks, ASK)))
-    return computed_once(flattened, reason=reason).drop("doc")
+    converted = computed_once(parsed, numbers=decimal_numbers(F.flatten(pairs)))
+    checked = computed_once(converted, reason=reason)
+    return checked.withColumn("levels", F.transform(pairs, level)).drop("doc", "numbers")
 
 
 def canonical_symbol() -> Column:
@@ -118,10 +116,10 @@ def normalize_trades(frames: DataFrame) -> DataFrame:
 def flatten_depth(frames: DataFrame) -> DataFrame:
     """One row per level of each valid depth frame, all timed by the frame's receipt."""
     valid = check_depth_frames(frames).where(F.col("reason").isNull())
-    levels = valid.select(
-        "seq", canonical_symbol(), "recv_ts", F.posexplode("levels").alias("index", "level")
-    )
-    return levels.select(
+    # For the inner form Spark adds a filter that would build every array a second time.
+    exploded = F.posexplode_outer("levels").alias("index", "level")
+    levels = valid.select("seq", canonical_symbol(), "recv_ts", exploded)
+    return levels.where(F.col("index").isNotNull()).select(
         "seq",
         (F.col("index") + 1).alias("position"),
         "symbol",

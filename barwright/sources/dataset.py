@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barwright import schemas
 from barwright.schemas import LONG, TEXT, record
 from barwright.sources.files import Folder
-from barwright.sources.parquet import BATCH_BYTES, read_parquet, stream_parquet
+from barwright.sources.parquet import BATCH_BYTES, read_parquet, spread_if_small, stream_parquet
 from barwright.sources.replay import Replay
 from barwright.sources.topics import FolderTopic
 
@@ -34,11 +34,11 @@ class Dataset:
         return f"{self.folder}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
-        return read_parquet(self.spark, self.path(table), TABLES[table])
+        return self._spread(table, read_parquet(self.spark, self.path(table), TABLES[table]))
 
     def stream(self, table: str) -> DataFrame:
         """The table as a stream, in no particular order."""
-        return stream_parquet(self.spark, self.path(table), TABLES[table])
+        return self._spread(table, stream_parquet(self.spark, self.path(table), TABLES[table]))
 
     def topic(self, table: str) -> FolderTopic:
         """A table of recorded messages, as a topic to subscribe to."""
@@ -48,3 +48,6 @@ class Dataset:
         """The table as a stream in order of arrival, in at least two parts of moderate size."""
         parts = math.ceil(Folder(self.spark, self.path(table)).size() / BATCH_BYTES)
         return Replay(self.read(table), inbox, max(parts, 2))
+
+    def _spread(self, table: str, rows: DataFrame) -> DataFrame:
+        return spread_if_small(rows, self.path(table)) if "value" in rows.columns else rows

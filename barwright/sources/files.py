@@ -16,8 +16,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._jvm = spark.sparkContext._jvm
-        self._to_path = self._jvm.org.apache.hadoop.fs.Path
+        self._own: set[str] = set()
+        self._to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         hadoop_conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._to_path(self.path).getFileSystem(hadoop_conf)
 
@@ -56,15 +56,14 @@ class Folder:
 
     def write_json(self, name: str, content) -> None:
         """Create the file `name` whole or not at all. An existing file is never replaced."""
-        draft = f"_draft-{uuid.uuid4().hex}"
-        stream = self._fs.create(self._locate(draft), False)
-        try:
-            stream.write(bytearray(json.dumps(content).encode()))
-        finally:
-            stream.close()
-        if not self.publish(draft, name):
-            self._fs.delete(self._locate(draft), False)
-            raise FileExistsError(self / name)
+        with self.draft() as draft:
+            stream = self._fs.create(self._locate(draft), False)
+            try:
+                stream.write(bytearray(json.dumps(content).encode()))
+            finally:
+                stream.close()
+            if not self.publish(draft, name):
+                raise FileExistsError(self / name)
 
     def publish(self, draft: str, name: str) -> bool:
         """Rename `draft` to `name`; false if that name is taken."""
@@ -76,11 +75,23 @@ class Folder:
             raise OSError(f"cannot rename {self / draft} to {self / name}")
         return True
 
+    def new_name(self, prefix: str) -> str:
+        """A name that nothing else uses."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        self._own.add(name)
+        return name
+
+    def discard(self, name: str) -> None:
+        """Remove what was written under a `new_name` of this object. Any other name is left."""
+        if name in self._own:
+            self._own.remove(name)
+            self._fs.delete(self._locate(name), True)
+
     @contextmanager
     def draft(self) -> Iterator[str]:
         """A fresh hidden name to write under. What is not published from it is discarded."""
-        name = f"_draft-{uuid.uuid4().hex}"
+        name = self.new_name("_draft-")
         try:
             yield name
         finally:
-            self._fs.delete(self._locate(name), True)
+            self.discard(name)

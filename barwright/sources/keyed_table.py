@@ -1,11 +1,10 @@
 """A Parquet table with a primary key, for clusters that have no database or table format."""
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
@@ -34,6 +33,10 @@ class _Commit:
     changes: list[tuple[str, int]] = field(default_factory=list)
     batch: str | None = None
 
+    @property
+    def folders(self) -> set[str]:
+        return {name for name, _ in self.changes} | ({self.base} if self.base else set())
+
 
 class KeyedTable:
     """One current row per key, kept as a base folder and folders of later changes.
@@ -41,16 +44,27 @@ class KeyedTable:
     A write adds a folder under `data/` and then a numbered file under `commits/` that lists
     the folders in force. An upsert therefore costs as much as the rows it carries, a failed
     write leaves the table as it was, and nothing that a reader may hold is ever touched.
-    A table has one writer at a time.
+    A table has one writer at a time. If that is its only reader too, make it `private`:
+    the object then removes the folders it wrote once they are two versions out of date.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        *,
+        private: bool = False,
+    ):
         self.spark = spark
         self.schema = schema
         self.key = list(key)
         self._folder = Folder(spark, path)
         self._stored_schema = record(schema, _version=LONG, _deleted=BooleanType())
         self._seen = _Commit()
+        self._private = private
+        self._written: set[str] = set()
 
     @property
     def version(self) -> int:
@@ -114,13 +128,12 @@ class KeyedTable:
 
     def unused_folders(self) -> list[str]:
         """Data folders that the current version does not need, for a retention job to remove."""
-        last = self._latest()
-        used = {last.base, *(name for name, _ in last.changes)}
+        used = self._latest().folders
         names = (f"data/{name}" for name in self._folder.children("data"))
         return [self._folder / name for name in names if name not in used]
 
     def _stamp(self, rows: DataFrame, last: _Commit) -> DataFrame:
-        def required(name: str):
+        def required(name: str) -> Column:
             missing = F.raise_error(f"key column {name} is null")
             return F.coalesce(F.col(name), missing)
 
@@ -129,7 +142,8 @@ class KeyedTable:
         return rows.select(*self.schema.names).to(self.schema).withColumns({**checked, **stamps})
 
     def _write(self, rows: DataFrame) -> str:
-        name = f"data/{uuid.uuid4().hex}"
+        name = self._folder.new_name("data/")
+        self._written.add(name)
         rows.write.parquet(self._folder / name)
         return name
 
@@ -185,3 +199,8 @@ class KeyedTable:
         commit = _Commit(last.version + 1, base, changes, batch or last.batch)
         self._folder.write_json(self._commit_name(commit.version), asdict(commit))
         self._seen = commit
+        outdated = self._written - commit.folders - last.folders
+        self._written -= outdated
+        if self._private:
+            for name in outdated:
+                self._folder.discard(name)

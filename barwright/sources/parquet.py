@@ -7,6 +7,8 @@ from barwright.sources.files import Folder
 
 # A backlog is worked off in micro-batches of this size, so that a failure loses only one.
 BATCH_BYTES = 64 * 1024**3
+# Spark gives a task at least this much of a file to read.
+_SPLIT_BYTES = 4 * 1024**2
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -25,3 +27,15 @@ def stream_parquet(
         parent, slash, name = path.rpartition("/")
         return reader.parquet(f"{parent}{slash}{{{name}}}")
     return reader.option("recursiveFileLookup", True).parquet(path)
+
+
+def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Shuffle the JSON text read from `path` to all cores, if its files would occupy only a few.
+
+    Such text compresses twentyfold and costs far more to parse than to move. Larger inputs
+    are split well enough by the scan and are left alone.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    size = Folder(spark, path).size()
+    return rows.repartition(cores, "seq") if 0 < size < cores * _SPLIT_BYTES / 2 else rows

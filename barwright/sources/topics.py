@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from barwright.schemas import MESSAGE
 from barwright.sources.append_table import AppendTable
-from barwright.sources.parquet import stream_parquet
+from barwright.sources.parquet import spread_if_small, stream_parquet
+
+_MAX_KAFKA_PARTITIONS = 65_536
 
 
 class Topic(Protocol):
@@ -44,17 +46,17 @@ class FolderTopic:
 
     def read(self) -> DataFrame:
         reader = self.spark.read.schema(MESSAGE).option("recursiveFileLookup", True)
-        return reader.parquet(self.path)
+        return spread_if_small(reader.parquet(self.path), self.path)
 
     def stream(self) -> DataFrame:
-        return stream_parquet(self.spark, self.path, MESSAGE)
+        return spread_if_small(stream_parquet(self.spark, self.path, MESSAGE), self.path)
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
     """A topic on Kafka or a compatible broker; needs the `spark-sql-kafka-0-10` package.
 
-    Messages are keyed by symbol, so the offset orders each symbol's messages and becomes `seq`.
+    Messages are keyed by symbol, so the offset orders each symbol's messages; `seq` follows it.
     Spark's Kafka sink delivers at least once: a batch repeated after a failure is sent again.
     """
 
@@ -96,6 +98,6 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    return records.select(
-        F.col("offset").alias("seq"), F.col("key").cast("string"), F.col("value").cast("string")
-    )
+    """Messages whose `seq` rises with the offset and, unlike it, is unique across partitions."""
+    seq = F.col("offset") * _MAX_KAFKA_PARTITIONS + F.col("partition")
+    return records.select(seq.alias("seq"), *[F.col(c).cast("string") for c in ("key", "value")])

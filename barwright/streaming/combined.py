@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions import clock
+from barwright.operators.book import best_prices
 from barwright.operators.execution import RESPONSE_MS, book_response, large_trades, quoted_depth
 from barwright.operators.validation import priced, resting
-from barwright.schemas import ASK, BID, DOUBLE, LONG, TEXT, record
+from barwright.schemas import DOUBLE, LONG, TEXT, record
 from barwright.session import cached
 from barwright.sources.keyed_table import KeyedTable, UpsertTarget
 from barwright.streaming.job import Job, Progress
@@ -30,18 +31,13 @@ def latest_ticker(
 
     A late row never replaces a newer one. A snapshot must arrive within one batch.
     """
-    side, price = F.col("order_type"), F.col("price")
 
     def write(rows: DataFrame, batch: str) -> None:
-        # A symbol's trades form one group and each snapshot another, so one pass serves both.
-        snapshot = F.when(side.isNotNull(), F.col("seq")).alias("book_seq")
-        groups = rows.groupBy(snapshot, "symbol").agg(
-            F.max(F.when(side.isNull(), F.struct("ts", "seq", "price", "qty"))).alias("trade"),
-            F.min(F.when(side.isNotNull(), F.col("ts"))).alias("book_ts"),
-            F.max(F.when(side == BID, price)).alias("best_bid"),
-            F.min(F.when(side == ASK, price)).alias("best_ask"),
-        )
-        fresh = groups.select("symbol", "trade.*", *_LAST_BOOK.names).toDF(*TICKER.names)
+        traded = rows.where(F.col("order_type").isNull())
+        last = F.max(F.struct("ts", "seq", "price", "qty")).cast(_LAST_TRADE).alias("last")
+        last_trades = traded.groupBy("symbol").agg(last).select("symbol", "last.*")
+        books = best_prices(rows).withColumnsRenamed({"ts": "book_ts", "seq": "book_seq"})
+        fresh = last_trades.unionByName(books, allowMissingColumns=True)
         # Null fields sort first, so a row with the other feed's half alone never wins.
         newest = (
             fresh.withColumn("changed", F.lit(True))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from barwright.session import is_local
 from barwright.sources.files import Folder
 from barwright.sources.keyed_table import KeyedTable
 
@@ -46,7 +47,7 @@ class Progress:
         self, spark: SparkSession, schema: StructType, key: Sequence[str]
     ) -> KeyedTable:
         """A table for what the job must remember, which belongs with its position."""
-        return KeyedTable(spark, f"{self.folder}/memory", schema, key)
+        return KeyedTable(spark, f"{self.folder}/memory", schema, key, private=True)
 
     def writer_id(self, spark: SparkSession) -> str:
         """Tells this job's batch numbers from those of another that wrote to the same table."""
@@ -78,7 +79,11 @@ class Job:
             .trigger(**self.progress.trigger)
             .foreachBatch(lambda rows, number: self.write(rows, f"{writer_id}-{number:012d}"))
         )
-        with _unless_set(spark, _STATE_SETTINGS):
+        settings = dict(_STATE_SETTINGS)
+        if is_local(spark):
+            # Every partition has a state store to commit, and Spark's default is 200 of them.
+            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        with _unless_set(spark, settings):
             return writer.start()
 
 

@@ -21,7 +21,8 @@ def test_every_query_is_listed_with_its_purpose(capsys):
 def test_a_query_is_written_to_a_new_folder_only(spark, odd_dir, tmp_path):
     arguments = ["query", "book_bars_1min", "--data", odd_dir, "--output", f"{tmp_path}/out"]
     main(arguments)
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), expected(odd_dir, bars_sql.BOOK_BARS_1MIN))
+    written = spark.read.parquet(f"{tmp_path}/out")
+    assert_same_rows(written, expected(odd_dir, bars_sql.BOOK_BARS_1MIN))
     with pytest.raises(Exception, match="already exists"):
         main(arguments)
 

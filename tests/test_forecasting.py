@@ -106,7 +106,8 @@ def test_both_models_learn_a_pattern_that_is_there(spark, tmp_path):
     context = pd.DataFrame(dict.fromkeys(OHLCV, closes[:400])).assign(volume=1.0)
     for predictor in (tokens.TokenModel.load(spark, str(tmp_path)), Autoregression()):
         predicted = predictor.predict(context, None, None, 2).close.to_numpy()
-        assert np.abs(predicted - closes[400:]).sum() < 0.6 * np.abs(closes[399] - closes[400:]).sum()
+        error, naive = (np.abs(guess - closes[400:]).sum() for guess in (predicted, closes[399]))
+        assert error < 0.6 * naive
 
 
 def test_the_next_hour_has_a_widening_band_and_a_second_run_replaces_it(spark, data_dir, tmp_path):
@@ -126,8 +127,8 @@ def test_the_next_hour_has_a_widening_band_and_a_second_run_replaces_it(spark, d
 def test_the_band_covers_about_four_fifths_of_random_walks(spark):
     walks = np.exp(np.random.default_rng(0).normal(0, 0.001, (200, 110)).cumsum(axis=1))
     rows = [bar for number, walk in enumerate(walks) for bar in flat_bars(str(number), walk[:100])]
-    found = to_pandas(forecasting.forecast_ahead(frame(spark, SERIES, rows), Forecaster(lookback=100)))
-    found = found[found.step <= 10]
+    outlook = forecasting.forecast_ahead(frame(spark, SERIES, rows), Forecaster(lookback=100))
+    found = to_pandas(outlook.where("step <= 10"))
     actual = walks[found.symbol.astype(int), 99 + found.step]
     assert 0.73 < ((found.close_low <= actual) & (actual <= found.close_high)).mean() < 0.87
 
@@ -140,7 +141,8 @@ def plain_backtest(histories: dict[str, pd.DataFrame], lookback: int, horizon: i
             predicted = Autoregression().predict(context, None, None, horizon).close
             naive = float(context.close.iloc[-1])
             for step, (bar, guess) in enumerate(zip(held_out.itertuples(), predicted), 1):
-                rows.append((symbol, fold, step, bar.timestamp.to_pydatetime(), bar.close, naive, guess))
+                time = bar.timestamp.to_pydatetime()
+                rows.append((symbol, fold, step, time, bar.close, naive, guess))
     return rows
 
 
@@ -152,7 +154,8 @@ def test_the_backtest_refits_for_every_fold(spark, data_dir):
 
 
 def test_folds_are_complete_across_tasks(spark, odd_dir):
-    found = forecasting.backtest(models.ohlcv_series(spark, odd_dir), Forecaster(lookback=70, horizon=2))
+    series = models.ohlcv_series(spark, odd_dir)
+    found = forecasting.backtest(series, Forecaster(lookback=70, horizon=2))
     assert_same_rows(found, plain_backtest(stored(odd_dir, 0), 70, 2))
 
 

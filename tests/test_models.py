@@ -29,7 +29,8 @@ def assert_garch(found: pd.DataFrame, series: dict[str, np.ndarray]) -> None:
         assert row.alpha >= 0 and row.beta >= 0 and row.alpha + row.beta <= 0.999
         assert (row.returns, row.mean_square) == (len(returns), pytest.approx(np.mean(returns**2)))
         likelihood, variance = garch_likelihood(returns, row.alpha, row.beta)
-        assert (row.log_likelihood, row.next_vol) == pytest.approx((likelihood, variance**0.5), 1e-9)
+        assert row.log_likelihood == pytest.approx(likelihood, 1e-9)
+        assert row.next_vol == pytest.approx(variance**0.5, 1e-9)
         on_grid, _ = garch_likelihood(returns, persistence * share, persistence * (1 - share))
         assert row.log_likelihood >= on_grid.max() - 0.05
 
@@ -93,8 +94,8 @@ def test_the_classifier_takes_up_a_useful_input_and_can_be_loaded_again(spark, t
         for at, (c, flow) in enumerate(zip(closes.tolist(), buying.tolist()))
     ]
     book = [(minute(at), "A", 1.0, 1.0, 2.0, chance.uniform(-1, 1), 100.0) for at in range(600)]
-    examples = direction.labelled_examples(frame(spark, TRADE_BAR, trade), frame(spark, BOOK_BAR, book))
-    training, held_out = direction.split_in_time(examples)
+    stored = frame(spark, TRADE_BAR, trade), frame(spark, BOOK_BAR, book)
+    training, held_out = direction.split_in_time(direction.labelled_examples(*stored))
     direction.train(training).save(str(tmp_path / "model"))
     model = PipelineModel.load(str(tmp_path / "model"))
     scores = direction.evaluate(direction.with_probability(model, held_out))

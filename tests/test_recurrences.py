@@ -42,8 +42,9 @@ def with_rsi_atr(bars: pd.DataFrame) -> pd.DataFrame:
     true_range = np.maximum.reduce([high - low, abs(high - before), abs(low - before)])
     values = np.column_stack([change.clip(lower=0), (-change).clip(lower=0), true_range])
     smooth = np.full(values.shape, np.nan)
-    for at in range(14, len(values)):
-        smooth[at] = values[1:15].mean(axis=0) if at == 14 else (13 * smooth[at - 1] + values[at]) / 14
+    smooth[14:15] = values[1:15].sum(axis=0) / 14
+    for at in range(15, len(values)):
+        smooth[at] = (13 * smooth[at - 1] + values[at]) / 14
     rsi = [50.0 if gain == loss == 0 else 100 * gain / (gain + loss) for gain, loss, _ in smooth]
     return bars.assign(rsi=rsi, atr=smooth[:, 2])
 
@@ -94,7 +95,7 @@ def test_range_bars(spark, data_dir):
 
 
 @pytest.mark.parametrize("factor", [1.0, 1.01, 1.2])
-def test_range_bars_that_span_slices_and_depend_on_the_very_first_trade(spark, small_slices, factor):
+def test_range_bars_that_span_slices_and_depend_on_the_first_trade(spark, small_slices, factor):
     chance = random.Random(0)
     paths = {
         "WALK": 100 * np.exp(np.cumsum([chance.choice([-0.004, 0, 0.004]) for _ in range(500)])),

@@ -43,10 +43,14 @@ def dense_correlations(wide: pd.DataFrame) -> pd.DataFrame:
 
 def test_peers_across_tiles(returns, wide):
     common = wide.notna().astype(int).T @ wide.notna().astype(int)
+
+    def closest(row: pd.Series) -> pd.Index:
+        return (-row.round(12)).dropna().sort_values(kind="stable").index[:3]
+
     wanted = [
         (symbol, rank, peer, int(common.loc[symbol, peer]), float(row[peer]))
         for symbol, row in dense_correlations(wide).iterrows()
-        for rank, peer in enumerate((-row.round(12)).dropna().sort_values(kind="stable").index[:3], 1)
+        for rank, peer in enumerate(closest(row), 1)
     ]
     assert_same_rows(correlation.correlated_peers(returns, block_symbols=7), wanted)
 
@@ -134,12 +138,13 @@ def test_similar_price_patterns(spark, data_dir):
         for key, values in periods
         if len(values) == 30 and values.nunique() > 1
     }
-    assert_nearest(to_pandas(signals.similar_price_patterns(spark, data_dir)), pd.Series(shapes), 0.05)
+    found = to_pandas(signals.similar_price_patterns(spark, data_dir))
+    assert_nearest(found, pd.Series(shapes), 0.05)
 
 
 def test_the_exact_search_with_crowded_cells(spark):
     chance = np.random.default_rng(0)
-    keys = [(f"S{symbol}", 30 * period) for symbol in range(60) for period in range(symbol % 20 + 1)]
+    keys = [(f"S{number}", 30 * at) for number in range(60) for at in range(number % 20 + 1)]
     walks = chance.normal(size=(len(keys), 4)).cumsum(axis=1)
     walks[::3] = walks[0]
     rows = [(*key, walk.tolist()) for key, walk in zip(keys, walks)]

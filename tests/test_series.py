@@ -109,7 +109,8 @@ def sums_within(rows: list[tuple], span: int) -> list[tuple]:
 
 @pytest.mark.parametrize("span", [1, 250])
 def test_trailing_folds(spark, rows, span):
-    result = trailing(frame(spark, SCHEMA, rows), ["key"], "at", span, {"sum": folds.total("value")})
+    totals = {"sum": folds.total("value")}
+    result = trailing(frame(spark, SCHEMA, rows), ["key"], "at", span, totals)
     assert_same_rows(result.select("seq", "sum"), sums_within(rows, span))
 
 

@@ -3,6 +3,7 @@
 import time
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 import numpy as np
 import pytest
@@ -79,9 +80,9 @@ def test_ingest_accounts_for_every_frame_once(bench):
     feeds = bench.replay("trade_frames"), bench.replay("depth_frames")
     play(market.ingest_jobs(*(feed.stream() for feed in feeds)), *feeds)
     for feed, flow in (("trade", market.trades), ("depth", market.book)):
-        account = ingest.feed_account(bench.data.read(f"{feed}_frames"), flow.topic, flow.quarantine)
-        wanted = f"SELECT * EXCLUDE (feed) FROM ({feeds_sql.BOTH_FEEDS_INGEST}) WHERE feed = '{feed}'"
-        bench.check(account, wanted)
+        frames, both = bench.data.read(f"{feed}_frames"), feeds_sql.BOTH_FEEDS_INGEST
+        account = ingest.feed_account(frames, flow.topic, flow.quarantine)
+        bench.check(account, f"SELECT * EXCLUDE (feed) FROM ({both}) WHERE feed = '{feed}'")
     bench.check(market.trades.quarantine.read(), feeds_sql.TRADE_FRAME_REJECTS)
 
 
@@ -101,7 +102,7 @@ def test_every_message_ends_in_the_archive_or_the_quarantine(bench):
     quarantine = bench.appended("quarantine", schemas.REJECTED_MESSAGE)
     play([ingest.trade_archive(topic, archive, quarantine, bench.progress)], recorded)
     bench.check(archive.read(), feeds_sql.ARCHIVE_TRADE_TOPIC)
-    rest = f"SELECT seq, value FROM trade_messages ANTI JOIN {inputs_sql.DECODED_TRADES} USING (seq)"
+    rest = f"FROM trade_messages ANTI JOIN {inputs_sql.DECODED_TRADES} USING (seq)"
     bench.check(quarantine.read().select("seq", "value"), rest)
 
 
@@ -163,19 +164,22 @@ def test_only_a_watermark_loses_late_trades(bench, watermark, first_bar):
         rows = [(at, "A", float(price), 1.0, "buy", T0 + 1_000 * at) for at, price in batch]
         inbox.append(frame(bench.spark, TRADE, rows))
         (query,) = run(job)
-    bar = table.read().orderBy("window_start")
-    assert tuple(bar.select("open_price", "low_price", "close_price", "total_qty").first()) == first_bar
+    bar = table.read().orderBy("window_start").first()
+    assert (bar.open_price, bar.low_price, bar.close_price, bar.total_qty) == first_bar
     state = query.lastProgress.stateOperators[0]
-    assert (state.numRowsTotal, state.numRowsDroppedByWatermark) == ((1, 1) if watermark else (2, 0))
+    assert state.numRowsTotal == (1 if watermark else 2)
+    assert state.numRowsDroppedByWatermark == (1 if watermark else 0)
 
 
 def test_closed_bars_are_final_and_late_levels_are_counted(bench):
     batches = [[0, 59_999, 64_999], [30_000, 65_000], [1, 1, 2, 125_000]]
     inbox, table = bench.appended("inbox", LEVEL), bench.appended("bars", bars.COUNTED_BOOK_BAR)
-    job = bars.closed_book_bars(stream_parquet(bench.spark, inbox.path, LEVEL), table, bench.progress)
+    levels = stream_parquet(bench.spark, inbox.path, LEVEL)
+    job = bars.closed_book_bars(levels, table, bench.progress)
     emitted = []
     for batch in batches:
-        inbox.append(frame(bench.spark, LEVEL, [(0, "A", 2.0, 1.0, "bid", T0 + at) for at in batch]))
+        rows = [(0, "A", 2.0, 1.0, "bid", T0 + at) for at in batch]
+        inbox.append(frame(bench.spark, LEVEL, rows))
         (query,) = run(job)
         emitted.append(sorted(tuples(table.read().select("window_start", "levels"))))
     assert emitted == [[], [(minute(0), 3)], [(minute(0), 3), (minute(1), 2)]]
@@ -186,7 +190,8 @@ def test_closed_bars_are_final_and_late_levels_are_counted(bench):
 def test_closed_bars_hold_every_timely_level(spark, data_dir):
     flagged = f"""(
         SELECT *, ts // 60000 * 60000 + 65000 AS closes_at, max(ts) OVER () AS final_front,
-               max(ts) OVER (ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS front
+               max(ts) OVER (ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                   AS front
         FROM {inputs_sql.COUNTABLE_LEVELS} QUALIFY closes_at <= final_front)"""
     counts = ", count(*) AS levels, count(*) FILTER (front >= closes_at) AS late"
     key = list(BAR_KEY)
@@ -241,7 +246,7 @@ def scrambled(bench: Bench, table: str, make_job) -> None:
     """Deliver a table in three batches that each span all of its time, crashing on the second."""
     rows = bench.data.read(table)
     inbox = bench.appended("inbox", rows.schema)
-    job = make_job(stream_parquet(bench.spark, inbox.path, rows.schema))
+    job = make_job(stream_parquet(bench.spark, inbox.path, rows.schema), progress=bench.progress)
     for part in range(3):
         inbox.append(rows.where(F.pmod(F.hash("seq"), F.lit(3)) == part))
         if part == 1:
@@ -251,24 +256,20 @@ def scrambled(bench: Bench, table: str, make_job) -> None:
 
 def test_late_trades_join_bursts(bench):
     table = bench.keyed(activity.BURST, activity.SPAN_KEY)
-    scrambled(bench, "trade_events", lambda rows: activity.trade_bursts(rows, table, bench.progress))
+    scrambled(bench, "trade_events", partial(activity.trade_bursts, table=table))
     bench.check(activity.read_bursts(table), live_sql.STREAM_TRADE_BURSTS)
 
 
 def test_late_levels_shorten_split_and_cancel_silences(bench):
     table = bench.keyed(activity.SPAN, activity.SPAN_KEY)
-    scrambled(bench, "ob_events", lambda rows: activity.book_activity(rows, table, bench.progress))
+    scrambled(bench, "ob_events", partial(activity.book_activity, table=table))
     bench.check(silences(table.read(), activity.SILENCE_MS), live_sql.STREAM_BOOK_SILENCE)
 
 
 def test_a_late_row_never_replaces_a_newer_one_in_the_ticker(bench):
     replay, table = bench.replay("trade_events", 1), bench.keyed(combined.TICKER, ["symbol"])
     next(replay.deliveries())
-
-    def ticker(levels: DataFrame) -> Job:
-        return combined.latest_ticker(replay.stream(), levels, table, bench.progress)
-
-    scrambled(bench, "ob_events", ticker)
+    scrambled(bench, "ob_events", partial(combined.latest_ticker, replay.stream(), table=table))
     bench.check(table.read().drop("trade_seq", "book_seq"), live_sql.STREAM_LATEST_TICKER)
 
 
@@ -281,18 +282,20 @@ def test_large_trades_meet_their_levels_whichever_comes_first(bench):
 
 
 def test_live_forecasts_equal_those_made_from_the_final_closes(bench):
-    table, stored = bench.keyed(OUTLOOK, forecasts.FORECAST_KEY), bench.data.read("trade_bar_history")
+    table = bench.keyed(OUTLOOK, forecasts.FORECAST_KEY)
+    stored = bench.data.read("trade_bar_history")
     forecaster = Forecaster(lookback=8, horizon=3)
     # The history is cut off where the trades begin, so that they move the origin.
     stored = stored.where(clock.to_minute("window_start") * clock.MINUTE <= T0)
 
-    def refresh(rows: DataFrame) -> Job:
-        return forecasts.forecast_refresh(rows, stored, table, bench.progress, forecaster)
+    def refresh(rows: DataFrame, progress: Progress) -> Job:
+        return forecasts.forecast_refresh(rows, stored, table, progress, forecaster)
 
     scrambled(bench, "trade_events", refresh)
     closes = f"""
         WITH live AS ({bars_sql.trade_bars(inputs_sql.PRICED_TRADES)})
-        SELECT symbol, window_start AS timestamp, coalesce(live.close_price, old.close_price) AS close
+        SELECT symbol, window_start AS timestamp,
+               coalesce(live.close_price, old.close_price) AS close
         FROM live FULL JOIN (FROM {inputs_sql.CLOSES} WHERE epoch_ms(window_start) <= {T0}) old
             USING (symbol, window_start)"""
     series = frame(

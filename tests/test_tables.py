@@ -125,6 +125,16 @@ def test_many_writes_are_merged_and_deletes_stay_deleted(spark, tmp_path, keyed,
     assert len({Path(file).parent for file in reopened.read().inputFiles()}) == 3
 
 
+def test_a_private_table_removes_only_outdated_folders_of_its_own(spark, tmp_path, keyed):
+    keyed.replace(frame(spark, BAR, STORED))
+    private = KeyedTable(spark, str(tmp_path / "bars"), BAR, BAR_KEY, private=True)
+    for _ in range(4):
+        private.replace(frame(spark, BAR, FRESH))
+    assert len(list((tmp_path / "bars" / "data").iterdir())) == 3
+    assert_same_rows(private.read(version=1), STORED)
+    assert_same_rows(private.read(), FRESH)
+
+
 @pytest.mark.parametrize("partition_by", [None, "day"])
 def test_a_batch_is_appended_once(spark, tmp_path, partition_by):
     schema = record(seq=LONG, day=DATE)
@@ -139,11 +149,12 @@ def test_a_batch_is_appended_once(spark, tmp_path, partition_by):
     assert sorted(path.name for path in tmp_path.iterdir()) == folders
 
 
-def test_a_file_is_never_replaced(spark, tmp_path):
+def test_a_file_is_never_replaced_or_removed(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.write_json("note.json", {"symbol": "Ö"})
     with pytest.raises(FileExistsError):
         folder.write_json("note.json", {})
+    folder.discard("note.json")
     assert folder.read_json("note.json") == {"symbol": "Ö"}
 
 
@@ -157,10 +168,15 @@ def test_a_replay_delivers_in_order_and_keeps_snapshots_whole(spark, tmp_path):
 
 
 def test_kafka_records_are_utf8_in_order_and_read_from_the_earliest_offset(spark):
-    sent = topics.to_kafka_records(frame(spark, MESSAGE, [(2, "Ö", "[]"), (1, "Ö", '{"a":"ß"}')]))
+    messages = frame(spark, MESSAGE, [(2, "Ö", "[]"), (1, "Ö", '{"a":"ß"}')])
+    sent = topics.to_kafka_records(messages)
     assert tuples(sent) == [("Ö".encode(), '{"a":"ß"}'.encode()), ("Ö".encode(), b"[]")]
-    received = topics.from_kafka_records(sent.limit(1).withColumn("offset", F.lit(7)))
-    assert tuples(received) == [(7, "Ö", '{"a":"ß"}')]
+    places = [(7, 0), (7, 1), (8, 0)]
+    records = [(*place, "Ö".encode(), '{"a":"ß"}'.encode()) for place in places]
+    schema = "offset long, partition int, key binary, value binary"
+    received = tuples(topics.from_kafka_records(frame(spark, schema, records)))
+    assert {message[1:] for message in received} == {("Ö", '{"a":"ß"}')}
+    assert received[0][0] < received[1][0] < received[2][0]
     options = topics.KafkaTopic(spark, "broker:9092", "raw_trade").read_options()
     assert options["startingOffsets"] == "earliest" and options["subscribe"] == "raw_trade"
 
