@@ -5,24 +5,22 @@ import logging
 import pkgutil
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from barwright import schemas
+from barwright.functions import clock
 from barwright.models import forecasting
 from barwright.operators.history import to_ohlcv
 from barwright.plans.catalog import plans
 from barwright.session import build_session
-from barwright.sources.append_table import AppendTable
 from barwright.sources.jdbc import Database, JdbcTable
 from barwright.sources.keyed_table import KeyedTable
 from barwright.sources.parquet import stream_parquet
-from barwright.sources.topics import KafkaTopic
-from barwright.streaming.bars import book_bar_jobs, trade_bar_jobs
-from barwright.streaming.job import run
-from barwright.streaming.market import Flow, Market
+from barwright.sources.topics import FolderTopic, KafkaTopic
+from barwright.streaming.job import Progress, run
+from barwright.streaming.market import BOOK_FEED, TRADE_FEED, Feed, Flow, Market
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -42,8 +40,15 @@ def _parser() -> argparse.ArgumentParser:
     feeds.add_argument("--symbols", nargs="+", help="subscribe to these only")
     feeds.add_argument("--strict", action="store_true", help="fail on a bad frame")
 
-    windows = argparse.ArgumentParser(add_help=False)
-    windows.add_argument("--bar-seconds", type=int, default=60)
+    one_job = argparse.ArgumentParser(add_help=False, parents=[jobs])
+    one_job.add_argument("--source", help="the topic's folder, or with --kafka its name")
+    one_job.add_argument("--target", help="the bar table's folder, or with --postgres its name")
+    one_job.add_argument("--progress", help="the folder for the job's position and state")
+
+    length = argparse.ArgumentParser(add_help=False)
+    length.add_argument("--bar-seconds", type=int, default=60, help="the length of a bar")
+
+    windows = argparse.ArgumentParser(add_help=False, parents=[length])
     windows.add_argument(
         "--watermark-seconds", type=int, help="drop rows for bars that ended longer ago than this"
     )
@@ -52,6 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--output", help="write Parquet to this new folder instead of printing")
 
     parser = argparse.ArgumentParser(prog="barwright", description=__doc__)
+    parser.set_defaults(live=False, source=None, target=None, progress=None)
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, action, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -61,11 +67,16 @@ def _parser() -> argparse.ArgumentParser:
 
     command("market", _market, jobs, feeds, windows)
     command("ingest", _ingest, jobs, feeds)
-    command("trade-bars", _trade_bars, jobs, windows)
-    command("book-bars", _book_bars, jobs, windows)
+    command("trade-bars", _trade_bars, one_job, windows)
+    command("book-bars", _book_bars, one_job, windows)
+    command("archive", _archive, jobs)
     command("compact", _compact, places)
     command("list", _list)
 
+    command("backfill", _backfill, places, length).add_argument(
+        "--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="only these"
+    )
+
     forecast = command("forecast", _forecast, places, output)
     forecast.add_argument(
         "--predictor",
@@ -96,25 +107,34 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
-def _open_market(spark: SparkSession, options: argparse.Namespace) -> Market:
-    def placed(flow: Flow, topic: str, table: str, schema: StructType) -> Flow:
-        if options.kafka:
-            flow = replace(flow, topic=KafkaTopic(spark, options.kafka, topic))
-        if options.postgres:
-            bars = JdbcTable(spark, Database.postgres(), table, schema, schemas.BAR_KEY)
-            flow = replace(flow, bars=bars)
-        return flow
+def _open_flow(options: argparse.Namespace, feed: Feed) -> Flow:
+    spark = _session()
+    flow = Flow.in_folder(spark, feed, options.root, live=options.live)
+    layout = feed.bar_schema, schemas.BAR_KEY
+    if options.kafka:
+        name = options.source or feed.topic_name
+        flow = replace(flow, topic=KafkaTopic(spark, options.kafka, name))
+    elif options.source:
+        flow = replace(flow, topic=FolderTopic(spark, options.source))
+    else:
+        flow.topic.create()
+    if options.postgres:
+        name = options.target or feed.table_name
+        flow = replace(flow, bars=JdbcTable(spark, Database.postgres(), name, *layout))
+    elif options.target:
+        flow = replace(flow, bars=KeyedTable(spark, options.target, *layout))
+    if options.progress:
+        flow = replace(flow, progress=Progress(options.progress, options.live))
+    return flow
 
-    market = Market.in_folder(spark, options.root, live=getattr(options, "live", False))
-    return Market(
-        placed(market.trades, schemas.TRADE_TOPIC, schemas.TRADE_BAR_TABLE, schemas.TRADE_BAR),
-        placed(market.book, schemas.BOOK_TOPIC, schemas.BOOK_BAR_TABLE, schemas.BOOK_BAR),
-    )
+
+def _open_market(options: argparse.Namespace) -> Market:
+    return Market(_open_flow(options, TRADE_FEED), _open_flow(options, BOOK_FEED))
 
 
-def _frames(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
+def _frames(options: argparse.Namespace) -> list[DataFrame]:
     paths = (options.trade_frames, options.depth_frames)
-    return [stream_parquet(spark, path, schemas.FRAME) for path in paths]
+    return [stream_parquet(_session(), path, schemas.FRAME) for path in paths]
 
 
 def _bar_options(options: argparse.Namespace) -> dict:
@@ -134,50 +154,55 @@ def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
 
 def _market(options: argparse.Namespace) -> None:
     """Run both feeds through their topics into both bar tables."""
-    spark = _session()
-    _open_market(spark, options).run(
-        *_frames(spark, options), options.symbols, strict=options.strict, **_bar_options(options)
+    _open_market(options).run(
+        *_frames(options), options.symbols, strict=options.strict, **_bar_options(options)
     )
 
 
 def _ingest(options: argparse.Namespace) -> None:
     """Validate both feeds and publish them to their topics."""
-    spark = _session()
-    market = _open_market(spark, options)
-    run(*market.ingest_jobs(*_frames(spark, options), options.symbols, strict=options.strict))
-
-
-def _run_bars(make_jobs, flow: Flow, topic: str, options: argparse.Namespace) -> None:
-    path = f"{options.root}/quarantine/{topic}_messages"
-    quarantine = AppendTable(_session(), path, schemas.REJECTED_MESSAGE)
-    flow.topic.create()
-    run(*make_jobs(flow.topic, flow.bars, flow.progress, quarantine, **_bar_options(options)))
+    market = _open_market(options)
+    run(*market.ingest_jobs(*_frames(options), options.symbols, strict=options.strict))
 
 
 def _trade_bars(options: argparse.Namespace) -> None:
     """Keep the trade-bar table current from the trade topic."""
-    flow = _open_market(_session(), options).trades
-    _run_bars(trade_bar_jobs, flow, schemas.TRADE_TOPIC, options)
+    run(*_open_flow(options, TRADE_FEED).bar_jobs(**_bar_options(options)))
 
 
 def _book_bars(options: argparse.Namespace) -> None:
     """Keep the book-bar table current from the book topic."""
-    flow = _open_market(_session(), options).book
-    _run_bars(book_bar_jobs, flow, schemas.BOOK_TOPIC, options)
+    run(*_open_flow(options, BOOK_FEED).bar_jobs(**_bar_options(options)))
+
+
+def _archive(options: argparse.Namespace) -> None:
+    """Decode both topics into typed tables that are laid out by day."""
+    run(*[flow.archive_job() for flow in _open_market(options).flows])
+
+
+def _backfill(options: argparse.Namespace) -> None:
+    """Rebuild both bar tables from the archives, while their jobs are stopped."""
+    width = clock.millis(timedelta(seconds=options.bar_seconds))
+    if options.days and clock.DAY % width:
+        raise ValueError("--days needs bars that divide a day, or it would store parts of bars")
+    for flow in _open_market(options).flows:
+        events = flow.archive.read()
+        if options.days:
+            events = events.where(events["event_date"].between(*options.days))
+        flow.backfill(events, size=timedelta(milliseconds=width))
 
 
 def _compact(options: argparse.Namespace) -> None:
     """Compact both bar tables while their jobs are stopped, and list the folders left unused."""
-    market = _open_market(_session(), options)
-    for table in (market.trades.bars, market.book.bars):
-        if isinstance(table, KeyedTable):
-            table.compact()
-            print(*table.unused_folders(), sep="\n")
+    for flow in _open_market(options).flows:
+        if isinstance(flow.bars, KeyedTable):
+            flow.bars.compact()
+            print(*flow.bars.unused_folders(), sep="\n")
 
 
 def _forecast(options: argparse.Namespace) -> None:
     """Forecast every symbol from the trade-bar table."""
-    series = to_ohlcv(_open_market(_session(), options).trades.bars.read())
+    series = to_ohlcv(_open_flow(options, TRADE_FEED).bars.read())
     factory = pkgutil.resolve_name(options.predictor)
     forecaster = forecasting.Forecaster(factory, options.lookback, options.horizon)
     forecast = forecasting.forecast_hold_out if options.hold_out else forecasting.forecast_ahead

@@ -75,8 +75,3 @@ def periods(minute: Column | str, lengths: Sequence[int]) -> Column:
         return F.struct(F.lit(length).alias("minutes"), start.alias("window_start"))
 
     return F.inline(F.array(*map(period, lengths)))
-
-
-def event_instant(ms: Column | str) -> Column:
-    """Event time cut down to the second, as the zoned type that watermarks require."""
-    return F.timestamp_millis(floor_to(ms, SECOND))

@@ -1,51 +1,150 @@
-"""GARCH(1,1) with variance targeting, fitted to every symbol by maximum likelihood."""
+"""GARCH(1,1) with variance targeting, fitted to every symbol by maximum likelihood.
+
+The likelihood needs a symbol's returns many times over, so a short history is fitted within one
+task. A long one is cut into segments whose likelihoods add up, and the same search then takes
+one Spark pass, over all such symbols together, for each of its steps.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barwright.functions.clock import whole_units
+from barwright.operators.history import by_day
+from barwright.session import materialize
+
 MAX_PERSISTENCE = 0.999
+SEGMENT_RETURNS = 200_000
 
-_SCHEMA = (
-    "symbol string, returns long, mean_square double, alpha double, beta double, "
-    "log_likelihood double, next_vol double"
-)
-# The search runs over log(1 - beta), and over the log-odds of alpha within the room beta leaves.
-_MEMORY_GRID = np.linspace(np.log(1 - MAX_PERSISTENCE), 0, 24)
-_SHARE_GRID = np.linspace(-9, 9, 19)
-_STARTS = 3
-_ZOOMS = 7
+# A segment starts this many returns early. Older ones weigh under 1e-17 in its variances.
+_LEAD_IN = 40_000
 
+# The search runs over log(1 - beta), and over the log-odds of alpha within the room beta leaves.
+_MEMORY_GRID, _MEMORY_STEP = np.linspace(np.log(1 - MAX_PERSISTENCE), 0, 24, retstep=True)
+_SHARE_GRID, _SHARE_STEP = np.linspace(-9, 9, 19, retstep=True)
+# The likelihood can have several peaks, so this many are climbed.
+_PEAKS = 3
+_AROUND = np.array([0, -1, 1, -2, 2])
+_LEAST_GAIN = 1e-3
+_FLAT = 0.02
+
+_FIT = "symbol string, alpha double, beta double, kernel double, next_variance double"
+_SEARCH = "symbol string, climbers array<array<double>>, done boolean"
+
+
+class _Climber(NamedTuple):
+    """A point of the search. It looks `stride` grid steps around itself, and stops at 0."""
+
+    kernel: float
+    memory: float
+    share: float
+    stride: float
+
+
+def fit_garch(
+    returns: DataFrame, min_returns: int = 400, segment_returns: int = SEGMENT_RETURNS
+) -> DataFrame:
+    """Per symbol: the fit to its `minute_returns`, in time order, and the next volatility."""
+    square, size, mean_square = F.col("log_return") ** 2, F.col("returns"), F.col("mean_square")
+    totals = materialize(
+        returns.groupBy("symbol")
+        .agg(F.count("*").alias("returns"), F.avg(square).alias("mean_square"))
+        .where((size >= min_returns) & (mean_square > 0))
+    )
 
-def fit_garch(returns: DataFrame, min_returns: int = 400) -> DataFrame:
-    """Per symbol: the fit to its `minute_returns`, in time order, and the next volatility.
+    def scaled(symbols: DataFrame) -> DataFrame:
+        relative = (square / mean_square).alias("square")
+        return returns.join(symbols, "symbol").select("symbol", "minute", relative)
+
+    short, long = totals.where(size <= segment_returns), totals.where(size > segment_returns)
+    fits = scaled(short).groupBy("symbol").applyInArrow(_fit_whole, _FIT)
+    if not long.isEmpty():
+        fits = fits.union(_fit_in_passes(_segments(scaled(long), segment_returns)))
+    return totals.join(fits, "symbol").select(
+        *totals.columns,
+        "alpha",
+        "beta",
+        (F.col("kernel") - size * F.log(2 * np.pi * mean_square) / 2).alias("log_likelihood"),
+        F.sqrt(F.col("next_variance") * mean_square).alias("next_vol"),
+    )
 
-    The likelihood needs a symbol's returns many times over, so they are fitted in one task.
-    The calendar bounds them: a year of minutes is 4 MB of doubles.
-    """
 
-    def fit(bars: pa.Table) -> pa.Table:
-        squares = bars.sort_by("minute")["log_return"].to_numpy() ** 2
-        mean_square = squares.mean()
-        alpha, beta, kernel, next_variance = _maximise(squares / mean_square)
-        fitted = {
-            "symbol": bars["symbol"][0].as_py(),
-            "returns": len(squares),
-            "mean_square": mean_square,
-            "alpha": alpha,
-            "beta": beta,
-            "log_likelihood": kernel - len(squares) * np.log(2 * np.pi * mean_square) / 2,
-            "next_vol": np.sqrt(next_variance * mean_square),
-        }
-        return pa.Table.from_pylist([fitted])
-
-    returns = returns.select("symbol", "minute", "log_return")
-    enough = returns.groupBy("symbol").agg(
-        ((F.count("*") >= min_returns) & (F.sum(F.col("log_return") ** 2) > 0)).alias("enough")
+def _fit_whole(key: tuple, rows: pa.Table) -> pa.Table:
+    squares, climbers = rows.sort_by("minute")["square"].to_numpy(), []
+    while not _done(climbers):
+        climbers = _advance(climbers, _evaluate(climbers, squares))
+    return _report(key, climbers, squares)
+
+
+def _segments(squares: DataFrame, length: int) -> DataFrame:
+    """Each symbol's squares in runs of `length`, each preceded by `lead_in` earlier ones."""
+    index, segment = F.col("position") - 1, F.col("segment")
+    needed_by = F.sequence(whole_units(index, length), whole_units(index + _LEAD_IN, length))
+    return (
+        by_day(squares)
+        .numbered("position")
+        .rows.withColumn("segment", F.explode(needed_by))
+        .groupBy("symbol", "segment")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("position", "square")))["square"].alias("squares"),
+            F.count_if(index < segment * length).alias("lead_in"),
+        )
+        .where(F.size("squares") > F.col("lead_in"))
     )
-    fitted = returns.join(enough.where("enough"), "symbol", "left_semi")
-    return fitted.groupBy("symbol").applyInArrow(fit, _SCHEMA)
+
+
+def _fit_in_passes(segments: DataFrame) -> DataFrame:
+    @F.pandas_udf("array<double>")
+    def evaluate(climbers: pd.Series, squares: pd.Series, lead_in: pd.Series) -> pd.Series:
+        return pd.Series(map(_evaluate, map(_restore, climbers), squares, lead_in))
+
+    def advance(key: tuple, parts: pa.Table) -> pa.Table:
+        kernels = np.sum(parts.sort_by("segment")["kernels"].to_pylist(), axis=0)
+        climbers = _advance(_restore(parts["climbers"][0].as_py()), kernels)
+        return pa.table({"symbol": key, "climbers": [climbers], "done": [_done(climbers)]})
+
+    def report(key: tuple, last: pa.Table) -> pa.Table:
+        climbers = _restore(last["climbers"][0].as_py())
+        return _report(key, climbers, last["squares"][0].values.to_numpy())
+
+    segments, done = materialize(segments), F.col("done")
+    ends = segments.groupBy("symbol").agg(F.max("segment").alias("segment"))
+    unstarted = {"climbers": F.array().cast("array<array<double>>"), "done": F.lit(False)}
+    searches = ends.select("symbol").withColumns(unstarted)
+    while not searches.where(~done).isEmpty():
+        kernels = evaluate("climbers", "squares", "lead_in").alias("kernels")
+        parts = segments.join(searches.where(~done), "symbol")
+        advanced = parts.select("symbol", "segment", "climbers", kernels).groupBy("symbol")
+        searches = materialize(advanced.applyInArrow(advance, _SEARCH).union(searches.where(done)))
+    last = segments.join(ends, ["symbol", "segment"]).join(searches, "symbol")
+    return last.groupBy("symbol").applyInArrow(report, _FIT)
+
+
+def _restore(stored: Sequence[Sequence[float]]) -> list[_Climber]:
+    return [_Climber(*values) for values in stored]
+
+
+def _done(climbers: list[_Climber]) -> bool:
+    return bool(climbers) and not any(climber.stride for climber in climbers)
+
+
+def _report(key: tuple, climbers: list[_Climber], latest_squares: np.ndarray) -> pa.Table:
+    best = max(climbers)
+    alpha, beta = _parameters(best.memory, best.share)
+    next_variance = 1 + alpha * _excess(latest_squares, beta)[-1]
+    fit = {"alpha": alpha, "beta": beta, "kernel": best.kernel, "next_variance": next_variance}
+    return pa.table({"symbol": key, **{name: [value] for name, value in fit.items()}})
+
+
+def _parameters(memory: float, shares: np.ndarray | float) -> tuple[np.ndarray, float]:
+    beta = float(np.clip(1 - np.exp(memory), 0, MAX_PERSISTENCE))
+    # The factor keeps alpha + beta within the limit despite rounding.
+    return (MAX_PERSISTENCE - beta) * (1 - 1e-12) / (1 + np.exp(-shares)), beta
 
 
 def _excess(squares: np.ndarray, beta: float) -> np.ndarray:
@@ -58,46 +157,52 @@ def _excess(squares: np.ndarray, beta: float) -> np.ndarray:
     return excess
 
 
-def _parameters(memory: float, shares: np.ndarray) -> tuple[np.ndarray, float]:
-    beta = float(np.clip(1 - np.exp(memory), 0, MAX_PERSISTENCE))
-    # The factor keeps alpha + beta within the limit despite rounding.
-    return (MAX_PERSISTENCE - beta) * (1 - 1e-12) / (1 + np.exp(-shares)), beta
+def _grid(climber: _Climber) -> tuple[np.ndarray, np.ndarray]:
+    offsets = climber.stride * _AROUND
+    memories = np.clip(climber.memory + _MEMORY_STEP * offsets, _MEMORY_GRID[0], 0)
+    return memories, np.clip(climber.share + _SHARE_STEP * offsets, -30, 30)
 
 
-def _kernels(squares: np.ndarray, memories: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """The part of the log-likelihood that depends on the parameters, at every grid point."""
-    kernels = np.empty((len(memories), len(shares)))
-    for row, memory in zip(kernels, memories):
-        alphas, beta = _parameters(memory, shares)
-        variances = 1 + np.outer(alphas, _excess(squares, beta)[:-1])
-        row[:] = -(np.log(variances) + squares / variances).sum(axis=1) / 2
-    return kernels
-
-
-def _maximise(squares: np.ndarray) -> tuple[float, float, float, float]:
-    """Alpha, beta, kernel and next variance. There can be several peaks; the best few are tried."""
-    coarse = _kernels(squares, _MEMORY_GRID, _SHARE_GRID)
-    padded = np.pad(coarse, 1, constant_values=-np.inf)
-    around = np.lib.stride_tricks.sliding_window_view(padded, (3, 3)).max(axis=(2, 3))
-    peaks = sorted(zip(*np.nonzero(coarse >= around)), key=lambda peak: -coarse[peak])
-    kernel, memory, share = max(
-        _climb(squares, _MEMORY_GRID[row], _SHARE_GRID[column]) for row, column in peaks[:_STARTS]
-    )
-    alpha, beta = _parameters(memory, share)
-    return float(alpha), beta, kernel, 1 + alpha * _excess(squares, beta)[-1]
-
-
-def _climb(squares: np.ndarray, memory: float, share: float) -> tuple[float, float, float]:
-    """Pattern search: move to the best neighbour, and look closer when there is none."""
-    around = np.array([0.0, -1.0, 1.0])
-    steps = np.array([_MEMORY_GRID[1] - _MEMORY_GRID[0], _SHARE_GRID[1] - _SHARE_GRID[0]]) / 2
-    zooms = 0
-    while zooms < _ZOOMS:
-        memories = np.clip(memory + steps[0] * around, _MEMORY_GRID[0], 0)
-        shares = np.clip(share + steps[1] * around, -30, 30)
-        kernels = _kernels(squares, memories, shares)
-        row, column = np.unravel_index(kernels.argmax(), kernels.shape)
-        if kernels[row, column] - kernels[0, 0] < 1e-3:
-            steps, zooms = steps / 2, zooms + 1
-        kernel, memory, share = kernels[row, column], memories[row], shares[column]
-    return kernel, memory, share
+def _evaluate(climbers: list[_Climber], squares: np.ndarray, lead_in: int = 0) -> np.ndarray:
+    """The part of the log-likelihood that depends on the parameters, wherever it is asked for.
+
+    That is on the whole grid at first, and then around each climber that is still moving.
+    """
+    grids = [_grid(climber) for climber in climbers if climber.stride]
+    kernels = []
+    for memories, shares in grids or [(_MEMORY_GRID, _SHARE_GRID)]:
+        for memory in memories:
+            alphas, beta = _parameters(memory, shares)
+            variances = 1 + np.outer(alphas, _excess(squares, beta)[lead_in:-1])
+            kernels.append(-(np.log(variances) + squares[lead_in:] / variances).sum(axis=1) / 2)
+    return np.concatenate(kernels)
+
+
+def _advance(climbers: list[_Climber], kernels: np.ndarray) -> list[_Climber]:
+    """The next step of the search, given what `_evaluate` found for the whole history."""
+    if not climbers:
+        return _highest_peaks(kernels.reshape(len(_MEMORY_GRID), len(_SHARE_GRID)))
+    views = iter(kernels.reshape(-1, len(_AROUND), len(_AROUND)))
+    return [_climb(climber, next(views)) if climber.stride else climber for climber in climbers]
+
+
+def _highest_peaks(kernels: np.ndarray) -> list[_Climber]:
+    padded = np.pad(kernels, 1, constant_values=-np.inf)
+    nearby = np.lib.stride_tricks.sliding_window_view(padded, (3, 3)).max(axis=(2, 3))
+    peaks = [
+        _Climber(kernels[row, column], _MEMORY_GRID[row], _SHARE_GRID[column], 0.5)
+        for row, column in np.argwhere(kernels >= nearby)
+    ]
+    return sorted(peaks, reverse=True)[:_PEAKS]
+
+
+def _climb(climber: _Climber, view: np.ndarray) -> _Climber:
+    """Move to the best point in view. Look closer unless that is at the rim, and stop if flat."""
+    row, column = np.unravel_index(view.argmax(), view.shape)
+    best, (memories, shares) = view[row, column], _grid(climber)
+    at_rim = max(abs(_AROUND[row]), abs(_AROUND[column])) == _AROUND.max()
+    if at_rim and best - view[0, 0] >= _LEAST_GAIN:
+        stride = climber.stride
+    else:
+        stride = climber.stride / 2 if best - view.min() > _FLAT else 0.0
+    return _Climber(best, memories[row], shares[column], stride)

@@ -1,5 +1,6 @@
 """Time bars of trades and of book levels. Both aggregates take tables and streams alike."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 from typing import Literal
 
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from barwright.functions import clock, folds
 from barwright.functions.folds import Fold
 from barwright.functions.numbers import qty_labelled, turnover
+from barwright.functions.ordering import PackedOrder
 from barwright.operators.series import Series
 from barwright.operators.validation import countable, priced
-from barwright.schemas import ASK, BID, BOOK_BAR, BUY, SELL, TRADE_BAR
+from barwright.schemas import ASK, BID, BOOK_BAR, BUY, SELL, TRADE_BAR, TRADE_MARK
 
 ONE_MINUTE = timedelta(minutes=1)
 WATERMARK_DELAY = timedelta(seconds=5)
@@ -38,18 +40,17 @@ def tumble(events: DataFrame, size: timedelta = ONE_MINUTE) -> DataFrame:
 
 def per_window(
     events: DataFrame,
-    measures: dict[str, Fold],
+    aggregates: Sequence[Column],
     size: timedelta = ONE_MINUTE,
     *,
     slide: timedelta | None = None,
     watermark: timedelta | None = None,
 ) -> DataFrame:
-    """Fold events per symbol and window, whose `start` is given in epoch milliseconds.
+    """Aggregate events per symbol and window, whose `start` is given in epoch milliseconds.
 
     On a stream, `watermark` is how far event time may trail the newest event. Windows that
     end before that are forgotten, and rows for them are dropped.
     """
-    aggregates = folds.of_rows(measures)
     if slide is None and watermark is None:
         start = clock.floor_to("ts", clock.millis(size)).alias("start")
         return events.groupBy(start, "symbol").agg(*aggregates)
@@ -57,21 +58,22 @@ def per_window(
     def duration(length: timedelta) -> str:
         return f"{clock.millis(length)} milliseconds"
 
-    stamped = events.withColumn("event_time", clock.event_instant("ts"))
+    stamped = events.withColumn("event_time", F.timestamp_millis("ts"))
     if watermark is not None:
         stamped = stamped.withWatermark("event_time", duration(watermark))
     window = F.window("event_time", duration(size), duration(slide or size))
     grouped = stamped.groupBy(window, "symbol").agg(*aggregates)
-    return grouped.select(F.unix_millis("window.start").alias("start"), "symbol", *measures)
+    return grouped.select(F.unix_millis("window.start").alias("start"), *grouped.columns[1:])
 
 
-def trade_measures(trades: DataFrame) -> dict[str, Fold]:
+def trade_measures(*names: str) -> dict[str, Fold]:
     """What a bar keeps of its trades, in a form that merges with other parts of the same bar.
 
-    `first` and `last` are the trades at either end, by `ts`, then `seq` where there is one.
+    `first` and `last` are the trades at either end, by `ts` and then `seq`. Without `names`,
+    all measures are returned.
     """
-    trade = F.struct("ts", *(["seq"] if "seq" in trades.columns else []), "price")
-    return {
+    trade = F.struct(*TRADE_MARK.names)
+    measures = {
         "first": folds.least(trade),
         "last": folds.greatest(trade),
         "high_price": folds.greatest("price"),
@@ -82,19 +84,13 @@ def trade_measures(trades: DataFrame) -> dict[str, Fold]:
         "sell_qty": folds.total(qty_labelled("side", SELL)),
         "trades": folds.count(),
     }
+    return {name: measures[name] for name in names or measures}
 
 
-def with_bar_prices(measured: DataFrame) -> DataFrame:
-    """Add the open, close and VWAP, and the times at either end, to folded `trade_measures`."""
-    return measured.withColumns(
-        {
-            "first_ts": F.col("first.ts"),
-            "last_ts": F.col("last.ts"),
-            "open_price": F.col("first.price"),
-            "close_price": F.col("last.price"),
-            "vwap": F.try_divide("turnover", "total_qty"),
-        }
-    )
+def with_end_prices(measured: DataFrame) -> DataFrame:
+    """Replace the `first` and `last` of folded `trade_measures` by the open and the close."""
+    prices = {"open_price": F.col("first.price"), "close_price": F.col("last.price")}
+    return measured.withColumns(prices).drop("first", "last")
 
 
 def _window_start() -> Column:
@@ -102,9 +98,21 @@ def _window_start() -> Column:
 
 
 def finish_trade_bars(measured: DataFrame, *extra: Column | str) -> DataFrame:
-    """Rows of the trade-bar table from `trade_measures` folded `per_window`."""
-    bars = with_bar_prices(measured).withColumn("window_start", _window_start())
-    return bars.select(*TRADE_BAR.names, *extra)
+    """Rows of the trade-bar table, from the prices and sums of trades `per_window`."""
+    derived = {"window_start": _window_start(), "vwap": F.try_divide("turnover", "total_qty")}
+    return measured.withColumns(derived).select(*TRADE_BAR.names, *extra)
+
+
+def _measure_trades(trades: DataFrame, size: timedelta, watermark: timedelta | None) -> DataFrame:
+    width = clock.millis(size)
+    if "seq" in trades.columns:
+        order = PackedOrder(F.pmod("ts", F.lit(width)), F.col("seq"), width)
+        opened, closed = order.first("price"), order.last("price")
+    else:
+        opened, closed = (end(F.struct("ts", "price"))["price"] for end in (F.min, F.max))
+    rest = trade_measures("high_price", "low_price", "total_qty", "turnover", "buy_qty", "sell_qty")
+    aggregates = [opened.alias("open_price"), closed.alias("close_price"), *folds.of_rows(rest)]
+    return per_window(countable(trades), aggregates, size, watermark=watermark)
 
 
 def trade_bars(
@@ -116,22 +124,21 @@ def trade_bars(
 ) -> DataFrame:
     """Open, high, low, close, volume by side and VWAP per symbol and window.
 
+    Trades are ordered by `ts` and then by `seq`, or by price if there is no such column.
     A window without trades has no row, and the VWAP is null where volume sums to zero.
     `close="first"` repeats the open as the close, as the legacy job did.
     """
     if close not in ("last", "first"):
         raise ValueError(f"close must be 'last' or 'first', not {close!r}")
-    measured = per_window(countable(trades), trade_measures(trades), size, watermark=watermark)
-    return finish_trade_bars(measured.withColumn("last", F.col(close)))
+    bars = finish_trade_bars(_measure_trades(trades, size, watermark))
+    return bars if close == "last" else bars.withColumn("close_price", F.col("open_price"))
 
 
 def legacy_trade_bars(trades: DataFrame) -> DataFrame:
     """Minute bars as the legacy job wrote them, beside the close that they should have had."""
-    measured = per_window(countable(trades), trade_measures(trades))
-    return finish_trade_bars(
-        measured.withColumns({"true_close": F.col("last.price"), "last": F.col("first")}),
-        "true_close",
-        (F.col("true_close") != F.col("close_price")).alias("close_differs"),
+    opened, closed = F.col("open_price"), F.col("close_price")
+    return trade_bars(trades).withColumns(
+        {"close_price": opened, "true_close": closed, "close_differs": opened != closed}
     )
 
 
@@ -156,7 +163,8 @@ def book_bars(
         "turnover": folds.total(turnover()),
         **(extra or {}),
     }
-    bars = per_window(countable(levels), measures, size, watermark=watermark).withColumns(
+    sums = per_window(countable(levels), folds.of_rows(measures), size, watermark=watermark)
+    bars = sums.withColumns(
         {
             "window_start": _window_start(),
             "imbalance": imbalance(),
@@ -188,9 +196,10 @@ def sliding_vwap(
     watermark: timedelta | None = None,
 ) -> DataFrame:
     """VWAP, range, volume and share of buying per symbol in overlapping windows."""
-    wanted = ("trades", "total_qty", "turnover", "high_price", "low_price", "buy_qty")
-    measures = {name: fold for name, fold in trade_measures(trades).items() if name in wanted}
-    return per_window(priced(trades), measures, size, slide=slide, watermark=watermark).select(
+    sums = folds.of_rows(
+        trade_measures("trades", "total_qty", "turnover", "high_price", "low_price", "buy_qty")
+    )
+    return per_window(priced(trades), sums, size, slide=slide, watermark=watermark).select(
         _window_start().alias("window_start"),
         "symbol",
         clock.to_time(F.col("start") + clock.millis(size)).alias("window_end"),

@@ -6,7 +6,7 @@ a few ways: that bar can end only at a trade that sets a new high or low for the
 
 1. Every slice lists those trades and, for each, how the rest of the slice then plays out.
 2. Each symbol steps through these short lists to find the bar that is open as each slice begins.
-3. Every slice numbers its trades from that bar on.
+3. Every slice cuts its trades into bars from that one on, and bars that span slices are merged.
 """
 
 from collections import deque
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from barwright.functions import clock
 from barwright.operators.series import SLICE, Series
-from barwright.operators.trades import numbered_bars
 from barwright.operators.validation import priced
 
 _SLICE_MS = 30 * clock.MINUTE
@@ -29,6 +28,10 @@ _OUTCOMES = (
     "later_bars array<long>, left_high array<double>, left_low array<double>"
 )
 _OPENINGS = f"symbol string, {SLICE} long, bar_no long, high double, low double"
+_PIECES = (
+    f"symbol string, {SLICE} long, bar_no long, trades long, first_ts long, last_ts long, "
+    "open double, high double, low double, close double, qty double"
+)
 
 
 def range_bars(trades: DataFrame, factor: float = 1.002) -> DataFrame:
@@ -48,17 +51,22 @@ def range_bars(trades: DataFrame, factor: float = 1.002) -> DataFrame:
         .groupBy("symbol")
         .applyInArrow(lambda outcomes: _find_openings(outcomes, factor), _OPENINGS)
     )
-    numbered = (
+    pieces = (
         sliced.groupBy("symbol", SLICE)
         .cogroup(openings.groupBy("symbol", SLICE))
-        .applyInArrow(
-            lambda part, opening: _number_trades(part, opening, factor),
-            f"{sliced.schema.toDDL()}, bar_no long",
-        )
+        .applyInArrow(lambda part, opening: _cut_pieces(part, opening, factor), _PIECES)
+    )
+    return pieces.groupBy("symbol", "bar_no").agg(
+        (F.max("high") > F.min("low") * factor).alias("closed"),
+        F.sum("trades").alias("trades"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.min_by("open", SLICE).alias("open_price"),
+        F.max("high").alias("high_price"),
+        F.min("low").alias("low_price"),
+        F.max_by("close", SLICE).alias("close_price"),
+        F.sum("qty").alias("total_qty"),
     )
-    bars = numbered_bars(numbered.withColumn("side", F.lit(None).cast("string")))
-    closed = F.col("high_price") > F.col("low_price") * factor
-    return bars.select("symbol", "bar_no", closed.alias("closed"), *bars.columns[2:])
 
 
 def _in_order(part: pa.Table) -> pa.Table:
@@ -125,16 +133,32 @@ def _find_openings(outcomes: pa.Table, factor: float) -> pa.Table:
     return pa.table({"symbol": outcomes["symbol"], SLICE: outcomes[SLICE], **columns})
 
 
-def _number_trades(part: pa.Table, opening: pa.Table, factor: float) -> pa.Table:
+def _cut_pieces(part: pa.Table, opening: pa.Table, factor: float) -> pa.Table:
+    """The slice's share of each bar that it touches."""
     part = _in_order(part)
+    times, prices, quantities = (part[name].to_numpy() for name in ("ts", "price", "qty"))
     bar_no, high, low = (opening[name][0].as_py() for name in ("bar_no", "high", "low"))
-    numbers = []
-    for price in part["price"].to_numpy().tolist():
-        numbers.append(bar_no)
+    starts = [0]
+    for following, price in enumerate(prices[:-1].tolist(), 1):
         if price > high:
             high = price
         if price < low:
             low = price
         if high > low * factor:
-            bar_no, (high, low) = bar_no + 1, _EMPTY_BAR
-    return part.append_column("bar_no", pa.array(numbers, pa.int64()))
+            starts.append(following)
+            high, low = _EMPTY_BAR
+    ends = np.array([*starts[1:], len(prices)])
+    return pa.table(
+        {
+            **{name: part[name][: len(starts)] for name in ("symbol", SLICE)},
+            "bar_no": bar_no + np.arange(len(starts)),
+            "trades": ends - starts,
+            "first_ts": times[starts],
+            "last_ts": times[ends - 1],
+            "open": prices[starts],
+            "high": np.maximum.reduceat(prices, starts),
+            "low": np.minimum.reduceat(prices, starts),
+            "close": prices[ends - 1],
+            "qty": np.add.reduceat(quantities, starts),
+        }
+    )

@@ -10,18 +10,15 @@ from pyspark.sql import functions as F
 
 from barwright.functions import clock, folds
 from barwright.functions.numbers import cents, qty_labelled, turnover
-from barwright.operators.bars import trade_measures, with_bar_prices
 from barwright.operators.ranking import top_rows
 from barwright.operators.series import Series
 from barwright.operators.validation import priced
-from barwright.schemas import BUY, PRICES, SELL
+from barwright.schemas import BUY, SELL
 from barwright.session import materialize
 
 # Quantile estimates are within 1 / QUANTILE_ACCURACY of the requested rank.
 QUANTILE_ACCURACY = 5_000
 
-_BAR_COLUMNS = ("trades", "first_ts", "last_ts", *PRICES, "total_qty")
-
 
 def _session_date() -> Column:
     return clock.to_date("ts").alias("session_date")
@@ -31,18 +28,26 @@ def _in_time_order(trades: DataFrame, keys: Sequence[str] = ("symbol",)) -> Seri
     return Series.balanced(trades, keys, ["ts", "seq"], by=clock.whole_units("ts", clock.MINUTE))
 
 
-def numbered_bars(trades: DataFrame, *extra: str, **measures: folds.Fold) -> DataFrame:
-    """One bar per symbol and `bar_no`, for trades that have been given such a number."""
-    aggregates = folds.of_rows({**trade_measures(trades), **measures})
-    bars = with_bar_prices(trades.groupBy("symbol", "bar_no").agg(*aggregates))
-    return bars.select("symbol", "bar_no", *_BAR_COLUMNS, *extra, *measures)
+def _numbered_bars(trades: DataFrame, bar_no: Column, *extra: Column) -> DataFrame:
+    """One bar per symbol and `bar_no`, for trades that have their `position` in time order."""
+    return trades.groupBy("symbol", bar_no.alias("bar_no")).agg(
+        F.count("*").alias("trades"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.min_by("price", "position").alias("open_price"),
+        F.max("price").alias("high_price"),
+        F.min("price").alias("low_price"),
+        F.max_by("price", "position").alias("close_price"),
+        F.sum("qty").alias("total_qty"),
+        F.try_divide(F.sum(turnover()), F.sum("qty")).alias("vwap"),
+        *extra,
+    )
 
 
 def tick_bars(trades: DataFrame, size: int = 100) -> DataFrame:
     """Bars of `size` consecutive trades; a symbol's last bar may be shorter."""
     rows = _in_time_order(priced(trades)).numbered("position").rows
-    bar_no = clock.whole_units(F.col("position") - 1, size) + 1
-    return numbered_bars(rows.withColumn("bar_no", bar_no), "vwap")
+    return _numbered_bars(rows, clock.whole_units(F.col("position") - 1, size) + 1)
 
 
 def turnover_bars(trades: DataFrame, bar_cents: int = 2_000_000) -> DataFrame:
@@ -50,9 +55,10 @@ def turnover_bars(trades: DataFrame, bar_cents: int = 2_000_000) -> DataFrame:
 
     A trade is never split, so a large one makes the bar numbers skip.
     """
-    rows = _in_time_order(priced(trades)).running(before={"earlier": folds.total(cents())}).rows
-    bar_no = clock.whole_units(F.coalesce("earlier", F.lit(0)), bar_cents) + 1
-    return numbered_bars(rows.withColumn("bar_no", bar_no), "vwap", cents=folds.total(cents()))
+    so_far = {"position": folds.count(), "traded": folds.total(cents())}
+    rows = _in_time_order(priced(trades)).running(so_far).rows
+    bar_no = clock.whole_units(F.col("traded") - cents(), bar_cents) + 1
+    return _numbered_bars(rows, bar_no, F.sum(cents()).alias("cents"))
 
 
 def session_vwap(trades: DataFrame) -> DataFrame:

@@ -1,21 +1,19 @@
 """Minute bars of trades and of the book: computed at rest, kept current, and backfilled."""
 
-from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from barwright import schemas
 from barwright.operators import bars
 from barwright.operators.history import side_by_side
-from barwright.schemas import BAR_KEY, BOOK_BAR, BOOK_BAR_TABLE, TRADE_BAR, TRADE_BAR_TABLE
+from barwright.schemas import BAR_KEY, PRICES
 from barwright.session import new_workspace
-from barwright.sources.append_table import AppendTable
 from barwright.sources.dataset import Dataset
 from barwright.sources.keyed_table import KeyedTable
-from barwright.streaming.bars import book_bar_jobs, trade_bar_jobs, upserting
-from barwright.streaming.job import Progress, run
-from barwright.streaming.market import Market
+from barwright.streaming.bars import upserting
+from barwright.streaming.job import Job, run
+from barwright.streaming.market import BOOK_FEED, TRADE_FEED, Feed, Flow, Market
+from barwright.streaming.playback import play
 
 
 def trade_bars_1min(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,24 +41,20 @@ def trade_ranks_in_bar(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.rank_trades(Dataset(spark, data_dir).read("trade_events"))
 
 
+def _keep_current(data: Dataset, feed: Feed, messages_table: str) -> DataFrame:
+    flow = Flow.in_folder(data.spark, feed, new_workspace(data.spark, "bars"))
+    run(*replace(flow, topic=data.topic(messages_table)).bar_jobs())
+    return flow.bars.read()
+
+
 def trade_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the trade-bar table current from the trade topic, until the topic is read."""
-    root = new_workspace(spark, "trade-bars")
-    table = KeyedTable(spark, f"{root}/{TRADE_BAR_TABLE}", TRADE_BAR, BAR_KEY)
-    quarantine = AppendTable(spark, f"{root}/quarantine", schemas.REJECTED_MESSAGE)
-    topic = Dataset(spark, data_dir).topic("trade_messages")
-    run(*trade_bar_jobs(topic, table, Progress(f"{root}/progress"), quarantine))
-    return table.read()
+    return _keep_current(Dataset(spark, data_dir), TRADE_FEED, "trade_messages")
 
 
 def book_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the book-bar table current from the book topic, until the topic is read."""
-    root = new_workspace(spark, "book-bars")
-    table = KeyedTable(spark, f"{root}/{BOOK_BAR_TABLE}", BOOK_BAR, BAR_KEY)
-    quarantine = AppendTable(spark, f"{root}/quarantine", schemas.REJECTED_MESSAGE)
-    topic = Dataset(spark, data_dir).topic("book_messages")
-    run(*book_bar_jobs(topic, table, Progress(f"{root}/progress"), quarantine))
-    return table.read()
+    return _keep_current(Dataset(spark, data_dir), BOOK_FEED, "book_messages")
 
 
 def market_bars_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +63,7 @@ def market_bars_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     market.run(data.stream("trade_frames"), data.stream("depth_frames"))
     return side_by_side(market.trades.bars.read(), market.book.bars.read()).select(
         *BAR_KEY,
-        *schemas.PRICES,
+        *PRICES,
         "total_qty",
         "buy_qty",
         "sell_qty",
@@ -82,29 +76,24 @@ def market_bars_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _stop_and_resume(
-    data: Dataset, source: str, aggregate: Callable[[DataFrame], DataFrame], schema: StructType
-) -> DataFrame:
-    root = new_workspace(data.spark, "restart")
-    replay = data.replay(source, f"{root}/inbox")
+def _stop_and_resume(data: Dataset, feed: Feed, events_table: str) -> DataFrame:
+    flow = Flow.in_folder(data.spark, feed, new_workspace(data.spark, "restart"))
 
-    def table() -> KeyedTable:
-        return KeyedTable(data.spark, f"{root}/bars", schema, BAR_KEY)
+    def job(events: DataFrame) -> Job:
+        return upserting(feed.to_bars(events), flow.bars, flow.progress)
 
-    # The job is built anew after each stop, so only its saved progress connects the runs.
-    for _ in replay.deliveries():
-        run(upserting(aggregate(replay.stream()), table(), Progress(f"{root}/progress")))
-    return table().read()
+    play(data, events_table, job, f"{flow.root}/inbox", stops=1)
+    return flow.bars.read()
 
 
 def trade_bars_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the trade-bar job half way through the trades, resume it, and read its table."""
-    return _stop_and_resume(Dataset(spark, data_dir), "trade_events", bars.trade_bars, TRADE_BAR)
+    return _stop_and_resume(Dataset(spark, data_dir), TRADE_FEED, "trade_events")
 
 
 def book_bars_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the book-bar job half way through the levels, resume it, and read its table."""
-    return _stop_and_resume(Dataset(spark, data_dir), "ob_events", bars.book_bars, BOOK_BAR)
+    return _stop_and_resume(Dataset(spark, data_dir), BOOK_FEED, "ob_events")
 
 
 def _backfill(stored: DataFrame, fresh: DataFrame) -> DataFrame:

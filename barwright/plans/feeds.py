@@ -1,5 +1,7 @@
 """Getting data in: raw frames, the two topics, validation and the typed archives."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,8 @@ from barwright.sources.append_table import AppendTable
 from barwright.sources.dataset import Dataset
 from barwright.sources.topics import FolderTopic
 from barwright.streaming import ingest
-from barwright.streaming.job import Progress, run
-from barwright.streaming.market import Market
+from barwright.streaming.job import run
+from barwright.streaming.market import BOOK_FEED, TRADE_FEED, Feed, Flow, Market
 
 
 def normalized_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,18 +29,16 @@ def flattened_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the trade frames to the trade topic, and read the published messages back."""
-    flow = Market.in_folder(spark, new_workspace(spark, "trade-ingest")).trades
-    source = Dataset(spark, data_dir).stream("trade_frames")
-    run(ingest.trade_ingest(source, flow.topic, flow.quarantine, flow.progress))
+    flow = Flow.in_folder(spark, TRADE_FEED, new_workspace(spark, "trade-ingest"))
+    run(flow.ingest_job(Dataset(spark, data_dir).stream("trade_frames")))
     published = messages.check_trade_messages(flow.topic.read())
     return published.select("seq", "symbol", "ts", "price", "qty", "side")
 
 
 def depth_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the depth frames to the book topic, and read the published levels back."""
-    flow = Market.in_folder(spark, new_workspace(spark, "depth-ingest")).book
-    source = Dataset(spark, data_dir).stream("depth_frames")
-    run(ingest.depth_ingest(source, flow.topic, flow.quarantine, flow.progress))
+    flow = Flow.in_folder(spark, BOOK_FEED, new_workspace(spark, "depth-ingest"))
+    run(flow.ingest_job(Dataset(spark, data_dir).stream("depth_frames")))
     return messages.unpack_levels(flow.topic.read()).drop("message_levels")
 
 
@@ -100,24 +100,20 @@ def validate_book_levels(spark: SparkSession, data_dir: str, *, strict: bool = F
     return validation.count_outcomes(_store_apart(checked, strict))
 
 
+def _archive(data: Dataset, feed: Feed, messages_table: str) -> DataFrame:
+    flow = Flow.in_folder(data.spark, feed, new_workspace(data.spark, "archive"))
+    run(replace(flow, topic=data.topic(messages_table)).archive_job())
+    return flow.archive.read()
+
+
 def archive_trade_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the trade topic into a typed archive that is laid out by day."""
-    root = new_workspace(spark, "trade-archive")
-    archive = AppendTable(spark, f"{root}/trades", schemas.ARCHIVED_TRADE, "event_date")
-    quarantine = AppendTable(spark, f"{root}/quarantine", schemas.REJECTED_MESSAGE)
-    topic = Dataset(spark, data_dir).topic("trade_messages")
-    run(ingest.trade_archive(topic, archive, quarantine, Progress(f"{root}/progress")))
-    return archive.read()
+    return _archive(Dataset(spark, data_dir), TRADE_FEED, "trade_messages")
 
 
 def archive_book_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the book topic into a typed archive of levels that is laid out by day."""
-    root = new_workspace(spark, "book-archive")
-    archive = AppendTable(spark, f"{root}/levels", schemas.ARCHIVED_LEVEL, "event_date")
-    quarantine = AppendTable(spark, f"{root}/quarantine", schemas.REJECTED_MESSAGE)
-    topic = Dataset(spark, data_dir).topic("book_messages")
-    run(ingest.book_archive(topic, archive, quarantine, Progress(f"{root}/progress")))
-    return archive.read()
+    return _archive(Dataset(spark, data_dir), BOOK_FEED, "book_messages")
 
 
 def republish_trades(spark: SparkSession, data_dir: str) -> DataFrame:

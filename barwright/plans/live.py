@@ -1,6 +1,7 @@
 """Streaming analytics, each run over a recorded feed until it has been read."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,9 +14,9 @@ from barwright.sources.append_table import AppendTable
 from barwright.sources.dataset import Dataset
 from barwright.sources.files import Folder
 from barwright.sources.keyed_table import KeyedTable
-from barwright.sources.replay import Replay
 from barwright.streaming import activity, bars, combined, forecasts, trades
-from barwright.streaming.job import Job, Progress, run
+from barwright.streaming.job import Progress, run
+from barwright.streaming.playback import play
 
 log = logging.getLogger(__name__)
 
@@ -25,18 +26,13 @@ def _setting(spark: SparkSession, data_dir: str, name: str) -> tuple[Dataset, st
     return Dataset(spark, data_dir), root, Progress(f"{root}/progress")
 
 
-def _play(replay: Replay, job: Job) -> None:
-    for _ in replay.deliveries():
-        run(job)
-
-
 def stream_trade_bars_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live trade bars under a five-second watermark, with late trades diverted to a side table."""
     data, root, progress = _setting(spark, data_dir, "watermarked-bars")
     table = KeyedTable(spark, f"{root}/bars", bars.COUNTED_TRADE_BAR, BAR_KEY)
     too_late = AppendTable(spark, f"{root}/too_late", TRADE)
-    replay = data.replay("trade_events", f"{root}/inbox")
-    _play(replay, bars.watermarked_trade_bars(replay.stream(), table, too_late, progress))
+    job = partial(bars.watermarked_trade_bars, table=table, too_late=too_late, progress=progress)
+    play(data, "trade_events", job, f"{root}/inbox")
     return table.read()
 
 
@@ -44,8 +40,9 @@ def stream_book_bars_closed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final book bars, each emitted once the five-second watermark has passed its minute."""
     data, root, progress = _setting(spark, data_dir, "closed-bars")
     table = AppendTable(spark, f"{root}/bars", bars.COUNTED_BOOK_BAR)
-    replay = data.replay("ob_events", f"{root}/inbox")
-    _play(replay, bars.closed_book_bars(replay.stream(), table, progress))
+    job = partial(bars.closed_book_bars, table=table, progress=progress)
+    # Spark's watermark only moves between batches, so there must be more than one.
+    play(data, "ob_events", job, f"{root}/inbox", stops=1)
     dropped = bars.count_dropped_levels(data.read("ob_events"), table.read())
     Folder(spark, root).write_json("report.json", {"dropped_as_late": dropped})
     log.info("%d levels arrived after their minute had closed and were dropped", dropped)
@@ -64,8 +61,8 @@ def stream_dedup_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trade feed without the trades that were delivered again after a reconnect."""
     data, root, progress = _setting(spark, data_dir, "dedup")
     table = AppendTable(spark, f"{root}/trades", trades.IDENTIFIED_TRADE)
-    replay = data.replay("trade_frames", f"{root}/inbox")
-    _play(replay, trades.deduplicated_trades(replay.stream(), table, progress))
+    job = partial(trades.deduplicated_trades, table=table, progress=progress)
+    play(data, "trade_frames", job, f"{root}/inbox")
     return table.read()
 
 
@@ -73,8 +70,8 @@ def stream_price_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every trade over 0.3% away from its symbol's previous one."""
     data, root, progress = _setting(spark, data_dir, "price-jumps")
     alerts = AppendTable(spark, f"{root}/alerts", trades.PRICE_JUMP)
-    replay = data.replay("trade_events", f"{root}/inbox")
-    _play(replay, trades.price_jump_alerts(replay.stream(), alerts, progress))
+    job = partial(trades.price_jump_alerts, alerts=alerts, progress=progress)
+    play(data, "trade_events", job, f"{root}/inbox")
     return alerts.read()
 
 
@@ -98,10 +95,10 @@ def stream_latest_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """One live row per symbol, with its last trade and its current best bid and ask."""
     data, root, progress = _setting(spark, data_dir, "ticker")
     table = KeyedTable(spark, f"{root}/ticker", combined.TICKER, ["symbol"])
-    # The levels are replayed, so that no snapshot is divided between two batches.
-    book = data.replay("ob_events", f"{root}/inbox")
-    job = combined.latest_ticker(data.stream("trade_events"), book.stream(), table, progress)
-    _play(book, job)
+    traded = data.stream("trade_events")
+    job = partial(combined.latest_ticker, traded, table=table, progress=progress)
+    # The levels are played in order, so that no snapshot is divided between two batches.
+    play(data, "ob_events", job, f"{root}/inbox")
     return table.read().drop("trade_seq", "book_seq")
 
 

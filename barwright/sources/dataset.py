@@ -9,7 +9,6 @@ from barwright import schemas
 from barwright.schemas import LONG, TEXT, record
 from barwright.sources.files import Folder
 from barwright.sources.parquet import BATCH_BYTES, read_parquet, spread_if_small, stream_parquet
-from barwright.sources.replay import Replay
 from barwright.sources.topics import FolderTopic
 
 TABLES = {
@@ -44,10 +43,9 @@ class Dataset:
         """A table of recorded messages, as a topic to subscribe to."""
         return FolderTopic(self.spark, self.path(table))
 
-    def replay(self, table: str, inbox: str) -> Replay:
-        """The table as a stream in order of arrival, in at least two parts of moderate size."""
-        parts = math.ceil(Folder(self.spark, self.path(table)).size() / BATCH_BYTES)
-        return Replay(self.read(table), inbox, max(parts, 2))
+    def batches(self, table: str) -> int:
+        """How many micro-batches the table fills."""
+        return math.ceil(Folder(self.spark, self.path(table)).size() / BATCH_BYTES)
 
     def _spread(self, table: str, rows: DataFrame) -> DataFrame:
         return spread_if_small(rows, self.path(table)) if "value" in rows.columns else rows

@@ -1,12 +1,12 @@
 """Feeding recorded rows to a streaming job in their order of arrival."""
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.sources.append_table import AppendTable
+from barwright.functions.clock import whole_units
+from barwright.sources.files import Folder
 from barwright.sources.parquet import stream_parquet
 
 
@@ -20,22 +20,28 @@ class Replay:
 
     def __init__(self, recording: DataFrame, inbox: str, parts: int = 2):
         self._recording = recording
-        self._inbox = AppendTable(recording.sparkSession, inbox, recording.schema)
+        self._inbox = Folder(recording.sparkSession, inbox)
+        self._inbox.create()
         self._parts = parts
 
     def stream(self) -> DataFrame:
         """The inbox as a stream. All that has been delivered and not read forms one batch."""
-        inbox = self._inbox
-        return stream_parquet(inbox.spark, inbox.path, inbox.schema, batch_bytes=None)
+        spark, schema = self._recording.sparkSession, self._recording.schema
+        return stream_parquet(spark, self._inbox.path, schema, batch_bytes=None)
 
     def deliveries(self) -> Iterator[int]:
-        """Deliver one part at each step; run the job before taking the next."""
+        """Deliver one part at each step; run the job before taking the next.
+
+        The recording is divided in a single pass, so that a delivery only renames a folder.
+        """
         first, last = self._recording.agg(F.min("seq"), F.max("seq")).first()
         if first is None:
             first = last = 0
-        span = last - first + 1
-        cuts = sorted({first + span * part // self._parts for part in range(self._parts + 1)})
-        for number, (start, end) in enumerate(pairwise(cuts)):
-            part = self._recording.where(F.col("seq").between(start, end - 1))
-            self._inbox.append(part, f"part-{number:06d}")
-            yield number
+        part = whole_units(F.col("seq") - first, (last - first) // self._parts + 1)
+        with self._inbox.draft() as draft:
+            divided = self._recording.withColumn("part", part)
+            divided.write.partitionBy("part").parquet(self._inbox / draft)
+            for number in range(self._parts):
+                if self._inbox.exists(f"{draft}/part={number}"):
+                    self._inbox.publish(f"{draft}/part={number}", f"part={number}")
+                yield number

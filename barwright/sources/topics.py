@@ -7,11 +7,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.schemas import MESSAGE
 from barwright.sources.append_table import AppendTable
+from barwright.sources.files import Folder
 from barwright.sources.parquet import spread_if_small, stream_parquet
 
 _MAX_KAFKA_PARTITIONS = 65_536
@@ -39,7 +40,7 @@ class FolderTopic:
     path: str
 
     def create(self) -> None:
-        AppendTable(self.spark, self.path, MESSAGE)
+        Folder(self.spark, self.path).create()
 
     def publish(self, messages: DataFrame, batch: str | None = None) -> None:
         AppendTable(self.spark, self.path, MESSAGE).append(messages, batch)
@@ -56,7 +57,8 @@ class FolderTopic:
 class KafkaTopic:
     """A topic on Kafka or a compatible broker; needs the `spark-sql-kafka-0-10` package.
 
-    Messages are keyed by symbol, so the offset orders each symbol's messages; `seq` follows it.
+    Records have no Kafka key, which would put a busy symbol into one task and one partition.
+    Their order travels in a header instead, so it does not matter where they land.
     Spark's Kafka sink delivers at least once: a batch repeated after a failure is sent again.
     """
 
@@ -82,7 +84,8 @@ class KafkaTopic:
         return {
             "subscribe": self.name,
             "startingOffsets": "earliest",
-            # A busy symbol fills one Kafka partition; this spreads it over many tasks.
+            "includeHeaders": "true",
+            # A backlog in few Kafka partitions is still spread over many tasks.
             "maxRecordsPerPartition": "1000000",
             **self._connection(),
         }
@@ -92,12 +95,31 @@ class KafkaTopic:
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """UTF-8 keys and values, arranged so that each key's messages are sent in `seq` order."""
-    ordered = messages.repartition("key").sortWithinPartitions("key", "seq")
-    return ordered.select(*[F.encode(name, "UTF-8").alias(name) for name in ("key", "value")])
+    """UTF-8 values, with `seq` and `key` as headers. Nothing is shuffled."""
+    headers = [
+        F.struct(F.lit(name).alias("key"), _utf8(name).alias("value")) for name in ("seq", "key")
+    ]
+    return messages.select(_utf8("value").alias("value"), F.array(*headers).alias("headers"))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Messages whose `seq` rises with the offset and, unlike it, is unique across partitions."""
-    seq = F.col("offset") * _MAX_KAFKA_PARTITIONS + F.col("partition")
-    return records.select(seq.alias("seq"), *[F.col(c).cast("string") for c in ("key", "value")])
+    """Messages with the `seq` and `key` of their headers.
+
+    A record from another producer has its own key, and a `seq` that rises with its offset and,
+    unlike that, is unique across partitions.
+    """
+    place = F.col("offset") * _MAX_KAFKA_PARTITIONS + F.col("partition")
+    return records.select(
+        F.coalesce(_header("seq").try_cast("long"), place).alias("seq"),
+        F.coalesce(_header("key"), F.col("key").cast("string")).alias("key"),
+        F.col("value").cast("string"),
+    )
+
+
+def _utf8(name: str) -> Column:
+    return F.encode(F.col(name).cast("string"), "UTF-8")
+
+
+def _header(name: str) -> Column:
+    found = F.filter("headers", lambda header: header["key"] == name)
+    return F.get(found, 0)["value"].cast("string")

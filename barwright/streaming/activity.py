@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions import folds
 from barwright.functions.folds import Fold
-from barwright.operators.bars import trade_measures
+from barwright.operators.bars import trade_measures, with_end_prices
 from barwright.operators.spans import merge_spans, to_cells
 from barwright.operators.validation import priced, timed
 from barwright.schemas import DOUBLE, LONG, TEXT, TRADE_MARK, record
@@ -35,13 +35,13 @@ def trade_bursts(
     trades: DataFrame, table: KeyedTable, progress: Progress, pause_ms: int = BURST_PAUSE_MS
 ) -> Job:
     """Keep a table of each symbol's runs of trades that no pause of over `pause_ms` divides."""
-    measures = {name: fold for name, fold in trade_measures(trades).items() if name in BURST.names}
+    measures = trade_measures("trades", "total_qty", "turnover", "first", "last")
     return _spans(priced(trades), table, progress, pause_ms, measures)
 
 
 def read_bursts(table: KeyedTable) -> DataFrame:
-    prices = {"open_price": F.col("first.price"), "close_price": F.col("last.price")}
-    return table.read().withColumns(prices).drop("first", "last")
+    """The bursts that `trade_bursts` keeps, each with its opening and closing price."""
+    return with_end_prices(table.read())
 
 
 def book_activity(

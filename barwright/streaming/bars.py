@@ -136,7 +136,7 @@ def watermarked_trade_bars(
     disappears. Batches must arrive in `seq` order. Only the open minutes are remembered.
     """
     open_bars = progress.state_table(trades.sparkSession, _OPEN_BAR, ["start", "symbol"])
-    measures = bars.trade_measures(trades)
+    measures = bars.trade_measures()
 
     def front_of(measured: DataFrame) -> Column:
         # The newest trade is never late and its minute is open, so it is always among these.
@@ -150,14 +150,15 @@ def watermarked_trade_bars(
         with cached(rows), cached(with_front(rows).withColumn("late", late)) as judged:
             too_late.append(judged.where("late"), batch)
             merged = (
-                bars.per_window(judged.where(~F.col("late")), measures)
+                bars.per_window(judged.where(~F.col("late")), folds.of_rows(measures))
                 .withColumn("changed", F.lit(True))
                 .unionByName(remembered, allowMissingColumns=True)
                 .groupBy("start", "symbol")
                 .agg(*folds.of_partials(measures), F.max("changed").alias("changed"))
             )
             with cached(merged):
-                table.upsert(bars.finish_trade_bars(merged.where("changed"), "trades"))
+                changed = bars.with_end_prices(merged.where("changed"))
+                table.upsert(bars.finish_trade_bars(changed, "trades"))
                 closed = minute_closed(F.col("start"), front_of(merged), delay)
                 open_bars.replace(merged.where(~closed), batch=batch)
 

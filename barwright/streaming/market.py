@@ -1,51 +1,133 @@
 """The whole system: both raw feeds, through their topics, into both bar tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from barwright import schemas
+from barwright.operators.bars import book_bars, trade_bars
 from barwright.sources.append_table import AppendTable
 from barwright.sources.keyed_table import KeyedTable, UpsertTarget
 from barwright.sources.topics import FolderTopic, Topic
+from barwright.streaming import ingest
 from barwright.streaming.bars import book_bar_jobs, trade_bar_jobs
-from barwright.streaming.ingest import depth_ingest, subscribed, trade_ingest
 from barwright.streaming.job import Job, Progress, run
 
 
+@dataclass(frozen=True)
+class Feed:
+    """What sets the trade feed and the book feed apart: default names, schemas and jobs."""
+
+    topic_name: str
+    table_name: str
+    bar_schema: StructType
+    archive_schema: StructType
+    ingest_job: Callable[..., Job]
+    archive_job: Callable[..., Job]
+    bar_jobs: Callable[..., list[Job]]
+    to_bars: Callable[..., DataFrame]
+
+
+TRADE_FEED = Feed(
+    schemas.TRADE_TOPIC,
+    schemas.TRADE_BAR_TABLE,
+    schemas.TRADE_BAR,
+    schemas.ARCHIVED_TRADE,
+    ingest.trade_ingest,
+    ingest.trade_archive,
+    trade_bar_jobs,
+    trade_bars,
+)
+BOOK_FEED = Feed(
+    schemas.BOOK_TOPIC,
+    schemas.BOOK_BAR_TABLE,
+    schemas.BOOK_BAR,
+    schemas.ARCHIVED_LEVEL,
+    ingest.depth_ingest,
+    ingest.book_archive,
+    book_bar_jobs,
+    book_bars,
+)
+
+
 @dataclass(frozen=True)
 class Flow:
-    """Where one feed's messages, rejected frames and bars go, and where its jobs have got to."""
+    """One feed's topic and tables, and the jobs between them.
+
+    The archive and the quarantines are always folders under `root`. The topic, the bar table
+    and the progress can be put elsewhere with `dataclasses.replace`.
+    """
 
+    spark: SparkSession
+    feed: Feed
+    root: str
     topic: Topic
-    quarantine: AppendTable
     bars: UpsertTarget
     progress: Progress
 
+    @classmethod
+    def in_folder(cls, spark: SparkSession, feed: Feed, root: str, *, live: bool = False) -> "Flow":
+        """A flow that keeps everything in files under `root`."""
+        topic = FolderTopic(spark, f"{root}/{feed.topic_name}")
+        bars = KeyedTable(spark, f"{root}/{feed.table_name}", feed.bar_schema, schemas.BAR_KEY)
+        progress = Progress(f"{root}/progress/{feed.topic_name}", live)
+        return cls(spark, feed, root, topic, bars, progress)
+
+    @property
+    def quarantine(self) -> AppendTable:
+        """The frames that were not published, with their raw text and the reason."""
+        return self._table("quarantine/frames", schemas.REJECTED_FRAME)
+
+    def undecodable(self, job: str) -> AppendTable:
+        """The messages on the topic that the job `bars` or `archive` has set aside."""
+        return self._table(f"quarantine/{job}", schemas.REJECTED_MESSAGE)
+
+    @property
+    def archive(self) -> AppendTable:
+        """The topic's messages as typed rows, laid out by day."""
+        return self._table("archive", self.feed.archive_schema, "event_date")
+
+    def ingest_job(self, frames: DataFrame, *, strict: bool = False) -> Job:
+        progress = self.progress / "ingest"
+        return self.feed.ingest_job(frames, self.topic, self.quarantine, progress, strict=strict)
+
+    def archive_job(self) -> Job:
+        tables = self.archive, self.undecodable("archive")
+        return self.feed.archive_job(self.topic, *tables, self.progress / "archive")
+
+    def bar_jobs(self, *, set_aside: bool = True, **bar_options) -> list[Job]:
+        """The job that keeps the bars, and with `set_aside` one for the `undecodable` messages."""
+        quarantine = self.undecodable("bars") if set_aside else None
+        return self.feed.bar_jobs(self.topic, self.bars, self.progress, quarantine, **bar_options)
+
+    def backfill(self, events: DataFrame, **bar_options) -> None:
+        """Replace the stored bars that `events` cover, which must hold all rows of those bars."""
+        self.bars.create()
+        self.bars.upsert(self.feed.to_bars(events, **bar_options))
+
+    def _table(self, place: str, schema: StructType, partition: str | None = None) -> AppendTable:
+        path = f"{self.root}/{place}/{self.feed.topic_name}"
+        return AppendTable(self.spark, path, schema, partition)
+
 
 @dataclass(frozen=True)
 class Market:
+    """The flows of both feeds, run from one place."""
+
     trades: Flow
     book: Flow
 
     @classmethod
     def in_folder(cls, spark: SparkSession, root: str, *, live: bool = False) -> "Market":
         """A market that keeps everything in files under `root`."""
+        feeds = (TRADE_FEED, BOOK_FEED)
+        return cls(*(Flow.in_folder(spark, feed, root, live=live) for feed in feeds))
 
-        def flow(topic: str, table: str, schema: StructType) -> Flow:
-            return Flow(
-                FolderTopic(spark, f"{root}/{topic}"),
-                AppendTable(spark, f"{root}/quarantine/{topic}", schemas.REJECTED_FRAME),
-                KeyedTable(spark, f"{root}/{table}", schema, schemas.BAR_KEY),
-                Progress(f"{root}/progress/{topic}", live),
-            )
-
-        return cls(
-            flow(schemas.TRADE_TOPIC, schemas.TRADE_BAR_TABLE, schemas.TRADE_BAR),
-            flow(schemas.BOOK_TOPIC, schemas.BOOK_BAR_TABLE, schemas.BOOK_BAR),
-        )
+    @property
+    def flows(self) -> tuple[Flow, Flow]:
+        return self.trades, self.book
 
     def ingest_jobs(
         self,
@@ -56,16 +138,9 @@ class Market:
         strict: bool = False,
     ) -> list[Job]:
         """The two jobs that publish the frames of `symbols`, or of all symbols."""
-        feeds = ((trade_ingest, trade_frames, self.trades), (depth_ingest, depth_frames, self.book))
         return [
-            ingest(
-                subscribed(frames, symbols),
-                flow.topic,
-                flow.quarantine,
-                flow.progress / "ingest",
-                strict=strict,
-            )
-            for ingest, frames, flow in feeds
+            flow.ingest_job(ingest.subscribed(frames, symbols), strict=strict)
+            for flow, frames in zip(self.flows, (trade_frames, depth_frames))
         ]
 
     def run(
@@ -81,15 +156,12 @@ class Market:
 
         When live, all four jobs run at once. Otherwise the bar jobs follow the ingest jobs,
         because a job that ends with its input must not start before that input is complete.
+        The topics hold validated messages, so no job reads them for rejects.
         """
-        ingest = self.ingest_jobs(trade_frames, depth_frames, symbols, strict=strict)
-        trades, book = self.trades, self.book
-        bars = [
-            *trade_bar_jobs(trades.topic, trades.bars, trades.progress, **bar_options),
-            *book_bar_jobs(book.topic, book.bars, book.progress, **bar_options),
-        ]
-        if trades.progress.live or book.progress.live:
-            run(*ingest, *bars)
+        publishing = self.ingest_jobs(trade_frames, depth_frames, symbols, strict=strict)
+        bars = [job for flow in self.flows for job in flow.bar_jobs(set_aside=False, **bar_options)]
+        if any(flow.progress.live for flow in self.flows):
+            run(*publishing, *bars)
         else:
-            run(*ingest)
+            run(*publishing)
             run(*bars)

@@ -1,9 +1,11 @@
+import random
 from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from barwright.operators import bars
+from barwright.operators.bars import ONE_MINUTE
 from barwright.operators.frames import flatten_depth
 from barwright.plans.bars import book_bars_1min, trade_bars_1min
 from barwright.schemas import FRAME, TRADE
@@ -57,6 +59,26 @@ def test_any_seq_breaks_ties(spark, seqs):
     assert (bar["open_price"], bar["close_price"]) == (2.0, 3.0)
 
 
+@pytest.mark.parametrize("size", [timedelta(milliseconds=1), ONE_MINUTE, timedelta(days=400)])
+def test_the_open_and_close_are_those_of_a_sort_for_any_mix_of_seq(spark, size):
+    chance = random.Random(0)
+    edges = [sign * 2**bits + step for bits in (28, 47) for sign in (-1, 1) for step in (-1, 0)]
+    seqs = [-(2**63), 0, 1, 2**63 - 1, None, *edges]
+    times = [-1, 0, 1, 59_998, 59_999]
+    rows = [
+        (seq, f"S{symbol}", chance.random(), 1.0, "buy", chance.choice(times))
+        for symbol in range(300)
+        for seq in chance.sample(seqs, chance.randint(1, 6))
+    ]
+    trades = frame(spark, TRADE, rows)
+    order = F.struct("ts", "seq")
+    by_sort = bars.tumble(trades, size).groupBy("window_start", "symbol")
+    assert_same_rows(
+        bars.trade_bars(trades, size).select("window_start", "symbol", "open_price", "close_price"),
+        by_sort.agg(F.min_by("price", order), F.max_by("price", order)),
+    )
+
+
 def test_bars_of_another_length(spark):
     longer = bars.trade_bars(frame(spark, TRADE, TRADES), timedelta(minutes=5))
     assert tuples(longer.where("symbol = 'AAA'").select("window_start", "close_price")) == [
@@ -116,5 +138,5 @@ def test_the_laws_of_a_bar_hold_in_any_partitioning(spark, sample_dir):
 def test_bars_aggregate_before_their_one_shuffle(spark, sample_dir, query):
     plan = physical_plan(query(spark, sample_dir))
     assert plan.count("Exchange") == 1
-    assert "partial_sum" in plan and "Python" not in plan
+    assert "partial_sum" in plan and "Python" not in plan and "Sort" not in plan
     assert "PushedFilters: [IsNotNull(" in plan

@@ -1,8 +1,11 @@
 import pytest
+from pyspark.errors import AnalysisException
 
 from barwright.cli import main
 from barwright.plans import bars_sql, feeds_sql
 from barwright.plans.catalog import plans
+from barwright.schemas import BAR_KEY, BOOK_BAR
+from barwright.sources.keyed_table import KeyedTable
 from barwright.streaming.market import Market
 from tests.support import assert_same_rows, expected
 
@@ -44,3 +47,40 @@ def test_single_jobs_and_the_whole_market_share_their_progress(spark, odd_dir, t
     naive = "--predictor=barwright.models.predictors:SeasonalNaive"
     main(["forecast", root, naive, "--lookback=3", "--horizon=2", f"--output={tmp_path}/forecast"])
     assert spark.read.parquet(f"{tmp_path}/forecast").count() == 4
+
+
+def test_a_bar_job_takes_its_source_target_and_progress_as_settings(spark, odd_dir, tmp_path):
+    source, target = f"{odd_dir}/book_messages.parquet", f"{tmp_path}/elsewhere"
+    places = [f"--source={source}", f"--target={target}", f"--progress={tmp_path}/position"]
+    for _ in range(2):
+        main(["book-bars", f"--root={tmp_path}/market", *places])
+
+    table = KeyedTable(spark, target, BOOK_BAR, BAR_KEY)
+    assert table.version == 1 and (tmp_path / "position").is_dir()
+    assert_same_rows(table.read(), expected(odd_dir, bars_sql.BOOK_BARS_STREAM))
+    assert Market.in_folder(spark, f"{tmp_path}/market").book.undecodable("bars").read().count() > 0
+
+
+def test_a_backfill_rebuilds_the_chosen_days_from_the_archive(spark, odd_dir, tmp_path):
+    root, market = f"--root={tmp_path}", Market.in_folder(spark, str(tmp_path))
+    main(["ingest", root, *feeds(odd_dir)])
+    main(["archive", root])
+    trade_bars = bars_sql.trade_bars(f"({feeds_sql.NORMALIZED_TRADES})")
+
+    main(["backfill", root, "--days", "2024-01-01", "2024-01-31"])
+    in_january = f"FROM ({trade_bars}) WHERE window_start >= '2024-01-01'"
+    assert_same_rows(market.trades.bars.read(), expected(odd_dir, in_january))
+    assert 0 < market.trades.bars.read().count() < expected(odd_dir, trade_bars).num_rows
+
+    main(["backfill", root])
+    book_bars = bars_sql.book_bars(f"({feeds_sql.FLATTENED_DEPTH})")
+    assert_same_rows(market.trades.bars.read(), expected(odd_dir, trade_bars))
+    assert_same_rows(market.book.bars.read(), expected(odd_dir, book_bars))
+    with pytest.raises(ValueError, match="divide a day"):
+        main(["backfill", root, "--bar-seconds=7", "--days", "2024-01-01", "2024-01-01"])
+
+
+def test_a_missing_source_is_reported_and_not_created(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        main(["trade-bars", f"--root={tmp_path}/market", f"--source={tmp_path}/missing"])
+    assert not (tmp_path / "missing").exists()

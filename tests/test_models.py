@@ -41,7 +41,13 @@ def test_garch_on_stored_bars(spark, data_dir):
     assert_garch(to_pandas(models.garch_volatility(spark, data_dir)), series)
 
 
-def test_garch_on_awkward_series(spark):
+def as_returns(spark, series: dict[str, np.ndarray]):
+    rows = [(s, at, float(r)) for s, values in series.items() for at, r in enumerate(values)]
+    return frame(spark, "symbol string, minute long, log_return double", rows)
+
+
+@pytest.mark.parametrize("segment_returns", [garch.SEGMENT_RETURNS, 250])
+def test_garch_on_awkward_series(spark, segment_returns):
     noise = np.random.default_rng(0).normal(size=600) / 1_000
     series = {
         "CALM": noise,
@@ -50,10 +56,25 @@ def test_garch_on_awkward_series(spark):
         "STILL": np.where(np.arange(600) < 590, 0, noise),
         "STEADY": np.full(600, 0.001),
     }
-    everything = {**series, "ZERO": np.zeros(600), "SHORT": noise[:399]}
-    rows = [(s, at, float(r)) for s, values in everything.items() for at, r in enumerate(values)]
-    returns = frame(spark, "symbol string, minute long, log_return double", rows)
-    assert_garch(to_pandas(garch.fit_garch(returns)), series)
+    returns = as_returns(spark, {**series, "ZERO": np.zeros(600), "SHORT": noise[:399]})
+    assert_garch(to_pandas(garch.fit_garch(returns, segment_returns=segment_returns)), series)
+
+
+def test_garch_finds_the_parameters_of_a_history_that_is_cut_into_segments(spark):
+    alpha, beta, variance, history = 0.01, 0.985, 1.0, []
+    for noise in np.random.default_rng(0).normal(size=100_000):
+        history.append(noise * variance**0.5)
+        variance = 1 - alpha - beta + alpha * history[-1] ** 2 + beta * variance
+    series = {"LONG": np.array(history), "BRIEF": np.array(history[:500])}
+    fits = to_pandas(garch.fit_garch(as_returns(spark, series), segment_returns=30_000))
+    assert set(fits.symbol) == set(series)
+    fit = fits.set_index("symbol").loc["LONG"]
+    assert (fit.alpha, fit.beta) == pytest.approx((alpha, beta), abs=0.002)
+    likelihood, variance = garch_likelihood(series["LONG"], fit.alpha, fit.beta)
+    assert (fit.log_likelihood, fit.next_vol) == pytest.approx((likelihood, variance**0.5), 1e-9)
+    nudges = np.array(np.meshgrid(*[np.linspace(-0.001, 0.001, 11)] * 2))
+    nearby, _ = garch_likelihood(series["LONG"], fit.alpha + nudges[0], fit.beta + nudges[1])
+    assert fit.log_likelihood >= nearby.max() - 0.05
 
 
 def log_loss(labels: pd.Series, chances) -> float:

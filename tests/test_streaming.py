@@ -4,6 +4,7 @@ import time
 from dataclasses import replace
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -17,7 +18,7 @@ from barwright.models.forecasting import OUTLOOK, Forecaster, forecast_ahead
 from barwright.operators.bars import sliding_vwap, trade_bars
 from barwright.operators.spans import silences
 from barwright.plans import bars_sql, feeds_sql, inputs_sql, live_sql
-from barwright.plans.live import stream_book_bars_closed
+from barwright.plans.live import stream_book_bars_closed, stream_price_jump_alerts
 from barwright.schemas import BAR_KEY, LEVEL, MESSAGE, TRADE, TRADE_BAR
 from barwright.sources.append_table import AppendTable
 from barwright.sources.dataset import Dataset
@@ -215,6 +216,13 @@ def test_watermarked_bars_divert_late_trades_and_forget_closed_minutes(bench):
     assert remembered.read().distinct().count() <= 2
 
 
+def test_a_table_of_several_batches_is_played_in_order(bench, monkeypatch):
+    monkeypatch.setattr(Dataset, "batches", lambda data, table: 3)
+    alerts = stream_price_jump_alerts(bench.spark, bench.data_dir)
+    assert len({Path(file).parent for file in alerts.inputFiles()}) == 3
+    bench.check(alerts, live_sql.STREAM_PRICE_JUMP_ALERTS)
+
+
 def test_sliding_vwap(bench):
     replay, table = bench.replay("trade_events"), bench.keyed(bars.SLIDING_BAR)
     play([bars.upserting(sliding_vwap(replay.stream()), table, bench.progress)], replay)

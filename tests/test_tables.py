@@ -167,18 +167,26 @@ def test_a_replay_delivers_in_order_and_keeps_snapshots_whole(spark, tmp_path):
     assert delivered == [[-3, 0], [-3, 0, 4, 4, 4], [-3, 0, 4, 4, 4, 9]]
 
 
-def test_kafka_records_are_utf8_in_order_and_read_from_the_earliest_offset(spark):
-    messages = frame(spark, MESSAGE, [(2, "Ö", "[]"), (1, "Ö", '{"a":"ß"}')])
-    sent = topics.to_kafka_records(messages)
-    assert tuples(sent) == [("Ö".encode(), '{"a":"ß"}'.encode()), ("Ö".encode(), b"[]")]
-    places = [(7, 0), (7, 1), (8, 0)]
+def test_kafka_records_keep_their_order_wherever_they_land_without_a_shuffle(spark):
+    messages = [(2**60, "Ö", "[]"), (-1, "Ö", '{"a":"ß"}')]
+    sent = topics.to_kafka_records(frame(spark, MESSAGE, messages))
+    assert "Exchange" not in physical_plan(sent)
+    assert tuples(sent.select("value")) == [(b"[]",), ('{"a":"ß"}'.encode(),)]
+    landed = {"key": F.lit(None).cast("binary"), "offset": F.lit(7), "partition": F.lit(3)}
+    assert_same_rows(topics.from_kafka_records(sent.withColumns(landed)), messages)
+
+
+def test_kafka_records_of_other_producers_are_read_in_order_from_the_earliest_offset(spark):
+    places = [(7, 0, None), (7, 1, []), (8, 0, [("trace", b"1")])]
     records = [(*place, "Ö".encode(), '{"a":"ß"}'.encode()) for place in places]
-    schema = "offset long, partition int, key binary, value binary"
+    headers = "headers array<struct<key string, value binary>>"
+    schema = f"offset long, partition int, {headers}, key binary, value binary"
     received = tuples(topics.from_kafka_records(frame(spark, schema, records)))
     assert {message[1:] for message in received} == {("Ö", '{"a":"ß"}')}
     assert received[0][0] < received[1][0] < received[2][0]
     options = topics.KafkaTopic(spark, "broker:9092", "raw_trade").read_options()
     assert options["startingOffsets"] == "earliest" and options["subscribe"] == "raw_trade"
+    assert options["includeHeaders"] == "true"
 
 
 def test_workspaces_lie_in_the_shared_folder(spark):
