@@ -28,18 +28,22 @@ def _column(value: Column | str) -> Column:
 
 
 def total(value: Column | str) -> Fold:
+    """The sum of the values that are not null."""
     return Fold(F.sum, _add, _column(value))
 
 
 def count() -> Fold:
+    """The number of rows."""
     return total(F.lit(1))
 
 
 def least(value: Column | str) -> Fold:
+    """The least value that is not null."""
     return Fold(F.min, F.least, _column(value))
 
 
 def greatest(value: Column | str) -> Fold:
+    """The greatest value that is not null."""
     return Fold(F.max, F.greatest, _column(value))
 
 

@@ -79,6 +79,7 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def is_object(variant: Column) -> Column:
+    """Whether a VARIANT holds a JSON object."""
     return F.try_variant_get(variant, "$", "map<string,variant>").isNotNull()
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions.numbers import finite, positive
 from barwright.operators.history import side_by_side
-from barwright.session import materialize
+from barwright.operators.summaries import SymbolSummary
 
 FEATURES = ("move", "range", "volume", "liquidity", "imbalance")
 
@@ -67,14 +67,13 @@ def learn_profiles(features: DataFrame, min_minutes: int = 30) -> DataFrame:
 
     centres = F.array(*[quartile(name, 1) for name in FEATURES]).alias("centres")
     scales = F.array(*map(scale, FEATURES)).alias("scales")
-    # Estimates can differ between two runs, so they are fixed before they are used twice.
-    scaling = materialize(features.groupBy("symbol").agg(centres, scales))
+    scaling = SymbolSummary(features.groupBy("symbol").agg(centres, scales))
     # A missing value counts as 0, which keeps the matrix of products positive semi-definite.
     clipped = [
         F.least(F.greatest(F.coalesce(z, F.lit(0.0)), F.lit(-_CLIP)), F.lit(_CLIP))
         for z in _deviations()
     ]
-    rows = features.join(scaling, "symbol").select(
+    rows = scaling.add_to(features, F.to_date("window_start")).select(
         "symbol", *[z.alias(name) for name, z in zip(FEATURES, clipped)]
     )
 
@@ -86,7 +85,7 @@ def learn_profiles(features: DataFrame, min_minutes: int = 30) -> DataFrame:
         for a, b in combinations(FEATURES, 2)
     ]
     together = rows.groupBy("symbol").agg(F.array(*correlations).alias("correlations"))
-    return scaling.join(together, "symbol")
+    return scaling.rows.join(together, "symbol")
 
 
 def _distance(deviations: pd.DataFrame, correlations: pd.DataFrame) -> pd.Series:
@@ -112,7 +111,7 @@ def score_minutes(features: DataFrame, profiles: DataFrame, threshold: float = 4
         F.col("correlations")[index].alias(f"{a}_{b}")
         for index, (a, b) in enumerate(combinations(FEATURES, 2))
     ]
-    rows = features.join(profiles, "symbol", "left").select(
+    rows = SymbolSummary(profiles).add_to(features, F.to_date("window_start"), "left").select(
         "symbol", "window_start", F.struct(*named).alias("z"), F.struct(*pairs).alias("pairs")
     )
     z = F.col("z")

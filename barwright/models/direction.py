@@ -21,6 +21,8 @@ _CERTAINTY = 1e-9
 
 
 class Scores(NamedTuple):
+    """How well probabilities foretold the labels; None without examples."""
+
     examples: int
     log_loss: float | None
     accuracy: float | None
@@ -89,6 +91,7 @@ def with_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def evaluate(scored: DataFrame) -> Scores:
+    """Log loss and accuracy of rows that have a `label` and a `probability`."""
     rose, probability = F.col("label") == 1, F.col("probability")
     loss = -F.log(F.when(rose, probability).otherwise(1 - probability))
     right = ((probability > 0.5) == rose).cast("double")

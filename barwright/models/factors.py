@@ -12,6 +12,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barwright.operators.history import day_of_minute
+from barwright.operators.summaries import SymbolSummary
 from barwright.session import materialize
 
 # V is broadcast and has a row per symbol. With more symbols than this the iteration runs on XX'
@@ -20,6 +22,7 @@ MAX_DIMENSION = 250_000
 
 _BLOCK_CELLS = 2**20
 _DENSE_CELLS = 2**22
+_CHUNK_LINES = 512
 _STRIPES = 16
 _TOLERANCE = 1e-6
 _MAX_PASSES = 200
@@ -35,20 +38,20 @@ def return_factors(
     """
     spark = returns.sparkSession
     returns = materialize(returns.select("symbol", "minute", "log_return"))
-    norms = (
+    norms = SymbolSummary(
         returns.groupBy("symbol")
         .agg(F.count("*").alias("size"), F.sqrt(F.sum(F.col("log_return") ** 2)).alias("norm"))
         .where((F.col("size") >= min_returns) & (F.col("norm") > 0))
     )
-    cells = returns.join(norms, "symbol").select(
+    cells = norms.add_to(returns, day_of_minute()).select(
         "symbol", "minute", (F.col("log_return") / F.col("norm")).alias("value")
     )
-    symbols = norms.count()
+    symbols = norms.rows.count()
     schema = "symbol string, factor int, weight double"
     if symbols == 0:
         values, weights = [0.0], spark.createDataFrame([], schema)
     elif symbols <= max_dimension:
-        names, lines = _index_by(cells, norms.select("symbol"), "minute", max_dimension)
+        names, lines = _index_by(cells, norms.rows.select("symbol"), "minute", max_dimension)
         values, vectors = _eigenpairs(lambda v: _gram_product(lines, v), symbols, factors)
         weights = spark.createDataFrame(_long_form(names, vectors), schema)
     else:
@@ -57,8 +60,8 @@ def return_factors(
         values, vectors = _eigenpairs(lambda v: _gram_product(lines, v), len(minutes), factors)
 
         def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for chunk, dense in _dense_chunks(batches, len(vectors)):
-                yield _long_form(chunk["symbol"].to_numpy(), dense @ vectors)
+            for chunk, used, dense in _dense_chunks(batches, len(vectors)):
+                yield _long_form(chunk["symbol"].to_numpy(), dense @ vectors[used])
 
         weights = materialize(lines.mapInPandas(project, schema))
 
@@ -102,15 +105,18 @@ def _index_by(
 
 def _dense_chunks(
     batches: Iterator[pd.DataFrame], width: int
-) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
-    height = max(1, _DENSE_CELLS // width)
+) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
+    """Runs of lines of like length, the places that they use, and their values in those."""
+    height = max(1, min(_CHUNK_LINES, _DENSE_CELLS // width))
     for batch in batches:
+        batch = batch.sort_values("places", key=lambda places: places.map(len))
         for start in range(0, len(batch), height):
             chunk = batch.iloc[start : start + height]
-            dense = np.zeros((len(chunk), width))
-            for row, places, values in zip(dense, chunk["places"], chunk["values"]):
-                row[places] = values
-            yield chunk, dense
+            used, columns = np.unique(np.concatenate(chunk["places"].values), return_inverse=True)
+            rows = np.repeat(np.arange(len(chunk)), chunk["places"].map(len))
+            dense = np.zeros((len(chunk), len(used)))
+            dense[rows, columns] = np.concatenate(chunk["values"].values)
+            yield chunk, used, dense
 
 
 def _gram_product(lines: DataFrame, block: np.ndarray) -> np.ndarray:
@@ -121,8 +127,8 @@ def _gram_product(lines: DataFrame, block: np.ndarray) -> np.ndarray:
     def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vectors = shared.value
         total = np.zeros(vectors.shape)
-        for _, dense in _dense_chunks(batches, len(vectors)):
-            total += dense.T @ (dense @ vectors)
+        for _, used, dense in _dense_chunks(batches, len(vectors)):
+            total[used] += dense.T @ (dense @ vectors[used])
         stripes = [stripe.tobytes() for stripe in np.array_split(total.ravel(), _STRIPES)]
         yield pd.DataFrame({"stripe": range(_STRIPES), "cells": stripes})
 

@@ -88,6 +88,7 @@ class Forecaster:
 
     @property
     def steps(self) -> np.ndarray:
+        """The numbers of the predicted bars, from 1."""
         return np.arange(1, self.horizon + 1, dtype=np.int32)
 
 

@@ -11,11 +11,12 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions.clock import whole_units
-from barwright.operators.history import by_day
+from barwright.operators.history import by_day, day_of_minute
+from barwright.operators.summaries import SymbolSummary
 from barwright.session import materialize
 
 MAX_PERSISTENCE = 0.999
@@ -51,22 +52,23 @@ def fit_garch(
 ) -> DataFrame:
     """Per symbol: the fit to its `minute_returns`, in time order, and the next volatility."""
     square, size, mean_square = F.col("log_return") ** 2, F.col("returns"), F.col("mean_square")
-    totals = materialize(
+    totals = SymbolSummary(
         returns.groupBy("symbol")
         .agg(F.count("*").alias("returns"), F.avg(square).alias("mean_square"))
         .where((size >= min_returns) & (mean_square > 0))
     )
+    known = totals.add_to(returns, day_of_minute())
 
-    def scaled(symbols: DataFrame) -> DataFrame:
+    def squares(chosen: Column) -> DataFrame:
         relative = (square / mean_square).alias("square")
-        return returns.join(symbols, "symbol").select("symbol", "minute", relative)
-
-    short, long = totals.where(size <= segment_returns), totals.where(size > segment_returns)
-    fits = scaled(short).groupBy("symbol").applyInArrow(_fit_whole, _FIT)
-    if not long.isEmpty():
-        fits = fits.union(_fit_in_passes(_segments(scaled(long), segment_returns)))
-    return totals.join(fits, "symbol").select(
-        *totals.columns,
+        return known.where(chosen).select("symbol", "minute", relative)
+
+    is_long = size > segment_returns
+    fits = squares(~is_long).groupBy("symbol").applyInArrow(_fit_whole, _FIT)
+    if not totals.rows.where(is_long).isEmpty():
+        fits = fits.union(_fit_in_passes(_segments(squares(is_long), segment_returns)))
+    return totals.rows.join(fits, "symbol").select(
+        *totals.rows.columns,
         "alpha",
         "beta",
         (F.col("kernel") - size * F.log(2 * np.pi * mean_square) / 2).alias("log_likelihood"),

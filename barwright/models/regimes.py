@@ -60,6 +60,7 @@ class RegimeModel:
         return cls(**Folder(spark, path).read_json(_MODEL_FILE))
 
     def scaled(self) -> list[Column]:
+        """The features in units of their deviation from the mean; 0 for a constant one."""
         return [
             (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
             for name, mean, deviation in zip(FEATURES, self.means, self.deviations)

@@ -56,6 +56,7 @@ class TokenModel:
         return cls(**Folder(spark, path).read_json(_MODEL_FILE))
 
     def encode(self, traits: pd.DataFrame) -> np.ndarray:
+        """Each bar's token."""
         tokens = np.zeros(len(traits), dtype=int)
         for part, classes in _CLASSES.items():
             tokens = tokens * classes + np.searchsorted(self.edges[part], traits[part])

@@ -5,13 +5,14 @@ A price listed twice on a side counts once, with its larger quantity. A snapshot
 is below its best ask is a quote.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions import clock
 from barwright.operators.series import Series
+from barwright.operators.sliding import looking_back
 from barwright.operators.validation import resting
 from barwright.schemas import ASK, BID
 from barwright.session import materialize
@@ -38,6 +39,7 @@ def _is_quote() -> Column:
 
 
 def mid_price() -> Column:
+    """Halfway between `best_bid` and `best_ask`."""
     return (F.col("best_bid") + F.col("best_ask")) / 2
 
 
@@ -125,28 +127,38 @@ def spread_bars(levels: DataFrame) -> DataFrame:
     return bars.select(clock.to_time("start").alias("window_start"), *bars.columns[1:])
 
 
-def ladders(levels: DataFrame) -> DataFrame:
-    """One row per snapshot and side, whose `ladder` lists `price` and `qty` best first.
+def books(levels: DataFrame) -> DataFrame:
+    """One row per snapshot, whose columns `bid` and `ask` list `price` and `qty` best first.
 
-    A snapshot is one message of the feed, so a ladder is as small as that; repeated rows are
+    A snapshot is one message of the feed, so its lists are as small as that; repeated rows are
     dropped before the shuffle.
     """
     level = F.struct("price", "qty")
     snapshots = _per_snapshot(
         levels,
-        F.sort_array(F.collect_set(_on(BID, level)), asc=False).alias("bids"),
-        F.sort_array(F.collect_set(_on(ASK, level))).alias("asks"),
+        F.sort_array(F.collect_set(_on(BID, level)), asc=False).alias(BID),
+        F.sort_array(F.collect_set(_on(ASK, level))).alias(ASK),
     )
 
-    def side(label: str, column: str, larger_qty_at: int) -> Column:
+    def once_per_price(side: str, larger_qty_at: int) -> Column:
         def is_largest(item: Column, index: Column) -> Column:
-            return ~F.get(column, index + larger_qty_at)["price"].eqNullSafe(item["price"])
+            return ~F.get(side, index + larger_qty_at)["price"].eqNullSafe(item["price"])
+
+        return F.filter(side, is_largest)
 
-        ladder = F.filter(column, is_largest)
-        return F.struct(F.lit(label).alias("order_type"), ladder.alias("ladder"))
+    return snapshots.withColumns({BID: once_per_price(BID, -1), ASK: once_per_price(ASK, 1)})
 
-    sides = F.inline(F.array(side(BID, "bids", -1), side(ASK, "asks", 1)))
-    return snapshots.select("symbol", "seq", "ts", sides).where(F.size("ladder") > 0)
+
+def _per_side(name: str, value: Callable[[str], Column]) -> Column:
+    """Generator: for each side, its `order_type` and its `value` under `name`."""
+    sides = [F.struct(F.lit(s).alias("order_type"), value(s).alias(name)) for s in (BID, ASK)]
+    return F.inline(F.array(*sides))
+
+
+def ladders(levels: DataFrame) -> DataFrame:
+    """The `books` with a row for each side that has levels, which are its `ladder`."""
+    sides = books(levels).select("symbol", "seq", "ts", _per_side("ladder", F.col))
+    return sides.where(F.size("ladder") > 0)
 
 
 def depth_profile(levels: DataFrame) -> DataFrame:
@@ -221,27 +233,33 @@ def level_changes(levels: DataFrame) -> DataFrame:
 
     Applying a symbol's rows in the order of `ts` and `seq` rebuilds every snapshot.
     """
-    order = _in_time_order(_per_snapshot(levels)).following(next_seq="seq", next_ts="ts").rows
+    order = _in_time_order(_per_snapshot(levels)).numbered("position").rows.drop("ts")
+    pairs = looking_back(
+        books(levels).join(order, ["seq", "symbol"]),
+        ["symbol"],
+        "position",
+        1,
+        lambda window: {f"old_{side}": F.lag(side).over(window) for side in (BID, ASK)},
+    )
 
-    def role(seq: str, ts: str, old: Column, new: Column) -> Column:
-        fields = {"seq": F.col(seq), "ts": F.col(ts), "old_qty": old, "new_qty": new}
-        return F.struct(*[value.alias(name) for name, value in fields.items()])
+    def quantities(side: str) -> Column:
+        before = F.map_from_entries(F.coalesce(f"old_{side}", F.slice(side, 1, 0)))
+        return F.map_zip_with(before, F.map_from_entries(side), lambda _, a, b: F.array(a, b))
 
-    # A level is the new quantity in its own snapshot and the old one in the next.
-    qty, absent = F.col("qty"), F.lit(0.0)
-    roles = F.array(role("seq", "ts", absent, qty), role("next_seq", "next_ts", qty, absent))
-    compared = (
-        resting(levels)
-        .drop("ts")
-        .join(order, ["seq", "symbol"])
-        .select("symbol", "order_type", "price", F.inline(roles))
-        .where(F.col("seq").isNotNull())
-        .groupBy("symbol", "seq", "order_type", "price", "ts")
-        .agg(F.max("old_qty").alias("old_qty"), F.max("new_qty").alias("new_qty"))
+    compared = pairs.select("symbol", "seq", "ts", _per_side("by_price", quantities)).select(
+        "*", F.explode("by_price").alias("price", "both")
+    )
+    old, new = (F.coalesce(F.col("both")[index], F.lit(0.0)) for index in (0, 1))
+    return compared.where(old != new).select(
+        "symbol",
+        "seq",
+        "order_type",
+        "price",
+        "ts",
+        old.alias("old_qty"),
+        new.alias("new_qty"),
+        F.when(old == 0, "added").when(new == 0, "removed").otherwise("changed").alias("change"),
     )
-    old, new = F.col("old_qty"), F.col("new_qty")
-    change = F.when(old == 0, "added").when(new == 0, "removed").otherwise("changed")
-    return compared.where(old != new).withColumn("change", change)
 
 
 def order_flow_imbalance(levels: DataFrame) -> DataFrame:

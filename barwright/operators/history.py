@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions import clock
-from barwright.functions.numbers import fails, finite, finite_or_null, positive, weighted_mean
+from barwright.functions.numbers import finite, finite_or_null, positive, weighted_mean
 from barwright.operators.bars import imbalance
 from barwright.operators.series import Series
 from barwright.schemas import BAR_KEY, OHLCV, PRICES, TRADE_BAR
@@ -24,6 +24,11 @@ def with_minute(bars: DataFrame, time: str = "window_start") -> DataFrame:
     return bars.withColumn("minute", clock.to_minute(time))
 
 
+def day_of_minute() -> Column:
+    """The day of a row that has a `minute`, in days since the epoch."""
+    return clock.whole_units("minute", clock.MINUTES_PER_DAY)
+
+
 def by_day(bars: DataFrame, minutes: int = clock.MINUTES_PER_DAY) -> Series:
     """Each symbol's bars, which have a `minute`, as a series sliced by the calendar."""
     return Series.cut(bars, ["symbol"], ["minute"], by=clock.whole_units("minute", minutes))
@@ -160,8 +165,7 @@ def coverage_gaps(**tables: DataFrame) -> DataFrame:
             for source, bars in tables.items()
         ],
     )
-    day = clock.whole_units("minute", clock.MINUTES_PER_DAY)
-    before, after = F.col("before"), F.col("minute")
+    day, before, after = day_of_minute(), F.col("before"), F.col("minute")
     gaps = Series.cut(present, ["source", "symbol"], ["minute"], by=day).previous(before="minute")
     # Both ends of a gap are covered minutes, so their ranks tell how many lie in between.
     covered = present.select("source", "minute").distinct()
@@ -197,9 +201,13 @@ def _findings(
         "sides_mismatch": F.abs(one_side + other_side - total) > F.abs(total) * 1e-6,
         **rules,
     }
-    broken = [F.when(readable & rule, name) for name, rule in rules.items()]
-    found = F.explode(F.array(F.when(fails(readable), "not_finite"), *broken)).alias("rule")
-    findings = bars.select(F.lit(source).alias("source"), *BAR_KEY, found)
+    broken = F.array(*[F.when(rule, name) for name, rule in rules.items()])
+    judged = bars.select(
+        *BAR_KEY, F.when(readable, broken).otherwise(F.lit(["not_finite"])).alias("rules")
+    )
+    # For the inner form Spark adds a filter that would judge every bar a second time.
+    found = F.explode_outer("rules").alias("rule")
+    findings = judged.select(F.lit(source).alias("source"), *BAR_KEY, found)
     return findings.where(F.col("rule").isNotNull())
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from barwright.functions import clock, folds
 from barwright.functions.numbers import finite, positive
 from barwright.operators.book import BASIS_POINTS
-from barwright.operators.history import by_day, with_minute
+from barwright.operators.history import by_day, day_of_minute, with_minute
 from barwright.operators.ranking import top_rows
 from barwright.operators.sliding import looking_back
+from barwright.operators.summaries import SymbolSummary
 
 
 def _hour() -> Column:
@@ -77,7 +78,7 @@ def max_drawdown(trade_bars: DataFrame) -> DataFrame:
 
     later = F.col("minute") > F.col("trough_minute")
     recovered = F.when(later & (F.col("close_price") >= F.col("peak_price")), F.col("minute"))
-    compared = bars.join(troughs, "symbol")
+    compared = SymbolSummary(troughs).add_to(bars, day_of_minute())
     falls = compared.groupBy(*troughs.columns).agg(F.min(recovered).alias("back"))
     details = {
         "peak_price": F.col("peak_price"),

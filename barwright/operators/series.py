@@ -28,6 +28,7 @@ _UNDERFLOW_EXPONENT = 745
 
 
 def max_slice_rows(spark: SparkSession) -> int:
+    """The most rows that one task is given to put in order."""
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
@@ -84,6 +85,7 @@ class Series:
 
     @property
     def rows(self) -> DataFrame:
+        """The rows with the columns added so far."""
         return self.sliced.drop(SLICE)
 
     def running(

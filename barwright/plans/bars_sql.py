@@ -11,6 +11,7 @@ from barwright.plans.inputs_sql import (
 
 
 def trade_bars(trades: str, extra: str = "") -> str:
+    """SQL for the minute bars of the trades in a relation."""
     return f"""
 SELECT {MINUTE_OF_TS} AS window_start, symbol, first(price ORDER BY ts, seq) AS open_price,
        max(price) AS high_price, min(price) AS low_price,
@@ -22,6 +23,7 @@ FROM {trades} GROUP BY 1, 2
 
 
 def book_bars(levels: str, bid: str = "bid", ask: str = "ask", extra: str = "") -> str:
+    """SQL for the minute bars of the levels in a relation."""
     return f"""
 SELECT {MINUTE_OF_TS} AS window_start, symbol,
        sum(if(order_type = '{bid}', qty, 0)) AS bid_liquidity,

@@ -11,6 +11,8 @@ AREAS = ("feeds", "bars", "trades", "book", "history", "signals", "live", "model
 
 
 class Plan(NamedTuple):
+    """A query: the module it is in, its function, and its SQL definition if it has one."""
+
     area: str
     run: Callable[[SparkSession, str], DataFrame]
     sql: str | None

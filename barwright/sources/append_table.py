@@ -44,4 +44,5 @@ class AppendTable:
                 self._folder.publish(f"{draft}/{partition}", f"{partition}/{leaf}")
 
     def read(self) -> DataFrame:
+        """The rows of all batches that are complete."""
         return read_parquet(self.spark, self.path, self.schema)

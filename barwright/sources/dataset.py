@@ -26,6 +26,8 @@ TABLES = {
 
 @dataclass(frozen=True)
 class Dataset:
+    """Reads the `TABLES` with their declared schemas."""
+
     spark: SparkSession
     folder: str
 
@@ -33,6 +35,7 @@ class Dataset:
         return f"{self.folder}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
+        """The table at rest."""
         return self._spread(table, read_parquet(self.spark, self.path(table), TABLES[table]))
 
     def stream(self, table: str) -> DataFrame:

@@ -16,7 +16,6 @@ from barwright.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIME
 _SQL_TYPES = {
     TIME: "TIMESTAMP",
     DATE: "DATE",
-    TEXT: "VARCHAR(1024)",
     DOUBLE: "DOUBLE PRECISION",
     LONG: "BIGINT",
     INT: "INTEGER",
@@ -31,6 +30,7 @@ class Database:
     jdbc_class: str
     credentials: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    text_type: str = "VARCHAR(1024)"
 
     @classmethod
     def postgres(cls, environment: Mapping[str, str] = os.environ) -> "Database":
@@ -40,10 +40,12 @@ class Database:
             f"jdbc:postgresql://{address}/{environment['POSTGRES_DB']}?reWriteBatchedInserts=true",
             "org.postgresql.Driver",
             {"user": environment["POSTGRES_USER"], "password": environment["POSTGRES_PASSWORD"]},
+            text_type="TEXT",
         )
 
     @property
     def spark_options(self) -> dict[str, str]:
+        """Options for Spark's JDBC reader and writer."""
         return {**self.credentials, "driver": self.jdbc_class, "preferTimestampNTZ": "true"}
 
     @contextmanager
@@ -140,8 +142,9 @@ class JdbcTable:
         return rows.select(*self.schema.names)
 
     def _columns(self) -> str:
+        sql_types = {**_SQL_TYPES, TEXT: self.database.text_type}
         return ", ".join(
-            f'"{column.name}" {_SQL_TYPES[column.dataType]}'
+            f'"{column.name}" {sql_types[column.dataType]}'
             + (" NOT NULL" if column.name in self.key else "")
             for column in self.schema
         )

@@ -19,11 +19,14 @@ MERGE_WIDTH = 16
 class UpsertTarget(Protocol):
     """What the jobs need from a keyed table, whether it is in files or in a database."""
 
-    def create(self) -> None: ...
+    def create(self) -> None:
+        """Make the table if it is missing. Existing rows stay."""
 
-    def upsert(self, rows: DataFrame) -> None: ...
+    def upsert(self, rows: DataFrame) -> None:
+        """Replace or add whole rows, all or none, matching columns by name."""
 
-    def read(self) -> DataFrame: ...
+    def read(self) -> DataFrame:
+        """The current row of every key."""
 
 
 @dataclass(frozen=True)

@@ -12,6 +12,7 @@ _SPLIT_BYTES = 4 * 1024**2
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The columns of `schema`, in its order, even if some are partition folders."""
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 

@@ -19,6 +19,8 @@ _MAX_KAFKA_PARTITIONS = 65_536
 
 
 class Topic(Protocol):
+    """What the jobs need from a topic, whether it is in files or on a broker."""
+
     def create(self) -> None:
         """Make sure that the topic can be subscribed to before anything is published."""
 
@@ -81,6 +83,7 @@ class KafkaTopic:
         return from_kafka_records(self.spark.readStream.format("kafka").load(**self.read_options()))
 
     def read_options(self) -> dict[str, str]:
+        """Options for Spark's Kafka source; `options` override the defaults."""
         return {
             "subscribe": self.name,
             "startingOffsets": "earliest",

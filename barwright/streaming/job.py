@@ -41,6 +41,7 @@ class Progress:
 
     @property
     def trigger(self) -> dict:
+        """Arguments for `DataStreamWriter.trigger`."""
         return {"processingTime": LIVE_INTERVAL} if self.live else {"availableNow": True}
 
     def state_table(
@@ -71,6 +72,7 @@ class Job:
     mode: str = "append"
 
     def start(self) -> StreamingQuery:
+        """Start from the saved progress, or from the beginning of the source, and return."""
         spark = self.stream.sparkSession
         writer_id = self.progress.writer_id(spark)
         writer = (

@@ -90,10 +90,12 @@ class Flow:
         return self._table("archive", self.feed.archive_schema, "event_date")
 
     def ingest_job(self, frames: DataFrame, *, strict: bool = False) -> Job:
+        """The job that publishes a stream of `frames` and quarantines the bad ones."""
         progress = self.progress / "ingest"
         return self.feed.ingest_job(frames, self.topic, self.quarantine, progress, strict=strict)
 
     def archive_job(self) -> Job:
+        """The job that appends the topic's messages to the `archive`."""
         tables = self.archive, self.undecodable("archive")
         return self.feed.archive_job(self.topic, *tables, self.progress / "archive")
 

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from barwright.operators.series import SLICE_ROWS_SETTING
+from barwright.operators.summaries import BROADCAST_BYTES_SETTING
 from barwright.session import build_session
 from tests import odd_market
 
@@ -51,7 +52,10 @@ def data_dir(request) -> str:
 
 @pytest.fixture
 def small_slices(spark) -> Iterator[None]:
-    """Make ordered operators treat a few dozen rows as a crowd."""
-    spark.conf.set(SLICE_ROWS_SETTING, "40")
+    """Make operators treat a few dozen rows as a crowd, and any summary as a large one."""
+    settings = {SLICE_ROWS_SETTING: "40", BROADCAST_BYTES_SETTING: "0"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     yield
-    spark.conf.unset(SLICE_ROWS_SETTING)
+    for name in settings:
+        spark.conf.unset(name)

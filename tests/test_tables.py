@@ -1,5 +1,6 @@
 import math
 import uuid
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,14 +9,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from barwright import session
+from barwright.plans import bars_sql
 from barwright.schemas import BAR_KEY, DATE, DOUBLE, LONG, MESSAGE, TEXT, TIME, record
 from barwright.sources import keyed_table, topics
 from barwright.sources.append_table import AppendTable
+from barwright.sources.dataset import Dataset
 from barwright.sources.files import Folder
 from barwright.sources.jdbc import Database, JdbcTable
 from barwright.sources.keyed_table import KeyedTable
 from barwright.sources.replay import Replay
-from tests.support import assert_same_rows, frame, minute, physical_plan, tuples
+from barwright.streaming.job import run
+from barwright.streaming.market import BOOK_FEED, TRADE_FEED, Flow
+from tests.support import assert_same_rows, expected, frame, minute, physical_plan, tuples
 
 BAR = record(window_start=TIME, symbol=TEXT, high=DOUBLE, low=DOUBLE)
 STORED = [(minute(0), "A", 2.0, 1.0), (minute(0), "Ö", 4.0, None), (minute(90), "A", 6.0, 5.0)]
@@ -28,12 +33,16 @@ def keyed(spark, tmp_path) -> KeyedTable:
 
 
 @pytest.fixture
-def in_database(spark, tmp_path) -> JdbcTable:
-    """A table in Derby, which Spark brings along and which lives in the test's own process."""
+def derby(spark, tmp_path) -> Database:
+    """A database that Spark brings along and that lives in the test's own process."""
     spark.sparkContext._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "log"))
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    database = Database(url, "org.apache.derby.jdbc.EmbeddedDriver", connections=3)
-    return JdbcTable(spark, database, "bars", BAR, BAR_KEY)
+    return Database(url, "org.apache.derby.jdbc.EmbeddedDriver", connections=3)
+
+
+@pytest.fixture
+def in_database(spark, derby) -> JdbcTable:
+    return JdbcTable(spark, derby, "bars", BAR, BAR_KEY)
 
 
 @pytest.fixture(params=["keyed", "in_database"])
@@ -71,6 +80,25 @@ def test_a_database_takes_rows_that_were_staged_twice_and_is_read_in_ranges(spar
     assert_same_rows(in_database.read(), STORED)
 
 
+@pytest.mark.parametrize(
+    ("feed", "recording", "sql"),
+    [
+        (TRADE_FEED, "trade_messages", bars_sql.TRADE_BARS_STREAM),
+        (BOOK_FEED, "book_messages", bars_sql.BOOK_BARS_STREAM),
+    ],
+    ids=["trades", "book"],
+)
+def test_a_bar_job_creates_and_keeps_its_database_table(
+    spark, sample_dir, tmp_path, derby, feed, recording, sql
+):
+    table = JdbcTable(spark, derby, feed.table_name, feed.bar_schema, BAR_KEY)
+    flow = replace(Flow.in_folder(spark, feed, str(tmp_path)), bars=table)
+    replay = Replay(Dataset(spark, sample_dir).read(recording), flow.topic.path)
+    for _ in replay.deliveries():
+        run(*flow.bar_jobs(set_aside=False))
+    assert_same_rows(table.read(), expected(sample_dir, sql))
+
+
 def test_postgres_settings_come_from_the_environment():
     # These credentials are made up for the test.
     names = {"HOST": "db", "PORT": "5433", "DB": "market", "USER": "me", "PASSWORD": "not-real"}
