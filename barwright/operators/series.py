@@ -37,11 +37,13 @@ class Series:
     """Rows with non-null `keys`, and a slice number that never falls along `order`.
 
     `order` must tell a key's rows apart wherever the result depends on which comes first.
+    Unless `divided`, every key is known to have a single slice.
     """
 
     sliced: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    divided: bool = True
 
     @classmethod
     def cut(
@@ -60,16 +62,22 @@ class Series:
         but splits even a group in which only the last order column varies.
         """
         series = cls.cut(rows, keys, order, by)
-        per_key = (
+        largest, most_slices, total = (
             series.sliced.groupBy(*keys, SLICE)
-            .agg(F.count("*").alias("size"))
+            .count()
             .groupBy(*keys)
-            .agg(F.greatest(F.max("size"), F.count("*")).alias("load"), F.sum("size").alias("size"))
+            .agg(
+                F.max("count").alias("largest"),
+                F.count("*").alias("slices"),
+                F.sum("count").alias("total"),
+            )
+            .agg(F.max("largest"), F.max("slices"), F.sum("total"))
+            .fillna(0)
+            .first()
         )
-        largest, total = per_key.agg(F.max("load"), F.sum("size")).first()
         limit = max_slice_rows(rows.sparkSession)
-        if (largest or 0) <= limit:
-            return series
+        if max(largest, most_slices) <= limit:
+            return replace(series, divided=most_slices > 1)
         ranges = rows.repartitionByRange(math.ceil(2 * total / limit), *keys, *order)
         # Range bounds come from a sample, so they are fixed before they are used twice.
         return replace(series, sliced=materialize(ranges.withColumn(SLICE, F.spark_partition_id())))
@@ -97,9 +105,17 @@ class Series:
     ) -> "Series":
         """Add folds over each key's rows up to this one, before this one, and in all."""
         through, before, overall = through or {}, before or {}, overall or {}
+
+        def within(group: Mapping[str, Fold], end: int) -> dict[str, Column]:
+            frame = self._within().rowsBetween(_START, end)
+            return {name: fold.aggregate(fold.value).over(frame) for name, fold in group.items()}
+
+        local = within(through, 0) | within(before, -1)
+        if not self.divided:
+            return replace(self, sliced=self.sliced.withColumns(local | within(overall, _END)))
+
         earlier = self._across().rowsBetween(_START, -1)
         everything = self._across().rowsBetween(_START, _END)
-
         summary = self._per_slice(self.sliced, folds.of_rows({**through, **before, **overall}))
         carried = summary.select(
             *self._slice_key,
@@ -109,11 +125,6 @@ class Series:
             ).alias("_carried"),
         )
 
-        local = {
-            name: fold.aggregate(fold.value).over(self._within().rowsBetween(_START, end))
-            for group, end in ((through, 0), (before, -1))
-            for name, fold in group.items()
-        }
         whole = {
             name: fold.join(F.col("_carried")[name], F.col(name))
             for name, fold in {**through, **before}.items()

@@ -38,12 +38,15 @@ def known(group: list[tuple]) -> list[float]:
     return [row[3] for row in group if row[3] is not None]
 
 
-@pytest.fixture(params=["by time", "by range"])
+@pytest.fixture(params=["by time", "by range", "undivided"])
 def series(request, spark, rows) -> Series:
     if request.param == "by range":
         request.getfixturevalue("small_slices")
     shuffled = frame(spark, SCHEMA, random.Random(1).sample(rows, len(rows)))
-    return Series.balanced(shuffled, ["key"], ["at", "seq"], by=clock.whole_units("at", 100))
+    by = F.lit(0) if request.param == "undivided" else clock.whole_units("at", 100)
+    series = Series.balanced(shuffled, ["key"], ["at", "seq"], by=by)
+    assert series.divided == (request.param != "undivided")
+    return series
 
 
 def test_running_folds(series, rows):
