@@ -3,7 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.llm import byte_bpe, exact_dedup, packing, pii, simhash, token_files
+from barwright.llm import (
+    byte_bpe,
+    exact_dedup,
+    language_id,
+    line_dedup,
+    lm_scoring,
+    neighbours,
+    packing,
+    pii,
+    simhash,
+    token_files,
+)
+from barwright.llm.plumbing import sieve
 from barwright.llm.tokenizer import tokenizer_file
 from barwright.session import new_workspace
 from barwright.sources.files import Folder
@@ -27,6 +39,19 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.repartition(cores, "doc_id") if small else docs
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that came before, exactly or within two edits."""
+    return line_dedup.dedup_lines(read_documents(spark, data_dir))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more every document is like those labelled good than like the whole corpus."""
+    docs, labels = read_documents(spark, data_dir), read_table(spark, data_dir, "labels")
+    good = labels.where((F.col("quality") == 1) & F.col("toxic").eqNullSafe(0)).select("doc_id")
+    target = sieve(docs, F.col("doc_id"), good).join(good, "doc_id", "left_semi")
+    return lm_scoring.cross_entropy_difference(docs, target, tokenizer_file("byte_bpe_50k.json"))
+
+
 def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as flat token files, and read back each document's place and checksum."""
     folder = new_workspace(spark, "tokens")
@@ -36,6 +61,23 @@ def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth embedding, from an index of them all."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    asked = embeddings.where(F.col("vec_id") % 100 == 0)
+    return neighbours.search(neighbours.build_index(embeddings), asked, k=10)
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by models that never saw the quarter marked `held_out`."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs = read_documents(spark, data_dir)
+    identifier = language_id.fit_identifier(docs.where(~held_out))
+    found = identifier.predict(spark, F.col("text")).alias("found")
+    predicted = docs.select("doc_id", held_out.alias("held_out"), found)
+    return predicted.select("doc_id", "held_out", "found.*")
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the copy of it that stays, and the number of its copies."""
     return exact_dedup.exact_copies(read_table(spark, data_dir, "documents"))

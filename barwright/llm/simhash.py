@@ -48,7 +48,7 @@ def simhash_classes(
     rows = materialize(texts.select("doc_id", fingerprints))
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")))
 
-    links = _links(distinct.select("fingerprint"), max_distance, bucket_limit)
+    links = close_fingerprints(distinct.select("fingerprint"), max_distance, bucket_limit)
     roots = connected_components(links.union(_links_through_ids(rows)))
     roots = roots.withColumnRenamed("node", "fingerprint")
     root = F.coalesce("root", "fingerprint")
@@ -87,8 +87,8 @@ def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     return np.packbits(2 * votes > len(hashes)).tobytes()
 
 
-def _links(fingerprints: DataFrame, max_distance: int, bucket_limit: int) -> DataFrame:
-    """Edges `left`, `right` that connect the same fingerprints as all close pairs would."""
+def close_fingerprints(fingerprints: DataFrame, max_distance: int, bucket_limit: int) -> DataFrame:
+    """Edges `left`, `right` that connect the distinct `fingerprint`s as all close pairs would."""
     bucket = ["mask", "key"]
     pending, masks, shared = fingerprints.withColumn("mask", F.lit(0)), [0], _FIRST_BLOCKS_SHARED
     found = []
