@@ -4,13 +4,18 @@
 mistyped element can null a whole list. So text is parsed with `from_json` inside an envelope
 that exposes trailing text, and only the rare rows it stumbles over are parsed again as a
 VARIANT, whose fields can be judged one at a time.
+
+In the envelope the text is the first of two elements of a list. The list's key and the second
+element are a random secret, so no text can end the list or the envelope and still look whole.
 """
 
+import json
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from barwright.functions.numbers import fails
 from barwright.schemas import TEXT, record
@@ -20,6 +25,8 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "stumbled",
 }
+# `from_json` keeps the last value of a repeated key. Without this, a VARIANT would refuse it.
+_LAST_KEY_WINS = "spark.sql.variant.allowDuplicateKeys"
 # Spark's cast also reads `NaN`, `0x1p3`, `1d` and padded text. Without any character beyond
 # these, what it reads is a decimal number.
 _NOT_DECIMAL = "[^0-9.eE+-]"
@@ -45,21 +52,26 @@ def decode(
 
     `careful` builds the same value from a VARIANT, with nulls for the parts that are mistyped.
     It is also used where `doubtful` holds. `named_as` renames the fields by position, which is
-    the only way to tell apart keys that differ in case alone.
+    the only way to tell apart keys that differ in case alone. Of a repeated key the last value
+    counts, for which this turns on `spark.sql.variant.allowDuplicateKeys` in the session.
     """
-    envelope = F.concat(F.lit('{"docs":['), "value", F.lit('],"whole":true}'))
-    envelope_type = record(docs=ArrayType(wire_type), whole=BooleanType(), stumbled=TEXT)
+    rows.sparkSession.conf.set(_LAST_KEY_WINS, "true")
+    secret, kind = secrets.randbits(62), named_as or wire_type
+    key, seal = f"docs{secret}", _nested(wire_type, secret)
+    envelope = F.concat(F.lit(f'{{"{key}":['), "value", F.lit(f",{json.dumps(seal)}]}}"))
+    envelope_type = record(**{key: ArrayType(wire_type)}, stumbled=TEXT)
 
     quick = F.col("_quick")
-    clean = quick["stumbled"].isNull() & quick["whole"] & (F.size(quick["docs"]) == 1)
+    first, second = (F.get(quick[key], place).cast(kind) for place in (0, 1))
+    clean = quick["stumbled"].isNull() & (_innermost(kind, second) == str(secret))
     if doubtful is not None:
         clean &= ~doubtful
 
     slow = F.col("_slow")
-    whole = F.try_variant_get(slow, "$.whole", "boolean")
-    single = F.try_variant_get(slow, "$.docs[1]", "variant").isNull()
-    doc = F.when(clean, F.get(quick["docs"], 0).cast(named_as or wire_type)).when(
-        whole & single, careful(F.try_variant_get(slow, "$.docs[0]", "variant"))
+    last = F.try_variant_get(slow, f"$.{key}[1]", "variant")
+    sealed = F.to_json(last) == json.dumps(seal, separators=(",", ":"))
+    doc = F.when(clean, first).when(
+        sealed, careful(F.try_variant_get(slow, f"$.{key}[0]", "variant"))
     )
     parsed = rows.withColumn("_quick", F.from_json(envelope, envelope_type, _STRICT)).withColumn(
         "_slow", F.when(fails(clean), F.try_parse_json(envelope))
@@ -67,6 +79,24 @@ def decode(
     return computed_once(parsed, doc=doc).drop("_quick", "_slow")
 
 
+def _nested(kind: DataType, leaf: int):
+    """The least JSON value of type `kind` that has `leaf` in its first place."""
+    if isinstance(kind, ArrayType):
+        return [_nested(kind.elementType, leaf)]
+    if isinstance(kind, StructType):
+        return {kind[0].name: _nested(kind[0].dataType, leaf)}
+    return leaf
+
+
+def _innermost(kind: DataType, value: Column) -> Column:
+    """What stands in the first place of `value`, as text."""
+    if isinstance(kind, ArrayType):
+        return _innermost(kind.elementType, F.get(value, 0))
+    if isinstance(kind, StructType):
+        return _innermost(kind[0].dataType, value[kind[0].name])
+    return value.cast("string")
+
+
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that a later filter reads them instead of computing them again.
 

@@ -17,6 +17,9 @@ def trade_text(**changes) -> str:
     return json.dumps({key: value for key, value in fields.items() if value is not ...})
 
 
+# Text that tries to close a list or an object around the frame, and to open another.
+FORGED_ENDINGS = ('],"x":[1', '],"whole":true} junk', ',{"T":1}]} junk', ',null],"x":[1', "],[1")
+
 TRADE_FRAMES = {
     GOOD_TRADE: None,
     f"  {GOOD_TRADE}\n": None,
@@ -36,6 +39,14 @@ TRADE_FRAMES = {
     f"[{GOOD_TRADE}]": "json",
     GOOD_TRADE.replace('"', "'"): "json",
     GOOD_TRADE.replace('"100.0"', "NaN"): "json",
+    **{GOOD_TRADE + ending: "json" for ending in FORGED_ENDINGS},
+    '{}],"docs":[' + GOOD_TRADE: "json",
+    GOOD_TRADE[:-1] + ',"x":1,"x":2}': None,
+    GOOD_TRADE[:-1] + ',"x":1,"x":2,"t":"a"}': None,
+    '{"p":"bad",' + GOOD_TRADE[1:]: None,
+    '{"T":"bad",' + GOOD_TRADE[1:]: None,
+    GOOD_TRADE[:-1] + ',"p":"bad"}': "price",
+    GOOD_TRADE[:-1] + ',"T":"bad"}': "ts",
     "{}": "ts",
     trade_text(T=...): "ts",
     trade_text(T="1704067200100"): "ts",
@@ -54,6 +65,8 @@ DEPTH_FRAMES = {
     None: "json",
     '{"bids":[],"asks":[]': "json",
     '[{"bids":[],"asks":[]}]': "json",
+    **{'{"bids":[["1","1"]],"asks":[]}' + ending: "json" for ending in FORGED_ENDINGS},
+    '{"bids":5,"asks":[],"bids":[]}': None,
     '{"bids":[]}': "missing_side",
     '{"Bids":[],"asks":[]}': "missing_side",
     '{"bids":null,"asks":[5]}': "missing_side",
@@ -113,6 +126,9 @@ def test_trade_messages_need_unquoted_numbers_but_no_side(spark):
         json.dumps(level()): None,
         json.dumps(level(side=5)): None,
         json.dumps([level()]): "json",
+        **{json.dumps(level()) + ending: "json" for ending in FORGED_ENDINGS},
+        '{"price":"twice",' + json.dumps(level())[1:]: None,
+        json.dumps(level(ts=T0 * 10**3)): None,
         json.dumps(level(symbol=5)): "symbol",
         json.dumps(level(ts=str(T0))): "ts",
         json.dumps(level(ts=T0 * 10**6)): "ts",
@@ -146,6 +162,12 @@ def test_levels_are_judged_one_by_one_and_keep_their_places(spark):
     ]
 
 
+def test_no_text_after_a_book_message_makes_it_whole(spark):
+    texts = [json.dumps(whole) + end for whole in (level(), [level()]) for end in FORGED_ENDINGS]
+    checked = messages.check_book_messages(as_messages(spark, texts))
+    assert tuples(checked.select("reason", "value")) == [("json", text) for text in texts]
+
+
 def test_messages_hold_exactly_the_published_fields(spark):
     trades = frame(spark, TRADE, [(4, 'Ö"', 0.1 + 0.2, 1e-9, "buy", T0)])
     encoded = messages.encode_trades(trades)
