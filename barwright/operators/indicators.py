@@ -107,7 +107,7 @@ def ema_macd(trade_bars: DataFrame, fast: int = 12, slow: int = 26, signal: int
         for length, g in gain.items()
     }
     series = _for_smoothing(closes(trade_bars), 1 - max(gain.values()))
-    rows = series.numbered("position").decayed(**terms).rows
+    rows = series.decayed(terms, inputs=["close_price"], settled=1).rows
 
     def ema(length: int) -> Column:
         return F.when(F.col("position") == 1, close).otherwise(F.col(f"ema_{length}"))
@@ -141,17 +141,13 @@ def rsi_atr(trade_bars: DataFrame, length: int = 14) -> DataFrame:
         return F.when(changes > 0, value * head_start / length).otherwise(0.0), decay
 
     bars = with_minute(sound_bars(trade_bars)).select("symbol", "minute", *PRICES[1:])
-    rows = (
-        _for_smoothing(bars, decay)
-        .previous(close_before="close_price")
-        .numbered("position")
-        .decayed(
-            gain=smoothed(F.greatest(close - before, F.lit(0.0))),
-            loss=smoothed(F.greatest(before - close, F.lit(0.0))),
-            atr=smoothed(F.greatest(high - low, F.abs(high - before), F.abs(low - before))),
-        )
-        .rows
-    )
+    terms = {
+        "gain": smoothed(F.greatest(close - before, F.lit(0.0))),
+        "loss": smoothed(F.greatest(before - close, F.lit(0.0))),
+        "atr": smoothed(F.greatest(high - low, F.abs(high - before), F.abs(low - before))),
+    }
+    series, previous = _for_smoothing(bars, decay), {"close_before": "close_price"}
+    rows = series.decayed(terms, previous=previous, inputs=PRICES[1:], settled=length).rows
     strength = F.try_divide(100 * F.col("gain"), F.col("gain") + F.col("loss"))
     ready = changes >= length
     return rows.select(

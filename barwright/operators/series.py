@@ -145,26 +145,34 @@ class Series:
         """Add the values that the given columns have in the key's next row, else null."""
         return self._neighbour(columns, F.lead, F.min_by)
 
-    def decayed(self, **sums: tuple[Column, float]) -> "Series":
+    def decayed(
+        self,
+        sums: Mapping[str, tuple[Column, float]],
+        *,
+        previous: Mapping[str, str] | None = None,
+        inputs: Sequence[str] = (),
+        settled: int = 0,
+    ) -> "Series":
         """Add `y = decay * previous y + term` for each `(term, decay)`, starting from 0.
 
-        Inside a slice this is a running sum of terms scaled up by `decay ** -position`, so
-        slices must be no longer than `longest_decay_slice` allows.
+        Also adds each row's `position` and the `previous` row's values, which terms may use if
+        they name the other columns they read as `inputs`. Past the first `settled` rows, a term
+        must not depend on the position. All of this comes from a single summary of the slices.
+
+        Inside a slice this is a running sum of terms scaled up by `decay ** -step`, so slices
+        must be no longer than `longest_decay_slice` allows.
         """
-        so_far = self._within().rowsBetween(_START, 0)
-        scaled = self.sliced.withColumn("_step", F.row_number().over(self._within())).withColumns(
-            {name: term * F.pow(decay, -F.col("_step")) for name, (term, decay) in sums.items()}
-        )
+        previous, step = previous or {}, F.col("_step")
+        lags = {name: F.lag(source).over(self._within()) for name, source in previous.items()}
+        local = self.sliced.withColumns({"_step": F.row_number().over(self._within()), **lags})
+        scaled = {name: term * F.pow(decay, -step) for name, (term, decay) in sums.items()}
+        summary = self._decay_summary(local, scaled, previous, inputs, max(settled, len(lags)))
 
-        size = F.count("*")
-        ends = [(F.sum(name) * F.pow(decay, size)).alias(name) for name, (_, decay) in sums.items()]
-        summary = self._per_slice(scaled, [size.alias("_size"), *ends]).withColumn(
-            "_reached", F.sum("_size").over(self._across().rowsBetween(_START, 0))
-        )
         memory = math.ceil(_UNDERFLOW_EXPONENT / -math.log(max(d for _, d in sums.values())))
         recent = Window.partitionBy(*self.keys).orderBy("_reached").rangeBetween(-memory, 0)
+        ends = [(F.col(name) * F.pow(decay, step)).alias(name) for name, (_, decay) in sums.items()]
         summary = summary.withColumn(
-            "_recent", F.collect_list(F.struct("_reached", *sums)).over(recent)
+            "_recent", F.collect_list(F.struct("_reached", *ends)).over(recent)
         )
 
         def closing(name: str, decay: float) -> Column:
@@ -175,17 +183,61 @@ class Series:
 
         closings = F.struct(*[closing(name, decay) for name, (_, decay) in sums.items()])
         carried = summary.select(
-            *self._slice_key, F.lag(closings).over(self._across()).alias("_carried")
+            *self._slice_key,
+            F.lag(closings).over(self._across()).alias("_carried"),
+            F.struct((F.col("_reached") - step).alias("_rows"), *previous).alias("_before"),
         )
 
-        local = scaled.withColumns({name: F.sum(name).over(so_far) for name in sums})
+        before = F.col("_before")
+        known = {name: F.when(step == 1, before[name]).otherwise(F.col(name)) for name in previous}
+        so_far = self._within().rowsBetween(_START, 0)
         whole = {
-            name: (F.coalesce(F.col("_carried")[name], F.lit(0.0)) + F.col(name))
-            * F.pow(decay, "_step")
-            for name, (_, decay) in sums.items()
+            name: (F.coalesce(F.col("_carried")[name], F.lit(0.0)) + F.sum(term).over(so_far))
+            * F.pow(sums[name][1], step)
+            for name, term in scaled.items()
         }
         joined = local.join(carried, self._slice_key, "left")
-        return replace(self, sliced=joined.withColumns(whole).drop("_carried", "_step"))
+        placed = joined.withColumns({"position": before["_rows"] + step, **known})
+        return replace(self, sliced=placed.withColumns(whole).drop("_carried", "_before", "_step"))
+
+    def _decay_summary(
+        self,
+        local: DataFrame,
+        scaled: Mapping[str, Column],
+        previous: Mapping[str, str],
+        inputs: Sequence[str],
+        leading: int,
+    ) -> DataFrame:
+        """Per slice: its size `_step`, the rows `_reached`, the values before it, and its sums.
+
+        The terms of a slice's `leading` rows may depend on what lies before the slice, so those
+        rows go into the summary one by one. The others are added up first.
+        """
+        step, sources = F.col("_step"), dict.fromkeys([*inputs, *previous.values()])
+        parts = (
+            local.withColumn("position", step)
+            .groupBy(*self._slice_key, F.least(step, F.lit(leading + 1)).alias("_part"))
+            .agg(
+                F.count("*").alias("_rows"),
+                F.max(step).alias("_step"),
+                *[F.max_by(name, step).alias(name) for name in sources],
+                *[F.sum(term).alias(name) for name, term in scaled.items()],
+            )
+        )
+        in_order = Window.partitionBy(*self.keys).orderBy(SLICE, "_part")
+        lags = {name: F.lag(source).over(in_order) for name, source in previous.items()}
+        parts = parts.withColumns({"position": F.sum("_rows").over(in_order), **lags})
+        if leading:
+            alone = F.col("_part") <= leading
+            exact = {name: F.when(alone, t).otherwise(F.col(name)) for name, t in scaled.items()}
+            parts = parts.withColumns(exact)
+        totals = [
+            F.max(step).alias("_step"),
+            F.max("position").alias("_reached"),
+            *[F.min_by(name, step).alias(name) for name in previous],
+            *[F.sum(name).alias(name) for name in scaled],
+        ]
+        return self._per_slice(parts, totals)
 
     def _neighbour(self, columns: Mapping[str, str], shift, edge) -> "Series":
         values = F.struct(*[F.col(source).alias(name) for name, source in columns.items()])

@@ -79,7 +79,7 @@ def test_neighbours_keep_their_nulls(series, rows):
 
 
 def test_decayed_sums(series, rows):
-    result = series.decayed(smooth=(F.coalesce("value", F.lit(0.0)), 0.9)).rows
+    result = series.decayed({"smooth": (F.coalesce("value", F.lit(0.0)), 0.9)}).rows
     wanted = [
         (row[2], smooth)
         for group in by_key(rows)
