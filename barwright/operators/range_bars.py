@@ -5,11 +5,15 @@ first trade. The work still splits, because a slice of trades can meet an unfini
 a few ways: that bar can end only at a trade that sets a new high or low for the slice.
 
 1. Every slice lists those trades and, for each, how the rest of the slice then plays out.
-2. Each symbol steps through these short lists to find the bar that is open as each slice begins.
-3. Every slice cuts its trades into bars from that one on, and bars that span slices are merged.
+2. The lists of consecutive slices are composed into one such list for a whole stretch.
+3. Each symbol steps through its stretches, and each stretch through its slices, to find the bar
+   that is open as each slice begins.
+4. Every slice cuts its trades into bars from that one on, and bars that span slices are merged.
 """
 
-from collections import deque
+from collections.abc import Iterator
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +23,10 @@ from pyspark.sql import functions as F
 from barwright.functions import clock
 from barwright.operators.series import SLICE, Series
 from barwright.operators.validation import priced
+from barwright.session import materialize
 
 _SLICE_MS = 30 * clock.MINUTE
+_SLICES_PER_STRETCH = 512
 _EMPTY_BAR = (-np.inf, np.inf)
 
 _OUTCOMES = (
@@ -34,6 +40,43 @@ _PIECES = (
 )
 
 
+class _Outcomes(NamedTuple):
+    """The ways in which a run of trades can end an open bar, in the order in which they come.
+
+    At each, the run has reached `high` and `low`. If the bar ends there, `later_bars` more close
+    in the run, and it leaves a bar open between `left_high` and `left_low`.
+    """
+
+    high: np.ndarray
+    low: np.ndarray
+    later_bars: np.ndarray
+    left_high: np.ndarray
+    left_low: np.ndarray
+
+    def meet(self, high: np.ndarray, low: np.ndarray, factor: float) -> tuple[np.ndarray, ...]:
+        """For each open bar: how many bars close in the run, and the high and low left open."""
+        # The run's range only widens, so bisection finds the first outcome that ends each bar.
+        at, size = np.zeros(np.shape(high), int), len(self.high)
+        for power in reversed(range(size.bit_length())):
+            tried = np.minimum(at + (1 << power), size)
+            widest = np.maximum(high, self.high[tried - 1]), np.minimum(low, self.low[tried - 1])
+            at = np.where(widest[0] > widest[1] * factor, at, tried)
+        ending, at = at < size, np.minimum(at, size - 1)
+        return (
+            np.where(ending, 1 + self.later_bars[at], 0),
+            np.where(ending, self.left_high[at], np.maximum(high, self.high[-1])),
+            np.where(ending, self.left_low[at], np.minimum(low, self.low[-1])),
+        )
+
+    def then(self, later: "_Outcomes", factor: float) -> "_Outcomes":
+        """The outcomes of this run followed by `later`."""
+        closed, *left = later.meet(self.left_high, self.left_low, factor)
+        own = (self.high, self.low, self.later_bars + closed, *left)
+        reach = (np.maximum(later.high, self.high[-1]), np.minimum(later.low, self.low[-1]))
+        both = _Outcomes(*map(np.concatenate, zip(own, (*reach, *later[2:]))))
+        return _Outcomes(*(column[_endings(both.high, both.low, factor)] for column in both))
+
+
 def range_bars(trades: DataFrame, factor: float = 1.002) -> DataFrame:
     """Bars that take trades until their high exceeds their low times `factor`.
 
@@ -45,11 +88,17 @@ def range_bars(trades: DataFrame, factor: float = 1.002) -> DataFrame:
     series = Series.balanced(rows, ["symbol"], ["ts", "seq"], by=clock.whole_units("ts", _SLICE_MS))
     sliced = series.sliced.withColumn(SLICE, F.col(SLICE).cast("long"))
 
-    openings = (
-        sliced.groupBy("symbol", SLICE)
-        .applyInArrow(lambda part: _list_outcomes(part, factor), _OUTCOMES)
+    slices = sliced.groupBy("symbol", SLICE)
+    outcomes = slices.applyInArrow(lambda part: _list_outcomes(part, factor), _OUTCOMES)
+    stretch = clock.whole_units(SLICE, _SLICES_PER_STRETCH).alias("stretch")
+    stretches = materialize(outcomes.select("*", stretch)).groupBy("symbol", "stretch")
+    stretch_openings = (
+        stretches.applyInArrow(lambda parts: _compose(parts, factor), _OUTCOMES)
         .groupBy("symbol")
-        .applyInArrow(lambda outcomes: _find_openings(outcomes, factor), _OPENINGS)
+        .applyInArrow(lambda parts: _find_openings(parts, (1, *_EMPTY_BAR), factor), _OPENINGS)
+    )
+    openings = stretches.cogroup(stretch_openings.groupBy("symbol", SLICE)).applyInArrow(
+        lambda parts, opening: _find_openings(parts, _open_bar(opening), factor), _OPENINGS
     )
     pieces = (
         sliced.groupBy("symbol", SLICE)
@@ -73,80 +122,95 @@ def _in_order(part: pa.Table) -> pa.Table:
     return part.sort_by([("ts", "ascending"), ("seq", "ascending")])
 
 
-def _play_out(prices: list[float], factor: float) -> tuple[list[int], list[int]]:
-    """For a bar starting at each trade: how many bars close, and where the open one starts."""
-    size = len(prices)
-    closed, open_from = [0] * (size + 1), list(range(size + 1))
-    # Going backwards, the queues hold the candidates for the extremes of prices[start:end].
-    highs, lows, end = deque(), deque(), size
-    for start in range(size - 1, -1, -1):
-        price = prices[start]
-        while highs and prices[highs[0]] <= price:
-            highs.popleft()
-        while lows and prices[lows[0]] >= price:
-            lows.popleft()
-        highs.appendleft(start)
-        lows.appendleft(start)
-        while prices[highs[-1]] > prices[lows[-1]] * factor:
-            end = (highs if highs[-1] > lows[-1] else lows).pop()
-        if end < size:
-            closed[start], open_from[start] = closed[end + 1] + 1, open_from[end + 1]
-    return closed, open_from
+def _open_bar(opening: pa.Table) -> tuple[int, float, float]:
+    return tuple(opening[name][0].as_py() for name in ("bar_no", "high", "low"))
+
+
+def _endings(high: np.ndarray, low: np.ndarray, factor: float) -> np.ndarray:
+    """Where a running `high` and `low` widen, up to the first that is too wide on its own."""
+    extends = np.r_[True, (high[1:] > high[:-1]) | (low[1:] < low[:-1])]
+    return np.flatnonzero(extends & np.r_[True, high[:-1] <= low[:-1] * factor])
+
+
+def _first_above(values: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """For each place, the first later one whose value is over its limit, else their number.
+
+    All places search a tree of maxima together: up until a subtree has such a value, then down.
+    """
+    size, limits = len(values), np.minimum(limits, np.finfo(float).max)
+    levels = [np.pad(values, (0, 2 ** size.bit_length() - size), constant_values=np.inf)]
+    while len(levels[-1]) > 1:
+        levels.append(np.maximum(levels[-1][::2], levels[-1][1::2]))
+    node, climbers = np.arange(1, size + 1), [np.arange(size)]
+    for level in levels[:-1]:
+        rising = climbers[-1][level[node[climbers[-1]]] <= limits[climbers[-1]]]
+        node[rising] = (node[rising] + 1) // 2
+        climbers.append(rising)
+    for level, falling in zip(levels[-2::-1], climbers[:0:-1]):
+        node[falling] = 2 * node[falling] + (level[2 * node[falling]] <= limits[falling])
+    return node
+
+
+def _bar_ends(prices: np.ndarray, factor: float) -> np.ndarray:
+    """For a bar starting at each trade, the trade that ends it, else their number."""
+    rises, falls = _first_above(prices, prices * factor), _first_above(-prices * factor, -prices)
+    return np.minimum.accumulate(np.minimum(rises, falls)[::-1])[::-1]
 
 
 def _list_outcomes(part: pa.Table, factor: float) -> pa.Table:
     prices = _in_order(part)["price"].to_numpy()
     high, low = np.maximum.accumulate(prices), np.minimum.accumulate(prices)
-    extends = np.r_[True, (high[1:] > high[:-1]) | (low[1:] < low[:-1])]
-    still_open = np.r_[True, high[:-1] <= low[:-1] * factor]
-    endings = np.flatnonzero(extends & still_open)
+    endings, ends = _endings(high, low, factor), np.r_[_bar_ends(prices, factor), len(prices)]
 
-    closed, open_from = _play_out(prices.tolist(), factor)
-    left = [open_from[ending + 1] for ending in endings]
-    backwards = prices[::-1]
-    return pa.table(
-        {
-            "symbol": part["symbol"][:1],
-            SLICE: part[SLICE][:1],
-            "high": [high[endings]],
-            "low": [low[endings]],
-            "later_bars": [[closed[ending + 1] for ending in endings]],
-            "left_high": [np.r_[np.maximum.accumulate(backwards)[::-1], _EMPTY_BAR[0]][left]],
-            "left_low": [np.r_[np.minimum.accumulate(backwards)[::-1], _EMPTY_BAR[1]][left]],
-        }
-    )
+    # By pointer jumping: from each start, how many bars close and where the open one begins.
+    closed = (ends < len(prices)).astype(np.int64)
+    open_from = np.where(closed, ends + 1, np.arange(len(ends)))
+    while closed[open_from[endings + 1]].any():
+        closed, open_from = closed + closed[open_from], open_from[open_from]
+
+    left, backwards = open_from[endings + 1], prices[::-1]
+    left_high = np.r_[np.maximum.accumulate(backwards)[::-1], _EMPTY_BAR[0]][left]
+    left_low = np.r_[np.minimum.accumulate(backwards)[::-1], _EMPTY_BAR[1]][left]
+    outcomes = _Outcomes(high[endings], low[endings], closed[endings + 1], left_high, left_low)
+    return _as_row(part["symbol"], part[SLICE], outcomes)
+
+
+def _as_row(symbol: pa.ChunkedArray, number: pa.ChunkedArray, outcomes: _Outcomes) -> pa.Table:
+    lists = {name: [column] for name, column in outcomes._asdict().items()}
+    return pa.table({"symbol": symbol[:1], SLICE: number[:1], **lists})
+
+
+def _each_outcomes(parts: pa.Table) -> Iterator[_Outcomes]:
+    for lists in zip(*(parts[name] for name in _Outcomes._fields)):
+        yield _Outcomes(*(one.values.to_numpy() for one in lists))
+
+
+def _compose(parts: pa.Table, factor: float) -> pa.Table:
+    whole = reduce(lambda a, b: a.then(b, factor), _each_outcomes(parts.sort_by(SLICE)))
+    return _as_row(parts["symbol"], parts["stretch"], whole)
 
 
-def _find_openings(outcomes: pa.Table, factor: float) -> pa.Table:
-    outcomes = outcomes.sort_by(SLICE)
-    lists = outcomes.select(["high", "low", "later_bars", "left_high", "left_low"]).to_pydict()
-    bar_no, (high, low) = 1, _EMPTY_BAR
-    openings = []
-    for endings in zip(*lists.values()):
-        openings.append((bar_no, high, low))
-        for slice_high, slice_low, later_bars, left_high, left_low in zip(*endings):
-            high, low = max(high, slice_high), min(low, slice_low)
-            if high > low * factor:
-                bar_no, high, low = bar_no + 1 + later_bars, left_high, left_low
-                break
+def _find_openings(parts: pa.Table, open_bar: tuple[int, float, float], factor: float) -> pa.Table:
+    parts, openings = parts.sort_by(SLICE), []
+    for outcomes in _each_outcomes(parts):
+        openings.append(open_bar)
+        closed, high, low = outcomes.meet(*open_bar[1:], factor)
+        open_bar = (open_bar[0] + int(closed), float(high), float(low))
     columns = dict(zip(("bar_no", "high", "low"), map(list, zip(*openings))))
-    return pa.table({"symbol": outcomes["symbol"], SLICE: outcomes[SLICE], **columns})
+    return pa.table({"symbol": parts["symbol"], SLICE: parts[SLICE], **columns})
 
 
 def _cut_pieces(part: pa.Table, opening: pa.Table, factor: float) -> pa.Table:
     """The slice's share of each bar that it touches."""
     part = _in_order(part)
     times, prices, quantities = (part[name].to_numpy() for name in ("ts", "price", "qty"))
-    bar_no, high, low = (opening[name][0].as_py() for name in ("bar_no", "high", "low"))
-    starts = [0]
-    for following, price in enumerate(prices[:-1].tolist(), 1):
-        if price > high:
-            high = price
-        if price < low:
-            low = price
-        if high > low * factor:
-            starts.append(following)
-            high, low = _EMPTY_BAR
+    bar_no, high, low = _open_bar(opening)
+    highs, lows = np.maximum.accumulate(prices), np.minimum.accumulate(prices)
+    too_wide = np.maximum(highs, high) > np.minimum(lows, low) * factor
+    starts, start, bar_ends = [0], np.r_[too_wide, True].argmax() + 1, _bar_ends(prices, factor)
+    while start < len(prices):
+        starts.append(start)
+        start = bar_ends[start] + 1
     ends = np.array([*starts[1:], len(prices)])
     return pa.table(
         {

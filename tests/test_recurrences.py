@@ -8,10 +8,11 @@ import pandas as pd
 import pytest
 
 from barwright.operators import indicators
+from barwright.operators import range_bars as range_bars_module
 from barwright.operators.range_bars import range_bars
 from barwright.plans import inputs_sql, signals, trades
 from barwright.schemas import TRADE, TRADE_BAR
-from tests.support import T0, assert_same_rows, frame, lookup, minute, to_pandas
+from tests.support import T0, assert_same_rows, frame, lookup, minute, physical_plan, to_pandas
 
 
 def histories(data_dir: str, bars: str):
@@ -76,6 +77,12 @@ def test_state_is_carried_over_many_slices(spark):
     assert_close(found, with_macd(plain, 2, 400, 5), slack=1e-12)
 
 
+@pytest.mark.parametrize("query", [signals.ema_macd, signals.smoothed_rsi_atr])
+def test_smoothing_takes_one_summary_of_the_slices(spark, sample_dir, query):
+    plan = physical_plan(query(spark, sample_dir))
+    assert plan.count("FileScan") == 2 and plan.count("Join") == 1
+
+
 def plain_range_bars(rows: pd.DataFrame, factor: float) -> Iterator[tuple]:
     for symbol, group in rows.sort_values(["ts", "seq"]).groupby("symbol"):
         bars = [[]]
@@ -95,7 +102,10 @@ def test_range_bars(spark, data_dir):
 
 
 @pytest.mark.parametrize("factor", [1.0, 1.01, 1.2])
-def test_range_bars_that_span_slices_and_depend_on_the_first_trade(spark, small_slices, factor):
+def test_range_bars_that_span_slices_and_depend_on_the_first_trade(
+    spark, small_slices, monkeypatch, factor
+):
+    monkeypatch.setattr(range_bars_module, "_SLICES_PER_STRETCH", 4)
     chance = random.Random(0)
     paths = {
         "WALK": 100 * np.exp(np.cumsum([chance.choice([-0.004, 0, 0.004]) for _ in range(500)])),
