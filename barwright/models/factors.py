@@ -1,165 +1,207 @@
 """The main common factors of all symbols' returns.
 
 With X the matrix of scaled returns, minutes by symbols, the factors are the leading eigenvectors
-of X'X. Neither matrix is ever in one place: a block Krylov iteration asks Spark for products
-X'(XV) with a thin block V, each of which is one pass over the returns.
+of X'X. A block Krylov iteration finds them. X is a table of tiles, and the basis a table with
+one block of rows for each bucket of symbols. Only the basis' small Gram matrix is collected, so
+neither the number of symbols nor the length of the history has a limit.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barwright.functions.clock import MINUTES_PER_DAY
 from barwright.operators.history import day_of_minute
 from barwright.operators.summaries import SymbolSummary
-from barwright.session import materialize
+from barwright.session import cached, materialize
 
-# V is broadcast and has a row per symbol. With more symbols than this the iteration runs on XX'
-# instead, which has the same eigenvalues and a row per minute.
-MAX_DIMENSION = 250_000
+BUCKET_SYMBOLS = 256
+BLOCK_WIDTH = 128
 
-_BLOCK_CELLS = 2**20
-_DENSE_CELLS = 2**22
-_CHUNK_LINES = 512
-_STRIPES = 16
+# The basis is cut back to so many blocks, those of its best vectors, before it grows by one.
+_KEPT_BLOCKS = 3
+_STRIPES = 32
 _TOLERANCE = 1e-6
 _MAX_PASSES = 200
+_TILE = ["bucket", "day"]
 
 
 def return_factors(
-    returns: DataFrame, factors: int = 3, min_returns: int = 60, max_dimension: int = MAX_DIMENSION
+    returns: DataFrame,
+    factors: int = 3,
+    min_returns: int = 60,
+    bucket_symbols: int = BUCKET_SYMBOLS,
+    block_width: int = BLOCK_WIDTH,
 ) -> DataFrame:
     """Each symbol's loading on the leading factors of its `minute_returns`.
 
     Every symbol's returns are scaled to unit length, without centring. A factor's loadings
-    are a unit vector whose largest entry is positive.
+    are a unit vector whose largest entry is positive. `bucket_symbols` and `block_width` size
+    the work of a task and of a pass.
     """
-    spark = returns.sparkSession
     returns = materialize(returns.select("symbol", "minute", "log_return"))
-    norms = SymbolSummary(
+    norms = materialize(
         returns.groupBy("symbol")
         .agg(F.count("*").alias("size"), F.sqrt(F.sum(F.col("log_return") ** 2)).alias("norm"))
         .where((F.col("size") >= min_returns) & (F.col("norm") > 0))
     )
-    cells = norms.add_to(returns, day_of_minute()).select(
-        "symbol", "minute", (F.col("log_return") / F.col("norm")).alias("value")
+    symbols = norms.count()
+    bucket = F.pmod(F.xxhash64("symbol"), F.lit(math.ceil(symbols / bucket_symbols) or 1))
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy("symbol")) - 1
+    placed = SymbolSummary(norms.withColumn("bucket", bucket).withColumn("place", place))
+    cell = F.struct(
+        F.pmod("minute", F.lit(MINUTES_PER_DAY)).cast("int").alias("minute"),
+        "place",
+        (F.col("log_return") / F.col("norm")).alias("value"),
     )
-    symbols = norms.rows.count()
-    schema = "symbol string, factor int, weight double"
-    if symbols == 0:
-        values, weights = [0.0], spark.createDataFrame([], schema)
-    elif symbols <= max_dimension:
-        names, lines = _index_by(cells, norms.rows.select("symbol"), "minute", max_dimension)
-        values, vectors = _eigenpairs(lambda v: _gram_product(lines, v), symbols, factors)
-        weights = spark.createDataFrame(_long_form(names, vectors), schema)
-    else:
-        covered = cells.select("minute").distinct()
-        minutes, lines = _index_by(cells, covered, "symbol", max_dimension)
-        values, vectors = _eigenpairs(lambda v: _gram_product(lines, v), len(minutes), factors)
-
-        def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for chunk, used, dense in _dense_chunks(batches, len(vectors)):
-                yield _long_form(chunk["symbol"].to_numpy(), dense @ vectors[used])
-
-        weights = materialize(lines.mapInPandas(project, schema))
-
-    weight = F.col("weight")
+    cells = placed.add_to(returns, day_of_minute()).groupBy("bucket", day_of_minute().alias("day"))
+    sizes = placed.rows.groupBy("bucket").agg(F.count("*").alias("height"))
+    with cached(cells.agg(F.collect_list(cell).alias("cells"))) as tiles:
+        values, vectors = _eigenpairs(tiles, sizes, min(factors, symbols), block_width)
+
+    weights = placed.rows.join(vectors, "bucket").select(
+        "symbol", F.posexplode(F.col("rows")[F.col("place")]).alias("index", "weight")
+    )
+    weight, index = F.col("weight"), F.col("index")
     unit = F.sqrt(F.sum(weight * weight)) * F.signum(F.max_by(weight, F.abs(weight)))
-    eigenvalue = F.element_at(F.lit([float(value) for value in values]), F.col("factor"))
-    return weights.join(weights.groupBy("factor").agg(unit.alias("unit")), "factor").select(
+    units = F.broadcast(weights.groupBy("index").agg(unit.alias("unit")))
+    eigenvalue = F.lit([*map(float, values), 0.0])[index]
+    return weights.join(units, "index").select(
         "symbol",
-        "factor",
+        (index + 1).alias("factor"),
         F.try_divide(weight, F.col("unit")).alias("loading"),
         eigenvalue.alias("eigenvalue"),
         (eigenvalue / max(symbols, 1)).alias("explained_share"),
     )
 
 
-def _long_form(symbols: np.ndarray, weights: np.ndarray) -> pd.DataFrame:
-    count = weights.shape[1]
-    return pd.DataFrame(
-        {
-            "symbol": np.repeat(symbols, count),
-            "factor": np.tile(np.arange(1, count + 1, dtype=np.int32), len(symbols)),
-            "weight": weights.ravel(),
-        }
-    )
-
-
-def _index_by(
-    cells: DataFrame, labels: DataFrame, line: str, limit: int
+def _eigenpairs(
+    tiles: DataFrame, sizes: DataFrame, wanted: int, block_width: int
 ) -> tuple[np.ndarray, DataFrame]:
-    """Number the `labels`, and gather the cells of each `line` into a sparse vector over them."""
-    (name,) = labels.columns
-    found = labels.limit(limit + 1).toArrow().sort_by(name).to_pandas()
-    if len(found) > limit:
-        raise ValueError(f"over {limit} symbols and as many minutes: choose a shorter period")
-    places = cells.sparkSession.createDataFrame(found.assign(place=np.arange(len(found))))
-    cell = F.struct(F.col("place").cast("int").alias("place"), "value")
-    lines = cells.join(F.broadcast(places), name).groupBy(line).agg(F.collect_list(cell).alias("c"))
-    sparse = lines.select(line, F.col("c.place").alias("places"), F.col("c.value").alias("values"))
-    return found[name].to_numpy(), materialize(sparse)
-
-
-def _dense_chunks(
-    batches: Iterator[pd.DataFrame], width: int
-) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
-    """Runs of lines of like length, the places that they use, and their values in those."""
-    height = max(1, min(_CHUNK_LINES, _DENSE_CELLS // width))
-    for batch in batches:
-        batch = batch.sort_values("places", key=lambda places: places.map(len))
-        for start in range(0, len(batch), height):
-            chunk = batch.iloc[start : start + height]
-            used, columns = np.unique(np.concatenate(chunk["places"].values), return_inverse=True)
-            rows = np.repeat(np.arange(len(chunk)), chunk["places"].map(len))
-            dense = np.zeros((len(chunk), len(used)))
-            dense[rows, columns] = np.concatenate(chunk["values"].values)
-            yield chunk, used, dense
-
-
-def _gram_product(lines: DataFrame, block: np.ndarray) -> np.ndarray:
-    """The sum of x(x'V) over all lines x. Tasks' results are added up in parallel stripes."""
-    shared = lines.sparkSession.sparkContext.broadcast(block)
-    schema = "stripe long, cells binary"
-
-    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vectors = shared.value
-        total = np.zeros(vectors.shape)
-        for _, used, dense in _dense_chunks(batches, len(vectors)):
-            total[used] += dense.T @ (dense @ vectors[used])
-        stripes = [stripe.tobytes() for stripe in np.array_split(total.ravel(), _STRIPES)]
-        yield pd.DataFrame({"stripe": range(_STRIPES), "cells": stripes})
-
-    def add(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = sum(np.frombuffer(cells) for batch in batches for cells in batch["cells"])
-        yield pd.DataFrame({"stripe": [key[0]], "cells": [total.tobytes()]})
-
-    try:
-        sums = lines.mapInPandas(multiply, schema).groupBy("stripe").applyInPandas(add, schema)
-        stripes = [np.frombuffer(cells) for _, cells in sorted(sums.collect())]
-    finally:
-        shared.destroy()
-    return np.concatenate(stripes).reshape(block.shape)
+    """The leading eigenvalues of X'X, and per bucket the `rows` of their eigenvectors.
 
+    A bucket's `matrix` is its rows of [B, X'XB] for the basis B. Everything that the iteration
+    derives from the basis is a small `mix` of those columns.
+    """
+    if not wanted:
+        return np.empty(0), sizes.select("bucket", F.lit([[0.0]]).alias("rows"))
+    width, kept = max(block_width, 2 * wanted + 2), 0
 
-def _eigenpairs(
-    product: Callable[[np.ndarray], np.ndarray], size: int, wanted: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Leading eigenvalues and eigenvectors of a symmetric matrix known only by its `product`."""
-    width = min(size, max(2 * wanted + 2, min(_BLOCK_CELLS // size, 256)))
-    basis = np.linalg.qr(np.random.default_rng(0).standard_normal((size, width)))[0]
-    image = product(basis)
+    def random_block(row: dict) -> dict:
+        chance = np.random.default_rng(row["bucket"])
+        return row | {"matrix": chance.standard_normal((row["height"], width)).tobytes()}
+
+    basis, mix = _each_row(sizes.withColumn("matrix", F.lit(b"")), random_block), np.eye(width)
     for _ in range(_MAX_PASSES):
-        values, rotation = np.linalg.eigh(basis.T @ image)
-        leading = np.argsort(-values)[: 6 * width]
-        values, rotation = values[leading], rotation[:, leading]
-        basis, image = basis @ rotation, image @ rotation
-        residual = image[:, :width] - basis[:, :width] * values[:width]
-        allowed = np.maximum(_TOLERANCE * values[:wanted], 1e-12 * values[0])
-        if np.all(np.linalg.norm(residual[:, :wanted], axis=0) <= allowed):
-            return np.maximum(values[:wanted], 0), basis[:, :wanted]
-        directions = np.linalg.qr(np.hstack([basis, residual]))[0][:, basis.shape[1] :]
-        basis, image = np.hstack([basis, directions]), np.hstack([image, product(directions)])
+        basis = materialize(_extended(tiles, basis, mix, kept))
+        gram = _gram(basis)
+        size = len(gram) // 2
+        orthonormal = _whitening(gram[:size, :size])
+        values, rotation = np.linalg.eigh(orthonormal.T @ gram[:size, size:] @ orthonormal)
+        best = np.argsort(-values)[: _KEPT_BLOCKS * width]
+        values, ritz, kept = values[best], orthonormal @ rotation[:, best], len(best)
+        vectors, images = np.vstack([ritz, 0 * ritz]), np.vstack([0 * ritz, ritz])
+        residuals = (images - vectors * values)[:, :width]
+        overlaps = residuals.T @ gram @ residuals
+        # Rounding in the Gram matrix hides residuals far below the largest eigenvalue.
+        allowed = np.maximum(_TOLERANCE * values[:wanted], 2e-7 * values[0])
+        if np.all(overlaps.diagonal()[:wanted] <= allowed**2):
+            return np.maximum(values[:wanted], 0), _as_rows(basis, vectors[:, :wanted])
+        directions = residuals @ _whitening(overlaps, (4e-8 * values[0]) ** 2)
+        mix = np.hstack([vectors, images, directions])
     raise ArithmeticError(f"the factors did not converge in {_MAX_PASSES} passes")
+
+
+def _whitening(gram: np.ndarray, least: float = 0.0) -> np.ndarray:
+    """The mix that makes columns with this Gram matrix orthonormal, less the dependent ones."""
+    values, vectors = np.linalg.eigh(gram)
+    independent = values > max(1e-10 * values[-1], least)
+    return vectors[:, independent] / np.sqrt(values[independent])
+
+
+def _extended(tiles: DataFrame, basis: DataFrame, mix: np.ndarray, kept: int) -> DataFrame:
+    """The next [B, X'XB]. `mix` gives `kept` vectors, their images, and then new directions."""
+    width = mix.shape[1] - 2 * kept
+
+    def directions(row: dict) -> dict:
+        return row | {"matrix": (_matrix(row) @ mix[:, 2 * kept :]).tobytes()}
+
+    def assemble(row: dict) -> dict:
+        vectors, images, new = np.split(_matrix(row) @ mix, [kept, 2 * kept], axis=1)
+        image = np.frombuffer(row["image"]).reshape(-1, width)
+        return row | {"matrix": np.hstack([vectors, new, images, image]).tobytes(), "image": b""}
+
+    keys = tiles.select(*_TILE)
+    days = keys.withColumn("height", F.lit(MINUTES_PER_DAY))
+    by_day = _product(tiles, days, _each_row(basis, directions), "day", width)
+    image = _product(tiles, keys.join(basis.drop("matrix"), "bucket"), by_day, "bucket", width)
+    joined = basis.join(image.withColumnRenamed("matrix", "image"), "bucket")
+    return _each_row(joined, assemble).drop("image")
+
+
+def _product(
+    tiles: DataFrame, keys: DataFrame, blocks: DataFrame, wanted: str, width: int
+) -> DataFrame:
+    """X times `blocks` per bucket, if blocks per `day` are wanted; else X' times those per day.
+
+    Each block is copied to the `keys` of its tiles, which also tell the `height` of a product.
+    The cached tiles themselves never move.
+    """
+    given, *axes = ("bucket", "minute", "place") if wanted == "day" else ("day", "place", "minute")
+    pairs = tiles.join(keys.join(blocks.select(given, "matrix"), given), _TILE)
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, height, cells, matrix in zip(*batch.columns):
+                block = np.frombuffer(matrix.as_buffer()).reshape(-1, width)
+                rows, columns, values = (cells.values.field(n).to_numpy() for n in (*axes, "value"))
+                tile = np.zeros((height.as_py(), len(block)))
+                tile[rows, columns] = values
+                yield pa.record_batch({wanted: [key], "matrix": [(tile @ block).tobytes()]})
+
+    parts = pairs.select(wanted, "height", "cells", "matrix")
+    return _summed(parts.mapInArrow(multiply, f"{wanted} long, matrix binary"), wanted)
+
+
+def _summed(parts: DataFrame, key: str) -> DataFrame:
+    """The sum of each key's matrices, of which a task holds only a batch at a time."""
+
+    def add(group: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(np.frombuffer(one.as_buffer()) for batch in batches for one in batch["matrix"])
+        yield pa.record_batch({key: list(group), "matrix": [total.tobytes()]})
+
+    return parts.groupBy(key).applyInArrow(add, f"{key} long, matrix binary")
+
+
+def _gram(basis: DataFrame) -> np.ndarray:
+    def own(row: dict) -> dict:
+        matrix = _matrix(row)
+        return row | {"bucket": row["bucket"] % _STRIPES, "matrix": (matrix.T @ matrix).tobytes()}
+
+    stripes = _summed(_each_row(basis, own), "bucket").select("matrix").collect()
+    total = sum(np.frombuffer(matrix) for (matrix,) in stripes)
+    return total.reshape(math.isqrt(len(total)), -1)
+
+
+def _as_rows(basis: DataFrame, mix: np.ndarray) -> DataFrame:
+    def listed(row: dict) -> dict:
+        return {"bucket": row["bucket"], "rows": (_matrix(row) @ mix).tolist()}
+
+    return materialize(_each_row(basis, listed, "bucket long, rows array<array<double>>"))
+
+
+def _matrix(row: dict) -> np.ndarray:
+    return np.frombuffer(row["matrix"]).reshape(row["height"], -1)
+
+
+def _each_row(blocks: DataFrame, change, schema: str | None = None) -> DataFrame:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in range(batch.num_rows):
+                yield pa.RecordBatch.from_pylist([change(*batch.slice(number, 1).to_pylist())])
+
+    return blocks.mapInArrow(apply, schema or blocks.schema)

@@ -1,8 +1,8 @@
 """Searching the history of all symbols for price shapes like each symbol's latest one.
 
-Shapes are filed under the nearest of a bounded number of pivots. A query first searches its own
-pivot's cell, and then every other cell that geometry cannot rule out. No candidate is left out
-on a guess, so the accuracy is a guarantee and not an average.
+Shapes are filed under the nearest of some k-means centres, whose number grows with the root of
+theirs. A query is compared, exactly, with the shapes of its nearest cells only, so the share of
+the history that it meets falls as the history grows.
 """
 
 import math
@@ -17,8 +17,13 @@ from barwright.operators.ranking import top_rows
 from barwright.operators.returns import closes
 from barwright.session import materialize
 
-_MIN_PIVOTS, _MAX_PIVOTS = 8, 1_024
-_CELL_SHAPES = 4_096
+PROBES = 12
+
+# The centres go to every task. They are fitted to a sample with so many shapes for each.
+_MAX_CELLS = 8_192
+_SAMPLE_PER_CELL = 24
+_LLOYD_STEPS = 6
+_START_QUANTILES = 200
 # The most shapes, and queries, that one task compares; larger cells are split by hash.
 _GROUP_ROWS = 16_384
 _QUERIES_AT_ONCE = 256
@@ -43,51 +48,65 @@ def price_shapes(trade_bars: DataFrame, length: int = 30) -> DataFrame:
     return periods.select("symbol", "start", shape.alias("shape"))
 
 
+class ShapeIndex:
+    """`price_shapes` filed in cells, and each symbol's latest shape as a query."""
+
+    def __init__(self, shapes: DataFrame):
+        shapes = materialize(shapes)
+        shares = [step / _START_QUANTILES for step in range(1, _START_QUANTILES + 1)]
+        total, self.symbols, starts = shapes.agg(
+            F.count("*"), F.approx_count_distinct("symbol"), F.percentile_approx("start", shares)
+        ).first()
+        self._starts = np.array(starts or [])
+        cells = min(math.isqrt(total) + 1, _MAX_CELLS)
+        drawn = shapes.orderBy(F.xxhash64("symbol", "start")).limit(cells * _SAMPLE_PER_CELL)
+        self.centres = centres = _centres(drawn.select("shape").toArrow()["shape"].to_numpy(), cells)
+
+        @F.pandas_udf("int")
+        def home_cell(shape: pd.Series) -> pd.Series:
+            return pd.Series(_nearest_centre(np.stack(shape), centres))
+
+        self.filed = materialize(shapes.withColumn("cell", home_cell("shape")))
+        latest = F.max_by(F.struct("start", "shape"), "start").alias("latest")
+        self.queries = shapes.groupBy("symbol").agg(latest).select("symbol", "latest.*")
+
+    def probing(self, queries: DataFrame, probes: float) -> DataFrame:
+        """Each query once for every `cell` to search.
+
+        Only earlier shapes are candidates. So a query that has a tenth of the history before it
+        searches ten times `probes` cells, and meets as many candidates as any other.
+        """
+        centres, starts = self.centres, self._starts
+
+        @F.pandas_udf("array<int>")
+        def nearest_cells(shape: pd.Series, start: pd.Series) -> pd.Series:
+            share = np.maximum(np.searchsorted(starts, start) / _START_QUANTILES, 1e-9)
+            counts = np.minimum(np.ceil(probes / share), len(centres)).astype(int)
+            distances = (_squared_distances(one[None], centres)[0] for one in shape)
+            return pd.Series([np.argsort(away)[:count] for away, count in zip(distances, counts)])
+
+        return queries.withColumn("cell", F.explode_outer(nearest_cells("shape", "start")))
+
+
 def similar_patterns(
-    shapes: DataFrame, top: int = 5, tolerance: float = 0.05, group_rows: int = _GROUP_ROWS
+    shapes: DataFrame, top: int = 5, probes: float = PROBES, group_rows: int = _GROUP_ROWS
 ) -> DataFrame:
-    """The `top` earlier `price_shapes` nearest to each symbol's latest, by Euclidean distance.
+    """The `top` earlier `price_shapes` found nearest to each symbol's latest, with true distances.
 
-    The match of each rank is at most `1 + tolerance` times as far as the true one of that rank;
-    with a tolerance of 0 the search is exact.
+    More `probes` find nearer ones, and infinitely many make the search exact. A query that finds
+    fewer than `top` in its cells searches all of them.
     """
-    shapes = materialize(shapes)
-    total, symbols = shapes.agg(F.count("*"), F.approx_count_distinct("symbol")).first()
-    wanted = min(max(total // _CELL_SHAPES, _MIN_PIVOTS), _MAX_PIVOTS)
-    drawn = shapes.orderBy(F.xxhash64("symbol", "start")).limit(wanted).select("shape").collect()
-    pivots = np.unique([row["shape"] for row in drawn], axis=0)
-
-    @F.pandas_udf("int")
-    def home_cell(shape: pd.Series) -> pd.Series:
-        return pd.Series(_squared_distances(np.stack(shape), pivots).argmin(axis=1))
-
-    @F.pandas_udf("array<int>")
-    def cells_in_reach(shape: pd.Series, home: pd.Series, radius: pd.Series) -> pd.Series:
-        # A shape in another cell is at least as far away as the wall between the two cells.
-        to_pivot, home = _squared_distances(np.stack(shape), pivots), home.to_numpy()
-        beyond_home = to_pivot - to_pivot[np.arange(len(home)), home, None]
-        apart = np.sqrt(_squared_distances(pivots, pivots))[home]
-        reach = radius.to_numpy()[:, None] / (1 + tolerance) + 1e-6
-        in_reach = beyond_home <= 2 * reach * (apart + 1e-6)
-        in_reach[np.arange(len(home)), home] = False
-        return pd.Series([np.flatnonzero(row) for row in in_reach])
-
-    filed = materialize(shapes.withColumn("cell", home_cell("shape")))
-    latest = F.max_by(F.struct("start", "shape", "cell"), "start").alias("latest")
-    queries = filed.groupBy("symbol").agg(latest).select("symbol", "latest.*")
-    query_parts = max(1, math.ceil(symbols / group_rows))
-
-    def search(probes: DataFrame) -> DataFrame:
-        return _search(probes, filed, top, group_rows, query_parts)
-
-    at_home = materialize(_best(search(queries.withColumn("radius", F.lit(math.inf))), top))
-    radii = at_home.where(F.col("rank") == top).select("symbol", F.col("distance").alias("radius"))
-    further = (
-        queries.join(radii, "symbol", "left")
-        .fillna({"radius": math.inf})
-        .withColumn("cell", F.explode(cells_in_reach("shape", "cell", "radius")))
-    )
-    return _best(at_home.drop("rank").unionByName(search(further)), top).select(
+    index = ShapeIndex(shapes)
+    query_parts = max(1, math.ceil(index.symbols / group_rows))
+
+    def search(queries: DataFrame, cells: float) -> DataFrame:
+        probing = index.probing(queries, cells)
+        return _best(_search(probing, index.filed, top, group_rows, query_parts), top)
+
+    found = materialize(search(index.queries, probes))
+    served = found.where(F.col("rank") == top).select("symbol")
+    rest = search(index.queries.join(served, "symbol", "left_anti"), math.inf)
+    return found.join(served, "symbol", "left_semi").unionByName(rest).select(
         "symbol",
         "rank",
         clock.from_minute("start").alias("query_start"),
@@ -107,11 +126,27 @@ def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.maximum(squares - 2 * left @ right.T, 0)
 
 
+def _nearest_centre(shapes: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    chunks = np.array_split(shapes, len(shapes) // _QUERIES_AT_ONCE + 1)
+    return np.concatenate([_squared_distances(chunk, centres).argmin(axis=1) for chunk in chunks])
+
+
+def _centres(sample: np.ndarray, cells: int) -> np.ndarray:
+    """Lloyd's steps from the first shapes of a sample that is in random order."""
+    if not len(sample):
+        return np.empty((0, 0))
+    shapes = np.stack(sample)
+    centres = np.unique(shapes[:cells], axis=0)
+    for _ in range(_LLOYD_STEPS):
+        centres = pd.DataFrame(shapes).groupby(_nearest_centre(shapes, centres)).mean().to_numpy()
+    return centres
+
+
 def _search(
     probes: DataFrame, filed: DataFrame, top: int, group_rows: int, query_parts: int
 ) -> DataFrame:
-    """Each probe's nearest earlier shapes within its radius, in every shard of its cell."""
-    # One row per pivot, hence the broadcast.
+    """Each probe's nearest earlier shapes, in every shard of its cell."""
+    # One row per centre, hence the broadcast.
     shards = F.broadcast(
         filed.groupBy("cell").agg(F.ceil(F.count("*") / group_rows).cast("int").alias("shards"))
     )
@@ -123,7 +158,6 @@ def _search(
         "symbol",
         "start",
         "shape",
-        "radius",
     )
     members = filed.join(shards, "cell").select(
         F.col("cell").alias("cell"),
@@ -142,16 +176,15 @@ def _nearest(queries: pd.DataFrame, members: pd.DataFrame, top: int) -> pd.DataF
     if queries.empty or members.empty:
         return pd.DataFrame()
     asked, offered = np.stack(queries["shape"]), np.stack(members["match_shape"])
-    starts, radii = queries["start"].to_numpy(), queries["radius"].to_numpy()
+    starts = queries["start"].to_numpy()
     offered_starts, keep = members["match_start"].to_numpy(), min(top, len(members))
     found_rows, found_columns = [], []
     for first in range(0, len(queries), _QUERIES_AT_ONCE):
         chunk = slice(first, first + _QUERIES_AT_ONCE)
         squares = _squared_distances(asked[chunk], offered)
         squares[offered_starts >= starts[chunk, None]] = np.inf
-        hopeful = np.flatnonzero(squares.min(axis=1) < radii[chunk] ** 2 + 1e-9)
-        columns = np.argpartition(squares[hopeful], keep - 1, axis=1)[:, :keep].ravel()
-        rows = np.repeat(hopeful, keep)
+        columns = np.argpartition(squares, keep - 1, axis=1)[:, :keep].ravel()
+        rows = np.repeat(np.arange(len(squares)), keep)
         earlier = np.isfinite(squares[rows, columns])
         found_rows.append(first + rows[earlier])
         found_columns.append(columns[earlier])

@@ -4,7 +4,9 @@ import random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from barwright.models import factors
 from barwright.operators import correlation, patterns
@@ -94,9 +96,9 @@ def test_return_factors(spark, data_dir):
     assert_factors(to_pandas(models.return_factors(spark, data_dir)), wide)
 
 
-def test_factors_by_iteration_on_a_thin_block(returns, wide, monkeypatch):
-    monkeypatch.setattr(factors, "_BLOCK_CELLS", 1)
-    assert_factors(to_pandas(factors.return_factors(returns)), wide)
+def test_factors_by_iteration_on_a_thin_block(returns, wide):
+    found = factors.return_factors(returns, bucket_symbols=9, block_width=1)
+    assert_factors(to_pandas(found), wide)
 
 
 def test_factors_of_two_identical_symbols(returns, wide):
@@ -108,9 +110,7 @@ def test_factors_when_symbols_outnumber_minutes(spark):
     wide = pd.DataFrame(np.random.default_rng(1).normal(size=(60, 90))).add_prefix("S")
     cells = [(symbol, at, float(value)) for (at, symbol), value in wide.stack().items()]
     returns = frame(spark, RETURN, cells)
-    assert_factors(to_pandas(factors.return_factors(returns, max_dimension=70)), wide)
-    with pytest.raises(ValueError, match="shorter period"):
-        factors.return_factors(returns, max_dimension=50)
+    assert_factors(to_pandas(factors.return_factors(returns, bucket_symbols=20, block_width=40)), wide)
 
 
 def assert_nearest(found: pd.DataFrame, shapes: pd.Series, tolerance: float) -> None:
@@ -142,6 +142,32 @@ def test_similar_price_patterns(spark, data_dir):
     assert_nearest(found, pd.Series(shapes), 0.05)
 
 
+def random_shapes(spark, symbols: int, periods: int):
+    """Standardised random walks. Symbols end at different times, some of them early."""
+    keys = [(f"S{n}", 30 * at) for n in range(symbols) for at in range(periods if n % 4 else n // 4 + 1)]
+    walks = np.random.default_rng(0).normal(size=(len(keys), 30)).cumsum(axis=1)
+    walks = (walks - walks.mean(axis=1, keepdims=True)) / walks.std(axis=1, keepdims=True)
+    rows = pd.DataFrame(keys, columns=["symbol", "start"]).assign(shape=list(walks))
+    return rows, spark.createDataFrame(pa.Table.from_pandas(rows))
+
+
+def test_a_query_meets_less_of_a_longer_history_and_still_finds_near_shapes(spark):
+    shares = []
+    for periods in (20, 1_000):
+        rows, shapes = random_shapes(spark, 80, periods)
+        index = patterns.ShapeIndex(shapes)
+        current = index.queries.where(F.col("start") == 30 * (periods - 1))
+        met = index.probing(current, patterns.PROBES).join(index.filed.select("cell"), "cell")
+        shares.append(met.count() / current.count() / len(rows))
+    assert shares[1] < 0.1 and shares[1] < shares[0] / 4
+
+    found, walks, ratios = to_pandas(patterns.similar_patterns(shapes)), np.stack(rows["shape"]), []
+    for query in rows.groupby("symbol").tail(1).itertuples():
+        true = np.sort(np.linalg.norm(walks[rows.start < query.start] - query.shape, axis=1))[:5]
+        ratios.extend(np.sort(found.distance[found.symbol == query.symbol]) / true)
+    assert len(ratios) == len(found) and np.mean(np.array(ratios) <= 1.1) >= 0.97
+
+
 def test_the_exact_search_with_crowded_cells(spark):
     chance = np.random.default_rng(0)
     keys = [(f"S{number}", 30 * at) for number in range(60) for at in range(number % 20 + 1)]
@@ -149,6 +175,6 @@ def test_the_exact_search_with_crowded_cells(spark):
     walks[::3] = walks[0]
     rows = [(*key, walk.tolist()) for key, walk in zip(keys, walks)]
     shapes = frame(spark, "symbol string, start long, shape array<double>", rows)
-    found = to_pandas(patterns.similar_patterns(shapes, tolerance=0, group_rows=40))
+    found = to_pandas(patterns.similar_patterns(shapes, probes=np.inf, group_rows=40))
     timed = [(symbol, pd.Timestamp(start, unit="m")) for symbol, start in keys]
     assert_nearest(found, pd.Series(dict(zip(timed, walks))), 0)
