@@ -1,11 +1,13 @@
 """GARCH(1,1) with variance targeting, fitted to every symbol by maximum likelihood.
 
-The likelihood needs a symbol's returns many times over, so a short history is fitted within one
-task. A long one is cut into segments whose likelihoods add up, and the same search then takes
-one Spark pass, over all such symbols together, for each of its steps.
+There is one search, and one likelihood: a sum over segments of the history, each of which starts
+from the exact variance that the segments before it leave. Only where the steps run differs.
+A history of a single segment takes them all within one task; for longer ones each step is a pass
+over all their segments together. The length of a segment therefore does not change a fit.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -22,9 +24,6 @@ from barwright.session import materialize
 MAX_PERSISTENCE = 0.999
 SEGMENT_RETURNS = 200_000
 
-# A segment starts this many returns early. Older ones weigh under 1e-17 in its variances.
-_LEAD_IN = 40_000
-
 # The search runs over log(1 - beta), and over the log-odds of alpha within the room beta leaves.
 _MEMORY_GRID, _MEMORY_STEP = np.linspace(np.log(1 - MAX_PERSISTENCE), 0, 24, retstep=True)
 _SHARE_GRID, _SHARE_STEP = np.linspace(-9, 9, 19, retstep=True)
@@ -36,6 +35,7 @@ _FLAT = 0.02
 
 _FIT = "symbol string, alpha double, beta double, kernel double, next_variance double"
 _SEARCH = "symbol string, climbers array<array<double>>, done boolean"
+_CARRY = "symbol string, segment long, climbers array<array<double>>, carries array<double>"
 
 
 class _Climber(NamedTuple):
@@ -79,31 +79,45 @@ def fit_garch(
 def _fit_whole(key: tuple, rows: pa.Table) -> pa.Table:
     squares, climbers = rows.sort_by("minute")["square"].to_numpy(), []
     while not _done(climbers):
-        climbers = _advance(climbers, _evaluate(climbers, squares))
+        climbers = _advance(climbers, _evaluate(climbers, squares, repeat(0.0)))
     return _report(key, climbers, squares)
 
 
 def _segments(squares: DataFrame, length: int) -> DataFrame:
-    """Each symbol's squares in runs of `length`, each preceded by `lead_in` earlier ones."""
-    index, segment = F.col("position") - 1, F.col("segment")
-    needed_by = F.sequence(whole_units(index, length), whole_units(index + _LEAD_IN, length))
-    return (
-        by_day(squares)
-        .numbered("position")
-        .rows.withColumn("segment", F.explode(needed_by))
-        .groupBy("symbol", "segment")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("position", "square")))["square"].alias("squares"),
-            F.count_if(index < segment * length).alias("lead_in"),
-        )
-        .where(F.size("squares") > F.col("lead_in"))
-    )
+    """Each symbol's squares in runs of `length`."""
+    in_order = F.sort_array(F.collect_list(F.struct("position", "square")))["square"]
+    segment = whole_units(F.col("position") - 1, length).alias("segment")
+    numbered = by_day(squares).numbered("position").rows
+    return numbered.groupBy("symbol", segment).agg(in_order.alias("squares"))
+
+
+def _carried(segments: DataFrame, searches: DataFrame) -> DataFrame:
+    """The segments with their `climbers`, and the `carries`: h at their start for each beta."""
+
+    @F.pandas_udf("array<double>")
+    def from_zero(climbers: pd.Series, squares: pd.Series) -> pd.Series:
+        def closings(stored: Sequence, own: np.ndarray) -> list[float]:
+            return [_excess(own, beta)[-1] for _, beta in _asked(_restore(stored))]
+
+        return pd.Series(map(closings, climbers, squares))
+
+    def chain(parts: pa.Table) -> pa.Table:
+        parts = parts.sort_by("segment")
+        betas = np.array([beta for _, beta in _asked(_restore(parts["climbers"][0].as_py()))])
+        carries = [np.zeros(len(betas))]
+        for size, closings in zip(parts["size"].to_pylist(), parts["closings"].to_pylist()):
+            carries.append(carries[-1] * betas**size + closings)
+        return parts.select(["symbol", "segment", "climbers"]).append_column("carries", [carries[:-1]])
+
+    measures = F.size("squares").alias("size"), from_zero("climbers", "squares").alias("closings")
+    parts = segments.join(searches, "symbol").select("symbol", "segment", "climbers", *measures)
+    return segments.join(parts.groupBy("symbol").applyInArrow(chain, _CARRY), ["symbol", "segment"])
 
 
 def _fit_in_passes(segments: DataFrame) -> DataFrame:
     @F.pandas_udf("array<double>")
-    def evaluate(climbers: pd.Series, squares: pd.Series, lead_in: pd.Series) -> pd.Series:
-        return pd.Series(map(_evaluate, map(_restore, climbers), squares, lead_in))
+    def evaluate(climbers: pd.Series, squares: pd.Series, carries: pd.Series) -> pd.Series:
+        return pd.Series(map(_evaluate, map(_restore, climbers), squares, carries))
 
     def advance(key: tuple, parts: pa.Table) -> pa.Table:
         kernels = np.sum(parts.sort_by("segment")["kernels"].to_pylist(), axis=0)
@@ -111,19 +125,19 @@ def _fit_in_passes(segments: DataFrame) -> DataFrame:
         return pa.table({"symbol": key, "climbers": [climbers], "done": [_done(climbers)]})
 
     def report(key: tuple, last: pa.Table) -> pa.Table:
-        climbers = _restore(last["climbers"][0].as_py())
-        return _report(key, climbers, last["squares"][0].values.to_numpy())
+        climbers, (carry,) = _restore(last["climbers"][0].as_py()), last["carries"][0].as_py()
+        return _report(key, climbers, last["squares"][0].values.to_numpy(), carry)
 
     segments, done = materialize(segments), F.col("done")
     ends = segments.groupBy("symbol").agg(F.max("segment").alias("segment"))
     unstarted = {"climbers": F.array().cast("array<array<double>>"), "done": F.lit(False)}
     searches = ends.select("symbol").withColumns(unstarted)
     while not searches.where(~done).isEmpty():
-        kernels = evaluate("climbers", "squares", "lead_in").alias("kernels")
-        parts = segments.join(searches.where(~done), "symbol")
+        kernels = evaluate("climbers", "squares", "carries").alias("kernels")
+        parts = _carried(segments, searches.where(~done))
         advanced = parts.select("symbol", "segment", "climbers", kernels).groupBy("symbol")
         searches = materialize(advanced.applyInArrow(advance, _SEARCH).union(searches.where(done)))
-    last = segments.join(ends, ["symbol", "segment"]).join(searches, "symbol")
+    last = _carried(segments, searches).join(ends, ["symbol", "segment"])
     return last.groupBy("symbol").applyInArrow(report, _FIT)
 
 
@@ -135,10 +149,12 @@ def _done(climbers: list[_Climber]) -> bool:
     return bool(climbers) and not any(climber.stride for climber in climbers)
 
 
-def _report(key: tuple, climbers: list[_Climber], latest_squares: np.ndarray) -> pa.Table:
+def _report(
+    key: tuple, climbers: list[_Climber], latest_squares: np.ndarray, carry: float = 0.0
+) -> pa.Table:
     best = max(climbers)
     alpha, beta = _parameters(best.memory, best.share)
-    next_variance = 1 + alpha * _excess(latest_squares, beta)[-1]
+    next_variance = 1 + alpha * _excess(latest_squares, beta, carry)[-1]
     fit = {"alpha": alpha, "beta": beta, "kernel": best.kernel, "next_variance": next_variance}
     return pa.table({"symbol": key, **{name: [value] for name, value in fit.items()}})
 
@@ -149,11 +165,11 @@ def _parameters(memory: float, shares: np.ndarray | float) -> tuple[np.ndarray,
     return (MAX_PERSISTENCE - beta) * (1 - 1e-12) / (1 + np.exp(-shares)), beta
 
 
-def _excess(squares: np.ndarray, beta: float) -> np.ndarray:
+def _excess(squares: np.ndarray, beta: float, carry: float = 0.0) -> np.ndarray:
     """h such that the variances, the one after the last return included, are 1 + alpha * h."""
-    excess = np.concatenate([[0.0], squares - 1])
+    excess = np.concatenate([[carry], squares - 1])
     lag, weight = 1, beta
-    while lag < len(excess) and weight > 1e-30:
+    while lag < len(excess) and weight > 0:
         excess[lag:] += weight * excess[:-lag]
         lag, weight = 2 * lag, weight * weight
     return excess
@@ -165,18 +181,28 @@ def _grid(climber: _Climber) -> tuple[np.ndarray, np.ndarray]:
     return memories, np.clip(climber.share + _SHARE_STEP * offsets, -30, 30)
 
 
-def _evaluate(climbers: list[_Climber], squares: np.ndarray, lead_in: int = 0) -> np.ndarray:
-    """The part of the log-likelihood that depends on the parameters, wherever it is asked for.
+def _asked(climbers: list[_Climber]) -> list[tuple[np.ndarray, float]]:
+    """The alphas to try with each beta.
 
-    That is on the whole grid at first, and then around each climber that is still moving.
+    That is the whole grid at first, then what lies around each climber that is still moving,
+    and in the end the best point alone.
     """
+    if _done(climbers):
+        return [_parameters(max(climbers).memory, max(climbers).share)]
     grids = [_grid(climber) for climber in climbers if climber.stride]
+    return [
+        _parameters(memory, shares)
+        for memories, shares in grids or [(_MEMORY_GRID, _SHARE_GRID)]
+        for memory in memories
+    ]
+
+
+def _evaluate(climbers: list[_Climber], squares: np.ndarray, carries: Iterable[float]) -> np.ndarray:
+    """A segment's part of the log-likelihood, as far as it depends on the `_asked` parameters."""
     kernels = []
-    for memories, shares in grids or [(_MEMORY_GRID, _SHARE_GRID)]:
-        for memory in memories:
-            alphas, beta = _parameters(memory, shares)
-            variances = 1 + np.outer(alphas, _excess(squares, beta)[lead_in:-1])
-            kernels.append(-(np.log(variances) + squares[lead_in:] / variances).sum(axis=1) / 2)
+    for (alphas, beta), carry in zip(_asked(climbers), carries):
+        variances = 1 + np.outer(alphas, _excess(squares, beta, carry)[:-1])
+        kernels.append(-(np.log(variances) + squares / variances).sum(axis=1) / 2)
     return np.concatenate(kernels)
 
 

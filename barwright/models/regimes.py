@@ -19,6 +19,8 @@ from barwright.sources.files import Folder
 FEATURES = ("mean_range", "log_turnover", "buy_share")
 
 _MAX_CELLS = 4_096
+# The grid's step is one of these powers of two, in deviations.
+_STEP_POWERS = [*range(-44, -8, 3), *range(-8, 8), *range(8, 24, 3)]
 _STARTS = 40
 _MAX_PASSES = 100
 _SETTLED = 0.002
@@ -82,7 +84,7 @@ def fit_regimes(hours: DataFrame, regimes: int = 4) -> RegimeModel:
     if size == 0:
         return RegimeModel([0.0] * width, [0.0] * width, [[0.0] * width])
     model = RegimeModel(moments[:width], moments[width:], [])
-    points, weights = _summarise(hours, model.scaled(), regimes)
+    points, weights = _summarise(hours, model.scaled())
     random = np.random.default_rng(0)
     trials = [
         _lloyd(points, weights, _seed(points, weights, regimes, random, spread=bool(start % 2)))
@@ -92,20 +94,18 @@ def fit_regimes(hours: DataFrame, regimes: int = 4) -> RegimeModel:
     return _refine(hours, replace(model, centres=centres.tolist()), size)
 
 
-def _summarise(hours: DataFrame, point: list[Column], least: int) -> tuple[np.ndarray, np.ndarray]:
-    """The means and sizes of at most `_MAX_CELLS` groups that together hold every hour."""
+def _summarise(hours: DataFrame, point: list[Column]) -> tuple[np.ndarray, np.ndarray]:
+    """The means and sizes of the cells of the finest grid on which about `_MAX_CELLS` are in use."""
 
-    def groups(keys: list[Column]) -> np.ndarray:
-        named = [key.alias(f"key_{index}") for index, key in enumerate(keys)]
-        cells = hours.groupBy(*named).agg(F.array(*map(F.avg, point), F.count("*")).alias("cell"))
-        return np.array(sorted(row["cell"] for row in cells.limit(_MAX_CELLS + 1).collect()))
+    def cell(power: Column) -> Column:
+        return F.array(*[F.rint(axis / F.pow(2.0, power)) + 0.0 for axis in point])
 
-    cells, step = groups(point), 0.25
-    needs_grid = len(cells) > _MAX_CELLS
-    while needs_grid:
-        cells = groups([F.floor(axis / step) for axis in point])
-        needs_grid = not least <= len(cells) <= _MAX_CELLS
-        step *= 0.3 if len(cells) < least else 2
+    grids = hours.withColumn("power", F.explode(F.lit(_STEP_POWERS))).groupBy("power")
+    used = grids.agg(F.approx_count_distinct(cell(F.col("power"))).alias("cells"))
+    finest = used.where(F.col("cells") <= _MAX_CELLS).agg(F.min("power")).first()[0]
+    summary = F.array(*map(F.avg, point), F.count("*")).alias("summary")
+    rows = hours.groupBy(cell(F.lit(finest))).agg(summary).select("summary").collect()
+    cells = np.array(sorted(row["summary"] for row in rows))
     return cells[:, :-1], cells[:, -1]
 
 

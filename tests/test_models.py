@@ -60,6 +60,13 @@ def test_garch_on_awkward_series(spark, segment_returns):
     assert_garch(to_pandas(garch.fit_garch(returns, segment_returns=segment_returns)), series)
 
 
+def test_the_length_of_a_segment_does_not_change_a_fit(spark):
+    scale = np.exp(np.sin(np.arange(900) / 150))
+    returns = as_returns(spark, {"A": scale * np.random.default_rng(1).normal(size=900)})
+    whole, cut = (garch.fit_garch(returns, segment_returns=length) for length in (900, 70))
+    assert_same_rows(cut, whole)
+
+
 def test_garch_finds_the_parameters_of_a_history_that_is_cut_into_segments(spark):
     alpha, beta, variance, history = 0.01, 0.985, 1.0, []
     for noise in np.random.default_rng(0).normal(size=100_000):
