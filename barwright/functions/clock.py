@@ -15,8 +15,8 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 MINUTES_PER_DAY = DAY // MINUTE
 
-# The first and last millisecond of the years 1 to 9999.
-_CALENDAR = (-62_135_596_800_000, 253_402_300_799_999)
+# A timestamp is a long of microseconds. A year is left for the windows around the outermost.
+LATEST_MS = 2**63 // 1_000 - 366 * DAY
 
 
 def _column(value: Column | str) -> Column:
@@ -42,9 +42,9 @@ def whole_units(value: Column | str, width: int) -> Column:
     return F.call_function("div", floor_to(value, width), F.lit(width))
 
 
-def in_calendar(ms: Column) -> Column:
-    """Whether epoch milliseconds name a time that a timestamp column can hold."""
-    return ms.between(*_CALENDAR)
+def is_time(ms: Column | str) -> Column:
+    """Whether a timestamp can hold these epoch milliseconds: within 292,000 years of 1970."""
+    return _column(ms).between(-LATEST_MS, LATEST_MS)
 
 
 def to_time(ms: Column | str) -> Column:

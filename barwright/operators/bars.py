@@ -156,22 +156,29 @@ def book_bars(
     Liquidity is summed over snapshots, so a quote counts once for each one that shows it.
     The total includes levels of any label. `extra` measures are added as further columns.
     """
-    measures = {
+    measures = book_measures(bid_label, ask_label) | (extra or {})
+    sums = per_window(countable(levels), folds.of_rows(measures), size, watermark=watermark)
+    return finish_book_bars(sums, *(extra or {}))
+
+
+def book_measures(bid_label: str = BID, ask_label: str = ASK) -> dict[str, Fold]:
+    """What a bar keeps of its levels, in a form that merges with other parts of the same bar."""
+    return {
         "bid_liquidity": folds.total(qty_labelled("order_type", bid_label)),
         "ask_liquidity": folds.total(qty_labelled("order_type", ask_label)),
         "total_liquidity": folds.total("qty"),
         "turnover": folds.total(turnover()),
-        **(extra or {}),
     }
-    sums = per_window(countable(levels), folds.of_rows(measures), size, watermark=watermark)
-    bars = sums.withColumns(
-        {
-            "window_start": _window_start(),
-            "imbalance": imbalance(),
-            "vwap": F.try_divide("turnover", "total_liquidity"),
-        }
-    )
-    return bars.select(*BOOK_BAR.names, *(extra or {}))
+
+
+def finish_book_bars(measured: DataFrame, *extra: Column | str) -> DataFrame:
+    """Rows of the book-bar table, from the `book_measures` of levels `per_window`."""
+    derived = {
+        "window_start": _window_start(),
+        "imbalance": imbalance(),
+        "vwap": F.try_divide("turnover", "total_liquidity"),
+    }
+    return measured.withColumns(derived).select(*BOOK_BAR.names, *extra)
 
 
 def imbalance() -> Column:

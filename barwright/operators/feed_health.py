@@ -1,5 +1,6 @@
 """How complete and how timely the trade feed is, and which of its prices jump."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -65,8 +66,12 @@ def latency_quantiles(frames: DataFrame) -> DataFrame:
 
 
 def with_front(events: DataFrame) -> DataFrame:
-    """Add `front`: the greatest `ts` of any symbol among the rows with a smaller `seq`."""
-    return Series.by_number(events, [], "seq").running(before={"front": folds.greatest("ts")}).rows
+    """Add `front`: the greatest `ts` of any symbol among the earlier rows.
+
+    Rows that share a `seq` are taken in order of time, so none can make another of them late.
+    """
+    series = replace(Series.by_number(events, [], "seq"), order=("seq", "ts"))
+    return series.running(before={"front": folds.greatest("ts")}).rows
 
 
 def minute_closed(ts: Column, front: Column, delay: timedelta) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from barwright.functions.clock import in_calendar
+from barwright.functions.clock import is_time
 from barwright.functions.json_text import computed_once, decode, field_text, is_object, typed_field
 from barwright.functions.numbers import finite, first_failure
 from barwright.operators.validation import countable
@@ -93,7 +93,7 @@ def _reason(item: Column) -> Column:
     return first_failure(
         json=item.isNotNull(),
         symbol=item["symbol"].isNotNull(),
-        ts=in_calendar(item["ts"]),
+        ts=is_time(item["ts"]),
         price=finite(item["price"]),
         qty=finite(item["qty"]),
     )

@@ -1,11 +1,13 @@
 """Which decoded trades and book levels are valid, and which the analytics can use.
 
 Validity is about types and labels only: zero and negative numbers pass, as they do on the feed.
+A time counts if a timestamp can hold it, in tables and streams alike; any other is a fault in `ts`.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barwright.functions.clock import is_time
 from barwright.functions.numbers import finite, first_failure, positive
 from barwright.schemas import ASK, BID, BUY, SELL
 
@@ -17,7 +19,7 @@ class RejectedRows(ValueError):
 def _field_error(**label_check: Column) -> Column:
     return first_failure(
         symbol=F.col("symbol").isNotNull(),
-        ts=F.col("ts").isNotNull(),
+        ts=is_time("ts"),
         price=finite("price"),
         qty=finite("qty"),
         **label_check,
@@ -57,7 +59,7 @@ def count_outcomes(checked_levels: DataFrame) -> DataFrame:
 
 def timed(events: DataFrame) -> DataFrame:
     """Rows that have a symbol and a time."""
-    return events.where(F.col("symbol").isNotNull() & F.col("ts").isNotNull())
+    return events.where(F.col("symbol").isNotNull() & is_time("ts"))
 
 
 def countable(events: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """Minute bars of trades and of the book: computed at rest, kept current, and backfilled."""
 
+import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barwright.operators import bars
 from barwright.operators.history import side_by_side
@@ -10,6 +12,7 @@ from barwright.schemas import BAR_KEY, PRICES
 from barwright.session import new_workspace
 from barwright.sources.dataset import Dataset
 from barwright.sources.keyed_table import KeyedTable
+from barwright.streaming.backlog import catch_up
 from barwright.streaming.bars import upserting
 from barwright.streaming.job import Job, run
 from barwright.streaming.market import BOOK_FEED, TRADE_FEED, Feed, Flow, Market
@@ -43,7 +46,7 @@ def trade_ranks_in_bar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _keep_current(data: Dataset, feed: Feed, messages_table: str) -> DataFrame:
     flow = Flow.in_folder(data.spark, feed, new_workspace(data.spark, "bars"))
-    run(*replace(flow, topic=data.topic(messages_table)).bar_jobs())
+    run(replace(flow, topic=data.topic(messages_table)).bar_job())
     return flow.bars.read()
 
 
@@ -57,6 +60,21 @@ def book_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _keep_current(Dataset(spark, data_dir), BOOK_FEED, "book_messages")
 
 
+def topic_backlog_catchup(
+    spark: SparkSession, data_dir: str, batch_messages: int | None = None
+) -> DataFrame:
+    """Work off both topics' backlog in bounded batches, and report on every batch.
+
+    Without `batch_messages`, each topic is taken a quarter at a time.
+    """
+    data, root, reports = Dataset(spark, data_dir), new_workspace(spark, "backlog"), []
+    for name, feed in (("trade", TRADE_FEED), ("book", BOOK_FEED)):
+        flow = replace(Flow.in_folder(spark, feed, root), topic=data.topic(f"{name}_messages"))
+        size = batch_messages or math.ceil(flow.topic.read().count() / 4) or 1
+        reports.append(catch_up(flow, size).select(F.lit(name).alias("topic"), "*"))
+    return DataFrame.union(*reports)
+
+
 def market_bars_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both raw feeds through their topics into both bar tables, and read those side by side."""
     data, market = Dataset(spark, data_dir), Market.in_folder(spark, new_workspace(spark, "market"))

@@ -84,3 +84,26 @@ BOOK_BARS_RESTART = BOOK_BARS_1MIN
 
 TRADE_BARS_UPSERT = _upserted("trade_bar_history", TRADE_BARS_1MIN)
 BOOK_BARS_UPSERT = _upserted("book_bar_history", BOOK_BARS_1MIN)
+
+
+def _catch_up(topic: str, decoded: str) -> str:
+    return f"""
+    WITH placed AS (
+        SELECT seq, (row_number() OVER (ORDER BY seq) - 1) // ((count(*) OVER () + 3) // 4) AS part
+        FROM {topic}_messages),
+    batches AS (
+        SELECT part, count(*) AS messages, min(seq) AS first_seq, max(seq) AS last_seq
+        FROM placed GROUP BY part),
+    counted AS (FROM {decoded})
+    SELECT '{topic}' AS topic, (part + 1)::INTEGER AS batch, messages, first_seq, last_seq,
+           (SELECT count(*) FROM counted WHERE seq BETWEEN first_seq AND last_seq) AS records,
+           (SELECT count(*) FROM placed WHERE seq > last_seq) AS backlog,
+           (SELECT count(DISTINCT (symbol, {MINUTE_OF_TS})) FROM counted WHERE seq <= last_seq)
+               AS bars,
+           (SELECT coalesce(sum(qty), 0) FROM counted WHERE seq <= last_seq) AS total_qty
+    FROM batches"""
+
+
+TOPIC_BACKLOG_CATCHUP = f"""
+({_catch_up("trade", DECODED_TRADES)}) UNION ALL ({_catch_up("book", DECODED_LEVELS)})
+"""

@@ -1,12 +1,15 @@
 """DuckDB fragments that several SQL definitions share: the rows that each kind of query uses."""
 
+from barwright.functions.clock import LATEST_MS
+
 MINUTE_OF_TS = "date_trunc('minute', epoch_ms(ts))"
 DATE_OF_TS = "epoch_ms(ts)::DATE"
 # DuckDB maps letters one to one, whereas Unicode's upper case of ß is SS.
 UPPER_SYMBOL = "upper(replace(symbol, 'ß', 'ss'))"
 CENTS = "floor((price * qty) * 100)::BIGINT"
 
-COUNTABLE = "symbol IS NOT NULL AND ts IS NOT NULL AND isfinite(price) AND isfinite(qty)"
+IS_TIME = f"ts BETWEEN -{LATEST_MS} AND {LATEST_MS}"
+COUNTABLE = f"symbol IS NOT NULL AND {IS_TIME} AND isfinite(price) AND isfinite(qty)"
 PRICED = f"{COUNTABLE} AND price > 0 AND qty > 0"
 
 COUNTABLE_TRADES = f"(SELECT * FROM trade_events WHERE {COUNTABLE})"

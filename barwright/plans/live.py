@@ -4,6 +4,7 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barwright.models.forecasting import OUTLOOK
 from barwright.operators.bars import sliding_vwap
@@ -40,10 +41,10 @@ def stream_book_bars_closed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final book bars, each emitted once the five-second watermark has passed its minute."""
     data, root, progress = _setting(spark, data_dir, "closed-bars")
     table = AppendTable(spark, f"{root}/bars", bars.COUNTED_BOOK_BAR)
-    job = partial(bars.closed_book_bars, table=table, progress=progress)
-    # Spark's watermark only moves between batches, so there must be more than one.
-    play(data, "ob_events", job, f"{root}/inbox", stops=1)
-    dropped = bars.count_dropped_levels(data.read("ob_events"), table.read())
+    too_late = AppendTable(spark, f"{root}/too_late", bars.LATE_LEVELS)
+    job = partial(bars.closed_book_bars, table=table, too_late=too_late, progress=progress)
+    play(data, "ob_events", job, f"{root}/inbox")
+    dropped = too_late.read().agg(F.sum("levels")).first()[0] or 0
     Folder(spark, root).write_json("report.json", {"dropped_as_late": dropped})
     log.info("%d levels arrived after their minute had closed and were dropped", dropped)
     return table.read()

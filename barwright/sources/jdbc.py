@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from barwright.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIME
 
+# The SQLSTATE of a missing table in PostgreSQL, in Derby, and in the X/Open standard.
+_NO_SUCH_TABLE = ("42P01", "42X05", "42S02")
 _SQL_TYPES = {
     TIME: "TIMESTAMP",
     DATE: "DATE",
@@ -107,7 +109,9 @@ class JdbcTable:
         with self.database.connect(self.spark) as connection:
             try:
                 _transaction(connection, f"SELECT 1 FROM {self.name} WHERE 1 = 0")
-            except Py4JJavaError:
+            except Py4JJavaError as error:
+                if error.java_exception.getSQLState() not in _NO_SUCH_TABLE:
+                    raise
                 layout = f"{self._columns()}, PRIMARY KEY ({_quoted(self.key)})"
                 _transaction(connection, f"CREATE TABLE {self.name} ({layout})")
 

@@ -1,24 +1,24 @@
 """Feeding recorded rows to a streaming job in their order of arrival."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.functions.clock import whole_units
 from barwright.sources.files import Folder
 from barwright.sources.parquet import stream_parquet
 
 
 class Replay:
-    """Delivers a recording to an inbox folder in `parts` consecutive ranges of `seq`.
+    """Delivers a recording to an inbox folder in consecutive ranges of `seq`.
 
     The files of a stored table come in no particular order, so jobs whose result depends on
     the order of arrival cannot stream it directly. Rows that share a `seq`, such as the levels
-    of one snapshot, are always delivered together.
+    of one snapshot, are always delivered together. `parts` is a number of ranges with about as
+    many rows each, or else the last `seq` of every range but the final one.
     """
 
-    def __init__(self, recording: DataFrame, inbox: str, parts: int = 2):
+    def __init__(self, recording: DataFrame, inbox: str, parts: int | Sequence[int] = 2):
         self._recording = recording
         self._inbox = Folder(recording.sparkSession, inbox)
         self._inbox.create()
@@ -34,14 +34,25 @@ class Replay:
 
         The recording is divided in a single pass, so that a delivery only renames a folder.
         """
-        first, last = self._recording.agg(F.min("seq"), F.max("seq")).first()
-        if first is None:
-            first = last = 0
-        part = whole_units(F.col("seq") - first, (last - first) // self._parts + 1)
+        ends = self._quantiles() if isinstance(self._parts, int) else self._parts
         with self._inbox.draft() as draft:
-            divided = self._recording.withColumn("part", part)
+            divided = self._recording.withColumn("part", _part_of_seq(ends))
             divided.write.partitionBy("part").parquet(self._inbox / draft)
-            for number in range(self._parts):
+            for number in range(len(ends) + 1):
                 if self._inbox.exists(f"{draft}/part={number}"):
                     self._inbox.publish(f"{draft}/part={number}", f"part={number}")
                 yield number
+
+    def _quantiles(self) -> list[int]:
+        shares = [part / self._parts for part in range(1, self._parts)]
+        found = shares and self._recording.agg(F.percentile_approx("seq", shares)).first()[0]
+        return found or [0] * len(shares)
+
+
+def _part_of_seq(ends: Sequence[int], first: int = 0) -> Column:
+    """How many of the ascending `ends` lie below a row's `seq`, by bisection."""
+    if not ends:
+        return F.lit(first)
+    middle = len(ends) // 2
+    later = _part_of_seq(ends[middle + 1 :], first + middle + 1)
+    return F.when(F.col("seq") > ends[middle], later).otherwise(_part_of_seq(ends[:middle], first))

@@ -3,6 +3,7 @@
 Either kind is read and written as rows of `seq`, `key` and `value`.
 """
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -16,6 +17,9 @@ from barwright.sources.files import Folder
 from barwright.sources.parquet import spread_if_small, stream_parquet
 
 _MAX_KAFKA_PARTITIONS = 65_536
+_OWN_HEADERS = ("seq", "key", "batch")
+# A stream knows a record again if it reads the repeat within this time of the original.
+REPEAT_MEMORY = "24 hours"
 
 
 class Topic(Protocol):
@@ -61,26 +65,32 @@ class KafkaTopic:
 
     Records have no Kafka key, which would put a busy symbol into one task and one partition.
     Their order travels in a header instead, so it does not matter where they land.
+
     Spark's Kafka sink delivers at least once: a batch repeated after a failure is sent again.
+    So records also name their batch, and readers drop the repeats. A stream takes at most
+    `batch_messages` at a time, and saves its progress after each such batch.
     """
 
     spark: SparkSession
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    batch_messages: int = 10_000_000
 
     def create(self) -> None:
         """Nothing to do: topics are the broker's business."""
 
     def publish(self, messages: DataFrame, batch: str | None = None) -> None:
-        writer = to_kafka_records(messages).write.format("kafka")
+        writer = to_kafka_records(messages, batch).write.format("kafka")
         writer.options(**self._connection(), topic=self.name).save()
 
     def read(self) -> DataFrame:
-        return from_kafka_records(self.spark.read.format("kafka").load(**self.read_options()))
+        records = self.spark.read.format("kafka").load(**self.read_options())
+        return from_kafka_records(without_repeats(records))
 
     def stream(self) -> DataFrame:
-        return from_kafka_records(self.spark.readStream.format("kafka").load(**self.read_options()))
+        records = self.spark.readStream.format("kafka").load(**self.read_options())
+        return from_kafka_records(without_repeats(records))
 
     def read_options(self) -> dict[str, str]:
         """Options for Spark's Kafka source; `options` override the defaults."""
@@ -88,6 +98,7 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "includeHeaders": "true",
+            "maxOffsetsPerTrigger": str(self.batch_messages),
             # A backlog in few Kafka partitions is still spread over many tasks.
             "maxRecordsPerPartition": "1000000",
             **self._connection(),
@@ -97,12 +108,25 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
 
-def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """UTF-8 values, with `seq` and `key` as headers. Nothing is shuffled."""
+def to_kafka_records(messages: DataFrame, batch: str | None = None) -> DataFrame:
+    """UTF-8 values, with `seq`, `key` and the name of the batch as headers. Nothing is shuffled."""
     headers = [
-        F.struct(F.lit(name).alias("key"), _utf8(name).alias("value")) for name in ("seq", "key")
+        F.struct(F.lit(name).alias("key"), _utf8(name).alias("value")) for name in _OWN_HEADERS
     ]
-    return messages.select(_utf8("value").alias("value"), F.array(*headers).alias("headers"))
+    named = messages.withColumn("batch", F.lit(batch or uuid.uuid4().hex))
+    return named.select(_utf8("value").alias("value"), F.array(*headers).alias("headers"))
+
+
+def without_repeats(records: DataFrame) -> DataFrame:
+    """Kafka records, each once however often its batch was sent. Other producers' all pass."""
+    own = F.struct(*[_header(name).alias(name) for name in _OWN_HEADERS])
+    place = F.when(_header("batch").isNull(), F.struct("partition", "offset"))
+    known = records.withColumns({"_own": own, "_place": place})
+    if not records.isStreaming:
+        return known.dropDuplicates(["_own", "_place"]).select(*records.columns)
+    # By the reader's clock, no record of an old backlog can count as too late and be lost.
+    timed = known.withColumn("_read", F.current_timestamp()).withWatermark("_read", REPEAT_MEMORY)
+    return timed.dropDuplicatesWithinWatermark(["_own", "_place"]).select(*records.columns)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

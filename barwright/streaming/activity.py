@@ -19,12 +19,13 @@ from barwright.schemas import DOUBLE, LONG, TEXT, TRADE_MARK, record
 from barwright.session import cached
 from barwright.sources.keyed_table import KeyedTable
 from barwright.streaming.job import Job, Progress
+from barwright.streaming.nearby import near
 
 BURST_PAUSE_MS = 2_000
 SILENCE_MS = 120_000
 
-# Keyed by their end, so that the search for recent spans skips the files of old ones.
-SPAN_KEY = ("last_ts", "symbol")
+# Both ends are in the key, so that the search for the spans near a batch reaches the files.
+SPAN_KEY = ("last_ts", "symbol", "first_ts")
 SPAN = record(symbol=TEXT, first_ts=LONG, last_ts=LONG)
 BURST = record(
     SPAN, trades=LONG, total_qty=DOUBLE, turnover=DOUBLE, first=TRADE_MARK, last=TRADE_MARK
@@ -64,15 +65,11 @@ def _spans(
         if table.has_applied(batch):
             return
         with cached(to_cells(rows, pause_ms, measures)) as fresh:
-            earliest, latest = fresh.agg(F.min("first_ts"), F.max("last_ts")).first()
-            if earliest is None:
-                return
-            near = table.read().where(
-                (F.col("last_ts") >= earliest - pause_ms) & (F.col("first_ts") <= latest + pause_ms)
-            )
-            both = fresh.unionByName(near, allowMissingColumns=True)
+            ends = ("first_ts", "last_ts")
+            known = table.read().where(near(fresh, ends, ends, pause_ms))
+            both = fresh.unionByName(known, allowMissingColumns=True)
             with cached(merge_spans(both, pause_ms, measures)) as merged:
-                absorbed = near.join(merged, list(SPAN_KEY), "left_anti")
+                absorbed = known.join(merged, list(SPAN_KEY), "left_anti")
                 table.upsert(merged.where("changed"), deletes=absorbed, batch=batch)
 
     table.create()

@@ -1,46 +1,87 @@
 """Jobs that keep bar tables current.
 
 They differ in what a late row does. Without a watermark it revises its bar, however late it is.
-With one, closed minutes are forgotten, which bounds the state and loses their late rows.
+With one, closed minutes are forgotten, which bounds the state, and their late rows are set aside.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barwright.functions import clock, folds
+from barwright.functions.folds import Fold
 from barwright.operators import bars
-from barwright.operators.bars import WATERMARK_DELAY
+from barwright.operators.bars import ONE_MINUTE, WATERMARK_DELAY
 from barwright.operators.feed_health import minute_closed, with_front
-from barwright.operators.messages import (
-    check_book_messages,
-    check_trade_messages,
-    decode_levels,
-    decode_trades,
+from barwright.operators.messages import check_book_messages, check_trade_messages
+from barwright.operators.validation import countable
+from barwright.schemas import (
+    BOOK_BAR,
+    DOUBLE,
+    LEVEL,
+    LONG,
+    REJECTED_MESSAGE,
+    TEXT,
+    TIME,
+    TRADE,
+    TRADE_BAR,
+    record,
 )
-from barwright.operators.validation import countable, split
-from barwright.schemas import BOOK_BAR, DOUBLE, LONG, TEXT, TIME, TRADE_BAR, TRADE_MARK, record
 from barwright.session import cached
 from barwright.sources.append_table import AppendTable
-from barwright.sources.keyed_table import UpsertTarget
+from barwright.sources.keyed_table import KeyedTable, UpsertTarget
 from barwright.sources.topics import Topic
-from barwright.streaming.job import Job, Progress
+from barwright.streaming.job import Job, Progress, in_seq_order
+from barwright.streaming.nearby import near
 
 COUNTED_TRADE_BAR = record(TRADE_BAR, trades=LONG)
 COUNTED_BOOK_BAR = record(BOOK_BAR, levels=LONG)
+LATE_LEVELS = record(seq=LONG, symbol=TEXT, ts=LONG, levels=LONG)
 SLIDING_BAR = record(
     record(window_start=TIME, symbol=TEXT, window_end=TIME, trades=LONG),
     **dict.fromkeys(("total_qty", "vwap", "high_price", "low_price", "buy_share"), DOUBLE),
 )
 
-_OPEN_BAR = record(
-    record(start=LONG, symbol=TEXT, first=TRADE_MARK, last=TRADE_MARK, trades=LONG),
-    **dict.fromkeys(
-        ("high_price", "low_price", "total_qty", "turnover", "buy_qty", "sell_qty"), DOUBLE
-    ),
-)
+_KEY = ["start", "symbol"]
+
+
+@dataclass(frozen=True)
+class BarKind:
+    """How a topic's messages are decoded into events, folded into bars, and those finished."""
+
+    check: Callable[[DataFrame], DataFrame]
+    event: StructType
+    own_measures: Callable[[], Mapping[str, Fold]]
+    finish: Callable[..., DataFrame]
+
+    def measures(self) -> dict[str, Fold]:
+        """The bar's own measures, with the number of its `events` and the newest `ts`."""
+        return {**self.own_measures(), "events": folds.count(), "ts": folds.greatest("ts")}
+
+    def memory(self, spark: SparkSession, progress: Progress) -> KeyedTable:
+        """The table in which a job keeps the measures of the bars that may still change."""
+        no_events = spark.createDataFrame([], self.event)
+        measured = bars.per_window(no_events, folds.of_rows(self.measures()))
+        return progress.state_table(spark, measured.schema.toNullable(), _KEY)
+
+    def merged(self, fresh: DataFrame, known: DataFrame) -> DataFrame:
+        """One row per bar of either side, marked as `changed` if it has a `fresh` part."""
+        measures = self.measures()
+        parts = fresh.select(*_KEY, *measures, F.lit(True).alias("changed"))
+        both = parts.unionByName(known, allowMissingColumns=True).groupBy(*_KEY)
+        return both.agg(*folds.of_partials(measures), F.max("changed").alias("changed"))
+
+
+def _finish_trade_bars(measured: DataFrame, *extra: Column | str) -> DataFrame:
+    return bars.finish_trade_bars(bars.with_end_prices(measured), *extra)
+
+
+TRADE_BARS = BarKind(check_trade_messages, TRADE, bars.trade_measures, _finish_trade_bars)
+BOOK_BARS = BarKind(check_book_messages, LEVEL, bars.book_measures, bars.finish_book_bars)
 
 
 def upserting(aggregate: DataFrame, table: UpsertTarget, progress: Progress) -> Job:
@@ -52,74 +93,57 @@ def upserting(aggregate: DataFrame, table: UpsertTarget, progress: Progress) ->
     return Job(aggregate, lambda rows, batch: table.upsert(rows), progress, "update")
 
 
-def trade_bar_jobs(
-    source: Topic,
-    target: UpsertTarget,
-    progress: Progress,
-    quarantine: AppendTable | None = None,
-    **options,
-) -> list[Job]:
-    """Keep `target` current from the trade topic. `options` are those of `trade_bars`."""
-    aggregate = bars.trade_bars(decode_trades(source.stream()), **options)
-    return [
-        upserting(aggregate, target, progress / "bars"),
-        *_setting_aside(source, check_trade_messages, quarantine, progress),
-    ]
-
-
-def book_bar_jobs(
+def bar_job(
+    kind: BarKind,
     source: Topic,
     target: UpsertTarget,
+    quarantine: AppendTable,
     progress: Progress,
-    quarantine: AppendTable | None = None,
-    **options,
-) -> list[Job]:
-    """Keep `target` current from the book topic. `options` are those of `book_bars`."""
-    aggregate = bars.book_bars(decode_levels(source.stream()), **options)
-    return [
-        upserting(aggregate, target, progress / "bars"),
-        *_setting_aside(source, check_book_messages, quarantine, progress),
-    ]
-
-
-def _setting_aside(
-    source: Topic,
-    check: Callable[[DataFrame], DataFrame],
-    quarantine: AppendTable | None,
-    progress: Progress,
-) -> list[Job]:
-    # An aggregate has no side output, so the rejects need a subscriber of their own.
-    if quarantine is None:
-        return []
-    _, rejected = split(check(source.stream()), "reason")
-    return [Job(rejected, quarantine.append, progress / "rejects")]
-
-
-def closed_book_bars(
-    levels: DataFrame, table: AppendTable, progress: Progress, delay: timedelta = WATERMARK_DELAY
+    size: timedelta = ONE_MINUTE,
+    watermark: timedelta | None = None,
 ) -> Job:
-    """Append each book bar once, when the watermark has passed its minute, and then forget it."""
-    final = bars.book_bars(levels, watermark=delay, extra={"levels": folds.count()})
-    return Job(final, table.append, progress)
-
+    """Keep `target` current from a topic, and set aside in `quarantine` what is in no bar.
 
-def count_dropped_levels(
-    levels: DataFrame, closed_bars: DataFrame, delay: timedelta = WATERMARK_DELAY
-) -> int:
-    """How many of the delivered `levels` belong to a closed minute but are in none of its bars.
+    A streaming aggregate has no side output, so the rejects would need a second parse. Here one
+    pass folds a batch into parts of bars and passes each reject through as a group of its own.
+    The parts are then added to the remembered measures of just those bars.
 
-    Spark's own `numRowsDroppedByWatermark` counts rows after partial aggregation, so it is
-    only a lower bound.
+    With a `watermark`, a bar closes once an earlier batch has gone that far past its end. It is
+    then forgotten, and what still comes for it is set aside as `late`.
     """
-    minutes = (
-        countable(levels)
-        .groupBy(clock.floor_to("ts", clock.MINUTE).alias("start"))
-        .agg(F.count("*").alias("levels"), F.max("ts").alias("ts"))
-    )
-    front = minutes.agg(F.max("ts")).scalar()
-    due = minutes.where(minute_closed(F.col("start"), front, delay)).select("levels")
-    balance = due.union(closed_bars.select(-F.col("levels")))
-    return balance.agg(F.sum("levels")).first()[0] or 0
+    messages, width = source.stream(), clock.millis(size)
+    memory = kind.memory(messages.sparkSession, progress)
+
+    def closed(start: Column, measured: DataFrame) -> Column:
+        return start + width + clock.millis(watermark) <= _front(measured)
+
+    def write(rows: DataFrame, batch: str) -> None:
+        if memory.has_applied(batch):
+            return
+        checked, start, known = kind.check(rows), clock.floor_to("ts", width), memory.read()
+        if watermark is not None:
+            late = F.when(closed(start, known), "late")
+            checked = checked.withColumn("reason", F.coalesce("reason", late))
+        usable = F.col("reason").isNull()
+        groups = checked.groupBy(
+            F.when(usable, start).alias("start"),
+            F.when(usable, F.col("symbol")).alias("symbol"),
+            F.when(~usable, F.struct(*REJECTED_MESSAGE.names)).alias("reject"),
+        )
+        with cached(groups.agg(*folds.of_rows(kind.measures()))) as parts:
+            quarantine.append(parts.where(F.col("reject").isNotNull()).select("reject.*"), batch)
+            fresh = parts.where(F.col("reject").isNull())
+            if watermark is None and memory.version:
+                known = known.where(near(fresh, ("start", "start"), ("start", "start"), 0))
+            with cached(kind.merged(fresh, known)) as merged:
+                target.upsert(kind.finish(merged.where("changed")))
+                if watermark is None:
+                    memory.upsert(merged.where("changed"), batch=batch)
+                else:
+                    memory.replace(merged.where(~closed(F.col("start"), merged)), batch=batch)
+
+    target.create()
+    return Job(messages, write, progress)
 
 
 def watermarked_trade_bars(
@@ -133,34 +157,80 @@ def watermarked_trade_bars(
 
     Spark's watermark moves between batches and drops rows silently. This one moves with every
     trade in `seq` order, so the outcome does not depend on where batches begin, and no trade
-    disappears. Batches must arrive in `seq` order. Only the open minutes are remembered.
+    disappears. A batch out of `seq` order fails the job. Only the open minutes are remembered.
     """
-    open_bars = progress.state_table(trades.sparkSession, _OPEN_BAR, ["start", "symbol"])
-    measures = bars.trade_measures()
 
-    def front_of(measured: DataFrame) -> Column:
-        # The newest trade is never late and its minute is open, so it is always among these.
-        return F.lit(measured.agg(F.max("last.ts")).first()[0]).cast("long")
+    def measure(timely: DataFrame) -> DataFrame:
+        return bars.per_window(timely, folds.of_rows(TRADE_BARS.measures()))
 
-    def write(rows: DataFrame, batch: str) -> None:
-        if open_bars.has_applied(batch):
-            return
-        remembered = open_bars.read()
-        late = minute_closed(F.col("ts"), F.greatest("front", front_of(remembered)), delay)
-        with cached(rows), cached(with_front(rows).withColumn("late", late)) as judged:
-            too_late.append(judged.where("late"), batch)
-            merged = (
-                bars.per_window(judged.where(~F.col("late")), folds.of_rows(measures))
-                .withColumn("changed", F.lit(True))
-                .unionByName(remembered, allowMissingColumns=True)
-                .groupBy("start", "symbol")
-                .agg(*folds.of_partials(measures), F.max("changed").alias("changed"))
-            )
-            with cached(merged):
-                changed = bars.with_end_prices(merged.where("changed"))
-                table.upsert(bars.finish_trade_bars(changed, "trades"))
-                closed = minute_closed(F.col("start"), front_of(merged), delay)
-                open_bars.replace(merged.where(~closed), batch=batch)
+    def publish(merged: DataFrame, closed: Column, batch: str) -> None:
+        table.upsert(TRADE_BARS.finish(merged.where("changed"), "trades"))
 
     table.create()
-    return Job(countable(trades), write, progress)
+    watermark = _RowWatermark(TRADE_BARS, too_late, progress, delay)
+    return watermark.job(countable(trades), lambda rows: rows, measure, publish)
+
+
+def closed_book_bars(
+    levels: DataFrame,
+    table: AppendTable,
+    too_late: AppendTable,
+    progress: Progress,
+    delay: timedelta = WATERMARK_DELAY,
+) -> Job:
+    """Append each book bar once, when the watermark has passed its minute, and then forget it.
+
+    The watermark moves with every snapshot, as that of `watermarked_trade_bars` does with every
+    trade. `too_late` gets the number of `levels` that each snapshot brought for a closed minute.
+    """
+
+    def by_snapshot(rows: DataFrame) -> DataFrame:
+        start = clock.floor_to("ts", clock.MINUTE).alias("start")
+        parts = rows.groupBy("seq", start, "symbol").agg(*folds.of_rows(BOOK_BARS.measures()))
+        return parts.withColumn("levels", F.col("events"))
+
+    def publish(merged: DataFrame, closed: Column, batch: str) -> None:
+        table.append(BOOK_BARS.finish(merged.where(closed), F.col("events").alias("levels")), batch)
+
+    watermark = _RowWatermark(BOOK_BARS, too_late, progress, delay)
+    return watermark.job(countable(levels), by_snapshot, lambda parts: parts, publish)
+
+
+@dataclass(frozen=True)
+class _RowWatermark:
+    """Judges every row against the newest time before it, and remembers the open minutes."""
+
+    kind: BarKind
+    too_late: AppendTable
+    progress: Progress
+    delay: timedelta
+
+    def job(
+        self,
+        events: DataFrame,
+        to_rows: Callable[[DataFrame], DataFrame],
+        to_parts: Callable[[DataFrame], DataFrame],
+        publish: Callable[[DataFrame, Column, str], None],
+    ) -> Job:
+        """`to_rows` gives what is judged, and `to_parts` folds the timely ones into measures."""
+        open_bars = self.kind.memory(events.sparkSession, self.progress)
+
+        def write(batch_events: DataFrame, batch: str) -> None:
+            if open_bars.has_applied(batch):
+                return
+            remembered = open_bars.read()
+            late = minute_closed(F.col("ts"), F.greatest("front", _front(remembered)), self.delay)
+            with cached(with_front(to_rows(batch_events)).withColumn("late", late)) as judged:
+                self.too_late.append(judged.where("late"), batch)
+                timely = to_parts(judged.where(~F.col("late")))
+                with cached(self.kind.merged(timely, remembered)) as merged:
+                    closed = minute_closed(F.col("start"), _front(merged), self.delay)
+                    publish(merged, closed, batch)
+                    open_bars.replace(merged.where(~closed), batch=batch)
+
+        return in_seq_order(Job(events, write, self.progress))
+
+
+def _front(measured: DataFrame) -> Column:
+    # The newest event is never late and its bar is open, so it is always among those remembered.
+    return F.lit(measured.agg(F.max("ts")).first()[0]).cast("long")

@@ -11,6 +11,7 @@ from barwright.schemas import DOUBLE, LONG, TEXT, record
 from barwright.session import cached
 from barwright.sources.keyed_table import KeyedTable, UpsertTarget
 from barwright.streaming.job import Job, Progress
+from barwright.streaming.nearby import near
 
 # Each half of a ticker row, in the order in which newer values sort after older ones.
 _LAST_TRADE = record(trade_ts=LONG, trade_seq=LONG, last_price=DOUBLE, last_qty=DOUBLE)
@@ -74,24 +75,21 @@ def large_trade_response(
     depth = progress.state_table(trades.sparkSession, _DEPTH, ["ts", "symbol", "batch"])
     ts = F.col("ts")
 
-    def near(stored: DataFrame, rows: DataFrame, side: int) -> DataFrame:
+    def beside(stored: DataFrame, rows: DataFrame, side: int) -> DataFrame:
         """The stored rows in the blocks of `rows`, and in those just before (-1) or after (1)."""
-        earliest, latest = rows.agg(F.min(ts), F.max(ts)).first()
-        if earliest is None:
-            return stored.limit(0)
         block = clock.whole_units(ts, span_ms)
         blocks = rows.select("symbol", F.explode(F.array(block, block + side)).alias("block"))
-        recent = stored.where(ts.between(earliest - span_ms, latest + span_ms))
-        placed = recent.withColumn("block", block)
+        nearby = stored.where(near(rows, ("ts", "ts"), ("ts", "ts"), span_ms))
+        placed = nearby.withColumn("block", block)
         return placed.join(blocks.distinct(), ["symbol", "block"], "semi").drop("block")
 
     def write(rows: DataFrame, batch: str) -> None:
         with cached(rows), cached(quoted_depth(rows.where(F.col("turnover").isNull()))) as fresh:
             depth.upsert(fresh.withColumn("batch", F.lit(batch)))
             arrived = rows.where(F.col("turnover").isNotNull()).select(*_TRADE.names)
-            affected = near(table.read(), fresh, -1).select(*_TRADE.names)
+            affected = beside(table.read(), fresh, -1).select(*_TRADE.names)
             with cached(arrived.union(affected).distinct()) as due:
-                table.upsert(book_response(due, near(depth.read(), due, 1), span_ms))
+                table.upsert(book_response(due, beside(depth.read(), due, 1), span_ms))
 
     table.create()
     both = large_trades(trades, min_turnover).unionByName(

@@ -1,6 +1,7 @@
 """From raw frames to the two topics, and from the topics to typed archives.
 
 Each job parses its input once. Every row ends either in the target or in the quarantine.
+Frames that come without a `seq` are numbered as they are published.
 """
 
 from collections.abc import Sequence
@@ -20,6 +21,7 @@ from barwright.operators.validation import split
 from barwright.schemas import REJECTED_FRAME
 from barwright.session import cached
 from barwright.sources.append_table import AppendTable
+from barwright.sources.raw_frames import numbered
 from barwright.sources.topics import Topic
 from barwright.streaming.job import Job, Progress
 
@@ -67,14 +69,16 @@ def _ingest(
     strict: bool,
 ) -> Job:
     def write(rows: DataFrame, batch: str) -> None:
-        with cached(rows):
-            valid, rejected = split(rows, "reason", strict=strict)
+        with cached(rows if "seq" in rows.columns else numbered(rows)) as frames:
+            valid, rejected = split(frames, "reason", strict=strict)
             topic.publish(valid.select("seq", canonical_symbol().alias("key"), "value"), batch)
             quarantine.append(rejected, batch)
 
     topic.create()
-    value = F.when(F.col("reason").isNull(), message).otherwise(F.col("value"))
-    return Job(checked.withColumn("value", value).select(*REJECTED_FRAME.names), write, progress)
+    reason = F.coalesce("reason", F.when(F.col("symbol").isNull(), "symbol"))
+    value = F.when(reason.isNull(), message).otherwise(F.col("value"))
+    kept = [name for name in REJECTED_FRAME.names if name in checked.columns]
+    return Job(checked.withColumns({"value": value, "reason": reason})[kept], write, progress)
 
 
 def feed_account(frames: DataFrame, topic: Topic, quarantine: AppendTable) -> DataFrame:

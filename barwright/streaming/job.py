@@ -6,10 +6,11 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from barwright.session import is_local
+from barwright.session import cached, is_local
 from barwright.sources.files import Folder
 from barwright.sources.keyed_table import KeyedTable
 
@@ -89,6 +90,32 @@ class Job:
             return writer.start()
 
 
+class OutOfOrder(ValueError):
+    """A batch holds rows that should have come before those of an earlier batch."""
+
+
+def in_seq_order(job: Job) -> Job:
+    """`job`, failing before it writes a batch whose `seq` is not past that of all earlier ones.
+
+    Files that arrive out of turn, or several partitions of a broker, can cause that. A job that
+    depends on the order would otherwise give different answers without a sign.
+    """
+    reached = Folder(job.stream.sparkSession, f"{job.progress.folder}/reached")
+
+    def write(rows: DataFrame, batch: str) -> None:
+        number = int(batch.rpartition("-")[2])
+        before = reached.read_json(f"{number - 1}.json") if number else None
+        with cached(rows):
+            least, greatest = rows.agg(F.min("seq"), F.max("seq")).first()
+            if None not in (before, least) and least <= before:
+                raise OutOfOrder(f"batch {number} goes back to seq {least} after seq {before}")
+            if not reached.exists(f"{number}.json"):
+                reached.write_json(f"{number}.json", before if greatest is None else greatest)
+            job.write(rows, batch)
+
+    return replace(job, write=write)
+
+
 def run(*jobs: Job) -> list[StreamingQuery]:
     """Run jobs side by side until all have ended. The first failure stops them and is raised."""
     queries = []

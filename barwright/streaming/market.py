@@ -4,15 +4,17 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barwright import schemas
 from barwright.operators.bars import book_bars, trade_bars
+from barwright.operators.messages import check_trade_messages, unpack_levels
 from barwright.sources.append_table import AppendTable
 from barwright.sources.keyed_table import KeyedTable, UpsertTarget
 from barwright.sources.topics import FolderTopic, Topic
 from barwright.streaming import ingest
-from barwright.streaming.bars import book_bar_jobs, trade_bar_jobs
+from barwright.streaming.bars import BOOK_BARS, TRADE_BARS, BarKind, bar_job
 from barwright.streaming.job import Job, Progress, run
 
 
@@ -23,10 +25,11 @@ class Feed:
     topic_name: str
     table_name: str
     bar_schema: StructType
+    total_column: str
     archive_schema: StructType
     ingest_job: Callable[..., Job]
     archive_job: Callable[..., Job]
-    bar_jobs: Callable[..., list[Job]]
+    bar_kind: BarKind
     to_bars: Callable[..., DataFrame]
 
 
@@ -34,20 +37,22 @@ TRADE_FEED = Feed(
     schemas.TRADE_TOPIC,
     schemas.TRADE_BAR_TABLE,
     schemas.TRADE_BAR,
+    "total_qty",
     schemas.ARCHIVED_TRADE,
     ingest.trade_ingest,
     ingest.trade_archive,
-    trade_bar_jobs,
+    TRADE_BARS,
     trade_bars,
 )
 BOOK_FEED = Feed(
     schemas.BOOK_TOPIC,
     schemas.BOOK_BAR_TABLE,
     schemas.BOOK_BAR,
+    "total_liquidity",
     schemas.ARCHIVED_LEVEL,
     ingest.depth_ingest,
     ingest.book_archive,
-    book_bar_jobs,
+    BOOK_BARS,
     book_bars,
 )
 
@@ -99,10 +104,10 @@ class Flow:
         tables = self.archive, self.undecodable("archive")
         return self.feed.archive_job(self.topic, *tables, self.progress / "archive")
 
-    def bar_jobs(self, *, set_aside: bool = True, **bar_options) -> list[Job]:
-        """The job that keeps the bars, and with `set_aside` one for the `undecodable` messages."""
-        quarantine = self.undecodable("bars") if set_aside else None
-        return self.feed.bar_jobs(self.topic, self.bars, self.progress, quarantine, **bar_options)
+    def bar_job(self, **bar_options) -> Job:
+        """The job that keeps the bars, and sets aside the `undecodable` messages."""
+        tables, progress = (self.bars, self.undecodable("bars")), self.progress / "bars"
+        return bar_job(self.feed.bar_kind, self.topic, *tables, progress, **bar_options)
 
     def backfill(self, events: DataFrame, **bar_options) -> None:
         """Replace the stored bars that `events` cover, which must hold all rows of those bars."""
@@ -145,6 +150,18 @@ class Market:
             for flow, frames in zip(self.flows, (trade_frames, depth_frames))
         ]
 
+    def published(self) -> DataFrame:
+        """Every trade and level on the topics, with the exchange's time or that of arrival."""
+        trades = check_trade_messages(self.trades.topic.read()).select(
+            F.lit("trade").alias("feed"), "symbol", "position", "side", "price", "qty", "ts"
+        )
+        levels = unpack_levels(self.book.topic.read()).select(
+            F.lit("depth"), "symbol", "position", "order_type", "price", "qty", "ts"
+        )
+        is_trade, ts = F.col("feed") == "trade", F.col("ts")
+        times = {"trade_ts": F.when(is_trade, ts), "arrival_ts": F.when(~is_trade, ts)}
+        return trades.union(levels).withColumns(times).drop("ts")
+
     def run(
         self,
         trade_frames: DataFrame,
@@ -158,10 +175,10 @@ class Market:
 
         When live, all four jobs run at once. Otherwise the bar jobs follow the ingest jobs,
         because a job that ends with its input must not start before that input is complete.
-        The topics hold validated messages, so no job reads them for rejects.
+        Every frame ends in a bar or in a quarantine.
         """
         publishing = self.ingest_jobs(trade_frames, depth_frames, symbols, strict=strict)
-        bars = [job for flow in self.flows for job in flow.bar_jobs(set_aside=False, **bar_options)]
+        bars = [flow.bar_job(**bar_options) for flow in self.flows]
         if any(flow.progress.live for flow in self.flows):
             run(*publishing, *bars)
         else:

@@ -1,15 +1,21 @@
 """Jobs that watch the trade feed in its order of arrival."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
+from barwright.functions.clock import whole_units
 from barwright.operators.feed_health import price_jumps
 from barwright.operators.frames import normalize_trades
 from barwright.operators.validation import priced
-from barwright.schemas import BUY, DOUBLE, LONG, SELL, TEXT, TRADE_MARK, record
+from barwright.schemas import DOUBLE, LONG, TEXT, TRADE_MARK, record
 from barwright.session import cached
 from barwright.sources.append_table import AppendTable
-from barwright.streaming.job import Job, Progress
+from barwright.streaming.job import Job, Progress, in_seq_order
 
 IDENTIFIED_TRADE = record(
     seq=LONG, symbol=TEXT, trade_id=LONG, ts=LONG, price=DOUBLE, qty=DOUBLE, side=TEXT
@@ -24,33 +30,51 @@ PRICE_JUMP = record(
     price_ratio=DOUBLE,
     direction=TEXT,
 )
+_IDS_PER_BLOCK = 4_096
 
 
 def deduplicated_trades(frames: DataFrame, table: AppendTable, progress: Progress) -> Job:
     """Append each symbol's trade ids once, as their first valid frame gave them.
 
-    Ids are remembered for good, spread over the state store by symbol and id. Frames without
-    an id all pass.
+    Ids are remembered for good, as one bit each in blocks of consecutive ids, which spreads a busy
+    symbol over the state store. Frames without an id all pass, and leave nothing behind.
     """
-    # `dropDuplicates` would keep any one of the copies in a batch, so this is an aggregate.
-    # Its update is new if all copies so far carry the same batch time.
-    trades = normalize_trades(frames).withColumns(
-        {"sold": F.col("side") == SELL, "batch_time": F.current_timestamp()}
+    trades = normalize_trades(frames)
+    has_id, number = F.col("trade_id").isNotNull(), F.coalesce("trade_id", "seq")
+    blocks = trades.select(
+        *[name for name in IDENTIFIED_TRADE.names if name != "trade_id"],
+        has_id.alias("has_id"),
+        whole_units(number, _IDS_PER_BLOCK).alias("block"),
+        F.pmod(number, F.lit(_IDS_PER_BLOCK)).alias("place"),
     )
-    without_id = F.when(F.col("trade_id").isNull(), F.col("seq")).alias("without_id")
-    firsts = trades.groupBy("symbol", "trade_id", without_id).agg(
-        F.min("seq").alias("seq"),
-        *[F.min_by(name, "seq").alias(name) for name in ("ts", "price", "qty", "sold")],
-        (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+    firsts = blocks.groupBy("has_id", "symbol", "block").applyInPandasWithState(
+        _first_deliveries, blocks.schema, "seen binary", "append", "NoTimeout"
     )
-    passing = firsts.where("is_new").withColumn("side", F.when(F.col("sold"), SELL).otherwise(BUY))
-    return Job(passing.select(*IDENTIFIED_TRADE.names), table.append, progress, "update")
+    trade_id = F.when(F.col("has_id"), F.col("block") * _IDS_PER_BLOCK + F.col("place"))
+    passing = firsts.withColumn("trade_id", trade_id).select(*IDENTIFIED_TRADE.names)
+    return Job(passing, table.append, progress)
+
+
+def _first_deliveries(
+    key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    if not key[0]:
+        yield from chunks
+        return
+    stored = state.get[0] if state.exists else bytes(_IDS_PER_BLOCK // 8)
+    seen, firsts = np.unpackbits(np.frombuffer(stored, np.uint8)).view(bool), None
+    for chunk in chunks:
+        unseen = pd.concat([firsts, chunk[~seen[chunk["place"]]]])
+        firsts = unseen.sort_values("seq").drop_duplicates("place")
+    seen[firsts["place"]] = True
+    state.update((np.packbits(seen).tobytes(),))
+    yield firsts
 
 
 def price_jump_alerts(
     trades: DataFrame, alerts: AppendTable, progress: Progress, **thresholds: float
 ) -> Job:
-    """Append an alert for each of the `price_jumps`. Batches must arrive in `seq` order.
+    """Append an alert for each of the `price_jumps`. A batch out of `seq` order fails the job.
 
     Each symbol's last trade is remembered in a table and joins the next batch as one more row.
     A state function per symbol would put all of a busy symbol's batch through one task.
@@ -66,4 +90,4 @@ def price_jump_alerts(
             newest = known.groupBy("symbol").agg(F.max(F.struct(*TRADE_MARK.names)).alias("mark"))
             last_trades.replace(newest.select("symbol", "mark.*"), batch=batch)
 
-    return Job(priced(trades).select(*marks.names), write, progress)
+    return in_seq_order(Job(priced(trades).select(*marks.names), write, progress))

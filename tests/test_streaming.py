@@ -16,20 +16,35 @@ from barwright import schemas
 from barwright.functions import clock
 from barwright.models.forecasting import OUTLOOK, Forecaster, forecast_ahead
 from barwright.operators.bars import sliding_vwap, trade_bars
+from barwright.operators.messages import unpack_levels
 from barwright.operators.spans import silences
+from barwright.operators.validation import check_trades
 from barwright.plans import bars_sql, feeds_sql, inputs_sql, live_sql
 from barwright.plans.live import stream_book_bars_closed, stream_price_jump_alerts
-from barwright.schemas import BAR_KEY, LEVEL, MESSAGE, TRADE, TRADE_BAR
+from barwright.schemas import BAR_KEY, LEVEL, MESSAGE, REJECTED_MESSAGE, TRADE, TRADE_BAR
 from barwright.sources.append_table import AppendTable
 from barwright.sources.dataset import Dataset
 from barwright.sources.keyed_table import KeyedTable
 from barwright.sources.parquet import stream_parquet
+from barwright.sources.raw_frames import text_frames
 from barwright.sources.replay import Replay
 from barwright.sources.topics import FolderTopic
 from barwright.streaming import activity, bars, combined, forecasts, ingest, trades
+from barwright.streaming.backlog import catch_up
 from barwright.streaming.job import Job, Progress, run
-from barwright.streaming.market import Market
-from tests.support import T0, assert_same_rows, expected, frame, lookup, minute, to_pandas, tuples
+from barwright.streaming.market import BOOK_FEED, TRADE_FEED, Flow, Market
+from barwright.streaming.nearby import near
+from tests.support import (
+    T0,
+    assert_same_rows,
+    expected,
+    frame,
+    lookup,
+    minute,
+    physical_plan,
+    to_pandas,
+    tuples,
+)
 
 
 class Bench:
@@ -108,23 +123,104 @@ def test_every_message_ends_in_the_archive_or_the_quarantine(bench):
 
 
 @pytest.mark.parametrize(
-    ("source", "make_jobs", "schema", "sql"),
+    ("source", "kind", "schema", "sql"),
     [
-        ("trade_messages", bars.trade_bar_jobs, TRADE_BAR, bars_sql.TRADE_BARS_STREAM),
-        ("book_messages", bars.book_bar_jobs, schemas.BOOK_BAR, bars_sql.BOOK_BARS_STREAM),
+        ("trade_messages", bars.TRADE_BARS, TRADE_BAR, bars_sql.TRADE_BARS_STREAM),
+        ("book_messages", bars.BOOK_BARS, schemas.BOOK_BAR, bars_sql.BOOK_BARS_STREAM),
     ],
     ids=["trades", "book"],
 )
-def test_bars_resume_without_losing_or_doubling_a_row(bench, source, make_jobs, schema, sql):
+def test_bars_resume_without_losing_or_doubling_a_row(bench, source, kind, schema, sql):
     recorded, table = bench.replay(source), bench.keyed(schema)
     quarantine = bench.appended("quarantine", schemas.REJECTED_MESSAGE)
     topic = FolderTopic(bench.spark, f"{bench.folder}/{source}")
-    play(make_jobs(topic, table, bench.progress, quarantine), recorded)
+    play([bars.bar_job(kind, topic, table, quarantine, bench.progress)], recorded)
     bench.check(table.read(), sql)
     rejects = tuples(quarantine.read().select("seq", "position"))
     assert 0 < len(rejects) == len(set(rejects))
 
 
+def test_a_bar_job_reads_and_parses_each_message_once(bench):
+    flow = Flow.in_folder(bench.spark, TRADE_FEED, str(bench.folder))
+    (query,) = run(replace(flow, topic=bench.data.topic("trade_messages")).bar_job())
+    assert query.lastProgress.numInputRows == bench.data.read("trade_messages").count()
+    assert flow.undecodable("bars").read().count() > 0
+
+
+def test_a_bar_job_with_a_watermark_sets_late_messages_aside(bench):
+    flow = Flow.in_folder(bench.spark, TRADE_FEED, str(bench.folder))
+    for batch in ([1, 64], [2, 65], [3, 66]):
+        texts = [(at, "A", f'{{"symbol":"A","ts":{T0 + 1_000 * at},"price":1,"qty":1}}') for at in batch]
+        flow.topic.publish(frame(bench.spark, MESSAGE, texts))
+        run(flow.bar_job(watermark=timedelta(seconds=5)))
+    assert sorted(tuples(flow.bars.read().select("total_qty"))) == [(2.0,), (3.0,)]
+    assert tuples(flow.undecodable("bars").read().select("seq", "reason")) == [(3, "late")]
+
+
+def test_times_in_other_units_end_in_the_same_bars_or_a_quarantine(bench):
+    spark, times = bench.spark, [T0, T0 * 10**3, T0 * 10**6, -T0 * 10**6]
+    texts = [f'{{"T":{ts},"p":"2","q":"1","m":true}}' for ts in times]
+    feeds = bench.appended("trades", schemas.FRAME), bench.appended("depth", schemas.FRAME)
+    feeds[0].append(frame(spark, schemas.FRAME, [(i, "a", T0, text) for i, text in enumerate(texts)]))
+    book = [(i, "a", ts, '{"bids":[[1,1]],"asks":[]}') for i, ts in enumerate(times)]
+    feeds[1].append(frame(spark, schemas.FRAME, book))
+    market = Market.in_folder(spark, str(bench.folder))
+    market.run(*(stream_parquet(spark, feed.path, schemas.FRAME) for feed in feeds))
+    run(market.trades.archive_job())
+
+    def comparable(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("window_start", clock.to_minute("window_start"))
+
+    events = frame(spark, TRADE, [(i, "A", 2.0, 1.0, "sell", ts) for i, ts in enumerate(times)])
+    for other in (market.trades.bars.read(), trade_bars(market.trades.archive.read())):
+        assert_same_rows(comparable(other), comparable(trade_bars(events)))
+    assert [error for *_, error in check_trades(events).collect()] == [None, None, "ts", "ts"]
+    for flow in market.flows:
+        set_aside = flow.undecodable("bars").read().select("seq", "reason")
+        assert (flow.bars.read().count(), sorted(tuples(set_aside))) == (2, [(2, "ts"), (3, "ts")])
+
+
+def test_catching_up_resumes_after_a_crash(bench, monkeypatch):
+    flow = Flow.in_folder(bench.spark, TRADE_FEED, str(bench.folder))
+    flow = replace(flow, topic=bench.data.topic("trade_messages"))
+    size, append = -(-flow.topic.read().count() // 4), AppendTable.append
+
+    def fail_to_log_the_second_batch(table, rows, batch=None):
+        if table.path.endswith("log") and batch.endswith("01"):
+            raise RuntimeError("power cut")
+        append(table, rows, batch)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(AppendTable, "append", fail_to_log_the_second_batch)
+        catch_up(flow, size)
+    report = f"SELECT * EXCLUDE (topic) FROM ({bars_sql.TOPIC_BACKLOG_CATCHUP}) WHERE topic = 'trade'"
+    bench.check(catch_up(flow, size), report)
+    bench.check(flow.bars.read(), bars_sql.TRADE_BARS_STREAM)
+
+
+def test_raw_text_keeps_its_stamp_through_a_crash(bench):
+    # Made-up frames: two snapshots, an empty line, and a line without its symbol.
+    snapshot = '{"bids":[["1","2"]],"asks":[["3","4"]]}'
+    (bench.folder / "raw").mkdir()
+    (bench.folder / "raw" / "1.txt").write_text(f"a%09b\t{snapshot}\n" * 2 + f"a\t\n{snapshot}\n")
+    flow, stamps = Flow.in_folder(bench.spark, BOOK_FEED, str(bench.folder)), []
+    job = flow.ingest_job(text_frames(bench.spark, str(bench.folder / "raw")))
+
+    def write(rows: DataFrame, batch: str) -> None:
+        stamps.append(rows.first().recv_ts)
+        job.write(rows, batch)
+
+    started = time.time() * 1_000
+    crash_after_writing(replace(job, write=write))
+    run(replace(job, write=write))
+    levels = unpack_levels(flow.topic.read())
+    assert stamps[0] == stamps[1] and started - 1 <= stamps[0] <= time.time() * 1_000
+    assert tuples(levels.groupBy("symbol", "ts").count()) == [("A\tB", stamps[0], 4)]
+    assert levels.select("seq").distinct().count() == 2
+    rejects = tuples(flow.quarantine.read().select("value", "reason"))
+    assert sorted(rejects) == [("", "json"), (snapshot, "symbol")]
+
+
 def test_a_resumed_job_reads_only_what_is_new(bench):
     replay, table = bench.replay("trade_events", 2), bench.keyed(TRADE_BAR)
     job = bars.upserting(trade_bars(replay.stream()), table, bench.progress)
@@ -137,8 +233,8 @@ def test_a_live_job_picks_up_messages_while_it_runs(bench, monkeypatch):
     monkeypatch.setattr("barwright.streaming.job.LIVE_INTERVAL", "100 milliseconds")
     topic, table = FolderTopic(bench.spark, f"{bench.folder}/topic"), bench.keyed(TRADE_BAR)
     topic.create()
-    (job,) = bars.trade_bar_jobs(topic, table, replace(bench.progress, live=True))
-    query = job.start()
+    quarantine, live = bench.appended("bad", REJECTED_MESSAGE), replace(bench.progress, live=True)
+    query = bars.bar_job(bars.TRADE_BARS, topic, table, quarantine, live).start()
     try:
         for seq in (1, 2):
             text = f'{{"symbol":"A","ts":{T0},"price":{seq},"qty":1}}'
@@ -176,16 +272,36 @@ def test_closed_bars_are_final_and_late_levels_are_counted(bench):
     batches = [[0, 59_999, 64_999], [30_000, 65_000], [1, 1, 2, 125_000]]
     inbox, table = bench.appended("inbox", LEVEL), bench.appended("bars", bars.COUNTED_BOOK_BAR)
     levels = stream_parquet(bench.spark, inbox.path, LEVEL)
-    job = bars.closed_book_bars(levels, table, bench.progress)
+    too_late = bench.appended("too_late", bars.LATE_LEVELS)
+    job = bars.closed_book_bars(levels, table, too_late, bench.progress)
     emitted = []
-    for batch in batches:
-        rows = [(0, "A", 2.0, 1.0, "bid", T0 + at) for at in batch]
+    for seq, batch in enumerate(batches):
+        rows = [(seq, "A", 2.0, 1.0, "bid", T0 + at) for at in batch]
         inbox.append(frame(bench.spark, LEVEL, rows))
-        (query,) = run(job)
+        run(job)
         emitted.append(sorted(tuples(table.read().select("window_start", "levels"))))
     assert emitted == [[], [(minute(0), 3)], [(minute(0), 3), (minute(1), 2)]]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
-    assert bars.count_dropped_levels(inbox.read(), table.read()) == 3
+    assert bars.BOOK_BARS.memory(bench.spark, bench.progress).read().count() == 1
+    assert tuples(too_late.read().select("seq", "levels")) == [(2, 3)]
+
+
+@pytest.mark.parametrize("batches", [2, 20])
+def test_closed_bars_do_not_depend_on_the_batches(bench, monkeypatch, batches):
+    whole = tuples(stream_book_bars_closed(bench.spark, bench.data_dir))
+    monkeypatch.setattr(Dataset, "batches", lambda data, table: batches)
+    assert_same_rows(stream_book_bars_closed(bench.spark, bench.data_dir), whole)
+
+
+def test_a_batch_that_goes_back_in_seq_is_reported(bench):
+    inbox, alerts = bench.appended("inbox", TRADE), bench.appended("alerts", trades.PRICE_JUMP)
+    stream = stream_parquet(bench.spark, inbox.path, TRADE)
+    job = trades.price_jump_alerts(stream, alerts, bench.progress)
+    inbox.append(frame(bench.spark, TRADE, [(5, "A", 1.0, 1.0, "buy", T0)]))
+    run(job)
+    inbox.append(frame(bench.spark, TRADE, [(4, "A", 9.0, 1.0, "buy", T0 + 1)]))
+    with pytest.raises(StreamingQueryException, match="goes back to seq 4 after seq 5"):
+        run(job)
+    assert alerts.read().isEmpty()
 
 
 def test_closed_bars_hold_every_timely_level(spark, data_dir):
@@ -200,7 +316,7 @@ def test_closed_bars_hold_every_timely_level(spark, data_dir):
     found = to_pandas(stream_book_bars_closed(spark, data_dir)).set_index(key)
     assert found.index.is_unique and found.index.isin(wanted.index).all()
     counted = found.levels.reindex(wanted.index, fill_value=0)
-    assert counted.between(wanted.levels - wanted.late, wanted.levels).all()
+    assert (counted == wanted.levels - wanted.late).all()
     exact = wanted[wanted.late == 0].drop(columns="late")
     np.testing.assert_allclose(found.loc[exact.index], exact, rtol=1e-9, atol=1e-12)
 
@@ -240,8 +356,10 @@ def test_trade_ids_are_remembered_across_restarts(bench):
     run(job)
     resent = recorded.where(F.col("value").rlike('"t": [0-9]'))
     inbox.append(resent.withColumn("seq", F.col("seq") + 10**6))
-    run(job)
+    (query,) = run(job)
     bench.check(table.read(), live_sql.STREAM_DEDUP_TRADES)
+    blocks = table.read().dropna().select("symbol", clock.whole_units("trade_id", 4_096))
+    assert query.lastProgress.stateOperators[0].numRowsTotal == blocks.distinct().count()
 
 
 def test_price_jumps_across_batches(bench):
@@ -268,6 +386,18 @@ def test_late_trades_join_bursts(bench):
     bench.check(activity.read_bursts(table), live_sql.STREAM_TRADE_BURSTS)
 
 
+def test_a_very_late_row_reads_only_its_own_neighbours(bench):
+    stored = [(symbol, T0 + clock.DAY * day, T0 + clock.DAY * day + 9) for symbol in "ABC" for day in range(30)]
+    table = bench.keyed(activity.SPAN, activity.SPAN_KEY)
+    for version in (stored[::2], stored[1::2]):
+        table.upsert(frame(bench.spark, activity.SPAN, version))
+    arriving = [("B", T0 + 99, T0 + 99), stored[29], stored[89]]
+    ends = ("first_ts", "last_ts")
+    read = table.read().where(near(frame(bench.spark, activity.SPAN, arriving), ends, ends, 2_000))
+    assert sorted(tuples(read)) == [stored[29], stored[30], stored[59], stored[89]]
+    assert "PushedFilters: [Or(And(" in physical_plan(read).replace("IsNotNull(_deleted), ", "")
+
+
 def test_late_levels_shorten_split_and_cancel_silences(bench):
     table = bench.keyed(activity.SPAN, activity.SPAN_KEY)
     scrambled(bench, "ob_events", partial(activity.book_activity, table=table))

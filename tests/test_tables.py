@@ -18,7 +18,7 @@ from barwright.sources.files import Folder
 from barwright.sources.jdbc import Database, JdbcTable
 from barwright.sources.keyed_table import KeyedTable
 from barwright.sources.replay import Replay
-from barwright.streaming.job import run
+from barwright.streaming.job import Job, Progress, run
 from barwright.streaming.market import BOOK_FEED, TRADE_FEED, Flow
 from tests.support import assert_same_rows, expected, frame, minute, physical_plan, tuples
 
@@ -95,7 +95,7 @@ def test_a_bar_job_creates_and_keeps_its_database_table(
     flow = replace(Flow.in_folder(spark, feed, str(tmp_path)), bars=table)
     replay = Replay(Dataset(spark, sample_dir).read(recording), flow.topic.path)
     for _ in replay.deliveries():
-        run(*flow.bar_jobs(set_aside=False))
+        run(flow.bar_job())
     assert_same_rows(table.read(), expected(sample_dir, sql))
 
 
@@ -217,6 +217,27 @@ def test_kafka_records_of_other_producers_are_read_in_order_from_the_earliest_of
     assert options["includeHeaders"] == "true"
 
 
+def test_a_kafka_batch_that_is_sent_again_is_read_once(spark, tmp_path):
+    def landed(batch: str, offset: int):
+        sent = topics.to_kafka_records(frame(spark, MESSAGE, [(1, "A", "{}"), (2, "A", "{}")]), batch)
+        place = {"offset": offset + F.monotonically_increasing_id(), "partition": F.lit(0)}
+        return sent.withColumns({"key": F.lit(None).cast("binary"), **place})
+
+    foreign = landed("none", 9).withColumn("headers", F.slice("headers", 1, 0))
+    broker, schema = str(tmp_path / "broker"), foreign.schema
+    table = AppendTable(spark, str(tmp_path / "read"), MESSAGE)
+    records = topics.without_repeats(spark.readStream.schema(schema).parquet(f"{broker}/*"))
+    job = Job(topics.from_kafka_records(records), table.append, Progress(str(tmp_path / "progress")))
+    first = landed("a", 0).union(landed("a", 2))
+    for number, arriving in enumerate([first, landed("a", 4).union(landed("b", 6)).union(foreign)]):
+        arriving.write.parquet(f"{broker}/{number}")
+        run(job)
+    assert table.read().count() == topics.without_repeats(spark.read.parquet(f"{broker}/*")).count()
+    assert table.read().count() == 6
+    options = topics.KafkaTopic(spark, "broker:9092", "raw_trade", batch_messages=500).read_options()
+    assert options["maxOffsetsPerTrigger"] == "500"
+
+
 def test_workspaces_lie_in_the_shared_folder(spark):
     shared = spark.conf.get(session.CHECKPOINT_DIR)
     first, second = (session.new_workspace(spark, "job") for _ in range(2))
