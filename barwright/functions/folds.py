@@ -32,6 +32,11 @@ def total(value: Column | str) -> Fold:
     return Fold(F.sum, _add, _column(value))
 
 
+def product(value: Column | str) -> Fold:
+    """The product of the values that are not null."""
+    return Fold(F.product, lambda a, b: F.coalesce(a * b, a, b), _column(value))
+
+
 def count() -> Fold:
     """The number of rows."""
     return total(F.lit(1))

@@ -1,8 +1,10 @@
 """Indicators, risk measures and cross-symbol relations, from the stored trade bars."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from barwright.operators import correlation, indicators, patterns, returns
+from barwright.operators import correlation, indicators, patterns, returns, strategies
 from barwright.sources.dataset import Dataset
 
 
@@ -79,3 +81,13 @@ def correlation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_price_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five earlier half hours, of any symbol, most like each symbol's latest one."""
     return patterns.similar_patterns(patterns.price_shapes(_bars(spark, data_dir)))
+
+
+def breakout_strategy_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    lookbacks: Sequence[int] = strategies.LOOKBACKS,
+    fee: float = strategies.FEE,
+) -> DataFrame:
+    """The round trips of a breakout rule with fees, and its equity, for three lookbacks."""
+    return strategies.breakout_trips(_bars(spark, data_dir), lookbacks, fee)

@@ -134,3 +134,37 @@ SELECT symbol, min(reached) AS cluster, count(*) AS cluster_size,
        (SELECT count(*) FROM linked WHERE linked.symbol = reach.symbol) AS links
 FROM reach GROUP BY symbol
 """
+
+
+def _breakout_orders(lookback: int) -> str:
+    return f"""
+    SELECT symbol, {lookback} AS lookback, lead(window_start) OVER w AS at_time,
+           lead(open_price) OVER w AS price, false AS forced,
+           CASE WHEN count(*) OVER earlier < {lookback} THEN NULL
+                WHEN close_price > max(close_price) OVER earlier THEN true
+                WHEN close_price < min(close_price) OVER earlier THEN false END AS buys
+    FROM bars
+    WINDOW w AS (PARTITION BY symbol ORDER BY window_start),
+           earlier AS (w ROWS BETWEEN {lookback} PRECEDING AND 1 PRECEDING)
+    UNION ALL
+    SELECT symbol, {lookback}, max(window_start), arg_max(close_price, window_start), true, false
+    FROM bars GROUP BY symbol"""
+
+
+BREAKOUT_STRATEGY_BACKTEST = f"""
+WITH bars AS (FROM trade_bar_history WHERE {positive("open_price", "close_price")}),
+orders AS ({" UNION ALL ".join(map(_breakout_orders, (15, 60, 240)))}),
+fills AS (
+    FROM orders WHERE buys IS NOT NULL AND at_time IS NOT NULL
+    QUALIFY buys <> lag(buys, 1, false) OVER (
+        PARTITION BY symbol, lookback ORDER BY at_time, forced)),
+trips AS (
+    SELECT *, lag(at_time) OVER w AS entry_time, lag(price) OVER w AS entry_price
+    FROM fills WINDOW w AS (PARTITION BY symbol, lookback ORDER BY at_time, forced)
+    QUALIFY NOT buys)
+SELECT symbol, lookback, (row_number() OVER w)::INTEGER AS trip, entry_time, entry_price,
+       at_time AS exit_time, price AS exit_price, forced,
+       0.999 * 0.999 * price / entry_price AS growth,
+       product(0.999 * 0.999 * price / entry_price) OVER w AS equity
+FROM trips WINDOW w AS (PARTITION BY symbol, lookback ORDER BY at_time)
+"""
