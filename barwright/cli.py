@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barwright import schemas
 from barwright.functions import clock
-from barwright.models import forecasting
+from barwright.models import forecasting, tokens
 from barwright.operators.history import to_ohlcv
 from barwright.plans.catalog import plans
 from barwright.session import build_session
 from barwright.sources.jdbc import Database, JdbcTable
 from barwright.sources.keyed_table import KeyedTable
 from barwright.sources.parquet import stream_parquet
+from barwright.sources.raw_frames import text_frames, topic_frames
 from barwright.sources.topics import FolderTopic, KafkaTopic
+from barwright.streaming.backlog import catch_up
 from barwright.streaming.job import Progress, run
 from barwright.streaming.market import BOOK_FEED, TRADE_FEED, Feed, Flow, Market
 
@@ -35,8 +37,15 @@ def _parser() -> argparse.ArgumentParser:
     jobs.add_argument("--live", action="store_true", help="keep running when the input is read")
 
     feeds = argparse.ArgumentParser(add_help=False)
-    feeds.add_argument("--trade-frames", required=True, help="Parquet capture of the trade feed")
-    feeds.add_argument("--depth-frames", required=True, help="Parquet capture of the book feed")
+    feeds.add_argument("--trade-frames", required=True, help="folder or topic of the trade feed")
+    feeds.add_argument("--depth-frames", required=True, help="folder or topic of the book feed")
+    feeds.add_argument(
+        "--frames-as",
+        choices=("parquet", "text", "topic"),
+        default="parquet",
+        help="a Parquet capture, or raw text in files or on a topic, which is stamped on arrival",
+    )
+    feeds.add_argument("--feed-symbol", help="the symbol of raw text that does not carry one")
     feeds.add_argument("--symbols", nargs="+", help="subscribe to these only")
     feeds.add_argument("--strict", action="store_true", help="fail on a bad frame")
 
@@ -44,6 +53,9 @@ def _parser() -> argparse.ArgumentParser:
     one_job.add_argument("--source", help="the topic's folder, or with --kafka its name")
     one_job.add_argument("--target", help="the bar table's folder, or with --postgres its name")
     one_job.add_argument("--progress", help="the folder for the job's position and state")
+    one_job.add_argument(
+        "--catch-up", type=int, metavar="MESSAGES", help="work off the backlog so many at a time"
+    )
 
     length = argparse.ArgumentParser(add_help=False)
     length.add_argument("--bar-seconds", type=int, default=60, help="the length of a bar")
@@ -77,6 +89,10 @@ def _parser() -> argparse.ArgumentParser:
         "--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="only these"
     )
 
+    command("train", _train, places).add_argument(
+        "--model", required=True, help="the new folder to save the model in"
+    )
+
     forecast = command("forecast", _forecast, places, output)
     forecast.add_argument(
         "--predictor",
@@ -84,6 +100,7 @@ def _parser() -> argparse.ArgumentParser:
         metavar="MODULE:FACTORY",
         help="a callable that returns the model; executors must be able to import it",
     )
+    forecast.add_argument("--model", help="use the model saved in this folder instead")
     forecast.add_argument("--lookback", type=int, default=forecasting.LOOKBACK)
     forecast.add_argument("--horizon", type=int, default=forecasting.HORIZON)
     forecast.add_argument(
@@ -134,8 +151,18 @@ def _open_market(options: argparse.Namespace) -> Market:
 
 
 def _frames(options: argparse.Namespace) -> list[DataFrame]:
-    paths = (options.trade_frames, options.depth_frames)
-    return [stream_parquet(_session(), path, schemas.FRAME) for path in paths]
+    spark = _session()
+
+    def stream(place: str) -> DataFrame:
+        if options.frames_as == "parquet":
+            return stream_parquet(spark, place, schemas.FRAME)
+        if options.frames_as == "text":
+            return text_frames(spark, place, options.feed_symbol)
+        if options.kafka:
+            return topic_frames(KafkaTopic(spark, options.kafka, place), options.feed_symbol)
+        return topic_frames(FolderTopic(spark, place), options.feed_symbol)
+
+    return [stream(options.trade_frames), stream(options.depth_frames)]
 
 
 def _bar_options(options: argparse.Namespace) -> dict:
@@ -166,14 +193,24 @@ def _ingest(options: argparse.Namespace) -> None:
     run(*market.ingest_jobs(*_frames(options), options.symbols, strict=options.strict))
 
 
+def _keep_bars(options: argparse.Namespace, feed: Feed) -> None:
+    flow = _open_flow(options, feed)
+    if options.catch_up:
+        if options.watermark_seconds is not None:
+            raise ValueError("--catch-up counts every message, so it takes no watermark")
+        catch_up(flow, options.catch_up, timedelta(seconds=options.bar_seconds)).show(1_000)
+    else:
+        run(flow.bar_job(**_bar_options(options)))
+
+
 def _trade_bars(options: argparse.Namespace) -> None:
     """Keep the trade-bar table current from the trade topic."""
-    run(*_open_flow(options, TRADE_FEED).bar_jobs(**_bar_options(options)))
+    _keep_bars(options, TRADE_FEED)
 
 
 def _book_bars(options: argparse.Namespace) -> None:
     """Keep the book-bar table current from the book topic."""
-    run(*_open_flow(options, BOOK_FEED).bar_jobs(**_bar_options(options)))
+    _keep_bars(options, BOOK_FEED)
 
 
 def _archive(options: argparse.Namespace) -> None:
@@ -201,10 +238,17 @@ def _compact(options: argparse.Namespace) -> None:
             print(*flow.bars.unused_folders(), sep="\n")
 
 
+def _train(options: argparse.Namespace) -> None:
+    """Fit a bar tokenizer and sequence model to the whole trade-bar table, and save them."""
+    series = to_ohlcv(_open_flow(options, TRADE_FEED).bars.read())
+    tokens.train(tokens.standardised_runs(series)).save(_session(), options.model)
+
+
 def _forecast(options: argparse.Namespace) -> None:
     """Forecast every symbol from the trade-bar table."""
     series = to_ohlcv(_open_flow(options, TRADE_FEED).bars.read())
-    factory = pkgutil.resolve_name(options.predictor)
+    model = options.model and tokens.TokenModel.load(_session(), options.model)
+    factory = (lambda: model) if model else pkgutil.resolve_name(options.predictor)
     forecaster = forecasting.Forecaster(factory, options.lookback, options.horizon)
     forecast = forecasting.forecast_hold_out if options.hold_out else forecasting.forecast_ahead
     _deliver(forecast(series, forecaster), options)

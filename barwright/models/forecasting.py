@@ -57,7 +57,7 @@ _FOLDS_PER_TASK = 32
 class Forecaster:
     """A model, how many bars it learns from and how many it predicts.
 
-    The predictor sees the last `max_context` bars of a longer `lookback`.
+    The predictor sees the last `max_context` bars of a longer `lookback`, and at most 512.
     """
 
     make_predictor: PredictorFactory = Autoregression
@@ -68,6 +68,8 @@ class Forecaster:
     def __post_init__(self):
         if min(self.lookback, self.horizon, self.max_context) < 1:
             raise ValueError("lookback, horizon and max_context must be positive")
+        if self.max_context > MAX_CONTEXT:
+            raise ValueError(f"a predictor is never given more than {MAX_CONTEXT} bars")
 
     @cached_property
     def _predictor(self) -> Predictor:

@@ -1,136 +1,188 @@
 """A forecasting model that is trained once, across all symbols, and then applied to any series.
 
-A tokenizer turns each bar into one of 45 tokens by its return, its wicks and its volume, all
-relative to what is usual for the series. A trigram model learns which token follows which two.
-Training is two Spark aggregations over all bars; the model's size is fixed by the vocabulary.
+A tokenizer maps each bar, standardised over its context, to the nearest of a few tokens. A
+sequence model adds up how much each earlier token, at its distance, speaks for each next one.
+A saved model is two Parquet tables, `bar_tokens` and `token_weights`, which may hold several
+models; the newest is used.
 """
 
+import time
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barwright.models.predictors import bars_along, clipped_returns, return_scale, wicks
-from barwright.schemas import OHLCV
-from barwright.session import cached
-from barwright.sources.files import Folder
+from barwright.functions.clock import whole_units
+from barwright.models.forecasting import LOOKBACK, MAX_CONTEXT
+from barwright.models.predictors import bars_along
+from barwright.operators.history import by_day, with_minute
+from barwright.schemas import BAR_TOKEN, DOUBLE, INT, LONG, OHLCV, TEXT, TIME, TOKEN_WEIGHT, record
+from barwright.session import materialize
+from barwright.sources.parquet import read_parquet
 
-_TRAITS = ("change", "upper_wick", "lower_wick", "activity")
-# What a token is made of, and into how many equally frequent classes each part falls.
-_CLASSES = {"change": 5, "wicks": 3, "activity": 3}
-_VOCABULARY = 5 * 3 * 3
-# A history counts as much as the next shorter one once it has been seen this often.
-_SMOOTHING = 200.0
-_MODEL_FILE = "model.json"
+TOKENIZED_BAR = record(
+    record(symbol=TEXT, window_start=TIME, run=INT, token=LONG),
+    **dict.fromkeys(OHLCV, DOUBLE),
+    predicted_token=LONG,
+)
+# A model travels to every task, so a larger one is refused before it is read.
+MAX_WEIGHTS = 20_000_000
 
-
-def _describe(bars: pd.DataFrame) -> tuple[pd.DataFrame, float, float]:
-    """The traits of all bars but the first, and the return and the volume that they relate to."""
-    opened, high, low, close, volume = bars[list(OHLCV)].to_numpy().T
-    returns, volume = clipped_returns(close), np.maximum(volume, 0)
-    scale = return_scale(returns)
-    usual_volume = float(np.median(volume[volume > 0])) if volume.any() else 0.0
-    upper, lower = np.minimum(np.array(wicks(opened, high, low, close))[:, 1:] / (scale or 1), 5)
-    activity = np.log1p(volume[1:] / (usual_volume or 1))
-    traits = pd.DataFrame(dict(zip(_TRAITS, (returns / (scale or 1), upper, lower, activity))))
-    return traits.assign(wicks=upper + lower), scale, usual_volume
+_LAGS = 4
+# How much a lag counts beside the one before it. Training tries each and keeps the best.
+_FADINGS = (0.0, 0.25, 0.5)
+_WEIGHT_UNIT = 10**9
 
 
 @dataclass(frozen=True)
 class TokenModel:
-    """Class `edges` per token part, each token's mean traits, and counts of token triples."""
-
-    edges: dict[str, list[float]]
-    codebook: list[list[float]]
-    trigrams: list[list[int]]
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        state = {"edges": self.edges, "codebook": self.codebook, "trigrams": self.trigrams}
-        Folder(spark, path).write_json(_MODEL_FILE, state)
+    """Ascending `tokens`, the standardised `bars` that they stand for, and the `weights` table."""
+
+    model_id: int
+    tokens: np.ndarray
+    bars: np.ndarray
+    weights: pd.DataFrame
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model as two new tables in `folder`."""
+        tokens = [(t, self.model_id, *bar) for t, bar in zip(self.tokens.tolist(), self.bars.tolist())]
+        weights = self.weights[TOKEN_WEIGHT.names].to_numpy().tolist()
+        for name, rows, schema in (
+            ("token_weights", weights, TOKEN_WEIGHT),
+            ("bar_tokens", tokens, BAR_TOKEN),
+        ):
+            spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "TokenModel":
-        return cls(**Folder(spark, path).read_json(_MODEL_FILE))
-
-    def encode(self, traits: pd.DataFrame) -> np.ndarray:
-        """Each bar's token."""
-        tokens = np.zeros(len(traits), dtype=int)
-        for part, classes in _CLASSES.items():
-            tokens = tokens * classes + np.searchsorted(self.edges[part], traits[part])
-        return tokens
+    def load(cls, spark: SparkSession, folder: str) -> "TokenModel":
+        """The newest model in `folder`; one without tokens if there is none."""
+        tokens = read_parquet(spark, f"{folder}/bar_tokens.parquet", BAR_TOKEN)
+        newest = tokens.agg(F.max("model_id")).first()[0] or 0
+        tokens = tokens.where(F.col("model_id") == newest)
+        weights = read_parquet(spark, f"{folder}/token_weights.parquet", TOKEN_WEIGHT)
+        weights = weights.where(F.col("lag") <= MAX_CONTEXT).join(tokens, "token", "left_semi")
+        if tokens.select("token").union(weights.select("token")).count() > MAX_WEIGHTS:
+            raise ValueError(f"the model in {folder} has over {MAX_WEIGHTS} weights")
+        listed = tokens.toArrow().to_pandas().sort_values("token")
+        bars = listed[list(OHLCV)].to_numpy()
+        return cls(newest, listed["token"].to_numpy(), bars, weights.toArrow().to_pandas())
+
+    def encode(self, standardised: np.ndarray) -> np.ndarray:
+        """For each bar, the place of its nearest token; the first of equally near ones."""
+        return ((standardised[:, None] - self.bars) ** 2).sum(axis=2).argmin(axis=1)
 
     @cached_property
-    def transitions(self) -> np.ndarray:
-        """The chance of each token given the two before it, backed off to shorter histories."""
-        counts = np.zeros((_VOCABULARY,) * 3)
-        for first, second, third, count in self.trigrams:
-            counts[first, second, third] = count
-        chances = np.full(_VOCABULARY, 1 / _VOCABULARY)
-        for seen in (counts.sum(axis=(0, 1)), counts.sum(axis=0), counts):
-            weights = seen + _SMOOTHING * chances
-            chances = weights / weights.sum(axis=-1, keepdims=True)
-        return chances
+    def _votes(self) -> dict[int, np.ndarray]:
+        """By the place of an earlier token: rows of lags, of places voted for, and of weights."""
+        known = self.weights[self.weights["earlier_token"].isin(self.tokens)]
+        earlier, later = (np.searchsorted(self.tokens, known[n]) for n in ("earlier_token", "token"))
+        votes = pd.DataFrame({"lag": known["lag"], "place": later, "weight": known["weight"]})
+        return {place: rows.to_numpy(np.int64).T for place, rows in votes.groupby(earlier)}
+
+    def likeliest(self, places: np.ndarray, further: int = 0) -> np.ndarray:
+        """The best token for each position, from those before it alone. Ties go to the smallest.
+
+        The sequence is continued for `further` positions, each with the token chosen for it.
+        """
+        scores = np.zeros((len(places) + further, len(self.tokens)), np.int64)
+        for at in range(len(scores)):
+            place = places[at] if at < len(places) else scores[at].argmax()
+            lags, voted, weights = self._votes.get(place, np.empty((3, 0), np.int64))
+            within = at + lags < len(scores)
+            scores[at + lags[within], voted[within]] += weights[within]
+        return scores.argmax(axis=1)
 
     def predict(
         self, df: pd.DataFrame, x_timestamp: pd.Series, y_timestamp: pd.Series, pred_len: int
     ) -> pd.DataFrame:
-        """The expected bar at each step, over all the ways in which the tokens may continue."""
-        traits, scale, usual_volume = _describe(df)
-        last_two = np.full((_VOCABULARY, _VOCABULARY), 1 / _VOCABULARY**2)
-        if len(traits) >= 2:
-            last_two[:] = 0
-            last_two[tuple(self.encode(traits)[-2:])] = 1
-        chances = np.empty((pred_len, _VOCABULARY))
-        for step in range(pred_len):
-            last_two = np.einsum("ab,abc->bc", last_two, self.transitions)
-            chances[step] = last_two.sum(axis=0)
-        change, upper, lower, activity = (chances @ np.array(self.codebook)).T
-        volume = usual_volume * np.expm1(activity)
-        last_close = df["close"].iloc[-1]
-        return bars_along(last_close, change * scale, upper * scale, lower * scale, volume)
-
-
-def pretrain(series: DataFrame) -> TokenModel:
-    """Learn the tokenizer and the sequence model from OHLCV series, a day of a symbol at a time."""
-
-    def describe(key: tuple, bars: pd.DataFrame) -> pd.DataFrame:
-        traits = _describe(bars.sort_values("timestamp"))[0]
-        return traits.assign(symbol=key[0], day=key[1], position=np.arange(len(traits)))
-
-    schema = "symbol string, day date, position long, " + ", ".join(
-        f"{name} double" for name in (*_TRAITS, "wicks")
+        """The likeliest continuation, scaled back by the context and made into well-formed bars."""
+        if not len(self.tokens):
+            raise ValueError("the model has no tokens")
+        context = df[list(OHLCV)].to_numpy()
+        mean, deviation = context.mean(axis=0), context.std(axis=0) * (np.ptp(context, axis=0) > 0)
+        standardised = np.divide(context - mean, deviation, 0 * context, where=deviation > 0)
+        places, last_close = self.encode(standardised), df["close"].iloc[-1]
+        path = np.append(places[-1], self.likeliest(places, pred_len)[-pred_len:])
+        *prices, volume = (self.bars[path] * deviation + mean).T
+        # A token only comes near its bar, so prices go on from the true close, not its token's.
+        prices = np.array(prices)[:, 1:] + last_close - prices[3][0]
+        opened, high, low, close = np.log(np.maximum(prices, last_close / 1_000))
+        upper, lower = high - np.maximum(opened, close), np.minimum(opened, close) - low
+        returns = np.diff(close, prepend=np.log(last_close))
+        return bars_along(last_close, returns, upper, lower, volume[1:])
+
+
+def standardised_runs(series: DataFrame, length: int = LOOKBACK) -> DataFrame:
+    """Each symbol's OHLCV series in `run`s of `length` bars, each measure scaled within its run."""
+    numbered = by_day(with_minute(series, "timestamp")).numbered("position").rows
+    runs = numbered.withColumn("run", (whole_units(F.col("position") - 1, length) + 1).cast("int"))
+    run = Window.partitionBy("symbol", "run")
+
+    def standardised(name: str):
+        scaled = F.try_divide(F.col(name) - F.avg(name).over(run), F.stddev_pop(name).over(run))
+        return F.coalesce(scaled, F.lit(0.0)).alias(name)
+
+    return materialize(runs.select("symbol", "timestamp", "run", *map(standardised, OHLCV)))
+
+
+def train(runs: DataFrame, vocabulary: int = 64) -> TokenModel:
+    """Learn the tokens by k-means, and the weights by counting, from all `standardised_runs`."""
+    model_id, no_weights = int(time.time()), pd.DataFrame(columns=TOKEN_WEIGHT.names, dtype=int)
+    if runs.isEmpty():
+        return TokenModel(model_id, np.empty(0, int), np.empty((0, len(OHLCV))), no_weights)
+    points = runs.withColumn("features", array_to_vector(F.array(*OHLCV)))
+    clusters = KMeans(k=vocabulary, maxIter=40, initSteps=5, tol=1e-3, seed=0).fit(points)
+    bars = np.array(clusters.clusterCenters())
+
+    in_run = Window.partitionBy("symbol", "run").orderBy("timestamp")
+    earlier = F.array(*[F.lag("prediction", lag).over(in_run) for lag in range(1, _LAGS + 1)])
+    pairs = (
+        clusters.transform(points)
+        .select(F.col("prediction").alias("token"), earlier.alias("earlier"))
+        .select("token", F.posexplode("earlier").alias("index", "earlier_token"))
+        .dropna()
+        .groupBy("earlier_token", (F.col("index") + 1).alias("lag"), "token")
+        .count()
     )
-    days = series.withColumn("day", F.to_date("timestamp")).groupBy("symbol", "day")
-    with cached(days.applyInPandas(describe, schema)) as traits:
-        # Rounding keeps the number of distinct values small, so the quantiles can be exact.
-        quantiles = [
-            F.percentile(F.round(part, 2), [n / classes for n in range(1, classes)]).alias(part)
-            for part, classes in _CLASSES.items()
-        ]
-        found = traits.agg(*quantiles).first()
-        edges = {part: found[part] or [0.0] * (classes - 1) for part, classes in _CLASSES.items()}
-
-        token = F.lit(0)
-        for part, classes in _CLASSES.items():
-            token = token * classes + sum((F.col(part) > edge).cast("int") for edge in edges[part])
-        in_order = Window.partitionBy("symbol", "day").orderBy("position")
-        triples = (
-            traits.withColumn("third", token)
-            .withColumn("second", F.lag("third", 1, -1).over(in_order))
-            .withColumn("first", F.lag("third", 2, -1).over(in_order))
-            .groupBy("first", "second", "third")
-            .agg(F.count("*").alias("count"), *[F.sum(name).alias(name) for name in _TRAITS])
-            .toArrow()
-            .to_pandas()
-            .sort_values(["first", "second", "third"])
-        )
-
-    sums = triples.groupby("third")[["count", *_TRAITS]].sum().reindex(range(_VOCABULARY))
-    codebook = sums[list(_TRAITS)].div(sums["count"], axis=0).fillna(0.0)
-    # The mean return of the training period says nothing about any other, so it is taken out.
-    codebook["change"] -= sums["change"].sum() / max(sums["count"].sum(), 1)
-    complete = triples.loc[triples["first"] >= 0, ["first", "second", "third", "count"]]
-    return TokenModel(edges, codebook.round(9).to_numpy().tolist(), complete.to_numpy().tolist())
+    # At most vocabulary² rows for each lag.
+    counts = pairs.toArrow().to_pandas().sort_values(["earlier_token", "lag", "token"])
+    chances = counts["count"] / counts.groupby(["earlier_token", "lag"])["count"].transform("sum")
+
+    def candidate(fading: float) -> TokenModel:
+        weight = (_WEIGHT_UNIT * chances * fading ** (counts["lag"] - 1)).round().astype(int)
+        weights = counts.assign(weight=weight)[weight > 0][TOKEN_WEIGHT.names]
+        return TokenModel(model_id, np.arange(len(bars)), bars, weights)
+
+    candidates = list(map(candidate, _FADINGS))
+    return candidates[int(np.argmax(_hits(runs, candidates)))]
+
+
+def tokenize(runs: DataFrame, model: TokenModel) -> DataFrame:
+    """Every bar's `token` with the bar it stands for, and the token that the model expected."""
+
+    def apply(run: pd.DataFrame) -> pd.DataFrame:
+        run = run.sort_values("timestamp").rename(columns={"timestamp": "window_start"})
+        places = model.encode(run[list(OHLCV)].to_numpy())
+        predicted = pd.array(model.tokens[model.likeliest(places)], "Int64")
+        predicted[0] = pd.NA
+        run[list(OHLCV)] = model.bars[places]
+        return run.assign(token=model.tokens[places], predicted_token=predicted)
+
+    return runs.groupBy("symbol", "run").applyInPandas(apply, TOKENIZED_BAR)
+
+
+def _hits(runs: DataFrame, models: list[TokenModel]) -> list[int]:
+    """How often each of some models with the same tokens foretells the next one."""
+
+    def count(run: pd.DataFrame) -> pd.DataFrame:
+        places = models[0].encode(run.sort_values("timestamp")[list(OHLCV)].to_numpy())
+        hits = [(model.likeliest(places) == places)[1:].sum() for model in models]
+        return pd.DataFrame({"model": range(len(models)), "hits": hits})
+
+    counted = runs.groupBy("symbol", "run").applyInPandas(count, "model long, hits long")
+    return [hits for _, hits in sorted(counted.groupBy("model").sum("hits").collect())]

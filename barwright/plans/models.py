@@ -52,17 +52,22 @@ def forecast_pretrained_model(
 ) -> DataFrame:
     """A forecast of 60 bars from the first 400 by a saved bar tokenizer and sequence model.
 
-    Without `model_path`, one is first trained on all symbols' contexts, which hold none of
-    the bars that are forecast.
+    The model is the newest in the folder `model_path`, by default that of the tables. Nothing is
+    trained here; `train_bar_model` saves such a folder.
     """
-    if model_path is None:
-        model_path = new_workspace(spark, "token-model")
-        contexts = forecasting.first_bars(ohlcv_series(spark, data_dir), forecasting.LOOKBACK)
-        tokens.pretrain(contexts).save(spark, model_path)
-    model = tokens.TokenModel.load(spark, model_path)
+    model = tokens.TokenModel.load(spark, model_path or data_dir)
     return forecast_stored_bars(spark, data_dir, Forecaster(lambda: model))
 
 
+def train_bar_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Fit a bar tokenizer and sequence model to all stored bars, save them, and apply them."""
+    model_path = model_path or new_workspace(spark, "token-model")
+    runs = tokens.standardised_runs(ohlcv_series(spark, data_dir))
+    tokens.train(runs).save(spark, model_path)
+    log.info("the model is in %s", model_path)
+    return tokens.tokenize(runs, tokens.TokenModel.load(spark, model_path))
+
+
 def forecast_next_hour(
     spark: SparkSession, data_dir: str, table_path: str | None = None
 ) -> DataFrame:

@@ -85,3 +85,7 @@ TRADE_BAR_WRITE = record(record(seq=LONG), TRADE_BAR)
 
 PRICES = ("open_price", "high_price", "low_price", "close_price")
 OHLCV = ("open", "high", "low", "close", "volume")
+
+# A saved forecasting model: the bar that each token stands for, and how tokens follow others.
+BAR_TOKEN = record(record(token=LONG, model_id=LONG), **dict.fromkeys(OHLCV, DOUBLE))
+TOKEN_WEIGHT = record(earlier_token=LONG, lag=INT, token=LONG, weight=LONG)

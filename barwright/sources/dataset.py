@@ -21,6 +21,8 @@ TABLES = {
     "trade_bar_history": schemas.TRADE_BAR,
     "book_bar_history": schemas.BOOK_BAR,
     "trade_bar_updates": schemas.TRADE_BAR_WRITE,
+    "bar_tokens": schemas.BAR_TOKEN,
+    "token_weights": schemas.TOKEN_WEIGHT,
 }
 
 

@@ -158,6 +158,16 @@ def trade_bar_writes() -> list[tuple]:
     return rows + rows[:10]
 
 
+def bar_tokens() -> list[tuple]:
+    """An older and a newer model. One token has its high below its low and a negative volume."""
+    newer = [(10, 0.0, 0.1, -0.1, 0.0, 0.0), (11, 1.0, -1.0, 2.0, 1.0, -9.0), (12, *[-1.0] * 5)]
+    return [(1, 1, *[5.0] * 5)] + [(token, 2, *bar) for token, *bar in newer]
+
+
+def token_weights() -> list[tuple]:
+    return [(1, 1, 1, 9), (10, 1, 11, 3), (11, 1, 12, 2), (12, 2, 10, -1), (10, 512, 12, 7)]
+
+
 BUILDERS = {
     "trade_frames": trade_frames,
     "depth_frames": depth_frames,
@@ -168,6 +178,8 @@ BUILDERS = {
     "trade_bar_history": trade_bars,
     "book_bar_history": book_bars,
     "trade_bar_updates": trade_bar_writes,
+    "bar_tokens": bar_tokens,
+    "token_weights": token_weights,
 }
 
 

@@ -8,7 +8,7 @@ from barwright.models.forecasting import Forecaster
 from barwright.models.predictors import Autoregression, SeasonalNaive
 from barwright.plans import history_sql, inputs_sql, live, models
 from barwright.plans.bars_sql import trade_bars
-from barwright.schemas import OHLCV
+from barwright.schemas import OHLCV, TOKEN_WEIGHT
 from tests.support import assert_same_rows, frame, lookup, minute, physical_plan, to_pandas, tuples
 
 SERIES = "symbol string, timestamp timestamp_ntz, " + ", ".join(f"{name} double" for name in OHLCV)
@@ -34,9 +34,9 @@ def assert_well_formed(bars: pd.DataFrame, last_close: float) -> None:
     assert bars.close.between(last_close / 2, last_close * 2).all()
 
 
-@pytest.mark.parametrize("query", [models.forecast_stored_bars, models.forecast_pretrained_model])
-def test_hold_out_forecasts_are_well_formed_and_no_worse_than_no_change(spark, data_dir, query):
-    histories, forecasts = stored(data_dir, 460), by_symbol(query(spark, data_dir))
+def hold_out_errors(data_dir: str, rows) -> np.ndarray:
+    """Check that forecasts are well formed, and give their error and that of no change."""
+    histories, forecasts = stored(data_dir, 460), by_symbol(rows)
     assert forecasts.keys() == histories.keys()
     errors = np.zeros(2)
     for symbol, bars in forecasts.items():
@@ -46,7 +46,55 @@ def test_hold_out_forecasts_are_well_formed_and_no_worse_than_no_change(spark, d
         assert_well_formed(bars, last_close)
         actual = held_out.close.to_numpy()
         errors += [np.abs(guess / actual - 1).sum() for guess in (bars.close, last_close)]
-    assert errors[0] <= 1.1 * errors[1]
+    return errors
+
+
+def test_hold_out_forecasts_are_well_formed_and_no_worse_than_no_change(spark, data_dir):
+    error, naive = hold_out_errors(data_dir, models.forecast_stored_bars(spark, data_dir))
+    assert error <= 1.1 * naive
+
+
+def test_the_models_that_come_with_the_tables_give_well_formed_bars(spark, data_dir):
+    hold_out_errors(data_dir, models.forecast_pretrained_model(spark, data_dir))
+
+
+def test_a_model_trained_on_one_market_forecasts_another(spark, sample_dir, odd_dir, tmp_path):
+    bars = to_pandas(models.train_bar_model(spark, sample_dir, str(tmp_path)))
+    bars = bars.sort_values(["symbol", "window_start"], ignore_index=True)
+    plain = pd.concat(history for _, history in sorted(stored(sample_dir, 0).items()))
+    plain = plain.reset_index(drop=True).assign(run=lambda p: p.groupby("symbol").cumcount() // 400 + 1)
+    assert list(bars.window_start) == list(plain.timestamp) and list(bars.run) == list(plain.run)
+
+    runs = plain.groupby(["symbol", "run"])[list(OHLCV)]
+    points = runs.transform(lambda v: (v - v.mean()) / v.std(ddof=0) if v.nunique() > 1 else 0 * v)
+    points, centres = points.to_numpy(), bars[list(OHLCV)].drop_duplicates().to_numpy()
+
+    def squares(among: np.ndarray) -> np.ndarray:
+        return (points**2).sum(axis=1)[:, None] - 2 * points @ among.T + (among**2).sum(axis=1)
+
+    own = ((points - bars[list(OHLCV)].to_numpy()) ** 2).sum(axis=1)
+    np.testing.assert_allclose(own, squares(centres).min(axis=1), atol=1e-9)
+    centres = np.random.default_rng(0).choice(points, 64, replace=False)
+    for _ in range(60):
+        centres = pd.DataFrame(points).groupby(squares(centres).argmin(axis=1)).mean().to_numpy()
+    assert bars.token.nunique() <= 64 and own.sum() <= 1.05 * squares(centres).min(axis=1).sum()
+
+    before = bars.groupby(["symbol", "run"]).token.shift()
+    assert (bars.predicted_token.isna() == before.isna()).all()
+    most_frequent = pd.crosstab(before, bars.token).max(axis=1).sum()
+    assert (bars.predicted_token == bars.token).sum() >= most_frequent
+
+    for data_dir in (sample_dir, odd_dir):
+        forecasts = models.forecast_pretrained_model(spark, data_dir, str(tmp_path))
+        error, naive = hold_out_errors(data_dir, forecasts)
+        assert error <= 1.1 * naive
+
+
+def test_weights_add_up_over_lags_and_the_newest_model_counts(spark, odd_dir):
+    model = tokens.TokenModel.load(spark, odd_dir)
+    # 10 speaks for 11 and 11 for 12, while 12 speaks against 10 two places on.
+    assert list(model.tokens[model.likeliest(np.array([0]), 5)]) == [10, 11, 12, 10, 11, 12]
+    assert list(model.tokens[model.likeliest(np.array([2, 2]), 1)]) == [10, 10, 11]
 
 
 def test_a_forecast_depends_on_its_own_context_alone(spark, odd_dir):
@@ -78,6 +126,11 @@ def test_a_callers_predictor_gets_at_most_512_bars(spark):
     ]
 
 
+def test_a_longer_context_is_refused():
+    with pytest.raises(ValueError, match="512"):
+        Forecaster(lookback=700, max_context=700)
+
+
 def test_contexts_are_cut_down_before_the_shuffle(spark, sample_dir):
     plan = physical_plan(models.forecast_stored_bars(spark, sample_dir))
     assert "460, Partial" in plan and plan.count("Exchange") == 1
@@ -86,8 +139,8 @@ def test_contexts_are_cut_down_before_the_shuffle(spark, sample_dir):
 @pytest.mark.parametrize("closes", [[5.0], [5.0] * 50, 2.0 ** np.arange(50), [1e-9, 1e9] * 25])
 def test_built_in_predictors_survive_odd_contexts(closes):
     context = pd.DataFrame(dict.fromkeys(OHLCV, closes)).assign(high=1e-3, volume=-1.0)
-    edges = {"change": [-1.0, 0.0, 0.0, 1.0], "wicks": [0.0, 1.0], "activity": [0.0, 1.0]}
-    untrained = tokens.TokenModel(edges, [[1.0] * 4] * 45, [])
+    no_weights = pd.DataFrame(columns=TOKEN_WEIGHT.names, dtype=int)
+    untrained = tokens.TokenModel(1, np.arange(2), np.array([[-9.0] * 5, [1.0] * 5]), no_weights)
     for predictor in (Autoregression(), untrained):
         assert_well_formed(predictor.predict(context, None, None, 60), context.close.iloc[-1])
     assert len(SeasonalNaive().predict(context, None, None, 60)) == 60
@@ -101,7 +154,7 @@ def zigzag(size: int, seed: int) -> np.ndarray:
 
 def test_both_models_learn_a_pattern_that_is_there(spark, tmp_path):
     training = [bar for seed in range(12) for bar in flat_bars(f"S{seed}", zigzag(1_400, seed))]
-    tokens.pretrain(frame(spark, SERIES, training)).save(spark, str(tmp_path))
+    tokens.train(tokens.standardised_runs(frame(spark, SERIES, training)), 3).save(spark, str(tmp_path))
     closes = zigzag(402, seed=99) * 40
     context = pd.DataFrame(dict.fromkeys(OHLCV, closes[:400])).assign(volume=1.0)
     for predictor in (tokens.TokenModel.load(spark, str(tmp_path)), Autoregression()):
