@@ -56,7 +56,8 @@ class Graph:
             some = queries[start : start + _QUERIES_AT_ONCE]
             nodes = np.zeros((len(some), 1), np.int32)
             for level in reversed(range(len(self.layer_sizes))):
-                nodes, distances = self._search_layer(some, nodes[:, 0], level, 1 if level else beam)
+                width = 1 if level else beam
+                nodes, distances = self._search_layer(some, nodes[:, 0], level, width)
             found.append((nodes, distances))
         return tuple(map(np.concatenate, zip(*found, strict=True)))
 
@@ -104,7 +105,8 @@ def _layer(vectors: np.ndarray, degree: int, width: int, build_beam: int) -> np.
         chosen[nodes] = _diverse(vectors, nodes, candidates, degree)
 
     later, place = np.nonzero(chosen != _NO_NODE)
-    sources, targets = np.append(later, chosen[later, place]), np.append(chosen[later, place], later)
+    earlier = chosen[later, place]
+    sources, targets = np.append(later, earlier), np.append(earlier, later)
     targets, counts = targets[np.argsort(sources, kind="stable")], np.bincount(sources, None, size)
     firsts, targets = offsets_of(counts), np.append(targets, _NO_NODE)
     links = np.empty((size, width), np.int32)

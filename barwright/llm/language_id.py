@@ -22,6 +22,8 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 # The lowest order backs off to a uniform choice among so many characters.
 _ALPHABET = 2**16
 _MAX_LABELS = 10_000
+# One task fits a language, so none gets more than this part of the sample.
+_LEAST_SHARES = 4
 _CALIBRATION_SHARE = 4
 # However alike the held-out texts are, a text within so many deviations of them is accepted.
 _LEAST_LIMIT = 4.0
@@ -209,8 +211,8 @@ def fit_identifier(
     """Learn from the rows of `labelled` that have a `lang` and a `text` with a letter.
 
     The models are fitted on a sample of whole, distinct texts with at most `sample_characters`
-    in all, shared equally among the languages. That bounds what is collected and broadcast.
-    A quarter of the sample is held out to set each language's limit, which about a share
+    in all, which bounds what is collected and broadcast. Languages get equal shares of at most
+    a quarter. One text in four is held out to set its language's limit, which about a share
     `false_rejections` of its texts exceed. A language with under four texts rejects nothing.
     """
     if order < 2:
@@ -243,7 +245,7 @@ def _sample(labelled: DataFrame, characters: int) -> DataFrame:
     totals = rows.groupBy("lang").agg(F.sum("length"), F.min("draw")).take(_MAX_LABELS + 1)
     if len(totals) > _MAX_LABELS:
         raise ValueError(f"lang has over {_MAX_LABELS} values, so it cannot name a language")
-    share = characters // max(1, len(totals))
+    share = characters // max(_LEAST_SHARES, len(totals))
     # Thinning to about twice the share first keeps a language's window small at any scale.
     cuts = [(lang, max(2 * share / total, lowest)) for lang, total, lowest in totals]
     cut = F.create_map(*(F.lit(value) for pair in cuts for value in pair))

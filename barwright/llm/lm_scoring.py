@@ -46,7 +46,9 @@ def cross_entropy_difference(
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
     grams = _Grams(order, tokenizer.size, tokenizer.dtype)
     if not 0 < discount < 1 or not 0 < order * grams.token_bits < 64:
-        raise ValueError(f"discount must be in (0, 1), and order from 1 to {63 // grams.token_bits}")
+        raise ValueError(
+            f"discount must be in (0, 1), and order from 1 to {63 // grams.token_bits}"
+        )
 
     encoded = stored(_in_blocks(texts_of(docs), tokenizer), "scored-tokens")
     requests = stored(grams.counts_by_block(encoded), "requests")

@@ -74,8 +74,11 @@ def test_exact_copies_do_not_depend_on_the_fingerprints(spark, bits):
     for doc_id, text in folded:
         ids = [other for other, same in folded if same == text]
         keep = max((other for other in ids if other is not None), default=None)
-        expected.append((doc_id, keep, len(ids), doc_id == keep, hashlib.sha256(text.encode()).hexdigest()))
-    assert Counter(map(tuple, exact_copies(documents(spark, rows), bits).collect())) == Counter(expected)
+        expected.append(
+            (doc_id, keep, len(ids), doc_id == keep, hashlib.sha256(text.encode()).hexdigest())
+        )
+    found = exact_copies(documents(spark, rows), bits).collect()
+    assert Counter(map(tuple, found)) == Counter(expected)
 
 
 def test_exact_copies_match_their_sql(spark, sample_dir):
@@ -91,7 +94,9 @@ def test_fingerprints_are_the_majority_of_sparks_own_hashes(spark, tmp_path):
     shingles = []
     for text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER_CASE))
-        shingles.append([" ".join(words[i : i + 3]) for i in range(max(len(words) - 2, bool(words)))])
+        shingles.append(
+            [" ".join(words[i : i + 3]) for i in range(max(len(words) - 2, bool(words)))]
+        )
     distinct = spark.createDataFrame([(s,) for s in set(itertools.chain(*shingles))], "s string")
     hashes = dict(distinct.select("s", F.xxhash64("s")).collect())
     expected = [
@@ -101,7 +106,9 @@ def test_fingerprints_are_the_majority_of_sparks_own_hashes(spark, tmp_path):
     documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
     found = queries.near_copies(spark, str(tmp_path)).orderBy("doc_id").collect()
     assert [row.fingerprint for row in found] == [f"{value:016x}" for value in expected]
-    least = least_reachable(range(len(texts)), lambda a, b: (expected[a] ^ expected[b]).bit_count() <= 2)
+    least = least_reachable(
+        range(len(texts)), lambda a, b: (expected[a] ^ expected[b]).bit_count() <= 2
+    )
     assert [row.component_id for row in found] == list(least.values())
 
 
@@ -109,7 +116,9 @@ def test_fingerprints_are_the_majority_of_sparks_own_hashes(spark, tmp_path):
 def test_blocks_lose_no_link_in_crowded_buckets_or_along_chains(spark, distance, bucket_limit):
     rng = random.Random(4)
     centre, values = rng.getrandbits(64), {rng.getrandbits(64) for _ in range(50)}
-    values |= {centre ^ sum(1 << b for b in rng.sample(range(64), rng.randint(2, 4))) for _ in range(400)}
+    values |= {
+        centre ^ sum(1 << b for b in rng.sample(range(64), rng.randint(2, 4))) for _ in range(400)
+    }
     values |= {(1 << bits) - 1 for bits in range(0, 65, 2)}
     signed = sorted(value - 2**64 * (value >> 63) for value in values)
     rows = spark.createDataFrame([(value,) for value in signed], "fingerprint long")
@@ -139,7 +148,8 @@ def test_the_banded_distance_is_exact_up_to_its_limit(spark, limit):
     a, b = F.col("a"), F.col("b")
     allowed = sketches_allow(pair_sketch(a), pair_sketch(b), limit)
     rows = spark.createDataFrame(pairs, "a string, b string")
-    for *pair, distance, passes in rows.select(a, b, bounded_edit_distance(a, b, limit), allowed).collect():
+    measured = rows.select(a, b, bounded_edit_distance(a, b, limit), allowed)
+    for *pair, distance, passes in measured.collect():
         assert min(distance, limit + 1) == min(levenshtein(*pair), limit + 1), pair
         assert passes or distance > limit
 
@@ -148,12 +158,17 @@ def test_the_banded_distance_is_exact_up_to_its_limit(spark, limit):
 def test_the_segment_join_finds_every_close_pair(spark, max_edits, bucket_limit):
     rng = random.Random(6)
     # Lengths on both sides of a change in segment width, and a template with a varying end.
-    bases = ["".join(rng.choices("abc ", k=n)) + "." for n in (1, 2, 5, 11, 47, 53, 54, 95, 96, 107)]
+    bases = [
+        "".join(rng.choices("abc ", k=n)) + "." for n in (1, 2, 5, 11, 47, 53, 54, 95, 96, 107)
+    ]
     lines = {edited(rng, base, rng.randint(0, 3)) for base in bases for _ in range(22)}
-    lines = sorted(line for line in lines | {f"Page number {n}" for n in range(95, 135)} if line.strip())
+    lines = sorted(
+        line for line in lines | {f"Page number {n}" for n in range(95, 135)} if line.strip()
+    )
     table = spark.createDataFrame(list(enumerate(lines)), "i long, line string")
     pairs = table.toDF("i", "a").join(table.toDF("j", "b"), F.col("i") > F.col("j"))
-    expected = pairs.select("a", "b", F.levenshtein("a", "b").alias("d")).where(F.col("d") <= max_edits)
+    expected = pairs.select("a", "b", F.levenshtein("a", "b").alias("edits"))
+    expected = expected.where(F.col("edits") <= max_edits)
     found = similar_lines(documents(spark, enumerate(lines)), max_edits, 1, bucket_limit)
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
 
@@ -162,7 +177,7 @@ def test_later_lines_go_and_everything_else_stays(spark):
     notice, long = "Subscribe to our newsletter today.", prose(random.Random(7), 12_000)
     rows = [
         (1, f"First own line of a document.\n\n{notice}\nYes.\n{notice}"),
-        (2, "Subscribe to our new letter today!\n \nYes!\nYes.\n\nAnother own line, unlike any."),
+        (2, "Subscribe to our new letter today!\n \nYes!\nYes.\n\nAnother own line."),
         (3, "Subscribe to our new letter today!!!"),
         (4, "Subscribe to your newsletters now."),
         (5, None),
@@ -174,10 +189,11 @@ def test_later_lines_go_and_everything_else_stays(spark):
         (None, "Yes!"),
     ]
     found = dedup_lines(documents(spark, rows)).collect()
-    assert Counter((r.doc_id, r.text, r.n_lines, tuple(map(tuple, r.removed))) for r in found) == Counter(
+    results = ((r.doc_id, r.text, r.n_lines, tuple(map(tuple, r.removed))) for r in found)
+    assert Counter(results) == Counter(
         [
             (1, f"First own line of a document.\n\n{notice}\nYes.", 5, ((4, 1, 2, 0),)),
-            (2, " \n\nAnother own line, unlike any.", 6, ((0, 1, 2, 2), (2, None, 0, 0), (3, 1, 3, 0))),
+            (2, " \n\nAnother own line.", 6, ((0, 1, 2, 2), (2, None, 0, 0), (3, 1, 3, 0))),
             (3, "", 1, ((0, 2, 0, 2),)),
             (4, rows[3][1], 1, ()),
             (5, None, 0, ()),

@@ -59,12 +59,18 @@ def test_the_character_model_is_interpolated_kneser_ney():
 
 def test_known_languages_are_kept_and_others_rejected(spark):
     rng = random.Random(1)
-    rows = [(lang, prose(rng, rng.randint(3, 200), parts)) for lang, parts in LANGUAGES.items() for _ in range(150)]
+    rows = [
+        (lang, prose(rng, rng.randint(3, 200), parts))
+        for lang, parts in LANGUAGES.items()
+        for _ in range(150)
+    ]
     rows += [(None, "no label"), ("dd", None), ("dd", "123"), *[rows[0]] * 200]
     identifier = fit_identifier(labelled(spark, rows), sample_characters=150_000)
     assert identifier.languages == tuple(LANGUAGES)
 
-    fresh = [(lang, prose(rng, n, parts)) for lang, parts in LANGUAGES.items() for n in (4, 40, 40_000)]
+    fresh = [
+        (lang, prose(rng, n, parts)) for lang, parts in LANGUAGES.items() for n in (4, 40, 40_000)
+    ]
     found = predictions(spark, identifier, [text for _, text in fresh])
     assert [(one.lang_pred, one.rejected) for one in found] == [(lang, False) for lang, _ in fresh]
     assert all(0.99 < one.score <= 1 for one in found)
@@ -130,7 +136,9 @@ def test_entropies_are_those_of_plain_counting(spark, monkeypatch, order, target
     )
     ids, target_ids = (library_ids(VOCABULARY, (t for _, t in part)) for part in (rows, target))
     models = [entropy_by_loops(part, order) for part in (target_ids, ids)]
-    expected = [(row[0], len(own), *(m(own) for m in models)) for row, own in zip(rows, ids, strict=True)]
+    expected = [
+        (row[0], len(own), *(m(own) for m in models)) for row, own in zip(rows, ids, strict=True)
+    ]
 
     def in_order(results):
         return sorted(results, key=lambda row: (str(row[0]), round(row[3] or 0, 3)))

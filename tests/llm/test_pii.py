@@ -18,6 +18,7 @@ PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+FRAGMENTS = [*"a@._+- (é019", "a@b.c", "1.2.", "256", "4111111111111111", "0000000"]
 DISGUISED = [
     ("email", "jo [at] example [dot] com"),
     ("email", "jo dot doe(AT)mail.example.org"),
@@ -47,7 +48,9 @@ def by_the_patterns(text: str) -> list[tuple[str, int, int]]:
         luhn = sum(sum(divmod(d * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits)))
         if kind == "ip":
             return all(int(part) <= 255 for part in match.split("."))
-        checks = {"card": 14 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 10 <= len(digits) <= 15}
+        checks = {
+            "card": 14 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 10 <= len(digits) <= 15
+        }
         return checks.get(kind, True)
 
     found = (
@@ -60,7 +63,7 @@ def by_the_patterns(text: str) -> list[tuple[str, int, int]]:
 
 
 @settings(max_examples=1500, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"a@._+- (é019", "a@b.c", "1.2.", "256", "4111111111111111", "0000000"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_plain_findings_are_those_of_the_patterns(parts):
     text = "".join(parts)
     assert [span[:3] for span in pii.spans_in(text) if not span.disguised] == by_the_patterns(text)
@@ -77,7 +80,9 @@ def test_disguises_map_back_to_their_source_characters(spark):
     assert not any(row.spans for row in rows[len(DISGUISED) :])
 
 
-@pytest.mark.parametrize("unit", ["a", "7", "a@", "1.", "+1 ", " ", "one ", " at a dot b", "\u200b"])
+@pytest.mark.parametrize(
+    "unit", ["a", "7", "a@", "1.", "+1 ", " ", "one ", " at a dot b", "\u200b"]
+)
 def test_long_runs_take_linear_time(unit):
     started = time.process_time()
     pii.spans_in(unit * 100_000 + "@")

@@ -55,7 +55,8 @@ def test_a_full_cache_forgets_words_without_changing_results(monkeypatch):
     encoder = TextEncoder(Path(tokenizer_path(BYTES)).read_text(), np.dtype("<u2"))
     rng = random.Random(1)
     texts = [prose(rng, 60) for _ in range(12)]
-    assert [encoder.encode(pa.array([t])).values.tolist() for t in texts] == library_ids(BYTES, texts)
+    found = [encoder.encode(pa.array([text])).values.tolist() for text in texts]
+    assert found == library_ids(BYTES, texts)
 
 
 def test_a_tokenizer_that_joins_words_gets_whole_texts():
@@ -69,7 +70,9 @@ def test_a_tokenizer_that_joins_words_gets_whole_texts():
 @pytest.mark.parametrize("name", [RANKS, "byte_bpe_multi_50k.tiktoken"])
 def test_the_serialised_model_agrees_with_the_ranks_and_decodes(name):
     library = rank_encoding(name)
-    codec = byte_bpe.ByteBpe(byte_bpe.sentencepiece_model(byte_bpe.read_ranks(tokenizer_path(name))))
+    codec = byte_bpe.ByteBpe(
+        byte_bpe.sentencepiece_model(byte_bpe.read_ranks(tokenizer_path(name)))
+    )
 
     @settings(max_examples=150, deadline=None, database=None)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
@@ -88,7 +91,9 @@ def test_byte_bpe_encodes_and_decodes_odd_rows(spark, pattern):
     found = [(row.doc_id, row.n_tokens, as_ids(row.ids)) for row in encoded.collect()]
     expected = [(i, library.encode_ordinary(text or "")) for i, text in odd_rows()]
     assert sorted(found, key=repr) == sorted(((i, len(ids), ids) for i, ids in expected), key=repr)
-    decoded = [(row.doc_id, row.decoded.decode()) for row in byte_bpe.decode(encoded, path).collect()]
+    decoded = [
+        (row.doc_id, row.decoded.decode()) for row in byte_bpe.decode(encoded, path).collect()
+    ]
     assert sorted(decoded, key=repr) == sorted(((i, t or "") for i, t in odd_rows()), key=repr)
 
 
@@ -102,7 +107,9 @@ def test_token_files_hold_the_documents_in_order(spark, tmp_path):
     folder = str(tmp_path / "with space")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        token_files.write_token_files(documents(spark, odd_rows()), folder, tokenizer_path(BYTES), 2)
+        token_files.write_token_files(
+            documents(spark, odd_rows()), folder, tokenizer_path(BYTES), 2
+        )
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     # What a failed task would leave behind.
