@@ -107,7 +107,7 @@ def _carried(segments: DataFrame, searches: DataFrame) -> DataFrame:
         carries = [np.zeros(len(betas))]
         for size, closings in zip(parts["size"].to_pylist(), parts["closings"].to_pylist()):
             carries.append(carries[-1] * betas**size + closings)
-        return parts.select(["symbol", "segment", "climbers"]).append_column("carries", [carries[:-1]])
+        return parts.drop_columns(["size", "closings"]).append_column("carries", [carries[:-1]])
 
     measures = F.size("squares").alias("size"), from_zero("climbers", "squares").alias("closings")
     parts = segments.join(searches, "symbol").select("symbol", "segment", "climbers", *measures)
@@ -197,7 +197,9 @@ def _asked(climbers: list[_Climber]) -> list[tuple[np.ndarray, float]]:
     ]
 
 
-def _evaluate(climbers: list[_Climber], squares: np.ndarray, carries: Iterable[float]) -> np.ndarray:
+def _evaluate(
+    climbers: list[_Climber], squares: np.ndarray, carries: Iterable[float]
+) -> np.ndarray:
     """A segment's part of the log-likelihood, as far as it depends on the `_asked` parameters."""
     kernels = []
     for (alphas, beta), carry in zip(_asked(climbers), carries):

@@ -95,7 +95,7 @@ def fit_regimes(hours: DataFrame, regimes: int = 4) -> RegimeModel:
 
 
 def _summarise(hours: DataFrame, point: list[Column]) -> tuple[np.ndarray, np.ndarray]:
-    """The means and sizes of the cells of the finest grid on which about `_MAX_CELLS` are in use."""
+    """The means and sizes of the cells in use on the finest grid with at most `_MAX_CELLS`."""
 
     def cell(power: Column) -> Column:
         return F.array(*[F.rint(axis / F.pow(2.0, power)) + 0.0 for axis in point])

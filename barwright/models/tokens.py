@@ -50,13 +50,16 @@ class TokenModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model as two new tables in `folder`."""
-        tokens = [(t, self.model_id, *bar) for t, bar in zip(self.tokens.tolist(), self.bars.tolist())]
+        tokens = [
+            (t, self.model_id, *bar) for t, bar in zip(self.tokens.tolist(), self.bars.tolist())
+        ]
         weights = self.weights[TOKEN_WEIGHT.names].to_numpy().tolist()
         for name, rows, schema in (
             ("token_weights", weights, TOKEN_WEIGHT),
             ("bar_tokens", tokens, BAR_TOKEN),
         ):
-            spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+            table = spark.createDataFrame(rows, schema).coalesce(1)
+            table.write.parquet(f"{folder}/{name}.parquet")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TokenModel":
@@ -80,7 +83,9 @@ class TokenModel:
     def _votes(self) -> dict[int, np.ndarray]:
         """By the place of an earlier token: rows of lags, of places voted for, and of weights."""
         known = self.weights[self.weights["earlier_token"].isin(self.tokens)]
-        earlier, later = (np.searchsorted(self.tokens, known[n]) for n in ("earlier_token", "token"))
+        earlier, later = (
+            np.searchsorted(self.tokens, known[n]) for n in ("earlier_token", "token")
+        )
         votes = pd.DataFrame({"lag": known["lag"], "place": later, "weight": known["weight"]})
         return {place: rows.to_numpy(np.int64).T for place, rows in votes.groupby(earlier)}
 

@@ -60,7 +60,8 @@ class ShapeIndex:
         self._starts = np.array(starts or [])
         cells = min(math.isqrt(total) + 1, _MAX_CELLS)
         drawn = shapes.orderBy(F.xxhash64("symbol", "start")).limit(cells * _SAMPLE_PER_CELL)
-        self.centres = centres = _centres(drawn.select("shape").toArrow()["shape"].to_numpy(), cells)
+        sample = drawn.select("shape").toArrow()["shape"].to_numpy()
+        self.centres = centres = _centres(sample, cells)
 
         @F.pandas_udf("int")
         def home_cell(shape: pd.Series) -> pd.Series:

@@ -62,7 +62,9 @@ def test_a_model_trained_on_one_market_forecasts_another(spark, sample_dir, odd_
     bars = to_pandas(models.train_bar_model(spark, sample_dir, str(tmp_path)))
     bars = bars.sort_values(["symbol", "window_start"], ignore_index=True)
     plain = pd.concat(history for _, history in sorted(stored(sample_dir, 0).items()))
-    plain = plain.reset_index(drop=True).assign(run=lambda p: p.groupby("symbol").cumcount() // 400 + 1)
+    plain = plain.reset_index(drop=True).assign(
+        run=lambda p: p.groupby("symbol").cumcount() // 400 + 1
+    )
     assert list(bars.window_start) == list(plain.timestamp) and list(bars.run) == list(plain.run)
 
     runs = plain.groupby(["symbol", "run"])[list(OHLCV)]
@@ -154,7 +156,8 @@ def zigzag(size: int, seed: int) -> np.ndarray:
 
 def test_both_models_learn_a_pattern_that_is_there(spark, tmp_path):
     training = [bar for seed in range(12) for bar in flat_bars(f"S{seed}", zigzag(1_400, seed))]
-    tokens.train(tokens.standardised_runs(frame(spark, SERIES, training)), 3).save(spark, str(tmp_path))
+    runs = tokens.standardised_runs(frame(spark, SERIES, training))
+    tokens.train(runs, vocabulary=3).save(spark, str(tmp_path))
     closes = zigzag(402, seed=99) * 40
     context = pd.DataFrame(dict.fromkeys(OHLCV, closes[:400])).assign(volume=1.0)
     for predictor in (tokens.TokenModel.load(spark, str(tmp_path)), Autoregression()):

@@ -110,7 +110,9 @@ def test_factors_when_symbols_outnumber_minutes(spark):
     wide = pd.DataFrame(np.random.default_rng(1).normal(size=(60, 90))).add_prefix("S")
     cells = [(symbol, at, float(value)) for (at, symbol), value in wide.stack().items()]
     returns = frame(spark, RETURN, cells)
-    assert_factors(to_pandas(factors.return_factors(returns, bucket_symbols=20, block_width=40)), wide)
+    assert_factors(
+        to_pandas(factors.return_factors(returns, bucket_symbols=20, block_width=40)), wide
+    )
 
 
 def assert_nearest(found: pd.DataFrame, shapes: pd.Series, tolerance: float) -> None:
@@ -144,7 +146,9 @@ def test_similar_price_patterns(spark, data_dir):
 
 def random_shapes(spark, symbols: int, periods: int):
     """Standardised random walks. Symbols end at different times, some of them early."""
-    keys = [(f"S{n}", 30 * at) for n in range(symbols) for at in range(periods if n % 4 else n // 4 + 1)]
+    keys = [
+        (f"S{n}", 30 * at) for n in range(symbols) for at in range(periods if n % 4 else n // 4 + 1)
+    ]
     walks = np.random.default_rng(0).normal(size=(len(keys), 30)).cumsum(axis=1)
     walks = (walks - walks.mean(axis=1, keepdims=True)) / walks.std(axis=1, keepdims=True)
     rows = pd.DataFrame(keys, columns=["symbol", "start"]).assign(shape=list(walks))

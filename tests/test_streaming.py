@@ -150,7 +150,9 @@ def test_a_bar_job_reads_and_parses_each_message_once(bench):
 def test_a_bar_job_with_a_watermark_sets_late_messages_aside(bench):
     flow = Flow.in_folder(bench.spark, TRADE_FEED, str(bench.folder))
     for batch in ([1, 64], [2, 65], [3, 66]):
-        texts = [(at, "A", f'{{"symbol":"A","ts":{T0 + 1_000 * at},"price":1,"qty":1}}') for at in batch]
+        texts = [
+            (at, "A", f'{{"symbol":"A","ts":{T0 + 1_000 * at},"price":1,"qty":1}}') for at in batch
+        ]
         flow.topic.publish(frame(bench.spark, MESSAGE, texts))
         run(flow.bar_job(watermark=timedelta(seconds=5)))
     assert sorted(tuples(flow.bars.read().select("total_qty"))) == [(2.0,), (3.0,)]
@@ -161,7 +163,9 @@ def test_times_in_other_units_end_in_the_same_bars_or_a_quarantine(bench):
     spark, times = bench.spark, [T0, T0 * 10**3, T0 * 10**6, -T0 * 10**6]
     texts = [f'{{"T":{ts},"p":"2","q":"1","m":true}}' for ts in times]
     feeds = bench.appended("trades", schemas.FRAME), bench.appended("depth", schemas.FRAME)
-    feeds[0].append(frame(spark, schemas.FRAME, [(i, "a", T0, text) for i, text in enumerate(texts)]))
+    feeds[0].append(
+        frame(spark, schemas.FRAME, [(i, "a", T0, text) for i, text in enumerate(texts)])
+    )
     book = [(i, "a", ts, '{"bids":[[1,1]],"asks":[]}') for i, ts in enumerate(times)]
     feeds[1].append(frame(spark, schemas.FRAME, book))
     market = Market.in_folder(spark, str(bench.folder))
@@ -193,7 +197,8 @@ def test_catching_up_resumes_after_a_crash(bench, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
         patch.setattr(AppendTable, "append", fail_to_log_the_second_batch)
         catch_up(flow, size)
-    report = f"SELECT * EXCLUDE (topic) FROM ({bars_sql.TOPIC_BACKLOG_CATCHUP}) WHERE topic = 'trade'"
+    both = bars_sql.TOPIC_BACKLOG_CATCHUP
+    report = f"SELECT * EXCLUDE (topic) FROM ({both}) WHERE topic = 'trade'"
     bench.check(catch_up(flow, size), report)
     bench.check(flow.bars.read(), bars_sql.TRADE_BARS_STREAM)
 
@@ -387,7 +392,8 @@ def test_late_trades_join_bursts(bench):
 
 
 def test_a_very_late_row_reads_only_its_own_neighbours(bench):
-    stored = [(symbol, T0 + clock.DAY * day, T0 + clock.DAY * day + 9) for symbol in "ABC" for day in range(30)]
+    days = range(T0, T0 + 30 * clock.DAY, clock.DAY)
+    stored = [(symbol, day, day + 9) for symbol in "ABC" for day in days]
     table = bench.keyed(activity.SPAN, activity.SPAN_KEY)
     for version in (stored[::2], stored[1::2]):
         table.upsert(frame(bench.spark, activity.SPAN, version))

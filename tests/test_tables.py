@@ -219,7 +219,9 @@ def test_kafka_records_of_other_producers_are_read_in_order_from_the_earliest_of
 
 def test_a_kafka_batch_that_is_sent_again_is_read_once(spark, tmp_path):
     def landed(batch: str, offset: int):
-        sent = topics.to_kafka_records(frame(spark, MESSAGE, [(1, "A", "{}"), (2, "A", "{}")]), batch)
+        sent = topics.to_kafka_records(
+            frame(spark, MESSAGE, [(1, "A", "{}"), (2, "A", "{}")]), batch
+        )
         place = {"offset": offset + F.monotonically_increasing_id(), "partition": F.lit(0)}
         return sent.withColumns({"key": F.lit(None).cast("binary"), **place})
 
@@ -227,15 +229,17 @@ def test_a_kafka_batch_that_is_sent_again_is_read_once(spark, tmp_path):
     broker, schema = str(tmp_path / "broker"), foreign.schema
     table = AppendTable(spark, str(tmp_path / "read"), MESSAGE)
     records = topics.without_repeats(spark.readStream.schema(schema).parquet(f"{broker}/*"))
-    job = Job(topics.from_kafka_records(records), table.append, Progress(str(tmp_path / "progress")))
+    job = Job(
+        topics.from_kafka_records(records), table.append, Progress(str(tmp_path / "progress"))
+    )
     first = landed("a", 0).union(landed("a", 2))
     for number, arriving in enumerate([first, landed("a", 4).union(landed("b", 6)).union(foreign)]):
         arriving.write.parquet(f"{broker}/{number}")
         run(job)
     assert table.read().count() == topics.without_repeats(spark.read.parquet(f"{broker}/*")).count()
     assert table.read().count() == 6
-    options = topics.KafkaTopic(spark, "broker:9092", "raw_trade", batch_messages=500).read_options()
-    assert options["maxOffsetsPerTrigger"] == "500"
+    bounded = topics.KafkaTopic(spark, "broker:9092", "raw_trade", batch_messages=500)
+    assert bounded.read_options()["maxOffsetsPerTrigger"] == "500"
 
 
 def test_workspaces_lie_in_the_shared_folder(spark):
