@@ -1,8 +1,9 @@
 """Finding e-mail addresses, IP addresses, card numbers and phone numbers, disguised or not.
 
 The detectors run on the text as it is, and again after transducers have undone look-alike
-characters, spelled digits and words for @ and the dot. Each transducer records what it changed,
-so a span of the normalised text maps back to exactly the characters that it came from.
+characters, spelled digits and words for @ and the dot, and have parted numbers that hide each
+other by standing side by side. Each transducer records what it changed, so a span of the
+normalised text maps back to exactly the characters that it came from.
 """
 
 import re
@@ -37,6 +38,12 @@ _DOMAIN = re.compile(r"@(?:[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+)?")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+# A number that is complete by its shape, with the spaces that could join it to another.
+_WHOLE_NUMBER = re.compile(
+    r"( ?)(?<![0-9.+-])"
+    r"([0-9]{14,19}|[3-6][0-9]{3}(?:[ -][0-9]{4}){3}|[0-9]{1,3}(?:\.[0-9]{1,3}){3})"
+    r"(?![.-]?[0-9])( ?)"
+)
 
 _DIGIT = "|".join(_DIGIT_WORDS)
 _BRACKETED = r"(?: ?[\[({{<] ?(?:{0}) ?[\])}}>] ?|_{1}_)"
@@ -191,6 +198,12 @@ def _without_look_alikes(text: str) -> _Rewrite:
     return _Rewrite(text.translate(table) if table else text, [])
 
 
+def _with_numbers_apart(text: str) -> _Rewrite:
+    """Line feeds for the spaces around whole numbers, so no position moves."""
+    apart = _WHOLE_NUMBER.sub(lambda m: "\n" * len(m[1]) + m[2] + "\n" * len(m[3]), text)
+    return _Rewrite(apart, [])
+
+
 def _plain(character: str) -> str:
     if character.isdecimal():
         return str(unicodedata.decimal(character))
@@ -227,4 +240,5 @@ _TRANSDUCERS = (
         lambda match: "@",
     ),
     _replacing(_DOT, lambda match: "."),
+    _with_numbers_apart,
 )

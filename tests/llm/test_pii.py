@@ -96,6 +96,12 @@ def test_redaction_merges_overlaps_and_leaves_the_rest(spark):
     assert [row[1] for row in docs.orderBy("doc_id").collect()] == expected
 
 
+def test_numbers_side_by_side_are_found_one_by_one():
+    shown = ["+1 (415) 555-0123", "4111111111111111", "10.0.0.1", "4111 1111 1111 1111", "12"]
+    text = " ".join(shown)
+    assert [text[span.start : span.end] for span in pii.spans_in(text)] == shown[:4]
+
+
 def test_odd_rows_and_empty_tables_have_no_findings(spark):
     found = pii.find_personal_data(documents(spark, odd_rows())).collect()
     assert [row.spans for row in found] == [[]] * len(odd_rows())
@@ -109,5 +115,8 @@ def test_the_query_reports_the_patterns_findings_on_the_sample(spark, sample_dir
     for row in rows:
         spans = by_the_patterns(texts[row.doc_id] or "")
         listed = ",".join(":".join(map(str, span)) for span in spans)
-        assert (row.spans, row.base_sha256) == (listed, hashlib.sha256(listed.encode()).hexdigest())
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert set(listed.split(",")) - {""} <= set(row.spans.split(","))
+        assert len(re.findall("[^,]+", row.spans)) == len(spans) + row.n_disguised
+        assert row.spans == listed or re.search("[0-9] [0-9].{13}", texts[row.doc_id], re.DOTALL)
         assert list(row[1:5]) == [sum(span[0] == kind for span in spans) for kind in PATTERNS]
