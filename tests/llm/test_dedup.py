@@ -177,7 +177,7 @@ def test_later_lines_go_and_everything_else_stays(spark):
     notice, long = "Subscribe to our newsletter today.", prose(random.Random(7), 12_000)
     rows = [
         (1, f"First own line of a document.\n\n{notice}\nYes.\n{notice}"),
-        (2, "Subscribe to our new letter today!\n \nYes!\nYes.\n\nAnother own line."),
+        (2, "Subscribe to our new letter today!\n \nYes!\nYes.\n\nOwn line."),
         (3, "Subscribe to our new letter today!!!"),
         (4, "Subscribe to your newsletters now."),
         (5, None),
@@ -192,15 +192,15 @@ def test_later_lines_go_and_everything_else_stays(spark):
     results = ((r.doc_id, r.text, r.n_lines, tuple(map(tuple, r.removed))) for r in found)
     assert Counter(results) == Counter(
         [
-            (1, f"First own line of a document.\n\n{notice}\nYes.", 5, ((4, 1, 2, 0),)),
-            (2, " \n\nAnother own line.", 6, ((0, 1, 2, 2), (2, None, 0, 0), (3, 1, 3, 0))),
-            (3, "", 1, ((0, 2, 0, 2),)),
+            (1, f"First own line of a document.\n\n{notice}\nYes.", 5, ((4, 1, 2, 0, 0),)),
+            (2, " \n\nOwn line.", 6, ((0, 1, 2, 2, 1), (2, None, 0, 0, 0), (3, 1, 3, 0, 0))),
+            (3, "", 1, ((0, 2, 0, 2, 1),)),
             (4, rows[3][1], 1, ()),
             (5, None, 0, ()),
             (6, "", 0, ()),
             (7, long, 1, ()),
-            (8, "kept", 2, ((0, 7, 0, 2),)),
-            *[(9, "repeated row", 2, ((0, 1, 2, 0),))] * 2,
+            (8, "kept", 2, ((0, 7, 0, 2, 1),)),
+            *[(9, "repeated row", 2, ((0, 1, 2, 0, 0),))] * 2,
             (None, "Yes!", 1, ()),
         ]
     )
