@@ -41,17 +41,22 @@ def deduplicated_trades(frames: DataFrame, table: AppendTable, progress: Progres
     """
     trades = normalize_trades(frames)
     has_id, number = F.col("trade_id").isNotNull(), F.coalesce("trade_id", "seq")
+    # Spark may pad the function's output with nulls, which makes pandas round a column of longs.
     blocks = trades.select(
-        *[name for name in IDENTIFIED_TRADE.names if name != "trade_id"],
+        *[F.col(name).cast("string").alias(name) for name in ("seq", "symbol", "ts", "side")],
+        "price",
+        "qty",
         has_id.alias("has_id"),
-        whole_units(number, _IDS_PER_BLOCK).alias("block"),
+        whole_units(number, _IDS_PER_BLOCK).cast("string").alias("block"),
         F.pmod(number, F.lit(_IDS_PER_BLOCK)).alias("place"),
     )
     firsts = blocks.groupBy("has_id", "symbol", "block").applyInPandasWithState(
         _first_deliveries, blocks.schema, "seen binary", "append", "NoTimeout"
     )
-    trade_id = F.when(F.col("has_id"), F.col("block") * _IDS_PER_BLOCK + F.col("place"))
-    passing = firsts.withColumn("trade_id", trade_id).select(*IDENTIFIED_TRADE.names)
+    number = F.col("block").cast("long") * _IDS_PER_BLOCK + F.col("place")
+    passing = firsts.withColumn("trade_id", F.when(F.col("has_id"), number)).select(
+        *[F.col(field.name).cast(field.dataType).alias(field.name) for field in IDENTIFIED_TRADE]
+    )
     return Job(passing, table.append, progress)
 
 
@@ -65,7 +70,8 @@ def _first_deliveries(
     seen, firsts = np.unpackbits(np.frombuffer(stored, np.uint8)).view(bool), None
     for chunk in chunks:
         unseen = pd.concat([firsts, chunk[~seen[chunk["place"]]]])
-        firsts = unseen.sort_values("seq").drop_duplicates("place")
+        firsts = unseen.sort_values("seq", key=lambda seq: seq.astype("int64"))
+        firsts = firsts.drop_duplicates("place")
     seen[firsts["place"]] = True
     state.update((np.packbits(seen).tobytes(),))
     yield firsts

@@ -367,6 +367,25 @@ def test_trade_ids_are_remembered_across_restarts(bench):
     assert query.lastProgress.stateOperators[0].numRowsTotal == blocks.distinct().count()
 
 
+def test_large_numbers_pass_the_deduplication_unrounded(bench):
+    inbox = bench.appended("inbox", schemas.FRAME)
+    table = bench.appended("trades", trades.IDENTIFIED_TRADE)
+    stream = stream_parquet(bench.spark, inbox.path, schemas.FRAME)
+    job, large = trades.deduplicated_trades(stream, table, bench.progress), 2**62 + 1
+
+    def trade(seq: int, trade_id: int) -> tuple:
+        return seq, "a", T0, f'{{"T":{large},"t":{trade_id},"p":"1","q":"1","m":true}}'
+
+    repeated = [trade(number, 10_000 * number) for number in range(60)]
+    for batch in (repeated, [*repeated, trade(large + 2, -large), trade(large, -large)]):
+        inbox.append(frame(bench.spark, schemas.FRAME, batch))
+        run(job)
+    assert table.read().count() == 61
+    assert tuples(table.read().where("seq > 60").select("seq", "trade_id", "ts")) == [
+        (large, -large, large)
+    ]
+
+
 def test_price_jumps_across_batches(bench):
     replay, alerts = bench.replay("trade_events"), bench.appended("alerts", trades.PRICE_JUMP)
     play([trades.price_jump_alerts(replay.stream(), alerts, bench.progress)], replay)
