@@ -12,6 +12,7 @@ from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -50,15 +51,14 @@ class TokenModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model as two new tables in `folder`."""
-        tokens = [
-            (t, self.model_id, *bar) for t, bar in zip(self.tokens.tolist(), self.bars.tolist())
-        ]
-        weights = self.weights[TOKEN_WEIGHT.names].to_numpy().tolist()
+        tokens = pd.DataFrame(self.bars, columns=OHLCV)
+        tokens = tokens.assign(token=self.tokens, model_id=self.model_id)
         for name, rows, schema in (
-            ("token_weights", weights, TOKEN_WEIGHT),
+            ("token_weights", self.weights, TOKEN_WEIGHT),
             ("bar_tokens", tokens, BAR_TOKEN),
         ):
-            table = spark.createDataFrame(rows, schema).coalesce(1)
+            columns = pa.Table.from_pandas(rows[schema.names], preserve_index=False)
+            table = spark.createDataFrame(columns, schema).coalesce(1)
             table.write.parquet(f"{folder}/{name}.parquet")
 
     @classmethod

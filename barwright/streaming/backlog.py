@@ -48,7 +48,8 @@ def catch_up(flow: Flow, batch_messages: int, size: timedelta = ONE_MINUTE) -> D
                     memory.read().agg(F.sum("events")).first()[0] or 0,
                     *flow.bars.read().agg(F.count("*"), F.sum(flow.feed.total_column)).first(),
                 )
-            log.append(flow.spark.createDataFrame([(batch, *figures)], _LOG).coalesce(1), batch)
+            entry = flow.spark.range(0, 1, 1, 1).select(*map(F.lit, (batch, *figures)))
+            log.append(entry.toDF(*_LOG.names), batch)
 
         run(replace(job, write=write))
 
