@@ -116,7 +116,9 @@ def spans_in(text: str) -> list[Span]:
 
 
 def _worth_a_look(texts: pa.Array) -> list[str | None]:
-    return pc.if_else(pc.match_substring_regex(texts, _WORTH_A_LOOK), texts, None).to_pylist()
+    # Not `pc.if_else`, which returns the wrong bytes for a slice of a string array.
+    worth = pc.match_substring_regex(texts, _WORTH_A_LOOK).to_pylist()
+    return [text.as_py() if look else None for text, look in zip(texts, worth, strict=True)]
 
 
 def _redact(text: str) -> str:

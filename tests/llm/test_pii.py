@@ -102,6 +102,18 @@ def test_numbers_side_by_side_are_found_one_by_one():
     assert [text[span.start : span.end] for span in pii.spans_in(text)] == shown[:4]
 
 
+def test_every_block_of_a_large_batch_keeps_its_own_texts(spark, monkeypatch):
+    monkeypatch.setattr(pii, "_BLOCK_BYTES", 300)
+    texts = [f"{'é' * n} jo@example.com" if n % 3 else "é" * n for n in range(90)]
+    docs = documents(spark, enumerate(texts), partitions=1)
+    found = pii.find_personal_data(docs).orderBy("doc_id").collect()
+    assert [[span.start for span in row.spans] for row in found] == [
+        [n + 1] if n % 3 else [] for n in range(90)
+    ]
+    redacted = docs.select("doc_id", pii.redacted(F.col("text"))).orderBy("doc_id").collect()
+    assert [row[1] for row in redacted] == [t.replace("jo@example.com", "<EMAIL>") for t in texts]
+
+
 def test_odd_rows_and_empty_tables_have_no_findings(spark):
     found = pii.find_personal_data(documents(spark, odd_rows())).collect()
     assert [row.spans for row in found] == [[]] * len(odd_rows())
