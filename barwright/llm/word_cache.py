@@ -17,7 +17,7 @@ BYTE_LEVEL_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 # So much text is looked up at a time.
-BLOCK_BYTES = 8 * 1024**2
+BLOCK_BYTES = 4 * 1024**2
 _CACHE_BYTES = 64 * 1024**2
 _NEW_WORDS_AT_ONCE = 20_000
 
@@ -61,6 +61,8 @@ class WordCache:
         places = self._places(words.dictionary)
         ids = self._ids.take(places).take(words.indices)
         self._shrink()
+        # Each call copies the cache, and Arrow would keep the old copies' memory for itself.
+        pa.default_memory_pool().release_unused()
         return ids.merged(np.searchsorted(starts, texts.offsets))
 
     def _places(self, words: pa.Array) -> np.ndarray:
