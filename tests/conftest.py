@@ -23,7 +23,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # Far from UTC and with daylight saving, since no result may depend on the zone.
         "spark.sql.session.timeZone": "Australia/Lord_Howe",
     }
-    session = build_session("barwright-tests", "local[*]", settings)
+    # A failed task gets a second attempt, as it would on a cluster.
+    session = build_session("barwright-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
