@@ -12,7 +12,10 @@ from barwright.llm.arrays import offsets_of
 
 _NO_NODE = -1
 _NODES_AT_ONCE = 128
-_QUERIES_AT_ONCE = 256
+# Nodes that are inserted together cannot find each other, so they are a small part of the graph.
+_NODES_PER_NEWCOMER = 16
+_EXPANDED_AT_ONCE = 8
+_PAIRS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -30,19 +33,23 @@ class Graph:
 
     @classmethod
     def build(cls, vectors: np.ndarray, degree: int, build_beam: int) -> "Graph":
-        """Insert distinct `vectors`, which must be in random order, one after another.
+        """Insert distinct `vectors`, which must be in random order, a block at a time.
 
         With a random order, the first 1 / `degree` of each layer is a random choice for the next.
+        A node finds its links by searching the graph so far, so it meets few of the other nodes.
         """
         sizes = [len(vectors)]
         while sizes[-1] > degree:
             sizes.append(sizes[-1] // degree)
-        centred = vectors - vectors.mean(axis=0)
-        layers = [
-            _layer(centred[:size], degree, degree if level else 2 * degree, build_beam).ravel()
-            for level, size in enumerate(sizes)
-        ]
-        return cls(vectors, degree, np.array(sizes, np.int32), np.concatenate(layers))
+        unlinked = np.full(degree * (sizes[0] + sum(sizes)), _NO_NODE, np.int32)
+        graph, done = cls(vectors, degree, np.array(sizes, np.int32), unlinked), 1
+        for top_level in reversed(range(len(sizes))):
+            while done < sizes[top_level]:
+                block = min(done // _NODES_PER_NEWCOMER + 1, _NODES_AT_ONCE)
+                nodes = np.arange(done, min(done + block, sizes[top_level]))
+                graph._insert(nodes, top_level, build_beam)
+                done += len(nodes)
+        return graph
 
     def layer(self, level: int) -> np.ndarray:
         widths = np.where(np.arange(len(self.layer_sizes)), self.degree, 2 * self.degree)
@@ -51,70 +58,80 @@ class Graph:
 
     def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """For each query, `beam` near nodes and their squared distances; -1 and infinity pad."""
-        found = []
-        for start in range(0, len(queries), _QUERIES_AT_ONCE):
-            some = queries[start : start + _QUERIES_AT_ONCE]
-            nodes = np.zeros((len(some), 1), np.int32)
-            for level in reversed(range(len(self.layer_sizes))):
-                width = 1 if level else beam
-                nodes, distances = self._search_layer(some, nodes[:, 0], level, width)
-            found.append((nodes, distances))
+        starts = range(0, len(queries), _NODES_AT_ONCE)
+        found = [self._descend(queries[at : at + _NODES_AT_ONCE], 0, beam)[0] for at in starts]
         return tuple(map(np.concatenate, zip(*found, strict=True)))
 
+    def _insert(self, nodes: np.ndarray, top_level: int, beam: int) -> None:
+        """Link `nodes` both ways to `degree` of the nodes near them, on each of their layers."""
+        for level, (near, _) in enumerate(self._descend(self.vectors[nodes], top_level, beam)):
+            links, chosen = self.layer(level), _diverse(self.vectors, nodes, near, self.degree)
+            links[nodes, : chosen.shape[1]] = chosen
+            row, place = np.nonzero(chosen != _NO_NODE)
+            _add_links(self.vectors, links, chosen[row, place], nodes[row])
+
+    def _descend(self, queries: np.ndarray, wide_level: int, beam: int) -> list[tuple]:
+        """What is found on layers 0 to `wide_level`. Above those, the walk is greedy."""
+        entries, found = np.zeros(len(queries), np.int32), []
+        for level in reversed(range(len(self.layer_sizes))):
+            width = beam if level <= wide_level else 1
+            nodes, distances = self._search_layer(queries, entries, level, width)
+            entries = nodes[:, 0]
+            found.insert(0, (nodes, distances))
+        return found[: wide_level + 1]
+
     def _search_layer(self, queries: np.ndarray, entries: np.ndarray, level: int, beam: int):
-        """Best-first search, in which all unfinished queries expand one node at each step."""
-        links, active = self.layer(level), np.arange(len(queries))
+        """Best-first search. At each step, every query expands its nearest few `waiting` nodes."""
+        links, rows = self.layer(level), np.arange(len(queries))
         nodes = np.full((len(queries), beam), _NO_NODE, np.int32)
-        distances = np.full((len(queries), beam), np.inf)
+        distances = np.full(nodes.shape, np.inf)
         nodes[:, 0], distances[:, 0] = entries, _squares(self.vectors[entries] - queries)
-        unexpanded = distances.copy()
-        # The last column is that of the unused places, which so count as seen.
-        seen = np.zeros((len(queries), len(links) + 1), bool)
-        seen[:, _NO_NODE] = seen[active, entries] = True
-        while len(active):
-            nearest = unexpanded[active].argmin(axis=1)
-            unexpanded[active, nearest] = np.inf
-            reached = links[nodes[active, nearest]]
-            row, place = np.nonzero(~seen[active[:, None], reached])
-            seen[active[row], reached[row, place]] = True
-            away = np.full(reached.shape, np.inf)
-            away[row, place] = _squares(self.vectors[reached[row, place]] - queries[active[row]])
-            reached = np.where(np.isinf(away), _NO_NODE, reached)
-
-            keep = np.argpartition(np.hstack([distances[active], away]), beam - 1)[:, :beam]
-            for held, new in ((nodes, reached), (distances, away), (unexpanded, away)):
-                held[active] = np.take_along_axis(np.hstack([held[active], new]), keep, 1)
-            active = active[np.isfinite(unexpanded[active]).any(axis=1)]
+        waiting, seen = nodes != _NO_NODE, np.zeros(len(queries) * len(links), bool)
+        seen[rows * len(links) + entries] = True
+        while waiting.any():
+            query, place = np.nonzero(waiting & (waiting.cumsum(axis=1) <= _EXPANDED_AT_ONCE))
+            waiting[query, place] = False
+            reached = links[nodes[query, place]]
+            pairs = (query[:, None] * len(links) + reached)[reached != _NO_NODE]
+            pairs = np.sort(pairs[~seen[pairs]])
+            seen[pairs] = True
+            query, node = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(links))
+            away = self._distances(queries, query, node)
+
+            closer = away < distances[query, -1]
+            held = ((nodes, node, _NO_NODE), (distances, away, np.inf), (waiting, closer, False))
+            merged = [_appended(old, query[closer], new[closer], pad) for old, new, pad in held]
+            nearest = np.argsort(merged[1], axis=1, kind="stable")[:, :beam]
+            nodes, distances, waiting = (array[rows[:, None], nearest] for array in merged)
         return nodes, distances
 
+    def _distances(self, queries: np.ndarray, query: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """The squared distance of each pair, so few at a time that they stay in the CPU's cache."""
+        away = np.empty(len(node))
+        for start in range(0, len(node), _PAIRS_AT_ONCE):
+            some = slice(start, start + _PAIRS_AT_ONCE)
+            away[some] = _squares(self.vectors.take(node[some], 0) - queries.take(query[some], 0))
+        return away
 
-def _layer(vectors: np.ndarray, degree: int, width: int, build_beam: int) -> np.ndarray:
-    """Link every node both ways to `degree` earlier ones, then cut each list to `width`.
 
-    A node's candidates are its `build_beam` nearest earlier nodes. Within a shard, one matrix
-    product finds those for a whole block faster than searches of the unfinished graph would.
-    """
-    size, norms = len(vectors), _squares(vectors)
-    chosen = np.full((size, degree), _NO_NODE)
-    for start in range(0, size, _NODES_AT_ONCE):
-        nodes = np.arange(start, min(start + _NODES_AT_ONCE, size))
-        away = norms[: nodes[-1] + 1] - 2 * vectors[nodes] @ vectors[: nodes[-1] + 1].T
-        away[:, start:][np.triu_indices(len(nodes))] = np.inf
-        nearest = np.argpartition(away, min(build_beam, away.shape[1]) - 1)[:, :build_beam]
-        candidates = np.where(nearest < nodes[:, None], nearest, _NO_NODE)
-        chosen[nodes] = _diverse(vectors, nodes, candidates, degree)
-
-    later, place = np.nonzero(chosen != _NO_NODE)
-    earlier = chosen[later, place]
-    sources, targets = np.append(later, earlier), np.append(earlier, later)
-    targets, counts = targets[np.argsort(sources, kind="stable")], np.bincount(sources, None, size)
-    firsts, targets = offsets_of(counts), np.append(targets, _NO_NODE)
-    links = np.empty((size, width), np.int32)
-    for nodes in np.array_split(np.argsort(counts), size // _NODES_AT_ONCE + 1):
-        places = np.arange(max(1, counts[nodes].max()))
-        listed = np.where(places < counts[nodes, None], firsts[nodes, None] + places, -1)
-        links[nodes] = _diverse(vectors, nodes, targets[listed], width)
-    return links
+def _appended(table: np.ndarray, rows: np.ndarray, values: np.ndarray, pad) -> np.ndarray:
+    """`table` with further columns that hold `values` in their ascending `rows`, then `pad`."""
+    places = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    more = np.full((len(table), places.max(initial=-1) + 1), pad, table.dtype)
+    more[rows, places] = values
+    return np.hstack([table, more])
+
+
+def _add_links(vectors: np.ndarray, links: np.ndarray, sources: np.ndarray, targets: np.ndarray):
+    """Append `targets` to the lists of their `sources`, and choose anew where a list overflows."""
+    width, order = links.shape[1], np.argsort(sources, kind="stable")
+    nodes, rows = np.unique(sources[order], return_inverse=True)
+    lists = _appended(links[nodes], rows, targets[order], _NO_NODE)
+    lists = np.take_along_axis(lists, np.argsort(lists == _NO_NODE, axis=1, kind="stable"), 1)
+    links[nodes], sizes = lists[:, :width], (lists != _NO_NODE).sum(axis=1)
+    for size in np.unique(sizes[sizes > width]):
+        full = sizes == size
+        links[nodes[full]] = _diverse(vectors, nodes[full], lists[full, :size], width)
 
 
 def _diverse(vectors: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, wanted: int):
@@ -123,20 +140,16 @@ def _diverse(vectors: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, wan
     Links so point in different directions and reach other clusters. Places that are left over
     go to the nearest of those passed over.
     """
-    rows = np.arange(len(nodes))
+    rows = np.arange(len(nodes))[:, None]
     offsets = vectors[candidates] - vectors[nodes, None]
-    lengths = _squares(offsets)
-    away = np.where(candidates == _NO_NODE, np.inf, lengths)
-    passed_over = np.zeros(candidates.shape, bool)
-    chosen = np.full((len(nodes), wanted), _NO_NODE)
-    for place in range(min(wanted, candidates.shape[1])):
-        preferred = np.where(passed_over, np.inf, away)
-        pick = np.where(np.isinf(preferred).all(axis=1), away.argmin(1), preferred.argmin(1))
-        chosen[:, place] = np.where(np.isinf(away[rows, pick]), _NO_NODE, candidates[rows, pick])
-        away[rows, pick] = np.inf
-        along = (offsets @ offsets[rows, pick, :, None])[:, :, 0]
-        passed_over |= 2 * along > lengths[rows, pick, None]
-    return chosen
+    lengths = np.where(candidates == _NO_NODE, np.inf, _squares(offsets))
+    order = np.argsort(lengths, axis=1, kind="stable")
+    candidates, offsets, lengths = (array[rows, order] for array in (candidates, offsets, lengths))
+    hides = np.triu(2 * offsets @ offsets.swapaxes(1, 2) > lengths[:, :, None], 1)
+    passed_over = candidates == _NO_NODE
+    for place in range(candidates.shape[1]):
+        passed_over |= hides[:, place] & ~passed_over[:, place, None]
+    return candidates[rows, np.argsort(passed_over, axis=1, kind="stable")[:, :wanted]]
 
 
 def _squares(vectors: np.ndarray) -> np.ndarray:

@@ -158,6 +158,16 @@ def test_texts_like_the_target_score_lower(spark):
     assert lm_scoring.cross_entropy_difference(documents(spark, []), target, path).isEmpty()
 
 
+def test_good_documents_outside_the_target_score_lower_than_bad_ones(spark, sample_dir):
+    docs, labels = (queries.read_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    labels = labels.withColumn("taught", (F.col("quality") == 1) & (F.col("doc_id") % 2 == 0))
+    target = docs.join(labels.where("taught"), "doc_id", "left_semi")
+    scored = lm_scoring.cross_entropy_difference(docs, target, tokenizer_path(VOCABULARY))
+    rows = scored.join(labels.where("NOT taught"), "doc_id").dropna().collect()
+    good, bad = (np.array([row.score for row in rows if row.quality == q]) for q in (1, 0))
+    assert min(len(good), len(bad)) >= 10 and (good[:, None] < bad).mean() > 0.8
+
+
 def test_the_graph_has_layers_and_reaches_every_cluster():
     rng = np.random.default_rng(4)
     points = 50 * rng.normal(size=(40, 8))[rng.integers(40, size=3000)] + rng.normal(size=(3000, 8))
@@ -168,6 +178,30 @@ def test_the_graph_has_layers_and_reaches_every_cluster():
     assert (nodes[np.arange(3000), distances.argmin(axis=1)] == np.arange(3000)).mean() > 0.98
 
 
+@pytest.mark.parametrize("size", [1, 2, 5, 17, 400])
+def test_links_are_distinct_stay_in_their_layer_and_reach_every_node(size):
+    graph = Graph.build(np.random.default_rng(size).normal(size=(size, 3)), 4, 20)
+    for level, layer_size in enumerate(graph.layer_sizes):
+        for node, links in enumerate(graph.layer(level)):
+            used = links[links >= 0].tolist()
+            assert len(set(used)) == len(used) and set(used) <= set(range(layer_size)) - {node}
+    (nodes,), (distances,) = graph.search(np.zeros((1, 3)), size + 1)
+    assert sorted(nodes) == list(range(-1, size)) and distances.tolist() == sorted(distances)
+
+
+def test_an_insertion_meets_hardly_more_nodes_in_a_larger_graph(monkeypatch):
+    measure, compared = Graph._distances, Counter()
+
+    def counting(graph, queries, query, node):
+        compared[len(graph.vectors)] += len(node) / len(graph.vectors)
+        return measure(graph, queries, query, node)
+
+    monkeypatch.setattr(Graph, "_distances", counting)
+    for size in (1000, 8000):
+        Graph.build(np.random.default_rng(6).normal(size=(size, 6)), 8, 20)
+    assert 0 < compared[8000] < 2 * compared[1000]
+
+
 def test_recall_against_brute_force(spark):
     rng = np.random.default_rng(5)
     points = rng.normal(size=(6000, 64)).astype(np.float32)
