@@ -1,14 +1,16 @@
 """Keyed tables in a relational database."""
 
+import math
 import os
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barwright.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIME
@@ -22,17 +24,20 @@ _SQL_TYPES = {
     LONG: "BIGINT",
     INT: "INTEGER",
 }
+# Staged rows carry a hash of their key below this limit, by which they are taken in equal parts.
+_LOTS = 2**30
 
 
 @dataclass(frozen=True)
 class Database:
-    """How to reach a database, and how many connections to it a job may use at once."""
+    """How to reach a database, and how many connections and rows a job may use at once."""
 
     url: str
     jdbc_class: str
     credentials: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     text_type: str = "VARCHAR(1024)"
+    transaction_rows: int = 1_000_000
 
     @classmethod
     def postgres(cls, environment: Mapping[str, str] = os.environ) -> "Database":
@@ -79,6 +84,13 @@ def _transaction(connection, *statements: str) -> None:
     connection.commit()
 
 
+def _count(connection, table: str) -> int:
+    with closing(connection.createStatement()) as statement:
+        result = statement.executeQuery(f"SELECT COUNT(*) FROM {table}")
+        result.next()
+        return result.getLong(1)
+
+
 def _quoted(names: Sequence[str]) -> str:
     return ", ".join(f'"{name}"' for name in names)
 
@@ -87,7 +99,9 @@ class JdbcTable:
     """A database table with a primary key, written and read by the executors in parallel.
 
     Spark's JDBC writer can only insert. An upsert therefore fills a staging table of its own
-    and applies it in one transaction, so readers see all of a batch or none of it.
+    and applies it in transactions of about `transaction_rows`, so that a backfill cannot fill
+    the database's log. Readers see a smaller batch all at once, and never miss a key. An upsert
+    that was interrupted is completed by running it again.
     """
 
     def __init__(
@@ -118,20 +132,14 @@ class JdbcTable:
     def upsert(self, rows: DataFrame) -> None:
         """Replace or add whole rows, matching columns by name. A key may occur once."""
         staging = f"{self.name}_in_{uuid.uuid4().hex[:12]}"
-        names = _quoted(self.schema.names)
-        same_key = " AND ".join(f'{staging}."{name}" = {self.name}."{name}"' for name in self.key)
+        lot = F.pmod(F.xxhash64(*self.key), F.lit(_LOTS)).cast("int").alias("staged_lot")
+        staged = rows.select(*self.schema.names, lot).repartition(self.database.connections)
         with self.database.connect(self.spark) as connection:
-            _transaction(connection, f"CREATE TABLE {staging} ({self._columns()})")
+            layout = f'{self._columns()}, "staged_lot" INTEGER'
+            _transaction(connection, f"CREATE TABLE {staging} ({layout})")
             try:
-                staged = rows.select(*self.schema.names).repartition(self.database.connections)
                 staged.write.jdbc(self.database.url, staging, "append", self.database.spark_options)
-                # DISTINCT, because a task that is run again stages its rows a second time.
-                _transaction(
-                    connection,
-                    f"DELETE FROM {self.name} "
-                    f"WHERE EXISTS (SELECT 1 FROM {staging} WHERE {same_key})",
-                    f"INSERT INTO {self.name} ({names}) SELECT DISTINCT {names} FROM {staging}",
-                )
+                self._apply(connection, staging)
             finally:
                 _transaction(connection, f"DROP TABLE {staging}")
 
@@ -145,6 +153,22 @@ class JdbcTable:
         )
         return rows.select(*self.schema.names)
 
+    def _apply(self, connection, staging: str) -> None:
+        names = _quoted(self.schema.names)
+        same_key = " AND ".join(f'{staging}."{name}" = {self.name}."{name}"' for name in self.key)
+        parts = math.ceil(_count(connection, staging) / self.database.transaction_rows)
+        if parts > 1:
+            _transaction(connection, f'CREATE INDEX {staging}_lot ON {staging} ("staged_lot")')
+        for part in range(parts):
+            first, end = (_LOTS * number // parts for number in (part, part + 1))
+            source = f'{staging} WHERE "staged_lot" >= {first} AND "staged_lot" < {end}'
+            # DISTINCT, because a task that is run again stages its rows a second time.
+            _transaction(
+                connection,
+                f"DELETE FROM {self.name} WHERE EXISTS (SELECT 1 FROM {source} AND {same_key})",
+                f"INSERT INTO {self.name} ({names}) SELECT DISTINCT {names} FROM {source}",
+            )
+
     def _columns(self) -> str:
         sql_types = {**_SQL_TYPES, TEXT: self.database.text_type}
         return ", ".join(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barwright import session
 from barwright.plans import bars_sql
 from barwright.schemas import BAR_KEY, DATE, DOUBLE, LONG, MESSAGE, TEXT, TIME, record
-from barwright.sources import keyed_table, topics
+from barwright.sources import jdbc, keyed_table, topics
 from barwright.sources.append_table import AppendTable
 from barwright.sources.dataset import Dataset
 from barwright.sources.files import Folder
@@ -80,6 +80,33 @@ def test_a_database_takes_rows_that_were_staged_twice_and_is_read_in_ranges(spar
     assert_same_rows(in_database.read(), STORED)
 
 
+def test_a_backfill_takes_several_transactions_and_can_be_run_again(spark, derby, monkeypatch):
+    layout = record(number=LONG, state=TEXT)
+    table = JdbcTable(spark, replace(derby, transaction_rows=100), "backfill", layout, ["number"])
+    old, new = (
+        spark.range(size).selectExpr("id AS number", f"'{state}' AS state")
+        for size, state in ((300, "old"), (500, "new"))
+    )
+    table.create()
+    table.upsert(old)
+    send, applied = jdbc._transaction, []
+
+    def interrupted(connection, *statements):
+        if statements[0].startswith("DELETE"):
+            if len(applied) == 2:
+                raise OSError("connection lost")
+            applied.append(statements)
+        send(connection, *statements)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="connection lost"):
+        patch.setattr(jdbc, "_transaction", interrupted)
+        table.upsert(new)
+    halfway = dict(table.read().collect())
+    assert set(halfway) >= set(range(300)) and 150 < list(halfway.values()).count("new") < 250
+    table.upsert(new)
+    assert sorted(table.read().collect()) == new.collect()
+
+
 @pytest.mark.parametrize(
     ("feed", "recording", "sql"),
     [
