@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from barwright.llm.arrays import Ragged, offsets_of
 from barwright.llm.hnsw import Graph
-from barwright.llm.plumbing import shuffle_partitions
 from barwright.session import materialize
 
 _QUERIES_PER_TASK = 4096
 _INDEX = (
-    "shard long, dimensions int, degree int, vectors binary, layer_sizes binary, "
+    "shard int, dimensions int, degree int, vectors binary, layer_sizes binary, "
     "neighbours binary, ids binary, id_offsets binary"
 )
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -29,7 +28,8 @@ def build_index(
 
     Every usable row is indexed: one with an id and a vector that is finite, whole and not zero.
     Shards are dealt by a hash of the id, so copies of a vector spread evenly, and within a shard
-    they share one node. Vectors of different lengths get separate graphs.
+    they share one node. Vectors of different lengths get separate graphs. Every query visits
+    every shard, so `shard_rows` should be as large as the memory of one task allows.
     """
     vectors = _usable(embeddings)
     shards = math.ceil(vectors.count() / shard_rows) or 1
@@ -50,9 +50,11 @@ def build_index(
         head = {"shard": [key[0]], "dimensions": [key[1]], "degree": pa.array([degree], pa.int32())}
         return pa.table(head | {name: [array.tobytes()] for name, array in arrays.items()})
 
-    keys = {"shard": F.pmod(F.xxhash64("id"), F.lit(shards)), "dimensions": F.size("vector")}
+    keys = {"shard": _dealt_to(shards), "dimensions": F.size("vector")}
     # Wholly repeated rows all have one id, so they are merged before they could crowd a shard.
-    dealt = vectors.distinct().withColumns(keys).repartition(_tasks(vectors, shards), "shard")
+    dealt = vectors.distinct().withColumns(keys)
+    # One task a shard: a hash would give some tasks several, and Spark would merge small ones.
+    dealt = dealt.repartitionById(shards, "shard")
     return materialize(dealt.groupBy(*keys).applyInArrow(build, _INDEX))
 
 
@@ -79,15 +81,14 @@ def search(
         return pa.Table.from_batches(found, _FOUND)
 
     # Each task meets one shard with one block of queries, so both of its sides are bounded.
-    asked = asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
+    asked = asked.withColumn("block", _dealt_to(blocks))
     sides = (
         index.withColumn("block", _each_below(blocks)),
         asked.withColumn("shard", _each_below(shards)),
     )
     task = F.col("shard") * blocks + F.col("block")
     graphs, asked = (
-        side.withColumn("task", task).repartition(_tasks(side, shards * blocks), "task")
-        for side in sides
+        side.withColumn("task", task).repartitionById(shards * blocks, "task") for side in sides
     )
     both = graphs.groupBy("task").cogroup(asked.groupBy("task"))
     found = both.applyInArrow(search_shard, "query_id long, vec_id long, score double")
@@ -132,10 +133,9 @@ def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
 
 
-def _each_below(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
+def _dealt_to(count: int) -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
 
 
-def _tasks(rows: DataFrame, groups: int) -> int:
-    """A stated number of partitions, since Spark would merge these small but costly ones."""
-    return max(groups, shuffle_partitions(rows.sparkSession))
+def _each_below(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))

@@ -13,6 +13,7 @@ from barwright.llm.hnsw import Graph
 from barwright.llm.language_id import CharacterModel, Letters, fit_identifier
 from barwright.llm.neighbours import build_index, search
 from tests.llm.corpus import documents, library_ids, odd_rows, prose, tokenizer_path, with_clashes
+from tests.support import physical_plan
 
 # Invented languages, by their syllables.
 LANGUAGES = {"aa": "ka lo mi ne su tar", "bb": "bru zin qua dez ö", "cc": "да ни мо ка"}
@@ -220,6 +221,15 @@ def test_recall_against_brute_force(spark):
     assert len(rows) == 1200 and hits >= 0.97 * len(rows)
 
 
+def test_every_shard_is_built_and_searched_in_a_task_of_its_own(spark):
+    table = embeddings(spark, list(enumerate(np.random.default_rng(7).random((140, 4)).tolist())))
+    index = build_index(table, shard_rows=20)
+    placed = index.select("shard", F.spark_partition_id()).collect()
+    assert sorted(map(tuple, placed)) == [(shard, shard) for shard in range(7)]
+    plan = physical_plan(search(index, table))
+    assert plan.count("shufflepartitionidpassthrough") == 2 and "hashpartitioning(task" not in plan
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [(5, [1.0, 0.0]), (5, [1.0, 0.0]), (3, [1.0, 1.0]), (2, [1.0, -1.0]), (2, [9.0, 9.0])]
