@@ -15,7 +15,10 @@ _NODES_AT_ONCE = 128
 # Nodes that are inserted together cannot find each other, so they are a small part of the graph.
 _NODES_PER_NEWCOMER = 16
 _EXPANDED_AT_ONCE = 8
-_PAIRS_AT_ONCE = 512
+_PAIRS_AT_ONCE = 1024
+_UNUSED = np.iinfo(np.int64).max
+# Between these magnitudes, squared distances neither overflow nor vanish in single precision.
+_SINGLE_RANGE = (2.0**-32, 2.0**32)
 
 
 @dataclass(frozen=True)
@@ -23,7 +26,8 @@ class Graph:
     """Layer l holds the first `layer_sizes[l]` nodes, so node 0 is the entry point.
 
     `neighbours` holds the layers one after another, with `2 * degree` places for each node of
-    layer 0 and `degree` for each node above. An unused place holds -1.
+    layer 0 and `degree` for each node above. An unused place holds -1. `vectors` are in single
+    precision if that loses nothing.
     """
 
     vectors: np.ndarray
@@ -42,7 +46,7 @@ class Graph:
         while sizes[-1] > degree:
             sizes.append(sizes[-1] // degree)
         unlinked = np.full(degree * (sizes[0] + sum(sizes)), _NO_NODE, np.int32)
-        graph, done = cls(vectors, degree, np.array(sizes, np.int32), unlinked), 1
+        graph, done = cls(_narrowed(vectors), degree, np.array(sizes, np.int32), unlinked), 1
         for top_level in reversed(range(len(sizes))):
             while done < sizes[top_level]:
                 block = min(done // _NODES_PER_NEWCOMER + 1, _NODES_AT_ONCE)
@@ -57,53 +61,63 @@ class Graph:
         return self.neighbours[bounds[level] : bounds[level + 1]].reshape(-1, widths[level])
 
     def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each query, `beam` near nodes and their squared distances; -1 and infinity pad."""
-        starts = range(0, len(queries), _NODES_AT_ONCE)
-        found = [self._descend(queries[at : at + _NODES_AT_ONCE], 0, beam)[0] for at in starts]
-        return tuple(map(np.concatenate, zip(*found, strict=True)))
+        """For each query, `beam` near nodes and their squared distances; -1 and infinity pad.
+
+        The distances are in double precision, whatever the precision of the walk.
+        """
+        blocks = np.split(queries, range(_NODES_AT_ONCE, len(queries), _NODES_AT_ONCE))
+        nodes = np.concatenate([self._descend(_narrowed(block), 0, beam)[0] for block in blocks])
+        query, place = np.nonzero(nodes != _NO_NODE)
+        distances = np.full(nodes.shape, np.inf)
+        distances[query, place] = self._distances(queries.astype(float), query, nodes[query, place])
+        return nodes, distances
 
     def _insert(self, nodes: np.ndarray, top_level: int, beam: int) -> None:
         """Link `nodes` both ways to `degree` of the nodes near them, on each of their layers."""
-        for level, (near, _) in enumerate(self._descend(self.vectors[nodes], top_level, beam)):
+        for level, near in enumerate(self._descend(self.vectors[nodes], top_level, beam)):
             links, chosen = self.layer(level), _diverse(self.vectors, nodes, near, self.degree)
             links[nodes, : chosen.shape[1]] = chosen
             row, place = np.nonzero(chosen != _NO_NODE)
             _add_links(self.vectors, links, chosen[row, place], nodes[row])
 
-    def _descend(self, queries: np.ndarray, wide_level: int, beam: int) -> list[tuple]:
-        """What is found on layers 0 to `wide_level`. Above those, the walk is greedy."""
-        entries, found = np.zeros(len(queries), np.int32), []
+    def _descend(self, queries: np.ndarray, wide_level: int, beam: int) -> list[np.ndarray]:
+        """The nodes found on layers 0 to `wide_level`. Above those, the walk is greedy."""
+        entries, found = np.zeros(len(queries), np.int64), []
         for level in reversed(range(len(self.layer_sizes))):
             width = beam if level <= wide_level else 1
-            nodes, distances = self._search_layer(queries, entries, level, width)
-            entries = nodes[:, 0]
-            found.insert(0, (nodes, distances))
+            found.insert(0, self._search_layer(queries, entries, level, width))
+            entries = found[0][:, 0]
         return found[: wide_level + 1]
 
     def _search_layer(self, queries: np.ndarray, entries: np.ndarray, level: int, beam: int):
-        """Best-first search. At each step, every query expands its nearest few `waiting` nodes."""
-        links, rows = self.layer(level), np.arange(len(queries))
-        nodes = np.full((len(queries), beam), _NO_NODE, np.int32)
-        distances = np.full(nodes.shape, np.inf)
-        nodes[:, 0], distances[:, 0] = entries, _squares(self.vectors[entries] - queries)
-        waiting, seen = nodes != _NO_NODE, np.zeros(len(queries) * len(links), bool)
-        seen[rows * len(links) + entries] = True
-        while waiting.any():
-            query, place = np.nonzero(waiting & (waiting.cumsum(axis=1) <= _EXPANDED_AT_ONCE))
-            waiting[query, place] = False
-            reached = links[nodes[query, place]]
-            pairs = (query[:, None] * len(links) + reached)[reached != _NO_NODE]
-            pairs = np.sort(pairs[~seen[pairs]])
+        """Best-first search. At each step, every query expands its nearest few waiting nodes.
+
+        A beam is a sorted row of integers. Each holds the leading bits of a distance, then a
+        node, then a bit that is set once the node has been expanded.
+        """
+        links = self.layer(level)
+        low_bits = (2 << len(links).bit_length()) - 1
+        beams = np.full((len(queries), beam), _UNUSED)
+        seen = np.zeros(len(queries) * len(links), bool)
+        pairs = np.arange(len(queries)) * len(links) + entries
+        while True:
             seen[pairs] = True
-            query, node = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(links))
-            away = self._distances(queries, query, node)
-
-            closer = away < distances[query, -1]
-            held = ((nodes, node, _NO_NODE), (distances, away, np.inf), (waiting, closer, False))
-            merged = [_appended(old, query[closer], new[closer], pad) for old, new, pad in held]
-            nearest = np.argsort(merged[1], axis=1, kind="stable")[:, :beam]
-            nodes, distances, waiting = (array[rows[:, None], nearest] for array in merged)
-        return nodes, distances
+            query = pairs // len(links)
+            node = pairs - query * len(links)
+            keys = self._distances(queries, query, node).view(np.int64) & ~low_bits | node << 1
+            closer = keys < beams[:, -1].take(query)
+            beams = np.sort(_appended(beams, query[closer], keys[closer], _UNUSED))[:, :beam]
+
+            query, place = np.nonzero(beams & 1 == 0)
+            if not len(query):
+                return np.where(beams == _UNUSED, _NO_NODE, (beams & low_bits) >> 1)
+            nearest = _places_in_row(query) < _EXPANDED_AT_ONCE
+            query, place = query[nearest], place[nearest]
+            beams[query, place] |= 1
+            reached = links.take((beams[query, place] & low_bits) >> 1, 0)
+            pairs = query[:, None] * len(links) + reached
+            pairs = np.sort(pairs[(reached != _NO_NODE) & ~seen.take(pairs)])
+            pairs = pairs[np.diff(pairs, prepend=-1) > 0]
 
     def _distances(self, queries: np.ndarray, query: np.ndarray, node: np.ndarray) -> np.ndarray:
         """The squared distance of each pair, so few at a time that they stay in the CPU's cache."""
@@ -114,9 +128,23 @@ class Graph:
         return away
 
 
+def _narrowed(vectors: np.ndarray) -> np.ndarray:
+    """`vectors` in single precision if they are exact in it and of moderate size, else as given."""
+    sizes = np.abs(vectors).max(axis=1)
+    if sizes.min() < _SINGLE_RANGE[0] or sizes.max() > _SINGLE_RANGE[1]:
+        return vectors
+    single = vectors.astype(np.float32)
+    return single if np.array_equal(single, vectors) else vectors
+
+
+def _places_in_row(rows: np.ndarray) -> np.ndarray:
+    """For each of the ascending `rows`, how many equal ones come before it."""
+    return np.arange(len(rows)) - offsets_of(np.bincount(rows)).take(rows)
+
+
 def _appended(table: np.ndarray, rows: np.ndarray, values: np.ndarray, pad) -> np.ndarray:
     """`table` with further columns that hold `values` in their ascending `rows`, then `pad`."""
-    places = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    places = _places_in_row(rows)
     more = np.full((len(table), places.max(initial=-1) + 1), pad, table.dtype)
     more[rows, places] = values
     return np.hstack([table, more])
@@ -140,16 +168,24 @@ def _diverse(vectors: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, wan
     Links so point in different directions and reach other clusters. Places that are left over
     go to the nearest of those passed over.
     """
-    rows = np.arange(len(nodes))[:, None]
-    offsets = vectors[candidates] - vectors[nodes, None]
-    lengths = np.where(candidates == _NO_NODE, np.inf, _squares(offsets))
-    order = np.argsort(lengths, axis=1, kind="stable")
-    candidates, offsets, lengths = (array[rows, order] for array in (candidates, offsets, lengths))
-    hides = np.triu(2 * offsets @ offsets.swapaxes(1, 2) > lengths[:, :, None], 1)
-    passed_over = candidates == _NO_NODE
-    for place in range(candidates.shape[1]):
-        passed_over |= hides[:, place] & ~passed_over[:, place, None]
-    return candidates[rows, np.argsort(passed_over, axis=1, kind="stable")[:, :wanted]]
+    rows, width = np.arange(len(nodes)), candidates.shape[1]
+    lengths, hides = np.empty(candidates.shape), np.empty((len(nodes), width, width), bool)
+    step = _PAIRS_AT_ONCE // width + 1
+    for start in range(0, len(nodes), step):
+        some = slice(start, start + step)
+        offsets = vectors.take(candidates[some], 0) - vectors[nodes[some], None]
+        products = offsets @ offsets.swapaxes(1, 2).copy()
+        lengths[some] = squares = products.diagonal(0, 1, 2)
+        hides[some] = products > squares[:, :, None] / 2
+
+    hidden = candidates == _NO_NODE
+    order = np.lexsort((lengths, hidden))
+    passed_over = np.empty(order.shape, bool)
+    for rank, place in enumerate(order.T):
+        passed_over[:, rank] = hidden[rows, place]
+        hidden |= hides[rows, place] & ~passed_over[:, rank, None]
+    chosen = np.take_along_axis(order, np.argsort(passed_over, kind="stable")[:, :wanted], 1)
+    return np.take_along_axis(candidates, chosen, 1)
 
 
 def _squares(vectors: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ from barwright.session import materialize
 
 _QUERIES_PER_TASK = 4096
 _INDEX = (
-    "shard int, dimensions int, degree int, vectors binary, layer_sizes binary, "
+    "shard int, dimensions int, degree int, value_bytes int, vectors binary, layer_sizes binary, "
     "neighbours binary, ids binary, id_offsets binary"
 )
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -47,7 +47,9 @@ def build_index(
             "ids": group["id"].to_numpy()[np.argsort(node, kind="stable")],
             "id_offsets": offsets_of(np.bincount(node)),
         }
-        head = {"shard": [key[0]], "dimensions": [key[1]], "degree": pa.array([degree], pa.int32())}
+        sizes = {"degree": degree, "value_bytes": graph.vectors.itemsize}
+        head = {"shard": [key[0]], "dimensions": [key[1]]}
+        head |= {name: pa.array([size], pa.int32()) for name, size in sizes.items()}
         return pa.table(head | {name: [array.tobytes()] for name, array in arrays.items()})
 
     keys = {"shard": _dealt_to(shards), "dimensions": F.size("vector")}
@@ -103,7 +105,7 @@ def _search_graph(
     block = block.filter(pc.list_value_length(pc.field("vector")) == row["dimensions"])
     if not block.num_rows:
         return
-    vectors = np.frombuffer(row["vectors"]).reshape(-1, row["dimensions"])
+    vectors = np.frombuffer(row["vectors"], f"f{row['value_bytes']}").reshape(-1, row["dimensions"])
     arrays = (np.frombuffer(row[name], np.int32) for name in ("layer_sizes", "neighbours"))
     ids, id_offsets = (np.frombuffer(row[name], np.int64) for name in ("ids", "id_offsets"))
     nodes, squares = Graph(vectors, row["degree"], *arrays).search(_matrix(block["vector"]), beam)

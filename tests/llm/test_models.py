@@ -203,6 +203,20 @@ def test_an_insertion_meets_hardly_more_nodes_in_a_larger_graph(monkeypatch):
     assert 0 < compared[8000] < 2 * compared[1000]
 
 
+@pytest.mark.parametrize(
+    "scale, shift, value_bytes", [(1, 0, 4), (2.0**100, 0, 8), (2.0**-100, 0, 8), (2.0**-40, 1, 8)]
+)
+def test_single_precision_is_used_only_where_it_loses_nothing(scale, shift, value_bytes):
+    points = np.random.default_rng(8).normal(size=(600, 6)).astype(np.float32).astype(float)
+    points = points * scale + shift
+    graph = Graph.build(points[:500], 8, 40)
+    nodes, distances = graph.search(points[500:], 40)
+    exact = ((points[500:, None] - points[:500]) ** 2).sum(axis=2)
+    assert graph.vectors.itemsize == value_bytes
+    assert (nodes[:, 0] == exact.argmin(axis=1)).all()
+    assert distances == pytest.approx(np.take_along_axis(exact, nodes, 1), rel=1e-12, abs=0)
+
+
 def test_recall_against_brute_force(spark):
     rng = np.random.default_rng(5)
     points = rng.normal(size=(6000, 64)).astype(np.float32)
