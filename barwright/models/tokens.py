@@ -7,7 +7,7 @@ models; the newest is used.
 """
 
 import time
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -31,7 +31,7 @@ TOKENIZED_BAR = record(
     **dict.fromkeys(OHLCV, DOUBLE),
     predicted_token=LONG,
 )
-# A model travels to every task, so a larger one is refused before it is read.
+# The most rows of a model that travel to every task.
 MAX_WEIGHTS = 20_000_000
 
 _LAGS = 4
@@ -63,17 +63,14 @@ class TokenModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TokenModel":
-        """The newest model in `folder`; one without tokens if there is none."""
-        tokens = read_parquet(spark, f"{folder}/bar_tokens.parquet", BAR_TOKEN)
-        newest = tokens.agg(F.max("model_id")).first()[0] or 0
-        tokens = tokens.where(F.col("model_id") == newest)
-        weights = read_parquet(spark, f"{folder}/token_weights.parquet", TOKEN_WEIGHT)
-        weights = weights.where(F.col("lag") <= MAX_CONTEXT).join(tokens, "token", "left_semi")
-        if tokens.select("token").union(weights.select("token")).count() > MAX_WEIGHTS:
+        """The newest model in `folder`, which must fit in a task; see `token_forecast` if not."""
+        tokenizer, weights = read_model(spark, folder)
+        if weights.count() > MAX_WEIGHTS:
             raise ValueError(f"the model in {folder} has over {MAX_WEIGHTS} weights")
-        listed = tokens.toArrow().to_pandas().sort_values("token")
-        bars = listed[list(OHLCV)].to_numpy()
-        return cls(newest, listed["token"].to_numpy(), bars, weights.toArrow().to_pandas())
+        return tokenizer.with_weights(weights)
+
+    def with_weights(self, weights: DataFrame) -> "TokenModel":
+        return replace(self, weights=weights.toArrow().to_pandas())
 
     def encode(self, standardised: np.ndarray) -> np.ndarray:
         """For each bar, the place of its nearest token; the first of equally near ones."""
@@ -106,13 +103,21 @@ class TokenModel:
         self, df: pd.DataFrame, x_timestamp: pd.Series, y_timestamp: pd.Series, pred_len: int
     ) -> pd.DataFrame:
         """The likeliest continuation, scaled back by the context and made into well-formed bars."""
+        continuation = self.likeliest(self.encode_context(df), pred_len)[-pred_len:]
+        return self.decode(df, continuation)
+
+    def encode_context(self, context: pd.DataFrame) -> np.ndarray:
+        """The places of the tokens for the bars of `context`, which are standardised over it."""
         if not len(self.tokens):
             raise ValueError("the model has no tokens")
-        context = df[list(OHLCV)].to_numpy()
-        mean, deviation = context.mean(axis=0), context.std(axis=0) * (np.ptp(context, axis=0) > 0)
-        standardised = np.divide(context - mean, deviation, 0 * context, where=deviation > 0)
-        places, last_close = self.encode(standardised), df["close"].iloc[-1]
-        path = np.append(places[-1], self.likeliest(places, pred_len)[-pred_len:])
+        bars, mean, deviation = _moments(context)
+        return self.encode(np.divide(bars - mean, deviation, 0 * bars, where=deviation > 0))
+
+    def decode(self, context: pd.DataFrame, places: np.ndarray) -> pd.DataFrame:
+        """The bars that the tokens at `places` stand for, when they follow `context`."""
+        _, mean, deviation = _moments(context)
+        path = np.append(self.encode_context(context)[-1], places)
+        last_close = context["close"].iloc[-1]
         *prices, volume = (self.bars[path] * deviation + mean).T
         # A token only comes near its bar, so prices go on from the true close, not its token's.
         prices = np.array(prices)[:, 1:] + last_close - prices[3][0]
@@ -122,6 +127,33 @@ class TokenModel:
         return bars_along(last_close, returns, upper, lower, volume[1:])
 
 
+def read_model(spark: SparkSession, folder: str) -> tuple[TokenModel, DataFrame]:
+    """The newest model in `folder` without its weights, and the table of those.
+
+    If there is no model, it has no tokens.
+    """
+    tokens = read_parquet(spark, f"{folder}/bar_tokens.parquet", BAR_TOKEN)
+    newest = tokens.agg(F.max("model_id")).first()[0] or 0
+    tokens = tokens.where(F.col("model_id") == newest)
+    if tokens.count() > MAX_WEIGHTS:
+        raise ValueError(f"the model in {folder} has over {MAX_WEIGHTS} tokens")
+    weights = read_parquet(spark, f"{folder}/token_weights.parquet", TOKEN_WEIGHT)
+    weights = weights.where(F.col("lag") <= MAX_CONTEXT).join(tokens, "token", "left_semi")
+    listed = tokens.toArrow().to_pandas().sort_values("token")
+    bars = listed[list(OHLCV)].to_numpy()
+    return TokenModel(newest, listed["token"].to_numpy(), bars, _no_weights()), weights
+
+
+def _no_weights() -> pd.DataFrame:
+    return pd.DataFrame(columns=TOKEN_WEIGHT.names, dtype=int)
+
+
+def _moments(context: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The measures of `context`, their means, and deviations that are 0 for constant ones."""
+    bars = context[list(OHLCV)].to_numpy()
+    return bars, bars.mean(axis=0), bars.std(axis=0) * (np.ptp(bars, axis=0) > 0)
+
+
 def standardised_runs(series: DataFrame, length: int = LOOKBACK) -> DataFrame:
     """Each symbol's OHLCV series in `run`s of `length` bars, each measure scaled within its run."""
     numbered = by_day(with_minute(series, "timestamp")).numbered("position").rows
@@ -137,9 +169,9 @@ def standardised_runs(series: DataFrame, length: int = LOOKBACK) -> DataFrame:
 
 def train(runs: DataFrame, vocabulary: int = 64) -> TokenModel:
     """Learn the tokens by k-means, and the weights by counting, from all `standardised_runs`."""
-    model_id, no_weights = int(time.time()), pd.DataFrame(columns=TOKEN_WEIGHT.names, dtype=int)
+    model_id = int(time.time())
     if runs.isEmpty():
-        return TokenModel(model_id, np.empty(0, int), np.empty((0, len(OHLCV))), no_weights)
+        return TokenModel(model_id, np.empty(0, int), np.empty((0, len(OHLCV))), _no_weights())
     points = runs.withColumn("features", array_to_vector(F.array(*OHLCV)))
     clusters = KMeans(k=vocabulary, maxIter=40, initSteps=5, tol=1e-3, seed=0).fit(points)
     bars = np.array(clusters.clusterCenters())

@@ -5,7 +5,16 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.models import anomalies, direction, factors, forecasting, garch, regimes, tokens
+from barwright.models import (
+    anomalies,
+    direction,
+    factors,
+    forecasting,
+    garch,
+    regimes,
+    token_forecast,
+    tokens,
+)
 from barwright.models.forecasting import Forecaster
 from barwright.models.predictors import SeasonalNaive
 from barwright.operators.returns import minute_returns
@@ -55,8 +64,7 @@ def forecast_pretrained_model(
     The model is the newest in the folder `model_path`, by default that of the tables. Nothing is
     trained here; `train_bar_model` saves such a folder.
     """
-    model = tokens.TokenModel.load(spark, model_path or data_dir)
-    return forecast_stored_bars(spark, data_dir, Forecaster(lambda: model))
+    return token_forecast.forecast(ohlcv_series(spark, data_dir), model_path or data_dir)
 
 
 def train_bar_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from barwright.models import forecasting, tokens
+from barwright.models import forecasting, token_forecast, tokens
 from barwright.models.forecasting import Forecaster
 from barwright.models.predictors import Autoregression, SeasonalNaive
 from barwright.plans import history_sql, inputs_sql, live, models
@@ -99,6 +99,15 @@ def test_weights_add_up_over_lags_and_the_newest_model_counts(spark, odd_dir):
     assert list(model.tokens[model.likeliest(np.array([2, 2]), 1)]) == [10, 10, 11]
 
 
+def test_a_model_too_large_for_the_tasks_gives_the_same_forecast(spark, data_dir):
+    series, sizes = models.ohlcv_series(spark, data_dir), {"lookback": 400, "horizon": 4}
+    sent = token_forecast.forecast(series, data_dir, **sizes)
+    joined = token_forecast.forecast(series, data_dir, **sizes, max_weights=0)
+    assert joined.schema == sent.schema and not sent.isEmpty()
+    assert_same_rows(joined, sent)
+    assert token_forecast.forecast(series.limit(0), data_dir, horizon=1, max_weights=0).isEmpty()
+
+
 def test_a_forecast_depends_on_its_own_context_alone(spark, odd_dir):
     series = models.ohlcv_series(spark, odd_dir)
     origin = stored(odd_dir, 460)["HOT"].timestamp.iloc[399]
