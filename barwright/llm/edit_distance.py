@@ -1,6 +1,7 @@
 """Banded bit-parallel edit distance, and a cheap bound on it, as Spark SQL expressions.
 
-Strings are compared as UTF-32, in which any character is reached in constant time.
+Strings are compared as UTF-32, in which any character is reached in constant time. A band that is
+wide, or differs from row to row, is left to Spark's own banded `levenshtein`.
 """
 
 from collections.abc import Callable
@@ -8,11 +9,11 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MAX_EDITS = 8
+_BIT_PARALLEL_EDITS = 8
 _WIDTH = 4
 
 
-def bounded_edit_distance(longer: Column, shorter: Column, limit: int) -> Column:
+def bounded_edit_distance(longer: Column, shorter: Column, limit: int | Column) -> Column:
     """The Levenshtein distance in code points if it is at most `limit`, else a greater number.
 
     `longer` must have from 0 to `limit` characters more than `shorter`. What both begin and end
@@ -21,6 +22,11 @@ def bounded_edit_distance(longer: Column, shorter: Column, limit: int) -> Column
 
     def after_prefix(a: Column, b: Column, prefix: Column) -> Column:
         def middles(suffix: Column) -> Column:
+            if isinstance(limit, Column) or limit > _BIT_PARALLEL_EDITS:
+                texts = ((longer, a), (shorter, b))
+                rests = (F.substring(t, prefix + 1, _size(s) - prefix - suffix) for t, s in texts)
+                distance = F.call_function("levenshtein", *rests, F.lit(limit))
+                return _let(distance, lambda edits: F.when(edits < 0, limit + 1).otherwise(edits))
             a_rest, b_rest = (_slice(s, prefix, _size(s) - prefix - suffix) for s in (a, b))
             # Bytes that are no character stand for the rows of the band above the matrix.
             padded = F.concat(F.lit(b"\xff" * _WIDTH * limit), a_rest)

@@ -24,6 +24,7 @@ END_ID = 2
 SEQUENCE_LENGTH = 4096
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
+LINE_EDIT_PERCENT = 5
 # Spark gives a task at least this much of a file to read.
 _SPLIT_BYTES = 4 * 1024**2
 
@@ -40,8 +41,8 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that came before, exactly or within two edits."""
-    return line_dedup.dedup_lines(read_documents(spark, data_dir))
+    """Every document without the lines that came before, within two edits or 5% of their length."""
+    return line_dedup.dedup_lines(read_documents(spark, data_dir), edit_percent=LINE_EDIT_PERCENT)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,6 +49,11 @@ def prose(rng: random.Random, words: int, syllables: str = "ka lo mi ne su tar v
     return " ".join("".join(rng.choices(parts, k=rng.randint(1, 3))) for _ in range(words))
 
 
+def replaced(text: str, *places: int) -> str:
+    """`text` with another word at each of the `places`, counted in words."""
+    return " ".join("xxxxx" if n in places else word for n, word in enumerate(text.split(" ")))
+
+
 def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 

@@ -21,7 +21,7 @@ from barwright.llm.line_dedup import dedup_lines, similar_lines
 from barwright.llm.quotient_filter import CountingQuotientFilter
 from barwright.llm.simhash import close_fingerprints, simhash_classes
 from barwright.operators.components import connected_components
-from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.corpus import documents, odd_rows, prose, replaced
 
 LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -173,6 +173,51 @@ def test_the_segment_join_finds_every_close_pair(spark, max_edits, bucket_limit)
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
 
 
+@pytest.mark.parametrize(("max_edits", "percent"), [(2, 5), (0, 30), (9, 5)])
+def test_the_limit_grows_with_length_and_no_pair_is_lost(spark, max_edits, percent):
+    rng, lines = random.Random(8), set()
+    # Made-up lines with edits around their limit, on both sides of a change in length class.
+    for size in (4, 21, 57, 60, 79, 118, 160, 237, 321, 480, 950):
+        base, limit = "".join(rng.choices("abcdé ", k=size)), size * percent // 100
+        lines |= {base, *(edited(rng, base, rng.randint(1, limit + 3)) for _ in range(8))}
+        for edits in (limit, limit + 1):
+            lines |= {base[edits:], base[: size - edits], "\ufeff" * edits + base}
+            # An edit in one segment after another leaves as little as possible unchanged.
+            for order in (1, -1):
+                step = size // (limit + 1)
+                parts = [base[::order][at : at + step] for at in range(0, size, step)]
+                for mark in ("", "x", "xa"):
+                    hit = [part[0] + mark + part[2:] for part in parts[:edits]]
+                    lines.add("".join(hit + parts[edits:])[::order])
+    lines = sorted(line for line in lines if line.strip())
+    table = spark.createDataFrame(list(enumerate(lines)), "i long, line string")
+    limit = F.greatest(F.greatest(F.length("a"), F.length("b")) * percent / 100, F.lit(max_edits))
+    pairs = table.toDF("i", "a").join(table.toDF("j", "b"), F.col("i") > F.col("j"))
+    pairs = pairs.where(F.abs(F.length("a") - F.length("b")) <= limit)
+    expected = pairs.select("a", "b", F.levenshtein("a", "b").alias("edits"))
+    expected = expected.where(F.col("edits") <= limit)
+    found = similar_lines(documents(spark, enumerate(lines)), max_edits, 1, edit_percent=percent)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_the_query_removes_paragraphs_with_replaced_words(spark, tmp_path):
+    rng = random.Random(9)
+    paragraph, long, other = prose(rng, 57), prose(rng, 3000), prose(rng, 57)
+    # Made-up near copies: no "x" is in the prose, so each one costs an edit.
+    copies = [replaced(paragraph, 20), replaced(paragraph, 3, 50)]
+    copies.append(replaced(long, *range(0, 3000, 100)))
+    rewritten = replaced(paragraph, *range(0, 57, 6))
+    texts = [f"{paragraph}\n{long}", *(f"{copy}\nown {n}" for n, copy in enumerate(copies))]
+    texts += [other, rewritten]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.deduplicated_lines(spark, str(tmp_path))
+    assert not re.search("Python|Pandas|Arrow", result._jdf.queryExecution().toString())
+    rows = sorted(result.collect())
+    assert [row.text for row in rows] == [texts[0], "own 0", "own 1", "own 2", other, rewritten]
+    for row, copy in zip(rows[1:3], copies):
+        assert row.removed[0][:4] == (0, 0, 0, levenshtein(copy, paragraph))
+
+
 def test_later_lines_go_and_everything_else_stays(spark):
     notice, long = "Subscribe to our newsletter today.", prose(random.Random(7), 12_000)
     rows = [
