@@ -53,7 +53,7 @@ _LABEL = r"[a-z0-9-]{1,63}"
 _MORE_LABELS = rf"(?:(?:{_DOT}|\.){_LABEL}){{0,4}}"
 _FLAGS = re.ASCII | re.IGNORECASE
 # A text without any of these can hold no finding, as it is or normalised.
-_WORTH_A_LOOK = rf"(?i)[0-9@]|[^\x00-\x7f\xc0-\xff]|\b(?:{_DIGIT}|dot|{_MAIL_HOSTS})\b|{_AT}|_dot_"
+_WORTH_A_LOOK = rf"(?i)[0-9@]|[^\x00-\x7f\xc0-\xff]|\b(?:{_DIGIT}|dot|{_MAIL_HOSTS})\b|{_AT}|{_DOT}"
 
 _SPANS = "array<struct<kind: string, start: int, end: int, disguised: boolean>>"
 _SPAN_TYPE = pa.struct(

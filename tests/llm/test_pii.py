@@ -80,6 +80,18 @@ def test_disguises_map_back_to_their_source_characters(spark):
     assert not any(row.spans for row in rows[len(DISGUISED) :])
 
 
+def test_a_disguise_is_found_with_nothing_else_to_draw_attention(spark):
+    dots = ["[.]", "(.)", "{.}", "<.>", " [ . ] ", "[dot]", "_dot_", " dot "]
+    shown = [f"jo at example{dot}com" for dot in dots] + [one for _, one in DISGUISED]
+    texts = [f"write to {one}" for one in shown]
+    docs = documents(spark, enumerate(texts))
+    rows = pii.find_personal_data(docs).orderBy("doc_id").collect()
+    assert [list(map(tuple, row.spans)) for row in rows] == [pii.spans_in(text) for text in texts]
+    redacted = docs.select("doc_id", pii.redacted(F.col("text"))).orderBy("doc_id").collect()
+    kinds = ["email"] * len(dots) + [kind for kind, _ in DISGUISED]
+    assert [row[1] for row in redacted] == [f"write to <{kind.upper()}>" for kind in kinds]
+
+
 @pytest.mark.parametrize(
     "unit", ["a", "7", "a@", "1.", "+1 ", " ", "one ", " at a dot b", "\u200b"]
 )
