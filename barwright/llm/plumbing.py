@@ -13,6 +13,7 @@ from barwright.llm.arrays import Ragged, runs_within
 from barwright.session import new_workspace
 
 _SIEVE_WORDS = 2**19
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -32,6 +33,20 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def settled(rows: DataFrame, name: str) -> DataFrame:
+    """As `stored`, and Spark gives up the shuffle files behind the table as soon as it is written.
+
+    A job of many steps then needs the disk of its largest step, not that of all together.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_RELEASE_SHUFFLES)
+    settings.set(_RELEASE_SHUFFLES, "true")
+    try:
+        return stored(rows, name)
+    finally:
+        settings.set(_RELEASE_SHUFFLES, before)
+
+
 class WorkerLocal:
     """An object that each Python worker builds once, and keeps from one task to the next.
 

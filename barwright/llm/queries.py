@@ -13,9 +13,12 @@ from barwright.llm import (
     packing,
     pii,
     simhash,
+    source_divergence,
+    substring_dedup,
     token_files,
+    whitening,
 )
-from barwright.llm.plumbing import sieve
+from barwright.llm.plumbing import sieve, stored
 from barwright.llm.tokenizer import tokenizer_file
 from barwright.session import new_workspace
 from barwright.sources.files import Folder
@@ -25,6 +28,9 @@ SEQUENCE_LENGTH = 4096
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
 LINE_EDIT_PERCENT = 5
+PASSAGE_WORDS = 35
+# Embeddings are whitened on a grid of this many steps to 1, whose zero lies at the offset.
+GRID_STEPS, GRID_OFFSET = 64, 1_000_000
 # Spark gives a task at least this much of a file to read.
 _SPLIT_BYTES = 4 * 1024**2
 
@@ -117,6 +123,47 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's words in passages of 35 that occur twice, and a digest of the others."""
+    cleaned = substring_dedup.dedup_substrings(read_documents(spark, data_dir), PASSAGE_WORDS)
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest, "spans")
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's terms are from every other's in its language, and which stand out."""
+    return source_divergence.audit_sources(read_documents(spark, data_dir))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the 16 leading components of the distinct points of a grid, whitened.
+
+    An embedding too large for a grid of longs takes no part.
+    """
+
+    def on_grid(entry: Column) -> Column:
+        steps = entry.cast("double") * GRID_STEPS
+        return F.when(F.abs(steps) < 2.0**62, F.floor(steps) + GRID_OFFSET)
+
+    embeddings, point = read_table(spark, data_dir, "embeddings"), F.col("point")
+    points = embeddings.select("vec_id", F.transform("embedding", on_grid).alias("point"))
+    points, _ = whitening.usable_vectors(points, "point")
+    distinct = stored(points.select("point").distinct(), "grid-points")
+    fit = whitening.fit_whitening(distinct, "point", components=16)
+    deviation = whitening.squared_deviation(point, distinct).alias("deviation")
+    rows = points.select("vec_id", deviation, fit.whitened(point).alias("whitened"))
+    explained = F.lit(fit.explained.tolist()).cast("array<double>")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(fit.rows).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        explained[F.col("pos")].alias("explained"),
+        F.lit(fit.identity_error).alias("identity_error"),
+    )
+
+
 def pack(docs: DataFrame) -> DataFrame:
     tokenizer = tokenizer_file("word_bpe_49k.json")
     return packing.pack_along_curve(docs, tokenizer, END_ID, SEQUENCE_LENGTH)
