@@ -46,14 +46,14 @@ def decode(
     careful: Callable[[Column], Column],
     *,
     named_as: DataType | None = None,
-    doubtful: Column | None = None,
+    finish: Callable[[Column], Column] = lambda parsed: parsed,
 ) -> DataFrame:
     """Add `doc`: the column `value` as `wire_type`, null unless it is one whole JSON value.
 
-    `careful` builds the same value from a VARIANT, with nulls for the parts that are mistyped.
-    It is also used where `doubtful` holds. `named_as` renames the fields by position, which is
-    the only way to tell apart keys that differ in case alone. Of a repeated key the last value
-    counts, for which this turns on `spark.sql.variant.allowDuplicateKeys` in the session.
+    `named_as` renames the fields by position, which is the only way to tell apart keys that differ
+    in case alone, and `finish` then converts the value. `careful` builds the same result from a
+    VARIANT, with nulls for the parts that are mistyped. Of a repeated key the last value counts,
+    for which this turns on `spark.sql.variant.allowDuplicateKeys` in the session.
     """
     rows.sparkSession.conf.set(_LAST_KEY_WINS, "true")
     secret, kind = secrets.randbits(62), named_as or wire_type
@@ -64,13 +64,11 @@ def decode(
     quick = F.col("_quick")
     first, second = (F.get(quick[key], place).cast(kind) for place in (0, 1))
     clean = quick["stumbled"].isNull() & (_innermost(kind, second) == str(secret))
-    if doubtful is not None:
-        clean &= ~doubtful
 
     slow = F.col("_slow")
     last = F.try_variant_get(slow, f"$.{key}[1]", "variant")
     sealed = F.to_json(last) == json.dumps(seal, separators=(",", ":"))
-    doc = F.when(clean, first).when(
+    doc = F.when(clean, finish(first)).when(
         sealed, careful(F.try_variant_get(slow, f"$.{key}[0]", "variant"))
     )
     parsed = rows.withColumn("_quick", F.from_json(envelope, envelope_type, _STRICT)).withColumn(
@@ -119,6 +117,14 @@ def typed_field(variant: Column, key: str, kind: str) -> Column:
     return F.when(found.rlike(_ACCEPTED[kind]), F.try_variant_get(variant, f"$.{key}", kind))
 
 
+def quoted_text(variant: Column) -> Column:
+    """The text of a VARIANT that JSON gave in quotes, else null.
+
+    Asked for a string, `from_json` would turn a number or a list into text without complaint.
+    """
+    return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))
+
+
 def field_text(variant: Column, key: str) -> Column:
     """The field `key` as text, whatever its type."""
     return F.try_variant_get(variant, f"$.{key}", "string")

@@ -2,16 +2,25 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StructType, VariantType
 
 from barwright.functions.clock import is_time
-from barwright.functions.json_text import computed_once, decode, field_text, is_object, typed_field
+from barwright.functions.json_text import (
+    computed_once,
+    decode,
+    field_text,
+    is_object,
+    quoted_text,
+    typed_field,
+)
 from barwright.functions.numbers import finite, first_failure
 from barwright.operators.validation import countable
 from barwright.schemas import ASK, BID, DOUBLE, LONG, TEXT, record
 
 _TRADE_WIRE = record(symbol=TEXT, ts=LONG, price=DOUBLE, qty=DOUBLE, side=TEXT)
 _LEVEL_WIRE = record(symbol=TEXT, ts=LONG, price=DOUBLE, qty=DOUBLE, order_type=TEXT)
+# The reason of a row that stands for a book message without any level.
+NO_RECORD = "empty"
 
 
 def trade_message(symbol: Column) -> Column:
@@ -75,17 +84,23 @@ def _careful_levels(message: Column) -> Column:
     return F.transform(items, lambda item: _careful_record(_LEVEL_WIRE, item))
 
 
-def _unquoted_symbol() -> Column:
-    # `from_json` would turn a number or a list into text without complaint.
-    return F.col("value").rlike(r'"symbol"\s*+:\s*+[^"]')
+def _as_parsed(wire: StructType) -> StructType:
+    """`wire` with its symbol as a VARIANT, which keeps the type that JSON gave it."""
+    return record(record(symbol=VariantType()), wire[1:])
 
 
-def _with_levels(messages: DataFrame) -> DataFrame:
+def _typed_record(wire: StructType, parsed: Column) -> Column:
+    rest = [parsed[name].alias(name) for name in wire.names[1:]]
+    symbol = quoted_text(parsed["symbol"]).alias("symbol")
+    return F.when(parsed.isNotNull(), F.struct(symbol, *rest))
+
+
+def _with_levels(messages: DataFrame, *kept: str) -> DataFrame:
     return decode(
-        messages.select("seq", "value"),
-        ArrayType(_LEVEL_WIRE),
+        messages.select("seq", *kept, "value"),
+        ArrayType(_as_parsed(_LEVEL_WIRE)),
         _careful_levels,
-        doubtful=_unquoted_symbol(),
+        finish=lambda levels: F.transform(levels, lambda level: _typed_record(_LEVEL_WIRE, level)),
     )
 
 
@@ -99,17 +114,17 @@ def _reason(item: Column) -> Column:
     )
 
 
-def check_trade_messages(messages: DataFrame) -> DataFrame:
-    """One row per message, with its decoded fields and `reason`.
+def check_trade_messages(messages: DataFrame, *kept: str) -> DataFrame:
+    """One row per message, with its decoded fields, `reason` and the `kept` columns.
 
     `reason` is `json` or the first field that is missing or mistyped, and null if the trade
     can be used. The side is passed on unchecked. Only rejected rows keep their raw `value`.
     """
     parsed = decode(
-        messages.select("seq", "value"),
-        _TRADE_WIRE,
+        messages.select("seq", *kept, "value"),
+        _as_parsed(_TRADE_WIRE),
         lambda item: _careful_record(_TRADE_WIRE, item),
-        doubtful=_unquoted_symbol(),
+        finish=lambda trade: _typed_record(_TRADE_WIRE, trade),
     ).withColumn("reason", _reason(F.col("doc")))
     return parsed.select(
         "seq",
@@ -117,37 +132,45 @@ def check_trade_messages(messages: DataFrame) -> DataFrame:
         "doc.*",
         "reason",
         F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+        *kept,
     )
 
 
-def check_book_messages(messages: DataFrame) -> DataFrame:
+def check_book_messages(messages: DataFrame, *kept: str, mark_empty: bool = False) -> DataFrame:
     """One row per level with its `position` from 1, and one per message that is not JSON.
 
-    Each level is judged on its own, as a trade is. A lone object counts as an array of one,
-    and `[]` gives no row. Of a message's rejected rows, the first keeps the raw `value`.
+    Each level is judged on its own, as a trade is. A lone object counts as an array of one.
+    `[]` gives no row, or with `mark_empty` one whose reason is `NO_RECORD`. Of a message's rejected
+    rows, the first keeps the raw `value`. The `kept` columns are passed on.
     """
-    unreadable = F.array(F.lit(None).cast(_LEVEL_WIRE))
-    parsed = _with_levels(messages).select(
+    levels, no_level = F.col("doc"), F.array(F.lit(None).cast(_LEVEL_WIRE))
+    listed = F.size(levels) > 0 if mark_empty else levels.isNotNull()
+    parsed = _with_levels(messages, *kept).select(
         "seq",
+        *kept,
         "value",
-        F.col("doc").isNotNull().alias("readable"),
-        F.coalesce("doc", unreadable).alias("levels"),
+        levels.isNotNull().alias("readable"),
+        listed.alias("listed"),
+        F.when(listed, levels).otherwise(no_level).alias("levels"),
     )
     faults = F.transform("levels", lambda level: _reason(level).isNotNull())
-    levels = computed_once(parsed, first_bad=F.array_position(faults, True)).select(
+    records = computed_once(parsed, first_bad=F.array_position(faults, True)).select(
         "seq",
+        *kept,
         "readable",
+        "listed",
         "first_bad",
         F.when(F.col("first_bad") > 0, F.col("value")).alias("value"),
         F.posexplode("levels").alias("index", "level"),
     )
-    position = F.col("index") + 1
-    return levels.select(
+    position, empty = F.col("index") + 1, F.col("readable") & ~F.col("listed")
+    return records.select(
         "seq",
-        F.when(F.col("readable"), position).alias("position"),
+        F.when(F.col("listed"), position).alias("position"),
         "level.*",
-        _reason(F.col("level")).alias("reason"),
+        F.when(empty, NO_RECORD).otherwise(_reason(F.col("level"))).alias("reason"),
         F.when(position == F.col("first_bad"), F.col("value")).alias("value"),
+        *kept,
     )
 
 

@@ -1,7 +1,7 @@
 """Which decoded trades and book levels are valid, and which the analytics can use.
 
-Validity is about types and labels only: zero and negative numbers pass, as they do on the feed.
-A time counts if a timestamp can hold it, in tables and streams alike; any other is a fault in `ts`.
+Validity is about types and labels only: any time, and zero and negative numbers, pass as they do on
+the feed. A row counts towards the analytics only if a timestamp can hold its time.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +19,7 @@ class RejectedRows(ValueError):
 def _field_error(**label_check: Column) -> Column:
     return first_failure(
         symbol=F.col("symbol").isNotNull(),
-        ts=is_time("ts"),
+        ts=F.col("ts").isNotNull(),
         price=finite("price"),
         qty=finite("qty"),
         **label_check,

@@ -9,7 +9,6 @@ from barwright.plans.inputs_sql import (
     DECODED_LEVELS,
     DECODED_TRADES,
     DEPTH_ELEMENTS,
-    IS_TIME,
     MINUTE_OF_TS,
     UPPER_SYMBOL,
 )
@@ -45,8 +44,8 @@ DEPTH_FRAME_REJECTS = f"""
 SELECT seq, symbol, recv_ts, value, reason FROM {CHECKED_DEPTH_FRAMES} WHERE reason IS NOT NULL
 """
 
-_FIELD_ERRORS = f"""
-    WHEN symbol IS NULL THEN 'symbol' WHEN ({IS_TIME}) IS NOT TRUE THEN 'ts'
+_FIELD_ERRORS = """
+    WHEN symbol IS NULL THEN 'symbol' WHEN ts IS NULL THEN 'ts'
     WHEN isfinite(price) IS NOT TRUE THEN 'price' WHEN isfinite(qty) IS NOT TRUE THEN 'qty'"""
 
 VALIDATE_TRADE_EVENTS = f"""

@@ -141,6 +141,36 @@ def test_trade_messages_need_unquoted_numbers_but_no_side(spark):
     ]
 
 
+def test_a_symbol_is_judged_by_its_parsed_type_however_its_key_is_spelled(spark):
+    rest = '"ts":1,"price":1,"qty":1}'
+    symbols = {
+        **{f'{{"\\u0073ymbol":{value},': None for value in ("5", "true", '["A"]', "{}", "null")},
+        '{"\\u0073ymbol":"5",': "5",
+        '{"symbol":"A","symbol":5,': None,
+        '{"symbol":5,"symbol":"A",': "A",
+        '{"other":{"symbol":5},"symbol":"\\u00d6\\"",': 'Ö"',
+        '{"symbol":"",': "",
+        '{"symbol":"null",': "null",
+        f'{{"symbol":"{"long" * 99}",': "long" * 99,
+    }
+    wanted = [(symbol, "symbol" if symbol is None else None) for symbol in symbols.values()]
+    trades = messages.check_trade_messages(as_messages(spark, [s + rest for s in symbols]))
+    levels = messages.check_book_messages(as_messages(spark, [f"[{s}{rest}]" for s in symbols]))
+    for checked in (trades, levels):
+        assert tuples(checked.select("symbol", "reason")) == wanted
+        assert physical_plan(checked).count("from_json(") == 1
+
+
+def test_validation_has_no_range_checks(spark):
+    times = [0, -(2**63), T0 * 10**6, None]
+    for schema, label, check in (
+        (TRADE, "buy", validation.check_trades),
+        (LEVEL, "bid", validation.check_levels),
+    ):
+        rows = frame(spark, schema, [(1, "", -1.0, 0.0, label, ts) for ts in times])
+        assert [row.error for row in check(rows).collect()] == [None, None, None, "ts"]
+
+
 def test_levels_are_judged_one_by_one_and_keep_their_places(spark):
     mixed = json.dumps([level(), None, 5, level(price="n/a"), level(order_type="buy")])
     texts = [mixed, json.dumps(level()), "[]", "[", None]
