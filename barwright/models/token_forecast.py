@@ -1,23 +1,33 @@
-"""Forecasting from a saved token model, however many weights it has.
+"""Forecasting from a saved token model, however many tokens and weights it has.
 
-A small model travels to every task. The weights of a larger one stay a table, and all symbols
-take each step together in one join with it. Both ways give the same bars.
+A model of bounded size is broadcast as flat arrays, which each worker loads once and applies to
+blocks of symbols. A larger one stays in its tables: its tokens are searched in shards, and all
+symbols take each step together in one join with the weights. Both ways give the same bars.
 """
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barwright.functions import clock
 from barwright.models import forecasting
-from barwright.models.forecasting import HORIZON, LOOKBACK, Forecaster
-from barwright.models.tokens import MAX_WEIGHTS, TokenModel, read_model
-from barwright.schemas import DOUBLE, INT, LONG, OHLCV, TEXT, TIME, record
+from barwright.models.forecasting import HORIZON, LOOKBACK, MAX_CONTEXT
+from barwright.models.token_arrays import nearest
+from barwright.models.tokens import TokenModel, read_model, standardised
+from barwright.operators.series import Series
+from barwright.schemas import OHLCV
 from barwright.session import materialize
 
-FORECAST = record(record(symbol=TEXT, step=INT, timestamp=TIME), **dict.fromkeys(OHLCV, DOUBLE))
-# The bars of a context have the steps up to 0.
-_PATH = record(symbol=TEXT, step=INT, token=LONG)
+MAX_MODEL_BYTES = 256 * 1024**2
+
+# What a token and a weight take in the arrays of a `TokenModel`.
+_TOKEN_BYTES, _WEIGHT_BYTES = 48, 20
+_SYMBOLS_AT_ONCE = 256
+_SHARD_TOKENS = 2**18
 
 
 def forecast(
@@ -25,73 +35,169 @@ def forecast(
     model_folder: str,
     lookback: int = LOOKBACK,
     horizon: int = HORIZON,
-    max_weights: int = MAX_WEIGHTS,
+    *,
+    hold_out: bool = True,
+    max_model_bytes: int = MAX_MODEL_BYTES,
 ) -> DataFrame:
-    """The `horizon` bars after each symbol's first `lookback`, by the newest saved model.
+    """`horizon` bars for each symbol by the newest saved model: `symbol, step, timestamp`, OHLCV.
+
+    With `hold_out` they follow the symbol's first `lookback` bars, at the times of its next ones.
+    Otherwise they follow its last, a minute apart. The model sees the last 512 of those at most,
+    standardised. Each step is the bar of the likeliest token, scaled back, with the high and low
+    widened to all four prices and no negative volume.
 
-    Symbols with too few bars give no rows. A model of up to `max_weights` is sent to the tasks.
+    Symbols with too few bars give no rows, nor does a folder without a model. A model of up to
+    `max_model_bytes` is broadcast.
     """
-    tokenizer, weights = read_model(series.sparkSession, model_folder)
-    if weights.count() > max_weights:
-        return _by_joins(series, tokenizer, weights, Forecaster(lookback=lookback, horizon=horizon))
-    model = tokenizer.with_weights(weights)
-    forecasts = forecasting.forecast_hold_out(series, Forecaster(lambda: model, lookback, horizon))
-    return forecasts.select(*FORECAST.names)
+    if min(lookback, horizon) < 1:
+        raise ValueError("lookback and horizon must be positive")
+    length = min(lookback, MAX_CONTEXT)
+    tokens, weights = read_model(series.sparkSession, model_folder)
+    # No two positions of a context and its forecast are further apart.
+    weights = weights.where(F.col("lag") < length + horizon)
+    vocabulary = tokens.count()
+    contexts = _contexts(series if vocabulary else series.limit(0), lookback, horizon, hold_out)
+    if _TOKEN_BYTES * vocabulary + _WEIGHT_BYTES * weights.count() <= max_model_bytes:
+        return _scaled_back(_in_workers(contexts, TokenModel.of(tokens, weights), horizon))
+    return _scaled_back(_by_joins(materialize(contexts), tokens, weights, vocabulary, horizon))
+
+
+def _contexts(series: DataFrame, lookback: int, horizon: int, hold_out: bool) -> DataFrame:
+    """A row per symbol: its standardised `context`, that `mean` and `deviation`, and the `times`."""
+    needed = lookback + horizon * hold_out
+    bars = (forecasting.first_bars if hold_out else forecasting.latest_bars)(series, needed)
+    symbol, position = Window.partitionBy("symbol"), F.col("position")
+    bars = bars.withColumn("position", F.row_number().over(symbol.orderBy("timestamp")))
+    seen = position.between(lookback - MAX_CONTEXT + 1, lookback)
+    bars = bars.withColumns({name: F.when(seen, F.col(name)) for name in OHLCV})
+    bars = bars.withColumn("point", F.array(*(standardised(name, symbol) for name in OHLCV)))
+
+    def in_order(name: str, wanted: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(wanted, F.struct(position, name))))[name]
+
+    last, steps = clock.to_minute(F.max("timestamp")), F.sequence(F.lit(1), F.lit(horizon))
+    coming = F.transform(steps, lambda step: clock.from_minute(last + step))
+    contexts = bars.groupBy("symbol").agg(
+        F.flatten(in_order("point", seen)).alias("context"),
+        F.array(*map(F.avg, OHLCV)).alias("mean"),
+        F.array(*map(F.stddev_pop, OHLCV)).alias("deviation"),
+        (in_order("timestamp", position > lookback) if hold_out else coming).alias("times"),
+        F.count("*").alias("bars"),
+    )
+    return contexts.where(F.col("bars") == needed).drop("bars")
+
+
+def _in_workers(contexts: DataFrame, model: TokenModel, horizon: int) -> DataFrame:
+    """Replace each `context` by the `path` of standardised bars that follows it."""
+    shared = contexts.sparkSession.sparkContext.broadcast(model)
+
+    def follow(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            starts = range(0, len(column), _SYMBOLS_AT_ONCE)
+            blocks = (column.slice(start, _SYMBOLS_AT_ONCE) for start in starts)
+            yield pa.concat_arrays([_paths(shared.value, block, horizon) for block in blocks])
+
+    path = F.arrow_udf(follow, "array<double>")("context")
+    return contexts.withColumn("path", path).drop("context")
+
+
+def _paths(model: TokenModel, contexts: pa.ListArray, horizon: int) -> pa.ListArray:
+    places = model.encode(_points(contexts)).reshape(len(contexts), -1)
+    bars = model.bars[model.weights.continued(places, horizon)]
+    return pa.ListArray.from_arrays(range(0, bars.size + 1, bars[0].size), bars.ravel())
+
+
+def _points(contexts: pa.ListArray) -> np.ndarray:
+    return contexts.flatten().to_numpy().reshape(-1, len(OHLCV))
 
 
 def _by_joins(
-    series: DataFrame, tokenizer: TokenModel, weights: DataFrame, sizes: Forecaster
+    contexts: DataFrame, tokens: DataFrame, weights: DataFrame, vocabulary: int, horizon: int
 ) -> DataFrame:
-    def split(bars: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
-        bars = bars.sort_values("timestamp")
-        return bars.iloc[: sizes.lookback].tail(sizes.max_context), bars.iloc[sizes.lookback :]
-
-    def encode(key: tuple, bars: pd.DataFrame) -> pd.DataFrame:
-        context, held_out = split(bars)
-        if len(held_out) < sizes.horizon:
-            return pd.DataFrame()
-        tokens = tokenizer.tokens[tokenizer.encode_context(context)]
-        return pd.DataFrame({"symbol": key[0], "step": range(1 - len(tokens), 1), "token": tokens})
-
-    def decode(key: tuple, bars: pd.DataFrame, path: pd.DataFrame) -> pd.DataFrame:
-        if path.empty:
-            return pd.DataFrame()
-        context, held_out = split(bars)
-        places = np.searchsorted(tokenizer.tokens, path.sort_values("step")["token"])
-        predicted, times = tokenizer.decode(context, places), held_out["timestamp"].to_numpy()
-        return predicted[list(OHLCV)].assign(symbol=key[0], step=sizes.steps, timestamp=times)
-
-    bars = materialize(forecasting.first_bars(series, sizes.lookback + sizes.horizon))
-    contexts = materialize(bars.groupBy("symbol").applyInPandas(encode, _PATH))
-    paths = _continued(contexts, tokenizer.tokens, weights, sizes.horizon)
-    return bars.groupBy("symbol").cogroup(paths.groupBy("symbol")).applyInPandas(decode, FORECAST)
-
-
-def _continued(
-    contexts: DataFrame, tokens: np.ndarray, weights: DataFrame, horizon: int
-) -> DataFrame:
-    """The likeliest token for each symbol and step from 1. Ties go to the smallest.
-
-    A token votes only for later steps, so the scores of a step are final once it is reached.
+    """As `_in_workers`, without ever holding the whole model in one place."""
+    tokens = materialize(Series.by_number(tokens, [], "token").numbered("place").rows)
+    places = tokens.select("token", "place")
+    earlier = places.toDF("earlier_token", "earlier")
+    weights = weights.join(places, "token").join(earlier, "earlier_token")
+    weights = materialize(weights.select("earlier", "lag", "place", "weight"))
+    chosen = _continued(_encoded(contexts, tokens, vocabulary), weights, vocabulary, horizon)
+    steps = F.sort_array(F.collect_list(F.struct("step", F.array(*OHLCV).alias("bar"))))
+    paths = chosen.join(tokens, "place").groupBy("symbol").agg(F.flatten(steps["bar"]).alias("path"))
+    return contexts.drop("context").join(paths, "symbol")
+
+
+def _encoded(contexts: DataFrame, tokens: DataFrame, vocabulary: int) -> DataFrame:
+    """The `place` of the nearest token for each `symbol` and `step` of its context, up to 0.
+
+    A task meets one block of symbols with one shard of tokens.
     """
 
-    def best(votes: pd.DataFrame) -> pd.DataFrame:
-        scores = np.zeros(len(tokens), np.int64)
-        scores[np.searchsorted(tokens, votes["token"])] = votes["weight"]
-        return votes.iloc[:1][["symbol", "step"]].assign(token=tokens[scores.argmax()])
-
-    def chosen(scores: DataFrame) -> DataFrame:
-        return scores.groupBy("symbol", "step").applyInPandas(best, _PATH)
+    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
+        shard, points = shard.sort_by("place"), _points(block["context"].combine_chunks())
+        found, away = nearest(points, np.column_stack([shard[name] for name in OHLCV]))
+        length = len(points) // max(len(block), 1)
+        columns = {
+            "symbol": block["symbol"].take(np.arange(len(block)).repeat(length)),
+            "step": np.tile(np.arange(1 - length, 1), len(block)),
+            "place": shard["place"].take(found),
+            "away": away,
+        }
+        return pa.table(columns)
+
+    def each_below(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
+
+    blocks = math.ceil(contexts.count() / _SYMBOLS_AT_ONCE) or 1
+    shards = math.ceil(vocabulary / _SHARD_TOKENS)
+    asking = contexts.select("symbol", "context", each_below(shards).alias("shard"))
+    asking = asking.withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(blocks)))
+    asked = tokens.select("place", *OHLCV, each_below(blocks).alias("block"))
+    asked = asked.withColumn("shard", F.col("place") % shards)
+    met = asking.groupBy("block", "shard").cogroup(asked.groupBy("block", "shard"))
+    found = met.applyInArrow(search, "symbol string, step long, place long, away double")
+    best = F.min(F.struct("away", "place"))["place"].alias("place")
+    return materialize(found.groupBy("symbol", "step").agg(best))
+
+
+def _continued(contexts: DataFrame, weights: DataFrame, vocabulary: int, horizon: int) -> DataFrame:
+    """The `place` of the likeliest token for each symbol and step from 1.
 
+    A token votes only for later steps, so the scores of a step are final once it is reached.
+    """
     # A vote of 0 gives a row to every step, even to one that no weight speaks for.
-    steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
-    scores = contexts.where(F.col("step") == 0).select("symbol", steps, "token", F.lit(0))
-    scores, newest = scores.toDF("symbol", "step", "token", "weight"), contexts
+    steps = F.explode(F.sequence(F.lit(1), F.lit(horizon)))
+    scores = contexts.where(F.col("step") == 0).select("symbol", steps, "place", F.lit(0))
+    scores, newest = scores.toDF("symbol", "step", "place", "weight"), contexts
     for step in range(1, horizon + 1):
-        votes = newest.withColumnRenamed("token", "earlier_token").join(weights, "earlier_token")
+        votes = newest.withColumnRenamed("place", "earlier").join(weights, "earlier")
         votes = votes.withColumn("step", F.col("step") + F.col("lag")).select(*scores.columns)
         scores = scores.union(votes.where(F.col("step").between(step, horizon)))
-        totals = scores.groupBy("symbol", "step", "token").agg(F.sum("weight").alias("weight"))
+        totals = scores.groupBy("symbol", "step", "place").agg(F.sum("weight").alias("weight"))
         scores, weights = materialize(totals), weights.where(F.col("lag") <= horizon - step)
-        newest = chosen(scores.where(F.col("step") == step))
-    return chosen(scores)
+        newest = _winners(scores.where(F.col("step") == step), vocabulary)
+    return _winners(scores, vocabulary)
+
+
+def _winners(scores: DataFrame, vocabulary: int) -> DataFrame:
+    """The best `place` of each step. Ties go to the first, and a place without a row has 0."""
+    rank = F.row_number().over(Window.partitionBy("symbol", "step").orderBy("place"))
+    unvoted = F.count_if("unbroken") + 1
+    spare = F.struct(F.lit(0).cast("long").alias("loss"), unvoted.alias("place"))
+    voted = F.min(F.struct((-F.col("weight")).alias("loss"), "place"))
+    best = F.least(voted, F.when(unvoted <= vocabulary, spare))["place"].alias("place")
+    return scores.withColumn("unbroken", rank == F.col("place")).groupBy("symbol", "step").agg(best)
+
+
+def _scaled_back(paths: DataFrame) -> DataFrame:
+    def measure(at: int) -> Column:
+        value = F.col("path")[F.col("pos") * len(OHLCV) + at]
+        return F.col("mean")[at] + F.col("deviation")[at] * value
+
+    *prices, volume = map(measure, range(len(OHLCV)))
+    bar = prices[0], F.greatest(*prices), F.least(*prices), prices[3], F.greatest(volume, F.lit(0.0))
+    return paths.select("*", F.posexplode("times").alias("pos", "timestamp")).select(
+        "symbol",
+        (F.col("pos") + 1).alias("step"),
+        "timestamp",
+        *(value.alias(name) for value, name in zip(bar, OHLCV)),
+    )

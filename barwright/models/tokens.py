@@ -7,20 +7,20 @@ models; the newest is used.
 """
 
 import time
-from dataclasses import dataclass, replace
-from functools import cached_property
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barwright.functions.clock import whole_units
-from barwright.models.forecasting import LOOKBACK, MAX_CONTEXT
+from barwright.models.forecasting import LOOKBACK
 from barwright.models.predictors import bars_along
+from barwright.models.token_arrays import SparseWeights, nearest
 from barwright.operators.history import by_day, with_minute
 from barwright.schemas import BAR_TOKEN, DOUBLE, INT, LONG, OHLCV, TEXT, TIME, TOKEN_WEIGHT, record
 from barwright.session import materialize
@@ -31,8 +31,6 @@ TOKENIZED_BAR = record(
     **dict.fromkeys(OHLCV, DOUBLE),
     predicted_token=LONG,
 )
-# The most rows of a model that travel to every task.
-MAX_WEIGHTS = 20_000_000
 
 _LAGS = 4
 # How much a lag counts beside the one before it. Training tries each and keeps the best.
@@ -42,67 +40,61 @@ _WEIGHT_UNIT = 10**9
 
 @dataclass(frozen=True)
 class TokenModel:
-    """Ascending `tokens`, the standardised `bars` that they stand for, and the `weights` table."""
+    """Ascending `tokens`, the standardised `bars` that they stand for, and their `weights`.
+
+    This holds a whole model in memory. `token_forecast` applies a saved one of any size.
+    """
 
     model_id: int
     tokens: np.ndarray
     bars: np.ndarray
-    weights: pd.DataFrame
+    weights: SparseWeights
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model as two new tables in `folder`."""
-        tokens = pd.DataFrame(self.bars, columns=OHLCV)
-        tokens = tokens.assign(token=self.tokens, model_id=self.model_id)
-        for name, rows, schema in (
-            ("token_weights", self.weights, TOKEN_WEIGHT),
+        lags, earlier = np.divmod(self.weights.keys, len(self.tokens))
+        weights = self.tokens[earlier], lags, self.tokens[self.weights.voted], self.weights.values
+        tokens = self.tokens, np.full(len(self.tokens), self.model_id), *self.bars.T
+        for name, columns, schema in (
+            ("token_weights", weights, TOKEN_WEIGHT),
             ("bar_tokens", tokens, BAR_TOKEN),
         ):
-            columns = pa.Table.from_pandas(rows[schema.names], preserve_index=False)
-            table = spark.createDataFrame(columns, schema).coalesce(1)
-            table.write.parquet(f"{folder}/{name}.parquet")
+            table = spark.createDataFrame(pa.table(list(columns), schema.names), schema)
+            table.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TokenModel":
-        """The newest model in `folder`, which must fit in a task; see `token_forecast` if not."""
-        tokenizer, weights = read_model(spark, folder)
-        if weights.count() > MAX_WEIGHTS:
-            raise ValueError(f"the model in {folder} has over {MAX_WEIGHTS} weights")
-        return tokenizer.with_weights(weights)
+        """The newest model in `folder`."""
+        return cls.of(*read_model(spark, folder))
 
-    def with_weights(self, weights: DataFrame) -> "TokenModel":
-        return replace(self, weights=weights.toArrow().to_pandas())
+    @classmethod
+    def of(cls, tokens: DataFrame, weights: DataFrame) -> "TokenModel":
+        """Collect the two tables of one model."""
+        tokens, weights = tokens.toArrow().sort_by("token"), weights.toArrow()
+        listed = tokens["token"].to_numpy()
+        earlier, voted = (np.searchsorted(listed, weights[n]) for n in ("earlier_token", "token"))
+        sparse = SparseWeights.of(len(listed), earlier, weights["lag"], voted, weights["weight"])
+        model_id = tokens["model_id"][0].as_py() if len(listed) else 0
+        return cls(model_id, listed, np.column_stack([tokens[name] for name in OHLCV]), sparse)
 
     def encode(self, standardised: np.ndarray) -> np.ndarray:
         """For each bar, the place of its nearest token; the first of equally near ones."""
-        return ((standardised[:, None] - self.bars) ** 2).sum(axis=2).argmin(axis=1)
-
-    @cached_property
-    def _votes(self) -> dict[int, np.ndarray]:
-        """By the place of an earlier token: rows of lags, of places voted for, and of weights."""
-        known = self.weights[self.weights["earlier_token"].isin(self.tokens)]
-        earlier, later = (
-            np.searchsorted(self.tokens, known[n]) for n in ("earlier_token", "token")
-        )
-        votes = pd.DataFrame({"lag": known["lag"], "place": later, "weight": known["weight"]})
-        return {place: rows.to_numpy(np.int64).T for place, rows in votes.groupby(earlier)}
+        return nearest(standardised, self.bars)[0]
 
     def likeliest(self, places: np.ndarray, further: int = 0) -> np.ndarray:
         """The best token for each position, from those before it alone. Ties go to the smallest.
 
         The sequence is continued for `further` positions, each with the token chosen for it.
         """
-        scores = np.zeros((len(places) + further, len(self.tokens)), np.int64)
-        for at in range(len(scores)):
-            place = places[at] if at < len(places) else scores[at].argmax()
-            lags, voted, weights = self._votes.get(place, np.empty((3, 0), np.int64))
-            within = at + lags < len(scores)
-            scores[at + lags[within], voted[within]] += weights[within]
-        return scores.argmax(axis=1)
+        width = min(self.weights.reach, len(places))
+        padded = np.pad(places[:-1], (width, 0), constant_values=-1)
+        expected = self.weights.following(np.lib.stride_tricks.sliding_window_view(padded, width))
+        return np.append(expected, self.weights.continued(places[None], further))
 
     def predict(
         self, df: pd.DataFrame, x_timestamp: pd.Series, y_timestamp: pd.Series, pred_len: int
     ) -> pd.DataFrame:
-        """The likeliest continuation, scaled back by the context and made into well-formed bars."""
+        """The likeliest continuation, as well-formed bars that go on from the last close."""
         continuation = self.likeliest(self.encode_context(df), pred_len)[-pred_len:]
         return self.decode(df, continuation)
 
@@ -127,25 +119,14 @@ class TokenModel:
         return bars_along(last_close, returns, upper, lower, volume[1:])
 
 
-def read_model(spark: SparkSession, folder: str) -> tuple[TokenModel, DataFrame]:
-    """The newest model in `folder` without its weights, and the table of those.
-
-    If there is no model, it has no tokens.
-    """
+def read_model(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The tokens of the newest model in `folder`, and the weights between them."""
     tokens = read_parquet(spark, f"{folder}/bar_tokens.parquet", BAR_TOKEN)
-    newest = tokens.agg(F.max("model_id")).first()[0] or 0
-    tokens = tokens.where(F.col("model_id") == newest)
-    if tokens.count() > MAX_WEIGHTS:
-        raise ValueError(f"the model in {folder} has over {MAX_WEIGHTS} tokens")
+    tokens = tokens.where(F.col("model_id") == F.lit(tokens.agg(F.max("model_id")).first()[0]))
     weights = read_parquet(spark, f"{folder}/token_weights.parquet", TOKEN_WEIGHT)
-    weights = weights.where(F.col("lag") <= MAX_CONTEXT).join(tokens, "token", "left_semi")
-    listed = tokens.toArrow().to_pandas().sort_values("token")
-    bars = listed[list(OHLCV)].to_numpy()
-    return TokenModel(newest, listed["token"].to_numpy(), bars, _no_weights()), weights
-
-
-def _no_weights() -> pd.DataFrame:
-    return pd.DataFrame(columns=TOKEN_WEIGHT.names, dtype=int)
+    for end in ("token", "earlier_token"):
+        weights = weights.join(tokens.select(F.col("token").alias(end)), end, "left_semi")
+    return tokens, weights
 
 
 def _moments(context: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -154,24 +135,27 @@ def _moments(context: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return bars, bars.mean(axis=0), bars.std(axis=0) * (np.ptp(bars, axis=0) > 0)
 
 
+def standardised(name: str, bars: WindowSpec) -> Column:
+    """A measure in standard deviations from its mean over `bars`, or 0 if it is constant there."""
+    scaled = F.try_divide(F.col(name) - F.avg(name).over(bars), F.stddev_pop(name).over(bars))
+    return F.coalesce(scaled, F.lit(0.0)).alias(name)
+
+
 def standardised_runs(series: DataFrame, length: int = LOOKBACK) -> DataFrame:
     """Each symbol's OHLCV series in `run`s of `length` bars, each measure scaled within its run."""
     numbered = by_day(with_minute(series, "timestamp")).numbered("position").rows
     runs = numbered.withColumn("run", (whole_units(F.col("position") - 1, length) + 1).cast("int"))
     run = Window.partitionBy("symbol", "run")
-
-    def standardised(name: str):
-        scaled = F.try_divide(F.col(name) - F.avg(name).over(run), F.stddev_pop(name).over(run))
-        return F.coalesce(scaled, F.lit(0.0)).alias(name)
-
-    return materialize(runs.select("symbol", "timestamp", "run", *map(standardised, OHLCV)))
+    measures = (standardised(name, run) for name in OHLCV)
+    return materialize(runs.select("symbol", "timestamp", "run", *measures))
 
 
 def train(runs: DataFrame, vocabulary: int = 64) -> TokenModel:
     """Learn the tokens by k-means, and the weights by counting, from all `standardised_runs`."""
     model_id = int(time.time())
     if runs.isEmpty():
-        return TokenModel(model_id, np.empty(0, int), np.empty((0, len(OHLCV))), _no_weights())
+        no_bars = np.empty((0, len(OHLCV)))
+        return TokenModel(model_id, np.empty(0, int), no_bars, SparseWeights.of(0))
     points = runs.withColumn("features", array_to_vector(F.array(*OHLCV)))
     clusters = KMeans(k=vocabulary, maxIter=40, initSteps=5, tol=1e-3, seed=0).fit(points)
     bars = np.array(clusters.clusterCenters())
@@ -192,8 +176,8 @@ def train(runs: DataFrame, vocabulary: int = 64) -> TokenModel:
 
     def candidate(fading: float) -> TokenModel:
         weight = (_WEIGHT_UNIT * chances * fading ** (counts["lag"] - 1)).round().astype(int)
-        weights = counts.assign(weight=weight)[weight > 0][TOKEN_WEIGHT.names]
-        return TokenModel(model_id, np.arange(len(bars)), bars, weights)
+        weights = counts.assign(weight=weight)[weight > 0][TOKEN_WEIGHT.names].to_numpy().T
+        return TokenModel(model_id, np.arange(len(bars)), bars, SparseWeights.of(len(bars), *weights))
 
     candidates = list(map(candidate, _FADINGS))
     return candidates[int(np.argmax(_hits(runs, candidates)))]

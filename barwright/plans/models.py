@@ -57,14 +57,19 @@ def forecast_seasonal_naive(
 
 
 def forecast_pretrained_model(
-    spark: SparkSession, data_dir: str, model_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_path: str | None = None,
+    lookback: int = forecasting.LOOKBACK,
+    horizon: int = forecasting.HORIZON,
 ) -> DataFrame:
     """A forecast of 60 bars from the first 400 by a saved bar tokenizer and sequence model.
 
     The model is the newest in the folder `model_path`, by default that of the tables. Nothing is
     trained here; `train_bar_model` saves such a folder.
     """
-    return token_forecast.forecast(ohlcv_series(spark, data_dir), model_path or data_dir)
+    series = ohlcv_series(spark, data_dir)
+    return token_forecast.forecast(series, model_path or data_dir, lookback, horizon)
 
 
 def train_bar_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:

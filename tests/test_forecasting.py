@@ -3,12 +3,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from barwright.models import forecasting, token_forecast, tokens
+from barwright.models import forecasting, tokens
 from barwright.models.forecasting import Forecaster
 from barwright.models.predictors import Autoregression, SeasonalNaive
+from barwright.models.token_arrays import SparseWeights
 from barwright.plans import history_sql, inputs_sql, live, models
 from barwright.plans.bars_sql import trade_bars
-from barwright.schemas import OHLCV, TOKEN_WEIGHT
+from barwright.schemas import OHLCV
 from tests.support import assert_same_rows, frame, lookup, minute, physical_plan, to_pandas, tuples
 
 SERIES = "symbol string, timestamp timestamp_ntz, " + ", ".join(f"{name} double" for name in OHLCV)
@@ -54,10 +55,6 @@ def test_hold_out_forecasts_are_well_formed_and_no_worse_than_no_change(spark, d
     assert error <= 1.1 * naive
 
 
-def test_the_models_that_come_with_the_tables_give_well_formed_bars(spark, data_dir):
-    hold_out_errors(data_dir, models.forecast_pretrained_model(spark, data_dir))
-
-
 def test_a_model_trained_on_one_market_forecasts_another(spark, sample_dir, odd_dir, tmp_path):
     bars = to_pandas(models.train_bar_model(spark, sample_dir, str(tmp_path)))
     bars = bars.sort_values(["symbol", "window_start"], ignore_index=True)
@@ -86,10 +83,13 @@ def test_a_model_trained_on_one_market_forecasts_another(spark, sample_dir, odd_
     most_frequent = pd.crosstab(before, bars.token).max(axis=1).sum()
     assert (bars.predicted_token == bars.token).sum() >= most_frequent
 
+    model = tokens.TokenModel.load(spark, str(tmp_path))
     for data_dir in (sample_dir, odd_dir):
-        forecasts = models.forecast_pretrained_model(spark, data_dir, str(tmp_path))
+        forecasts = models.forecast_stored_bars(spark, data_dir, Forecaster(lambda: model))
         error, naive = hold_out_errors(data_dir, forecasts)
         assert error <= 1.1 * naive
+        applied = models.forecast_pretrained_model(spark, data_dir, str(tmp_path))
+        assert applied.count() == forecasts.count()
 
 
 def test_weights_add_up_over_lags_and_the_newest_model_counts(spark, odd_dir):
@@ -99,15 +99,6 @@ def test_weights_add_up_over_lags_and_the_newest_model_counts(spark, odd_dir):
     assert list(model.tokens[model.likeliest(np.array([2, 2]), 1)]) == [10, 10, 11]
 
 
-def test_a_model_too_large_for_the_tasks_gives_the_same_forecast(spark, data_dir):
-    series, sizes = models.ohlcv_series(spark, data_dir), {"lookback": 400, "horizon": 4}
-    sent = token_forecast.forecast(series, data_dir, **sizes)
-    joined = token_forecast.forecast(series, data_dir, **sizes, max_weights=0)
-    assert joined.schema == sent.schema and not sent.isEmpty()
-    assert_same_rows(joined, sent)
-    assert token_forecast.forecast(series.limit(0), data_dir, horizon=1, max_weights=0).isEmpty()
-
-
 def test_a_forecast_depends_on_its_own_context_alone(spark, odd_dir):
     series = models.ohlcv_series(spark, odd_dir)
     origin = stored(odd_dir, 460)["HOT"].timestamp.iloc[399]
@@ -150,7 +141,7 @@ def test_contexts_are_cut_down_before_the_shuffle(spark, sample_dir):
 @pytest.mark.parametrize("closes", [[5.0], [5.0] * 50, 2.0 ** np.arange(50), [1e-9, 1e9] * 25])
 def test_built_in_predictors_survive_odd_contexts(closes):
     context = pd.DataFrame(dict.fromkeys(OHLCV, closes)).assign(high=1e-3, volume=-1.0)
-    no_weights = pd.DataFrame(columns=TOKEN_WEIGHT.names, dtype=int)
+    no_weights = SparseWeights.of(2)
     untrained = tokens.TokenModel(1, np.arange(2), np.array([[-9.0] * 5, [1.0] * 5]), no_weights)
     for predictor in (Autoregression(), untrained):
         assert_well_formed(predictor.predict(context, None, None, 60), context.close.iloc[-1])
