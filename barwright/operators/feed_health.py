@@ -74,6 +74,13 @@ def with_front(events: DataFrame) -> DataFrame:
     return series.running(before={"front": folds.greatest("ts")}).rows
 
 
+def with_message_front(records: DataFrame) -> DataFrame:
+    """Add `front`: the greatest `ts` among the records of earlier messages that have no `reason`."""
+    newest = folds.greatest(F.when(F.col("reason").isNull(), F.col("ts")))
+    series = Series.by_number(records, [], "seq")
+    return series.running(before={"front": newest}, ties_together=True).rows
+
+
 def minute_closed(ts: Column, front: Column, delay: timedelta) -> Column:
     """Whether a watermark that trails `front` by `delay` has passed the minute of `ts`."""
     end = clock.floor_to(ts, clock.MINUTE) + clock.MINUTE

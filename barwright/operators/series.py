@@ -102,12 +102,17 @@ class Series:
         *,
         before: Mapping[str, Fold] | None = None,
         overall: Mapping[str, Fold] | None = None,
+        ties_together: bool = False,
     ) -> "Series":
-        """Add folds over each key's rows up to this one, before this one, and in all."""
+        """Add folds over each key's rows up to this one, before this one, and in all.
+
+        With `ties_together`, rows that are equal in the one integer column of `order` count as one.
+        """
         through, before, overall = through or {}, before or {}, overall or {}
 
         def within(group: Mapping[str, Fold], end: int) -> dict[str, Column]:
-            frame = self._within().rowsBetween(_START, end)
+            window = self._within()
+            frame = (window.rangeBetween if ties_together else window.rowsBetween)(_START, end)
             return {name: fold.aggregate(fold.value).over(frame) for name, fold in group.items()}
 
         local = within(through, 0) | within(before, -1)

@@ -4,12 +4,21 @@ They are stamped with the time at which their micro-batch began. Spark saves tha
 batch's offsets before it runs, so a batch that is repeated after a crash gets the same stamps.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwright.operators.series import Series
+from barwright.session import cached
+from barwright.sources.lines import file_split, numbered_lines
 from barwright.sources.parquet import BATCH_BYTES
 from barwright.sources.topics import Topic
 
+# One of these columns says where a frame without a `seq` came from.
+ORIGINS = ("split", "offset")
+
 
 def text_frames(spark: SparkSession, folder: str, symbol: str | None = None) -> DataFrame:
     """The lines of the text files that are or will be in `folder`, as a stream of frames.
@@ -20,29 +29,38 @@ def text_frames(spark: SparkSession, folder: str, symbol: str | None = None) ->
     options = {"recursiveFileLookup": True, "maxBytesPerTrigger": BATCH_BYTES}
     lines = spark.readStream.options(**options).text(folder)
     if symbol is not None:
-        return _stamped(lines.withColumn("symbol", F.lit(symbol)))
+        return _stamped(lines, F.lit(symbol), F.col("value"), file_split("time"))
     parts = F.split("value", "\t", 2)
     named = F.when(F.size(parts) == 2, F.try_url_decode(parts[0]))
     value = F.when(named.isNotNull(), parts[1]).otherwise(F.col("value"))
-    return _stamped(lines.select(named.alias("symbol"), value.alias("value")))
+    return _stamped(lines, named, value, file_split("time"))
 
 
 def topic_frames(topic: Topic, symbol: str | None = None) -> DataFrame:
     """A topic of raw text as a stream of frames. The symbol is each message's key unless given."""
     named = F.col("key") if symbol is None else F.lit(symbol)
-    return _stamped(topic.stream().select(named.alias("symbol"), "value"))
+    offset = F.coalesce("seq", F.lit(0)).alias("offset")
+    return _stamped(topic.stream(), named, F.col("value"), offset)
 
 
-def numbered(frames: DataFrame) -> DataFrame:
-    """One micro-batch of stamped frames, with a `seq` that rises along each file and with time.
+@contextmanager
+def numbered(frames: DataFrame) -> Iterator[DataFrame]:
+    """For the length of a block: a micro-batch of stamped frames, with a `seq` in arrival order.
 
+    That is the order of a topic's messages, or that of lines in files taken oldest first.
     A batch takes far longer than a millisecond for each million of its rows, so its numbers end
     before those of the next begin.
     """
-    row = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    place = row * frames.rdd.getNumPartitions() + F.spark_partition_id()
-    return frames.withColumn("seq", F.col("recv_ts") * 1_000_000 + place)
+    with (numbered_lines if "split" in frames.columns else _numbered_messages)(frames) as lines:
+        yield lines.withColumn("seq", F.col("recv_ts") * 1_000_000 + F.col("line"))
+
+
+@contextmanager
+def _numbered_messages(frames: DataFrame) -> Iterator[DataFrame]:
+    with cached(frames.withColumn("_row", F.monotonically_increasing_id())) as placed:
+        yield Series.balanced(placed, [], ["offset", "_row"], by=F.lit(0)).numbered("line").rows
 
 
-def _stamped(frames: DataFrame) -> DataFrame:
-    return frames.select("symbol", F.unix_millis(F.current_timestamp()).alias("recv_ts"), "value")
+def _stamped(rows: DataFrame, symbol: Column, value: Column, origin: Column) -> DataFrame:
+    now = F.unix_millis(F.current_timestamp()).alias("recv_ts")
+    return rows.select(symbol.alias("symbol"), now, value.alias("value"), origin)

@@ -3,23 +3,23 @@
 Either kind is read and written as rows of `seq`, `key` and `value`.
 """
 
-import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from barwright.schemas import MESSAGE
+from barwright.schemas import MESSAGE, record
 from barwright.sources.append_table import AppendTable
 from barwright.sources.files import Folder
-from barwright.sources.parquet import spread_if_small, stream_parquet
+from barwright.sources.parquet import BATCH_BYTES, spread_if_small, stream_parquet
+from barwright.streaming import commits
+from barwright.streaming.job import Job
 
 _MAX_KAFKA_PARTITIONS = 65_536
-_OWN_HEADERS = ("seq", "key", "batch")
-# A stream knows a record again if it reads the repeat within this time of the original.
-REPEAT_MEMORY = "24 hours"
+_HEADERS = record(MESSAGE[:2], commits.LABELS)
 
 
 class Topic(Protocol):
@@ -35,7 +35,13 @@ class Topic(Protocol):
         """Every message so far."""
 
     def stream(self) -> DataFrame:
-        """Every message from the earliest on, as it arrives."""
+        """Every message from the earliest on, as it arrives, and at least once."""
+
+    def exactly_once(self, job: Job) -> Job:
+        """A `job` over the bare `stream`, kept from the messages that were sent twice."""
+
+    def for_backlog(self, batch_messages: int) -> "Topic":
+        """The topic as a job needs it that takes the next `batch_messages` at a time."""
 
 
 @dataclass(frozen=True)
@@ -44,6 +50,7 @@ class FolderTopic:
 
     spark: SparkSession
     path: str
+    batch_bytes: int | None = BATCH_BYTES
 
     def create(self) -> None:
         Folder(self.spark, self.path).create()
@@ -56,7 +63,15 @@ class FolderTopic:
         return spread_if_small(reader.parquet(self.path), self.path)
 
     def stream(self) -> DataFrame:
-        return spread_if_small(stream_parquet(self.spark, self.path, MESSAGE), self.path)
+        messages = stream_parquet(self.spark, self.path, MESSAGE, self.batch_bytes)
+        return spread_if_small(messages, self.path)
+
+    def exactly_once(self, job: Job) -> Job:
+        return job
+
+    def for_backlog(self, batch_messages: int) -> "FolderTopic":
+        """Files are in no order of `seq`, so the job must be handed all unread ones together."""
+        return replace(self, batch_bytes=None)
 
 
 @dataclass(frozen=True)
@@ -67,8 +82,9 @@ class KafkaTopic:
     Their order travels in a header instead, so it does not matter where they land.
 
     Spark's Kafka sink delivers at least once: a batch repeated after a failure is sent again.
-    So records also name their batch, and readers drop the repeats. A stream takes at most
-    `batch_messages` at a time, and saves its progress after each such batch.
+    So a batch ends with a marker, a record without a value, and readers take it once as a whole;
+    see `commits`. A stream takes at most `batch_messages` at a time, and saves its progress after
+    each such batch. Messages are read with their `partition` and the time of their `arrival`.
     """
 
     spark: SparkSession
@@ -81,16 +97,29 @@ class KafkaTopic:
         """Nothing to do: topics are the broker's business."""
 
     def publish(self, messages: DataFrame, batch: str | None = None) -> None:
-        writer = to_kafka_records(messages, batch).write.format("kafka")
-        writer.options(**self._connection(), topic=self.name).save()
+        for part in commits.labelled(messages, batch):
+            self.send(to_kafka_records(part))
 
     def read(self) -> DataFrame:
-        records = self.spark.read.format("kafka").load(**self.read_options())
-        return from_kafka_records(without_repeats(records))
+        return commits.committed(from_kafka_records(self.records(self.spark.read)))
 
     def stream(self) -> DataFrame:
-        records = self.spark.readStream.format("kafka").load(**self.read_options())
-        return from_kafka_records(without_repeats(records))
+        messages = from_kafka_records(self.records(self.spark.readStream))
+        return messages.where(F.col("total").isNull()).drop(*commits.LABELS.names)
+
+    def exactly_once(self, job: Job) -> Job:
+        return commits.committed_only(job, from_kafka_records(self.records(self.spark.readStream)))
+
+    def for_backlog(self, batch_messages: int) -> "KafkaTopic":
+        return replace(self, batch_messages=batch_messages)
+
+    def send(self, records: DataFrame) -> None:
+        """Write Kafka records to the broker."""
+        records.write.format("kafka").options(**self._connection(), topic=self.name).save()
+
+    def records(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        """The broker's records as they are, markers and repeats included."""
+        return reader.format("kafka").load(**self.read_options())
 
     def read_options(self) -> dict[str, str]:
         """Options for Spark's Kafka source; `options` override the defaults."""
@@ -108,29 +137,17 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
 
-def to_kafka_records(messages: DataFrame, batch: str | None = None) -> DataFrame:
-    """UTF-8 values, with `seq`, `key` and the name of the batch as headers. Nothing is shuffled."""
+def to_kafka_records(labelled: DataFrame) -> DataFrame:
+    """UTF-8 values, with `seq`, `key` and the labels of `commits` as headers, without a shuffle."""
     headers = [
-        F.struct(F.lit(name).alias("key"), _utf8(name).alias("value")) for name in _OWN_HEADERS
+        F.struct(F.lit(name).alias("key"), _utf8(name).alias("value")) for name in _HEADERS.names
     ]
-    named = messages.withColumn("batch", F.lit(batch or uuid.uuid4().hex))
-    return named.select(_utf8("value").alias("value"), F.array(*headers).alias("headers"))
-
-
-def without_repeats(records: DataFrame) -> DataFrame:
-    """Kafka records, each once however often its batch was sent. Other producers' all pass."""
-    own = F.struct(*[_header(name).alias(name) for name in _OWN_HEADERS])
-    place = F.when(_header("batch").isNull(), F.struct("partition", "offset"))
-    known = records.withColumns({"_own": own, "_place": place})
-    if not records.isStreaming:
-        return known.dropDuplicates(["_own", "_place"]).select(*records.columns)
-    # By the reader's clock, no record of an old backlog can count as too late and be lost.
-    timed = known.withColumn("_read", F.current_timestamp()).withWatermark("_read", REPEAT_MEMORY)
-    return timed.dropDuplicatesWithinWatermark(["_own", "_place"]).select(*records.columns)
+    given = F.filter(F.array(*headers), lambda header: header["value"].isNotNull())
+    return labelled.select(_utf8("value").alias("value"), given.alias("headers"))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Messages with the `seq` and `key` of their headers.
+    """Messages with the `seq`, `key` and labels of their headers, and `partition` and `arrival`.
 
     A record from another producer has its own key, and a `seq` that rises with its offset and,
     unlike that, is unique across partitions.
@@ -140,6 +157,9 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         F.coalesce(_header("seq").try_cast("long"), place).alias("seq"),
         F.coalesce(_header("key"), F.col("key").cast("string")).alias("key"),
         F.col("value").cast("string"),
+        "partition",
+        F.unix_millis("timestamp").alias("arrival"),
+        *(_header(label.name).try_cast(label.dataType).alias(label.name) for label in _HEADERS[2:]),
     )
 
 

@@ -5,8 +5,10 @@ With one, closed minutes are forgotten, which bounds the state, and their late r
 """
 
 from collections.abc import Callable, Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +18,8 @@ from barwright.functions import clock, folds
 from barwright.functions.folds import Fold
 from barwright.operators import bars
 from barwright.operators.bars import ONE_MINUTE, WATERMARK_DELAY
-from barwright.operators.feed_health import minute_closed, with_front
-from barwright.operators.messages import check_book_messages, check_trade_messages
+from barwright.operators.feed_health import minute_closed, with_front, with_message_front
+from barwright.operators.messages import NO_RECORD, check_book_messages, check_trade_messages
 from barwright.operators.validation import countable
 from barwright.schemas import (
     BOOK_BAR,
@@ -36,7 +38,9 @@ from barwright.sources.append_table import AppendTable
 from barwright.sources.keyed_table import KeyedTable, UpsertTarget
 from barwright.sources.topics import Topic
 from barwright.streaming.job import Job, Progress, in_seq_order
+from barwright.streaming.ledger import LATE, Ledger, tallies
 from barwright.streaming.nearby import near
+from barwright.streaming.ranges import in_ranges
 
 COUNTED_TRADE_BAR = record(TRADE_BAR, trades=LONG)
 COUNTED_BOOK_BAR = record(BOOK_BAR, levels=LONG)
@@ -53,7 +57,8 @@ _KEY = ["start", "symbol"]
 class BarKind:
     """How a topic's messages are decoded into events, folded into bars, and those finished."""
 
-    check: Callable[[DataFrame], DataFrame]
+    unit: str
+    check: Callable[..., DataFrame]
     event: StructType
     own_measures: Callable[[], Mapping[str, Fold]]
     finish: Callable[..., DataFrame]
@@ -80,8 +85,14 @@ def _finish_trade_bars(measured: DataFrame, *extra: Column | str) -> DataFrame:
     return bars.finish_trade_bars(bars.with_end_prices(measured), *extra)
 
 
-TRADE_BARS = BarKind(check_trade_messages, TRADE, bars.trade_measures, _finish_trade_bars)
-BOOK_BARS = BarKind(check_book_messages, LEVEL, bars.book_measures, bars.finish_book_bars)
+TRADE_BARS = BarKind("trades", check_trade_messages, TRADE, bars.trade_measures, _finish_trade_bars)
+BOOK_BARS = BarKind(
+    "levels",
+    partial(check_book_messages, mark_empty=True),
+    LEVEL,
+    bars.book_measures,
+    bars.finish_book_bars,
+)
 
 
 def upserting(aggregate: DataFrame, table: UpsertTarget, progress: Progress) -> Job:
@@ -101,49 +112,82 @@ def bar_job(
     progress: Progress,
     size: timedelta = ONE_MINUTE,
     watermark: timedelta | None = None,
+    *,
+    per_message: bool = False,
+    batch_messages: int | None = None,
+    after_batch: Callable[[str], None] = lambda batch: None,
 ) -> Job:
     """Keep `target` current from a topic, and set aside in `quarantine` what is in no bar.
 
     A streaming aggregate has no side output, so the rejects would need a second parse. Here one
-    pass folds a batch into parts of bars and passes each reject through as a group of its own.
-    The parts are then added to the remembered measures of just those bars.
+    pass folds a batch into parts of bars and of the job's `Ledger`, and passes each reject through
+    as a group of its own. The parts are then added to the remembered measures of just those bars.
 
     With a `watermark`, a bar closes once an earlier batch has gone that far past its end. It is
-    then forgotten, and what still comes for it is set aside as `late`.
+    then forgotten, and what still comes for it is set aside as `late`, with its fields as JSON.
+    With `per_message` an earlier message is enough, so it does not matter where batches begin;
+    they must then come in `seq` order, and one that goes back fails the job.
+
+    A batch has at most `batch_messages`. `after_batch` gets its name once it is written, and may
+    get it again after a failure.
     """
+    if per_message and watermark is None:
+        raise ValueError("per_message needs a watermark")
     messages, width = source.stream(), clock.millis(size)
-    memory = kind.memory(messages.sparkSession, progress)
-
-    def closed(start: Column, measured: DataFrame) -> Column:
-        return start + width + clock.millis(watermark) <= _front(measured)
+    spark = messages.sparkSession
+    memory, ledger = kind.memory(spark, progress), Ledger(spark, progress)
+
+    def closed(start: Column, front: Column) -> Column:
+        return start + width + clock.millis(watermark) <= front
+
+    def judged(checked: DataFrame, known: DataFrame) -> DataFrame:
+        if watermark is None:
+            return checked.withColumn("front", F.lit(None).cast("long"))
+        front = _front(known)
+        if per_message:
+            checked, front = with_message_front(checked), F.greatest("front", front)
+        late = F.when(closed(clock.floor_to("ts", width), front), LATE)
+        return checked.withColumns({"front": front, "reason": F.coalesce("reason", late)})
+
+    def fold_in(fresh: DataFrame, known: DataFrame, batch: str) -> None:
+        if watermark is None and memory.version:
+            known = known.where(near(fresh, ("start", "start"), ("start", "start"), 0))
+        with cached(kind.merged(fresh, known)) as merged:
+            target.upsert(kind.finish(merged.where("changed")))
+            if watermark is None:
+                memory.upsert(merged.where("changed"), batch=batch)
+            else:
+                memory.replace(merged.where(~closed(F.col("start"), _front(merged))), batch=batch)
 
     def write(rows: DataFrame, batch: str) -> None:
-        if memory.has_applied(batch):
-            return
-        checked, start, known = kind.check(rows), clock.floor_to("ts", width), memory.read()
-        if watermark is not None:
-            late = F.when(closed(start, known), "late")
-            checked = checked.withColumn("reason", F.coalesce("reason", late))
-        usable = F.col("reason").isNull()
-        groups = checked.groupBy(
-            F.when(usable, start).alias("start"),
-            F.when(usable, F.col("symbol")).alias("symbol"),
-            F.when(~usable, F.struct(*REJECTED_MESSAGE.names)).alias("reject"),
-        )
-        with cached(groups.agg(*folds.of_rows(kind.measures()))) as parts:
-            quarantine.append(parts.where(F.col("reject").isNotNull()).select("reject.*"), batch)
-            fresh = parts.where(F.col("reject").isNull())
-            if watermark is None and memory.version:
-                known = known.where(near(fresh, ("start", "start"), ("start", "start"), 0))
-            with cached(kind.merged(fresh, known)) as merged:
-                target.upsert(kind.finish(merged.where("changed")))
-                if watermark is None:
-                    memory.upsert(merged.where("changed"), batch=batch)
-                else:
-                    memory.replace(merged.where(~closed(F.col("start"), merged)), batch=batch)
+        if not memory.has_applied(batch):
+            checked, known, reject = kind.check(rows), memory.read(), F.col("reject")
+            with (
+                cached(checked) if per_message else nullcontext(),
+                cached(_parts(kind, judged(checked, known), width)) as parts,
+            ):
+                quarantine.append(parts.where(reject.isNotNull()).select("reject.*"), batch)
+                ledger.enter(parts, batch)
+                fold_in(parts.where(F.col("start").isNotNull()), known, batch)
+        after_batch(batch)
 
     target.create()
-    return Job(messages, write, progress)
+    job = Job(messages, write, progress)
+    return source.exactly_once(in_ranges(in_seq_order(job) if per_message else job, batch_messages))
+
+
+def _parts(kind: BarKind, records: DataFrame, width: int) -> DataFrame:
+    """Measures and tallies per minute of the front and bar, or per `reject` for what has no bar."""
+    reason = F.col("reason")
+    fields = F.to_json(F.struct(*kind.event.names[1:]))
+    records = records.withColumn("value", F.when(reason == LATE, fields).otherwise(F.col("value")))
+    groups = records.groupBy(
+        clock.floor_to("front", clock.MINUTE).alias("front_start"),
+        F.when(reason.isNull(), clock.floor_to("ts", width)).alias("start"),
+        F.when(reason.isNull(), F.col("symbol")).alias("symbol"),
+        F.when(reason != NO_RECORD, F.struct(*REJECTED_MESSAGE.names)).alias("reject"),
+    )
+    return groups.agg(*folds.of_rows(kind.measures() | tallies()))
 
 
 def watermarked_trade_bars(

@@ -4,7 +4,7 @@ Each job parses its input once. Every row ends either in the target or in the qu
 Frames that come without a `seq` are numbered as they are published.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from barwright.operators.validation import split
 from barwright.schemas import REJECTED_FRAME
 from barwright.session import cached
 from barwright.sources.append_table import AppendTable
-from barwright.sources.raw_frames import numbered
+from barwright.sources.raw_frames import ORIGINS, numbered
 from barwright.sources.topics import Topic
 from barwright.streaming.job import Job, Progress
 
@@ -69,7 +69,7 @@ def _ingest(
     strict: bool,
 ) -> Job:
     def write(rows: DataFrame, batch: str) -> None:
-        with cached(rows if "seq" in rows.columns else numbered(rows)) as frames:
+        with (cached if "seq" in rows.columns else numbered)(rows) as frames:
             valid, rejected = split(frames, "reason", strict=strict)
             topic.publish(valid.select("seq", canonical_symbol().alias("key"), "value"), batch)
             quarantine.append(rejected, batch)
@@ -77,7 +77,7 @@ def _ingest(
     topic.create()
     reason = F.coalesce("reason", F.when(F.col("symbol").isNull(), "symbol"))
     value = F.when(reason.isNull(), message).otherwise(F.col("value"))
-    kept = [name for name in REJECTED_FRAME.names if name in checked.columns]
+    kept = [name for name in (*REJECTED_FRAME.names, *ORIGINS) if name in checked.columns]
     return Job(checked.withColumns({"value": value, "reason": reason})[kept], write, progress)
 
 
@@ -109,23 +109,27 @@ def trade_archive(
     topic: Topic, archive: AppendTable, quarantine: AppendTable, progress: Progress
 ) -> Job:
     """Append the topic's trades, with their event time and date, to a typed table."""
-    return _archive(check_trade_messages(topic.stream()), archive, quarantine, progress)
+    return _archive(check_trade_messages, topic, archive, quarantine, progress)
 
 
 def book_archive(
     topic: Topic, archive: AppendTable, quarantine: AppendTable, progress: Progress
 ) -> Job:
     """Append the topic's levels, with their event time and date, to a typed table."""
-    return _archive(check_book_messages(topic.stream()), archive, quarantine, progress)
+    return _archive(check_book_messages, topic, archive, quarantine, progress)
 
 
 def _archive(
-    checked: DataFrame, archive: AppendTable, quarantine: AppendTable, progress: Progress
+    check: Callable[[DataFrame], DataFrame],
+    topic: Topic,
+    archive: AppendTable,
+    quarantine: AppendTable,
+    progress: Progress,
 ) -> Job:
-    def write(rows: DataFrame, batch: str) -> None:
-        with cached(rows):
-            valid, rejected = split(rows, "reason")
+    def write(messages: DataFrame, batch: str) -> None:
+        with cached(check(messages)) as checked:
+            valid, rejected = split(checked, "reason")
             archive.append(with_event_time(valid), batch)
             quarantine.append(rejected, batch)
 
-    return Job(checked, write, progress)
+    return topic.exactly_once(Job(topic.stream(), write, progress))

@@ -78,9 +78,10 @@ class Job:
         writer_id = self.progress.writer_id(spark)
         writer = (
             self.stream.writeStream.outputMode(self.mode)
+            .queryName(self.progress.folder)
             .option("checkpointLocation", f"{self.progress.folder}/query")
             .trigger(**self.progress.trigger)
-            .foreachBatch(lambda rows, number: self.write(rows, f"{writer_id}-{number:012d}"))
+            .foreachBatch(lambda rows, number: self.write(rows, _batch_name(writer_id, number)))
         )
         settings = dict(_STATE_SETTINGS)
         if is_local(spark):
@@ -90,6 +91,38 @@ class Job:
             return writer.start()
 
 
+def _batch_name(writer_id: str, number: int) -> str:
+    return f"{writer_id}-{number:012d}"
+
+
+def batch_number(batch: str) -> int:
+    """The place of a batch among those of its job, from 0."""
+    return int(batch.rpartition("-")[2])
+
+
+def renumbered(batch: str, number: int) -> str:
+    """The name of another batch of the same job."""
+    return _batch_name(batch.rpartition("-")[0], number)
+
+
+class Carried:
+    """A small JSON value that each batch of a job leaves for the next, across restarts too."""
+
+    def __init__(self, spark: SparkSession, progress: Progress, name: str):
+        self._folder = Folder(spark, f"{progress.folder}/{name}")
+
+    def before(self, batch: str):
+        """What the batch before this one saved, or None for the first."""
+        number = batch_number(batch)
+        return self._folder.read_json(f"{number - 1}.json") if number else None
+
+    def save(self, batch: str, value) -> None:
+        """Every batch must save a value. If it is repeated, its first one stays."""
+        name = f"{batch_number(batch)}.json"
+        if not self._folder.exists(name):
+            self._folder.write_json(name, value)
+
+
 class OutOfOrder(ValueError):
     """A batch holds rows that should have come before those of an earlier batch."""
 
@@ -98,19 +131,18 @@ def in_seq_order(job: Job) -> Job:
     """`job`, failing before it writes a batch whose `seq` is not past that of all earlier ones.
 
     Files that arrive out of turn, or several partitions of a broker, can cause that. A job that
-    depends on the order would otherwise give different answers without a sign.
+    depends on the order would otherwise give different answers without a sign. Bars under a
+    watermark need no such order with `PartitionedBars`.
     """
-    reached = Folder(job.stream.sparkSession, f"{job.progress.folder}/reached")
+    reached = Carried(job.stream.sparkSession, job.progress, "reached")
 
     def write(rows: DataFrame, batch: str) -> None:
-        number = int(batch.rpartition("-")[2])
-        before = reached.read_json(f"{number - 1}.json") if number else None
+        before = reached.before(batch)
         with cached(rows):
             least, greatest = rows.agg(F.min("seq"), F.max("seq")).first()
             if None not in (before, least) and least <= before:
-                raise OutOfOrder(f"batch {number} goes back to seq {least} after seq {before}")
-            if not reached.exists(f"{number}.json"):
-                reached.write_json(f"{number}.json", before if greatest is None else greatest)
+                raise OutOfOrder(f"batch {batch} goes back to seq {least} after seq {before}")
+            reached.save(batch, before if greatest is None else greatest)
             job.write(rows, batch)
 
     return replace(job, write=write)

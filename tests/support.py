@@ -1,18 +1,23 @@
 """Helpers for building small inputs and comparing results."""
 
 import io
+import json
 import math
-from collections.abc import Iterable
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from barwright.sources.dataset import TABLES
+from barwright.streaming.job import Job, run
 
 # 2024-01-01 00:00:00 UTC.
 T0 = 1_704_067_200_000
@@ -85,3 +90,36 @@ def physical_plan(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain()
     return text.getvalue()
+
+
+def trade_message(seq: int | None, seconds: float = 0, **fields) -> tuple:
+    """A made-up message for a trade of one unit of `A`, so many seconds after `T0`."""
+    trade = {"symbol": "A", "ts": T0 + int(1_000 * seconds), "price": 1, "qty": 1, **fields}
+    return seq, "A", json.dumps(trade)
+
+
+def crash_after_writing(job: Job) -> None:
+    """Fail a batch after it is written but before Spark has noted that, so that it comes again."""
+
+    def write(rows: DataFrame, batch: str) -> None:
+        job.write(rows, batch)
+        raise RuntimeError("power cut")
+
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        run(replace(job, write=write))
+
+
+@contextmanager
+def crashing_at(owner: type, method: str, call: int) -> Iterator[None]:
+    """Expect the block to fail at the given call of a method, counted from 1, before it acts."""
+    original, calls = getattr(owner, method), []
+
+    def failing(*arguments, **options):
+        calls.append(method)
+        if len(calls) == call:
+            raise RuntimeError("power cut")
+        return original(*arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="power cut"):
+        patch.setattr(owner, method, failing)
+        yield

@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 
 from barwright import session
 from barwright.plans import bars_sql
-from barwright.schemas import BAR_KEY, DATE, DOUBLE, LONG, MESSAGE, TEXT, TIME, record
-from barwright.sources import jdbc, keyed_table, topics
+from barwright.schemas import BAR_KEY, DATE, DOUBLE, LONG, TEXT, TIME, record
+from barwright.sources import jdbc, keyed_table
 from barwright.sources.append_table import AppendTable
 from barwright.sources.dataset import Dataset
 from barwright.sources.files import Folder
 from barwright.sources.jdbc import Database, JdbcTable
 from barwright.sources.keyed_table import KeyedTable
 from barwright.sources.replay import Replay
-from barwright.streaming.job import Job, Progress, run
+from barwright.streaming.job import run
 from barwright.streaming.market import BOOK_FEED, TRADE_FEED, Flow
 from tests.support import assert_same_rows, expected, frame, minute, physical_plan, tuples
 
@@ -222,53 +222,6 @@ def test_a_replay_delivers_in_order_and_keeps_snapshots_whole(spark, tmp_path):
     assert delivered == [[-3, 0], [-3, 0, 4, 4, 4], [-3, 0, 4, 4, 4, 9]]
 
 
-def test_kafka_records_keep_their_order_wherever_they_land_without_a_shuffle(spark):
-    messages = [(2**60, "Ö", "[]"), (-1, "Ö", '{"a":"ß"}')]
-    sent = topics.to_kafka_records(frame(spark, MESSAGE, messages))
-    assert "Exchange" not in physical_plan(sent)
-    assert tuples(sent.select("value")) == [(b"[]",), ('{"a":"ß"}'.encode(),)]
-    landed = {"key": F.lit(None).cast("binary"), "offset": F.lit(7), "partition": F.lit(3)}
-    assert_same_rows(topics.from_kafka_records(sent.withColumns(landed)), messages)
-
-
-def test_kafka_records_of_other_producers_are_read_in_order_from_the_earliest_offset(spark):
-    places = [(7, 0, None), (7, 1, []), (8, 0, [("trace", b"1")])]
-    records = [(*place, "Ö".encode(), '{"a":"ß"}'.encode()) for place in places]
-    headers = "headers array<struct<key string, value binary>>"
-    schema = f"offset long, partition int, {headers}, key binary, value binary"
-    received = tuples(topics.from_kafka_records(frame(spark, schema, records)))
-    assert {message[1:] for message in received} == {("Ö", '{"a":"ß"}')}
-    assert received[0][0] < received[1][0] < received[2][0]
-    options = topics.KafkaTopic(spark, "broker:9092", "raw_trade").read_options()
-    assert options["startingOffsets"] == "earliest" and options["subscribe"] == "raw_trade"
-    assert options["includeHeaders"] == "true"
-
-
-def test_a_kafka_batch_that_is_sent_again_is_read_once(spark, tmp_path):
-    def landed(batch: str, offset: int):
-        sent = topics.to_kafka_records(
-            frame(spark, MESSAGE, [(1, "A", "{}"), (2, "A", "{}")]), batch
-        )
-        place = {"offset": offset + F.monotonically_increasing_id(), "partition": F.lit(0)}
-        return sent.withColumns({"key": F.lit(None).cast("binary"), **place})
-
-    foreign = landed("none", 9).withColumn("headers", F.slice("headers", 1, 0))
-    broker, schema = str(tmp_path / "broker"), foreign.schema
-    table = AppendTable(spark, str(tmp_path / "read"), MESSAGE)
-    records = topics.without_repeats(spark.readStream.schema(schema).parquet(f"{broker}/*"))
-    job = Job(
-        topics.from_kafka_records(records), table.append, Progress(str(tmp_path / "progress"))
-    )
-    first = landed("a", 0).union(landed("a", 2))
-    for number, arriving in enumerate([first, landed("a", 4).union(landed("b", 6)).union(foreign)]):
-        arriving.write.parquet(f"{broker}/{number}")
-        run(job)
-    assert table.read().count() == topics.without_repeats(spark.read.parquet(f"{broker}/*")).count()
-    assert table.read().count() == 6
-    bounded = topics.KafkaTopic(spark, "broker:9092", "raw_trade", batch_messages=500)
-    assert bounded.read_options()["maxOffsetsPerTrigger"] == "500"
-
-
 def test_workspaces_lie_in_the_shared_folder(spark):
     shared = spark.conf.get(session.CHECKPOINT_DIR)
     first, second = (session.new_workspace(spark, "job") for _ in range(2))
