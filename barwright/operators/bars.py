@@ -103,16 +103,20 @@ def finish_trade_bars(measured: DataFrame, *extra: Column | str) -> DataFrame:
     return measured.withColumns(derived).select(*TRADE_BAR.names, *extra)
 
 
-def _measure_trades(trades: DataFrame, size: timedelta, watermark: timedelta | None) -> DataFrame:
+def _measure_trades(
+    trades: DataFrame, size: timedelta, watermark: timedelta | None, at_ends: Sequence[str]
+) -> DataFrame:
     width = clock.millis(size)
-    if "seq" in trades.columns:
-        order = PackedOrder(F.pmod("ts", F.lit(width)), F.col("seq"), width)
-        opened, closed = order.first("price"), order.last("price")
-    else:
-        opened, closed = (end(F.struct("ts", "price"))["price"] for end in (F.min, F.max))
+    order = PackedOrder(F.pmod("ts", F.lit(width)), F.col("seq"), width)
+    ends = []
+    for name in at_ends:
+        if "seq" in trades.columns:
+            opened, closed = order.first(name), order.last(name)
+        else:
+            opened, closed = (end(F.struct("ts", "price"))[name] for end in (F.min, F.max))
+        ends += [opened.alias(f"open_{name}"), closed.alias(f"close_{name}")]
     rest = trade_measures("high_price", "low_price", "total_qty", "turnover", "buy_qty", "sell_qty")
-    aggregates = [opened.alias("open_price"), closed.alias("close_price"), *folds.of_rows(rest)]
-    return per_window(countable(trades), aggregates, size, watermark=watermark)
+    return per_window(countable(trades), [*ends, *folds.of_rows(rest)], size, watermark=watermark)
 
 
 def trade_bars(
@@ -121,16 +125,19 @@ def trade_bars(
     *,
     close: Literal["last", "first"] = "last",
     watermark: timedelta | None = None,
+    end_seqs: bool = False,
 ) -> DataFrame:
     """Open, high, low, close, volume by side and VWAP per symbol and window.
 
     Trades are ordered by `ts` and then by `seq`, or by price if there is no such column.
     A window without trades has no row, and the VWAP is null where volume sums to zero.
-    `close="first"` repeats the open as the close, as the legacy job did.
+    `close="first"` repeats the open as the close, as the legacy job did. `end_seqs` adds
+    `open_seq` and `close_seq`, which name the first and the last trade.
     """
     if close not in ("last", "first"):
         raise ValueError(f"close must be 'last' or 'first', not {close!r}")
-    bars = finish_trade_bars(_measure_trades(trades, size, watermark))
+    at_ends, added = (["price", "seq"], ["open_seq", "close_seq"]) if end_seqs else (["price"], [])
+    bars = finish_trade_bars(_measure_trades(trades, size, watermark, at_ends), *added)
     return bars if close == "last" else bars.withColumn("close_price", F.col("open_price"))
 
 

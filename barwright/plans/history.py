@@ -1,12 +1,16 @@
 """Upkeep of the stored bar tables: views, compaction, roll-ups, gaps and audits."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from barwright.functions.numbers import finite_or_null
 from barwright.operators import history
 from barwright.schemas import BAR_KEY, LONG, TRADE_BAR, record
-from barwright.session import new_workspace
+from barwright.session import materialize, new_workspace
 from barwright.sources.dataset import Dataset
+from barwright.sources.day_table import Days, day_of_bar
 from barwright.sources.keyed_table import KeyedTable
+from barwright.streaming.market import Flow, Market
 
 
 def _stored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -29,6 +33,47 @@ def compact_bar_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def bar_store_by_day(
+    spark: SparkSession,
+    data_dir: str,
+    backfill_days: Days | None = None,
+    read_days: Days | None = None,
+) -> DataFrame:
+    """Lay both bar tables out by day, backfill them from the archives, and list what days hold."""
+    data, market = Dataset(spark, data_dir), Market.in_folder(spark, new_workspace(spark, "days"))
+    listings = []
+    for source, flow, events in zip(("trade", "book"), market.flows, ("trade_events", "ob_events")):
+        flow.history.upsert(data.read(f"{source}_bar_history"))
+        fresh = materialize(flow.feed.bars_on(data.read(events), backfill_days))
+        listing = _day_listing(flow, read_days, fresh, flow.history.upsert(fresh))
+        listings.append(listing.select(F.lit(source).alias("source"), "*"))
+    return DataFrame.union(*listings)
+
+
+def _day_listing(
+    flow: Flow, days: Days | None, fresh: DataFrame, actions: dict[str, str]
+) -> DataFrame:
+    key, volume = (day_of_bar(), "symbol"), F.sum(finite_or_null(flow.feed.total_column))
+    held = flow.history.read(days).groupBy(*key)
+    listed = held.agg(
+        F.count("*").alias("bars"),
+        F.min("window_start").alias("first_minute"),
+        F.max("window_start").alias("last_minute"),
+        F.coalesce(volume, F.lit(0.0)).alias("volume"),
+    )
+    by_date = F.str_to_map(F.lit(",".join(f"{day}:{action}" for day, action in actions.items())))
+    return listed.join(fresh.groupBy(*key).count(), ["day", "symbol"], "left").select(
+        "day",
+        "symbol",
+        "bars",
+        F.coalesce("count", F.lit(0)).alias("backfilled"),
+        "first_minute",
+        "last_minute",
+        "volume",
+        F.coalesce(by_date[F.col("day").cast("string")], F.lit("untouched")).alias("day_action"),
+    )
+
+
 def trade_bars_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored trade bars as five-minute, hourly and daily bars."""
     return history.roll_up_trade_bars(Dataset(spark, data_dir).read("trade_bar_history"))

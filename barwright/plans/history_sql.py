@@ -1,5 +1,6 @@
 """What the queries in `history` return, stated in DuckDB's SQL."""
 
+from barwright.plans.bars_sql import BOOK_BARS_UPSERT, TRADE_BARS_UPSERT
 from barwright.plans.inputs_sql import SOUND_BARS, finite
 
 _PRICES = ("open_price", "high_price", "low_price", "close_price")
@@ -115,3 +116,21 @@ SELECT * FROM (
     FROM book_bar_history)
 WHERE rule IS NOT NULL
 """
+
+
+def _days(source: str, upserted: str, total: str) -> str:
+    return f"""
+    SELECT '{source}' AS source, window_start::DATE AS day, symbol, count(*) AS bars,
+           count(*) FILTER (action <> 'kept') AS backfilled, min(window_start) AS first_minute,
+           max(window_start) AS last_minute,
+           coalesce(sum({total}) FILTER (isfinite({total})), 0) AS volume,
+           CASE WHEN bool_and(bool_and(action = 'kept')) OVER whole_day THEN 'untouched'
+                WHEN bool_and(bool_and(action = 'inserted')) OVER whole_day THEN 'created'
+                ELSE 'rewritten' END AS day_action
+    FROM ({upserted}) GROUP BY 2, 3 WINDOW whole_day AS (PARTITION BY window_start::DATE)"""
+
+
+BAR_STORE_BY_DAY = f"""
+({_days("trade", TRADE_BARS_UPSERT, "total_qty")})
+UNION ALL ({_days("book", BOOK_BARS_UPSERT, "total_liquidity")})
+"""

@@ -79,7 +79,9 @@ def _decimal(text: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS DOUBLE) END"
 
 
-CHECKED_TRADE_FRAMES = f"""(
+def checked_trade_frames(frames: str) -> str:
+    """SQL for the trade frames in a relation, with their fields and the `reason` to reject them."""
+    return f"""(
     SELECT *, CASE
         WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' THEN 'json'
         WHEN ts IS NULL THEN 'ts'
@@ -91,7 +93,10 @@ CHECKED_TRADE_FRAMES = f"""(
                {_decimal("doc ->> '$.p'")} AS price, {_decimal("doc ->> '$.q'")} AS qty,
                CASE WHEN json_type(doc, '$.m') = 'BOOLEAN'
                     THEN if((doc ->> '$.m') = 'true', 'sell', 'buy') END AS side
-        FROM (SELECT *, {_DOC} AS doc FROM trade_frames)))"""
+        FROM (SELECT *, {_DOC} AS doc FROM {frames})))"""
+
+
+CHECKED_TRADE_FRAMES = checked_trade_frames("trade_frames")
 
 # One row per element of either list of a depth frame.
 DEPTH_ELEMENTS = f"""(
@@ -120,24 +125,23 @@ CHECKED_DEPTH_FRAMES = f"""(
         FROM {DEPTH_ELEMENTS} GROUP BY seq) USING (seq))"""
 
 
-def _decoded(items: str, label: str) -> str:
+def _records(items: str, label: str) -> str:
     return f"""(
-    SELECT * FROM (
-        SELECT * EXCLUDE (item),
-               CASE WHEN json_type(item, '$.symbol') = 'VARCHAR'
-                    THEN item ->> '$.symbol' END AS symbol,
-               {_unquoted_number("item", "price")} AS price,
-               {_unquoted_number("item", "qty")} AS qty,
-               item ->> '$.{label}' AS {label}, {_integer("item", "ts")} AS ts
-        FROM ({items}))
-    WHERE {COUNTABLE})"""
-
-
-DECODED_TRADES = _decoded(f"SELECT seq, {_DOC} AS item FROM trade_messages", "side")
-DECODED_LEVELS = _decoded(
+    SELECT * EXCLUDE (item),
+           CASE WHEN json_type(item, '$.symbol') = 'VARCHAR' THEN item ->> '$.symbol' END AS symbol,
+           {_unquoted_number("item", "price")} AS price, {_unquoted_number("item", "qty")} AS qty,
+           item ->> '$.{label}' AS {label}, {_integer("item", "ts")} AS ts
+    FROM ({items}))"""
+
+
+# One row per element of a book message that is an array, and one for every other message.
+TRADE_RECORDS = _records(f"SELECT seq, {_DOC} AS item FROM trade_messages", "side")
+BOOK_RECORDS = _records(
     f"""
     SELECT seq, generate_subscripts(items, 1)::INTEGER AS position, unnest(items) AS item
-    FROM (SELECT seq, if(json_type(doc) = 'OBJECT', [doc], json_extract(doc, '$[*]')) AS items
+    FROM (SELECT seq, if(json_type(doc) = 'ARRAY', json_extract(doc, '$[*]'), [doc]) AS items
           FROM (SELECT seq, {_DOC} AS doc FROM book_messages))""",
     "order_type",
 )
+DECODED_TRADES = f"(FROM {TRADE_RECORDS} WHERE {COUNTABLE})"
+DECODED_LEVELS = f"(FROM {BOOK_RECORDS} WHERE {COUNTABLE})"

@@ -2,20 +2,29 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barwright import schemas
-from barwright.operators.bars import book_bars, trade_bars
-from barwright.operators.messages import check_trade_messages, unpack_levels
+from barwright.functions import clock
+from barwright.operators.bars import ONE_MINUTE, book_bars, trade_bars
+from barwright.operators.messages import NO_RECORD, check_trade_messages, unpack_levels
+from barwright.operators.validation import split
+from barwright.session import cached
 from barwright.sources.append_table import AppendTable
+from barwright.sources.capture import LINE_KEY, REJECTED_LINE
+from barwright.sources.day_table import Days, DayTable
 from barwright.sources.keyed_table import KeyedTable, UpsertTarget
 from barwright.sources.topics import FolderTopic, Topic
 from barwright.streaming import ingest
 from barwright.streaming.bars import BOOK_BARS, TRADE_BARS, BarKind, bar_job
 from barwright.streaming.job import Job, Progress, run
+from barwright.streaming.ledger import Ledger
+from barwright.streaming.monitor import run_monitored
+from barwright.streaming.partitions import PartitionedBars, PartitionedWatermark
 
 
 @dataclass(frozen=True)
@@ -32,6 +41,19 @@ class Feed:
     bar_kind: BarKind
     to_bars: Callable[..., DataFrame]
 
+    def bars_on(
+        self, events: DataFrame, days: Days | None, size: timedelta = ONE_MINUTE
+    ) -> DataFrame:
+        """The bars of some `days`, or of all. Of an archive, only those days are read."""
+        if days:
+            if clock.DAY % clock.millis(size):
+                raise ValueError("days need bars that divide a day, or they would hold parts of bars")
+            first, last = (clock.millis(day - date(1970, 1, 1)) for day in days)
+            events = events.where(F.col("ts").between(first, last + clock.DAY - 1))
+            if "event_date" in events.columns:
+                events = events.where(F.col("event_date").between(*days))
+        return self.to_bars(events, size)
+
 
 TRADE_FEED = Feed(
     schemas.TRADE_TOPIC,
@@ -94,6 +116,28 @@ class Flow:
         """The topic's messages as typed rows, laid out by day."""
         return self._table("archive", self.feed.archive_schema, "event_date")
 
+    @property
+    def history(self) -> DayTable:
+        """Bars laid out by day, for the long term."""
+        path = f"{self.root}/history/{self.feed.table_name}"
+        return DayTable(self.spark, path, self.feed.bar_schema)
+
+    @property
+    def bad_lines(self) -> KeyedTable:
+        """The lines of a recording that a backfill could not use."""
+        path = f"{self.root}/quarantine/lines/{self.feed.topic_name}"
+        return KeyedTable(self.spark, path, REJECTED_LINE, LINE_KEY)
+
+    @property
+    def too_late(self) -> AppendTable:
+        """The events that the `partitioned_bar_job` got for a closed minute."""
+        return self._table("quarantine/late", self.feed.bar_kind.event)
+
+    @property
+    def ledger(self) -> Ledger:
+        """The `bar_job`'s account of the messages that it has read."""
+        return Ledger(self.spark, self.progress / "bars")
+
     def ingest_job(self, frames: DataFrame, *, strict: bool = False) -> Job:
         """The job that publishes a stream of `frames` and quarantines the bad ones."""
         progress = self.progress / "ingest"
@@ -109,10 +153,39 @@ class Flow:
         tables, progress = (self.bars, self.undecodable("bars")), self.progress / "bars"
         return bar_job(self.feed.bar_kind, self.topic, *tables, progress, **bar_options)
 
-    def backfill(self, events: DataFrame, **bar_options) -> None:
-        """Replace the stored bars that `events` cover, which must hold all rows of those bars."""
+    def partitioned_bar_job(self, watermark: PartitionedWatermark) -> Job:
+        """In place of `bar_job`: minute bars under a watermark over a broker's partitions."""
+        messages, kind = self.topic.stream(), self.feed.bar_kind
+        if "partition" not in messages.columns:
+            raise ValueError("only a topic on a broker has partitions")
+        progress, quarantine = self.progress / "partitioned-bars", self.undecodable("bars")
+        bars = PartitionedBars(self.spark, kind, self.bars, self.too_late, progress, watermark)
+
+        def write(rows: DataFrame, batch: str) -> None:
+            with cached(kind.check(rows, "partition", "arrival")) as checked:
+                events, rejected = split(checked, "reason")
+                quarantine.append(rejected.where(F.col("reason") != NO_RECORD), batch)
+                bars.write(events, batch)
+
+        return self.topic.exactly_once(Job(messages, write, progress))
+
+    def backfill(
+        self, events: DataFrame, days: Days | None = None, size: timedelta = ONE_MINUTE
+    ) -> None:
+        """Replace the stored bars that `events` cover on some `days`, or on all.
+
+        The events must hold all rows of those bars.
+        """
         self.bars.create()
-        self.bars.upsert(self.feed.to_bars(events, **bar_options))
+        self.bars.upsert(self.feed.bars_on(events, days, size))
+
+    def store_days(self, days: Days | None = None) -> None:
+        """Upsert the bars of some `days`, or of all, into the `history`."""
+        bars = self.bars.read()
+        if days:
+            first, end = (F.lit(day).cast(schemas.TIME) for day in (days[0], days[1] + timedelta(1)))
+            bars = bars.where((F.col("window_start") >= first) & (F.col("window_start") < end))
+        self.history.upsert(bars)
 
     def _table(self, place: str, schema: StructType, partition: str | None = None) -> AppendTable:
         path = f"{self.root}/{place}/{self.feed.topic_name}"
@@ -162,6 +235,10 @@ class Market:
         times = {"trade_ts": F.when(is_trade, ts), "arrival_ts": F.when(~is_trade, ts)}
         return trades.union(levels).withColumns(times).drop("ts")
 
+    def keep_bars(self, **bar_options) -> None:
+        """Run both bar jobs and record their pace. A failure of either stops both and is raised."""
+        run_monitored(*(flow.bar_job(**bar_options) for flow in self.flows))
+
     def run(
         self,
         trade_frames: DataFrame,
@@ -180,7 +257,7 @@ class Market:
         publishing = self.ingest_jobs(trade_frames, depth_frames, symbols, strict=strict)
         bars = [flow.bar_job(**bar_options) for flow in self.flows]
         if any(flow.progress.live for flow in self.flows):
-            run(*publishing, *bars)
+            run_monitored(*publishing, *bars)
         else:
             run(*publishing)
             run(*bars)
