@@ -10,19 +10,19 @@ from barwright.sources.parquet import stream_parquet
 
 
 class Replay:
-    """Delivers a recording to an inbox folder in consecutive ranges of `seq`.
+    """Delivers a recording to an inbox folder in consecutive ranges of the column `by`.
 
     The files of a stored table come in no particular order, so jobs whose result depends on
-    the order of arrival cannot stream it directly. Rows that share a `seq`, such as the levels
-    of one snapshot, are always delivered together. `parts` is a number of ranges with about as
-    many rows each, or else the last `seq` of every range but the final one.
+    the order of arrival cannot stream it directly. Rows that share a value, such as the levels
+    of one snapshot, are always delivered together. The `parts` have about as many rows each.
     """
 
-    def __init__(self, recording: DataFrame, inbox: str, parts: int | Sequence[int] = 2):
+    def __init__(self, recording: DataFrame, inbox: str, parts: int = 2, by: str = "seq"):
         self._recording = recording
         self._inbox = Folder(recording.sparkSession, inbox)
         self._inbox.create()
         self._parts = parts
+        self._by = F.col(by)
 
     def stream(self) -> DataFrame:
         """The inbox as a stream. All that has been delivered and not read forms one batch."""
@@ -34,9 +34,9 @@ class Replay:
 
         The recording is divided in a single pass, so that a delivery only renames a folder.
         """
-        ends = self._quantiles() if isinstance(self._parts, int) else self._parts
+        ends = self._quantiles()
         with self._inbox.draft() as draft:
-            divided = self._recording.withColumn("part", _part_of_seq(ends))
+            divided = self._recording.withColumn("part", _part_of(self._by, ends))
             divided.write.partitionBy("part").parquet(self._inbox / draft)
             for number in range(len(ends) + 1):
                 if self._inbox.exists(f"{draft}/part={number}"):
@@ -45,14 +45,14 @@ class Replay:
 
     def _quantiles(self) -> list[int]:
         shares = [part / self._parts for part in range(1, self._parts)]
-        found = shares and self._recording.agg(F.percentile_approx("seq", shares)).first()[0]
+        found = shares and self._recording.agg(F.percentile_approx(self._by, shares)).first()[0]
         return found or [0] * len(shares)
 
 
-def _part_of_seq(ends: Sequence[int], first: int = 0) -> Column:
-    """How many of the ascending `ends` lie below a row's `seq`, by bisection."""
+def _part_of(value: Column, ends: Sequence[int], first: int = 0) -> Column:
+    """How many of the ascending `ends` lie below `value`, by bisection."""
     if not ends:
         return F.lit(first)
     middle = len(ends) // 2
-    later = _part_of_seq(ends[middle + 1 :], first + middle + 1)
-    return F.when(F.col("seq") > ends[middle], later).otherwise(_part_of_seq(ends[:middle], first))
+    later = _part_of(value, ends[middle + 1 :], first + middle + 1)
+    return F.when(value > ends[middle], later).otherwise(_part_of(value, ends[:middle], first))

@@ -1,6 +1,5 @@
 """Working off a topic's backlog in batches of bounded size, with a log of how that went."""
 
-from collections.abc import Iterator
 from dataclasses import replace
 from datetime import timedelta
 
@@ -8,77 +7,48 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.operators.bars import ONE_MINUTE
-from barwright.operators.series import Series
-from barwright.schemas import DOUBLE, LONG, TEXT, record
-from barwright.session import cached
+from barwright.schemas import DOUBLE, LONG, record
 from barwright.sources.append_table import AppendTable
-from barwright.sources.replay import Replay
-from barwright.sources.topics import FolderTopic, KafkaTopic, Topic
-from barwright.streaming.job import run
+from barwright.streaming.job import batch_number, run
 from barwright.streaming.market import Flow
 
-_LOG = record(
-    record(name=TEXT),
-    **dict.fromkeys(("messages", "first_seq", "last_seq", "events", "bars"), LONG),
-    total_qty=DOUBLE,
-)
+_LOG = record(number=LONG, bars=LONG, total_qty=DOUBLE)
 
 
 def catch_up(flow: Flow, batch_messages: int, size: timedelta = ONE_MINUTE) -> DataFrame:
     """Bring the flow's bars up to date, at most `batch_messages` at a time, and list the batches.
 
-    Bars and progress are saved after every batch, so a failure costs one batch and a second call
-    goes on from there. Each row has the `batch` from 1, its `messages` with their `first_seq`
-    and `last_seq`, the `records` counted from them, the `backlog` left, and the `bars` and
-    `total_qty` that the table then held.
+    Bars and progress are saved after every batch, so a failure costs one batch. The progress is
+    that of the flow's bar job: a later call, with any size, or that job itself goes on from there
+    and takes only the messages that are still unread.
+
+    There is a row for every batch of all calls so far: the `batch` from 1, its `messages` with
+    their `first_seq` and `last_seq`, the `records` counted from them, the `backlog` that later
+    batches took, and the `bars` and `total_qty` that the table then held.
     """
-    if batch_messages < 1 or flow.progress.live:
-        raise ValueError("catching up needs a positive batch size and a flow that is not live")
+    if flow.progress.live:
+        raise ValueError("catching up needs a flow that is not live")
     log = AppendTable(flow.spark, f"{flow.progress.folder}/catch-up/log", _LOG)
-    memory = flow.feed.bar_kind.memory(flow.spark, flow.progress / "bars")
-
-    for topic in _in_batches(flow, batch_messages):
-        job = replace(flow, topic=topic).bar_job(size=size)
 
-        def write(rows: DataFrame, batch: str, apply=job.write) -> None:
-            with cached(rows):
-                apply(rows, batch)
-                figures = (
-                    *rows.agg(F.count("*"), F.min("seq"), F.max("seq")).first(),
-                    memory.read().agg(F.sum("events")).first()[0] or 0,
-                    *flow.bars.read().agg(F.count("*"), F.sum(flow.feed.total_column)).first(),
-                )
-            entry = flow.spark.range(0, 1, 1, 1).select(*map(F.lit, (batch, *figures)))
-            log.append(entry.toDF(*_LOG.names), batch)
+    def take_stock(batch: str) -> None:
+        total = F.coalesce(F.sum(flow.feed.total_column), F.lit(0.0))
+        stock = flow.bars.read().agg(F.lit(batch_number(batch)), F.count("*"), total)
+        log.append(stock.toDF(*_LOG.names), batch)
 
-        run(replace(job, write=write))
+    backlog = replace(flow, topic=flow.topic.for_backlog(batch_messages))
+    run(backlog.bar_job(size=size, batch_messages=batch_messages, after_batch=take_stock))
 
-    # The log has one row per batch.
-    in_order = Window.orderBy("name")
+    # These windows hold one row per batch.
+    in_order = Window.orderBy("number")
     unread = F.sum("messages").over(in_order.rowsBetween(1, Window.unboundedFollowing))
-    return log.read().select(
+    batches = flow.ledger.by_batch().join(log.read(), "number")
+    return batches.select(
         F.row_number().over(in_order).alias("batch"),
         "messages",
         "first_seq",
         "last_seq",
-        (F.col("events") - F.lag("events", 1, 0).over(in_order)).alias("records"),
+        F.col("counted").alias("records"),
         F.coalesce(unread, F.lit(0)).alias("backlog"),
         "bars",
-        F.coalesce("total_qty", F.lit(0.0)).alias("total_qty"),
+        "total_qty",
     )
-
-
-def _in_batches(flow: Flow, batch_messages: int) -> Iterator[Topic]:
-    """The topic to subscribe to, again after each step that has made more of it readable.
-
-    A broker bounds batches itself. Files are in no order and cannot be read in part, so a folder's
-    messages are dealt out by `seq` into an inbox, one batch at a time.
-    """
-    if isinstance(flow.topic, KafkaTopic):
-        yield replace(flow.topic, batch_messages=batch_messages)
-        return
-    messages, inbox = flow.topic.read(), f"{flow.progress.folder}/catch-up/inbox"
-    numbered = Series.by_number(messages.select("seq"), [], "seq").numbered("position").rows
-    ends = numbered.where(F.col("position") % batch_messages == 0).select("seq").collect()
-    for _ in Replay(messages, inbox, sorted(end for (end,) in ends)).deliveries():
-        yield FolderTopic(flow.spark, inbox)
