@@ -1,13 +1,14 @@
 """Streaming analytics, each run over a recorded feed until it has been read."""
 
 import logging
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.models.forecasting import OUTLOOK
-from barwright.operators.bars import sliding_vwap
+from barwright.operators.bars import WATERMARK_DELAY, sliding_vwap
 from barwright.operators.spans import silences
 from barwright.schemas import BAR_KEY, TRADE
 from barwright.session import new_workspace
@@ -17,6 +18,7 @@ from barwright.sources.files import Folder
 from barwright.sources.keyed_table import KeyedTable
 from barwright.streaming import activity, bars, combined, forecasts, trades
 from barwright.streaming.job import Progress, run
+from barwright.streaming.market import Market
 from barwright.streaming.playback import play
 
 log = logging.getLogger(__name__)
@@ -50,6 +52,24 @@ def stream_book_bars_closed(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def stream_loss_ledger(
+    spark: SparkSession, data_dir: str, batch_messages: int = 10_000_000
+) -> DataFrame:
+    """Run both bar jobs under a five-second watermark, and account for every message by minute."""
+    data, market = Dataset(spark, data_dir), Market.in_folder(spark, new_workspace(spark, "ledger"))
+    flows = {
+        name: replace(flow, topic=data.topic(f"{name}_messages").for_backlog(batch_messages))
+        for name, flow in zip(("trade", "book"), market.flows)
+    }
+    settings = {"watermark": WATERMARK_DELAY, "per_message": True, "batch_messages": batch_messages}
+    Market(*flows.values()).keep_bars(**settings)
+    trade, book = (
+        flow.ledger.by_front().select(F.lit(name).alias("topic"), "*")
+        for name, flow in flows.items()
+    )
+    return trade.union(book).drop("first_seq", "newest_ts")
+
+
 def stream_sliding_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """A five-minute VWAP, range and volume per symbol, advancing every minute."""
     data, root, progress = _setting(spark, data_dir, "sliding-vwap")

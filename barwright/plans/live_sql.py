@@ -3,11 +3,14 @@
 from barwright.plans.bars_sql import trade_bars
 from barwright.plans.feeds_sql import NORMALIZED_TRADES
 from barwright.plans.inputs_sql import (
+    BOOK_RECORDS,
+    COUNTABLE,
     COUNTABLE_TRADES,
     MINUTE_OF_TS,
     PRICED_TRADES,
     RESTING_LEVELS,
     SNAPSHOT_TOPS,
+    TRADE_RECORDS,
 )
 
 _EARLIER = "ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -18,6 +21,31 @@ STREAM_TRADE_BARS_WATERMARKED = trade_bars(
     ", count(*) AS trades",
 )
 
+
+def _ledger(topic: str, records: str) -> str:
+    return f"""
+    WITH records AS (SELECT seq, qty, if({COUNTABLE}, ts, NULL) AS sound_ts FROM {records}),
+    fronts AS (
+        SELECT seq, max(max(sound_ts)) OVER ({_EARLIER}) AS front
+        FROM {topic}_messages LEFT JOIN records USING (seq) GROUP BY seq),
+    judged AS (
+        SELECT *, records.seq IS NOT NULL AS is_record,
+               (front >= epoch_ms(date_trunc('minute', epoch_ms(sound_ts))) + 65000) IS TRUE
+                   AS is_late
+        FROM fronts LEFT JOIN records USING (seq))
+    SELECT '{topic}' AS topic, date_trunc('minute', epoch_ms(front)) AS front_minute,
+           count(DISTINCT seq) AS messages, max(seq) AS last_seq,
+           count(*) FILTER (is_record AND sound_ts IS NULL) AS rejected,
+           count(*) FILTER (is_late) AS late, count(sound_ts) FILTER (NOT is_late) AS counted,
+           coalesce(sum(qty) FILTER (is_late), 0) AS late_qty,
+           greatest(max(front - sound_ts), 0) AS max_lag_ms
+    FROM judged GROUP BY 1, 2"""
+
+
+STREAM_LOSS_LEDGER = f"""
+({_ledger("trade", TRADE_RECORDS)}) UNION ALL ({_ledger("book", BOOK_RECORDS)})
+"""
+
 STREAM_SLIDING_VWAP = f"""
 SELECT {MINUTE_OF_TS} - to_minutes(back) AS window_start, symbol,
        window_start + INTERVAL 5 MINUTE AS window_end, count(*) AS trades, sum(qty) AS total_qty,
