@@ -1,12 +1,7 @@
 """Jobs that watch the trade feed in its order of arrival."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
 from barwright.functions.clock import whole_units
 from barwright.operators.feed_health import price_jumps
@@ -16,6 +11,7 @@ from barwright.schemas import DOUBLE, LONG, TEXT, TRADE_MARK, record
 from barwright.session import cached
 from barwright.sources.append_table import AppendTable
 from barwright.streaming.job import Job, Progress, in_seq_order
+from barwright.streaming.nearby import near
 
 IDENTIFIED_TRADE = record(
     seq=LONG, symbol=TEXT, trade_id=LONG, ts=LONG, price=DOUBLE, qty=DOUBLE, side=TEXT
@@ -30,51 +26,44 @@ PRICE_JUMP = record(
     price_ratio=DOUBLE,
     direction=TEXT,
 )
-_IDS_PER_BLOCK = 4_096
+# Bit i of `bits` is set once the symbol's trade id 64 * `block` + i has passed.
+SEEN_IDS = record(symbol=TEXT, block=LONG, bits=LONG)
+_BLOCK = ["symbol", "block"]
 
 
 def deduplicated_trades(frames: DataFrame, table: AppendTable, progress: Progress) -> Job:
     """Append each symbol's trade ids once, as their first valid frame gave them.
 
-    Ids are remembered for good, as one bit each in blocks of consecutive ids, which spreads a busy
-    symbol over the state store. Frames without an id all pass, and leave nothing behind.
+    Ids are remembered for good, as one bit each in a table of `SEEN_IDS`. Frames without an id all
+    pass, and leave nothing behind. A batch out of `seq` order fails the job.
+    """
+    seen = progress.state_table(frames.sparkSession, SEEN_IDS, _BLOCK)
+
+    def write(trades: DataFrame, batch: str) -> None:
+        if seen.has_applied(batch):
+            return
+        with cached(first_deliveries(trades, seen.read())) as firsts:
+            unnumbered = trades.where(F.col("trade_id").isNull())
+            table.append(unnumbered.unionByName(firsts.select(*trades.columns)), batch)
+            seen.upsert(firsts.groupBy(*_BLOCK).agg(F.bit_or("bits").alias("bits")), batch=batch)
+
+    return in_seq_order(Job(normalize_trades(frames), write, progress))
+
+
+def first_deliveries(trades: DataFrame, seen: DataFrame) -> DataFrame:
+    """The first trade of each id that is not `seen`, with its `block` and that block's new `bits`.
+
+    Every task picks its own first ones, so an id that is sent without end is shuffled once a task.
     """
-    trades = normalize_trades(frames)
-    has_id, number = F.col("trade_id").isNotNull(), F.coalesce("trade_id", "seq")
-    # Spark may pad the function's output with nulls, which makes pandas round a column of longs.
-    blocks = trades.select(
-        *[F.col(name).cast("string").alias(name) for name in ("seq", "symbol", "ts", "side")],
-        "price",
-        "qty",
-        has_id.alias("has_id"),
-        whole_units(number, _IDS_PER_BLOCK).cast("string").alias("block"),
-        F.pmod(number, F.lit(_IDS_PER_BLOCK)).alias("place"),
-    )
-    firsts = blocks.groupBy("has_id", "symbol", "block").applyInPandasWithState(
-        _first_deliveries, blocks.schema, "seen binary", "append", "NoTimeout"
-    )
-    number = F.col("block").cast("long") * _IDS_PER_BLOCK + F.col("place")
-    passing = firsts.withColumn("trade_id", F.when(F.col("has_id"), number)).select(
-        *[F.col(field.name).cast(field.dataType).alias(field.name) for field in IDENTIFIED_TRADE]
-    )
-    return Job(passing, table.append, progress)
-
-
-def _first_deliveries(
-    key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    if not key[0]:
-        yield from chunks
-        return
-    stored = state.get[0] if state.exists else bytes(_IDS_PER_BLOCK // 8)
-    seen, firsts = np.unpackbits(np.frombuffer(stored, np.uint8)).view(bool), None
-    for chunk in chunks:
-        unseen = pd.concat([firsts, chunk[~seen[chunk["place"]]]])
-        firsts = unseen.sort_values("seq", key=lambda seq: seq.astype("int64"))
-        firsts = firsts.drop_duplicates("place")
-    seen[firsts["place"]] = True
-    state.update((np.packbits(seen).tobytes(),))
-    yield firsts
+    numbered = trades.where(F.col("trade_id").isNotNull())
+    numbered = numbered.withColumn("block", whole_units("trade_id", 64))
+    first = F.min_by(F.struct("seq", "ts", "price", "qty", "side"), "seq").alias("first")
+    firsts = numbered.groupBy(*_BLOCK, "trade_id").agg(first)
+    nearby = seen.where(near(numbered, ("block", "block"), ("block", "block"), 0))
+    place = F.pmod("trade_id", F.lit(64)).cast("int")
+    bit, known = F.call_function("shiftleft", F.lit(1).cast("long"), place), F.zeroifnull("bits")
+    unseen = firsts.join(nearby, _BLOCK, "left").where(known.bitwiseAND(bit) == 0)
+    return unseen.select(*_BLOCK, "trade_id", "first.*", known.bitwiseOR(bit).alias("bits"))
 
 
 def price_jump_alerts(

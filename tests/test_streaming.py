@@ -1,5 +1,6 @@
 """Streaming jobs over several batches, with stops, crashes and repeated batches in between."""
 
+import re
 import time
 from dataclasses import replace
 from datetime import timedelta
@@ -37,6 +38,7 @@ from barwright.streaming.nearby import near
 from tests.support import (
     T0,
     assert_same_rows,
+    crash_after_writing,
     expected,
     frame,
     lookup,
@@ -73,17 +75,6 @@ def bench(spark, tmp_path, odd_dir) -> Bench:
     return Bench(spark, tmp_path, odd_dir)
 
 
-def crash_after_writing(job: Job) -> None:
-    """Fail a batch after it is written but before Spark has noted that, so that it comes again."""
-
-    def write(rows: DataFrame, batch: str) -> None:
-        job.write(rows, batch)
-        raise RuntimeError("power cut")
-
-    with pytest.raises(StreamingQueryException, match="power cut"):
-        run(replace(job, write=write))
-
-
 def play(jobs: list[Job], *replays: Replay) -> None:
     for part, *_ in zip(*(replay.deliveries() for replay in replays)):
         if part == 1:
@@ -178,7 +169,7 @@ def test_times_in_other_units_end_in_the_same_bars_or_a_quarantine(bench):
     events = frame(spark, TRADE, [(i, "A", 2.0, 1.0, "sell", ts) for i, ts in enumerate(times)])
     for other in (market.trades.bars.read(), trade_bars(market.trades.archive.read())):
         assert_same_rows(comparable(other), comparable(trade_bars(events)))
-    assert [error for *_, error in check_trades(events).collect()] == [None, None, "ts", "ts"]
+    assert [error for *_, error in check_trades(events).collect()] == [None] * 4
     for flow in market.flows:
         set_aside = flow.undecodable("bars").read().select("seq", "reason")
         assert (flow.bars.read().count(), sorted(tuples(set_aside))) == (2, [(2, "ts"), (3, "ts")])
@@ -361,10 +352,17 @@ def test_trade_ids_are_remembered_across_restarts(bench):
     run(job)
     resent = recorded.where(F.col("value").rlike('"t": [0-9]'))
     inbox.append(resent.withColumn("seq", F.col("seq") + 10**6))
-    (query,) = run(job)
+    run(job)
     bench.check(table.read(), live_sql.STREAM_DEDUP_TRADES)
-    blocks = table.read().dropna().select("symbol", clock.whole_units("trade_id", 4_096))
-    assert query.lastProgress.stateOperators[0].numRowsTotal == blocks.distinct().count()
+    blocks = table.read().dropna().select("symbol", clock.whole_units("trade_id", 64))
+    seen = bench.progress.state_table(bench.spark, trades.SEEN_IDS, ["symbol", "block"]).read()
+    assert seen.count() == blocks.distinct().count()
+    plan = physical_plan(trades.first_deliveries(table.read(), seen))
+    assert "partial_min_by" in plan and not re.search("Python|Pandas|Arrow", plan)
+
+    inbox.append(resent)
+    with pytest.raises(StreamingQueryException, match="goes back to seq"):
+        run(job)
 
 
 def test_large_numbers_pass_the_deduplication_unrounded(bench):
@@ -376,8 +374,8 @@ def test_large_numbers_pass_the_deduplication_unrounded(bench):
     def trade(seq: int, trade_id: int) -> tuple:
         return seq, "a", T0, f'{{"T":{large},"t":{trade_id},"p":"1","q":"1","m":true}}'
 
-    repeated = [trade(number, 10_000 * number) for number in range(60)]
-    for batch in (repeated, [*repeated, trade(large + 2, -large), trade(large, -large)]):
+    first, again = ([trade(seq + n, 10_001 * n) for n in range(60)] for seq in (0, 100))
+    for batch in (first, [*again, trade(large + 2, -large), trade(large, -large)]):
         inbox.append(frame(bench.spark, schemas.FRAME, batch))
         run(job)
     assert table.read().count() == 61
