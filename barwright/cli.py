@@ -8,13 +8,14 @@ from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barwright import schemas
-from barwright.functions import clock
-from barwright.models import forecasting, tokens
+from barwright.models import forecasting, token_forecast, tokens
 from barwright.operators.history import to_ohlcv
 from barwright.plans.catalog import plans
 from barwright.session import build_session
+from barwright.sources.capture import backfill_from_capture, read_capture
 from barwright.sources.jdbc import Database, JdbcTable
 from barwright.sources.keyed_table import KeyedTable
 from barwright.sources.parquet import stream_parquet
@@ -23,6 +24,8 @@ from barwright.sources.topics import FolderTopic, KafkaTopic
 from barwright.streaming.backlog import catch_up
 from barwright.streaming.job import Progress, run
 from barwright.streaming.market import BOOK_FEED, TRADE_FEED, Feed, Flow, Market
+from barwright.streaming.monitor import run_monitored
+from barwright.streaming.partitions import PartitionedWatermark
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -56,20 +59,39 @@ def _parser() -> argparse.ArgumentParser:
     one_job.add_argument(
         "--catch-up", type=int, metavar="MESSAGES", help="work off the backlog so many at a time"
     )
+    one_job.add_argument(
+        "--partitions", type=int, help="hold the watermark for the slowest of the topic's partitions"
+    )
+    one_job.add_argument(
+        "--idle-seconds", type=int, default=60, help="stop waiting for a partition after this silence"
+    )
+
+    stored = argparse.ArgumentParser(add_help=False, parents=[places])
+    stored.add_argument(
+        "--history", action="store_true", help="use the bars that are laid out by day instead"
+    )
+
+    days = argparse.ArgumentParser(add_help=False)
+    days.add_argument(
+        "--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="only these"
+    )
 
     length = argparse.ArgumentParser(add_help=False)
     length.add_argument("--bar-seconds", type=int, default=60, help="the length of a bar")
 
     windows = argparse.ArgumentParser(add_help=False, parents=[length])
     windows.add_argument(
-        "--watermark-seconds", type=int, help="drop rows for bars that ended longer ago than this"
+        "--watermark-seconds", type=int, help="set aside rows for bars that ended longer ago"
+    )
+    windows.add_argument(
+        "--per-message", action="store_true", help="move the watermark with every message"
     )
 
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="write Parquet to this new folder instead of printing")
 
     parser = argparse.ArgumentParser(prog="barwright", description=__doc__)
-    parser.set_defaults(live=False, source=None, target=None, progress=None)
+    parser.set_defaults(live=False, history=False, source=None, target=None, progress=None)
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, action, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -84,16 +106,22 @@ def _parser() -> argparse.ArgumentParser:
     command("archive", _archive, jobs)
     command("compact", _compact, places)
     command("list", _list)
+    command("backfill", _backfill, stored, length, days)
+    command("store-days", _store_days, places, days)
 
-    command("backfill", _backfill, places, length).add_argument(
-        "--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="only these"
+    command("ledger", _ledger, places, output).add_argument(
+        "--by", choices=("batch", "front"), default="batch", help="a row per batch, or per minute"
     )
 
-    command("train", _train, places).add_argument(
+    capture = command("backfill-capture", _backfill_capture, stored, length)
+    capture.add_argument("--capture", required=True, help="folder with a symbol=<name> for each feed")
+    capture.add_argument("--file-order", choices=("name", "time"), default="name")
+
+    command("train", _train, stored).add_argument(
         "--model", required=True, help="the new folder to save the model in"
     )
 
-    forecast = command("forecast", _forecast, places, output)
+    forecast = command("forecast", _forecast, stored, output)
     forecast.add_argument(
         "--predictor",
         default="barwright.models.predictors:Autoregression",
@@ -136,7 +164,9 @@ def _open_flow(options: argparse.Namespace, feed: Feed) -> Flow:
         flow = replace(flow, topic=FolderTopic(spark, options.source))
     else:
         flow.topic.create()
-    if options.postgres:
+    if options.history:
+        flow = replace(flow, bars=flow.history)
+    elif options.postgres:
         name = options.target or feed.table_name
         flow = replace(flow, bars=JdbcTable(spark, Database.postgres(), name, *layout))
     elif options.target:
@@ -170,6 +200,7 @@ def _bar_options(options: argparse.Namespace) -> dict:
     return {
         "size": timedelta(seconds=options.bar_seconds),
         "watermark": None if delay is None else timedelta(seconds=delay),
+        "per_message": options.per_message,
     }
 
 
@@ -199,8 +230,13 @@ def _keep_bars(options: argparse.Namespace, feed: Feed) -> None:
         if options.watermark_seconds is not None:
             raise ValueError("--catch-up counts every message, so it takes no watermark")
         catch_up(flow, options.catch_up, timedelta(seconds=options.bar_seconds)).show(1_000)
+    elif options.partitions:
+        if options.watermark_seconds is None or options.bar_seconds != 60:
+            raise ValueError("--partitions needs --watermark-seconds, and bars of one minute")
+        waits = (timedelta(seconds=n) for n in (options.watermark_seconds, options.idle_seconds))
+        run_monitored(flow.partitioned_bar_job(PartitionedWatermark(options.partitions, *waits)))
     else:
-        run(flow.bar_job(**_bar_options(options)))
+        run_monitored(flow.bar_job(**_bar_options(options)))
 
 
 def _trade_bars(options: argparse.Namespace) -> None:
@@ -220,14 +256,32 @@ def _archive(options: argparse.Namespace) -> None:
 
 def _backfill(options: argparse.Namespace) -> None:
     """Rebuild both bar tables from the archives, while their jobs are stopped."""
-    width = clock.millis(timedelta(seconds=options.bar_seconds))
-    if options.days and clock.DAY % width:
-        raise ValueError("--days needs bars that divide a day, or it would store parts of bars")
     for flow in _open_market(options).flows:
-        events = flow.archive.read()
-        if options.days:
-            events = events.where(events["event_date"].between(*options.days))
-        flow.backfill(events, size=timedelta(milliseconds=width))
+        flow.backfill(flow.archive.read(), options.days, timedelta(seconds=options.bar_seconds))
+
+
+def _backfill_capture(options: argparse.Namespace) -> None:
+    """Rebuild trade bars from recorded text files of the raw feed, while their job is stopped."""
+    flow = _open_flow(options, TRADE_FEED)
+    lines = read_capture(flow.spark, options.capture, options.file_order)
+    backfill_from_capture(lines, flow.bars, flow.bad_lines, timedelta(seconds=options.bar_seconds))
+
+
+def _store_days(options: argparse.Namespace) -> None:
+    """Copy the bars of both live tables into the history that is laid out by day."""
+    for flow in _open_market(options).flows:
+        flow.store_days(options.days)
+
+
+def _ledger(options: argparse.Namespace) -> None:
+    """Say how many messages and records both bar jobs have counted, rejected or found late."""
+    trade, book = (
+        (flow.ledger.by_batch() if options.by == "batch" else flow.ledger.by_front()).select(
+            F.lit(flow.feed.topic_name).alias("topic"), "*"
+        )
+        for flow in _open_market(options).flows
+    )
+    _deliver(trade.union(book).orderBy(F.desc(trade.columns[1]), "topic"), options)
 
 
 def _compact(options: argparse.Namespace) -> None:
@@ -236,6 +290,8 @@ def _compact(options: argparse.Namespace) -> None:
         if isinstance(flow.bars, KeyedTable):
             flow.bars.compact()
             print(*flow.bars.unused_folders(), sep="\n")
+        for folder in flow.history.unused_folders():
+            print(folder)
 
 
 def _train(options: argparse.Namespace) -> None:
@@ -247,11 +303,14 @@ def _train(options: argparse.Namespace) -> None:
 def _forecast(options: argparse.Namespace) -> None:
     """Forecast every symbol from the trade-bar table."""
     series = to_ohlcv(_open_flow(options, TRADE_FEED).bars.read())
-    model = options.model and tokens.TokenModel.load(_session(), options.model)
-    factory = (lambda: model) if model else pkgutil.resolve_name(options.predictor)
-    forecaster = forecasting.Forecaster(factory, options.lookback, options.horizon)
-    forecast = forecasting.forecast_hold_out if options.hold_out else forecasting.forecast_ahead
-    _deliver(forecast(series, forecaster), options)
+    sizes = options.lookback, options.horizon
+    if options.model:
+        bars = token_forecast.forecast(series, options.model, *sizes, hold_out=options.hold_out)
+    else:
+        forecaster = forecasting.Forecaster(pkgutil.resolve_name(options.predictor), *sizes)
+        forecast = forecasting.forecast_hold_out if options.hold_out else forecasting.forecast_ahead
+        bars = forecast(series, forecaster)
+    _deliver(bars, options)
 
 
 def _query(options: argparse.Namespace) -> None:

@@ -47,6 +47,12 @@ def test_single_jobs_and_the_whole_market_share_their_progress(spark, odd_dir, t
     naive = "--predictor=barwright.models.predictors:SeasonalNaive"
     main(["forecast", root, naive, "--lookback=3", "--horizon=2", f"--output={tmp_path}/forecast"])
     assert spark.read.parquet(f"{tmp_path}/forecast").count() == 4
+    main(["forecast", root, f"--model={odd_dir}", "--lookback=3", f"--output={tmp_path}/tokens"])
+    assert spark.read.parquet(f"{tmp_path}/tokens").count() == 120
+
+    main(["ledger", root, f"--output={tmp_path}/ledger"])
+    read = dict(spark.read.parquet(f"{tmp_path}/ledger").select("topic", "messages").collect())
+    assert read == {flow.feed.topic_name: flow.topic.read().count() for flow in market.flows}
 
 
 def test_a_bar_job_takes_its_source_target_and_progress_as_settings(spark, odd_dir, tmp_path):
@@ -76,6 +82,11 @@ def test_a_backfill_rebuilds_the_chosen_days_from_the_archive(spark, odd_dir, tm
     book_bars = bars_sql.book_bars(f"({feeds_sql.FLATTENED_DEPTH})")
     assert_same_rows(market.trades.bars.read(), expected(odd_dir, trade_bars))
     assert_same_rows(market.book.bars.read(), expected(odd_dir, book_bars))
+
+    main(["store-days", root, "--days", "2024-01-01", "2024-01-01"])
+    assert_same_rows(market.trades.history.read(), expected(odd_dir, in_january))
+    main(["backfill", root, "--history", "--days", "2023-12-31", "2023-12-31"])
+    assert_same_rows(market.trades.history.read(), expected(odd_dir, trade_bars))
     with pytest.raises(ValueError, match="divide a day"):
         main(["backfill", root, "--bar-seconds=7", "--days", "2024-01-01", "2024-01-01"])
 
