@@ -60,10 +60,10 @@ def _parser() -> argparse.ArgumentParser:
         "--catch-up", type=int, metavar="MESSAGES", help="work off the backlog so many at a time"
     )
     one_job.add_argument(
-        "--partitions", type=int, help="hold the watermark for the slowest of the topic's partitions"
+        "--partitions", type=int, help="hold the watermark for the slowest of so many partitions"
     )
     one_job.add_argument(
-        "--idle-seconds", type=int, default=60, help="stop waiting for a partition after this silence"
+        "--idle-seconds", type=int, default=60, help="wait so long for a silent partition"
     )
 
     stored = argparse.ArgumentParser(add_help=False, parents=[places])
@@ -114,7 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     capture = command("backfill-capture", _backfill_capture, stored, length)
-    capture.add_argument("--capture", required=True, help="folder with a symbol=<name> for each feed")
+    capture.add_argument("--capture", required=True, help="holds a folder symbol=<name> per feed")
     capture.add_argument("--file-order", choices=("name", "time"), default="name")
 
     command("train", _train, stored).add_argument(

@@ -67,7 +67,8 @@ class SparseWeights:
         apply, not the size of the vocabulary.
         """
         recent = histories[:, : -self.reach - 1 : -1]
-        keys = np.where(recent < 0, -1, np.arange(1, recent.shape[1] + 1) * self.vocabulary + recent)
+        lags = np.arange(1, recent.shape[1] + 1)
+        keys = np.where(recent < 0, -1, lags * self.vocabulary + recent)
         starts = np.searchsorted(self.keys, keys)
         return self._winners(starts, np.searchsorted(self.keys, keys, "right") - starts)
 

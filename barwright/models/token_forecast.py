@@ -63,7 +63,7 @@ def forecast(
 
 
 def _contexts(series: DataFrame, lookback: int, horizon: int, hold_out: bool) -> DataFrame:
-    """A row per symbol: its standardised `context`, that `mean` and `deviation`, and the `times`."""
+    """Per symbol: its standardised `context`, that `mean` and `deviation`, and the `times`."""
     needed = lookback + horizon * hold_out
     bars = (forecasting.first_bars if hold_out else forecasting.latest_bars)(series, needed)
     symbol, position = Window.partitionBy("symbol"), F.col("position")
@@ -122,8 +122,8 @@ def _by_joins(
     weights = materialize(weights.select("earlier", "lag", "place", "weight"))
     chosen = _continued(_encoded(contexts, tokens, vocabulary), weights, vocabulary, horizon)
     steps = F.sort_array(F.collect_list(F.struct("step", F.array(*OHLCV).alias("bar"))))
-    paths = chosen.join(tokens, "place").groupBy("symbol").agg(F.flatten(steps["bar"]).alias("path"))
-    return contexts.drop("context").join(paths, "symbol")
+    paths = chosen.join(tokens, "place").groupBy("symbol").agg(F.flatten(steps["bar"]))
+    return contexts.drop("context").join(paths.toDF("symbol", "path"), "symbol")
 
 
 def _encoded(contexts: DataFrame, tokens: DataFrame, vocabulary: int) -> DataFrame:
@@ -194,7 +194,8 @@ def _scaled_back(paths: DataFrame) -> DataFrame:
         return F.col("mean")[at] + F.col("deviation")[at] * value
 
     *prices, volume = map(measure, range(len(OHLCV)))
-    bar = prices[0], F.greatest(*prices), F.least(*prices), prices[3], F.greatest(volume, F.lit(0.0))
+    high, low = F.greatest(*prices), F.least(*prices)
+    bar = prices[0], high, low, prices[3], F.greatest(volume, F.lit(0.0))
     return paths.select("*", F.posexplode("times").alias("pos", "timestamp")).select(
         "symbol",
         (F.col("pos") + 1).alias("step"),

@@ -177,7 +177,8 @@ def train(runs: DataFrame, vocabulary: int = 64) -> TokenModel:
     def candidate(fading: float) -> TokenModel:
         weight = (_WEIGHT_UNIT * chances * fading ** (counts["lag"] - 1)).round().astype(int)
         weights = counts.assign(weight=weight)[weight > 0][TOKEN_WEIGHT.names].to_numpy().T
-        return TokenModel(model_id, np.arange(len(bars)), bars, SparseWeights.of(len(bars), *weights))
+        sparse = SparseWeights.of(len(bars), *weights)
+        return TokenModel(model_id, np.arange(len(bars)), bars, sparse)
 
     candidates = list(map(candidate, _FADINGS))
     return candidates[int(np.argmax(_hits(runs, candidates)))]

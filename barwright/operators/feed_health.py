@@ -75,7 +75,7 @@ def with_front(events: DataFrame) -> DataFrame:
 
 
 def with_message_front(records: DataFrame) -> DataFrame:
-    """Add `front`: the greatest `ts` among the records of earlier messages that have no `reason`."""
+    """Add `front`: the greatest `ts` of earlier messages' records that have no `reason`."""
     newest = folds.greatest(F.when(F.col("reason").isNull(), F.col("ts")))
     series = Series.by_number(records, [], "seq")
     return series.running(before={"front": newest}, ties_together=True).rows

@@ -1,7 +1,8 @@
 """Rebuilding trade bars from a recording of the raw feed.
 
-A recording has a folder `symbol=<symbol>` for each subscription, with text files of one frame a
-line. It holds no number and no time of receipt: only a line's place says when it arrived.
+A recording has a folder `symbol=<URL-encoded symbol>` for each subscription, with text files, plain
+or gzipped, of one frame a line. It holds no number and no time of receipt: only a line's place says
+when it arrived.
 """
 
 from datetime import timedelta
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 
 from barwright.functions.clock import is_time
 from barwright.operators.bars import ONE_MINUTE, trade_bars
-from barwright.operators.frames import canonical_symbol, check_trade_frames
+from barwright.operators.frames import check_trade_frames
 from barwright.operators.validation import split
 from barwright.schemas import LONG, TEXT, TRADE, record
 from barwright.session import materialize
+from barwright.sources.files import Folder
 from barwright.sources.keyed_table import UpsertTarget
 from barwright.sources.lines import FileOrder, file_split, numbered_lines
 
@@ -23,10 +25,14 @@ LINE_KEY = ("symbol", "line")
 
 
 def read_capture(spark: SparkSession, folder: str, order: FileOrder = "name") -> DataFrame:
-    """Every line as `value`, with its upper-cased `symbol` and its `split`. Files may be gzipped."""
-    lines = spark.read.schema(record(value=TEXT, symbol=TEXT)).text(folder)
+    """Every line as `value`, with its upper-cased `symbol` and its `split`."""
+    if Folder(spark, folder).children(""):
+        lines = spark.read.schema(record(value=TEXT, symbol=TEXT)).text(folder)
+    else:
+        lines = spark.read.text(folder).withColumn("symbol", F.lit(""))
     # Spark gives the folder of an empty symbol the name that it has for null.
-    return lines.select(canonical_symbol(), "value", file_split(order)).fillna({"symbol": ""})
+    symbol = F.upper(F.coalesce(F.try_url_decode("symbol"), "symbol", F.lit("")))
+    return lines.select(symbol.alias("symbol"), "value", file_split(order))
 
 
 def backfill_from_capture(

@@ -40,10 +40,10 @@ class DayTable:
     def read(self, days: Days | None = None) -> DataFrame:
         """The bars of some `days`, or of all."""
         names = self._folder.children("")
-        if days:
-            names = [name for name in names if f"day={days[0]}" <= name <= f"day={days[1]}"]
-        rows = self._current(names)
-        return (rows.where(F.col("day").between(*days)) if days else rows).select(*self.schema.names)
+        if days is None:
+            return self._current(names).select(*self.schema.names)
+        names = [name for name in names if f"day={days[0]}" <= name <= f"day={days[1]}"]
+        return self._current(names).where(F.col("day").between(*days)).select(*self.schema.names)
 
     def upsert(self, rows: DataFrame) -> dict[str, str]:
         """Replace or add whole bars, and say of each date whether it was `created` or `rewritten`.

@@ -73,7 +73,7 @@ def committed_only(job: Job, messages: DataFrame) -> Job:
 
 
 def _whole_attempts(own: DataFrame) -> DataFrame:
-    """For each `batch` that has one, an `attempt` with its marker and as many messages as it says."""
+    """For each `batch` that has one, an `attempt` with its marker and all its messages."""
     total = F.col("total")
     marked = own.join(own.where(total.isNotNull()).select("attempt"), "attempt", "left_semi")
     distinct = marked.select(*LABELS.names).distinct().groupBy("batch", "attempt")

@@ -113,8 +113,8 @@ class Carried:
 
     def before(self, batch: str):
         """What the batch before this one saved, or None for the first."""
-        number = batch_number(batch)
-        return self._folder.read_json(f"{number - 1}.json") if number else None
+        name = f"{batch_number(batch) - 1}.json"
+        return self._folder.read_json(name) if self._folder.exists(name) else None
 
     def save(self, batch: str, value) -> None:
         """Every batch must save a value. If it is repeated, its first one stays."""

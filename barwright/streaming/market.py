@@ -47,7 +47,7 @@ class Feed:
         """The bars of some `days`, or of all. Of an archive, only those days are read."""
         if days:
             if clock.DAY % clock.millis(size):
-                raise ValueError("days need bars that divide a day, or they would hold parts of bars")
+                raise ValueError("only bars that divide a day can be rebuilt by day")
             first, last = (clock.millis(day - date(1970, 1, 1)) for day in days)
             events = events.where(F.col("ts").between(first, last + clock.DAY - 1))
             if "event_date" in events.columns:
@@ -183,7 +183,8 @@ class Flow:
         """Upsert the bars of some `days`, or of all, into the `history`."""
         bars = self.bars.read()
         if days:
-            first, end = (F.lit(day).cast(schemas.TIME) for day in (days[0], days[1] + timedelta(1)))
+            bounds = days[0], days[1] + timedelta(days=1)
+            first, end = (F.lit(day).cast(schemas.TIME) for day in bounds)
             bars = bars.where((F.col("window_start") >= first) & (F.col("window_start") < end))
         self.history.upsert(bars)
 

@@ -28,7 +28,7 @@ def traded(flow: Flow) -> float:
     return flow.bars.read().first().total_qty
 
 
-def test_a_grown_topic_is_resumed_in_any_size_and_only_unread_messages_are_copied(flow, monkeypatch):
+def test_a_grown_topic_resumes_in_any_size_and_copies_only_what_is_unread(flow, monkeypatch):
     copied, sort_out = [], ranges._sorted_out
     monkeypatch.setattr(
         ranges, "_sorted_out", lambda *given: copied.append(given[0].count()) or sort_out(*given)
@@ -62,7 +62,8 @@ def test_the_ordinary_job_and_catching_up_take_over_from_each_other(flow):
         run(flow.bar_job())
     catch_up(flow, 2)
     assert traded(flow) == 9
-    assert tuples(flow.ledger.by_batch().orderBy("number").select("messages")) == [(2,)] * 3 + [(3,)]
+    sizes = flow.ledger.by_batch().orderBy("number").collect()
+    assert [batch.messages for batch in sizes] == [2, 2, 2, 3]
 
 
 def test_messages_with_an_old_a_shared_or_no_seq_all_count(flow):

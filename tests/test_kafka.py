@@ -28,7 +28,7 @@ class FiledTopic(KafkaTopic):
     """Keeps every record that it is sent in the folder `servers`, in one of two partitions."""
 
     def send(self, records: DataFrame) -> None:
-        landed = {"partition": F.pmod(F.hash("value"), F.lit(2)), "timestamp": F.current_timestamp()}
+        landed = {"partition": F.pmod(F.hash("value"), F.lit(2)), "timestamp": F.now()}
         broker = AppendTable(self.spark, self.servers, StructType.fromDDL(RECORD))
         broker.append(records.withColumns(landed))
 
@@ -106,4 +106,5 @@ def test_every_job_on_a_broker_counts_a_repeated_batch_once(spark, topic, tmp_pa
     run(first.archive_job(), second.partitioned_bar_job(PartitionedWatermark(2)))
     assert first.archive.read().count() == 3
     for flow in (first, second):
-        assert (flow.bars.read().first().total_qty, flow.undecodable("bars").read().count()) == (3, 1)
+        assert flow.bars.read().first().total_qty == 3
+        assert flow.undecodable("bars").read().count() == 1

@@ -56,7 +56,8 @@ def test_a_message_is_judged_by_earlier_sound_records_alone(spark, tmp_path):
     def level(seconds: int, qty=1) -> dict:
         return {"symbol": "A", "ts": T0 + 1_000 * seconds, "price": 2.0, "qty": qty}
 
-    snapshots = [[level(64), level(999, "bad")], [level(65), level(1)], [], [level(2, 8), level(61)]]
+    snapshots = [[level(64), level(999, "bad")], [level(65), level(1)], []]
+    snapshots.append([level(2, 8), level(61)])
     flow = Flow.in_folder(spark, BOOK_FEED, str(tmp_path))
     texts = [*map(json.dumps, snapshots), None]
     flow.topic.publish(frame(spark, MESSAGE, [(seq, "A", text) for seq, text in enumerate(texts)]))

@@ -70,7 +70,8 @@ def test_live_raw_text_is_published_in_its_order_of_arrival(spark, tmp_path, sma
         write(tmp_path / "raw" / "9.txt", lines[:200])
         write(tmp_path / "raw" / "10.txt", lines[200:])
     else:
-        raw.publish(frame(spark, MESSAGE, [(3 * n, "a", line) for n, line in enumerate(lines)][::-1]))
+        messages = [(3 * number, "a", line) for number, line in enumerate(lines)]
+        raw.publish(frame(spark, MESSAGE, reversed(messages)))
     stream = text_frames(spark, raw.path, "a") if source == "files" else topic_frames(raw)
     flow = Flow.in_folder(spark, TRADE_FEED, str(tmp_path))
     run(flow.ingest_job(stream))
