@@ -1,7 +1,6 @@
 """Banded bit-parallel edit distance, and a cheap bound on it, as Spark SQL expressions.
 
-Strings are compared as UTF-32, in which any character is reached in constant time. A band that is
-wide, or differs from row to row, is left to Spark's own banded `levenshtein`.
+Strings are held as UTF-32, in which any character is reached in constant time.
 """
 
 from collections.abc import Callable
@@ -9,38 +8,45 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BIT_PARALLEL_EDITS = 8
 _WIDTH = 4
+# The sum of two such words still fits into a long.
+_WORD_BITS = 62
+_COLUMNS_AT_ONCE = 8
+# Limits that are tried before a greater one, so that the work follows the true distance.
+_NARROW_LIMITS = [_WORD_BITS * 4**power - 1 for power in range(10)]
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 def bounded_edit_distance(longer: Column, shorter: Column, limit: int | Column) -> Column:
     """The Levenshtein distance in code points if it is at most `limit`, else a greater number.
 
-    `longer` must have from 0 to `limit` characters more than `shorter`. What both begin and end
-    with is cut off first, so the work follows the stretch in which they differ.
+    `longer` must be no shorter than `shorter`, and hold no line feed. What both begin and end with
+    is cut off first, so the work follows the stretch in which they differ.
     """
+    limit = F.lit(limit)
+
+    def widening(a: Column, b: Column) -> Column:
+        def attempt(found: Column, tried: Column) -> Column:
+            return F.coalesce(found, F.when(_size(a) - _size(b) <= tried, _banded(a, b, tried)))
+
+        limits = F.array_append(F.filter(F.lit(_NARROW_LIMITS), lambda k: k < limit), limit)
+        return F.coalesce(F.aggregate(limits, F.lit(None).cast("int"), attempt), limit + 1)
 
     def after_prefix(a: Column, b: Column, prefix: Column) -> Column:
         def middles(suffix: Column) -> Column:
-            if isinstance(limit, Column) or limit > _BIT_PARALLEL_EDITS:
-                texts = ((longer, a), (shorter, b))
-                rests = (F.substring(t, prefix + 1, _size(s) - prefix - suffix) for t, s in texts)
-                distance = F.call_function("levenshtein", *rests, F.lit(limit))
-                return _let(distance, lambda edits: F.when(edits < 0, limit + 1).otherwise(edits))
-            a_rest, b_rest = (_slice(s, prefix, _size(s) - prefix - suffix) for s in (a, b))
-            # Bytes that are no character stand for the rows of the band above the matrix.
-            padded = F.concat(F.lit(b"\xff" * _WIDTH * limit), a_rest)
-            return _let(padded, lambda a: _let(b_rest, lambda b: _banded(a, b, limit)))
+            return F.array(*(_slice(s, prefix, _size(s) - prefix - suffix) for s in (a, b)))
 
         def tail(text: Column, done: Column, more: Column) -> Column:
             return _slice(text, _size(text) - done - more, more)
 
-        return _let(_common_run(a, b, _size(b) - prefix, tail), middles)
+        return let(_common_run(a, b, _size(b) - prefix, tail), middles)
 
-    def compare(a: Column, b: Column) -> Column:
-        return _let(_common_run(a, b, _size(b), _slice), lambda n: after_prefix(a, b, n))
+    def trimmed(both: Column) -> Column:
+        a, b = both[0], both[1]
+        return let(_common_run(a, b, _size(b), _slice), lambda n: after_prefix(a, b, n))
 
-    return _let(_wide(longer), lambda a: _let(_wide(shorter), lambda b: compare(a, b)))
+    rests = let(F.array(_wide(longer), _wide(shorter)), trimmed)
+    return let(rests, lambda both: widening(both[0], both[1]))
 
 
 def pair_sketch(text: Column) -> Column:
@@ -54,7 +60,7 @@ def pair_sketch(text: Column) -> Column:
         positions = F.sequence(F.lit(0), F.greatest(_size(wide) - 1, F.lit(0)))
         return F.aggregate(positions, F.lit(0).cast("long"), flip)
 
-    return _let(_wide(text), sketch)
+    return let(_wide(text), sketch)
 
 
 def sketches_allow(first: Column, second: Column, limit: int) -> Column:
@@ -62,45 +68,153 @@ def sketches_allow(first: Column, second: Column, limit: int) -> Column:
     return F.bit_count(first.bitwiseXOR(second)) <= 4 * limit
 
 
-def _banded(a: Column, b: Column, limit: int) -> Column:
-    """Myers' bit vectors on the diagonals within `limit` of the main one (Hyyrö, 2003).
+def _banded(a: Column, b: Column, limit: Column) -> Column:
+    """The distance if it is at most `limit`, else null.
 
-    Bit k of a column j stands for row j - limit + k. `up` and `down` mark where a cell is one
-    more or one less than the cell above. `cost` follows the diagonal of the last cell, along
-    which values never fall, so a pair is given up as soon as it passes the limit.
+    The band holds just the diagonals from which the last cell can be reached within the limit.
     """
-    band, above = (1 << 2 * limit + 1) - 1, (1 << limit) - 1
-    gap = _size(a) - limit - _size(b)
+    gap = _size(a) - _size(b)
+    slack = F.shiftright(limit - gap, 1)
+    bits = F.ceil((limit + 1) / F.ceil((limit + 1) / _WORD_BITS)).cast("int")
+    layout = F.struct(
+        # No path through the rows above the matrix is shorter, whatever they hold.
+        F.concat(_wide(F.repeat(F.lit(" "), slack)), a).alias("rows"),
+        F.sequence(F.lit(0), limit, bits).alias("starts"),
+        bits.alias("bits"),
+        _ones(bits).alias("mask"),
+        ((slack + gap) / bits).cast("int").alias("last_word"),
+        ((slack + gap) % bits).alias("last_bit"),
+    )
+
+    def sweep(band: _Band) -> Column:
+        def advance(state: Column, column: Column) -> Column:
+            characters = _slice(b, column, F.lit(_COLUMNS_AT_ONCE))
+            idle = (state["cost"] > limit) | (column >= _size(b))
+            unchanged = idle | band.is_steady(state, column, characters)
+            return F.when(unchanged, state).otherwise(band.across(state, column, characters))
+
+        columns = F.sequence(F.lit(0), _size(b), F.lit(_COLUMNS_AT_ONCE))
+        return F.aggregate(columns, _state(band.valley(slack), gap), advance)["cost"]
+
+    def either(bound: Column) -> Column:
+        return F.when(limit < _WORD_BITS, sweep(_Band(bound))).otherwise(sweep(_WideBand(bound)))
+
+    return let(let(layout, either), lambda edits: F.when(edits <= limit, edits))
+
+
+class _Band:
+    """Myers' bit vectors along a band of diagonals (Hyyrö, 2003) that fits into one word.
+
+    A column's `up` and `down` mark where a cell is one more or one less than the cell above. `cost`
+    follows the diagonal of the last cell, along which values never fall.
+    """
+
+    def __init__(self, layout: Column):
+        self.layout = layout
+        self.starts, self.bits, self.mask = layout["starts"], layout["bits"], layout["mask"]
+
+    def valley(self, lowest: Column) -> Column:
+        """The words of a column whose cells rise by one at each step from a `lowest` diagonal."""
+        return _word(_ones(lowest).bitwiseXOR(self.mask), _ones(lowest))
+
+    def is_steady(self, state: Column, column: Column, characters: Column) -> Column:
+        """Whether the state is a valley on whose floor the `characters` match, and so stays."""
+        lowest = self._falls(state["words"])
+        floor = _slice(self.layout["rows"], column + lowest, F.lit(_COLUMNS_AT_ONCE))
+        return (floor == characters) & let(lowest, lambda at: state["words"] == self.valley(at))
+
+    def across(self, state: Column, column: Column, characters: Column) -> Column:
+        """The state after the columns of some `characters`."""
+
+        def matches(rows: Column) -> Column:
+            each = F.split(_narrow(characters), "")
+            return F.transform(each, lambda character, at: self._matches(character, rows, at))
+
+        height = F.size(self.starts) * self.bits + _COLUMNS_AT_ONCE
+        columns = let(_narrow(_slice(self.layout["rows"], column, height)), matches)
+        return F.aggregate(columns, state, self._step)
+
+    def _falls(self, words: Column) -> Column:
+        return F.bit_count(words["down"])
+
+    def _matches(self, character: Column, rows: Column, at: Column) -> Column:
+        return _places_of(character, F.substring(rows, at + 1, self.bits)).bitwiseAND(self.mask)
+
+    def _step(self, state: Column, matches: Column) -> Column:
+        def following(same: Column) -> Column:
+            cost = state["cost"] + 1 - F.getbit(same, self.layout["last_bit"])
+            return _state(self._next_word(state["words"], same), cost)
+
+        return let(_same_as_diagonal(state["words"], matches).bitwiseAND(self.mask), following)
+
+    def _next_word(self, word: Column, same: Column) -> Column:
+        """`same` has the first bit of the next word, if there is one, above its own bits."""
+        rises = word["down"].bitwiseOR(F.bitwise_not(same.bitwiseOR(word["up"])))
+        shifted = F.shiftright(same, 1)
+        up = same.bitwiseAND(word["up"]).bitwiseOR(F.bitwise_not(shifted.bitwiseOR(rises)))
+        return _word(up.bitwiseAND(self.mask), shifted.bitwiseAND(rises))
+
 
-    def matches(column: Column) -> Column:
-        one = F.lit(1)
-        equal = (_slice(a, column + k, one) == _slice(b, column, one) for k in range(2 * limit + 1))
-        return sum(F.when(same, 1 << k).otherwise(0) for k, same in enumerate(equal))
+class _WideBand(_Band):
+    """The same in an array of words, each of which hands its carry to the next."""
 
-    def step(state: Column, column: Column) -> Column:
-        up, down = state["up"], state["down"]
+    def valley(self, lowest: Column) -> Column:
+        def word(start: Column) -> Column:
+            return _Band.valley(self, F.greatest(F.least(lowest - start, self.bits), F.lit(0)))
 
-        def same_as_diagonal(equal: Column) -> Column:
-            carried = (equal.bitwiseAND(up) + up).bitwiseXOR(up)
-            return carried.bitwiseOR(equal).bitwiseOR(down).bitwiseAND(band)
+        return F.transform(self.starts, word)
 
-        def advance(same: Column) -> Column:
-            rises = down.bitwiseOR(F.bitwise_not(same.bitwiseOR(up)))
-            shifted = F.shiftright(same, 1)
-            next_up = same.bitwiseAND(up).bitwiseOR(F.bitwise_not(shifted.bitwiseOR(rises)))
-            cost = state["cost"] + 1 - F.getbit(same, limit + gap)
-            return _state(next_up.bitwiseAND(band), shifted.bitwiseAND(rises), cost)
+    def _falls(self, words: Column) -> Column:
+        return F.aggregate(words, F.lit(0), lambda falls, word: falls + _Band._falls(self, word))
 
-        stepped = _let(_let(matches(column), same_as_diagonal), advance)
-        return F.when(state["cost"] > limit, state).otherwise(stepped)
+    def _matches(self, character: Column, rows: Column, at: Column) -> Column:
+        return F.transform(self.starts, lambda top: _Band._matches(self, character, rows, at + top))
 
-    start = _state(F.lit(band - above), F.lit(above), gap)
-    last = F.aggregate(F.sequence(F.lit(0), _size(b) - 1), start, step)
-    return F.when(_size(b) == 0, gap).otherwise(last["cost"])
+    def _step(self, state: Column, matches: Column) -> Column:
+        def add(done: Column, equal: Column) -> Column:
+            carry = F.call_function("shiftright", F.element_at(done, -1), self.bits)
+            word = state["words"][F.size(done) - 1]
+            return F.array_append(done, _same_as_diagonal(word, equal, carry))
 
+        def following(same: Column) -> Column:
+            def word(last: Column, number: Column) -> Column:
+                next_bit = F.zeroifnull(F.get(same, number + 2)).bitwiseAND(1)
+                above = F.call_function("shiftleft", next_bit, self.bits)
+                return self._next_word(last, same[number + 1].bitwiseAND(self.mask) + above)
 
-def _state(up: Column, down: Column, cost: Column) -> Column:
-    return F.struct(up.alias("up"), down.alias("down"), cost.alias("cost"))
+            free = F.getbit(same[self.layout["last_word"] + 1], self.layout["last_bit"])
+            return _state(F.transform(state["words"], word), state["cost"] + 1 - free)
+
+        no_carry = F.array(F.lit(0).cast("long"))
+        return let(F.aggregate(matches, no_carry, add), following)
+
+
+def _same_as_diagonal(word: Column, equal: Column, *carry: Column) -> Column:
+    """Where a cell equals the one before it on its diagonal. The carry is left above those bits."""
+    carried = sum(carry, equal.bitwiseAND(word["up"]) + word["up"]).bitwiseXOR(word["up"])
+    return carried.bitwiseOR(equal).bitwiseOR(word["down"])
+
+
+def _places_of(character: Column, text: Column) -> Column:
+    """A bit for each place of `character` in `text`, and one for its end."""
+
+    def prepend(bits: Column, between: Column) -> Column:
+        return F.call_function("shiftleft", 2 * bits + 1, F.length(between))
+
+    parts = F.split(F.replace(text, character, F.lit("\n")), "\n")
+    return F.aggregate(F.reverse(parts), F.lit(0).cast("long"), prepend)
+
+
+def _state(words: Column, cost: Column) -> Column:
+    return F.struct(words.alias("words"), cost.alias("cost"))
+
+
+def _word(up: Column, down: Column) -> Column:
+    return F.struct(up.alias("up"), down.alias("down"))
+
+
+def _ones(count: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), count) - 1
 
 
 def _common_run(a: Column, b: Column, most: Column, part: Callable[..., Column]) -> Column:
@@ -114,7 +228,7 @@ def _common_run(a: Column, b: Column, most: Column, part: Callable[..., Column])
     return F.aggregate(F.sequence(F.log2(most + 1).cast("int"), F.lit(0)), F.lit(0), extend)
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)` with `value` computed once, which a lambda's body does not otherwise ensure."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
@@ -123,6 +237,10 @@ def _wide(text: Column) -> Column:
     return F.encode(text, "UTF-32")
 
 
+def _narrow(wide: Column) -> Column:
+    return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), wide), "UTF-32")
+
+
 def _size(wide: Column) -> Column:
     return F.shiftright(F.length(wide), 2)
 

@@ -1,18 +1,33 @@
-"""The segment join for lines that may differ by a percentage of the longer one's length.
+"""The segment index for lines that may differ by a percentage of the longer one's length.
 
 A line that allows k edits is indexed under k + 1 segments, half of them counted from its start and
 half from its end. In a line within k edits, some segment is unchanged that is number j from its
 end of the line and has moved by at most j characters. Lines of one length class share a segment
-width, so a probe looks up each substring once per class, however large k is.
+width, so a probe looks up each substring about once per class, however large k is.
+
+There are over ten probes for a segment, and nearly all find nothing. So they meet a Bloom filter of
+the segments first, where they are made. Classes are taken in waves, each with a filter of its own.
 """
 
+import math
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.llm.plumbing import sieve, stored
+from barwright.functions.json_text import computed_once
+from barwright.llm.plumbing import Scratch, shuffle_partitions
+
+# A filter takes about 3 bytes a key. A class with more keys overfills it, and lets more through.
+WAVE_KEYS_SETTING = "spark.barwright.lineFilterKeys"
+DEFAULT_WAVE_KEYS = 10_000_000
 
 _CLASS_BITS = 2
-_SIEVE_WORDS = 2**21
+_BLOCK_WORDS, _BLOCK_KEYS = 8, 32
+# The first 2 ** 3 segments from an end each have a zone of their own. Further zones double in size.
+_ZONE_BITS = 3
+_OWN_ZONES = 2**_ZONE_BITS
 
 
 def edit_limit(length: Column, percent: int) -> Column:
@@ -20,64 +35,151 @@ def edit_limit(length: Column, percent: int) -> Column:
     return _quotient(length.cast("long") * percent, 100)
 
 
-def distinct_lines(lines: DataFrame, percent: int, least: int) -> DataFrame:
-    """Each `line` that can be in a pair allowing `least` edits, with an `id` and first `place`."""
-    lines = lines.where(_widest_limit(F.col("length"), percent) >= least)
-    firsts = lines.groupBy("line").agg(F.min("place").alias("place"))
-    measures = {"id": F.monotonically_increasing_id(), "length": F.length("line")}
-    return stored(firsts.withColumns(measures), "lines")
-
-
-def candidates(lines: DataFrame, percent: int, least: int) -> DataFrame:
-    """Pairs `longer_id`, `shorter_id` that share a segment, with a `limit` of `least` or more."""
-    lines = lines.select("id", "length", F.encode("line", "UTF-32").alias("wide"))
-    index = _segments(lines, percent, least)
-    probes = sieve(_probes(lines, percent, least), F.col("key"), index.select("key"), _SIEVE_WORDS)
-
-    limit = edit_limit(F.col("index.length"), percent)
-    gap = F.col("index.length") - F.col("probe.length")
-    shift = F.col("index.offset") - F.col("probe.offset")
-    ordered = (gap > 0) | (gap == 0) & (F.col("index.id") > F.col("probe.id"))
-    near = F.abs(shift) * _width(_length_class(limit), percent) <= F.col("index.offset")
-    fits = ordered & (F.abs(shift) + F.abs(gap - shift) <= limit) & near
-    same = F.col("probe.key") == F.col("index.key")
-    pairs = probes.alias("probe").join(index.alias("index"), same & fits)
-    pairs = pairs.select("index.id", "probe.id", limit).toDF("longer_id", "shorter_id", "limit")
-    return pairs.distinct()
-
-
-def _segments(lines: DataFrame, percent: int, least: int) -> DataFrame:
-    """The keys of each line's own segments."""
-    limit, segment = F.col("limit"), F.col("segment")
-    rows = lines.withColumn("limit", edit_limit(F.col("length"), percent)).where(limit >= least)
-    rows = rows.withColumn("class", _length_class(limit))
-    rows = rows.withColumn("width", _width(F.col("class"), percent))
-    rows = rows.withColumn("segment", F.explode(F.sequence(F.lit(0), limit)))
-    offset = F.least(segment, limit - segment) * F.col("width")
-    return _keyed(rows.withColumns({"from_end": 2 * segment > limit, "offset": offset}))
-
-
-def _probes(lines: DataFrame, percent: int, least: int) -> DataFrame:
-    """The keys of the substrings at which a line may hold a segment of one no shorter."""
-    length, limit, width, offset = map(F.col, ("length", "limit", "width", "offset"))
-    low = F.greatest(edit_limit(length, percent), F.lit(least))
-    high = _widest_limit(length, percent)
-    rows = lines.withColumn("limit", F.explode(F.sequence(low, high)))
-    rows = rows.withColumn("class", _length_class(limit))
-    rows = rows.where((limit == low) | (limit == F.col("class")))
-    rows = rows.withColumn("width", _width(F.col("class"), percent)).where(width <= length)
-    rows = rows.withColumn("from_end", F.explode(F.array(F.lit(False), F.lit(True))))
-    reach = F.least(F.shiftright(high, 1) * (width + 1), length - width)
-    rows = rows.withColumn("offset", F.explode(F.sequence(F.lit(0), reach)))
-    # Segment j is looked for from offset j * (width - 1) to j * (width + 1).
-    return _keyed(rows.where(_quotient(offset + width, width + 1) * (width - 1) <= offset))
-
-
-def _keyed(rows: DataFrame) -> DataFrame:
-    length, width, offset = map(F.col, ("length", "width", "offset"))
-    start = F.when(F.col("from_end"), length - width - offset).otherwise(offset)
-    key = F.xxhash64("class", "from_end", F.substring("wide", 4 * start + 1, 4 * width))
-    return rows.select(key.alias("key"), "id", "length", "offset")
+def shared_keys(lines: DataFrame, percent: int, least: int, scratch: Scratch) -> DataFrame:
+    """Rows of `id`, a `key` that the line shares with another, and whether it is `indexed` there.
+
+    Of two `lines` within a limit of `least` or more, the longer is indexed under a key of the
+    other. Keys that the same lines share are merged into one, and `head` is the least id under it.
+    """
+    waves = _waves(lines, percent, least)
+    hits = reduce(DataFrame.union, (wave.hits(lines, scratch) for wave in waves))
+    ends = F.min("id"), F.max("id")
+    keys = hits.groupBy("key").agg(
+        ends[0].alias("head"),
+        F.xxhash64(*ends, F.sum(F.hash("id"))).alias("merged"),
+        ((ends[0] != ends[1]) & F.max("indexed")).alias("shared"),
+    )
+    shared = hits.join(scratch.table(keys.where("shared"), "keys"), "key")
+    return shared.select("id", F.col("merged").alias("key"), "indexed", "head")
+
+
+@dataclass(frozen=True)
+class _Wave:
+    """The classes of the limits from `low` to below `end`, whose lines have so many `segments`."""
+
+    percent: int
+    low: int
+    end: int
+    segments: int
+
+    def hits(self, lines: DataFrame, scratch: Scratch) -> DataFrame:
+        """The probes that may find another line's segment, and the segments that may be found."""
+        shortest = self.low * (100 - self.percent) // self.percent
+        lines = lines.where(F.col("length").between(shortest, self.end * 100 // self.percent))
+        # Generated code would otherwise encode the line again for each of its keys.
+        lines = lines.select("id", F.encode("line", "UTF-32").alias("wide"))
+        lines = lines.withColumn("length", F.shiftright(F.length("wide"), 2))
+
+        shared = (F.min("id") != F.max("id")).alias("shared")
+        index = self._segments(lines).groupBy("key").agg(shared)
+        probes = _filtered(self._probes(lines), index, self.segments, F.col("indexed"))
+        probes = scratch.table(probes.distinct(), "probes")
+        moved = probes.where(~F.col("indexed")).withColumn("shared", F.lit(False))
+        found = _filtered(self._segments(lines), moved, moved.count(), F.lit(False))
+        return probes.union(scratch.table(found.distinct(), "segments"))
+
+    def _segments(self, lines: DataFrame) -> DataFrame:
+        """The keys of each line's own segments."""
+        limit, segment = F.col("limit"), F.col("segment")
+        rows = lines.withColumn("limit", edit_limit(F.col("length"), self.percent))
+        rows = self._in_class(rows, limit).where((limit >= self.low) & (limit < self.end))
+        rows = rows.withColumn("segment", F.explode(F.sequence(F.lit(0), limit)))
+        number, from_end = F.least(segment, limit - segment), 2 * segment > limit
+        cell = F.xxhash64("class", from_end, _zone(number))
+        key = _key(cell, from_end, number * F.col("width"))
+        return rows.select(key, "id", F.lit(True).alias("indexed"))
+
+    def _probes(self, lines: DataFrame) -> DataFrame:
+        """The keys of the substrings at which a line may hold a segment of one no shorter."""
+        length, limit, width, zone = map(F.col, ("length", "limit", "width", "zone"))
+        own, high = edit_limit(length, self.percent), _widest_limit(length, self.percent)
+        rows = lines.withColumn("limit", F.explode(F.sequence(own, high)))
+        first_of_class = (limit == F.greatest(own, F.lit(self.low))) | (limit == F.col("class"))
+        rows = self._in_class(rows, limit).where(limit.between(self.low, self.end - 1))
+        rows = rows.where(first_of_class).withColumn("from_end", F.explode(F.lit([False, True])))
+        middle = F.shiftright(high, 1)
+        rows = rows.withColumn("zone", F.explode(F.sequence(F.lit(0), _zone(middle))))
+
+        # Segment j is looked for from offset j * (width - 1) to j * (width + 1).
+        first, last = _first_in(zone), F.least(_first_in(zone + 1) - 1, middle)
+        last_own = F.least(last, F.shiftright(own - F.col("from_end").cast("int"), 1))
+        rows = computed_once(
+            rows,
+            cell=F.xxhash64("class", "from_end", zone),
+            nearest=first * (width - 1),
+            furthest=F.least(last * (width + 1), length - width),
+            first_own=first * width,
+            last_own=F.when(limit == own, last_own * width).otherwise(-1),
+        ).where(F.col("nearest") <= F.col("furthest"))
+        offset = F.col("offset")
+        indexed = offset.between(F.col("first_own"), F.col("last_own")) & (offset % width == 0)
+        rows = rows.withColumn("offset", F.explode(F.sequence("nearest", "furthest")))
+        key = _key(F.col("cell"), F.col("from_end"), offset)
+        return rows.select(key, "id", indexed.alias("indexed"))
+
+    def _in_class(self, rows: DataFrame, limit: Column) -> DataFrame:
+        """Add the `class` of a limit, and a `width` at which its lines hold all segments."""
+        lowest = _length_class(limit)
+        width = _quotient(lowest.cast("long") * 100, (lowest.cast("long") + 1) * self.percent)
+        return computed_once(rows, **{"limit": limit, "class": lowest, "width": width})
+
+
+def _waves(lines: DataFrame, percent: int, least: int) -> list[_Wave]:
+    """Consecutive classes, as many as fit into one filter. There are at most 62 classes."""
+    limit = edit_limit(F.col("length"), percent)
+    classes = lines.where(limit >= least).groupBy(_length_class(limit))
+    waves = [_Wave(percent, least, least, 0)]
+    for _, highest, segments in sorted(classes.agg(F.max(limit), F.sum(limit + 1)).collect()):
+        last = waves[-1]
+        if last.segments and last.segments + segments > _wave_keys(lines):
+            waves.append(_Wave(percent, last.end, highest + 1, segments))
+        else:
+            waves[-1] = _Wave(percent, last.low, highest + 1, last.segments + segments)
+    return waves
+
+
+def _wave_keys(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(WAVE_KEYS_SETTING, str(DEFAULT_WAVE_KEYS)))
+
+
+def _filtered(rows: DataFrame, keys: DataFrame, count: int, only_shared: Column) -> DataFrame:
+    """The `rows` whose key is among about `count` `keys`, and a few others, without a shuffle.
+
+    Where `only_shared` holds, the key must also be marked as `shared`. The filter is broadcast as
+    blocks of words, of which a key takes four bits in one.
+    """
+    key, partitions = F.col("key"), shuffle_partitions(rows.sparkSession)
+    # Keys that were just grouped then have all of their block in the same task.
+    blocks = partitions * (math.ceil(min(count, _wave_keys(rows)) / _BLOCK_KEYS / partitions) or 1)
+    block, slot = F.pmod(F.hash(key), F.lit(blocks)), key.bitwiseAND(_BLOCK_WORDS - 1).cast("int")
+    places = (F.shiftright(key, shift).bitwiseAND(63).cast("int") for shift in (8, 16, 24, 32))
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (_shifted(F.lit(1).cast("long"), p) for p in places))
+
+    def word(wanted: Column) -> Column:
+        return F.bit_or(F.when(wanted, bits).otherwise(0))
+
+    def holds(stored_bits: Column) -> Column:
+        return F.bitwise_not(stored_bits).bitwiseAND(bits) == 0
+
+    words = F.array(*(word(slot == number) for number in range(_BLOCK_WORDS))).alias("words")
+    table = keys.groupBy(block.alias("block")).agg(words, word(F.col("shared")).alias("shared"))
+    passes = holds(F.get("words", slot)) & (~only_shared | holds(F.col("shared")))
+    return rows.join(F.broadcast(table), (block == F.col("block")) & passes).select(*rows.columns)
+
+
+def _key(cell: Column, from_end: Column, offset: Column) -> Column:
+    width = F.col("width")
+    start = F.when(from_end, F.col("length") - width - offset).otherwise(offset)
+    return F.xxhash64(cell, F.substring("wide", 4 * start + 1, 4 * width)).alias("key")
+
+
+def _zone(segment: Column) -> Column:
+    doublings = F.log2(segment + 0.5).cast("int") - _ZONE_BITS
+    return F.when(segment < _OWN_ZONES, segment).otherwise(_OWN_ZONES + doublings)
+
+
+def _first_in(zone: Column) -> Column:
+    return F.when(zone < _OWN_ZONES, zone).otherwise(_shifted(F.lit(_OWN_ZONES), zone - _OWN_ZONES))
 
 
 def _widest_limit(length: Column, percent: int) -> Column:
@@ -88,13 +190,11 @@ def _widest_limit(length: Column, percent: int) -> Column:
 def _length_class(limit: Column) -> Column:
     """The least limit with the same leading bits."""
     dropped = F.greatest(F.log2(limit + 0.5).cast("int") + 1 - _CLASS_BITS, F.lit(0))
-    return F.call_function("shiftleft", F.call_function("shiftright", limit, dropped), dropped)
+    return _shifted(F.call_function("shiftright", limit, dropped), dropped)
 
 
-def _width(limit: Column, percent: int) -> Column:
-    """A width at which every line with `limit` or a greater one has room for its segments."""
-    limit = limit.cast("long")
-    return _quotient(limit * 100, (limit + 1) * percent)
+def _shifted(value: Column, places: Column) -> Column:
+    return F.call_function("shiftleft", value, places)
 
 
 def _quotient(dividend: Column, divisor: Column | int) -> Column:

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
@@ -10,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.llm.arrays import Ragged, runs_within
-from barwright.session import new_workspace
+from barwright.session import new_workspace, shared_root
+from barwright.sources.files import Folder
 
 _SIEVE_WORDS = 2**19
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -28,9 +30,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """`rows` written to the shared folder and read back, so that a reader can skip columns."""
-    path = new_workspace(rows.sparkSession, name)
-    rows.write.option("compression", "zstd").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, new_workspace(rows.sparkSession, name))
 
 
 def settled(rows: DataFrame, name: str) -> DataFrame:
@@ -38,13 +38,43 @@ def settled(rows: DataFrame, name: str) -> DataFrame:
 
     A job of many steps then needs the disk of its largest step, not that of all together.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(rows.sparkSession):
         return stored(rows, name)
+
+
+class Scratch:
+    """A new folder in the shared one for `settled` tables, removed at the end of a block."""
+
+    def __init__(self, spark: SparkSession):
+        self._shared = Folder(spark, shared_root(spark))
+        self._own = self._shared.new_name("barwright/scratch-")
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._shared.discard(self._own)
+
+    def table(self, rows: DataFrame, name: str, **options: str) -> DataFrame:
+        """Write `rows`, with `options` for the Parquet writer, and read them back."""
+        path = self._shared / f"{self._own}/{name}-{uuid.uuid4().hex}"
+        with _releasing_shuffles(rows.sparkSession):
+            return _written(rows, path, **options)
+
+
+def _written(rows: DataFrame, path: str, **options: str) -> DataFrame:
+    rows.write.options(compression="zstd", **options).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
 class WorkerLocal:
@@ -84,12 +114,21 @@ def sieve(rows: DataFrame, key: Column, wanted: DataFrame, size: int = _SIEVE_WO
     This is a Bloom filter to put before an exact join. It broadcasts at most `size` words, a power
     of two, however many keys there are; past some twenty a word it merely lets more rows through.
     """
+    return _sieved(rows, key, wanted, size, "left_semi")
+
+
+def sieved_out(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """The `rows` that `sieve` does not let through, none of which has a `wanted` key."""
+    return _sieved(rows, key, wanted, _SIEVE_WORDS, "left_anti")
+
+
+def _sieved(rows: DataFrame, key: Column, wanted: DataFrame, size: int, how: str) -> DataFrame:
     word, bits = (f"{part}_{uuid.uuid4().hex}" for part in ("word", "bits"))
     their_word, their_bits = _sieve_place(F.col(wanted.columns[0]), size)
     words = wanted.groupBy(their_word.alias(word)).agg(F.bit_or(their_bits).alias(bits))
     own_word, own_bits = _sieve_place(key, size)
     passes = (F.col(word) == own_word) & (F.col(bits).bitwiseAND(own_bits) == own_bits)
-    return rows.join(F.broadcast(words), passes, "left_semi")
+    return rows.join(F.broadcast(words), passes, how)
 
 
 def _sieve_place(key: Column, size: int) -> tuple[Column, Column]:

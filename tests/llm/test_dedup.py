@@ -21,7 +21,7 @@ from barwright.llm.line_dedup import dedup_lines, similar_lines
 from barwright.llm.quotient_filter import CountingQuotientFilter
 from barwright.llm.simhash import close_fingerprints, simhash_classes
 from barwright.operators.components import connected_components
-from tests.llm.corpus import documents, odd_rows, prose, replaced
+from tests.llm.corpus import documents, edited, odd_rows, prose, replaced
 
 LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -35,13 +35,6 @@ def levenshtein(a: str, b: str) -> int:
     return row[-1]
 
 
-def edited(rng: random.Random, text: str, edits: int, alphabet: str = "abé\U0001f600") -> str:
-    for _ in range(edits):
-        at = rng.randint(0, len(text))
-        text = text[:at] + rng.choice(["", *alphabet]) + text[at + rng.randint(0, 1) :]
-    return text
-
-
 def least_reachable(nodes, linked) -> dict:
     least = {node: node for node in nodes}
     for a, b in itertools.combinations(nodes, 2):
