@@ -13,10 +13,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from barwright.llm.arrays import Ragged, blocks_of, offsets_of
 from barwright.llm.plumbing import WorkerLocal, texts_of
@@ -58,7 +59,8 @@ class ByteBpe:
 
     def __init__(self, model: bytes, pattern: str = BYTE_LEVEL_PATTERN):
         self._model = SentencePieceProcessor(model_proto=model)
-        self._pattern = regex.compile(pattern)
+        # This engine knows the same letters and numbers as those that rank files are used with.
+        self._split = Split(Regex(pattern), "removed", invert=True).pre_tokenize_str
         pieces = self._model.id_to_piece(list(range(self._model.unk_id())))
         self._whole = {piece: [number] for number, piece in enumerate(pieces)}
         characters = np.frombuffer("".join(pieces).encode("utf-16-le"), "<u2")
@@ -75,7 +77,7 @@ class ByteBpe:
         return self._bytes.take(ids.values).merged(ids.offsets)
 
     def _encode(self, texts: pa.Array) -> Ragged:
-        matches = [self._pattern.findall(text) for text in texts.to_pylist()]
+        matches = [[match for match, _ in self._split(text)] for text in texts.to_pylist()]
         pre_tokens = _to_pieces(pa.array(chain.from_iterable(matches), pa.string()))
         merged = self._model.encode(pre_tokens, num_threads=1) if pre_tokens else []
         # A pre-token that is a token stays whole, even if no chain of merges leads to it.
@@ -88,9 +90,10 @@ def encode(
 ) -> DataFrame:
     """For every row: `doc_id`, `n_tokens`, and `ids` as little-endian unsigned 32-bit integers.
 
-    Each match of `pattern`, which may have no capturing group, is encoded on its own and there
-    are no special tokens. With `decode_again` the bytes that the ids give follow as `decoded`.
-    A null or empty text has no ids. Rows are independent, whatever their `doc_id`.
+    Each match of `pattern` is encoded on its own, and there are no special tokens. With
+    `decode_again` the bytes that the ids give follow as `decoded`. A null or empty text has no ids,
+    and a long one is encoded whole. Rows are independent, whatever their `doc_id`, and an empty
+    table gives none.
     """
     codec = _shared_codec(docs.sparkSession, ranks_path, pattern)
 
