@@ -11,8 +11,9 @@ It is written last and is the only authority: the files of a failed task are nev
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,41 +29,63 @@ from barwright.llm.word_cache import BLOCK_BYTES
 
 _OFFSET = np.dtype("<u8")
 _DOC = np.dtype([("doc_id", "<i8"), ("is_null", "?")])
-_PART = "part int, name string, token_bytes int, documents long, tokens long"
+_PART = "task long, roll long, name string, documents long, tokens long"
 _TOKENS_PER_BATCH = 2**20
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> None:
+def write_token_files(
+    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, part_bytes: int = 256 * 1024**2
+) -> None:
     """Encode `docs` into the new `folder` in ascending `doc_id` order, `end_id` after each.
 
     Ids take two bytes if the vocabulary allows, else four. A null or empty text is `end_id`
     alone. Rows that share an id are all written, ordered by a hash of their text, and null ids
-    come last. An empty table gives a folder without parts.
+    come last. An empty table gives a folder without parts. A part is closed once it holds
+    `part_bytes`, but a document is never divided, however long it is.
     """
     spark = docs.sparkSession
     tokenizer = SharedTokenizer(spark, tokenizer_path)
     tokenizer.check_id(end_id)
     location = _qualified(spark, folder)
 
-    def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId()
-        with _PartWriter(location, f"part-{number:06}-{uuid.uuid4().hex}") as part:
-            for block in blocks_of(batches, "text", BLOCK_BYTES):
-                part.add(block["doc_id"], tokenizer.encode(block["text"]).each_ending_in(end_id))
-        if part.documents:
-            numbers = pa.array([number, tokenizer.dtype.itemsize], pa.int32())
-            columns = [numbers[:1], [part.name], numbers[1:], [part.documents], [part.tokens]]
-            yield pa.record_batch(columns, ["part", "name", "token_bytes", "documents", "tokens"])
+    def write_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoded = (
+            (block["doc_id"], tokenizer.encode(block["text"]).each_ending_in(end_id))
+            for block in blocks_of(batches, "text", min(BLOCK_BYTES, part_bytes))
+        )
+        for part in _rolled(encoded, location, TaskContext.get().partitionId(), part_bytes):
+            yield pa.RecordBatch.from_pylist([part])
 
     order = (F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
     ranges = texts_of(docs).repartitionByRange(*order).sortWithinPartitions(*order)
     # This window holds one row per part.
-    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    bases = {
-        "document_base": F.coalesce(F.sum("documents").over(earlier), F.lit(0)),
-        "token_base": F.coalesce(F.sum("tokens").over(earlier), F.lit(0)),
-    }
-    ranges.mapInArrow(write_part, _PART).withColumns(bases).write.parquet(f"{folder}/parts")
+    in_order = Window.orderBy("task", "roll")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    parts = ranges.mapInArrow(write_parts, _PART).select(
+        (F.row_number().over(in_order) - 1).alias("part"),
+        "name",
+        F.lit(tokenizer.dtype.itemsize).alias("token_bytes"),
+        "documents",
+        "tokens",
+        F.coalesce(F.sum("documents").over(earlier), F.lit(0)).alias("document_base"),
+        F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("token_base"),
+    )
+    parts.write.parquet(f"{folder}/parts")
+
+
+def _rolled(
+    encoded: Iterator[tuple[pa.Array, Ragged]], folder: str, task: int, part_bytes: int
+) -> Iterable[dict]:
+    """Write a task's blocks of documents into as many parts as they fill, and describe those."""
+    for roll, first in enumerate(encoded):
+        name = f"part-{task:06}-{roll:04}-{uuid.uuid4().hex}"
+        with _PartWriter(folder, name) as part:
+            for doc_ids, ids in chain([first], encoded):
+                part.add(doc_ids, ids)
+                if part.size >= part_bytes:
+                    break
+        counts = {"documents": part.documents, "tokens": part.tokens}
+        yield {"task": task, "roll": roll, "name": name, **counts}
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,25 +116,29 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class TokenPart:
-    """One part's arrays. Files on a mounted file system are memory-mapped, others are fetched."""
+    """One part's arrays, memory-mapped on a mounted file system.
 
-    tokens: np.ndarray
+    From any other, the offsets and document ids are fetched whole, and tokens as they are sliced.
+    """
+
+    tokens: "np.ndarray | RemoteArray"
     offsets: np.ndarray
     docs: np.ndarray
 
     @classmethod
     def open(cls, folder: str, name: str, token_bytes: int) -> "TokenPart":
-        system, root = fs.FileSystem.from_uri(folder)
+        return cls.open_in(*fs.FileSystem.from_uri(folder), name, token_bytes)
 
-        def load(suffix: str, dtype) -> np.ndarray:
+    @classmethod
+    def open_in(cls, system: fs.FileSystem, root: str, name: str, token_bytes: int) -> "TokenPart":
+        def load(suffix: str, dtype) -> "np.ndarray | RemoteArray":
             path = f"{root}/{name}.{suffix}"
             if isinstance(system, fs.LocalFileSystem):
                 return np.memmap(path, dtype, "r")
-            with system.open_input_file(path) as source:
-                return np.frombuffer(source.read_buffer(), dtype)
+            return RemoteArray(system.open_input_file(path), np.dtype(dtype))
 
-        offsets = load("offsets", _OFFSET).view("<i8")
-        return cls(load("tokens", f"<u{token_bytes}"), offsets, load("docs", _DOC))
+        offsets = load("offsets", _OFFSET)[:].view("<i8")
+        return cls(load("tokens", f"<u{token_bytes}"), offsets, load("docs", _DOC)[:])
 
     def __len__(self) -> int:
         return len(self.docs)
@@ -120,6 +147,20 @@ class TokenPart:
         return self.tokens[self.offsets[position] : self.offsets[position + 1]]
 
 
+@dataclass(frozen=True)
+class RemoteArray:
+    """A file of numbers, of which a slice fetches just its own bytes."""
+
+    file: pa.NativeFile
+    dtype: np.dtype
+
+    def __getitem__(self, wanted: slice) -> np.ndarray:
+        width = self.dtype.itemsize
+        start, end, step = wanted.indices(self.file.size() // width)
+        fetched = self.file.read_at(max(end - start, 0) * width, start * width)
+        return np.frombuffer(fetched, self.dtype)[::step]
+
+
 class _PartWriter:
     """Streams documents into the files of one part, which it creates at the first of them."""
 
@@ -135,6 +176,10 @@ class _PartWriter:
         for file in self._files.values():
             file.close()
 
+    @property
+    def size(self) -> int:
+        return sum(file.tell() for file in self._files.values())
+
     def add(self, doc_ids: pa.Array, ids: Ragged) -> None:
         if not self._files:
             self._system.create_dir(self._root)

@@ -4,9 +4,10 @@ import base64
 import hashlib
 import itertools
 import json
+import math
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -15,6 +16,7 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow import fs
 from tokenizers import Tokenizer
 
 from barwright.llm import byte_bpe, packing, queries, token_files, word_cache
@@ -84,6 +86,18 @@ def test_the_serialised_model_agrees_with_the_ranks_and_decodes(name):
     check()
 
 
+def test_every_code_point_is_split_as_the_rank_library_splits_it():
+    library = rank_encoding(RANKS)
+    codec = byte_bpe.ByteBpe(
+        byte_bpe.sentencepiece_model(byte_bpe.read_ranks(tokenizer_path(RANKS)))
+    )
+    # Only after a letter or a number is the contraction a match of its own.
+    probes = [f"{chr(point)}'s" for point in range(0x110000) if not 0xD800 <= point < 0xE000]
+    texts = ["".join(probes[start : start + 4_096]) for start in range(0, len(probes), 4_096)]
+    for text, ids in zip(texts, codec.encode(pa.array(texts)), strict=True):
+        assert ids.tolist() == library.encode_ordinary(text), hex(ord(text[0]))
+
+
 @pytest.mark.parametrize("pattern", [word_cache.BYTE_LEVEL_PATTERN, r"\S+\s*|\s+"])
 def test_byte_bpe_encodes_and_decodes_odd_rows(spark, pattern):
     library, path = rank_encoding(RANKS, pattern), tokenizer_path(RANKS)
@@ -129,6 +143,39 @@ def test_token_files_hold_the_documents_in_order(spark, tmp_path):
     assert isinstance(first.tokens, np.memmap) and first[0].tolist() == [2]
 
 
+def test_parts_roll_at_their_size_and_are_read_in_ranges_from_elsewhere(spark, tmp_path):
+    rng, folder = random.Random(3), tmp_path / "tokens"
+    texts = [prose(rng, 100) for _ in range(200)]
+    docs = documents(spark, enumerate(texts))
+    token_files.write_token_files(docs, str(folder), tokenizer_path(BYTES), 2, part_bytes=4_000)
+    parts = spark.read.parquet(f"{folder}/parts").orderBy("part").collect()
+    assert len(parts) > 10 and max(file.stat().st_size for file in folder.glob("*.tokens")) < 8_000
+
+    expected = [[*ids, 2] for ids in library_ids(BYTES, texts)]
+    rows = token_files.read_token_files(spark, str(folder)).orderBy("doc_id").collect()
+    assert [row.start for row in rows] == [0, *itertools.accumulate(map(len, expected))][:-1]
+    elsewhere = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    opened = [token_files.TokenPart.open_in(elsewhere, "tokens", part.name, 2) for part in parts]
+    assert all(isinstance(part.tokens, token_files.RemoteArray) for part in opened)
+    assert [part[at].tolist() for part in opened for at in range(len(part))] == expected
+
+
+def test_curve_keys_are_those_of_projecting_token_counts_by_hand(spark):
+    rng = random.Random(4)
+    texts = [prose(rng, rng.randint(0, 300)) for _ in range(40)]
+    signs, cells = np.random.RandomState(0).choice([-1, 1], (1_024, 4)).tolist(), []
+    for ids in library_ids(WORDS, texts):
+        counts = Counter(token * 0x9E3779B1 % 2**32 // 2**22 for token in [*ids, 2])
+        weights = {feature: round(16 * math.sqrt(count)) for feature, count in counts.items()}
+        sums = (sum(signs[f][axis] * weight for f, weight in weights.items()) for axis in range(4))
+        point = [total / math.hypot(*weights.values()) for total in sums]
+        cells.append([int((1 + math.tanh(0.8 * value)) / 2 * 32_767) for value in point])
+    keys = packing.hilbert_keys(np.array(cells), 15).tolist()
+    firsts = queries.pack(documents(spark, enumerate(texts))).where("start = 0")
+    packed = firsts.orderBy("sequence_id", "offset").select("curve_key", "doc_id").collect()
+    assert list(map(tuple, packed)) == sorted(zip(keys, range(len(texts))))
+
+
 @pytest.mark.parametrize("length", [7, 4096])
 def test_packing_places_every_id_once_and_without_gaps(spark, length):
     rows = [row for row in odd_rows() if row[0] not in (500, 600)]
