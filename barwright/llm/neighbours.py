@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,11 @@ from barwright.llm.arrays import Ragged, offsets_of
 from barwright.llm.hnsw import Graph
 from barwright.session import materialize
 
-_QUERIES_PER_TASK = 4096
+SHARD_BYTES = 32 * 1024**2
+
+# A table is not cut into smaller shards than this just to occupy more cores.
+_SMALL_SHARD_ROWS = 10_000
+_QUERIES_AT_ONCE = 4096
 _INDEX = (
     "shard int, dimensions int, degree int, value_bytes int, vectors binary, layer_sizes binary, "
     "neighbours binary, ids binary, id_offsets binary"
@@ -22,17 +27,21 @@ _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.fl
 
 
 def build_index(
-    embeddings: DataFrame, shard_rows: int = 10_000, degree: int = 16, build_beam: int = 100
+    embeddings: DataFrame, shard_bytes: int = SHARD_BYTES, degree: int = 16, build_beam: int = 100
 ) -> DataFrame:
     """One row of flat arrays for each shard of `vec_id` and `embedding`; it can be saved as is.
 
     Every usable row is indexed: one with an id and a vector that is finite, whole and not zero.
     Shards are dealt by a hash of the id, so copies of a vector spread evenly, and within a shard
     they share one node. Vectors of different lengths get separate graphs. Every query visits
-    every shard, so `shard_rows` should be as large as the memory of one task allows.
+    every shard, so `shard_bytes`, the size of its vectors as doubles, should be as large as the
+    memory of one task allows. An empty table gives an index without shards.
     """
     vectors = _usable(embeddings)
-    shards = math.ceil(vectors.count() / shard_rows) or 1
+    rows, numbers = vectors.agg(F.count("*"), F.sum(F.size("vector"))).first()
+    cores = embeddings.sparkSession.sparkContext.defaultParallelism
+    spread = min(cores, math.ceil(rows / _SMALL_SHARD_ROWS))
+    shards = max(math.ceil(8 * (numbers or 0) / shard_bytes), spread, 1)
 
     def build(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         group = group.sort_by("id")
@@ -68,32 +77,29 @@ def search(
     `queries` has `vec_id` and `embedding`; rows that are not usable get no result, and of rows
     with one id the least vector is asked. `score` is the Euclidean distance between the original
     vectors, in double precision, and ties go to the smaller id. An id that was indexed with
-    several vectors is listed once. A wider `beam` finds more of the true neighbours.
+    several vectors is listed once. Without queries or shards there are no rows.
+
+    A wider `beam` finds more of the true neighbours. It holds for graphs of up to 10,000 nodes, and
+    grows with the square root of a larger one's size.
     """
-    asked = materialize(_usable(queries).groupBy("id").agg(F.min("vector").alias("vector")))
+    asked = _usable(queries).groupBy("id").agg(F.min("vector").alias("vector"))
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-    blocks = math.ceil(asked.count() / _QUERIES_PER_TASK) or 1
-
-    def search_shard(graphs: pa.Table, block: pa.Table) -> pa.Table:
-        found = [
-            neighbours
-            for row in graphs.to_pylist()
-            for neighbours in _search_graph(row, block, k, max(beam, k + 1), skip_own_id)
-        ]
-        return pa.Table.from_batches(found, _FOUND)
-
-    # Each task meets one shard with one block of queries, so both of its sides are bounded.
-    asked = asked.withColumn("block", _dealt_to(blocks))
-    sides = (
-        index.withColumn("block", _each_below(blocks)),
-        asked.withColumn("shard", _each_below(shards)),
-    )
-    task = F.col("shard") * blocks + F.col("block")
-    graphs, asked = (
-        side.withColumn("task", task).repartitionById(shards * blocks, "task") for side in sides
-    )
-    both = graphs.groupBy("task").cogroup(asked.groupBy("task"))
-    found = both.applyInArrow(search_shard, "query_id long, vec_id long, score double")
+
+    def search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        graphs, is_query = [], pc.field("id").is_valid()
+        for batch in batches:
+            graphs += batch.filter(~is_query).to_pylist()
+            asking = pa.table(batch.select(["id", "vector"])).filter(is_query)
+            for start, graph in product(range(0, len(asking), _QUERIES_AT_ONCE), graphs):
+                block = asking.slice(start, _QUERIES_AT_ONCE)
+                found = _search_graph(graph, block, k, beam, skip_own_id)
+                yield from pa.Table.from_batches(found, _FOUND).combine_chunks().to_batches()
+
+    # A task gets the graphs of its shard first, and keeps them while all queries stream past.
+    copies = asked.withColumn("shard", _each_below(shards))
+    both = index.unionByName(copies, allowMissingColumns=True)
+    met = both.repartitionById(shards, "shard").sortWithinPartitions("id")
+    found = met.mapInArrow(search_shard, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k)
@@ -108,6 +114,7 @@ def _search_graph(
     vectors = np.frombuffer(row["vectors"], f"f{row['value_bytes']}").reshape(-1, row["dimensions"])
     arrays = (np.frombuffer(row[name], np.int32) for name in ("layer_sizes", "neighbours"))
     ids, id_offsets = (np.frombuffer(row[name], np.int64) for name in ("ids", "id_offsets"))
+    beam = max(beam, int(beam * math.sqrt(len(vectors) / _SMALL_SHARD_ROWS)), k + 1)
     nodes, squares = Graph(vectors, row["degree"], *arrays).search(_matrix(block["vector"]), beam)
 
     for query_id, near, away in zip(block["id"].to_pylist(), nodes, np.sqrt(squares), strict=True):
