@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwright.llm.arrays import Ragged, factorize, offsets_of
-from barwright.llm.plumbing import WorkerLocal, text_function
+from barwright.llm.plumbing import WorkerLocal, stored, text_function
 
 UNDETERMINED = "und"
+_LETTER = r"\p{L}"
 _SPACE = ord(" ")
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 # The lowest order backs off to a uniform choice among so many characters.
@@ -174,7 +175,8 @@ class LanguageIdentifier:
 
         `score` is the winner's share of the likelihood among the languages, and ties go to the
         first. A text that is null or has no letter is `und` with score 0, and is rejected. If no
-        language was learnt, all texts are `und` and those with a letter are not rejected.
+        language was learnt, all texts are `und` and those with a letter are not rejected. A text
+        is scored whole at any length, and an empty table gives no rows.
         """
         shared = WorkerLocal(spark, lambda: self)
         return text_function(lambda t: shared.get().of(t), _PREDICTION, _BLOCK_BYTES)(text)
@@ -210,9 +212,12 @@ def fit_identifier(
 ) -> LanguageIdentifier:
     """Learn from the rows of `labelled` that have a `lang` and a `text` with a letter.
 
-    The models are fitted on a sample of whole, distinct texts with at most `sample_characters`
-    in all, which bounds what is collected and broadcast. Languages get equal shares of at most
-    a quarter. One text in four is held out to set its language's limit, which about a share
+    The models are fitted on a sample of distinct texts with at most `sample_characters` in all,
+    which bounds what is collected and broadcast. Languages get equal shares of at most a quarter.
+    Of a text longer than a quarter of that share, so much is taken, so every language is learnt.
+    Repeated rows change nothing, and from an empty table nothing is learnt.
+
+    One text in four is held out to set its language's limit, which about a share
     `false_rejections` of its texts exceed. A language with under four texts rejects nothing.
     """
     if order < 2:
@@ -236,24 +241,33 @@ def fit_identifier(
 
 
 def _sample(labelled: DataFrame, characters: int) -> DataFrame:
-    """For each language, the texts with the lowest hashes that fit into its share."""
+    """For each language, the distinct pieces of text with the lowest hashes that fill its share.
+
+    A piece is a whole text, unless that is over a quarter of the share.
+    """
     rows = labelled.select(*(F.col(name).cast("string").alias(name) for name in ("lang", "text")))
-    rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    draw = F.pmod(F.xxhash64("text"), F.lit(2**32)) / 2**32
+    rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
+    draw = F.pmod(F.xxhash64("text"), F.lit(2**52)) / 2**52
     rows = rows.withColumns({"length": F.length("text"), "draw": draw})
+    distinct = stored(rows.drop("text").distinct(), "labelled-texts")
 
-    totals = rows.groupBy("lang").agg(F.sum("length"), F.min("draw")).take(_MAX_LABELS + 1)
-    if len(totals) > _MAX_LABELS:
+    languages = distinct.select("lang").distinct().count()
+    if languages > _MAX_LABELS:
         raise ValueError(f"lang has over {_MAX_LABELS} values, so it cannot name a language")
-    share = characters // max(_LEAST_SHARES, len(totals))
+    share = max(characters // max(_LEAST_SHARES, languages), _CALIBRATION_SHARE)
+    longest = share // _CALIBRATION_SHARE
+    totals = distinct.groupBy("lang").agg(F.sum(F.least("length", F.lit(longest))), F.min("draw"))
     # Thinning to about twice the share first keeps a language's window small at any scale.
-    cuts = [(lang, max(2 * share / total, lowest)) for lang, total, lowest in totals]
+    cuts = [(lang, max(2 * share / total, lowest)) for lang, total, lowest in totals.collect()]
     cut = F.create_map(*(F.lit(value) for pair in cuts for value in pair))
-    thinned = rows.where(F.col("draw") <= cut.cast("map<string, double>")[F.col("lang")]).distinct()
+    thinned = rows.where(F.col("draw") <= cut.cast("map<string, double>")[F.col("lang")])
+
+    from_first_letter = F.substring(F.regexp_substr("text", F.lit(f"(?s){_LETTER}.*")), 1, longest)
+    piece = F.when(F.col("length") > longest, from_first_letter).otherwise(F.col("text"))
+    pieces = thinned.select("lang", piece.alias("text"), "draw").distinct()
     in_order = Window.partitionBy("lang").orderBy("draw", "text")
-    used = F.sum("length").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    fitting = thinned.where(F.col("length") <= share).withColumn("used", used)
-    return fitting.where(F.col("used") <= share).select("lang", "text", "draw")
+    used = F.sum(F.length("text")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    return pieces.withColumn("used", used).where(F.col("used") <= share).drop("used")
 
 
 def _hashes(windows: np.ndarray) -> np.ndarray:

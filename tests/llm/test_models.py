@@ -2,13 +2,15 @@
 
 import math
 import random
+import re
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barwright.llm import lm_scoring, queries
+from barwright.llm import language_id, lm_scoring, neighbours, queries
 from barwright.llm.hnsw import Graph
 from barwright.llm.language_id import CharacterModel, Letters, fit_identifier
 from barwright.llm.neighbours import build_index, search
@@ -34,11 +36,15 @@ def embeddings(spark, rows):
     return with_clashes(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
 
 
-def test_the_character_model_is_interpolated_kneser_ney():
-    texts = ["Abracadabra, a cab!", "bad bar 12 barb"]
-    padded = ["  abracadabra a cab ", "  bad bar barb "]
-    counts = {3: Counter(text[i : i + 3] for text in padded for i in range(len(text) - 2))}
-    for size in (2, 1):
+def kneser_ney_by_loops(texts: list[str], order: int):
+    """A function that gives the bits of each character of a text, after learning from `texts`."""
+
+    def grams(text: str) -> list[str]:
+        padded = " " * (order - 1) + "".join(w + " " for w in re.findall(r"[^\W\d]+", text.lower()))
+        return [padded[i : i + order] for i in range(len(padded) - order + 1)]
+
+    counts = {order: Counter(gram for text in texts for gram in grams(text))}
+    for size in range(order - 1, 0, -1):
         counts[size] = Counter(gram[1:] for gram in counts[size + 1])
 
     def probability(gram: str) -> float:
@@ -51,13 +57,56 @@ def test_the_character_model_is_interpolated_kneser_ney():
         mass = max(table[gram] - discount, 0) + discount * len(seen) * probability(gram[1:])
         return mass / sum(seen) if seen else probability(gram[1:])
 
+    return lambda text: [-math.log2(probability(gram)) for gram in grams(text)]
+
+
+def test_the_character_model_is_interpolated_kneser_ney():
+    texts = ["Abracadabra, a cab!", "bad bar 12 barb"]
     model = CharacterModel.fit(Letters.of(texts, 3))
     (total,), (nothing,) = Letters.of(["A crab, Zed", "42"], 3).total_losses([model])
-    scored = "  a crab zed "
-    expected = -sum(math.log2(probability(scored[i : i + 3])) for i in range(len(scored) - 2))
+    expected = sum(kneser_ney_by_loops(texts, 3)("A crab, Zed"))
     assert (total, nothing) == (pytest.approx(expected, rel=1e-5), 0)
 
 
+def test_the_query_is_a_plain_classifier_that_never_sees_held_out_rows(spark, tmp_path):
+    rng, alike = random.Random(2), {"aa": "ka lo mi", "bb": "ka lo ne", "cc": "lo mi ne"}
+    held_out = {n: zlib.crc32(str(n).encode()) % 4 == 2 for n in range(-5, 55)}
+    # With three texts a language, none is set aside for calibration.
+    labels = dict(zip((n for n in held_out if not held_out[n]), [*alike] * 3))
+    texts = {n: prose(rng, 2, rng.choice([*alike.values()])) for n in held_out}
+    texts |= {n: prose(rng, 30, alike[lang]) for n, lang in labels.items()}
+    rows = [(n, text, "misleading" if held_out[n] else labels.get(n)) for n, text in texts.items()]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+
+    taught = {lang: [texts[n] for n in labels if labels[n] == lang] for lang in alike}
+    models = {lang: kneser_ney_by_loops(own, 4) for lang, own in taught.items()}
+    found = queries.predicted_languages(spark, str(tmp_path)).collect()
+    assert {row.doc_id: row.held_out for row in found} == held_out
+    for row in found:
+        chances = {lang: 2 ** -sum(model(texts[row.doc_id])) for lang, model in models.items()}
+        assert row.lang_pred == max(chances, key=chances.get)
+        assert row.score == pytest.approx(chances[row.lang_pred] / sum(chances.values()), rel=1e-4)
+
+
+def test_a_language_of_only_very_long_texts_is_learnt(spark):
+    rng = random.Random(3)
+    rows = [(lang, "1 " * 900 + prose(rng, 2_000, parts)) for lang, parts in LANGUAGES.items()]
+    identifier = fit_identifier(labelled(spark, rows), sample_characters=8_000)
+    found = predictions(spark, identifier, [prose(rng, 20, parts) for parts in LANGUAGES.values()])
+    assert [one.lang_pred for one in found] == list(LANGUAGES)
+
+
+def test_copies_do_not_shrink_the_sample(spark):
+    rng = random.Random(4)
+    rows = [("aa", prose(rng, 20)) for _ in range(600)]
+    plain, crowded = (
+        sorted(language_id._sample(labelled(spark, table), 100_000).collect())
+        for table in (rows, rows + rows[:1] * 60_000)
+    )
+    assert plain == crowded and 200 < len(plain) < 300
+
+
 def test_known_languages_are_kept_and_others_rejected(spark):
     rng = random.Random(1)
     rows = [
@@ -217,13 +266,15 @@ def test_single_precision_is_used_only_where_it_loses_nothing(scale, shift, valu
     assert distances == pytest.approx(np.take_along_axis(exact, nodes, 1), rel=1e-12, abs=0)
 
 
-def test_recall_against_brute_force(spark):
+def test_recall_against_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_QUERIES_AT_ONCE", 50)
     rng = np.random.default_rng(5)
     points = rng.normal(size=(6000, 64)).astype(np.float32)
     points[1:2000] = points[0]
     table = embeddings(spark, list(enumerate(points.tolist())))
     asked = table.where("vec_id % 50 = 0")
-    rows = search(build_index(table, shard_rows=2500), asked).orderBy("query_id", "rank").collect()
+    index = build_index(table, shard_bytes=2500 * 64 * 8)
+    rows = search(index, asked).orderBy("query_id", "rank").collect()
     hits = 0
     for start in range(0, len(rows), 10):
         own, query = rows[start : start + 10], rows[start].query_id
@@ -237,11 +288,12 @@ def test_recall_against_brute_force(spark):
 
 def test_every_shard_is_built_and_searched_in_a_task_of_its_own(spark):
     table = embeddings(spark, list(enumerate(np.random.default_rng(7).random((140, 4)).tolist())))
-    index = build_index(table, shard_rows=20)
+    index = build_index(table, shard_bytes=20 * 4 * 8)
     placed = index.select("shard", F.spark_partition_id()).collect()
     assert sorted(map(tuple, placed)) == [(shard, shard) for shard in range(7)]
     plan = physical_plan(search(index, table))
-    assert plan.count("shufflepartitionidpassthrough") == 2 and "hashpartitioning(task" not in plan
+    # Only the queries are copied; the index takes one shuffle, to the task of its shard.
+    assert plan.count("shufflepartitionidpassthrough") == plan.count("Generate explode") == 1
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
@@ -249,7 +301,7 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     rows = [(5, [1.0, 0.0]), (5, [1.0, 0.0]), (3, [1.0, 1.0]), (2, [1.0, -1.0]), (2, [9.0, 9.0])]
     rows += [(7, [1.0, 0.0]), (None, [1.0, 0.0]), (8, [1.0, 0.0, 0.0]), *enumerate(unusable, 10)]
     table = embeddings(spark, rows)
-    found = search(build_index(table, shard_rows=3), table.where("vec_id >= 8 OR vec_id = 5"))
+    found = search(build_index(table, shard_bytes=48), table.where("vec_id >= 8 OR vec_id = 5"))
     assert sorted(map(tuple, found.collect())) == [(5, 1, 7, 0.0), (5, 2, 2, 1.0), (5, 3, 3, 1.0)]
     assert search(build_index(embeddings(spark, [])), table).isEmpty()
     assert search(build_index(table), embeddings(spark, [])).isEmpty()
