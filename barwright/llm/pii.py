@@ -28,7 +28,8 @@ _LOOK_ALIKES = (
     "αa ιi κk νv οo ρp υu ΑA ΒB ΕE ΖZ ΗH ΙI ΚK ΜM ΝN ΟO ΡP ΤT ΥY ΧX"
 )
 _DIGIT_WORDS = "zero one two three four five six seven eight nine".split()
-# After a bare "at", only these endings make a domain, and only these need no disguised dot.
+# After a bare "at", only these endings make a domain, unless its DOT stands out in capitals.
+# Only these hosts need no disguised dot.
 _ENDINGS = "com|org|net|edu|gov|info|biz|io|co|uk|de|fr|es|eu|ca|au|ch|nl|ru"
 _MAIL_HOSTS = "gmail|googlemail|hotmail|outlook|yahoo|icloud|protonmail|gmx"
 
@@ -48,7 +49,9 @@ _WHOLE_NUMBER = re.compile(
 _DIGIT = "|".join(_DIGIT_WORDS)
 _BRACKETED = r"(?: ?[\[({{<] ?(?:{0}) ?[\])}}>] ?|_{1}_)"
 _AT = _BRACKETED.format("at|@", "at")
-_DOT = rf"(?:{_BRACKETED.format('dot|[.]', 'dot')}| dot )"
+_DOT = rf"(?:{_BRACKETED.format('dot|[.]', 'dot')}| {{1,3}}dot {{1,3}})"
+# After "at", these words begin an ordinary phrase and not a host's name.
+_DETERMINERS = "the|an?|this|that|these|those|my|your|his|her|its|our|their|some|any|each|every"
 _LABEL = r"[a-z0-9-]{1,63}"
 _MORE_LABELS = rf"(?:(?:{_DOT}|\.){_LABEL}){{0,4}}"
 _FLAGS = re.ASCII | re.IGNORECASE
@@ -76,7 +79,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     A span is `disguised` if only the normalised text shows it. Spans may overlap. A null or empty
     text has none, and the time taken is linear in a text's length. Rows are independent, whatever
-    their `doc_id`.
+    their `doc_id`, and an empty table gives none.
     """
 
     def compute(texts: pa.Array) -> pa.Array:
@@ -224,10 +227,13 @@ def _spelled_digit(match: re.Match) -> str:
 
 
 _SPELLED = r"(?:(?:double|triple) )?"
+_BEFORE_OH = [*_DIGIT_WORDS, "oh", "double", "triple"]
+_AFTER_DIGIT = "|".join(rf"(?<=\b{word}[ -]oh)" for word in _BEFORE_OH)
 _TRANSDUCERS = (
     # Soft hyphens, zero-width and directional marks, and the byte order mark.
     _replacing("[\u00ad\u200b-\u200f\u202a-\u202e\u2060-\u2064\ufeff]+", lambda match: ""),
     _without_look_alikes,
+    _replacing(rf"\boh\b(?:{_AFTER_DIGIT}|(?=[ -](?:{_DIGIT}|oh)\b))", lambda match: "zero"),
     _replacing(
         rf"\b(?:(?P<times>double|triple) )?(?P<digit>{_DIGIT})\b"
         rf"(?:,?[ -](?={_SPELLED}(?:{_DIGIT})\b))?",
@@ -236,8 +242,9 @@ _TRANSDUCERS = (
     _replacing(r"\bplus ?(?=[0-9])", lambda match: "+"),
     _replacing(
         rf"{_AT}"
-        rf"| at (?!(?:the|an?) )(?={_LABEL}{_MORE_LABELS}{_DOT}(?:{_ENDINGS})\b)"
-        rf"| at (?=(?:{_MAIL_HOSTS})\.(?:{_ENDINGS})\b)"
+        rf"| {{1,3}}at {{1,3}}(?!(?:{_DETERMINERS}) )"
+        rf"(?={_LABEL}{_MORE_LABELS}(?:{_DOT}(?:{_ENDINGS})\b|(?-i: DOT [a-z]{{2}}))"
+        rf"|(?:{_MAIL_HOSTS})\.(?:{_ENDINGS})\b)"
         rf"| @ (?={_LABEL}{_MORE_LABELS}(?:{_DOT}|\.)(?:{_ENDINGS})\b)",
         lambda match: "@",
     ),

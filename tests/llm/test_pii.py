@@ -144,3 +144,18 @@ def test_the_query_reports_the_patterns_findings_on_the_sample(spark, sample_dir
         assert len(re.findall("[^,]+", row.spans)) == len(spans) + row.n_disguised
         assert row.spans == listed or re.search("[0-9] [0-9].{13}", texts[row.doc_id], re.DOTALL)
         assert list(row[1:5]) == [sum(span[0] == kind for span in spans) for kind in PATTERNS]
+
+
+@pytest.mark.parametrize(
+    ("text", "kinds"),
+    [
+        ("jo AT example DOT xyz", ["email"]),
+        ("jo  at  example  dot  com", ["email"]),
+        ("plus four four two oh seven nine four six oh oh one oh", ["phone"]),
+        ("Look at this dot com", []),
+        ("STARE AT ONE DOT FOREVER", []),
+        ("Oh, oh dear", []),
+    ],
+)
+def test_loose_spellings_are_found_whole_and_plain_phrases_are_not(text, kinds):
+    assert [span[:3] for span in pii.spans_in(text)] == [(kind, 0, len(text)) for kind in kinds]
