@@ -37,7 +37,8 @@ def exact_copies(docs: DataFrame, fingerprint_bits: int = 48) -> DataFrame:
 
     Texts are equal if they are after lower-casing A to Z, and the largest id among them stays.
     A null text is empty. Every row counts towards `group_size`, and all rows of a group that
-    carry its `keep_id` are `kept`. A null id stays only if its group has no other.
+    carry its `keep_id` are `kept`. A null id stays only if its group has no other. Texts are
+    compared whole at any length, and an empty table gives no rows.
 
     Fewer `fingerprint_bits` make the filters smaller and send more unique texts to be compared.
     They never change the result.

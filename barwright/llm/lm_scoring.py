@@ -41,7 +41,9 @@ def cross_entropy_difference(
     the next lower one, down to a uniform choice; that is also the model of an empty target.
 
     A null or empty text has no tokens and null entropies. Every row counts and is scored, also
-    one with a null or repeated id.
+    one with a null or repeated id. A text is scored whole at any length, and an empty table gives
+    no rows. A text that is itself in `target` has been seen by its model, and scores a little lower
+    than a like one that is not.
     """
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
     grams = _Grams(order, tokenizer.size, tokenizer.dtype)

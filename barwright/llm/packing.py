@@ -39,6 +39,7 @@ def pack_along_curve(
 
     A null or empty text is `end_id` alone, and a long one spans as many sequences as it needs.
     Equal keys are ordered by `doc_id`. Every row is packed, also one with a null or repeated id.
+    An empty table gives no rows.
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be positive")

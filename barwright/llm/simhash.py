@@ -36,7 +36,8 @@ def simhash_classes(
     Documents are linked if their fingerprints differ in at most `max_distance` bits, and
     `component_id` is the smallest id that links lead to. A null text, like one without words,
     has fingerprint 0. Rows that share an id count as one document with several fingerprints.
-    A null id passes links on, but names a component only if it has no other.
+    A null id passes links on, but names a component only if it has no other. A text is hashed whole
+    at any length, and an empty table gives no rows.
 
     `bucket_limit` is the most fingerprints that are compared in one place. It never changes
     the result.

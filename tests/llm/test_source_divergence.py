@@ -56,7 +56,7 @@ def by_loops(rows, min_documents: int) -> list[tuple]:
 @pytest.mark.parametrize(("block_groups", "block_terms"), [(128, 8_192), (3, 25)])
 def test_any_cut_of_the_cube_gives_the_exact_sums(spark, block_groups, block_terms):
     rng = random.Random(12)
-    sources = ["hot"] * 6 + ["a", "B", "é", "\U0001f600", "￮", "", None]
+    sources = ["hot"] * 6 + ["a", "B", "é", "\U0001f600", "\uffee", "", None]
     rows = [
         (prose(rng, rng.randint(0, 40), "Ka lo É é x1 _z"), lang, rng.choice(sources))
         for lang in ["en"] * 150 + [None] * 30 + [""] * 10

@@ -78,7 +78,7 @@ def test_the_query_whitens_the_sample(spark, sample_dir):
 def test_odd_vectors_are_left_out_and_copies_are_fitted_once(spark, tmp_path):
     vectors = (np.random.default_rng(3).standard_normal((40, 5)) * [9, 5, 3, 2, 1]).tolist()
     rows = list(enumerate(vectors + [vectors[0]] * 30)) + [(70, vectors[1])] * 2
-    odd = [None, [], [1.0], *([bad, 0.0, 0.0, 0.0, 0.0] for bad in (None, math.nan, math.inf, 1e30))]
+    odd = [None, [], [1.0], *([bad, *[0.0] * 4] for bad in (None, math.nan, math.inf, 1e30))]
     table = spark.createDataFrame(rows + [(None, vector) for vector in odd], COLUMNS)
     with_clashes(table).write.parquet(str(tmp_path / "embeddings.parquet"))
     check_query(spark, str(tmp_path), rows)
