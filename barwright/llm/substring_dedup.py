@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.llm.arrays import Ragged, offsets_of, runs_within
-from barwright.llm.plumbing import settled, shuffle_partitions, texts_of
+from barwright.llm.plumbing import Scratch, settled, shuffle_partitions, sieve, sieved_out, texts_of
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _PACKET = "bucket int, block long, size long, windows binary"
@@ -47,8 +47,13 @@ def dedup_substrings(
     if min(window, first_length, task_windows) < 1:
         raise ValueError("window, first_length and task_windows must be positive")
     texts = settled(texts_of(docs).withColumn("row", F.monotonically_increasing_id()), "texts")
-    repeated = _repeated_windows(texts, window, min(first_length, window), task_windows)
-    rows = texts.join(_covered_spans(repeated, window), "row", "left").select(
+    with Scratch(docs.sparkSession) as levels:
+        repeated = _repeated_windows(texts, window, min(first_length, window), task_windows, levels)
+        spans = _covered_spans(repeated, window)
+    # The text of a document that surely loses nothing is never shuffled.
+    touched, clean = (part(texts, F.col("row"), spans[["row"]]) for part in (sieve, sieved_out))
+    rows = touched.join(spans, "row", "left").unionByName(clean, allowMissingColumns=True)
+    rows = rows.select(
         "doc_id",
         _words(F.col("text")).alias("words"),
         F.coalesce("spans", F.array()).alias("spans"),
@@ -63,19 +68,23 @@ def dedup_substrings(
     )
 
 
-def _repeated_windows(texts: DataFrame, window: int, length: int, task_windows: int) -> DataFrame:
+def _repeated_windows(
+    texts: DataFrame, window: int, length: int, task_windows: int, levels: Scratch
+) -> DataFrame:
     """Packets of the windows of `window` words that repeat, starting from those of `length`."""
 
     def buckets_for(windows: float) -> int:
         return max(shuffle_partitions(texts.sparkSession), math.ceil(windows / task_windows))
 
     buckets = buckets_for(_total(texts, F.octet_length("text")) / _BYTES_PER_WORD)
-    repeated = _surviving(_first_candidates(texts, length, buckets, task_windows), buckets)
-    while length < window and (survivors := _total(repeated, F.col("size"))):
+    candidates = _first_candidates(texts, length, buckets, task_windows)
+    while True:
+        repeated = levels.table(_surviving(candidates, buckets), f"repeated-{length}")
+        if length == window or not (survivors := _total(repeated, F.col("size"))):
+            return repeated
         # At the last level the halves may overlap.
         step, buckets = min(length, window - length), buckets_for(survivors)
-        repeated, length = _surviving(_extended(repeated, step, buckets), buckets), length + step
-    return repeated
+        candidates, length = _extended(repeated, step, buckets), length + step
 
 
 def _first_candidates(texts: DataFrame, length: int, buckets: int, block_words: int) -> DataFrame:
@@ -142,11 +151,12 @@ def _surviving(candidates: DataFrame, buckets: int) -> DataFrame:
         _, repeated = _occurrences(windows[_KEY:])
         ends = offsets_of(repeated)[offsets_of(packets["size"].to_numpy())]
         named = np.vstack([windows[:_KEY, repeated], _name_of(windows[_KEY:, repeated])])
-        senders = zip(packets["bucket"].to_pylist(), packets["block"].to_pylist(), pairwise(ends))
-        return _packets((bucket, block, named[:, a:b]) for bucket, block, (a, b) in senders if a < b)
+        bucket, blocks = packets["bucket"][0].as_py(), packets["block"].to_pylist()
+        replies = zip(blocks, pairwise(ends))
+        return _packets((bucket, block, named[:, a:b]) for block, (a, b) in replies if a < b)
 
     grouped = candidates.repartitionById(buckets, "bucket").groupBy("bucket")
-    return settled(grouped.applyInArrow(judge, _PACKET), "repeated-windows")
+    return grouped.applyInArrow(judge, _PACKET)
 
 
 def _covered_spans(repeated: DataFrame, window: int) -> DataFrame:
