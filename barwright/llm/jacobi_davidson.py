@@ -29,7 +29,7 @@ class Eigenpairs(NamedTuple):
 
 
 def leading_eigenpairs(
-    product: Product, dimensions: int, count: int, inner_steps: int = 6
+    product: Product, dimensions: int, count: int, inner_steps: int = 4
 ) -> Eigenpairs:
     """The `count` largest eigenpairs of a positive semi-definite operator, to double precision.
 
@@ -44,15 +44,14 @@ def leading_eigenpairs(
     for _ in range(_MAX_ITERATIONS):
         values, vectors, residuals = _rayleigh_ritz(basis, _without(locked, product(basis)))
         largest = max(largest, values[0])
-        # Away from the locked vectors, only part of their rounding error is left in a product.
-        rounding = EPSILON * np.sqrt(largest * max(values[0], EPSILON * largest))
         wanted = count - locked.shape[1]
+        # Away from the locked vectors, only part of their rounding error is left in a product.
+        rounding = EPSILON * np.sqrt(largest * np.maximum(values[:wanted], EPSILON * largest))
         converged = np.linalg.norm(residuals[:, :wanted], axis=0) <= _ROUNDINGS * rounding
         done = int(np.cumprod(converged).sum())
         locked = np.hstack([locked, vectors[:, :done]])
         if done == wanted:
-            values, vectors, residuals = _rayleigh_ritz(locked, product(locked))
-            return Eigenpairs(values, vectors, np.linalg.norm(residuals, axis=0))
+            return _measured(locked, product(locked))
 
         pending = np.flatnonzero(~converged)[: room - count]
         kept = vectors[:, done : len(values) - len(pending)]
@@ -108,6 +107,14 @@ def _corrections(
     return minres(projected, -_without(known, residuals), steps, _INNER_TOLERANCE)
 
 
+def _measured(vectors: np.ndarray, images: np.ndarray) -> Eigenpairs:
+    """Each vector's own Rayleigh quotient, which keeps its digits beside far greater ones."""
+    values = np.sum(vectors * images, axis=0)
+    order = np.argsort(-values, kind="stable")
+    residuals = np.linalg.norm(images - vectors * values, axis=0)
+    return Eigenpairs(values[order], vectors[:, order], residuals[order])
+
+
 def _rayleigh_ritz(basis: np.ndarray, images: np.ndarray) -> tuple[np.ndarray, ...]:
     """The best values and vectors within `basis`, largest first, and their residual vectors."""
     small = basis.T @ images

@@ -17,11 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions.numbers import finite
-from barwright.llm.jacobi_davidson import EPSILON, leading_eigenpairs
+from barwright.llm.jacobi_davidson import leading_eigenpairs
 from barwright.llm.plumbing import stored
 
 # A task with fewer numbers than this spends longer starting than multiplying.
 _TASK_NUMBERS = 2**20
+# A direction with less of the total variance cannot be told from one with none.
+_LEAST_SHARE = 1e-18
 
 
 @dataclass(frozen=True)
@@ -60,7 +62,8 @@ class Whitening:
             return pa.ListArray.from_arrays(ends, projected, mask=pa.array(~given))
 
         fits = _sound(vector) & (F.size(vector) == len(origin))
-        return project(F.when(fits, vector.cast("array<double>")))
+        # Otherwise a filter on the result would be pushed below it, and compute it a second time.
+        return project.asNondeterministic()(F.when(fits, vector.cast("array<double>")))
 
 
 def usable_vectors(rows: DataFrame, column: str = "embedding") -> tuple[DataFrame, int]:
@@ -96,7 +99,7 @@ def fit_whitening(rows: DataFrame, column: str = "embedding", components: int =
     try:
         total = float(_summed(centred.map(lambda block: np.square(block).sum()))) / count
         variances, directions, residuals = leading_eigenpairs(product, dimensions, components)
-        real = variances > dimensions * EPSILON * total
+        real = variances > _LEAST_SHARE * total
         variances, directions = variances[real], _oriented(directions[:, real])
         error = _identity_error(centred, count, directions / np.sqrt(variances))
     finally:

@@ -50,6 +50,13 @@ def test_eigenpairs_reach_double_precision_in_a_small_subspace(name):
     assert np.linalg.norm(residuals, axis=0).max() <= 5e-14 * values[0]
 
 
+def test_small_eigenvalues_keep_their_digits_beside_an_outlier():
+    points = np.random.default_rng(4).standard_normal((500, 64))
+    points[0] *= 1e7
+    found = leading_eigenpairs(lambda vectors: points.T @ (points @ vectors), 64, 16)
+    assert np.allclose(found.values, np.linalg.svdvals(points)[:16] ** 2, rtol=1e-8, atol=0)
+
+
 def check_query(spark, data_dir: str, rows) -> None:
     points = [[math.floor(64 * entry) + 10**6 for entry in vector] for _, vector in rows]
     fitted = np.unique(points, axis=0)
