@@ -18,38 +18,42 @@ from barwright.schemas import LONG, TEXT, TRADE, record
 from barwright.session import materialize
 from barwright.sources.files import Folder
 from barwright.sources.keyed_table import UpsertTarget
-from barwright.sources.lines import FileOrder, file_split, numbered_lines
+from barwright.sources.lines import SPLIT, FileOrder, file_split, numbered_lines
 
 REJECTED_LINE = record(symbol=TEXT, line=LONG, value=TEXT, reason=TEXT)
 LINE_KEY = ("symbol", "line")
 
 
-def read_capture(spark: SparkSession, folder: str, order: FileOrder = "name") -> DataFrame:
-    """Every line as `value`, with its upper-cased `symbol` and its `split`."""
+def read_capture(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line as `value`, with its upper-cased `symbol` and its `SPLIT`."""
     if Folder(spark, folder).children(""):
         lines = spark.read.schema(record(value=TEXT, symbol=TEXT)).text(folder)
     else:
         lines = spark.read.text(folder).withColumn("symbol", F.lit(""))
     # Spark gives the folder of an empty symbol the name that it has for null.
     symbol = F.upper(F.coalesce(F.try_url_decode("symbol"), "symbol", F.lit("")))
-    return lines.select(symbol.alias("symbol"), "value", file_split(order))
+    return lines.select(symbol.alias("symbol"), "value", *file_split())
 
 
 def backfill_from_capture(
-    lines: DataFrame, table: UpsertTarget, quarantine: UpsertTarget, size: timedelta = ONE_MINUTE
+    lines: DataFrame,
+    table: UpsertTarget,
+    quarantine: UpsertTarget,
+    size: timedelta = ONE_MINUTE,
+    order: FileOrder = "name",
 ) -> DataFrame:
     """Upsert the bars of a `read_capture`, and return them with `open_line` and `close_line`.
 
-    Lines count from 1 through all files of a symbol, empty and bad ones included, and break ties in
-    trade time. Those that are no trade go to `quarantine`, as `REJECTED_LINE` under `LINE_KEY`.
-    Running it again changes neither table.
+    Lines count from 1 through a symbol's files in their `order`, empty and bad ones included, and
+    break ties in trade time. Those that are no trade go to `quarantine`, as `REJECTED_LINE` under
+    `LINE_KEY`. Running it again changes neither table.
     """
     reason = F.coalesce("reason", F.when(~is_time("ts"), "ts"))
     raw_text = F.when(reason.isNotNull(), F.col("value")).alias("value")
     checked = check_trade_frames(lines).select(
-        *TRADE.names[1:], "split", reason.alias("reason"), raw_text
+        *TRADE.names[1:], *SPLIT, reason.alias("reason"), raw_text
     )
-    with numbered_lines(checked, "symbol") as numbered:
+    with numbered_lines(checked, "symbol", order=order) as numbered:
         trades, rejected = split(numbered, "reason")
         bars = materialize(trade_bars(trades.withColumnRenamed("line", "seq"), size, end_seqs=True))
         for target, rows in ((quarantine, rejected), (table, bars)):

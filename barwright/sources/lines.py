@@ -15,39 +15,45 @@ from barwright.session import cached
 
 FileOrder = Literal["name", "time"]
 
-_DIGITS = 20
+# The columns that say in which split of which file a line was read.
+SPLIT = ("file_path", "file_modification_time", "file_block_start")
 
+_DIGITS = 20
 
-def file_split(order: FileOrder = "name") -> Column:
-    """`split`: where a line of a file source lies, as a value that sorts in reading order.
 
-    Files go by `name`, in which numbers count by their value, or first by the `time` of writing.
-    """
-    if order not in ("name", "time"):
-        raise ValueError(f"order must be 'name' or 'time', not {order!r}")
-    path = F.col("_metadata.file_path")
-    padded = F.regexp_replace(path, "[0-9]+", "0" * _DIGITS + "$0")
-    natural = F.regexp_replace(padded, f"0*([0-9]{{{_DIGITS},}})", "$1").alias("name")
-    written = ["_metadata.file_modification_time"] if order == "time" else []
-    return F.struct(*written, natural, path, "_metadata.file_block_start").alias("split")
+def file_split() -> list[Column]:
+    """The `SPLIT` columns of a file source."""
+    return [F.col("_metadata")[name].alias(name) for name in SPLIT]
 
 
 @contextmanager
-def numbered_lines(lines: DataFrame, *within: str) -> Iterator[DataFrame]:
-    """For the length of a block: `lines` with their `line` from 1, in place of their `split`.
+def numbered_lines(
+    lines: DataFrame, *within: str, order: FileOrder = "name"
+) -> Iterator[DataFrame]:
+    """For the length of a block: `lines` with their `line` from 1, in place of their `SPLIT`.
 
-    `lines` must not have been shuffled since they were read. Each group `within` some columns,
-    which are the same throughout a file, is counted on its own. The rows are cached, since a second
-    scan might split the files elsewhere.
+    Files go by `name`, in which numbers count by their value, or first by the `time` of writing.
+    Each group `within` some columns, which are the same throughout a file, is counted on its own.
+    `lines` must not have been shuffled since they were read. They are cached, since a second scan
+    might split the files elsewhere.
     """
+    if order not in ("name", "time"):
+        raise ValueError(f"order must be 'name' or 'time', not {order!r}")
+    path, written, start = SPLIT
+    files = [written] if order == "time" else []
+    in_order = Window.partitionBy(*within).orderBy(*files, _with_padded_numbers(path), path, start)
     with cached(lines.withColumn("_row", F.monotonically_increasing_id())) as placed:
         sizes = F.min("_row").alias("first"), F.count("*").alias("size")
-        splits = placed.groupBy(*within, "split").agg(*sizes)
-        reached = F.sum("size").over(Window.partitionBy(*within).orderBy("split"))
-        shift = reached - F.col("size") - F.col("first") + 1
-        with cached(splits.select("split", shift.alias("_shift"))) as shifts:
+        splits = placed.groupBy(*within, *SPLIT).agg(*sizes)
+        shift = F.sum("size").over(in_order) - F.col("size") - F.col("first") + 1
+        with cached(splits.select(path, start, shift.alias("_shift"))) as shifts:
             # Counted, the table has a known size, by which Spark may broadcast it.
             shifts.count()
-            numbered = placed.join(shifts, "split")
+            numbered = placed.join(shifts, [path, start])
             line = F.col("_row") + F.col("_shift")
-            yield numbered.withColumn("line", line).drop("split", "_row", "_shift")
+            yield numbered.withColumn("line", line).drop(*SPLIT, "_row", "_shift")
+
+
+def _with_padded_numbers(name: str) -> Column:
+    padded = F.regexp_replace(name, "[0-9]+", "0" * _DIGITS + "$0")
+    return F.regexp_replace(padded, f"0*([0-9]{{{_DIGITS},}})", "$1")

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from barwright.operators.series import Series
 from barwright.session import cached
-from barwright.sources.lines import file_split, numbered_lines
+from barwright.sources.lines import SPLIT, file_split, numbered_lines
 from barwright.sources.parquet import BATCH_BYTES
 from barwright.sources.topics import Topic
 
-# One of these columns says where a frame without a `seq` came from.
-ORIGINS = ("split", "offset")
+# Some of these columns say where a frame without a `seq` came from.
+ORIGINS = (*SPLIT, "offset")
 
 
 def text_frames(spark: SparkSession, folder: str, symbol: str | None = None) -> DataFrame:
@@ -29,11 +29,11 @@ def text_frames(spark: SparkSession, folder: str, symbol: str | None = None) ->
     options = {"recursiveFileLookup": True, "maxBytesPerTrigger": BATCH_BYTES}
     lines = spark.readStream.options(**options).text(folder)
     if symbol is not None:
-        return _stamped(lines, F.lit(symbol), F.col("value"), file_split("time"))
+        return _stamped(lines, F.lit(symbol), F.col("value"), *file_split())
     parts = F.split("value", "\t", 2)
     named = F.when(F.size(parts) == 2, F.try_url_decode(parts[0]))
     value = F.when(named.isNotNull(), parts[1]).otherwise(F.col("value"))
-    return _stamped(lines, named, value, file_split("time"))
+    return _stamped(lines, named, value, *file_split())
 
 
 def topic_frames(topic: Topic, symbol: str | None = None) -> DataFrame:
@@ -51,7 +51,8 @@ def numbered(frames: DataFrame) -> Iterator[DataFrame]:
     A batch takes far longer than a millisecond for each million of its rows, so its numbers end
     before those of the next begin.
     """
-    with (numbered_lines if "split" in frames.columns else _numbered_messages)(frames) as lines:
+    on_topic = "offset" in frames.columns
+    with _numbered_messages(frames) if on_topic else numbered_lines(frames, order="time") as lines:
         yield lines.withColumn("seq", F.col("recv_ts") * 1_000_000 + F.col("line"))
 
 
@@ -61,6 +62,6 @@ def _numbered_messages(frames: DataFrame) -> Iterator[DataFrame]:
         yield Series.balanced(placed, [], ["offset", "_row"], by=F.lit(0)).numbered("line").rows
 
 
-def _stamped(rows: DataFrame, symbol: Column, value: Column, origin: Column) -> DataFrame:
+def _stamped(rows: DataFrame, symbol: Column, value: Column, *origin: Column) -> DataFrame:
     now = F.unix_millis(F.current_timestamp()).alias("recv_ts")
-    return rows.select(symbol.alias("symbol"), now, value.alias("value"), origin)
+    return rows.select(symbol.alias("symbol"), now, value.alias("value"), *origin)
