@@ -33,7 +33,7 @@ from barwright.schemas import (
     TRADE_BAR,
     record,
 )
-from barwright.session import cached
+from barwright.session import cached, meanwhile
 from barwright.sources.append_table import AppendTable
 from barwright.sources.keyed_table import KeyedTable, UpsertTarget
 from barwright.sources.topics import Topic
@@ -149,11 +149,16 @@ def bar_job(
         late = F.when(closed(clock.floor_to("ts", width), front), LATE)
         return checked.withColumns({"front": front, "reason": F.coalesce("reason", late)})
 
-    def fold_in(fresh: DataFrame, known: DataFrame, batch: str) -> None:
+    def apply(parts: DataFrame, known: DataFrame, batch: str) -> None:
+        fresh = parts.where(F.col("start").isNotNull())
+        rejects = parts.where(F.col("reject").isNotNull()).select("reject.*")
+        accounts = partial(quarantine.append, rejects, batch), partial(ledger.enter, parts, batch)
         if watermark is None and memory.version:
             known = known.where(near(fresh, ("start", "start"), ("start", "start"), 0))
         with cached(kind.merged(fresh, known)) as merged:
-            target.upsert(kind.finish(merged.where("changed")))
+            with meanwhile(spark, *accounts):
+                target.upsert(kind.finish(merged.where("changed")))
+            # This comes last, since it marks the batch as applied.
             if watermark is None:
                 memory.upsert(merged.where("changed"), batch=batch)
             else:
@@ -161,14 +166,12 @@ def bar_job(
 
     def write(rows: DataFrame, batch: str) -> None:
         if not memory.has_applied(batch):
-            checked, known, reject = kind.check(rows), memory.read(), F.col("reject")
+            checked, known = kind.check(rows), memory.read()
             with (
                 cached(checked) if per_message else nullcontext(),
                 cached(_parts(kind, judged(checked, known), width)) as parts,
             ):
-                quarantine.append(parts.where(reject.isNotNull()).select("reject.*"), batch)
-                ledger.enter(parts, batch)
-                fold_in(parts.where(F.col("start").isNotNull()), known, batch)
+                apply(parts, known, batch)
         after_batch(batch)
 
     target.create()

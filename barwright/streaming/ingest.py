@@ -19,7 +19,7 @@ from barwright.operators.messages import (
 )
 from barwright.operators.validation import split
 from barwright.schemas import REJECTED_FRAME
-from barwright.session import cached
+from barwright.session import cached, meanwhile
 from barwright.sources.append_table import AppendTable
 from barwright.sources.raw_frames import ORIGINS, numbered
 from barwright.sources.topics import Topic
@@ -71,8 +71,8 @@ def _ingest(
     def write(rows: DataFrame, batch: str) -> None:
         with (cached if "seq" in rows.columns else numbered)(rows) as frames:
             valid, rejected = split(frames, "reason", strict=strict)
-            topic.publish(valid.select("seq", canonical_symbol().alias("key"), "value"), batch)
-            quarantine.append(rejected, batch)
+            with meanwhile(rows.sparkSession, lambda: quarantine.append(rejected, batch)):
+                topic.publish(valid.select("seq", canonical_symbol().alias("key"), "value"), batch)
 
     topic.create()
     reason = F.coalesce("reason", F.when(F.col("symbol").isNull(), "symbol"))
