@@ -68,7 +68,7 @@ def _parser() -> argparse.ArgumentParser:
 
     stored = argparse.ArgumentParser(add_help=False, parents=[places])
     stored.add_argument(
-        "--history", action="store_true", help="use the bars that are laid out by day instead"
+        "--history", action="store_true", help="write to the bars that are laid out by day instead"
     )
 
     days = argparse.ArgumentParser(add_help=False)
@@ -117,11 +117,11 @@ def _parser() -> argparse.ArgumentParser:
     capture.add_argument("--capture", required=True, help="holds a folder symbol=<name> per feed")
     capture.add_argument("--file-order", choices=("name", "time"), default="name")
 
-    command("train", _train, stored).add_argument(
+    command("train", _train, places, days).add_argument(
         "--model", required=True, help="the new folder to save the model in"
     )
 
-    forecast = command("forecast", _forecast, stored, output)
+    forecast = command("forecast", _forecast, places, days, output)
     forecast.add_argument(
         "--predictor",
         default="barwright.models.predictors:Autoregression",
@@ -263,8 +263,8 @@ def _backfill(options: argparse.Namespace) -> None:
 def _backfill_capture(options: argparse.Namespace) -> None:
     """Rebuild trade bars from recorded text files of the raw feed, while their job is stopped."""
     flow = _open_flow(options, TRADE_FEED)
-    lines = read_capture(flow.spark, options.capture, options.file_order)
-    backfill_from_capture(lines, flow.bars, flow.bad_lines, timedelta(seconds=options.bar_seconds))
+    lines, size = read_capture(flow.spark, options.capture), timedelta(seconds=options.bar_seconds)
+    backfill_from_capture(lines, flow.bars, flow.bad_lines, size, options.file_order)
 
 
 def _store_days(options: argparse.Namespace) -> None:
@@ -296,13 +296,13 @@ def _compact(options: argparse.Namespace) -> None:
 
 def _train(options: argparse.Namespace) -> None:
     """Fit a bar tokenizer and sequence model to the whole trade-bar table, and save them."""
-    series = to_ohlcv(_open_flow(options, TRADE_FEED).bars.read())
+    series = to_ohlcv(_open_flow(options, TRADE_FEED).read_bars(options.days))
     tokens.train(tokens.standardised_runs(series)).save(_session(), options.model)
 
 
 def _forecast(options: argparse.Namespace) -> None:
     """Forecast every symbol from the trade-bar table."""
-    series = to_ohlcv(_open_flow(options, TRADE_FEED).bars.read())
+    series = to_ohlcv(_open_flow(options, TRADE_FEED).read_bars(options.days))
     sizes = options.lookback, options.horizon
     if options.model:
         bars = token_forecast.forecast(series, options.model, *sizes, hold_out=options.hold_out)

@@ -180,13 +180,21 @@ class Flow:
         self.bars.upsert(self.feed.bars_on(events, days, size))
 
     def store_days(self, days: Days | None = None) -> None:
-        """Upsert the bars of some `days`, or of all, into the `history`."""
-        bars = self.bars.read()
-        if days:
-            bounds = days[0], days[1] + timedelta(days=1)
-            first, end = (F.lit(day).cast(schemas.TIME) for day in bounds)
-            bars = bars.where((F.col("window_start") >= first) & (F.col("window_start") < end))
-        self.history.upsert(bars)
+        """Upsert the live bars of some `days`, or of all, into the `history`."""
+        self.history.upsert(self._live_bars(days))
+
+    def read_bars(self, days: Days | None = None) -> DataFrame:
+        """The bars of some `days`, or of all: the live ones, and the history's that those lack."""
+        live = self._live_bars(days)
+        older = self.history.read(days).join(live, list(schemas.BAR_KEY), "left_anti")
+        return live.unionByName(older)
+
+    def _live_bars(self, days: Days | None) -> DataFrame:
+        bars, start = self.bars.read(), F.col("window_start")
+        if days is None:
+            return bars
+        first, end = (F.lit(day).cast(schemas.TIME) for day in (days[0], days[1] + timedelta(1)))
+        return bars.where((start >= first) & (start < end))
 
     def _table(self, place: str, schema: StructType, partition: str | None = None) -> AppendTable:
         path = f"{self.root}/{place}/{self.feed.topic_name}"

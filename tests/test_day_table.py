@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 
 from barwright.plans import history, history_sql
-from barwright.schemas import DOUBLE, TEXT, TIME, record
+from barwright.schemas import DOUBLE, TEXT, TIME, TRADE_BAR, record
 from barwright.sources.day_table import DayTable
 from barwright.sources.files import Folder
+from barwright.streaming.market import TRADE_FEED, Flow
 from tests.support import assert_same_rows, crashing_at, expected, frame, minute, physical_plan
 
 BAR = record(window_start=TIME, symbol=TEXT, total=DOUBLE)
@@ -63,6 +64,17 @@ def test_an_interrupted_backfill_leaves_whole_days_and_is_completed_by_another(s
     assert_same_rows(table.read(), AFTERWARDS)
 
 
+def test_live_bars_are_read_over_the_history(spark, tmp_path):
+    def bars(price: float, *minutes: int) -> list[tuple]:
+        return [(minute(at), "A", *[price] * 8) for at in minutes]
+
+    flow = Flow.in_folder(spark, TRADE_FEED, str(tmp_path))
+    flow.history.upsert(frame(spark, TRADE_BAR, bars(1.0, -1, 0, 1)))
+    flow.bars.upsert(frame(spark, TRADE_BAR, bars(2.0, 1, 1_439, 1_440)))
+    assert_same_rows(flow.read_bars(), bars(1.0, -1, 0) + bars(2.0, 1, 1_439, 1_440))
+    assert_same_rows(flow.read_bars((NEW_YEAR, NEW_YEAR)), bars(1.0, 0) + bars(2.0, 1, 1_439))
+
+
 def test_the_days_to_backfill_and_to_read_are_settings(spark, odd_dir):
     days = (date(2023, 12, 31), NEW_YEAR)
     listed = history.bar_store_by_day(spark, odd_dir, (NEW_YEAR, NEW_YEAR), days)
