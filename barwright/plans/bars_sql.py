@@ -86,11 +86,13 @@ TRADE_BARS_UPSERT = _upserted("trade_bar_history", TRADE_BARS_1MIN)
 BOOK_BARS_UPSERT = _upserted("book_bar_history", BOOK_BARS_1MIN)
 
 
-def _catch_up(topic: str, decoded: str) -> str:
+def catch_up_report(topic: str, decoded: str, batch: str = "place // ((total + 3) // 4)") -> str:
+    """SQL for the batches of a topic, given the `batch` of a message's `place` in their `total`."""
     return f"""
     WITH placed AS (
-        SELECT seq, (row_number() OVER (ORDER BY seq) - 1) // ((count(*) OVER () + 3) // 4) AS part
-        FROM {topic}_messages),
+        SELECT seq, dense_rank() OVER (ORDER BY {batch}) - 1 AS part
+        FROM (SELECT seq, row_number() OVER (ORDER BY seq) - 1 AS place, count(*) OVER () AS total
+              FROM {topic}_messages)),
     batches AS (
         SELECT part, count(*) AS messages, min(seq) AS first_seq, max(seq) AS last_seq
         FROM placed GROUP BY part),
@@ -105,5 +107,5 @@ def _catch_up(topic: str, decoded: str) -> str:
 
 
 TOPIC_BACKLOG_CATCHUP = f"""
-({_catch_up("trade", DECODED_TRADES)}) UNION ALL ({_catch_up("book", DECODED_LEVELS)})
+({catch_up_report("trade", DECODED_TRADES)}) UNION ALL ({catch_up_report("book", DECODED_LEVELS)})
 """
