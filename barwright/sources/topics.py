@@ -29,7 +29,7 @@ class Topic(Protocol):
         """Make sure that the topic can be subscribed to before anything is published."""
 
     def publish(self, messages: DataFrame, batch: str | None = None) -> None:
-        """Send `messages`. `batch` names the attempt, so that a repeat can be recognised."""
+        """Send `messages`. `batch` names them, so that a repeat can be recognised."""
 
     def read(self) -> DataFrame:
         """Every message so far."""
@@ -41,7 +41,7 @@ class Topic(Protocol):
         """A `job` over the bare `stream`, kept from the messages that were sent twice."""
 
     def for_backlog(self, batch_messages: int) -> "Topic":
-        """The topic as a job needs it that takes the next `batch_messages` at a time."""
+        """This topic, set up for a job that takes its next `batch_messages` at a time."""
 
 
 @dataclass(frozen=True)

@@ -10,18 +10,19 @@ waiting for the rest of theirs. Messages without labels, from other producers, p
 import uuid
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.schemas import LONG, MESSAGE, TEXT, record
 from barwright.session import cached
-from barwright.streaming.job import Job
+from barwright.streaming.job import Job, batch_number
 
 # A marker is a message without a value, and the only one that has a `total`.
 LABELS = record(batch=TEXT, attempt=TEXT, index=LONG, total=LONG)
 
 _IDENTITY = ["attempt", "index"]
-_TAKEN = record(batch=TEXT, taken_in=TEXT)
+# `unfinished` names the attempt that was taken, if some of its messages were still missing.
+_TAKEN = record(batch=TEXT, taken_in=LONG, unfinished=TEXT)
 
 
 def labelled(messages: DataFrame, batch: str | None = None) -> tuple[DataFrame, DataFrame]:
@@ -37,51 +38,59 @@ def labelled(messages: DataFrame, batch: str | None = None) -> tuple[DataFrame,
 
 
 def committed(messages: DataFrame) -> DataFrame:
-    """Of labelled `messages` at rest, those of one whole attempt at each batch, and all others'."""
-    own = messages.where(F.col("attempt").isNotNull())
-    return _delivered(messages, own, _whole_attempts(own))
+    """Of labelled `messages` at rest, those of one marked attempt at each batch, and all others."""
+    foreign = F.col("attempt").isNull()
+    own = messages.where(~foreign)
+    return _delivered(messages.where(foreign), own, _ready_attempts(own, overdue=F.lit(True)))
 
 
-def committed_only(job: Job, messages: DataFrame) -> Job:
+def committed_only(job: Job, messages: DataFrame, patience: int = 360) -> Job:
     """`job` over a stream of labelled `messages`, of which it is given the `committed` ones.
 
-    An attempt that never becomes whole, because its publisher gave up or the broker has dropped
-    part of it, stays in the table `waiting` of the job's progress.
+    A broker may have dropped part of its oldest batches. So a marked attempt of which nothing has
+    come for `patience` micro-batches is taken as it is, and if more of it comes, that passes too.
+    An attempt without a marker stays in the job's table `waiting` until its batch is sent again.
     """
-    spark = messages.sparkSession
-    waiting = (job.progress / "waiting").state_table(spark, messages.schema.toNullable(), _IDENTITY)
+    spark, held = messages.sparkSession, record(messages.schema.toNullable(), read_in=LONG)
+    waiting = (job.progress / "waiting").state_table(spark, held, _IDENTITY)
     taken = (job.progress / "taken").state_table(spark, _TAKEN, ["batch"])
 
     def write(rows: DataFrame, batch: str) -> None:
         if waiting.has_applied(batch):
             return
+        number, attempt = F.lit(batch_number(batch)), F.col("attempt")
         # If this micro-batch has run before, it must come to the same end again.
-        earlier = taken.read().where(F.col("taken_in") != batch)
-        with cached(rows):
-            fresh = rows.where(F.col("attempt").isNotNull()).join(earlier, "batch", "left_anti")
-            own = fresh.unionByName(waiting.read())
-            with cached(_whole_attempts(own)) as whole:
-                any_whole = whole.count() > 0
-                job.write(_delivered(rows, own, whole), batch)
-                if any_whole:
-                    taken.upsert(whole.withColumn("taken_in", F.lit(batch)))
-                    waiting.replace(own.join(whole, "batch", "left_anti"), batch=batch)
+        earlier = taken.read().where(F.col("taken_in") < number)
+        with cached(rows.join(earlier, "batch", "left").withColumn("read_in", number)) as known:
+            passing = known.where(attempt.isNull() | (attempt == F.col("unfinished")))
+            fresh = known.where(attempt.isNotNull() & F.col("taken_in").isNull())[held.names]
+            own = fresh.union(waiting.read())
+            with cached(_ready_attempts(own, F.max("read_in") <= number - patience)) as ready:
+                any_ready = ready.count() > 0
+                job.write(_delivered(passing[rows.columns], own, ready), batch)
+                if any_ready:
+                    taken.upsert(ready.withColumn("taken_in", number))
+                    waiting.replace(own.join(ready, "batch", "left_anti"), batch=batch)
                 else:
                     waiting.upsert(fresh.dropDuplicates(_IDENTITY), batch=batch)
 
     return replace(job, stream=messages, write=write)
 
 
-def _whole_attempts(own: DataFrame) -> DataFrame:
-    """For each `batch` that has one, an `attempt` with its marker and all its messages."""
+def _ready_attempts(own: DataFrame, overdue: Column) -> DataFrame:
+    """For each `batch`, a marked `attempt` with all its messages, or else one that is `overdue`."""
     total = F.col("total")
     marked = own.join(own.where(total.isNotNull()).select("attempt"), "attempt", "left_semi")
-    distinct = marked.select(*LABELS.names).distinct().groupBy("batch", "attempt")
-    whole = distinct.agg((F.count_if(total.isNull()) == F.max(total)).alias("whole")).where("whole")
-    return whole.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-
-
-def _delivered(messages: DataFrame, own: DataFrame, whole: DataFrame) -> DataFrame:
-    sent = own.where(F.col("total").isNull())
-    released = sent.join(whole, "attempt", "left_semi").dropDuplicates(_IDENTITY)
-    return messages.where(F.col("attempt").isNull()).unionByName(released).drop(*LABELS.names)
+    missing = F.max(total) - F.count_distinct(F.when(total.isNull(), F.col("index")))
+    figures = missing.alias("missing"), overdue.alias("due")
+    attempts = marked.groupBy("batch", "attempt").agg(*figures)
+    ready = attempts.where((F.col("missing") == 0) | F.col("due")).groupBy("batch")
+    best = ready.agg(F.min(F.struct("missing", "attempt")).alias("best"))
+    unfinished = F.when(F.col("best.missing") > 0, F.col("best.attempt"))
+    return best.select("batch", "best.attempt", unfinished.alias("unfinished"))
+
+
+def _delivered(passing: DataFrame, own: DataFrame, ready: DataFrame) -> DataFrame:
+    released = own.join(ready, "attempt", "left_semi").dropDuplicates(_IDENTITY)
+    both = passing.union(released[passing.columns])
+    return both.where(F.col("total").isNull()).drop(*LABELS.names)

@@ -95,6 +95,23 @@ def test_a_batch_is_read_once_when_one_attempt_at_it_is_whole(spark, topic, tmp_
     assert (state("taken"), state("waiting")) == ([("a",), ("b",)], [])
 
 
+def test_a_batch_that_the_broker_has_partly_dropped_is_taken_in_the_end(spark, topic, tmp_path):
+    sent, marker = commits.labelled(messages(spark, 1, 2, 3), "old")
+    topic.send(to_kafka_records(sent.where("seq = 3").unionByName(marker)))
+    assert tuples(topic.read().select("seq")) == [(3,)]
+
+    table, progress = AppendTable(spark, f"{tmp_path}/read", MESSAGE), Progress(f"{tmp_path}/job")
+    labelled = from_kafka_records(topic.records(spark.readStream))
+    job = commits.committed_only(Job(topic.stream(), table.append, progress), labelled, patience=1)
+    run(job)
+    assert table.read().isEmpty()
+    topic.publish(messages(spark, 4), "new")
+    run(job)
+    topic.send(to_kafka_records(sent.where("seq = 2")))
+    run(job)
+    assert sorted(row.seq for row in table.read().collect()) == [2, 3, 4]
+
+
 def test_every_job_on_a_broker_counts_a_repeated_batch_once(spark, topic, tmp_path):
     for _ in range(2):
         topic.publish(messages(spark, 1, 2, 3).union(frame(spark, MESSAGE, [(4, "A", "?")])), "a")
