@@ -30,6 +30,8 @@ _LAST_KEY_WINS = "spark.sql.variant.allowDuplicateKeys"
 # Spark's cast also reads `NaN`, `0x1p3`, `1d` and padded text. Without any character beyond
 # these, what it reads is a decimal number.
 _NOT_DECIMAL = "[^0-9.eE+-]"
+# How the parser writes out a value that is no string. A number too large for it gets quotes.
+_LIKE_ANOTHER_TYPE = r'^(?:[\[{"]|(?:true|false|[0-9.eE+-]+|-?Infinity)$)'
 
 # The VARIANT types that may be read as each Spark type. Quoted numbers are not among them.
 _ACCEPTED = {
@@ -46,14 +48,14 @@ def decode(
     careful: Callable[[Column], Column],
     *,
     named_as: DataType | None = None,
-    finish: Callable[[Column], Column] = lambda parsed: parsed,
+    doubtful: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Add `doc`: the column `value` as `wire_type`, null unless it is one whole JSON value.
 
-    `named_as` renames the fields by position, which is the only way to tell apart keys that differ
-    in case alone, and `finish` then converts the value. `careful` builds the same result from a
-    VARIANT, with nulls for the parts that are mistyped. Of a repeated key the last value counts,
-    for which this turns on `spark.sql.variant.allowDuplicateKeys` in the session.
+    `careful` builds the same value from a VARIANT, with nulls for the parts that are mistyped. It
+    is also used where the parsed value is `doubtful`. `named_as` renames the fields by position,
+    which is the only way to tell apart keys that differ in case alone. Of a repeated key the last
+    value counts, for which this turns on `spark.sql.variant.allowDuplicateKeys` in the session.
     """
     rows.sparkSession.conf.set(_LAST_KEY_WINS, "true")
     secret, kind = secrets.randbits(62), named_as or wire_type
@@ -64,11 +66,13 @@ def decode(
     quick = F.col("_quick")
     first, second = (F.get(quick[key], place).cast(kind) for place in (0, 1))
     clean = quick["stumbled"].isNull() & (_innermost(kind, second) == str(secret))
+    if doubtful is not None:
+        clean &= ~doubtful(first)
 
     slow = F.col("_slow")
     last = F.try_variant_get(slow, f"$.{key}[1]", "variant")
     sealed = F.to_json(last) == json.dumps(seal, separators=(",", ":"))
-    doc = F.when(clean, finish(first)).when(
+    doc = F.when(clean, first).when(
         sealed, careful(F.try_variant_get(slow, f"$.{key}[0]", "variant"))
     )
     parsed = rows.withColumn("_quick", F.from_json(envelope, envelope_type, _STRICT)).withColumn(
@@ -117,12 +121,12 @@ def typed_field(variant: Column, key: str, kind: str) -> Column:
     return F.when(found.rlike(_ACCEPTED[kind]), F.try_variant_get(variant, f"$.{key}", kind))
 
 
-def quoted_text(variant: Column) -> Column:
-    """The text of a VARIANT that JSON gave in quotes, else null.
+def maybe_unquoted(text: Column) -> Column:
+    """Whether a parsed string could have been a number, a flag, a list or an object in the JSON.
 
-    Asked for a string, `from_json` would turn a number or a list into text without complaint.
+    `from_json` turns those into text without complaint, so only a VARIANT can tell.
     """
-    return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))
+    return text.rlike(_LIKE_ANOTHER_TYPE).eqNullSafe(True)
 
 
 def field_text(variant: Column, key: str) -> Column:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType, VariantType
+from pyspark.sql.types import ArrayType, StructType
 
 from barwright.functions.clock import is_time
 from barwright.functions.json_text import (
@@ -10,7 +10,7 @@ from barwright.functions.json_text import (
     decode,
     field_text,
     is_object,
-    quoted_text,
+    maybe_unquoted,
     typed_field,
 )
 from barwright.functions.numbers import finite, first_failure
@@ -84,23 +84,12 @@ def _careful_levels(message: Column) -> Column:
     return F.transform(items, lambda item: _careful_record(_LEVEL_WIRE, item))
 
 
-def _as_parsed(wire: StructType) -> StructType:
-    """`wire` with its symbol as a VARIANT, which keeps the type that JSON gave it."""
-    return record(record(symbol=VariantType()), wire[1:])
-
-
-def _typed_record(wire: StructType, parsed: Column) -> Column:
-    rest = [parsed[name].alias(name) for name in wire.names[1:]]
-    symbol = quoted_text(parsed["symbol"]).alias("symbol")
-    return F.when(parsed.isNotNull(), F.struct(symbol, *rest))
-
-
 def _with_levels(messages: DataFrame, *kept: str) -> DataFrame:
     return decode(
         messages.select("seq", *kept, "value"),
-        ArrayType(_as_parsed(_LEVEL_WIRE)),
+        ArrayType(_LEVEL_WIRE),
         _careful_levels,
-        finish=lambda levels: F.transform(levels, lambda level: _typed_record(_LEVEL_WIRE, level)),
+        doubtful=lambda levels: F.exists(F.array_distinct(levels["symbol"]), maybe_unquoted),
     )
 
 
@@ -122,9 +111,9 @@ def check_trade_messages(messages: DataFrame, *kept: str) -> DataFrame:
     """
     parsed = decode(
         messages.select("seq", *kept, "value"),
-        _as_parsed(_TRADE_WIRE),
+        _TRADE_WIRE,
         lambda item: _careful_record(_TRADE_WIRE, item),
-        finish=lambda trade: _typed_record(_TRADE_WIRE, trade),
+        doubtful=lambda trade: maybe_unquoted(trade["symbol"]),
     ).withColumn("reason", _reason(F.col("doc")))
     return parsed.select(
         "seq",

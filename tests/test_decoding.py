@@ -143,14 +143,13 @@ def test_trade_messages_need_unquoted_numbers_but_no_side(spark):
 
 def test_a_symbol_is_judged_by_its_parsed_type_however_its_key_is_spelled(spark):
     rest = '"ts":1,"price":1,"qty":1}'
+    others = f"5 -0 0.10 1E+3 1e999 -1e999 {'9' * 50} true false [] [1] {{}} null".split()
     symbols = {
-        **{f'{{"\\u0073ymbol":{value},': None for value in ("5", "true", '["A"]', "{}", "null")},
-        '{"\\u0073ymbol":"5",': "5",
+        **{f'{{"\\u0073ymbol" : {value} ,': None for value in others},
+        **{f'{{"\\u0073ymbol":"{value}",': value for value in [*others, "1INCH", ""]},
         '{"symbol":"A","symbol":5,': None,
         '{"symbol":5,"symbol":"A",': "A",
         '{"other":{"symbol":5},"symbol":"\\u00d6\\"",': 'Ö"',
-        '{"symbol":"",': "",
-        '{"symbol":"null",': "null",
         f'{{"symbol":"{"long" * 99}",': "long" * 99,
     }
     wanted = [(symbol, "symbol" if symbol is None else None) for symbol in symbols.values()]
