@@ -1,6 +1,10 @@
 """Banded bit-parallel edit distance, and a cheap bound on it, as Spark SQL expressions.
 
-Strings are held as UTF-32, in which any character is reached in constant time.
+Strings are held as UTF-32, in which any character is reached in constant time. A row or column of
+the matrix is held as words, whose bits `up` and `down` mark the cells that are one more or one less
+than the cell before (Myers, 1999). Only the diagonals are computed that an alignment within the
+limit can touch. Values never fall along that of the last cell, so a pair is given up as soon as the
+`cost` there passes the limit.
 """
 
 from collections.abc import Callable
@@ -11,6 +15,7 @@ from pyspark.sql import functions as F
 _WIDTH = 4
 # The sum of two such words still fits into a long.
 _WORD_BITS = 62
+_FULL_WORD = 2**_WORD_BITS - 1
 _COLUMNS_AT_ONCE = 8
 # Limits that are tried before a greater one, so that the work follows the true distance.
 _NARROW_LIMITS = [_WORD_BITS * 4**power - 1 for power in range(10)]
@@ -27,7 +32,10 @@ def bounded_edit_distance(longer: Column, shorter: Column, limit: int | Column)
 
     def widening(a: Column, b: Column) -> Column:
         def attempt(found: Column, tried: Column) -> Column:
-            return F.coalesce(found, F.when(_size(a) - _size(b) <= tried, _banded(a, b, tried)))
+            narrow = F.when(tried < _WORD_BITS, _along_diagonals(a, b, tried))
+            cost = narrow.otherwise(_in_stripes(a, b, tried))
+            within = let(cost, lambda edits: F.when(edits <= tried, edits))
+            return F.coalesce(found, F.when(_size(a) - _size(b) <= tried, within))
 
         limits = F.array_append(F.filter(F.lit(_NARROW_LIMITS), lambda k: k < limit), limit)
         return F.coalesce(F.aggregate(limits, F.lit(None).cast("int"), attempt), limit + 1)
@@ -68,153 +76,172 @@ def sketches_allow(first: Column, second: Column, limit: int) -> Column:
     return F.bit_count(first.bitwiseXOR(second)) <= 4 * limit
 
 
-def _banded(a: Column, b: Column, limit: Column) -> Column:
-    """The distance if it is at most `limit`, else null.
-
-    The band holds just the diagonals from which the last cell can be reached within the limit.
-    """
-    gap = _size(a) - _size(b)
+def _along_diagonals(a: Column, b: Column, limit: Column) -> Column:
+    """The cost for a band that fits into one word, which slides down the matrix (Hyyrö, 2003)."""
+    gap, band = _size(a) - _size(b), _ones(limit + 1)
     slack = F.shiftright(limit - gap, 1)
-    bits = F.ceil((limit + 1) / F.ceil((limit + 1) / _WORD_BITS)).cast("int")
-    layout = F.struct(
-        # No path through the rows above the matrix is shorter, whatever they hold.
-        F.concat(_wide(F.repeat(F.lit(" "), slack)), a).alias("rows"),
-        F.sequence(F.lit(0), limit, bits).alias("starts"),
-        bits.alias("bits"),
-        _ones(bits).alias("mask"),
-        ((slack + gap) / bits).cast("int").alias("last_word"),
-        ((slack + gap) % bits).alias("last_bit"),
-    )
-
-    def sweep(band: _Band) -> Column:
+
+    def step(state: Column, equal: Column, mask: Column, last: Column) -> Column:
+        def following(same: Column) -> Column:
+            (rises, falls), shifted = _changes(state["word"], same), F.shiftright(same, 1)
+            word = _next_word(shifted, rises, falls, mask)
+            return _record(word=word, cost=state["cost"] + 1 - F.getbit(same, last))
+
+        return let(_same_as_diagonal(state["word"], equal, mask), following)
+
+    def sweep(layout: Column) -> Column:
+        rows, mask, last = layout["rows"], layout["mask"], layout["last"]
+
         def advance(state: Column, column: Column) -> Column:
-            characters = _slice(b, column, F.lit(_COLUMNS_AT_ONCE))
+            def matches(window: Column) -> Column:
+                def of(character: Column, at: Column) -> Column:
+                    return _places_of(character, F.substring(window, at + 1, limit + 1))
+
+                return F.transform(_characters(text), of)
+
+            text, lowest = _slice(b, column, _COLUMNS_AT_ONCE), F.bit_count(state["word"]["down"])
+            # A valley on whose floor the characters match stays as it is.
+            on_floor = _slice(rows, column + lowest, _COLUMNS_AT_ONCE) == text
+            steady = on_floor & (state["word"] == _valley(lowest, mask))
+            columns = let(_narrow(_slice(rows, column, limit + _COLUMNS_AT_ONCE)), matches)
+            moved = F.aggregate(columns, state, lambda now, equal: step(now, equal, mask, last))
             idle = (state["cost"] > limit) | (column >= _size(b))
-            unchanged = idle | band.is_steady(state, column, characters)
-            return F.when(unchanged, state).otherwise(band.across(state, column, characters))
+            return F.when(idle | steady, state).otherwise(moved)
 
         columns = F.sequence(F.lit(0), _size(b), F.lit(_COLUMNS_AT_ONCE))
-        return F.aggregate(columns, _state(band.valley(slack), gap), advance)["cost"]
+        return F.aggregate(columns, _record(word=_valley(slack, mask), cost=gap), advance)["cost"]
 
-    def either(bound: Column) -> Column:
-        return F.when(limit < _WORD_BITS, sweep(_Band(bound))).otherwise(sweep(_WideBand(bound)))
+    return let(_record(rows=_indented(a, slack), mask=band, last=slack + gap), sweep)
 
-    return let(let(layout, either), lambda edits: F.when(edits <= limit, edits))
 
+def _in_stripes(a: Column, b: Column, limit: Column) -> Column:
+    """The cost for a band of any width. A word of rows at a time crosses the band, tile by tile.
 
-class _Band:
-    """Myers' bit vectors along a band of diagonals (Hyyrö, 2003) that fits into one word.
-
-    A column's `up` and `down` mark where a cell is one more or one less than the cell above. `cost`
-    follows the diagonal of the last cell, along which values never fall.
+    The state is the `edge` above the stripe, a word for each tile, and the value at its `corner`.
     """
+    gap, filler = _size(a) - _size(b), _WORD_BITS - _size(a) % _WORD_BITS
+    slack = F.shiftright(limit - gap, 1)
 
-    def __init__(self, layout: Column):
-        self.layout = layout
-        self.starts, self.bits, self.mask = layout["starts"], layout["bits"], layout["mask"]
+    def share(columns: Column, tile: Column) -> Column:
+        return F.greatest(F.least(columns - tile * _WORD_BITS, F.lit(_WORD_BITS)), F.lit(0))
 
-    def valley(self, lowest: Column) -> Column:
-        """The words of a column whose cells rise by one at each step from a `lowest` diagonal."""
-        return _word(_ones(lowest).bitwiseXOR(self.mask), _ones(lowest))
+    def climb(edge: Column, columns: Column) -> Column:
+        def within(word: Column, tile: Column) -> Column:
+            taken = _ones(share(columns, tile))
+            up, down = (F.bit_count(word[way].bitwiseAND(taken)) for way in ("up", "down"))
+            return up - down
 
-    def is_steady(self, state: Column, column: Column, characters: Column) -> Column:
-        """Whether the state is a valley on whose floor the `characters` match, and so stays."""
-        lowest = self._falls(state["words"])
-        floor = _slice(self.layout["rows"], column + lowest, F.lit(_COLUMNS_AT_ONCE))
-        return (floor == characters) & let(lowest, lambda at: state["words"] == self.valley(at))
+        return F.aggregate(F.transform(edge, within), F.lit(0), lambda total, more: total + more)
 
-    def across(self, state: Column, column: Column, characters: Column) -> Column:
-        """The state after the columns of some `characters`."""
+    def sweep(texts: Column) -> Column:
+        def advance(state: Column, top: Column) -> Column:
+            def moved_on(below: Column) -> Column:
+                left = state["corner"] + _WORD_BITS
+                rising = _valley(F.lit(0), F.lit(_FULL_WORD))
+                return _record(
+                    edge=F.array_append(F.slice(below, 2, F.size(below)), rising),
+                    corner=left + climb(below, F.lit(_WORD_BITS)),
+                    cost=left + climb(below, slack + _WORD_BITS),
+                )
 
-        def matches(rows: Column) -> Column:
-            each = F.split(_narrow(characters), "")
-            return F.transform(each, lambda character, at: self._matches(character, rows, at))
+            below = _across(texts[0], texts[1], top, state["edge"])
+            return F.when(state["cost"] > limit, state).otherwise(let(below, moved_on))
 
-        height = F.size(self.starts) * self.bits + _COLUMNS_AT_ONCE
-        columns = let(_narrow(_slice(self.layout["rows"], column, height)), matches)
-        return F.aggregate(columns, state, self._step)
+        tiles = F.sequence(F.lit(0), F.ceil(limit / _WORD_BITS).cast("int"))
+        edge = F.transform(tiles, lambda at: _valley(share(gap + slack, at), F.lit(_FULL_WORD)))
+        tops = F.sequence(F.lit(0), _size(texts[0]) - 1, F.lit(_WORD_BITS))
+        return F.aggregate(tops, _record(edge=edge, corner=gap + slack, cost=gap), advance)["cost"]
 
-    def _falls(self, words: Column) -> Column:
-        return F.bit_count(words["down"])
+    return let(F.array(_indented(a, filler), _indented(b, filler + gap + slack)), sweep)
 
-    def _matches(self, character: Column, rows: Column, at: Column) -> Column:
-        return _places_of(character, F.substring(rows, at + 1, self.bits)).bitwiseAND(self.mask)
 
-    def _step(self, state: Column, matches: Column) -> Column:
+def _across(rows: Column, columns: Column, top: Column, edge: Column) -> Column:
+    """The edge below a stripe, from the `edge` above it. Both its texts are read from `top` on."""
+    mask, nothing = F.lit(_FULL_WORD), F.lit(0).cast("long")
+
+    def step(state: Column, equal: Column, above: Column) -> Column:
+        at = state["at"]
+        entering = [F.getbit(above[way], at) for way in ("up", "down")]
+
         def following(same: Column) -> Column:
-            cost = state["cost"] + 1 - F.getbit(same, self.layout["last_bit"])
-            return _state(self._next_word(state["words"], same), cost)
+            changes = _changes(state["word"], same)
+            moved = (F.shiftleft(c, 1).bitwiseOR(bit) for c, bit in zip(changes, entering))
+            up, down = (_shifted(F.getbit(c, F.lit(_WORD_BITS - 1)), at) for c in changes)
+            word = _next_word(same, *moved, mask)
+            return _record(word=word, up=state["up"] + up, down=state["down"] + down, at=at + 1)
 
-        return let(_same_as_diagonal(state["words"], matches).bitwiseAND(self.mask), following)
+        return let(_same_as_diagonal(state["word"], equal.bitwiseOR(entering[1]), mask), following)
 
-    def _next_word(self, word: Column, same: Column) -> Column:
-        """`same` has the first bit of the next word, if there is one, above its own bits."""
-        rises = word["down"].bitwiseOR(F.bitwise_not(same.bitwiseOR(word["up"])))
-        shifted = F.shiftright(same, 1)
-        up = same.bitwiseAND(word["up"]).bitwiseOR(F.bitwise_not(shifted.bitwiseOR(rises)))
-        return _word(up.bitwiseAND(self.mask), shifted.bitwiseAND(rises))
+    def through(places: Column) -> Column:
+        def tile(done: Column, above: Column) -> Column:
+            def column(state: Column, character: Column) -> Column:
+                return step(state, F.coalesce(F.try_element_at(places, character), nothing), above)
 
+            def finish(state: Column) -> Column:
+                below = F.array_append(done["below"], _record(up=state["up"], down=state["down"]))
+                return _record(word=state["word"], below=below)
 
-class _WideBand(_Band):
-    """The same in an array of words, each of which hands its carry to the next."""
+            text = _slice(columns, top + F.size(done["below"]) * _WORD_BITS, _WORD_BITS)
+            start = _record(word=done["word"], up=nothing, down=nothing, at=F.lit(0))
+            return F.aggregate(_characters(text), start, column, finish)
 
-    def valley(self, lowest: Column) -> Column:
-        def word(start: Column) -> Column:
-            return _Band.valley(self, F.greatest(F.least(lowest - start, self.bits), F.lit(0)))
+        start = _record(word=_valley(F.lit(0), mask), below=F.slice(edge, 1, 0))
+        return F.aggregate(edge, start, tile)["below"]
 
-        return F.transform(self.starts, word)
+    def places_in(text: Column) -> Column:
+        letters = F.array_distinct(F.split(text, ""))
+        return F.map_from_arrays(letters, F.transform(letters, lambda one: _places_of(one, text)))
 
-    def _falls(self, words: Column) -> Column:
-        return F.aggregate(words, F.lit(0), lambda falls, word: falls + _Band._falls(self, word))
+    return let(let(_narrow(_slice(rows, top, _WORD_BITS)), places_in), through)
 
-    def _matches(self, character: Column, rows: Column, at: Column) -> Column:
-        return F.transform(self.starts, lambda top: _Band._matches(self, character, rows, at + top))
 
-    def _step(self, state: Column, matches: Column) -> Column:
-        def add(done: Column, equal: Column) -> Column:
-            carry = F.call_function("shiftright", F.element_at(done, -1), self.bits)
-            word = state["words"][F.size(done) - 1]
-            return F.array_append(done, _same_as_diagonal(word, equal, carry))
+def _same_as_diagonal(word: Column, equal: Column, mask: Column) -> Column:
+    """Where a cell of the next column equals the one before it on its diagonal."""
+    carried = (equal.bitwiseAND(word["up"]) + word["up"]).bitwiseXOR(word["up"])
+    return carried.bitwiseOR(equal).bitwiseOR(word["down"]).bitwiseAND(mask)
 
-        def following(same: Column) -> Column:
-            def word(last: Column, number: Column) -> Column:
-                next_bit = F.zeroifnull(F.get(same, number + 2)).bitwiseAND(1)
-                above = F.call_function("shiftleft", next_bit, self.bits)
-                return self._next_word(last, same[number + 1].bitwiseAND(self.mask) + above)
 
-            free = F.getbit(same[self.layout["last_word"] + 1], self.layout["last_bit"])
-            return _state(F.transform(state["words"], word), state["cost"] + 1 - free)
+def _changes(word: Column, same: Column) -> tuple[Column, Column]:
+    """Where a row rises, and where it falls, from this column to the next."""
+    rises = word["down"].bitwiseOR(F.bitwise_not(same.bitwiseOR(word["up"])))
+    return rises, same.bitwiseAND(word["up"])
+
 
-        no_carry = F.array(F.lit(0).cast("long"))
-        return let(F.aggregate(matches, no_carry, add), following)
+def _next_word(same: Column, rises: Column, falls: Column, mask: Column) -> Column:
+    up = falls.bitwiseOR(F.bitwise_not(same.bitwiseOR(rises))).bitwiseAND(mask)
+    return _record(up=up, down=same.bitwiseAND(rises))
 
 
-def _same_as_diagonal(word: Column, equal: Column, *carry: Column) -> Column:
-    """Where a cell equals the one before it on its diagonal. The carry is left above those bits."""
-    carried = sum(carry, equal.bitwiseAND(word["up"]) + word["up"]).bitwiseXOR(word["up"])
-    return carried.bitwiseOR(equal).bitwiseOR(word["down"])
+def _valley(lowest: Column, mask: Column) -> Column:
+    """The word whose cells rise by one with each step away from the `lowest`."""
+    return _record(up=_ones(lowest).bitwiseXOR(mask), down=_ones(lowest))
 
 
 def _places_of(character: Column, text: Column) -> Column:
     """A bit for each place of `character` in `text`, and one for its end."""
 
     def prepend(bits: Column, between: Column) -> Column:
-        return F.call_function("shiftleft", 2 * bits + 1, F.length(between))
+        return _shifted(2 * bits + 1, F.length(between))
 
     parts = F.split(F.replace(text, character, F.lit("\n")), "\n")
     return F.aggregate(F.reverse(parts), F.lit(0).cast("long"), prepend)
 
 
-def _state(words: Column, cost: Column) -> Column:
-    return F.struct(words.alias("words"), cost.alias("cost"))
+def _indented(wide: Column, characters: Column) -> Column:
+    """No alignment gains from the cells before the matrix, whatever characters they stand for."""
+    return F.concat(_wide(F.repeat(F.lit(" "), characters)), wide)
 
 
-def _word(up: Column, down: Column) -> Column:
-    return F.struct(up.alias("up"), down.alias("down"))
+def _record(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def _ones(count: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), count) - 1
+    return _shifted(F.lit(1), count) - 1
+
+
+def _shifted(bits: Column, places: Column) -> Column:
+    return F.call_function("shiftleft", bits.cast("long"), places)
 
 
 def _common_run(a: Column, b: Column, most: Column, part: Callable[..., Column]) -> Column:
@@ -241,9 +268,13 @@ def _narrow(wide: Column) -> Column:
     return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), wide), "UTF-32")
 
 
+def _characters(wide: Column) -> Column:
+    return F.split(_narrow(wide), "")
+
+
 def _size(wide: Column) -> Column:
     return F.shiftright(F.length(wide), 2)
 
 
-def _slice(wide: Column, start: Column, size: Column) -> Column:
-    return F.substring(wide, start * _WIDTH + 1, size * _WIDTH)
+def _slice(wide: Column, start: Column, size: Column | int) -> Column:
+    return F.substring(wide, start * _WIDTH + 1, F.lit(size * _WIDTH))

@@ -43,13 +43,15 @@ def shared_keys(lines: DataFrame, percent: int, least: int, scratch: Scratch) ->
     """
     waves = _waves(lines, percent, least)
     hits = reduce(DataFrame.union, (wave.hits(lines, scratch) for wave in waves))
-    ends = F.min("id"), F.max("id")
+    ends, longest = (F.min("id"), F.max("id")), F.max("length")
+    # Most keys have just two lines, whose lengths then say whether they can be alike.
+    near = (F.count("*") > 2) | (longest - F.min("length") <= edit_limit(longest, percent))
     keys = hits.groupBy("key").agg(
         ends[0].alias("head"),
         F.xxhash64(*ends, F.sum(F.hash("id"))).alias("merged"),
-        ((ends[0] != ends[1]) & F.max("indexed")).alias("shared"),
+        ((ends[0] != ends[1]) & F.max("indexed") & near).alias("shared"),
     )
-    shared = hits.join(scratch.table(keys.where("shared"), "keys"), "key")
+    shared = hits.join(scratch.table(keys.where("shared").drop("shared"), "keys"), "key")
     return shared.select("id", F.col("merged").alias("key"), "indexed", "head")
 
 
@@ -87,7 +89,7 @@ class _Wave:
         number, from_end = F.least(segment, limit - segment), 2 * segment > limit
         cell = F.xxhash64("class", from_end, _zone(number))
         key = _key(cell, from_end, number * F.col("width"))
-        return rows.select(key, "id", F.lit(True).alias("indexed"))
+        return rows.select(key, "id", "length", F.lit(True).alias("indexed"))
 
     def _probes(self, lines: DataFrame) -> DataFrame:
         """The keys of the substrings at which a line may hold a segment of one no shorter."""
@@ -115,7 +117,7 @@ class _Wave:
         indexed = offset.between(F.col("first_own"), F.col("last_own")) & (offset % width == 0)
         rows = rows.withColumn("offset", F.explode(F.sequence("nearest", "furthest")))
         key = _key(F.col("cell"), F.col("from_end"), offset)
-        return rows.select(key, "id", indexed.alias("indexed"))
+        return rows.select(key, "id", "length", indexed.alias("indexed"))
 
     def _in_class(self, rows: DataFrame, limit: Column) -> DataFrame:
         """Add the `class` of a limit, and a `width` at which its lines hold all segments."""
