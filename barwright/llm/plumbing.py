@@ -108,31 +108,31 @@ def text_function(
     return lambda text: function(text.cast("string"))
 
 
-def sieve(rows: DataFrame, key: Column, wanted: DataFrame, size: int = _SIEVE_WORDS) -> DataFrame:
+def sieve(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """The `rows` whose `key` is in the one column of `wanted`, and a few others, unshuffled.
 
-    This is a Bloom filter to put before an exact join. It broadcasts at most `size` words, a power
-    of two, however many keys there are; past some twenty a word it merely lets more rows through.
+    This is a Bloom filter to put before an exact join. It broadcasts at most 2 ** 19 words, however
+    many keys there are; past some twenty a word it merely lets more rows through.
     """
-    return _sieved(rows, key, wanted, size, "left_semi")
+    return _sieved(rows, key, wanted, "left_semi")
 
 
 def sieved_out(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """The `rows` that `sieve` does not let through, none of which has a `wanted` key."""
-    return _sieved(rows, key, wanted, _SIEVE_WORDS, "left_anti")
+    return _sieved(rows, key, wanted, "left_anti")
 
 
-def _sieved(rows: DataFrame, key: Column, wanted: DataFrame, size: int, how: str) -> DataFrame:
+def _sieved(rows: DataFrame, key: Column, wanted: DataFrame, how: str) -> DataFrame:
     word, bits = (f"{part}_{uuid.uuid4().hex}" for part in ("word", "bits"))
-    their_word, their_bits = _sieve_place(F.col(wanted.columns[0]), size)
+    their_word, their_bits = _sieve_place(F.col(wanted.columns[0]))
     words = wanted.groupBy(their_word.alias(word)).agg(F.bit_or(their_bits).alias(bits))
-    own_word, own_bits = _sieve_place(key, size)
+    own_word, own_bits = _sieve_place(key)
     passes = (F.col(word) == own_word) & (F.col(bits).bitwiseAND(own_bits) == own_bits)
     return rows.join(F.broadcast(words), passes, how)
 
 
-def _sieve_place(key: Column, size: int) -> tuple[Column, Column]:
+def _sieve_place(key: Column) -> tuple[Column, Column]:
     mixed = F.xxhash64(key)
     places = (F.shiftright(mixed, shift).bitwiseAND(63) for shift in (32, 40, 48))
     bits = [F.call_function("shiftleft", F.lit(1).cast("long"), p.cast("int")) for p in places]
-    return mixed.bitwiseAND(size - 1), reduce(lambda a, b: a.bitwiseOR(b), bits)
+    return mixed.bitwiseAND(_SIEVE_WORDS - 1), reduce(lambda a, b: a.bitwiseOR(b), bits)

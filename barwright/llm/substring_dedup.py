@@ -146,7 +146,7 @@ def _dealt(windows: np.ndarray, block: int, buckets: int) -> pa.Table:
 def _surviving(candidates: DataFrame, buckets: int) -> DataFrame:
     """The candidates whose key occurs twice or more, each with a name in place of its key."""
 
-    def judge(packets: pa.Table) -> pa.Table:
+    def reply(packets: pa.Table) -> pa.Table:
         windows = _unpacked(packets)
         _, repeated = _occurrences(windows[_KEY:])
         ends = offsets_of(repeated)[offsets_of(packets["size"].to_numpy())]
@@ -156,7 +156,7 @@ def _surviving(candidates: DataFrame, buckets: int) -> DataFrame:
         return _packets((bucket, block, named[:, a:b]) for block, (a, b) in replies if a < b)
 
     grouped = candidates.repartitionById(buckets, "bucket").groupBy("bucket")
-    return grouped.applyInArrow(judge, _PACKET)
+    return grouped.applyInArrow(reply, _PACKET)
 
 
 def _covered_spans(repeated: DataFrame, window: int) -> DataFrame:
