@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwright.functions.json_text import computed_once
 from barwright.llm import (
     byte_bpe,
     exact_dedup,
@@ -145,13 +146,13 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         steps = entry.cast("double") * GRID_STEPS
         return F.when(F.abs(steps) < 2.0**62, F.floor(steps) + GRID_OFFSET)
 
-    embeddings, point = read_table(spark, data_dir, "embeddings"), F.col("point")
-    points = embeddings.select("vec_id", F.transform("embedding", on_grid).alias("point"))
+    embeddings = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    points = computed_once(embeddings, point=F.transform("embedding", on_grid))
     points, _ = whitening.usable_vectors(points, "point")
     distinct = stored(points.select("point").distinct(), "grid-points")
     fit = whitening.fit_whitening(distinct, "point", components=16)
-    deviation = whitening.squared_deviation(point, distinct).alias("deviation")
-    rows = points.select("vec_id", deviation, fit.whitened(point).alias("whitened"))
+    deviation = whitening.squared_deviation(F.col("point"), distinct).alias("deviation")
+    rows = points.select("vec_id", deviation, fit.whitened(F.col("point")).alias("whitened"))
     explained = F.lit(fit.explained.tolist()).cast("array<double>")
     return rows.select("vec_id", "deviation", F.posexplode("whitened")).select(
         "vec_id",

@@ -132,7 +132,9 @@ def squared_deviation(vector: Column, fitted: DataFrame) -> Column:
 
 
 def _sound(vector: Column) -> Column:
-    return (F.size(vector) > 0) & F.forall(vector, lambda entry: finite(entry.cast("double")))
+    numbers = vector.cast("array<double>")
+    # The search gives null for an array that holds a null.
+    return finite(F.array_min(numbers), F.array_max(numbers)) & ~F.array_contains(numbers, math.inf)
 
 
 def _blocks(vectors: DataFrame, dimensions: int) -> tuple[RDD, int]:
