@@ -17,6 +17,10 @@ _DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording a call site for every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Each batch of a job needs the same few hundred generated classes. Spark would compile them
+    # anew for want of room, and for every stream, which gets a class loader of its own.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
