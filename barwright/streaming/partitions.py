@@ -9,15 +9,19 @@ arrival and then `seq`. They are never sorted, though. Only the first row of a p
 millisecond of arrival and a minute can move the watermark, so it is followed along those alone.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import asdict, dataclass
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.functions import clock, folds
 from barwright.operators import bars
-from barwright.operators.series import Series
+from barwright.operators.intervals import least_covering
+from barwright.operators.series import Series, max_slice_rows
 from barwright.operators.validation import countable
 from barwright.schemas import BAR_KEY, LONG, record
 from barwright.session import cached
@@ -28,7 +32,9 @@ from barwright.streaming.job import Carried, Job, Progress, batch_number
 
 # The first row, by its batch `number`, `arrival` and `seq`, to put the watermark at `reach`.
 _CLOSING = record(reach=LONG, number=LONG, arrival=LONG, seq=LONG)
-_BEFORE_ALL = -(2**62)
+_BEFORE_ALL, _AFTER_ALL, _FOR_EVER = -(2**62), 2**62, 2**61
+# Up to so many partitions, one window with columns for each is quicker than following their holds.
+_FEW_PARTITIONS = 16
 
 
 @dataclass(frozen=True)
@@ -56,7 +62,7 @@ class PartitionedWatermark:
     idle_timeout: timedelta | None = timedelta(minutes=1)
 
     def __post_init__(self):
-        if self.partitions < 1 or (self.idle_timeout is not None and self._idle_ms < 1):
+        if self.partitions < 1 or self._idle_ms < 1:
             raise ValueError("partitions and idle_timeout must be positive")
 
     def marks(self, events: DataFrame) -> DataFrame:
@@ -74,16 +80,28 @@ class PartitionedWatermark:
                 raise ValueError(f"rows need an arrival and a partition below {self.partitions}")
         begin = min(first for _, first, _, _ in delivered)
         before = known or Frontiers([begin] * self.partitions, [None] * self.partitions)
-        heard, newest = list(before.heard), list(before.newest)
+        heard, newest, now = list(before.heard), list(before.newest), max(before.heard)
         for partition, _, last, ts in delivered:
-            heard[partition] = max(last, *before.heard)
+            heard[partition] = max(last, now)
             newest[partition] = ts if newest[partition] is None else max(ts, newest[partition])
         return before, Frontiers(heard, newest, before.closed_before)
 
-    def closings(self, marks: DataFrame, before: Frontiers) -> DataFrame:
+    @contextmanager
+    def closings(self, marks: DataFrame, before: Frontiers) -> Iterator[DataFrame]:
         """For each new minute that the watermark gets to `reach`, the first row to put it there."""
         # A batch may bring one partition's rows long after another's. Time then stands still.
-        now, so_far = F.greatest("arrival", F.lit(max(before.heard))), {}
+        marks = marks.withColumn("now", F.greatest("arrival", F.lit(max(before.heard))))
+        if self.partitions <= _FEW_PARTITIONS:
+            following = nullcontext(self._by_columns(marks, before))
+        else:
+            following = self._by_holds(marks, before)
+        with following as followed:
+            firsts = followed.groupBy("reach").agg(F.min(F.struct("arrival", "seq")).alias("first"))
+            yield firsts.where(F.col("reach") > before.closed_before).select("reach", "first.*")
+
+    def _by_columns(self, marks: DataFrame, before: Frontiers) -> DataFrame:
+        """Every mark with the `reach` of the slowest partition that is not idle after it."""
+        now, so_far = F.col("now"), {}
         for partition in range(self.partitions):
             own = F.col("partition") == partition
             so_far[f"heard_{partition}"] = folds.greatest(F.when(own, now))
@@ -100,12 +118,59 @@ class PartitionedWatermark:
         reach = self._reach(F.array_min(F.array(*frontiers))).alias("reach")
         minute = clock.whole_units("arrival", clock.MINUTE)
         followed = Series.cut(marks, [], ["arrival", "seq", "ts"], minute).running(so_far).rows
-        firsts = followed.groupBy(reach).agg(F.min(F.struct("arrival", "seq")).alias("first"))
-        return firsts.where(F.col("reach") > before.closed_before).select("reach", "first.*")
+        return followed.select("arrival", "seq", reach)
+
+    @contextmanager
+    def _by_holds(self, marks: DataFrame, before: Frontiers) -> Iterator[DataFrame]:
+        """As `_by_columns`, for the marks at which `reach` can change, however many partitions.
+
+        A partition holds the watermark at one minute until it gets to another or falls idle. Such
+        changes are numbered across partitions, which makes each hold an interval of those numbers.
+        """
+        steps = _in_time(self._changes(marks, before), [])
+        numbered = steps.running({"position": folds.total(F.col("change").isNotNull().cast("int"))})
+        mark = F.when(F.col("arrival").isNotNull(), F.struct("arrival", "seq"))
+        summary = F.max("change").alias("change"), F.min(mark).alias("mark")
+        with cached(numbered.rows.groupBy("position").agg(*summary)) as changes:
+            piece = clock.whole_units("position", max_slice_rows(marks.sparkSession))
+            own = changes.select("position", "change.*")
+            ended = Series.cut(own, ["partition"], ["position"], piece).following(end="position")
+            holds = ended.rows.dropna().withColumnsRenamed({"position": "start", "held": "value"})
+            firsts = changes.where(F.col("mark").isNotNull()).select("position", "mark.*")
+            yield least_covering(firsts, holds, changes.count()).withColumnRenamed("value", "reach")
+
+    def _changes(self, marks: DataFrame, before: Frontiers) -> DataFrame:
+        """The marks, and a row without an `arrival` wherever a partition begins or falls idle.
+
+        A row's `change` is its `partition` and the minute `held` from there on, null while idle.
+        """
+        count = self.partitions
+        # A last row at the end of time makes each partition's final silence one like any other.
+        ends = [*range(count)] * 2, before.heard + [_AFTER_ALL] * count, before.newest * 2
+        schema = record(partition=LONG, now=LONG, ts=LONG)
+        table = pa.table([pa.array(column, pa.int64()) for column in ends], schema.names)
+        bounds = marks.sparkSession.createDataFrame(table, schema)
+        steps = marks.unionByName(bounds, allowMissingColumns=True)
+        steps = steps.withColumn("reach", self._reach(F.coalesce("ts", F.lit(_BEFORE_ALL))))
+        earlier = {"heard": folds.greatest("now"), "reached": folds.greatest("reach")}
+        steps = _in_time(steps, ["partition"]).running(before=earlier).rows
+
+        heard, idle = F.col("heard"), F.col("idle")
+        woke = F.col("now") - heard >= self._idle_ms
+        kinds = F.when(woke, F.lit([True, False])).otherwise(F.lit([False]))
+        changed = heard.isNull() | woke | (F.col("reach") > F.col("reached"))
+        held = F.when(~idle, F.greatest("reach", "reached")).alias("held")
+        return steps.withColumn("idle", F.explode(kinds)).select(
+            F.when(idle, heard + self._idle_ms).otherwise(F.col("now")).alias("now"),
+            F.when(~idle, F.col("arrival")).alias("arrival"),
+            "seq",
+            "ts",
+            F.when(changed, F.struct("partition", held)).alias("change"),
+        )
 
     @property
     def _idle_ms(self) -> int:
-        return clock.millis(self.idle_timeout)
+        return _FOR_EVER if self.idle_timeout is None else clock.millis(self.idle_timeout)
 
     def _reach(self, frontier: Column) -> Column:
         return clock.floor_to(frontier - clock.millis(self.delay), clock.MINUTE)
@@ -162,8 +227,10 @@ class PartitionedBars:
                 self._frontiers.save(batch, saved)
                 return
             before, after = self.watermark.around(marks, saved and Frontiers(**saved))
-            closings = self.watermark.closings(marks, before)
-            with cached(closings.withColumn("number", F.lit(batch_number(batch)))) as closings:
+            with (
+                self.watermark.closings(marks, before) as reached,
+                cached(reached.withColumn("number", F.lit(batch_number(batch)))) as closings,
+            ):
                 self._closings.append(closings, batch)
                 reach = F.coalesce(F.max("reach"), F.lit(before.closed_before))
                 after = Frontiers(after.heard, after.newest, closings.agg(reach).first()[0])
@@ -185,6 +252,12 @@ class PartitionedBars:
             self._open_bars.replace(still_open, batch=batch)
 
 
+def _in_time(steps: DataFrame, keys: list[str]) -> Series:
+    """Within a millisecond, a row without an `arrival` comes first."""
+    minute = clock.whole_units("now", clock.MINUTE)
+    return Series.cut(steps, keys, ["now", "arrival", "seq", "ts"], minute)
+
+
 def _closed_minutes(rows: DataFrame, closings: DataFrame) -> DataFrame:
     """Each `start` of `rows` whose minute is `closed`, by the first closing to reach its end."""
     ends = rows.select("start", (F.col("start") + clock.MINUTE).alias("reach")).distinct()

@@ -12,10 +12,11 @@ from barwright.schemas import BAR_KEY, INT, LEVEL, LONG, TRADE, record
 from barwright.sources.append_table import AppendTable
 from barwright.sources.keyed_table import KeyedTable
 from barwright.sources.parquet import stream_parquet
+from barwright.streaming import partitions as watermarks
 from barwright.streaming.bars import BOOK_BARS, COUNTED_BOOK_BAR, COUNTED_TRADE_BAR, TRADE_BARS
 from barwright.streaming.job import Job, Progress, run
-from barwright.streaming.partitions import PartitionedBars, PartitionedWatermark
-from tests.support import T0, assert_same_rows, crashing_at, frame, minute
+from barwright.streaming.partitions import Frontiers, PartitionedBars, PartitionedWatermark
+from tests.support import T0, assert_same_rows, crashing_at, frame, minute, tuples
 
 
 class Feed:
@@ -89,6 +90,45 @@ def test_batches_and_a_crash_change_nothing(spark, tmp_path, cuts):
     assert TRADE_BARS.memory(spark, feed.progress).read().count() == still_open > 0
 
 
+def test_a_thousand_partitions_are_followed_like_a_few(spark, tmp_path, small_slices):
+    chance, rows, now = random.Random(4), [], 0
+    for seq in range(3_000):
+        now += chance.choice([0] * 150 + [1] * 100 + [60, 200])
+        partition = chance.randrange(chance.choice([4, 1_000]))
+        seconds = now - chance.choice([0] * 200 + [5, 70, 300])
+        rows.append(trade(seq, seconds, partition, now + partition % 40, chance.choice("AAB")))
+    rows.sort(key=lambda row: (row[-1], row[0]))
+    feed = Feed(spark, tmp_path, PartitionedWatermark(1_000))
+    feed.deliver(rows[:1_234])
+    with crashing_at(KeyedTable, "replace", 1):
+        feed.deliver(rows[1_234:])
+    run(feed.job())
+
+    wanted = row_by_row(rows, 1_000)
+    assert_same_rows(feed.outcome(), wanted)
+    assert any(late for *_, late, _ in wanted) and len({row[-1] for row in wanted}) > 20
+
+
+@pytest.mark.parametrize("idle_seconds", [None, 1, 20, 60])
+def test_holds_close_the_minutes_that_columns_do(spark, monkeypatch, idle_seconds):
+    chance = random.Random(idle_seconds or 0)
+    watermark = PartitionedWatermark(5, idle_timeout=idle_seconds and timedelta(0, idle_seconds))
+    # One partition is long idle, one has never delivered, and the first arrivals lie in the past.
+    before = Frontiers([0, 70_000, 99_000, 100_000, 80_000], [T0, T0 + 10**6, T0, T0, None])
+    rows = []
+    for seq in chance.sample(range(10_000), 300):
+        at = 10 * chance.randrange(200)
+        rows.append(trade(seq, at - chance.choice([0, 0, 5, 200]), chance.randrange(5), at))
+    marks = watermark.marks(frame(spark, record(TRADE, partition=INT, arrival=LONG), rows))
+
+    with watermark.closings(marks, before) as by_columns:
+        wanted = tuples(by_columns)
+    monkeypatch.setattr(watermarks, "_FEW_PARTITIONS", 0)
+    with watermark.closings(marks, before) as by_holds:
+        assert_same_rows(by_holds, wanted)
+    assert len(wanted) > 15
+
+
 def test_a_silent_partition_is_waited_for_until_it_is_idle(spark, tmp_path):
     feed = Feed(spark, tmp_path, PartitionedWatermark(2))
     feed.deliver([(0, None, 1.0, 1.0, "buy", T0, 0, 0)])
