@@ -57,6 +57,11 @@ def to_date(ms: Column | str) -> Column:
     return F.date_from_unix_date(whole_units(ms, DAY).cast("int"))
 
 
+def to_millis(time: Column | str) -> Column:
+    """A timestamp as epoch milliseconds, the inverse of `to_time`."""
+    return ((_column(time) - _epoch()).cast("decimal(19,3)") * 1_000).cast("long")
+
+
 def to_minute(time: Column | str) -> Column:
     """A timestamp as whole minutes since the epoch."""
     return whole_units((_column(time) - _epoch()).cast("long"), 60)

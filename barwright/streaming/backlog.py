@@ -11,6 +11,7 @@ from barwright.schemas import DOUBLE, LONG, record
 from barwright.sources.append_table import AppendTable
 from barwright.streaming.job import batch_number, run
 from barwright.streaming.market import Flow
+from barwright.streaming.stock import Stocktaking
 
 _LOG = record(number=LONG, bars=LONG, total_qty=DOUBLE)
 
@@ -29,13 +30,13 @@ def catch_up(flow: Flow, batch_messages: int, size: timedelta = ONE_MINUTE) -> D
     if flow.progress.live:
         raise ValueError("catching up needs a flow that is not live")
     log = AppendTable(flow.spark, f"{flow.progress.folder}/catch-up/log", _LOG)
+    bars = Stocktaking(flow.bars, flow.feed.total_column)
 
     def take_stock(batch: str) -> None:
-        total = F.coalesce(F.sum(flow.feed.total_column), F.lit(0.0))
-        stock = flow.bars.read().agg(F.lit(batch_number(batch)), F.count("*"), total)
-        log.append(stock.toDF(*_LOG.names), batch)
+        entry = map(F.lit, (batch_number(batch), *bars.stock()))
+        log.append(flow.spark.range(1, numPartitions=1).select(*entry).toDF(*_LOG.names), batch)
 
-    backlog = replace(flow, topic=flow.topic.for_backlog(batch_messages))
+    backlog = replace(flow, topic=flow.topic.for_backlog(batch_messages), bars=bars)
     run(backlog.bar_job(size=size, batch_messages=batch_messages, after_batch=take_stock))
 
     # These windows hold one row per batch.

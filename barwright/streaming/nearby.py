@@ -3,7 +3,7 @@
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from barwright.functions import clock
@@ -19,14 +19,33 @@ def near(rows: DataFrame, span: tuple[str, str], stored: tuple[str, str], reach:
     longer periods if there are many. So a row that is a month late adds one small box. On key
     columns it reaches the files of a keyed table, before their versions are merged.
     """
-    bounds = F.min(span[0]), F.max(span[1]), F.min("symbol"), F.max("symbol")
-    width, boxes = clock.HOUR, None
-    while boxes is None or len(boxes) > _MAX_BOXES:
-        boxes = rows.groupBy(clock.whole_units(span[0], width)).agg(*bounds).take(_MAX_BOXES + 1)
-        width *= 16
+    boxes = _boxes(rows, span, F.min("symbol"), F.max("symbol"))
     first, last = map(F.col, stored)
     inside = (
         (last >= earliest - reach) & (first <= latest + reach) & F.col("symbol").between(*symbols)
         for _, earliest, latest, *symbols in boxes
     )
     return reduce(operator.or_, inside, F.lit(False))
+
+
+def at_times_of(bars: DataFrame) -> Column:
+    """A filter that passes every stored bar with the `window_start` of one of `bars`.
+
+    It names no symbols, which a database may order differently than Spark does.
+    """
+    starts = bars.select(clock.to_millis("window_start").alias("start"))
+    inside = (
+        F.col("window_start").between(*(clock.to_time(F.lit(end)) for end in ends))
+        for _, *ends in _boxes(starts, ("start", "start"))
+    )
+    return reduce(operator.or_, inside, F.lit(False))
+
+
+def _boxes(rows: DataFrame, span: tuple[str, str], *more: Column) -> list[Row]:
+    """Each period that `rows` touch, with their first and last millisecond and `more` bounds."""
+    bounds = F.min(span[0]), F.max(span[1]), *more
+    width, boxes = clock.HOUR, None
+    while boxes is None or len(boxes) > _MAX_BOXES:
+        boxes = rows.groupBy(clock.whole_units(span[0], width)).agg(*bounds).take(_MAX_BOXES + 1)
+        width *= 16
+    return boxes

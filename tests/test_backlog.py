@@ -4,7 +4,7 @@ import pytest
 
 from barwright.schemas import MESSAGE
 from barwright.sources.keyed_table import KeyedTable
-from barwright.streaming import ranges
+from barwright.streaming import ranges, stock
 from barwright.streaming.backlog import catch_up
 from barwright.streaming.job import run
 from barwright.streaming.market import TRADE_FEED, Flow
@@ -41,7 +41,11 @@ def test_a_grown_topic_resumes_in_any_size_and_copies_only_what_is_unread(flow,
     assert (traded(flow), copied) == (25, [15, 10])
 
 
-def test_after_a_crash_the_logged_range_comes_again_and_the_rest_is_cut_anew(flow):
+@pytest.mark.parametrize("few_bars", [stock._FEW_BARS, 0])
+def test_after_a_crash_the_logged_range_comes_again_and_the_rest_is_cut_anew(
+    flow, monkeypatch, few_bars
+):
+    monkeypatch.setattr(stock, "_FEW_BARS", few_bars)
     publish(flow, range(12))
     # The second range has reached the bar table, but not the job's memory.
     with crashing_at(KeyedTable, "upsert", 4):
