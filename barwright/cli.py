@@ -15,7 +15,7 @@ from barwright.models import forecasting, token_forecast, tokens
 from barwright.operators.history import to_ohlcv
 from barwright.plans.catalog import plans
 from barwright.session import build_session
-from barwright.sources.capture import backfill_from_capture, read_capture
+from barwright.sources.capture import backfill_from_capture, read_capture, read_long_symbols
 from barwright.sources.jdbc import Database, JdbcTable
 from barwright.sources.keyed_table import KeyedTable
 from barwright.sources.parquet import stream_parquet
@@ -264,7 +264,8 @@ def _backfill_capture(options: argparse.Namespace) -> None:
     """Rebuild trade bars from recorded text files of the raw feed, while their job is stopped."""
     flow = _open_flow(options, TRADE_FEED)
     lines, size = read_capture(flow.spark, options.capture), timedelta(seconds=options.bar_seconds)
-    backfill_from_capture(lines, flow.bars, flow.bad_lines, size, options.file_order)
+    long_symbols = read_long_symbols(flow.spark, options.capture)
+    backfill_from_capture(lines, flow.bars, flow.bad_lines, size, options.file_order, long_symbols)
 
 
 def _store_days(options: argparse.Namespace) -> None:

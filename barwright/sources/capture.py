@@ -2,12 +2,13 @@
 
 A recording has a folder `symbol=<URL-encoded symbol>` for each subscription, with text files, plain
 or gzipped, of one frame a line. It holds no number and no time of receipt: only a line's place says
-when it arrived.
+when it arrived. A symbol that is too long for a folder's name goes by its digest there, and is
+spelled out in `_symbols`, a folder of text files with one URL-encoded symbol a line.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.functions.clock import is_time
@@ -22,6 +23,28 @@ from barwright.sources.lines import SPLIT, FileOrder, file_split, numbered_lines
 
 REJECTED_LINE = record(symbol=TEXT, line=LONG, value=TEXT, reason=TEXT)
 LINE_KEY = ("symbol", "line")
+LONG_SYMBOLS = "_symbols"
+
+# File systems allow a name 255 bytes, and Spark's writer makes five of an escape's three.
+_LONGEST_NAME = 144
+_DIGEST = "SHA256-"
+
+
+def folder_name(symbol: Column) -> Column:
+    """What follows `symbol=` in the folder of an upper-cased symbol."""
+    # A symbol that looks like a digest gets one too, so that no two share a folder.
+    plain = (F.length(F.url_encode(symbol)) <= _LONGEST_NAME) & ~symbol.startswith(_DIGEST)
+    digest = F.concat(F.lit(_DIGEST), F.upper(F.sha2(symbol, 256)))
+    return F.when(plain, F.url_encode(symbol)).otherwise(digest)
+
+
+def read_long_symbols(spark: SparkSession, folder: str) -> DataFrame | None:
+    """Each `symbol` that a recording spells out, or None if it has no such list."""
+    recording = Folder(spark, folder)
+    if not recording.children(LONG_SYMBOLS):
+        return None
+    listed = spark.read.text(recording / f"{LONG_SYMBOLS}/[^_.]*")
+    return listed.select(_decoded("value").alias("symbol")).distinct()
 
 
 def read_capture(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,9 +53,7 @@ def read_capture(spark: SparkSession, folder: str) -> DataFrame:
         lines = spark.read.schema(record(value=TEXT, symbol=TEXT)).text(folder)
     else:
         lines = spark.read.text(folder).withColumn("symbol", F.lit(""))
-    # Spark gives the folder of an empty symbol the name that it has for null.
-    symbol = F.upper(F.coalesce(F.try_url_decode("symbol"), "symbol", F.lit("")))
-    return lines.select(symbol.alias("symbol"), "value", *file_split())
+    return lines.select(_decoded("symbol").alias("symbol"), "value", *file_split())
 
 
 def backfill_from_capture(
@@ -41,12 +62,14 @@ def backfill_from_capture(
     quarantine: UpsertTarget,
     size: timedelta = ONE_MINUTE,
     order: FileOrder = "name",
+    long_symbols: DataFrame | None = None,
 ) -> DataFrame:
     """Upsert the bars of a `read_capture`, and return them with `open_line` and `close_line`.
 
     Lines count from 1 through a symbol's files in their `order`, empty and bad ones included, and
     break ties in trade time. Those that are no trade go to `quarantine`, as `REJECTED_LINE` under
-    `LINE_KEY`. Running it again changes neither table.
+    `LINE_KEY`. Running it again changes neither table. `long_symbols` are the recording's
+    `read_long_symbols`, which take the place of their digests in both.
     """
     reason = F.coalesce("reason", F.when(~is_time("ts"), "ts"))
     raw_text = F.when(reason.isNotNull(), F.col("value")).alias("value")
@@ -55,8 +78,22 @@ def backfill_from_capture(
     )
     with numbered_lines(checked, "symbol", order=order) as numbered:
         trades, rejected = split(numbered, "reason")
-        bars = materialize(trade_bars(trades.withColumnRenamed("line", "seq"), size, end_seqs=True))
+        bars = trade_bars(trades.withColumnRenamed("line", "seq"), size, end_seqs=True)
+        if long_symbols is not None:
+            bars, rejected = (_spelled_out(rows, long_symbols) for rows in (bars, rejected))
+        bars = materialize(bars)
         for target, rows in ((quarantine, rejected), (table, bars)):
             target.create()
             target.upsert(rows)
     return bars.withColumnsRenamed({"open_seq": "open_line", "close_seq": "close_line"})
+
+
+def _decoded(name: str) -> Column:
+    # Spark gives the folder of an empty symbol the name that it has for null.
+    return F.upper(F.coalesce(F.try_url_decode(name), name, F.lit("")))
+
+
+def _spelled_out(rows: DataFrame, long_symbols: DataFrame) -> DataFrame:
+    names = long_symbols.select(folder_name(F.col("symbol")), "symbol").toDF("symbol", "whole")
+    named = rows.join(names.where(F.col("symbol").startswith(_DIGEST)), "symbol", "left")
+    return named.withColumn("symbol", F.coalesce("whole", "symbol")).select(*rows.columns)

@@ -1,7 +1,9 @@
 """Lines of text keep their order of arrival, however files are split. The frames are made up."""
 
 import gzip
+import hashlib
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pytest
 
@@ -63,6 +65,19 @@ def test_a_backfill_sets_bad_lines_aside_and_can_be_repeated(spark, tmp_path, sm
     assert_same_rows(flow.bad_lines.read(), bad)
 
 
+def test_a_symbol_too_long_for_a_folder_is_spelled_out_in_both_tables(spark, tmp_path):
+    symbol = "Ö/\n" * 2_000
+    digest = hashlib.sha256(symbol.encode()).hexdigest()
+    write(tmp_path / "in" / f"symbol=sha256-{digest}" / "1.txt", ["ping", *frames([3, 4])])
+    write(tmp_path / "in" / "symbol=a" / "1.txt", frames([5]))
+    write(tmp_path / "in" / "_symbols" / "1.txt", [quote(symbol.lower()), quote(symbol), "a"])
+    main(["backfill-capture", f"--root={tmp_path}", f"--capture={tmp_path}/in"])
+    flow = Flow.in_folder(spark, TRADE_FEED, str(tmp_path))
+    ends = flow.bars.read().select("symbol", "open_price", "close_price")
+    assert_same_rows(ends, [(symbol, 3.0, 4.0), ("A", 5.0, 5.0)])
+    assert_same_rows(flow.bad_lines.read(), [(symbol, 1, "ping", "json")])
+
+
 @pytest.mark.parametrize("source", ["files", "topic"])
 def test_live_raw_text_is_published_in_its_order_of_arrival(spark, tmp_path, small_splits, source):
     lines, raw = frames(range(1, 301)), FolderTopic(spark, f"{tmp_path}/raw")
