@@ -8,11 +8,13 @@ passage needs no further level, since it is a run of accepted windows.
 
 Only the first level reads text. Later ones compare the pair of 64-bit names of a window's halves.
 Windows travel in compressed packets, from a block of documents to a bucket of keys and back.
+Where the buckets are so many that a block has hardly anything for each, packets change at a relay.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,10 @@ _PACKET = "bucket int, block long, size long, windows binary"
 _ROW, _START, _KEY = 0, 1, 2
 # Prose takes more bytes than this for a word and its space, and no text less than two.
 _BYTES_PER_WORD = 5
+# Packets of fewer windows cost more to pack and move than a second shuffle does.
+_PACKET_WINDOWS = 128
+# Beyond so many tasks, each takes several buckets or blocks, one after another.
+_MOST_TASKS = 2**16
 
 
 def dedup_substrings(
@@ -68,23 +74,41 @@ def dedup_substrings(
     )
 
 
+class _Route(NamedTuple):
+    """A block deals its windows to `buckets`, and relays deal each of those on to its `parts`."""
+
+    buckets: int
+    parts: int
+
+    @classmethod
+    def of(cls, windows: float, task_windows: int, least_tasks: int) -> "_Route":
+        """Both legs spread alike, so packets shrink only with the root of the corpus's size."""
+        loads = math.ceil(windows / task_windows)
+        parts = math.ceil(math.sqrt(loads)) if loads * _PACKET_WINDOWS > task_windows else 1
+        return cls(math.ceil(max(loads, least_tasks) / parts), parts)
+
+    @property
+    def tasks(self) -> int:
+        return min(self.buckets * self.parts, _MOST_TASKS)
+
+
 def _repeated_windows(
     texts: DataFrame, window: int, length: int, task_windows: int, levels: Scratch
 ) -> DataFrame:
     """Packets of the windows of `window` words that repeat, starting from those of `length`."""
 
-    def buckets_for(windows: float) -> int:
-        return max(shuffle_partitions(texts.sparkSession), math.ceil(windows / task_windows))
+    def route_for(windows: float) -> _Route:
+        return _Route.of(windows, task_windows, shuffle_partitions(texts.sparkSession))
 
-    buckets = buckets_for(_total(texts, F.octet_length("text")) / _BYTES_PER_WORD)
-    candidates = _first_candidates(texts, length, buckets, task_windows)
+    route = route_for(_total(texts, F.octet_length("text")) / _BYTES_PER_WORD)
+    candidates = _first_candidates(texts, length, route.buckets, task_windows)
     while True:
-        repeated = levels.table(_surviving(candidates, buckets), f"repeated-{length}")
+        repeated = levels.table(_surviving(candidates, route), f"repeated-{length}")
         if length == window or not (survivors := _total(repeated, F.col("size"))):
             return repeated
         # At the last level the halves may overlap.
-        step, buckets = min(length, window - length), buckets_for(survivors)
-        candidates, length = _extended(repeated, step, buckets), length + step
+        step, route = min(length, window - length), route_for(survivors)
+        candidates, length = _extended(repeated, step, route), length + step
 
 
 def _first_candidates(texts: DataFrame, length: int, buckets: int, block_words: int) -> DataFrame:
@@ -112,7 +136,7 @@ def _windows_of(words: Ragged, rows: np.ndarray, length: int) -> np.ndarray:
     return np.stack([part[whole].view(np.uint64) for part in (rows[owner], start, names)])
 
 
-def _extended(repeated: DataFrame, step: int, buckets: int) -> DataFrame:
+def _extended(repeated: DataFrame, step: int, route: _Route) -> DataFrame:
     """The windows that are `step` words longer, and all of whose shorter windows repeat."""
 
     def extend(packets: pa.Table) -> pa.Table:
@@ -120,30 +144,37 @@ def _extended(repeated: DataFrame, step: int, buckets: int) -> DataFrame:
         unbroken = (row[step:] == row[:-step]) & (start[step:] == start[:-step] + step)
         left = np.flatnonzero(unbroken)
         windows = np.stack([row[left], start[left], name[left], name[left + step]])
-        return _dealt(windows, packets["block"][0].as_py(), buckets)
+        return _dealt(windows, packets["block"][0].as_py(), route.buckets)
 
     # Packets are far smaller than the work in them, so Spark must not merge these partitions.
-    return repeated.repartition(buckets, "block").groupBy("block").applyInArrow(extend, _PACKET)
+    return repeated.repartition(route.tasks, "block").groupBy("block").applyInArrow(extend, _PACKET)
 
 
-def _dealt(windows: np.ndarray, block: int, buckets: int) -> pa.Table:
+def _dealt(windows: np.ndarray, block: int, buckets: int, among: range | None = None) -> pa.Table:
     """A block's windows as packets, in which no bucket gets a key of its own more than once.
 
     Windows that repeat within the block vouch for each other wherever they meet. They all go to a
     bucket chosen by the block, so the copies of a common passage are spread over all buckets.
+    A relay deals only `among` the parts of the bucket that it serves.
     """
     first, repeated = _occurrences(windows[_KEY:])
     by_key = _bucket_of(_name_of(windows[_KEY:, first]), buckets)
     by_block = _bucket_of(_named([np.array([block], np.uint64)]), buckets)
     bucket = np.concatenate([by_key, by_block.repeat(repeated.sum())])
-    order = np.argsort(bucket, kind="stable")
-    sent = np.concatenate([np.flatnonzero(first), np.flatnonzero(repeated)])[order]
-    targets, sizes = np.unique(bucket[order], return_counts=True)
-    parts = (windows[:, sent[start:end]] for start, end in pairwise(offsets_of(sizes)))
-    return _packets((target, block, part) for target, part in zip(targets.tolist(), parts))
+    if among is not None:
+        bucket = among.start + bucket % len(among)
+    sent = np.concatenate([np.flatnonzero(first), np.flatnonzero(repeated)])
+    return _packets((target, block, windows[:, sent[own]]) for target, own in _places_of(bucket))
 
 
-def _surviving(candidates: DataFrame, buckets: int) -> DataFrame:
+def _places_of(targets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct target, and where it stands."""
+    order = np.argsort(targets, kind="stable")
+    distinct, sizes = np.unique(targets[order], return_counts=True)
+    return zip(distinct.tolist(), (order[a:b] for a, b in pairwise(offsets_of(sizes))))
+
+
+def _surviving(candidates: DataFrame, route: _Route) -> DataFrame:
     """The candidates whose key occurs twice or more, each with a name in place of its key."""
 
     def reply(packets: pa.Table) -> pa.Table:
@@ -155,8 +186,45 @@ def _surviving(candidates: DataFrame, buckets: int) -> DataFrame:
         replies = zip(blocks, pairwise(ends))
         return _packets((bucket, block, named[:, a:b]) for block, (a, b) in replies if a < b)
 
-    grouped = candidates.repartitionById(buckets, "bucket").groupBy("bucket")
-    return grouped.applyInArrow(reply, _PACKET)
+    def answered(asked: DataFrame) -> DataFrame:
+        grouped = asked.repartitionById(route.tasks, "bucket").groupBy("bucket")
+        return grouped.applyInArrow(reply, _PACKET)
+
+    if route.parts == 1:
+        return answered(candidates)
+    return _relayed_back(answered(_relayed_on(candidates, route)), route)
+
+
+def _relayed_on(candidates: DataFrame, route: _Route) -> DataFrame:
+    """A relay takes what some blocks have for one bucket, and deals it on as a block of its own.
+
+    Meanwhile the upper half of a window's start says which document of its block it is from.
+    """
+
+    def pass_on(packets: pa.Table) -> pa.Table:
+        windows = _unpacked(packets)
+        block = packets["block"].to_numpy().repeat(packets["size"].to_numpy()).view(np.uint64)
+        windows[_START] |= (windows[_ROW] - block) << 32
+        first, relay = packets["bucket"][0].as_py() * route.parts, packets["relay"][0].as_py()
+        among = range(first, first + route.parts)
+        return _dealt(windows, relay, route.buckets * route.parts, among)
+
+    relay = F.col("bucket") * route.parts + F.pmod(F.xxhash64("block"), F.lit(route.parts))
+    relays = candidates.withColumn("relay", relay).repartition(route.tasks, "relay")
+    return relays.groupBy("relay").applyInArrow(pass_on, _PACKET)
+
+
+def _relayed_back(replies: DataFrame, route: _Route) -> DataFrame:
+    """The replies to each relay, as packets for the blocks that their windows came from."""
+
+    def pass_back(packets: pa.Table) -> pa.Table:
+        windows, bucket = _unpacked(packets), packets["block"][0].as_py() // route.parts
+        blocks = _places_of(windows[_ROW] - (windows[_START] >> 32))
+        windows[_START] &= 2**32 - 1
+        return _packets((bucket, block, windows[:, own]) for block, own in blocks)
+
+    relays = replies.repartition(route.tasks, "block")
+    return relays.groupBy("block").applyInArrow(pass_back, _PACKET)
 
 
 def _covered_spans(repeated: DataFrame, window: int) -> DataFrame:

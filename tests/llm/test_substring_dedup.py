@@ -83,6 +83,29 @@ def test_a_common_window_reaches_its_bucket_once_for_each_block():
     assert max(sizes.values()) < 3 * sizes.total() / 20
 
 
+def test_relays_lose_no_window_and_invent_none(spark, monkeypatch):
+    routes, relay = [], substring_dedup._relayed_on
+    monkeypatch.setattr(substring_dedup, "_MOST_TASKS", 5)
+    monkeypatch.setattr(
+        substring_dedup, "_relayed_on", lambda *given: routes.append(given[1]) or relay(*given)
+    )
+    rng = random.Random(8)
+    common, pairs = prose(rng, 40), [prose(rng, rng.randint(33, 37)) for _ in range(40)] * 2
+    texts = [f"{prose(rng, 50)} {passage} {prose(rng, 9)}" for passage in [common] * 50 + pairs]
+    rng.shuffle(texts)
+    rows = list(enumerate([*texts, None, "", "la " * 2_000, f"{common} {common}"]))
+    assert by_doubling(spark, rows, 35, 9, 300) == by_counting(rows, 35)
+    assert len(routes) == 3 and min(routes[0]) > 5
+
+
+@pytest.mark.parametrize("text_bytes", [0, 1e9, 3e10, 1e11, 1e12, 1e14])
+def test_packets_stay_large_and_tasks_small_as_the_corpus_grows(text_bytes):
+    windows, task_windows = text_bytes / 5, 10**6
+    route = substring_dedup._Route.of(windows, task_windows, 8)
+    assert route.buckets * route.parts * task_windows >= windows
+    assert task_windows / max(route) >= 128 and route.tasks >= 8
+
+
 def test_the_query_digests_what_is_left_of_the_sample(spark, sample_dir):
     rows = queries.read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
     expected = [
