@@ -34,7 +34,7 @@ from barwright.streaming.job import Carried, Job, Progress, batch_number
 _CLOSING = record(reach=LONG, number=LONG, arrival=LONG, seq=LONG)
 _BEFORE_ALL, _AFTER_ALL, _FOR_EVER = -(2**62), 2**62, 2**61
 # Up to so many partitions, one window with columns for each is quicker than following their holds.
-_FEW_PARTITIONS = 16
+_FEW_PARTITIONS = 8
 
 
 @dataclass(frozen=True)
