@@ -138,8 +138,9 @@ def _extended(tiles: DataFrame, basis: DataFrame, mix: np.ndarray, kept: int) ->
     keys = tiles.select(*_TILE)
     days = keys.withColumn("height", F.lit(MINUTES_PER_DAY))
     by_day = _product(tiles, days, _each_row(basis, directions), "day", width)
-    image = _product(tiles, keys.join(basis.drop("matrix"), "bucket"), by_day, "bucket", width)
-    joined = basis.join(image.withColumnRenamed("matrix", "image"), "bucket")
+    buckets = keys.join(_shuffled(basis.drop("matrix")), "bucket")
+    image = _product(tiles, buckets, by_day, "bucket", width)
+    joined = basis.join(_shuffled(image.withColumnRenamed("matrix", "image")), "bucket")
     return _each_row(joined, assemble).drop("image")
 
 
@@ -152,7 +153,8 @@ def _product(
     The cached tiles themselves never move.
     """
     given, *axes = ("bucket", "minute", "place") if wanted == "day" else ("day", "place", "minute")
-    pairs = tiles.join(keys.join(blocks.select(given, "matrix"), given), _TILE)
+    copies = keys.join(_shuffled(blocks.select(given, "matrix")), given)
+    pairs = tiles.join(_shuffled(copies), _TILE)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,6 +169,11 @@ def _product(
     return _summed(parts.mapInArrow(multiply, f"{wanted} long, matrix binary"), wanted)
 
 
+def _shuffled(blocks: DataFrame) -> DataFrame:
+    """Keep a join from broadcasting either side, which takes it through the driver every pass."""
+    return blocks.hint("merge")
+
+
 def _summed(parts: DataFrame, key: str) -> DataFrame:
     """The sum of each key's matrices, of which a task holds only a batch at a time."""
 
@@ -178,13 +185,19 @@ def _summed(parts: DataFrame, key: str) -> DataFrame:
 
 
 def _gram(basis: DataFrame) -> np.ndarray:
+    """Executors add up the buckets' parts, and only one triangle of the sum is collected."""
+
     def own(row: dict) -> dict:
         matrix = _matrix(row)
-        return row | {"bucket": row["bucket"] % _STRIPES, "matrix": (matrix.T @ matrix).tobytes()}
-
-    stripes = _summed(_each_row(basis, own), "bucket").select("matrix").collect()
-    total = sum(np.frombuffer(matrix) for (matrix,) in stripes)
-    return total.reshape(math.isqrt(len(total)), -1)
+        triangle = (matrix.T @ matrix)[np.triu_indices(matrix.shape[1])]
+        return row | {"bucket": row["bucket"] % _STRIPES, "matrix": triangle.tobytes()}
+
+    stripes = _summed(_each_row(basis, own), "bucket").withColumn("bucket", F.lit(0).cast("long"))
+    ((total,),) = _summed(stripes, "bucket").select("matrix").collect()
+    triangle = np.frombuffer(total)
+    gram = np.zeros((math.isqrt(2 * len(triangle)),) * 2)
+    gram[np.triu_indices(len(gram))] = triangle
+    return gram + np.triu(gram, 1).T
 
 
 def _as_rows(basis: DataFrame, mix: np.ndarray) -> DataFrame:

@@ -101,6 +101,21 @@ def test_factors_by_iteration_on_a_thin_block(returns, wide):
     assert_factors(to_pandas(found), wide)
 
 
+def test_a_pass_collects_one_small_matrix_however_many_buckets(returns, wide, monkeypatch):
+    collected, collect = [], type(returns).collect
+
+    def measuring(rows):
+        found = collect(rows)
+        if rows.columns == ["matrix"]:
+            collected.append(sum(len(matrix) for (matrix,) in found))
+        return found
+
+    monkeypatch.setattr(type(returns), "collect", measuring)
+    found = factors.return_factors(returns, bucket_symbols=4, block_width=40)
+    assert_factors(to_pandas(found), wide)
+    assert collected[0] == 8 * 80 * 81 // 2
+
+
 def test_factors_of_two_identical_symbols(returns, wide):
     twins = returns.where("symbol IN ('S01', 'S02')")
     assert_factors(to_pandas(factors.return_factors(twins)), wide[["S01", "S02"]])
