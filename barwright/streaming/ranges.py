@@ -20,6 +20,9 @@ from barwright.sources.files import Folder
 from barwright.sources.parquet import read_parquet, spread_if_small
 from barwright.streaming.job import Job, batch_number, renumbered
 
+# A row group is read by one task. At Parquet's usual size, it would hold a gigabyte of JSON.
+_ROW_GROUP_BYTES = 1024**2
+
 
 @dataclass(frozen=True)
 class _Range:
@@ -102,7 +105,8 @@ def _sorted_out(
     messages: DataFrame, ranges: DataFrame, scratch: str
 ) -> Iterator[tuple[int | None, DataFrame]]:
     dealt = messages.withColumn("place", _place()).join(ranges, "place").drop("place")
-    dealt.hint("rebalance", "range").write.partitionBy("range").parquet(scratch)
+    writer = dealt.hint("rebalance", "range").write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.partitionBy("range").parquet(scratch)
     final = ranges.agg(F.max("range")).first()[0]
     for number, through in ranges.groupBy("range").max("place").orderBy("range").toLocalIterator():
         path = f"{scratch}/range={number}"

@@ -1,6 +1,7 @@
 """Catching up counts each message once, however the topic grows and the runs are cut."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from barwright.schemas import MESSAGE
 from barwright.sources.keyed_table import KeyedTable
@@ -75,3 +76,14 @@ def test_messages_with_an_old_a_shared_or_no_seq_all_count(flow):
     catch_up(flow, 2)
     publish(flow, [None, 7, 7, 7, 8, 2**63 - 1])
     assert batches(catch_up(flow, 2))[1:] == [(7, 7, 4, 5), (8, 2**63 - 1, 2, 7)]
+
+
+def test_a_large_range_is_parsed_by_many_tasks(spark, tmp_path):
+    # Made-up messages that hardly compress: 3 MB a core in each range, too much to be shuffled.
+    cores = spark.sparkContext.defaultParallelism
+    size = 6_000 * cores
+    noise = F.concat(*(F.sha2(F.concat_ws(" ", "id", F.lit(part)), 512) for part in range(4)))
+    messages = spark.range(2 * size).select(F.col("id").alias("seq"), noise.alias("value"))
+    for _, part in ranges._cut(messages, size, str(tmp_path / "ranges")):
+        loads = [load for _, load in part.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(loads) == size and max(loads) <= 2 * size / cores
