@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barwright.llm import line_families, long_lines
 from barwright.llm.edit_distance import bounded_edit_distance
-from barwright.llm.line_dedup import dedup_lines
+from barwright.llm.line_dedup import dedup_lines, without_repeated_lines
 from tests.llm.corpus import documents, edited, prose
 
 
@@ -70,12 +70,42 @@ def test_rebuilt_documents_equal_those_of_comparing_all_pairs(spark, monkeypatch
     assert dict(dedup_lines(docs, edit_percent=5).select("doc_id", "text").collect()) == kept
 
 
+def test_every_link_is_counted_and_the_earliest_is_named(spark, monkeypatch):
+    monkeypatch.setattr(line_families, "_FIRST_BLOCK_LINES", 2)
+    monkeypatch.setattr(line_families, "_BLOCK_LINES", 4)
+    rng = random.Random(4)
+    close, loose, template = prose(rng, 50), prose(rng, 30), prose(rng, 30)[:114]
+    lines = [edited(rng, close, rng.randint(0, 5)) for _ in range(40)]
+    lines += [edited(rng, loose, rng.randint(0, 12)) for _ in range(40)]
+    numbers = (rng.randrange(10 ** rng.choice([5, 6, 6, 7])) for _ in range(40))
+    lines += [f"{template[:50]}{number}{template[50:]}" for number in numbers]
+    lines += [edited(rng, template[:60], rng.randint(0, 3)) for _ in range(30)]
+    lines = sorted(set(lines))
+    rng.shuffle(lines)
+
+    table = spark.createDataFrame(list(enumerate(lines)), "i long, line string")
+    pairs = table.toDF("i", "a").join(table.toDF("j", "b"), F.col("i") > F.col("j"))
+    limit = F.greatest(F.floor(F.greatest(F.length("a"), F.length("b")) / 20), F.lit(2))
+    pairs = pairs.withColumn("edits", F.levenshtein("a", "b")).where(F.col("edits") <= limit)
+    expected = pairs.groupBy("i").agg(F.min("j"), F.min_by("edits", "j"), F.count("*")).collect()
+    assert max(links for *_, links in expected) > 30
+
+    docs = documents(spark, enumerate(lines))
+    found = dedup_lines(docs, edit_percent=5).select("doc_id", F.inline("removed"))
+    found = found.select("doc_id", "like_doc_id", "edits", "links").collect()
+    assert sorted(map(tuple, found)) == sorted(map(tuple, expected))
+    bare = without_repeated_lines(docs, edit_percent=5, with_links=False)
+    gone = bare.where("n_removed > 0").select("row.doc_id").collect()
+    assert "removed" not in bare.columns and sorted(gone) == sorted((row.i,) for row in expected)
+
+
 def test_a_template_costs_one_meeting_a_line(spark, sizes):
     template = prose(random.Random(3), 30)[:114]
     rows = [(number, f"{template[:50]}{number:06d}{template[50:]}") for number in range(20_000)]
     found = dedup_lines(documents(spark, rows), edit_percent=5)
     assert [row.doc_id for row in found.where("n_removed = 0").collect()] == [0]
     assert sizes["_meetings"] == len(rows) - 1 and sizes["shared_keys"] <= 14 * len(rows)
+    assert found.where(F.get("removed.links", 0) == F.col("doc_id")).count() == len(rows) - 1
 
 
 def test_runs_of_a_million_characters_share_few_keys(spark, sizes):
