@@ -1,6 +1,7 @@
 """Long lines are matched as comparing all pairs would, at far less cost. All texts are made up."""
 
 import random
+import string
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from barwright.llm import line_families, long_lines
 from barwright.llm.edit_distance import bounded_edit_distance
 from barwright.llm.line_dedup import dedup_lines, without_repeated_lines
+from barwright.llm.plumbing import Scratch
 from tests.llm.corpus import documents, edited, prose
 
 
@@ -113,3 +115,25 @@ def test_runs_of_a_million_characters_share_few_keys(spark, sizes):
     found = dedup_lines(documents(spark, rows), edit_percent=5).orderBy("doc_id")
     assert [row.edits for row in found.select("removed.edits").collect()] == [[], [1_000], []]
     assert sizes["shared_keys"] < 400
+
+
+def test_a_class_larger_than_a_filter_stores_few_probes_and_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(long_lines, "DEFAULT_WAVE_KEYS", 700)
+    passed, store = [], Scratch.table
+
+    def counting(scratch, rows, name, **options):
+        table = store(scratch, rows, name, **options)
+        passed.append(table.count() if name == "probes" else 0)
+        return table
+
+    monkeypatch.setattr(Scratch, "table", counting)
+    rng = random.Random(5)
+    lines = ["".join(rng.choices(string.ascii_lowercase, k=64)) for _ in range(680)]
+    # Each copy loses a character in three of its four segments, so only one can find it.
+    for number, line in enumerate(lines[:16]):
+        lost = {7, 22, 41, 56} - {(7, 22, 41, 56)[number % 4]}
+        lines.append("".join(letter for at, letter in enumerate(line) if at not in lost))
+    found = dedup_lines(documents(spark, enumerate(lines)), edit_percent=5).where("n_removed > 0")
+    likes = dict(found.select("doc_id", "removed.like_doc_id").collect())
+    assert likes == {680 + number: [number] for number in range(16)}
+    assert sum(passed) < 150
