@@ -7,7 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from barwright.llm import line_families, long_lines
-from barwright.llm.edit_distance import bounded_edit_distance
+from barwright.llm.edit_distance import (
+    bounded_edit_distance,
+    common_letters,
+    counts_allow,
+    letter_counts,
+)
 from barwright.llm.line_dedup import dedup_lines, without_repeated_lines
 from barwright.llm.plumbing import Scratch
 from tests.llm.corpus import documents, edited, prose
@@ -137,3 +142,25 @@ def test_a_class_larger_than_a_filter_stores_few_probes_and_loses_no_link(spark,
     likes = dict(found.select("doc_id", "removed.like_doc_id").collect())
     assert likes == {680 + number: [number] for number in range(16)}
     assert sum(passed) < 150
+
+
+def test_letter_counts_never_rule_out_a_pair_within_the_limit(spark):
+    rng, alphabet = random.Random(6), "ab é\U0001f600"
+    texts = ["".join(rng.choices(alphabet, k=size)) for size in range(0, 700, 2)]
+    rows = [(text, edited(rng, text, rng.randint(0, 9))) for text in texts]
+    rows += [("a" * size, "a" * (size - 1) + "é") for size in range(1, 140)]
+    counts = [letter_counts(F.col(name), common_letters([alphabet])) for name in "ab"]
+    gap, edits = F.length("a") - F.length("b"), F.levenshtein("a", "b")
+    pairs = spark.createDataFrame(rows, "a string, b string")
+    allowed = pairs.select(*(counts_allow(*counts, gap, k) for k in (edits, edits - 1))).collect()
+    assert all(within for within, _ in allowed)
+    assert not any(below for _, below in allowed[len(texts) :])
+
+
+def test_lines_that_only_share_an_opening_do_not_meet(spark, sizes):
+    rng, opening = random.Random(7), "As was said at the start of the meeting, "
+    lines = [opening + "".join(rng.choices(string.ascii_lowercase, k=160)) for _ in range(300)]
+    lines.append(edited(rng, lines[0], 10))
+    found = dedup_lines(documents(spark, enumerate(lines)), edit_percent=5)
+    assert [row.doc_id for row in found.where("n_removed > 0").collect()] == [300]
+    assert sizes["_meetings"] < 10
