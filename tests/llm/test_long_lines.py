@@ -164,3 +164,26 @@ def test_lines_that_only_share_an_opening_do_not_meet(spark, sizes):
     found = dedup_lines(documents(spark, enumerate(lines)), edit_percent=5)
     assert [row.doc_id for row in found.where("n_removed > 0").collect()] == [300]
     assert sizes["_meetings"] < 10
+
+
+def test_letter_counts_take_a_byte_each(spark):
+    rng, alphabet = random.Random(8), string.ascii_lowercase + " é\U0001f600"
+    letters = common_letters([alphabet[::-1]])
+    texts = ["".join(rng.choices(alphabet, k=size)) for size in (0, 1, 19, 500, 9_000)]
+    lines = spark.createDataFrame([(text,) for text in (*texts, "y" * 64)], "line string")
+    for line, words in lines.select("line", letter_counts(F.col("line"), letters)).collect():
+        found = b"".join(word.to_bytes(8, "little", signed=True) for word in words)
+        assert list(found) == [line.count(letter) % 64 for letter in letters]
+
+
+def test_counts_differ_by_the_shorter_way_round(spark):
+    rng, letters = random.Random(9), string.ascii_lowercase[:24]
+    rows = []
+    for _ in range(200):
+        a, b = ([rng.randrange(140) for _ in letters] for _ in "ab")
+        apart = sum(min((x - y) % 64, (y - x) % 64) for x, y in zip(a, b))
+        rows.append((*("".join(map(str.__mul__, letters, counts)) for counts in (a, b)), apart))
+    counts = [letter_counts(F.col(name), letters) for name in "ab"]
+    tried = (counts_allow(*counts, F.lit(0), (F.col("apart") - less) / 2) for less in (0, 1))
+    allowed = spark.createDataFrame(rows, "a string, b string, apart int").select(*tried).collect()
+    assert set(map(tuple, allowed)) == {(True, False)}
