@@ -6,7 +6,7 @@ import string
 import pytest
 from pyspark.sql import functions as F
 
-from barwright.llm import line_families, long_lines
+from barwright.llm import edit_distance, line_families, long_lines
 from barwright.llm.edit_distance import (
     bounded_edit_distance,
     common_letters,
@@ -187,3 +187,38 @@ def test_counts_differ_by_the_shorter_way_round(spark):
     tried = (counts_allow(*counts, F.lit(0), (F.col("apart") - less) / 2) for less in (0, 1))
     allowed = spark.createDataFrame(rows, "a string, b string, apart int").select(*tried).collect()
     assert set(map(tuple, allowed)) == {(True, False)}
+
+
+def test_scattered_edits_are_measured_exactly_in_repetitive_text(spark):
+    rng, rows = random.Random(10), []
+    for limit in (5, 12, 40, 61, 62, 90, 122, 123, 124, 150):
+        for _ in range(30):
+            words = prose(rng, rng.choice([1, 3, 200])).split()
+            text = rng.choices(words, k=3 * limit)
+            other = list(text)
+            for _ in range(rng.randint(1, limit // 3)):
+                at = rng.randrange(len(other))
+                other[at : at + rng.randint(0, 1)] = rng.choices(words, k=rng.randint(0, 1))
+            rows.append((*sorted(map(" ".join, (text, other)), key=len)[::-1], limit))
+    a, b, limit, edits = map(F.col, ("a", "b", "limit", "edits"))
+    pairs = spark.createDataFrame(rows, "a string, b string, given int")
+    pairs = pairs.withColumn("edits", F.levenshtein(a, b))
+    limits = F.array("given", edits, F.greatest(edits - 1, F.lit(0)))
+    pairs = pairs.withColumn("limit", F.explode(limits))
+    measured = pairs.select(bounded_edit_distance(a, b, limit), F.least(edits, limit + 1)).collect()
+    assert all(found == wanted for found, wanted in measured)
+
+
+def test_stripes_are_kept_for_wide_bands_of_lines_that_may_be_alike(spark, monkeypatch):
+    monkeypatch.setattr(edit_distance, "_in_stripes", lambda *_: F.lit(-1))
+    rng = random.Random(11)
+    text, unrelated = ("".join(rng.choices(string.ascii_lowercase, k=4_000)) for _ in "ab")
+
+    def marked(edits: int) -> str:
+        places = set(rng.sample(range(len(text)), edits))
+        return "".join("#" if at in places else letter for at, letter in enumerate(text))
+
+    rows = [(text, other) for other in (marked(100), unrelated, marked(180))]
+    distance = bounded_edit_distance(F.col("a"), F.col("b"), 200)
+    found = spark.createDataFrame(rows, "a string, b string").select(distance).collect()
+    assert [edits for (edits,) in found] == [100, 201, -1]
